@@ -1,0 +1,97 @@
+"""Dividing a stored table into consecutive loads, and playing them to a streaming job.
+
+A file stream hands out files in the order in which they appear, whatever rows they hold. To replay
+a table in order, it is staged as loads, and each load is released into the watched folder once the
+job has finished the one before.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from riskloom.functions.numbers import LONG_MAX
+from riskloom.functions.values import constant, count_up_to
+from riskloom.sources.files import SharedPath
+from riskloom.workspace import scratch_folder
+
+LOAD_ROWS_PER_CORE = 500_000
+
+# Bounds the list of load boundaries; beyond it, loads grow instead.
+MAX_LOADS = 1000
+
+_LOAD = "load"
+
+
+def stage_by(rows: DataFrame, load_number: Column) -> dict[int, str]:
+    """Store ``rows`` in one pass as one Parquet folder per ``load_number``, in ascending order."""
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'loads')}/staged"
+    numbered = rows.withColumn(_LOAD, load_number)
+    numbered.hint("rebalance", _LOAD).write.partitionBy(_LOAD).parquet(folder)
+    numbers = sorted(int(name.partition("=")[2]) for name in SharedPath(spark, folder).names())
+    return {number: f"{folder}/{_LOAD}={number}" for number in numbers}
+
+
+def stage_in_order(rows: DataFrame, order_by: str | Column, min_loads: int = 2) -> list[str]:
+    """Store ``rows`` as folders of about equal size, by ascending whole-number ``order_by``.
+
+    There are ``min_loads`` of them, or more if they would be too large for the cluster; fewer only
+    if there are too few distinct values.
+    """
+    position = F.col(order_by) if isinstance(order_by, str) else order_by
+    fractions = ", ".join(f"{step / MAX_LOADS}D" for step in range(MAX_LOADS))
+    ranks = F.percentile_approx(position, F.expr(f"array({fractions})"))
+    size, quantiles = rows.agg(F.count("*"), ranks).first()
+    if not size:
+        return []
+    load_rows = LOAD_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    loads = min(MAX_LOADS, max(min_loads, math.ceil(size / load_rows)))
+    ends = {quantiles[MAX_LOADS * load // loads] for load in range(1, loads)}
+    starts = sorted(end + 1 for end in ends if end < LONG_MAX)
+    load_number = count_up_to(constant(starts, "array<bigint>"), len(starts), position)
+    return list(stage_by(rows, load_number).values())
+
+
+class Replay:
+    """``rows`` as a stream whose micro-batches ascend by ``order_by``."""
+
+    def __init__(self, rows: DataFrame, order_by: str | Column = "seq", min_loads: int = 2):
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        self._waiting = stage_in_order(rows, order_by, min_loads)
+        self._watched = SharedPath(self._spark, scratch_folder(self._spark, "replay"))
+
+    @property
+    def loads_left(self) -> int:
+        return len(self._waiting)
+
+    def stream(self) -> DataFrame:
+        """The loads released so far, and later ones as they are released."""
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet(str(self._watched), recursiveFileLookup=True)
+
+    def released(self) -> DataFrame:
+        """The loads released so far, as a table."""
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(str(self._watched), recursiveFileLookup=True)
+
+    def release(self) -> None:
+        """Make the next load appear, all at once; nothing happens after the last."""
+        if self._waiting:
+            load = SharedPath(self._spark, self._waiting.pop(0))
+            load.move_to(self._watched / f"{len(self._waiting):06d}-to-go")
+
+
+def play(query: StreamingQuery, *replays: Replay, loads: int | None = None) -> None:
+    """Feed a running query the next ``loads`` of each replay, or all that are left, and stop it."""
+    try:
+        for _ in range(max(replay.loads_left for replay in replays) if loads is None else loads):
+            for replay in replays:
+                replay.release()
+            query.processAllAvailable()
+    finally:
+        query.stop()

@@ -1,0 +1,64 @@
+"""One account's step through one micro-batch, for :mod:`riskloom.streaming.keyed_scorer`.
+
+This module runs in Python workers and is sent to them by value.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+from riskloom.operators.recent_list import RecentList
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_COLUMNS = """payments bigint, total double, has_place boolean, country string, latitude double,
+    longitude double, timestamp_ms bigint, recent_ts array<bigint>, recent_amounts array<double>"""
+ADDED_COLUMNS = """prior_count bigint, prior_total double, has_previous boolean, prev_country string,
+    prev_lat double, prev_lon double, prev_timestamp bigint, recent_count int, micro_count int"""
+
+PREVIOUS = {
+    "prev_country": "country",
+    "prev_lat": "latitude",
+    "prev_lon": "longitude",
+    "prev_timestamp": "timestamp_ms",
+}
+
+_FORGOTTEN = (False, "", 0.0, 0.0, 0, [], [])
+
+
+def advance_account(
+    entries: RecentList, idle_ms: int | None, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add ``ADDED_COLUMNS`` to the account's payments and move its state past them."""
+    payments, total, has_place, *place, times, amounts = state.getOption or (0, 0.0, *_FORGOTTEN)
+    if state.hasTimedOut:
+        state.update((payments, total, *_FORGOTTEN))
+        return
+    rows = pd.concat(chunks).sort_values("seq", ignore_index=True)
+    size, position = len(rows), np.arange(len(rows))
+    totals = np.cumsum(np.append(total, rows["amount"]))
+    times = np.append(np.array(times, np.int64), rows["timestamp_ms"])
+    amounts = np.append(amounts, rows["amount"])
+    is_last = np.arange(len(times)) == len(times) - 1
+    sweep = entries.sweep(times, amounts, is_last, np.zeros_like(is_last))
+    places = [[last, *rows[name].tolist()] for last, name in zip(place, PREVIOUS.values())]
+
+    recent = (times[sweep.kept].tolist(), amounts[sweep.kept].tolist())
+    state.update((payments + size, float(totals[-1]), True, *(p[-1] for p in places), *recent))
+    if idle_ms is not None:
+        state.setTimeoutDuration(idle_ms)
+    added = {
+        "prior_count": payments + position,
+        "prior_total": totals[:-1],
+        "has_previous": has_place | (position > 0),
+        **{name: values[:-1] for name, values in zip(PREVIOUS, places)},
+        "recent_count": sweep.recent[-size:],
+        "micro_count": sweep.micro[-size:],
+    }
+    yield pd.concat([rows, pd.DataFrame(added)], axis=1)

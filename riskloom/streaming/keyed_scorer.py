@@ -1,0 +1,50 @@
+"""Scoring as a stream-to-stream step, with account state in Spark's own state store.
+
+Use this for short triggers over many accounts, or to keep querying the scored stream: a batch
+touches only the state of the accounts in it. All of an account's payments in a micro-batch go to
+one task, so limit the source's batch size. For backlogs and very busy accounts, use
+:class:`riskloom.streaming.scorer.LiveScorer`, which gives the same scores.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from riskloom.config import DEFAULT_RULES, RuleConfig
+from riskloom.functions.times import clock_ms
+from riskloom.operators.arrival import recent_list
+from riskloom.operators.history import with_mean_and_travel
+from riskloom.operators.scoring import with_scores
+from riskloom.operators.validation import scorable
+from riskloom.schemas import record
+from riskloom.streaming.account_fold import ADDED_COLUMNS, PREVIOUS, STATE_COLUMNS, advance_account
+
+
+def score_stream(
+    payments: DataFrame, config: RuleConfig = DEFAULT_RULES, idle_ms: int | None = None
+) -> DataFrame:
+    """Score a stream of typed payments in ``seq`` order. Late ones are scored as they come.
+
+    With ``idle_ms``, a timer on the wall clock frees the last place and the recent payments of
+    silent accounts; their totals stay. Timers keep a stream running, so leave them out of runs
+    that should end by themselves.
+    """
+    entries = recent_list(config)
+    timers = GroupStateTimeout.ProcessingTimeTimeout if idle_ms else GroupStateTimeout.NoTimeout
+    folded = (
+        scorable(payments)
+        .groupBy("account_id")
+        .applyInPandasWithState(
+            lambda _, chunks, state: advance_account(entries, idle_ms, chunks, state),
+            record(payments.schema, StructType.fromDDL(ADDED_COLUMNS)),
+            STATE_COLUMNS,
+            "append",
+            timers,
+        )
+    )
+    if_known = {name: F.when(F.col("has_previous"), F.col(name)) for name in PREVIOUS}
+    history = with_mean_and_travel(folded.withColumns(if_known).drop("has_previous"))
+    return with_scores(history, config).withColumn("detection_ts", clock_ms())
