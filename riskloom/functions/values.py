@@ -32,14 +32,13 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` elements of a sorted array are at most ``value``, by bisection."""
-    halving_steps = [2**bit for bit in range(size.bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(halving_steps),
-        F.lit(0),
-        lambda at, step: F.when(F.get(ascending, at + step - 1) <= value, at + step).otherwise(at),
-    )
+def fields_of(struct: Column) -> Column:
+    """A struct's fields as columns, with the struct evaluated exactly once per row.
+
+    With ``struct.*``, the optimizer copies a costly expression into every filter on its fields. It
+    cannot do so with the output of a generator.
+    """
+    return F.inline(F.array(struct))
 
 
 def header_value(name: str) -> Column:

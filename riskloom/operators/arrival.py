@@ -41,27 +41,26 @@ def with_arrival_history(
     timeline = Timeline(rows, "account_id", ["seq"])
     if state is not None:
         rows = rows.unionByName(_as_first_rows(state), allowMissingColumns=True)
+    neighbours = {
+        "_opening": F.lag("_saved").over(timeline.window),
+        "_opens": F.row_number().over(timeline.window) == 1,
+        "_closes": F.lead("seq").over(timeline.window).isNull(),
+    }
     rows = timeline.with_earlier(
-        timeline.sliced(rows),
+        timeline.sliced(rows).withColumns(neighbours),
         prior_count=total_count(F.col("_payments")),
         _prev_arrival=latest(F.col("arrival_ms")),
         **earlier_payments(),
     )
     payments = (
-        rows.withColumns(
-            {
-                "_opening": F.lag("_saved").over(timeline.window),
-                "_closes": F.lead("seq").over(timeline.window).isNull(),
-                "after_expiry": _has_expired(idle_ms),
-            }
-        )
+        rows.withColumn("after_expiry", _has_expired(idle_ms))
         .where(F.col("seq").isNotNull())
         .drop("_payments", "_saved", "_prev_arrival")
     )
     swept = _sweep_slices(payments, timeline, recent_list(config))
     previous = ("prev_country", "prev_lat", "prev_lon", "prev_timestamp")
     unless_expired = {name: F.when(~F.col("after_expiry"), F.col(name)) for name in previous}
-    return with_mean_and_travel(swept.withColumns(unless_expired)).drop("_held", SLICE)
+    return with_mean_and_travel(swept.withColumns(unless_expired)).drop("_opens", "_held", SLICE)
 
 
 def closing_state(history: DataFrame) -> DataFrame:
@@ -116,19 +115,17 @@ def _sweep_slices(payments: DataFrame, timeline: Timeline, entries: RecentList)
     openings = (
         _slice_summaries(payments, timeline, entries)
         .groupBy("account_id")
-        .applyInArrow(entries.open_slices, OPENING_COLUMNS)
+        .applyInArrow(lambda summaries: entries.open_slices(summaries), OPENING_COLUMNS)
     )
-    opens = F.row_number().over(timeline.window) == 1
     opened = (
-        payments.withColumn("_opens", opens)
-        .join(F.broadcast(openings), timeline.partition, "left")
+        payments.join(F.broadcast(openings), timeline.partition, "left")
         .withColumns(
             {
                 "_opening": F.coalesce("_opening", F.when(F.col("_opens"), F.col("_carried"))),
                 "_ends_account": F.coalesce("_is_last_slice", F.lit(True)),
             }
         )
-        .drop("_opens", "_carried", "_is_last_slice")
+        .drop("_carried", "_is_last_slice")
     )
     return (
         _sweep(opened, timeline, entries)
@@ -163,4 +160,6 @@ def _sweep(payments: DataFrame, timeline: Timeline, entries: RecentList) -> Data
     """``payments`` come from the timeline's window, so each slice already lies in one partition."""
     result = record(payments.drop("_opening").schema, StructType.fromDDL(SWEPT_COLUMNS))
     ordered = payments.sortWithinPartitions(*timeline.partition, *timeline.order)
-    return ordered.mapInArrow(entries.sweep_batches, result)
+    # Spark's Arrow writer takes quadratic time over a run of null lists, but not over empty ones.
+    opened = ordered.withColumn("_opening", F.coalesce("_opening", F.array()))
+    return opened.mapInArrow(entries.sweep_batches, result)

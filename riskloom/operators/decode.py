@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
+from riskloom.functions.reuse import reusable
+from riskloom.functions.values import fields_of
 from riskloom.operators.validation import bad_fields
 from riskloom.schemas import LONG, PAYMENT, TEXT, record
 
@@ -30,25 +32,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     bad_field, with the failing required fields in ``bad_fields``. A field that is missing or of
     the wrong JSON type is null; unknown keys are ignored.
     """
-    seal = F.xxhash64("payload")
-    envelope = F.concat(
-        F.lit('{"_parts":['), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    is_one_value = (F.size("_parts") == 2) & (F.get("_parts", 1)["_seal"] == seal)
     reason = (
         F.when(F.coalesce("payload", F.lit("")) == "", "empty")
         .when(~F.col("_is_object"), "malformed")
         .when(F.size("bad_fields") > 0, "bad_field")
     )
+    envelope, body = _envelope_and_body()
     return (
-        # As a generator's output the parse runs once; filters cannot copy it into themselves.
-        messages.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
-        .withColumn("_body", F.when(is_one_value, F.get("_parts", 0)))
-        .select(
-            *messages.columns,
-            *map(_typed_field, PAYMENT.names),
-            F.col("_body").isNotNull().alias("_is_object"),
-        )
+        messages.select("*", fields_of(envelope))
+        .select(*messages.columns, body.isNotNull().alias("_is_object"), fields_of(body))
+        .select(*messages.columns, *map(_typed_field, PAYMENT.names), "_is_object")
         .withColumn("bad_fields", F.when(F.col("_is_object"), bad_fields()).otherwise(F.array()))
         .withColumn("reason", reason)
         .drop("_is_object")
@@ -75,8 +68,21 @@ def payload_entries() -> Column:
     return F.from_json("payload", "map<string,string>", _STRICT_JSON)
 
 
+@reusable
+def _envelope_and_body() -> tuple[Column, Column]:
+    """The parsed envelope, and the payload's object among its ``_parts``, if the seal is intact."""
+    seal = F.xxhash64("payload")
+    text = F.concat(
+        F.lit('{"_parts":['), "payload", F.lit(',{"_seal":'), seal.cast(TEXT), F.lit("}]}")
+    )
+    is_intact = (F.size("_parts") == 2) & (F.get("_parts", 1)["_seal"] == seal)
+    return F.from_json(text, _ENVELOPE, _STRICT_JSON), F.when(is_intact, F.get("_parts", 0))
+
+
+@reusable
 def _typed_field(name: str) -> Column:
-    value = F.col(f"_body.{name}")
+    value = F.col(name)
     if PAYMENT[name].dataType == TEXT:
-        value = F.when(F.schema_of_variant(value) == "STRING", value.cast(TEXT))
+        # Of all JSON values, only a string converts to binary.
+        value = F.try_variant_get(value, "$", "binary").cast(TEXT)
     return value.alias(name)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from riskloom.config import DEFAULT_RULES, RuleConfig
 from riskloom.functions.geo import haversine_km, speed_kmh
 from riskloom.functions.numbers import LONG_MIN, saturating_subtract
+from riskloom.functions.reuse import reusable
 from riskloom.operators.timeline import SLICE, Running, Timeline, count, latest, total
 from riskloom.operators.validation import scorable
 
@@ -103,11 +104,14 @@ def earlier_payments() -> dict[str, Running]:
 
 def with_mean_and_travel(payments: DataFrame) -> DataFrame:
     """Derive the earlier mean spend and the journey from the previous payment."""
-    places = map(F.col, ("prev_lat", "prev_lon", "latitude", "longitude"))
-    return payments.withColumns(
-        {
-            "prior_avg": F.coalesce(F.try_divide("prior_total", "prior_count"), "amount"),
-            "gap_ms": saturating_subtract(F.col("timestamp_ms"), F.col("prev_timestamp")),
-            "distance_km": haversine_km(*places),
-        }
-    ).withColumn("speed_kmh", speed_kmh(F.col("distance_km"), F.col("gap_ms")))
+    speed = speed_kmh(F.col("distance_km"), F.col("gap_ms"))
+    return payments.withColumns(_mean_and_journey()).withColumn("speed_kmh", speed)
+
+
+@reusable
+def _mean_and_journey() -> dict[str, Column]:
+    return {
+        "prior_avg": F.coalesce(F.try_divide("prior_total", "prior_count"), "amount"),
+        "gap_ms": saturating_subtract(F.col("timestamp_ms"), F.col("prev_timestamp")),
+        "distance_km": haversine_km(*map(F.col, ("prev_lat", "prev_lon", "latitude", "longitude"))),
+    }

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from riskloom.config import DEFAULT_RULES
+from riskloom.functions.reuse import reusable
 from riskloom.functions.times import clock_ms
-from riskloom.functions.values import is_identifier, json_object
+from riskloom.functions.values import fields_of, is_identifier, json_object
 from riskloom.schemas import (
     ALERT,
     BOOLEAN,
@@ -51,16 +52,7 @@ def to_messages(payments: DataFrame, source: str = MESSAGE_SOURCE) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the fields of ``schema``, with "", 0, false or [] for null and missing values."""
     present = {field.name: field.dataType for field in rows.schema}
-
-    def filled(field: StructField) -> Column:
-        value = F.lit(_DEFAULTS[field.dataType])
-        if field.name in present:
-            value = F.coalesce(field.name, value)
-        if present.get(field.name) != field.dataType:
-            value = value.cast(field.dataType)
-        return value.alias(field.name)
-
-    return rows.select(*map(filled, schema))
+    return rows.select(*(_filled(f.name, f.dataType, present.get(f.name)) for f in schema))
 
 
 def enriched(scored: DataFrame) -> DataFrame:
@@ -94,4 +86,10 @@ def to_feed(records: DataFrame) -> DataFrame:
 def from_feed(messages: DataFrame, schema: StructType) -> DataFrame:
     """The rows that :func:`to_feed` wrote. A damaged payload is an error."""
     parsed = F.from_json("payload", schema, {"mode": "FAILFAST"})
-    return messages.select(F.inline(F.array(parsed)))
+    return messages.select(fields_of(parsed))
+
+
+@reusable
+def _filled(name: str, wanted: DataType, found: DataType | None) -> Column:
+    default = F.lit(_DEFAULTS[wanted]).cast(wanted)
+    return (default if found is None else F.coalesce(F.col(name).cast(wanted), default)).alias(name)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, MINUTE_MS, RuleConfig
 from riskloom.functions.numbers import fixed_point
+from riskloom.functions.reuse import reusable
 from riskloom.functions.values import list_where
 
 # The wording that follows each rule's name in a reason. Consumers match on it, so it is fixed
@@ -44,7 +45,8 @@ class Rule(NamedTuple):
         return F.format_string(f"{self.name}:{REASON_DETAILS[self.name]}", *self.evidence)
 
 
-def build_rules(config: RuleConfig = DEFAULT_RULES) -> list[Rule]:
+@reusable
+def build_rules(config: RuleConfig = DEFAULT_RULES) -> tuple[Rule, ...]:
     """All rules, in the order in which their points are added and their reasons listed."""
     builders = (
         high_amount,
@@ -55,7 +57,7 @@ def build_rules(config: RuleConfig = DEFAULT_RULES) -> list[Rule]:
         velocity,
         card_testing,
     )
-    return [build(config) for build in builders]
+    return tuple(build(config) for build in builders)
 
 
 def total_points(rules: Iterable[Rule]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RuleConfig
 from riskloom.functions.numbers import round_half_up
+from riskloom.functions.reuse import reusable
 from riskloom.functions.values import list_where
 from riskloom.operators.arrival import with_arrival_history
 from riskloom.operators.history import with_history
@@ -43,21 +44,8 @@ def with_scores(history: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataF
 
     The verdict uses the unrounded sum, so a stored score of 0.5 need not be flagged.
     """
-    rules = build_rules(config)
-    points = F.col("_points")
-    return (
-        history.withColumn("_points", total_points(rules))
-        .withColumns(
-            {
-                "txn_count_lifetime": F.col("prior_count") + 1,
-                "avg_amount_lifetime": round_half_up(F.col("prior_avg"), 2),
-                "risk_score": round_half_up(points, 3),
-                "fraud_detected": points >= config.alert_threshold,
-                "fraud_reasons": reasons(rules),
-            }
-        )
-        .drop("_points")
-    )
+    points, columns = _score_columns(config)
+    return history.withColumn("_points", points).withColumns(columns).drop("_points")
 
 
 def rule_hits(history: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -67,3 +55,15 @@ def rule_hits(history: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFra
         for rule in build_rules(config)
     )
     return history.select("seq", F.inline(hits))
+
+
+@reusable
+def _score_columns(config: RuleConfig) -> tuple[Column, dict[str, Column]]:
+    rules, points = build_rules(config), F.col("_points")
+    return total_points(rules), {
+        "txn_count_lifetime": F.col("prior_count") + 1,
+        "avg_amount_lifetime": round_half_up(F.col("prior_avg"), 2),
+        "risk_score": round_half_up(points, 3),
+        "fraud_detected": points >= config.alert_threshold,
+        "fraud_reasons": reasons(rules),
+    }

@@ -11,10 +11,12 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from riskloom.functions.draws import Draws
+from riskloom.functions.values import constant
 
 SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -54,6 +56,22 @@ def sample_keys(
     return KeySample(rows.select(*columns).where(chosen), per_slice)
 
 
+def with_range_number(
+    rows: DataFrame, name: str, value: Column, starts: Sequence, data_type: DataType
+) -> DataFrame:
+    """Add how many of the ascending ``starts`` are at most ``value``; 0 for null.
+
+    A binary search, unrolled into one projection per level so that it compiles to plain JVM code.
+    """
+    found = F.col(name)
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for height in reversed(range(len(starts).bit_length())):
+        pivots = constant(list(starts[2**height - 1 :: 2 ** (height + 1)]), ArrayType(data_type))
+        goes_right = F.when(F.get(pivots, found) <= F.col("_sought"), 1).otherwise(0)
+        rows = rows.withColumn(name, 2 * found + goes_right)
+    return rows.drop("_sought")
+
+
 class Salted:
     """Rows prepared for joins on ``key``, with each busy key spread over several tasks.
 

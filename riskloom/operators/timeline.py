@@ -16,10 +16,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from riskloom.functions.values import constant, count_up_to
-from riskloom.operators.skew import sample_keys
+from riskloom.operators.skew import sample_keys, with_range_number
+from riskloom.schemas import pick
 
 SLICE = "_slice"
 
@@ -89,7 +88,7 @@ class Timeline:
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str], total: int | None = None):
         self.key = key
         self.order = list(order)
-        self._cut_type = ArrayType(rows.select(key, *order).schema)
+        self._place_type = pick(rows.schema, [key, *order])
         self._cuts = self._find_cuts(rows, total)
 
     @property
@@ -111,9 +110,8 @@ class Timeline:
         """Mark each row with its slice. The other methods take rows marked in this way."""
         if not self.is_cut:
             return rows
-        cuts = constant(self._cuts, self._cut_type)
-        cuts_passed = count_up_to(cuts, len(self._cuts), F.struct(self.key, *self.order))
-        return rows.withColumn(SLICE, F.when(self._is_busy(), cuts_passed).otherwise(0))
+        place = F.when(self._is_busy(), F.struct(self.key, *self.order))
+        return with_range_number(rows, SLICE, place, self._cuts, self._place_type)
 
     def busy(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import is_finite
+from riskloom.functions.reuse import reusable
 from riskloom.functions.times import iso_time, iso_time_micros
 from riskloom.functions.values import is_identifier, list_where
 from riskloom.schemas import ALLOWED_VALUES, DOUBLE, PAYMENT, REQUIRED_FIELDS
@@ -24,6 +25,7 @@ def unscorable(payments: DataFrame) -> DataFrame:
     return payments.withColumn("bad_fields", bad_fields()).where(F.size("bad_fields") > 0)
 
 
+@reusable
 def bad_fields() -> Column:
     """The names of a payment's required fields that are null or not finite."""
     return list_where((~_is_usable(name), F.lit(name)) for name in REQUIRED_FIELDS)
@@ -91,6 +93,7 @@ def first_deliveries(transactions: DataFrame) -> DataFrame:
     )
 
 
+@reusable
 def _is_usable(name: str) -> Column:
     present = F.col(name).isNotNull()
     return present & is_finite(F.col(name)) if PAYMENT[name].dataType == DOUBLE else present

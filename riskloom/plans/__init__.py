@@ -4,3 +4,38 @@ A plan only wires tables to operators, jobs or streams. What it has to store goe
 folder. Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, which the
 tests compare with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "streams",
+    "scoring",
+    "reports",
+    "ingest",
+    "tables",
+    "monitoring",
+    "behaviour",
+    "backtests",
+    "evaluation",
+    "investigation",
+    "models",
+)
+
+
+def all_plans() -> dict[str, Plan]:
+    """The public functions of the topic modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }

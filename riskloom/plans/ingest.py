@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.values import fields_of
 from riskloom.jobs import publishing, quality_gate
 from riskloom.operators import monitoring, validation
 from riskloom.operators.decode import accepted
@@ -25,7 +26,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = dead_letters.read().withColumn("topic", F.lit(DEAD_LETTER_TOPIC))
     content = F.from_json("payload", pick(PAYMENT, ["transaction_id", "country", "city"]))
     return delivered.union(failed).select(
-        "topic", "msg_key", "payload", "headers", F.inline(F.array(content))
+        "topic", "msg_key", "payload", "headers", fields_of(content)
     )
 
 

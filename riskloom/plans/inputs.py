@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.jobs.account_state import export_account_state
 from riskloom.operators.decode import decode_messages
 from riskloom.operators.scoring import score_by_event_time
 from riskloom.sources.tables import read_table
+from riskloom.workspace import scratch_folder
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,12 @@ def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("detection_ts", F.col("arrival_ms"))
 
 
+def saved_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorer's account state after the landed payments, saved as a table and loaded again."""
+    folder = scratch_folder(spark, "account-state")
+    return export_account_state(transactions(spark, data_dir), folder).read()
+
+
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the raw topic."""
     return read_table(spark, data_dir, "raw_messages")

@@ -100,7 +100,7 @@ def history_by_arrival(payments: str, order: str = "seq", expired: str = "false"
     return f"""numbered AS MATERIALIZED (
     SELECT *, {_PREDECESSORS}, {expired} AS after_expiry
     FROM {payments} WINDOW w AS (PARTITION BY account_id ORDER BY {order})),
-buffers AS (
+buffers AS MATERIALIZED (
     SELECT DISTINCT account_id, 0::BIGINT AS prior_count,
            []::STRUCT(ts BIGINT, amount DOUBLE)[] AS buffer
     FROM numbered
@@ -109,8 +109,8 @@ buffers AS (
                list_filter(buffer, lambda e: e.ts >= timestamp_ms - 300000 AND NOT after_expiry),
                {{'ts': timestamp_ms, 'amount': amount}})[-50:]
     FROM buffers JOIN numbered USING (account_id, prior_count)),
-history AS (
-    SELECT * REPLACE (CASE WHEN after_expiry THEN [] ELSE buffer END AS buffer,
+history AS MATERIALIZED (
+    SELECT * REPLACE (list_filter(buffer, lambda e: NOT after_expiry) AS buffer,
                       CASE WHEN NOT after_expiry THEN prev_country END AS prev_country)
     FROM numbered JOIN buffers USING (account_id, prior_count))"""
 

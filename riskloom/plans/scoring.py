@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import DEFAULT_RULES
 from riskloom.operators import monitoring, records, rules, scoring
-from riskloom.operators.arrival import closing_state, with_arrival_history
 from riskloom.operators.history import with_history
 from riskloom.operators.scoring import ARRIVAL_INPUTS, SCORE_COLUMNS
-from riskloom.plans.inputs import scored_transactions, transactions
+from riskloom.plans.inputs import saved_account_state, scored_transactions, transactions
 from riskloom.schemas import ALERT, ENRICHED, VERSIONED_ALERT
 from riskloom.sources.topics import JsonLines
-from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.scorer import account_state_table
 from riskloom.workspace import scratch_folder
 
 
@@ -61,15 +58,7 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live scorer knows of each account after the stored payments, saved and read back."""
-    return saved_account_state(spark, data_dir).read().drop("last_arrival_ms")
-
-
-def saved_account_state(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """A table of the account state after the stored payments, from which a stream can start."""
-    table = account_state_table(spark, scratch_folder(spark, "account-state"))
-    payments = transactions(spark, data_dir).select(*ARRIVAL_INPUTS)
-    table.upsert(closing_state(with_arrival_history(payments)))
-    return table
+    return saved_account_state(spark, data_dir).drop("last_arrival_ms")
 
 
 def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DAY_MS
 from riskloom.operators.scoring import ARRIVAL_INPUTS, SCORE_COLUMNS
-from riskloom.plans.inputs import model_feedback, raw_messages, transactions
-from riskloom.plans.scoring import saved_account_state
+from riskloom.plans.inputs import model_feedback, raw_messages, saved_account_state, transactions
 from riskloom.schemas import BOOLEAN, INT, SCORE, TRANSACTION, pick, record
 from riskloom.sources.replay import Replay, play
 from riskloom.sources.tables import stream_table
@@ -54,7 +53,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the raw topic from a job that starts with the archive's account state."""
     folder = scratch_folder(spark, "warm-job")
-    state = saved_account_state(spark, data_dir).read()
+    state = saved_account_state(spark, data_dir)
     scores = _run_scoring_job(spark, Replay(raw_messages(spark, data_dir)), folder, state=state)
     return scores.select("seq", "account_id", *SCORE_COLUMNS)
 

@@ -14,7 +14,6 @@ from riskloom.sources.catalog import CatalogTable
 from riskloom.sources.replay import stage_in_order
 from riskloom.sources.tables import read_table
 from riskloom.sources.topics import JsonLines
-from riskloom.streaming.scoring_job import score_table
 from riskloom.workspace import scratch_folder
 
 # Plans keep their files only until the application ends, so they stay out of real databases.
@@ -48,7 +47,7 @@ def upsert_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_table_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per country as the score table stood after each weekly commit."""
-    table = score_table(spark, scratch_folder(spark, "weekly-scores"))
+    table = score_tables.score_table(spark, scratch_folder(spark, "weekly-scores"))
     score_tables.append_by_week(table, conform(scored_transactions(spark, data_dir), SCORE_TABLE))
     week_start = F.to_date("note").alias("week_start")
     counts = score_tables.country_counts_by_version(table)

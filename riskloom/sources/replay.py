@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.numbers import LONG_MAX
-from riskloom.functions.values import constant, count_up_to
+from riskloom.operators.skew import with_range_number
+from riskloom.schemas import LONG
 from riskloom.sources.files import SharedPath
 from riskloom.workspace import scratch_folder
 
@@ -30,8 +31,11 @@ def stage_by(rows: DataFrame, load_number: Column) -> dict[int, str]:
     """Store ``rows`` in one pass as one Parquet folder per ``load_number``, in ascending order."""
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'loads')}/staged"
-    numbered = rows.withColumn(_LOAD, load_number)
-    numbered.hint("rebalance", _LOAD).write.partitionBy(_LOAD).parquet(folder)
+    # About one file per core and load: each load is written, and later read, by the whole cluster.
+    share = F.pmod(F.hash(*rows.columns), F.lit(spark.sparkContext.defaultParallelism))
+    numbered = rows.withColumns({_LOAD: load_number, "_share": share})
+    balanced = numbered.hint("rebalance", _LOAD, "_share").drop("_share")
+    balanced.write.partitionBy(_LOAD).parquet(folder)
     numbers = sorted(int(name.partition("=")[2]) for name in SharedPath(spark, folder).names())
     return {number: f"{folder}/{_LOAD}={number}" for number in numbers}
 
@@ -52,8 +56,8 @@ def stage_in_order(rows: DataFrame, order_by: str | Column, min_loads: int = 2)
     loads = min(MAX_LOADS, max(min_loads, math.ceil(size / load_rows)))
     ends = {quantiles[MAX_LOADS * load // loads] for load in range(1, loads)}
     starts = sorted(end + 1 for end in ends if end < LONG_MAX)
-    load_number = count_up_to(constant(starts, "array<bigint>"), len(starts), position)
-    return list(stage_by(rows, load_number).values())
+    numbered = with_range_number(rows, _LOAD, position, starts, LONG)
+    return list(stage_by(numbered, F.col(_LOAD)).values())
 
 
 class Replay:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import clock_ms
 from riskloom.schemas import HEADERS, MESSAGE
 from riskloom.sources.files import SharedPath
-from riskloom.sources.tables import BATCH_BYTES_PER_CORE
 
 RAW_TOPIC = "raw-transactions"
 ENRICHED_TOPIC = "enriched-transactions"
@@ -35,7 +34,8 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.linger.ms": "5",
 }
 
-BATCH_MESSAGES_PER_CORE = 250_000
+# About what one payment message takes up in a Parquet file.
+_STORED_MESSAGE_BYTES = 128
 
 _PARTITION_BITS = 16
 
@@ -109,9 +109,9 @@ class MessageLog:
     def read(self) -> DataFrame:
         return self._spark.read.schema(MESSAGE).parquet(str(self._path), recursiveFileLookup=True)
 
-    def read_stream(self) -> DataFrame:
-        """All files from the oldest on, and new ones as they appear."""
-        batch_bytes = BATCH_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+    def read_stream(self, batch_messages: int) -> DataFrame:
+        """All files from the oldest on, in batches of whole files and roughly the given size."""
+        batch_bytes = batch_messages * _STORED_MESSAGE_BYTES
         reader = self._spark.readStream.schema(MESSAGE).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(str(self._path), recursiveFileLookup=True)
 
@@ -146,8 +146,8 @@ class KafkaTopic:
         reader = self._spark.read.format("kafka")
         return from_kafka_records(reader.options(**self.read_options).load())
 
-    def read_stream(self) -> DataFrame:
-        batch_messages = BATCH_MESSAGES_PER_CORE * self._spark.sparkContext.defaultParallelism
+    def read_stream(self, batch_messages: int) -> DataFrame:
+        """All messages from the earliest on. The position is kept in the checkpoint, not in Kafka."""
         reader = self._spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_messages)
         return from_kafka_records(reader.options(**self.read_options).load())
 

@@ -15,19 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.config import DEFAULT_RULES, RuleConfig
+from riskloom.jobs.account_state import account_state_table
 from riskloom.operators.arrival import closing_state
 from riskloom.operators.scoring import score_by_arrival
-from riskloom.schemas import ACCOUNT_STATE
-from riskloom.sources.versioned import Batch, VersionedTable
+from riskloom.sources.versioned import Batch
 from riskloom.streaming.batches import BatchHandler, StreamRun
 from riskloom.workspace import cached, concurrently
 
 
-def account_state_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table with one ``ACCOUNT_STATE`` row per account."""
-    return VersionedTable.create_if_missing(spark, path, ACCOUNT_STATE, ["account_id"])
-
-
 class LiveScorer:
     """Scores the micro-batches of one stream and keeps its accounts' state.
 

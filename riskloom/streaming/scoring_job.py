@@ -7,26 +7,25 @@ delivery and checkpoint, that batch is delivered again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.config import DEFAULT_RULES, RuleConfig
+from riskloom.jobs.score_tables import score_table
 from riskloom.operators.decode import accepted, decode_messages, rejected
 from riskloom.operators.records import alerts, conform, enriched, to_feed
 from riskloom.schemas import SCORE_TABLE, TRANSACTION
 from riskloom.sources.catalog import CatalogTable
 from riskloom.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC, JsonLines, Topic
 from riskloom.sources.versioned import Batch, VersionedTable
-from riskloom.streaming.batches import BatchHandler
+from riskloom.streaming.batches import BatchHandler, StreamRun
+from riskloom.streaming.keyed_scorer import score_stream
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.workspace import cached, concurrently
 
 
-def score_table(spark: SparkSession, path: str) -> VersionedTable:
-    """An append-only table of ``seq`` and the 24 scored fields."""
-    return VersionedTable.create_if_missing(spark, path, SCORE_TABLE)
-
-
 @dataclass(frozen=True)
 class Outputs:
     """Where the job delivers."""
@@ -69,3 +68,24 @@ def start_scoring_job(messages: DataFrame, outputs: Outputs, scorer: LiveScorer)
             )
 
     return scorer.run.start(messages, handle)
+
+
+def start_keyed_scoring_job(
+    messages: DataFrame,
+    outputs: Outputs,
+    run: StreamRun,
+    config: RuleConfig = DEFAULT_RULES,
+    idle_ms: int | None = None,
+) -> StreamingQuery:
+    """The same job on :func:`riskloom.streaming.keyed_scorer.score_stream`, for small batches."""
+    decoded = decode_messages(messages)
+    scored = score_stream(accepted(decoded).select(*TRANSACTION.names), config, idle_ms)
+
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        concurrently(
+            rows.sparkSession,
+            lambda: outputs.quarantine.publish(to_feed(rejected(rows))),
+            *(partial(consume, accepted(rows), batch) for consume in outputs.consumers),
+        )
+
+    return run.start_stateful(scored.unionByName(rejected(decoded), allowMissingColumns=True), deliver)
