@@ -1,13 +1,20 @@
 """Strict decoding of JSON payment messages, on tables and on streams.
 
-``from_json`` is lenient in two ways that matter here. It reads any value into a string field, so
-text fields are declared as variants and kept only if they are JSON strings. And it ignores whatever
-follows the first object, so the payload is parsed inside an envelope that ends with a seal: the
-seal comes second only if the payload is exactly one JSON value.
+``from_json`` is lenient in three ways that matter here:
+
+* It reads any value into a string field. So text and flags are declared as variants, and kept only
+  if they are of the right JSON type.
+* It ignores whatever follows the first object. So the payload is parsed inside an envelope that
+  ends with a seal, which comes second only if the payload is exactly one JSON value.
+* It carries on after an error within a field. A variant takes any valid value, so an error that no
+  missing number explains is one of syntax.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
@@ -15,14 +22,13 @@ from pyspark.sql.types import ArrayType, VariantType
 from riskloom.functions.reuse import reusable
 from riskloom.functions.values import fields_of
 from riskloom.operators.validation import bad_fields
-from riskloom.schemas import LONG, PAYMENT, TEXT, record
+from riskloom.schemas import BOOLEAN, DOUBLE, LONG, PAYMENT, TEXT, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
-_WIRE_FIELDS = {
-    field.name: VariantType() if field.dataType == TEXT else field.dataType for field in PAYMENT
-}
-_ENVELOPE = record(_parts=ArrayType(record(**_WIRE_FIELDS, _seal=LONG)))
+_NUMBERS = [field.name for field in PAYMENT if field.dataType in (DOUBLE, LONG)]
+_WIRE_FIELDS = {f.name: f.dataType if f.name in _NUMBERS else VariantType() for f in PAYMENT}
+_ENVELOPE = record(_parts=ArrayType(record(**_WIRE_FIELDS, _seal=VariantType())), _error=TEXT)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -70,19 +76,22 @@ def payload_entries() -> Column:
 
 @reusable
 def _envelope_and_body() -> tuple[Column, Column]:
-    """The parsed envelope, and the payload's object among its ``_parts``, if the seal is intact."""
-    seal = F.xxhash64("payload")
-    text = F.concat(
-        F.lit('{"_parts":['), "payload", F.lit(',{"_seal":'), seal.cast(TEXT), F.lit("}]}")
-    )
-    is_intact = (F.size("_parts") == 2) & (F.get("_parts", 1)["_seal"] == seal)
-    return F.from_json(text, _ENVELOPE, _STRICT_JSON), F.when(is_intact, F.get("_parts", 0))
+    """The parsed envelope, and the payload's object in it; null if the payload is not one."""
+    seal = F.xxhash64("payload").cast(TEXT)
+    text = F.concat(F.lit('{"_parts":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    envelope = F.from_json(text, _ENVELOPE, {**_STRICT_JSON, "columnNameOfCorruptRecord": "_error"})
+    body = F.get("_parts", 0)
+    is_sealed = (F.size("_parts") == 2) & (F.get("_parts", 1)["_seal"].cast(TEXT) == seal)
+    is_sound = reduce(or_, (body[name].isNull() for name in _NUMBERS), F.col("_error").isNull())
+    return envelope, F.when(is_sealed & is_sound, body)
 
 
 @reusable
 def _typed_field(name: str) -> Column:
-    value = F.col(name)
-    if PAYMENT[name].dataType == TEXT:
+    value, wanted = F.col(name), PAYMENT[name].dataType
+    if wanted == TEXT:
         # Of all JSON values, only a string converts to binary.
         value = F.try_variant_get(value, "$", "binary").cast(TEXT)
+    elif wanted == BOOLEAN:
+        value = F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast(BOOLEAN))
     return value.alias(name)

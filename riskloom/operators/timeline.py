@@ -117,7 +117,7 @@ class Timeline:
         """The rows of the keys that are cut."""
         return rows.where(self._is_busy())
 
-    def with_earlier(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
+    def with_earlier(self, rows: DataFrame, /, **aggregates: Running) -> DataFrame:
         """Add each aggregate, taken over all earlier rows of the row's key."""
         before = self.window.rowsBetween(Window.unboundedPreceding, -1)
         results = {name: F.col(name) for name in aggregates}
@@ -186,8 +186,10 @@ class Timeline:
 
     def with_earlier_uses(self, rows: DataFrame, name: str, column: str) -> DataFrame:
         """Add how many earlier rows of the key have this row's ``column`` value; null for null."""
-        uses = Window.partitionBy(*self.partition, column).orderBy(*self.order)
-        in_slice = F.row_number().over(uses).cast("long") - 1
+        # Sorted by the column rather than partitioned by it, so that the timeline's shuffle serves.
+        together = Window.partitionBy(*self.partition)
+        place = F.row_number().over(together.orderBy(column, *self.order))
+        in_slice = (place - F.rank().over(together.orderBy(column))).cast("long")
         counted = rows.withColumn(name, F.when(F.col(column).isNotNull(), in_slice))
         if not self.is_cut:
             return counted

@@ -73,6 +73,8 @@ class CatalogTable:
             first, last = rows.agg(F.min("seq"), F.max("seq")).first()
             rows = rows.join(stored.where(F.col("seq").between(first, last)), "seq", "left_anti")
         rows.select(*stored.columns).write.insertInto(self.name)
+        # A stream writes in a session of its own, so this one still holds the old file listing.
+        self._spark.catalog.refreshTable(self.name)
 
     def read(self, **options: str | int) -> DataFrame:
         """The current rows. Options such as ``versionAsOf`` go to a provider that has them."""

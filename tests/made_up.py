@@ -108,10 +108,11 @@ def unruly_transactions(size: int, seed: int, start_ms: int = START_MS) -> list[
     while len(rows) < size:
         account, home = draw.choice(accounts), draw.choice(PLACES)
         clock += draw.choice([0, 1000, 5 * MINUTE_MS, 30 * MINUTE_MS, DAY_MS // 4, DAY_MS])
-        pace, is_probing = draw.choice([0, 1000, 10_000, 60_000]), draw.random() < 0.3
+        pace, is_probing = draw.choice([0, 500, 1000, 10_000, 60_000]), draw.random() < 0.3
+        ahead = draw.choice([[100_000], [200_000, 400_000, DAY_MS]])
         for _ in range(draw.choice([1, 1, 1, 2, 3, 8, 16, 70 if account == "busy" else 4])):
             clock += pace
-            skew = draw.choice([0] * 25 + [-300_000, -300_001, -2 * DAY_MS, 200_000, 400_000, DAY_MS])
+            skew = draw.choice([0] * 25 + [-300_000, -300_001, -2 * DAY_MS, *ahead])
             row = payment(
                 amount=0.5 if is_probing and draw.random() < 0.8 else draw.choice(amounts),
                 place=home if draw.random() < 0.8 else draw.choice(PLACES + ODD_PLACES),
