@@ -92,6 +92,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(score_tables.compact_score_table(VersionedTable(spark, args.scores)))
 
 
+def list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the data folders of a stored table that its latest versions no longer need."""
+    for folder in VersionedTable(spark, args.table).superseded_folders(args.keep_versions):
+        print(folder)
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check stages, lag and a probe fraud. Exits with 1 only if a check fails."""
     checks = deployment_check.check_deployment(
@@ -158,6 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(export_state, archive="PATH", state="FOLDER")
     command(compact, scores="FOLDER")
 
+    options = command(list_superseded, table="FOLDER")
+    options.add_argument("--keep-versions", type=int, default=100, metavar="N")
+
     options = command(rebuild, archive="PATH", raw="TOPIC", table="NAME", quarantine="TOPIC")
     options.add_argument("--provider", default="parquet", help="parquet (default) or iceberg")
     options.add_argument("--warehouse", metavar="FOLDER", help="default: the catalog's own")

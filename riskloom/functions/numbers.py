@@ -1,4 +1,4 @@
-"""Rounding, formatting and summing of doubles."""
+"""Rounding and summing of doubles, and integer arithmetic that cannot overflow."""
 
 from __future__ import annotations
 
@@ -32,11 +32,6 @@ def round_half_up(value: Column, digits: int) -> Column:
     return F.when(F.abs(value) < _WHOLE_DOUBLES / scale, rounded).otherwise(value)
 
 
-def fixed_point(value: Column, digits: int) -> Column:
-    """Text with exactly ``digits`` decimals and no grouping or exponent, in any locale."""
-    return F.format_string(f"%.{digits}f", round_half_up(value, digits))
-
-
 def thousandths(score: Column) -> Column:
     """A three-decimal score as a whole number, which sums exactly in any order."""
     return F.rint(score * 1000).cast("long")

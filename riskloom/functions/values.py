@@ -22,7 +22,8 @@ def identifier_or_null(name: str) -> Column:
 def list_where(items: Iterable[tuple[Column, Column]]) -> Column:
     """The values of the ``(condition, value)`` pairs whose condition holds, in order; never null.
 
-    Unlike ``array_compact``, this stays inside whole-stage code generation.
+    Unlike ``array_compact``, this stays inside whole-stage code generation. It suits short lists:
+    with dozens of pairs the generated method grows too large for the JVM to compile.
     """
     return F.concat(*(F.when(keep, F.array(value)).otherwise(F.array()) for keep, value in items))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.decode import decode_messages, rejected
 from riskloom.operators.records import from_feed, to_feed
-from riskloom.operators.validation import with_violations
+from riskloom.operators.validation import meets_contract, with_violations
 from riskloom.sources.topics import Topic
 from riskloom.workspace import concurrently, write_and_read
 
@@ -24,11 +24,9 @@ def split_by_contract(payments: DataFrame, valid_path: str, rejected_path: str)
 
     Returns one row per violation.
     """
-    checked = with_violations(payments)
-    is_valid = F.size("violations") == 0
     _, failed = concurrently(
         payments.sparkSession,
-        lambda: checked.where(is_valid).drop("violations").write.parquet(valid_path),
-        lambda: write_and_read(checked.where(~is_valid), rejected_path),
+        lambda: payments.where(meets_contract()).write.parquet(valid_path),
+        lambda: write_and_read(with_violations(payments.where(~meets_contract())), rejected_path),
     )
     return failed.select("seq", F.inline("violations"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.config import DEFAULT_RULES, SECOND_MS, RuleConfig
 from riskloom.functions.numbers import finite_or_null
 from riskloom.functions.values import identifier_or_null
-from riskloom.operators.scoring import ARRIVAL_INPUTS, score_by_arrival
-from riskloom.operators.timeline import SLICE, Timeline
+from riskloom.operators.arrival import arrival_timeline, follow_arrivals
+from riskloom.operators.scoring import ARRIVAL_INPUTS, with_scores
 from riskloom.operators.validation import scorable
 from riskloom.workspace import materialize
 
@@ -38,12 +38,12 @@ def payment_features(transactions: DataFrame, config: RuleConfig = DEFAULT_RULES
 
     All features are finite; what is unknown is 0.
     """
-    timeline = Timeline(transactions, "account_id", ["seq"])
+    timeline = arrival_timeline(transactions)
     device = identifier_or_null("device_id").alias("device_id")
     payments = timeline.sliced(scorable(transactions).select(*ARRIVAL_INPUTS, "transaction_id", device))
     payments = timeline.with_earlier_uses(payments, "country_uses", "country")
     payments = timeline.with_earlier_uses(payments, "device_uses", "device_id")
-    scored = score_by_arrival(payments.drop(SLICE, "device_id"), config)
+    scored = with_scores(follow_arrivals(timeline, payments.drop("device_id"), config), config)
 
     amount, earlier = F.col("amount"), F.col("prior_count")
     values = {

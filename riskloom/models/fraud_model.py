@@ -17,7 +17,7 @@ from riskloom.config import DEFAULT_RULES, WEEK_MS, RuleConfig
 from riskloom.models.features import FEATURES, holdout_start, in_training_order, payment_features
 from riskloom.operators.feedback import with_verdict
 from riskloom.sources.files import SharedPath
-from riskloom.workspace import concurrently, materialize
+from riskloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -64,18 +64,14 @@ def retrain(
     scores = apply_model(PipelineModel.load(f"{folder}/model"), features.where(is_held_out))
     scores = materialize(scores.select("seq", "account_id", "fraud_probability", "risk_score"))
     labelled = scores.join(transactions.where(is_held_out).select("seq", "is_fraud"), "seq")
-    model_auc, rules_auc = concurrently(
-        spark,
-        lambda: area_under_roc(labelled, "fraud_probability"),
-        lambda: area_under_roc(labelled, "risk_score"),
-    )
+    areas = areas_under_roc(labelled, ["fraud_probability", "risk_score"])
     report = {
         "version": version,
         "cutoff_ms": cutoff,
         "training_rows": size,
         "training_frauds": frauds,
-        "model_auc": model_auc,
-        "rules_auc": rules_auc,
+        "model_auc": areas.get("fraud_probability"),
+        "rules_auc": areas.get("risk_score"),
     }
     (folder / "report.json").create_text(json.dumps(report, indent=2))
     log.info("retrained the fraud model: %s", report)
@@ -90,15 +86,26 @@ def apply_model(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.withColumn("fraud_probability", vector_to_array("probability")[1])
 
 
-def area_under_roc(rows: DataFrame, score: str, label: str = "is_fraud") -> float | None:
-    """The chance that a fraud outscores another payment, ties counting half; None without both."""
-    levels = rows.groupBy(F.round(score, _ROC_DIGITS).alias("level")).agg(
-        F.count_if(label).cast("double").alias("frauds"),
-        F.count_if(~F.col(label)).cast("double").alias("others"),
+def areas_under_roc(rows: DataFrame, scores: list[str], label: str = "is_fraud") -> dict[str, float]:
+    """Per score column, the chance that a fraud outscores another payment, ties counting half.
+
+    The result is empty unless both labels occur.
+    """
+    levels = (
+        rows.unpivot(label, scores, "score", "value")
+        .groupBy("score", F.round("value", _ROC_DIGITS).alias("level"))
+        .agg(
+            F.count_if(label).cast("double").alias("frauds"),
+            F.count_if(~F.col(label)).cast("double").alias("others"),
+        )
+    )
+    outscored = F.sum("others").over(Window.partitionBy("score").orderBy("level")) - F.col("others") / 2
+    areas = (
+        levels.withColumn("wins", F.col("frauds") * outscored)
+        .groupBy("score")
+        .agg(F.try_divide(F.sum("wins"), F.sum("frauds") * F.sum("others")).alias("area"))
     )
-    outscored = F.sum("others").over(Window.orderBy("level")) - F.col("others") / 2
-    share = F.try_divide(F.sum("wins"), F.sum("frauds") * F.sum("others"))
-    return levels.withColumn("wins", F.col("frauds") * outscored).agg(share).first()[0]
+    return dict(areas.dropna().collect())
 
 
 def _fit(examples: DataFrame, size: int, frauds: int, seed: int) -> PipelineModel:

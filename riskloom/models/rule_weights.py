@@ -32,9 +32,10 @@ def learn_rule_weights(
     Minimises the mean log loss plus ``penalty`` times the sum of the squared rule weights.
     """
     spark = history.sparkSession
+    outcomes = (rule.fires.alias(rule.name) for rule in build_rules(config))
     counts = (
-        with_verdict(history, feedback, "inner")
-        .groupBy(*(rule.fires.alias(rule.name) for rule in build_rules(config)))
+        with_verdict(history.select("seq", "transaction_id", *outcomes), feedback, "inner")
+        .groupBy(*RULE_NAMES)
         .agg(F.count("*").alias("payments"), F.count_if("verdict").alias("frauds"))
         .toArrow()
     )

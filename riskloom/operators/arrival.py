@@ -17,7 +17,7 @@ from riskloom.operators.history import earlier_payments, with_mean_and_travel
 from riskloom.operators.recent_list import ENTRIES, OPENING_COLUMNS, SWEPT_COLUMNS, RecentList
 from riskloom.operators.timeline import SLICE, Timeline, latest, total_count
 from riskloom.operators.validation import scorable
-from riskloom.schemas import record
+from riskloom.schemas import LONG, record
 
 
 def with_arrival_history(
@@ -34,21 +34,33 @@ def with_arrival_history(
 
     Every column of ``transactions`` passes through Python, so select the needed ones first.
     """
-    rows = scorable(transactions).withColumns(
-        {"_payments": F.lit(1).cast("long"), "_saved": F.lit(None).cast(ENTRIES)}
-    )
-    # Cuts lie between scorable rows, so saved state shares a slice with the account's next payment.
-    timeline = Timeline(rows, "account_id", ["seq"])
+    timeline = arrival_timeline(transactions)
+    rows = scorable(transactions)
     if state is not None:
         rows = rows.unionByName(_as_first_rows(state), allowMissingColumns=True)
+    return follow_arrivals(timeline, timeline.sliced(rows), config, idle_ms)
+
+
+def arrival_timeline(transactions: DataFrame) -> Timeline:
+    """Each account's payments by ``seq``."""
+    # Cuts lie between scorable rows, so saved state shares a slice with the account's next payment.
+    return Timeline(scorable(transactions), "account_id", ["seq"], transactions.count())
+
+
+def follow_arrivals(
+    timeline: Timeline, rows: DataFrame, config: RuleConfig = DEFAULT_RULES, idle_ms: int | None = None
+) -> DataFrame:
+    """:func:`with_arrival_history` of scorable rows that are sliced already, to share their shuffle."""
+    if "_saved" not in rows.columns:
+        rows = rows.withColumns({"_payments": F.lit(None).cast(LONG), "_saved": F.lit(None).cast(ENTRIES)})
     neighbours = {
         "_opening": F.lag("_saved").over(timeline.window),
         "_opens": F.row_number().over(timeline.window) == 1,
         "_closes": F.lead("seq").over(timeline.window).isNull(),
     }
     rows = timeline.with_earlier(
-        timeline.sliced(rows).withColumns(neighbours),
-        prior_count=total_count(F.col("_payments")),
+        rows.withColumns(neighbours),
+        prior_count=total_count(F.coalesce("_payments", F.lit(1))),
         _prev_arrival=latest(F.col("arrival_ms")),
         **earlier_payments(),
     )

@@ -14,20 +14,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, MINUTE_MS, RuleConfig
-from riskloom.functions.numbers import fixed_point
+from riskloom.functions.numbers import round_half_up
 from riskloom.functions.reuse import reusable
 from riskloom.functions.values import list_where
 
 # The wording that follows each rule's name in a reason. Consumers match on it, so it is fixed
 # whatever the windows are set to; by default card testing looks back five minutes, not ten.
 REASON_DETAILS = {
-    "HIGH_AMOUNT": "%s",
-    "SPEND_DEVIATION": "%s_vs_avg_%s",
+    "HIGH_AMOUNT": "%.2f",
+    "SPEND_DEVIATION": "%.2f_vs_avg_%.2f",
     "HIGH_RISK_COUNTRY": "%s",
-    "GEO_VELOCITY": "%s->%s dist=%skm time=%smin implied_speed=%skm/h",
+    "GEO_VELOCITY": "%s->%s dist=%.0fkm time=%dmin implied_speed=%.0fkm/h",
     "CROSS_BORDER_RISK": "%s->%s",
-    "VELOCITY": "%s_txns_in_5min",
-    "CARD_TESTING": "%s_micro_txns_in_10min",
+    "VELOCITY": "%d_txns_in_5min",
+    "CARD_TESTING": "%d_micro_txns_in_10min",
 }
 RULE_NAMES = tuple(REASON_DETAILS)
 
@@ -81,7 +81,7 @@ def high_amount(config: RuleConfig) -> Rule:
     amount = F.col("amount")
     excess = (amount - config.high_amount) / config.high_amount_per_point
     points = F.least(excess, F.lit(config.high_amount_max_points))
-    return Rule("HIGH_AMOUNT", amount >= config.high_amount, points, (fixed_point(amount, 2),))
+    return Rule("HIGH_AMOUNT", amount >= config.high_amount, points, (round_half_up(amount, 2),))
 
 
 def spend_deviation(config: RuleConfig) -> Rule:
@@ -92,7 +92,7 @@ def spend_deviation(config: RuleConfig) -> Rule:
         "SPEND_DEVIATION",
         has_history & (amount > mean * config.deviation_factor),
         F.lit(config.deviation_points),
-        (fixed_point(amount, 2), fixed_point(mean, 2)),
+        (round_half_up(amount, 2), round_half_up(mean, 2)),
     )
 
 
@@ -111,9 +111,9 @@ def geo_velocity(config: RuleConfig) -> Rule:
         (
             F.col("prev_country"),
             F.col("country"),
-            fixed_point(F.col("distance_km"), 0),
+            round_half_up(F.col("distance_km"), 0),
             F.floor(F.col("gap_ms") / MINUTE_MS),
-            fixed_point(F.col("speed_kmh"), 0),
+            round_half_up(F.col("speed_kmh"), 0),
         ),
     )
 

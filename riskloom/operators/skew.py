@@ -21,10 +21,13 @@ from riskloom.functions.values import constant
 SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
 
-# Slices grow with the input so that busy keys never have more than about this many in all. This
-# bounds the sample and everything that is collected or broadcast per slice.
+# Slices grow with the input so that busy keys have about this many at most, which bounds the sample.
 MAX_SLICES = 16_384
 
+# The hard bound on cuts and on busy keys, and so on all that is collected or broadcast for them.
+# Using fewer of them would only make tasks larger; it could not change a result.
+MAX_SPLITS = 2 * MAX_SLICES
+
 # An input that fills no more than this many slices fits one task as a whole.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
@@ -44,7 +47,7 @@ def sample_keys(
 ) -> KeySample | None:
     """Sample ``columns``, which should tell rows apart. None if no key can be too busy.
 
-    The rows are counted unless their number is given as ``total``.
+    The rows are counted unless ``total`` gives their number, or a bound on it.
     """
     total = rows.count() if total is None else total
     wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -113,13 +116,15 @@ def look_up(
 
 
 def _salts_per_busy_key(sample: KeySample | None, key: str) -> DataFrame | None:
-    """A local table of at most about ``MAX_SLICES`` busy keys; None if there are none."""
+    """A local table of at most ``MAX_SPLITS`` busy keys; None if there are none."""
     if sample is None:
         return None
     busy = (
         sample.rows.groupBy(F.col(key).alias("_busy_key"))
         .agg(F.ceil(F.count("*") / sample.per_slice).alias(_SALTS))
         .where(F.col(_SALTS) > 1)
+        .orderBy(F.desc(_SALTS))
+        .limit(MAX_SPLITS)
         .toArrow()
     )
     return sample.rows.sparkSession.createDataFrame(busy) if busy.num_rows else None

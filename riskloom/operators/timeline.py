@@ -10,15 +10,15 @@ Without a busy key, the plan is the plain window: one shuffle and one sort.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import sample_keys, with_range_number
+from riskloom.operators.skew import MAX_SPLITS, sample_keys, with_range_number
 from riskloom.schemas import pick
+from riskloom.workspace import materialize
 
 SLICE = "_slice"
 
@@ -194,7 +194,8 @@ class Timeline:
         if not self.is_cut:
             return counted
         slices = Window.partitionBy(self.key, column).orderBy(SLICE)
-        carried = (
+        # This has no bound of its own. Stored, its size is known, and Spark broadcasts it if it is small.
+        carried = materialize(
             self.busy(rows)
             .groupBy(*self.partition, column)
             .agg(F.count("*").alias("_carried"))
@@ -215,7 +216,7 @@ class Timeline:
         return F.col(self.key).isin(list(dict.fromkeys(cut[self.key] for cut in self._cuts)))
 
     def _find_cuts(self, rows: DataFrame, total: int | None) -> list[dict]:
-        """The rows that start a new slice, ascending; at most about ``skew.MAX_SLICES``."""
+        """The rows that start a new slice, ascending; at most ``MAX_SPLITS``."""
         columns = [self.key, *self.order]
         sample = sample_keys(rows, columns, total)
         if sample is None:
@@ -225,9 +226,10 @@ class Timeline:
             sample.rows.where(F.col(self.key).isNotNull())
             .withColumn("_earlier", earlier)
             .where((F.col("_earlier") > 0) & (F.col("_earlier") % sample.per_slice == 0))
-            .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*columns)))))
+            .select(*columns)
+            .orderBy(*columns)
         )
-        return json.loads(cuts.first()[0])
+        return [cut.asDict() for cut in cuts.take(MAX_SPLITS)]
 
     def _carried(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """One row per slice of a busy key, with the aggregates over its earlier slices."""

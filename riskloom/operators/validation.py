@@ -31,13 +31,17 @@ def bad_fields() -> Column:
     return list_where((~_is_usable(name), F.lit(name)) for name in REQUIRED_FIELDS)
 
 
+def meets_contract() -> Column:
+    """Whether all 20 fields of a payment are present, finite and among their allowed values."""
+    return reduce(and_, (_problem(name).isNull() for name in PAYMENT.names))
+
+
 def with_violations(payments: DataFrame) -> DataFrame:
     """Add ``violations``: a ``(field_name, problem)`` for each field that breaks the contract."""
-    problems = {name: _problem(name) for name in PAYMENT.names}
-    violations = list_where(
-        (problem.isNotNull(), F.struct(F.lit(name).alias("field_name"), problem.alias("problem")))
-        for name, problem in problems.items()
+    findings = (
+        F.struct(F.lit(name).alias("field_name"), _problem(name).alias("problem")) for name in PAYMENT.names
     )
+    violations = F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
     return payments.withColumn("violations", violations)
 
 
@@ -99,6 +103,7 @@ def _is_usable(name: str) -> Column:
     return present & is_finite(F.col(name)) if PAYMENT[name].dataType == DOUBLE else present
 
 
+@reusable
 def _problem(name: str) -> Column:
     value = F.col(name)
     problem = F.when(value.isNull(), "null")

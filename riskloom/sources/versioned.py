@@ -176,6 +176,17 @@ class VersionedTable:
             for name in commit.folders + commit.upserts
         }
 
+    def superseded_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that only versions before the last ``keep_versions`` need.
+
+        A retention job may delete them once nobody reads those versions any more.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        needs = [{*commit.folders, *commit.upserts} for commit in self.history()]
+        superseded = set().union(*needs) - set().union(*needs[-keep_versions:])
+        return [self._folder(name) for name in sorted(superseded)]
+
     def _rows(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         rows = self._scan(commit.folders, schema)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.config import ALLOWED_LATENESS_MS
 from riskloom.functions.times import LAST_MS_OF_YEAR_9999
 from riskloom.sources.versioned import Batch
-from riskloom.workspace import cached
+from riskloom.workspace import cached, is_local
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -59,19 +59,29 @@ class StreamRun:
         return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
 
     def start_stateful(
-        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        mode: str = "append",
+        settings: Mapping[str, str] = STATE_STORE_DEFAULTS,
     ) -> StreamingQuery:
         """As :meth:`start`, for a stream that uses Spark's state store.
 
         State advances only when a batch is computed in full, so that is done here exactly once,
-        even if ``handle`` skips a batch that it has seen before.
+        even if ``handle`` skips a batch that it has seen before. ``settings`` apply to this stream
+        only, and only where the session has none of its own.
         """
 
         def handle_computed(rows: DataFrame, batch: Batch) -> None:
             with cached(rows):
                 handle(rows, batch)
 
-        with _defaults(stream.sparkSession, STATE_STORE_DEFAULTS):
+        spark = stream.sparkSession
+        if is_local(spark):
+            # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
+            cores = spark.sparkContext.defaultParallelism
+            settings = {"spark.sql.shuffle.partitions": str(cores), **settings}
+        with _defaults(spark, settings):
             return self.start(stream, handle_computed, mode)
 
 
@@ -81,8 +91,11 @@ def with_event_time(
     lateness_ms: int = ALLOWED_LATENESS_MS,
     name: str = "event_at",
 ) -> DataFrame:
-    """Add a timestamp with a watermark ``lateness_ms`` behind it. A missing time counts as 1970."""
-    in_range = F.least(F.greatest(epoch_ms, F.lit(0)), F.lit(LAST_MS_OF_YEAR_9999))
+    """Add a timestamp with a watermark ``lateness_ms`` behind it.
+
+    A missing or negative time counts as just after the start of 1970, where watermarks begin.
+    """
+    in_range = F.least(F.greatest(epoch_ms, F.lit(1)), F.lit(LAST_MS_OF_YEAR_9999))
     timed = stream.withColumn(name, F.timestamp_millis(in_range))
     return timed.withWatermark(name, f"{lateness_ms} milliseconds")
 

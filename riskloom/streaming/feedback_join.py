@@ -9,10 +9,13 @@ from riskloom.config import DAY_MS
 from riskloom.functions.values import is_identifier
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.aggregates import LiveResult
-from riskloom.streaming.batches import StreamRun, with_event_time
+from riskloom.streaming.batches import STATE_STORE_DEFAULTS, StreamRun, with_event_time
 
 FEEDBACK_WINDOW_MS = 30 * DAY_MS
 
+# An inner join emits nothing when only the watermark moves; the next batch with data evicts as well.
+_JOIN_SETTINGS = {**STATE_STORE_DEFAULTS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def join_feedback(
     payments: DataFrame,
@@ -67,4 +70,4 @@ def start_feedback_join(
     """Append the pairs of :func:`join_feedback` to a table, each exactly once."""
     pairs = join_feedback(payments, feedback, disorder_ms=disorder_ms)
     table = VersionedTable.create_if_missing(payments.sparkSession, path, pairs.schema)
-    return LiveResult(run.start_stateful(pairs, table.append), table.read)
+    return LiveResult(run.start_stateful(pairs, table.append, settings=_JOIN_SETTINGS), table.read)

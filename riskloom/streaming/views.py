@@ -28,10 +28,12 @@ class AlertLedger:
         self._table = VersionedTable.create_if_missing(spark, path, self.SCHEMA)
 
     def update(self, scored: DataFrame, batch: Batch) -> None:
-        alerts = first_alerts(conform(scored.where("fraud_detected"), self.SCHEMA))
-        passed_on = self._table.read().where(is_identifier("transaction_id"))
-        repeated = passed_on.join(alerts, "transaction_id", "left_semi")
-        self._table.append(alerts.join(repeated, "transaction_id", "left_anti"), batch)
+        has_id = is_identifier("transaction_id")
+        alerts = conform(scored.where("fraud_detected"), self.SCHEMA)
+        identified = first_alerts(alerts.where(has_id))
+        repeated = self._table.read().join(identified, "transaction_id", "left_semi")
+        new = identified.join(repeated, "transaction_id", "left_anti")
+        self._table.append(new.unionByName(alerts.where(~has_id)), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -39,6 +39,11 @@ def test_publish_score_compact_and_query(spark, tmp_path, riskloom, capsys):
     assert sorted(spark.read.parquet(f"{tmp_path}/now").collect()) == [(2, 0.85), (3, 0.25)]
     assert spark.read.parquet(f"{tmp_path}/then").collect() == [(2, 0.85)]
 
+    capsys.readouterr()
+    for keep, superseded in ((1, 2), (2, 0)):
+        assert riskloom(f"list-superseded --table @/scores --keep-versions {keep}") == 0
+        assert len(capsys.readouterr().out.splitlines()) == superseded
+
 
 def test_other_rules_keyed_state_and_a_catalog_table(spark, tmp_path, riskloom):
     write_tables(tmp_path, outbox=[nested(payment())])

@@ -11,7 +11,6 @@ from riskloom.functions.geo import haversine_km, speed_kmh
 from riskloom.functions.numbers import (
     LONG_MAX,
     LONG_MIN,
-    fixed_point,
     floor_div,
     is_finite,
     round_half_up,
@@ -38,11 +37,6 @@ def test_halves_and_near_halves_round_upward(apply):
     assert rounded == [2.68, 0.13, 1.01, 1.0, -0.12, 1e300, None]
 
 
-def test_fixed_point_has_no_grouping_exponent_or_negative_zero(apply):
-    texts = apply(lambda x: fixed_point(x, 2), "double", 12345678.9, 1e20, -0.001, 3.0)
-    assert texts == ["12345678.90", "100000000000000000000.00", "0.00", "3.00"]
-
-
 def test_is_finite(apply):
     results = apply(is_finite, "double", 1e308, NAN, INFINITY, -INFINITY, None)
     assert results == [True, False, False, False, None]

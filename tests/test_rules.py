@@ -34,6 +34,10 @@ CASES = {
         [*FIVE_ORDINARY, payment(3000, 500.01)],
         (0.2, False, ["SPEND_DEVIATION:500.01_vs_avg_100.00"]),
     ),
+    "numbers have no grouping, exponent or negative zero": (
+        [*(payment(600 * n, -0.001) for n in range(5)), payment(3000, 12345678.905)],
+        (0.6, True, ["HIGH_AMOUNT:12345678.91", "SPEND_DEVIATION:12345678.91_vs_avg_0.00"]),
+    ),
     "too little history": ([*FIVE_ORDINARY[:4], payment(3000, 1000.0)], (0.0, False, [])),
     "impossible travel": (
         [payment(0), payment(180, place=LAGOS)],
