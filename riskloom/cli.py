@@ -5,8 +5,8 @@ A TOPIC is kafka://host:port/name or a folder. A PATH is Parquet on any Hadoop f
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -15,10 +15,14 @@ from pyspark.sql.types import StructType
 
 from riskloom import schemas
 from riskloom.config import DEFAULT_RULES, HOUR_MS, RuleConfig
+from riskloom.functions.times import clock_ms
 from riskloom.jobs import account_state, deployment_check, publishing, score_tables
 from riskloom.models import fraud_model
 from riskloom.operators.monitoring import FAIL
+from riskloom.operators.records import conform
 from riskloom.operators.reports import register_scores
+from riskloom.operators.scoring import score_by_arrival, score_by_event_time
+from riskloom.operators.validation import unscorable
 from riskloom.plans import all_plans
 from riskloom.sources.catalog import CatalogTable, iceberg_rest_settings
 from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, open_feed, open_log
@@ -27,12 +31,12 @@ from riskloom.streaming.batches import StreamRun
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_keyed_scoring_job, start_scoring_job
 
-Command = Callable[[SparkSession, argparse.Namespace], int | None]
+Command = Callable[[SparkSession, Namespace], int | None]
 
 SHOWN_ROWS = 50
 
 
-def score_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Run the main job: score the raw topic into the score table and the two feeds."""
     if args.table:
         scores = CatalogTable(spark, args.table, args.provider).create()
@@ -51,7 +55,15 @@ def score_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score a table of payments, and set aside those that cannot be scored."""
+    archive = _read(spark, args.archive, schemas.TRANSACTION)
+    unscorable(archive).write.parquet(args.rejected)
+    scored = (score_by_arrival if args.by_arrival else score_by_event_time)(archive, args.rules)
+    conform(scored.withColumn("detection_ts", clock_ms()), schemas.SCORE_TABLE).write.parquet(args.output)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish nested payments to the raw topic, and oversized ones to the dead-letter topic."""
     raw = open_log(spark, f"{args.destination}/{RAW_TOPIC}")
     dead_letters = open_log(spark, f"{args.destination}/{DEAD_LETTER_TOPIC}", partitions=1)
@@ -59,7 +71,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     print(publishing.publish_payments(outbox, raw, dead_letters))
 
 
-def replay_dead_letters(spark: SparkSession, args: argparse.Namespace) -> None:
+def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
     """Send again the failed deliveries that never reached the raw topic."""
     raw = open_log(spark, args.raw)
     letters = _read(spark, args.dead_letters, schemas.DEAD_LETTER)
@@ -68,7 +80,7 @@ def replay_dead_letters(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(triage.groupBy("outcome").count())
 
 
-def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Drop the catalog's score table and backfill it from the archive and the raw topic."""
     rebuilt = score_tables.rebuild_score_table(
         _read(spark, args.archive, schemas.TRANSACTION),
@@ -81,24 +93,24 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{args.table} holds {rebuilt.count()} rows")
 
 
-def export_state(spark: SparkSession, args: argparse.Namespace) -> None:
+def export_state(spark: SparkSession, args: Namespace) -> None:
     """Save the account state after an archive, for score-stream --initial-state."""
     archive = _read(spark, args.archive, schemas.TRANSACTION)
     account_state.export_account_state(archive, args.state, args.rules)
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the small files of a score table; the stream can keep running."""
     print(score_tables.compact_score_table(VersionedTable(spark, args.scores)))
 
 
-def list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the data folders of a stored table that its latest versions no longer need."""
     for folder in VersionedTable(spark, args.table).superseded_folders(args.keep_versions):
         print(folder)
 
 
-def validate(spark: SparkSession, args: argparse.Namespace) -> int:
+def validate(spark: SparkSession, args: Namespace) -> int:
     """Check stages, lag and a probe fraud. Exits with 1 only if a check fails."""
     checks = deployment_check.check_deployment(
         open_log(spark, args.raw).read(),
@@ -111,7 +123,7 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if checks.where(checks["status"] == FAIL).isEmpty() else 1
 
 
-def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+def retrain(spark: SparkSession, args: Namespace) -> None:
     """Train and save the next version of the fraud model, and score the latest week with it."""
     archive = _read(spark, args.archive, schemas.TRANSACTION)
     feedback = _read(spark, args.feedback, schemas.FEEDBACK)
@@ -120,68 +132,60 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     print(result.report)
 
 
-def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def sql(spark: SparkSession, args: Namespace) -> None:
     """Query a score table, as it is or as it was, under the name fraud_scores."""
     register_scores(VersionedTable(spark, args.scores).read(args.version))
     _deliver(spark.sql(args.statement), args.output)
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
+def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     _deliver(all_plans()[args.query](spark, args.data), args.output)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
-    parser.add_argument(
-        "--rules",
-        type=lambda path: RuleConfig.from_json(Path(path).read_text()),
-        default=DEFAULT_RULES,
-        metavar="FILE",
-        help="JSON object that overrides rule settings",
-    )
-    parser.add_argument(
-        "--iceberg",
-        nargs=3,
-        metavar=("CATALOG", "URI", "WAREHOUSE"),
-        help="add an Iceberg REST catalog to the session",
-    )
-    parser.add_argument("--s3-endpoint", metavar="URL", help="object store of that catalog")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="riskloom", description=__doc__)
+    parser.set_defaults(iceberg=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    rules, catalog, output = _rule_options(), _catalog_options(), _output_options()
 
-    def command(action: Command, **required: str) -> argparse.ArgumentParser:
+    def command(action: Command, *shared: ArgumentParser, **required: str) -> ArgumentParser:
         name, purpose = action.__name__.replace("_", "-"), action.__doc__
-        options = commands.add_parser(name, help=purpose, description=purpose)
+        options = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
         options.set_defaults(action=action)
         for option, kind in required.items():
             options.add_argument(f"--{option.replace('_', '-')}", required=True, metavar=kind)
         return options
 
     topics = dict.fromkeys(("source", "enriched", "alerts", "quarantine"), "TOPIC")
-    _add_stream_options(command(score_stream, **topics, checkpoint="FOLDER"))
+    _add_stream_options(command(score_stream, rules, catalog, **topics, checkpoint="FOLDER"))
+
+    options = command(score, rules, archive="PATH", output="PATH", rejected="PATH")
+    options.add_argument("--by-arrival", action="store_true", help="as the stream does, not by event time")
+
     command(publish, outbox="PATH", destination="FOLDER_OR_BROKERS")
     command(replay_dead_letters, dead_letters="PATH", raw="TOPIC", investigation="TOPIC")
-    command(export_state, archive="PATH", state="FOLDER")
+
+    options = command(rebuild, rules, catalog, archive="PATH", raw="TOPIC", table="NAME", quarantine="TOPIC")
+    options.add_argument("--warehouse", metavar="FOLDER", help="default: the catalog's own")
+
+    command(export_state, rules, archive="PATH", state="FOLDER")
     command(compact, scores="FOLDER")
 
     options = command(list_superseded, table="FOLDER")
     options.add_argument("--keep-versions", type=int, default=100, metavar="N")
 
-    options = command(rebuild, archive="PATH", raw="TOPIC", table="NAME", quarantine="TOPIC")
-    options.add_argument("--provider", default="parquet", help="parquet (default) or iceberg")
-    options.add_argument("--warehouse", metavar="FOLDER", help="default: the catalog's own")
-
-    options = command(validate, raw="TOPIC", dead_letters="PATH", offsets="PATH")
+    options = command(validate, rules, raw="TOPIC", dead_letters="PATH", offsets="PATH")
     options.add_argument("--group", default=deployment_check.SCORER_GROUP, help="consumer group")
 
-    querying = command(sql, scores="FOLDER")
-    querying.add_argument("statement")
-    querying.add_argument("--version", type=int, help="default: the latest commit")
-    running = command(run, data="FOLDER")
-    running.add_argument("query", choices=sorted(all_plans()), metavar="QUERY", help="%(choices)s")
-    training = command(retrain, archive="PATH", feedback="PATH", models="FOLDER")
-    for options in (querying, running, training):
-        options.add_argument("--output", metavar="PATH", help="write all rows instead of showing some")
+    command(retrain, rules, output, archive="PATH", feedback="PATH", models="FOLDER")
+
+    options = command(sql, output, scores="FOLDER")
+    options.add_argument("statement")
+    options.add_argument("--version", type=int, help="default: the latest commit")
+
+    options = command(run, output, data="FOLDER")
+    options.add_argument("query", choices=sorted(all_plans()), metavar="QUERY", help="%(choices)s")
     return parser
 
 
@@ -194,11 +198,40 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.action(spark, args) or 0
 
 
-def _add_stream_options(options: argparse.ArgumentParser) -> None:
+def _rule_options() -> ArgumentParser:
+    def rule_file(path: str) -> RuleConfig:
+        try:
+            return RuleConfig.from_json(Path(path).read_text())
+        except (OSError, TypeError, ValueError) as error:
+            raise ArgumentTypeError(str(error)) from error
+
+    options = ArgumentParser(add_help=False)
+    options.add_argument(
+        "--rules", type=rule_file, default=DEFAULT_RULES, metavar="FILE", help="JSON object of rule settings"
+    )
+    return options
+
+
+def _catalog_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--provider", default="parquet", help="of --table: parquet (default) or iceberg")
+    options.add_argument(
+        "--iceberg", nargs=3, metavar=("CATALOG", "URI", "WAREHOUSE"), help="add an Iceberg REST catalog"
+    )
+    options.add_argument("--s3-endpoint", metavar="URL", help="object store of that catalog")
+    return options
+
+
+def _output_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--output", metavar="PATH", help=f"write all rows instead of showing {SHOWN_ROWS}")
+    return options
+
+
+def _add_stream_options(options: ArgumentParser) -> None:
     table = options.add_mutually_exclusive_group(required=True)
     table.add_argument("--scores", metavar="FOLDER", help="keep the score table in a folder")
     table.add_argument("--table", metavar="NAME", help="keep it in the catalog")
-    options.add_argument("--provider", default="parquet", help="of --table: parquet or iceberg")
     options.add_argument("--interval", default="30 seconds", help="between batches")
     options.add_argument("--batch-messages", type=int, default=5_000_000, metavar="N")
     options.add_argument("--until-caught-up", action="store_true", help="end when input runs out")

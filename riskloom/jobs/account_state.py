@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from riskloom.config import DEFAULT_RULES, RuleConfig
+from riskloom.config import DAY_MS, DEFAULT_RULES, RuleConfig
 from riskloom.operators.arrival import closing_state, with_arrival_history
 from riskloom.operators.scoring import ARRIVAL_INPUTS
 from riskloom.schemas import ACCOUNT_STATE
@@ -23,3 +25,24 @@ def export_account_state(
     table = account_state_table(transactions.sparkSession, path)
     table.upsert(closing_state(with_arrival_history(transactions.select(*ARRIVAL_INPUTS), config)))
     return table
+
+
+def expire_idle_accounts(state: VersionedTable, idle_ms: int = DAY_MS) -> None:
+    """Clear the last place and recent list of idle accounts, to keep the state small. Totals stay.
+
+    An account is idle if its ``last_arrival_ms`` is ``idle_ms`` or more before the greatest in the
+    table. Run this between runs of a stream, not beside one.
+    """
+    kept = ("account_id", "txn_count_lifetime", "total_amount_lifetime", "last_arrival_ms")
+    blanks = {
+        field.name: F.lit([] if isinstance(field.dataType, ArrayType) else None).cast(field.dataType)
+        for field in ACCOUNT_STATE
+        if field.name not in kept
+    }
+
+    def cleared(stored: DataFrame) -> DataFrame:
+        now_ms = stored.agg(F.max("last_arrival_ms")).first()[0] or 0
+        is_idle = F.col("last_arrival_ms") <= now_ms - idle_ms
+        return stored.where(is_idle & F.col("last_country").isNotNull()).withColumns(blanks)
+
+    state.merge(cleared)

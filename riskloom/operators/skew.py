@@ -32,7 +32,8 @@ MAX_SPLITS = 2 * MAX_SLICES
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
-_SALT, _SALTS = "_salt", "_salts"
+SALT = "_salt"
+_BUSY_KEY, _SALTS = "_busy_key", "_salts"
 
 
 class KeySample(NamedTuple):
@@ -75,37 +76,52 @@ def with_range_number(
     return rows.drop("_sought")
 
 
+def busy_keys(rows: DataFrame, key: str, spread_by: str, total: int | None = None) -> DataFrame | None:
+    """A local table of at most ``MAX_SPLITS`` busy keys and their numbers of salts; None without any."""
+    sample = sample_keys(rows, [key, spread_by], total)
+    if sample is None:
+        return None
+    busy = (
+        sample.rows.groupBy(F.col(key).alias(_BUSY_KEY))
+        .agg(F.ceil(F.count("*") / sample.per_slice).alias(_SALTS))
+        .where(F.col(_SALTS) > 1)
+        .orderBy(F.desc(_SALTS))
+        .limit(MAX_SPLITS)
+        .toArrow()
+    )
+    return rows.sparkSession.createDataFrame(busy) if busy.num_rows else None
+
+
+def with_one_salt(rows: DataFrame, key: str, spread_by: str, busy: DataFrame) -> DataFrame:
+    """Give each row of the large side of a join one of its key's salts, by a hash of ``spread_by``."""
+    salt = F.pmod(F.xxhash64(spread_by), F.col(_SALTS))
+    return _with_salt_count(rows, key, busy).withColumn(SALT, salt).drop(_SALTS)
+
+
+def with_every_salt(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
+    """Repeat each row of the other side once for each of its key's salts."""
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.col(_SALTS) - 1))
+    return _with_salt_count(rows, key, busy).withColumn(SALT, salts).drop(_SALTS)
+
+
 class Salted:
     """Rows prepared for joins on ``key``, with each busy key spread over several tasks.
 
-    A busy key's rows get one of several salts, by a hash of ``spread_by``, and the other side's
-    rows for that key are repeated once per salt. Adaptive skew handling is not enough here: it
-    leaves a join alone if the other side is an aggregate on the key, as most lookups are.
+    Adaptive skew handling is not enough here: it leaves a join alone if the other side is an
+    aggregate on the key, as most lookups are.
     """
 
     def __init__(self, rows: DataFrame, key: str, spread_by: str, total: int | None = None):
-        self._rows = rows
         self._key = key
-        self._spread_by = spread_by
-        self._salts = _salts_per_busy_key(sample_keys(rows, [key, spread_by], total), key)
+        self._busy = busy_keys(rows, key, spread_by, total)
+        self._rows = rows if self._busy is None else with_one_salt(rows, key, spread_by, self._busy)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join to ``other``, which has few rows per key."""
-        if self._salts is None:
+        if self._busy is None:
             return self._rows.join(other, self._key, how)
-        own_salt = F.pmod(F.xxhash64(self._spread_by), F.col(_SALTS))
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col(_SALTS) - 1))
-        spread = self._with_salt_count(self._rows).withColumn(_SALT, own_salt).drop(_SALTS)
-        repeated = self._with_salt_count(other).withColumn(_SALT, every_salt).drop(_SALTS)
-        return spread.join(repeated, [self._key, _SALT], how).drop(_SALT)
-
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        is_busy = F.col(self._key).eqNullSafe(F.col("_busy_key"))
-        return (
-            rows.join(F.broadcast(self._salts), is_busy, "left")
-            .withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1)))
-            .drop("_busy_key")
-        )
+        repeated = with_every_salt(other, self._key, self._busy)
+        return self._rows.join(repeated, [self._key, SALT], how).drop(SALT)
 
 
 def look_up(
@@ -115,16 +131,9 @@ def look_up(
     return Salted(rows, key, spread_by).join(other, how)
 
 
-def _salts_per_busy_key(sample: KeySample | None, key: str) -> DataFrame | None:
-    """A local table of at most ``MAX_SPLITS`` busy keys; None if there are none."""
-    if sample is None:
-        return None
-    busy = (
-        sample.rows.groupBy(F.col(key).alias("_busy_key"))
-        .agg(F.ceil(F.count("*") / sample.per_slice).alias(_SALTS))
-        .where(F.col(_SALTS) > 1)
-        .orderBy(F.desc(_SALTS))
-        .limit(MAX_SPLITS)
-        .toArrow()
+def _with_salt_count(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
+    return (
+        rows.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col(_BUSY_KEY)), "left")
+        .withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1)))
+        .drop(_BUSY_KEY)
     )
-    return sample.rows.sparkSession.createDataFrame(busy) if busy.num_rows else None

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DAY_MS
+from riskloom.jobs import reconciliation
+from riskloom.jobs.publishing import publish_payments
+from riskloom.operators.monitoring import DEAD_LETTER_STAGE, stage_counts
 from riskloom.operators.scoring import ARRIVAL_INPUTS, SCORE_COLUMNS
+from riskloom.operators.skew import busy_keys
 from riskloom.plans.inputs import model_feedback, raw_messages, saved_account_state, transactions
 from riskloom.schemas import BOOLEAN, INT, SCORE, TRANSACTION, pick, record
-from riskloom.sources.replay import Replay, play
-from riskloom.sources.tables import stream_table
-from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC
+from riskloom.sources.replay import Replay, play, rows_per_load
+from riskloom.sources.tables import read_table, stream_table
+from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, MessageLog
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
 from riskloom.streaming.batches import BatchHandler, StreamRun
-from riskloom.streaming.feedback_join import start_feedback_join
+from riskloom.streaming.feedback_join import join_feedback, start_storing_pairs
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_scoring_job
 from riskloom.streaming.views import AlertLedger, CardBlockList, CountryDashboard
@@ -58,6 +62,34 @@ def score_stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("seq", "account_id", *SCORE_COLUMNS)
 
 
+def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the outbox ends up when it is published and the main job reads that very topic.
+
+    Each payment is counted once: as scored, as quarantined, or as a dead letter.
+    """
+    folder, run = _catch_up(spark, "outbox-run")
+    raw = MessageLog(spark, f"{folder}/{RAW_TOPIC}")
+    dead_letters = MessageLog(spark, f"{folder}/{DEAD_LETTER_TOPIC}", partitions=1)
+    publish_payments(read_table(spark, data_dir, "outbox"), raw, dead_letters)
+    outputs = Outputs.in_folder(spark, folder)
+    messages = raw.read_stream(rows_per_load(spark))
+    start_scoring_job(messages, outputs, LiveScorer(spark, run)).awaitTermination()
+    ends = {
+        "scored": outputs.scores.read(),
+        "quarantined": outputs.quarantine.read(),
+        DEAD_LETTER_STAGE: dead_letters.read(),
+    }
+    return stage_counts(ends).drop("status")
+
+
+def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, repeated and unexpected records in the main job's feeds, measured against its table."""
+    folder = scratch_folder(spark, "reconciled-job")
+    scores = _run_scoring_job(spark, Replay(raw_messages(spark, data_dir)), folder)
+    outputs = Outputs.in_folder(spark, folder)
+    return reconciliation.reconcile_feeds(scores, outputs.enriched, outputs.alerts)
+
+
 def score_stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live scores when accounts lose their last place and recent payments after an idle day."""
     table = VersionedTable.create_if_missing(spark, scratch_folder(spark, "expiry"), _EXPIRY_SCORES)
@@ -113,8 +145,9 @@ def feedback_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = transactions(spark, data_dir).select("seq", "arrival_ms", "transaction_id", "account_id")
     payments = Replay(paid, "arrival_ms")
     reports = Replay(model_feedback(spark, data_dir).drop("note"), F.unix_millis("reported_at"))
-    run = StreamRun(f"{folder}/checkpoint")
-    pairs = start_feedback_join(payments.stream(), reports.stream(), f"{folder}/pairs", run, disorder_ms=0)
+    busy_ids = busy_keys(paid, "transaction_id", "seq")
+    joined = join_feedback(payments.stream(), reports.stream(), disorder_ms=0, busy_ids=busy_ids)
+    pairs = start_storing_pairs(joined, f"{folder}/pairs", StreamRun(f"{folder}/checkpoint"))
     play(pairs.query, payments, reports)
     return pairs.read()
 
@@ -147,4 +180,4 @@ def _score_transactions(
 
 def _catch_up(spark: SparkSession, label: str) -> tuple[str, StreamRun]:
     folder = scratch_folder(spark, label)
-    return f"{folder}/table", StreamRun(f"{folder}/checkpoint", until_caught_up=True)
+    return f"{folder}/output", StreamRun(f"{folder}/checkpoint", until_caught_up=True)

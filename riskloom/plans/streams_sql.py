@@ -2,6 +2,7 @@
 
 from riskloom.plans.inputs_sql import (
     ACCEPTED,
+    IS_SCORABLE,
     RULES,
     SCORABLE,
     SCORE_FIELDS,
@@ -21,6 +22,21 @@ WARM_START_SCORES = f"""
 WITH RECURSIVE {ARCHIVE_AND_TOPIC}, {history_by_arrival("combined", "origin, seq")}, {RULES}
 SELECT seq, account_id, {SCORE_FIELDS} FROM scored WHERE origin = 'topic'"""
 
+OUTBOX_FATES = f"""
+WITH fates AS (
+    SELECT CASE WHEN strlen(to_json(flat)::VARCHAR) > 1000000 THEN 'dead_letter'
+                WHEN {IS_SCORABLE} THEN 'scored' ELSE 'quarantined' END AS fate
+    FROM (SELECT * EXCLUDE (location), location.* FROM outbox) flat)
+SELECT stage, count(fate) AS n
+FROM (SELECT unnest(['scored', 'quarantined', 'dead_letter']) AS stage) LEFT JOIN fates ON fate = stage
+GROUP BY stage"""
+
+FAULTLESS_FEEDS = f"""{WITH_SCORED_MESSAGES}
+SELECT feed, n AS expected, n AS delivered, 0::BIGINT AS missing, 0::BIGINT AS repeated,
+       0::BIGINT AS unexpected
+FROM (SELECT 'enriched-transactions' AS feed, count(*) AS n FROM scored
+      UNION ALL SELECT 'fraud-alerts', count(*) FROM scored WHERE fraud_detected)"""
+
 _IDLE_FOR_A_DAY = "coalesce(arrival_ms - lag(arrival_ms) OVER w >= 86400000, false)"
 
 IDLE_EXPIRY_SCORES = f"""

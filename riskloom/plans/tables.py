@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.jobs import master_data, score_tables
+from riskloom.jobs import account_state, master_data, score_tables
 from riskloom.operators.records import conform
 from riskloom.operators.scoring import SCORE_COLUMNS, score_by_arrival
 from riskloom.plans.inputs import model_feedback, raw_messages, scored_transactions, transactions
@@ -62,6 +62,13 @@ def correct_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_tables.correct_late_scores(table)
 
 
+def expire_idle_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved account state, after clearing all but the totals of accounts idle for a day."""
+    state = account_state.export_account_state(transactions(spark, data_dir), scratch_folder(spark, "state"))
+    account_state.expire_idle_accounts(state)
+    return state.read()
+
+
 def refresh_account_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the registry, after merging in the profiles observed in payments."""
     registry = master_data.registry_table(spark, scratch_folder(spark, "registry"))

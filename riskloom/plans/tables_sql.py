@@ -12,7 +12,7 @@ from riskloom.plans.inputs_sql import (
     WITH_SCORED,
     history_by_event_time,
 )
-from riskloom.plans.scoring_sql import ARRIVAL_ORDER_SCORES, EVENT_TIME_SCORES
+from riskloom.plans.scoring_sql import ACCOUNT_STATE, ARRIVAL_ORDER_SCORES, EVENT_TIME_SCORES
 
 ARCHIVE_AND_TOPIC = f"""{SCORABLE}, {ACCEPTED},
 combined AS (
@@ -45,6 +45,18 @@ SELECT seq, live.account_id, live.risk_score AS live_score, corrected.risk_score
 FROM ({ARRIVAL_ORDER_SCORES}) live JOIN ({EVENT_TIME_SCORES}) corrected USING (seq)
 WHERE live.risk_score <> corrected.risk_score OR live.fraud_detected <> corrected.fraud_detected"""
 
+STATE_AFTER_EXPIRY = f"""WITH {SCORABLE},
+state AS MATERIALIZED (
+    SELECT *, max(last_arrival_ms) OVER () - last_arrival_ms >= 86400000 AS is_idle
+    FROM ({ACCOUNT_STATE})
+    JOIN (SELECT account_id, arg_max(arrival_ms, seq) AS last_arrival_ms FROM scorable GROUP BY 1)
+    USING (account_id))
+SELECT * EXCLUDE (is_idle) FROM state WHERE NOT is_idle
+UNION ALL BY NAME
+SELECT account_id, txn_count_lifetime, total_amount_lifetime, last_arrival_ms,
+       [] AS recent_ts, [] AS recent_amounts
+FROM state WHERE is_idle"""
+
 REFRESHED_REGISTRY = f"""WITH profiles AS ({ACCOUNT_PROFILES})
 SELECT p.account_id, coalesce(p.card_id, a.card_id) AS card_id, p.home_country, p.home_city,
        p.home_lat, p.home_lon, p.avg_txn_amount, coalesce(p.device_id, a.device_id) AS device_id,

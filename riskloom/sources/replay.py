@@ -27,6 +27,11 @@ MAX_LOADS = 1000
 _LOAD = "load"
 
 
+def rows_per_load(spark: SparkSession) -> int:
+    """A batch size that keeps all cores busy and still fits their memory."""
+    return LOAD_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stage_by(rows: DataFrame, load_number: Column) -> dict[int, str]:
     """Store ``rows`` in one pass as one Parquet folder per ``load_number``, in ascending order."""
     spark = rows.sparkSession
@@ -52,8 +57,7 @@ def stage_in_order(rows: DataFrame, order_by: str | Column, min_loads: int = 2)
     size, quantiles = rows.agg(F.count("*"), ranks).first()
     if not size:
         return []
-    load_rows = LOAD_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    loads = min(MAX_LOADS, max(min_loads, math.ceil(size / load_rows)))
+    loads = min(MAX_LOADS, max(min_loads, math.ceil(size / rows_per_load(rows.sparkSession))))
     ends = {quantiles[MAX_LOADS * load // loads] for load in range(1, loads)}
     starts = sorted(end + 1 for end in ends if end < LONG_MAX)
     numbered = with_range_number(rows, _LOAD, position, starts, LONG)

@@ -7,12 +7,10 @@ rows before the shuffle, so a busy key sends one row per task and batch.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.config import DEFAULT_RULES, MINUTE_MS, RuleConfig
 from riskloom.functions.numbers import saturating_subtract
@@ -22,7 +20,7 @@ from riskloom.operators.monitoring import ingest_summary, throughput
 from riskloom.operators.validation import scorable
 from riskloom.sources.tables import no_rows
 from riskloom.sources.versioned import Batch, VersionedTable
-from riskloom.streaming.batches import StreamRun
+from riskloom.streaming.batches import LiveResult, StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -30,18 +28,6 @@ PROBING_WINDOW_MS = 10 * MINUTE_MS
 PROBING_SLIDE_MS = 5 * MINUTE_MS
 
 
-class LiveResult(NamedTuple):
-    """A running stream, and a way to read its result as it stands."""
-
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
-
-    def final(self) -> DataFrame:
-        """Wait for the stream to end, and read the result."""
-        self.query.awaitTermination()
-        return self.read()
-
-
 def start_ingest_summary(messages: DataFrame, path: str, run: StreamRun) -> LiveResult:
     """Log the running totals of the raw topic after each batch, and keep their history."""
     spark = messages.sparkSession

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DAY_MS
 from riskloom.functions.values import is_identifier
+from riskloom.operators.skew import SALT, with_every_salt, with_one_salt
 from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.aggregates import LiveResult
-from riskloom.streaming.batches import STATE_STORE_DEFAULTS, StreamRun, with_event_time
+from riskloom.streaming.batches import STATE_STORE_DEFAULTS, LiveResult, StreamRun, with_event_time
 
 FEEDBACK_WINDOW_MS = 30 * DAY_MS
 
@@ -22,52 +25,56 @@ def join_feedback(
     feedback: DataFrame,
     window_ms: int = FEEDBACK_WINDOW_MS,
     disorder_ms: int | None = None,
-    salts: int = 8,
+    busy_ids: DataFrame | None = None,
 ) -> DataFrame:
     """One row per payment delivery and report on it, made up to ``window_ms`` after its arrival.
 
     If neither stream runs more than ``disorder_ms`` behind its own latest time, say so: rows then
-    leave the state once they can match nothing more. Otherwise all rows are kept. The deliveries
-    of one transaction id are spread over ``salts`` tasks, each of which gets all its reports.
+    leave the state once they can match nothing more. Otherwise all rows are kept.
+
+    ``busy_ids``, from :func:`riskloom.operators.skew.busy_keys` on stored payments, are spread over
+    several tasks. They are part of the state's layout, so keep them the same across restarts.
     """
-    paid = payments.where(is_identifier("transaction_id")).select(
-        "seq", "transaction_id", "account_id", "arrival_ms"
-    )
-    reports = feedback.where(is_identifier("transaction_id")).select(
-        "feedback_id",
-        F.col("transaction_id").alias("reported_id"),
-        "confirmed_fraud",
-        "channel",
-        F.unix_millis("reported_at").alias("reported_ms"),
-    )
+    has_id = is_identifier("transaction_id")
+    paid = payments.where(has_id).select("seq", "transaction_id", "account_id", "arrival_ms")
+    report = ["feedback_id", "transaction_id", "confirmed_fraud", "channel"]
+    reports = feedback.where(has_id).select(*report, F.unix_millis("reported_at").alias("reported_ms"))
+    reports = _without_nearby_copies(reports)
+
     delay = F.try_subtract("reported_ms", "arrival_ms")
-    matches = (F.col("transaction_id") == F.col("reported_id")) & delay.between(0, window_ms)
-    copies = ["feedback_id"]
-    if disorder_ms is not None:
+    in_time = delay.between(0, window_ms)
+    if disorder_ms is None:
+        reports = reports.dropDuplicates(["feedback_id"])
+    else:
         paid = with_event_time(paid, "arrival_ms", disorder_ms + 1, "arrived_at")
         reports = with_event_time(reports, "reported_ms", disorder_ms + 1, "reported_at")
-        copies.append("reported_at")
+        reports = reports.dropDuplicates(["feedback_id", "reported_at"])
         # Spark evicts by this range. A spare day keeps it clear of daylight saving changes.
         horizon = F.col("arrived_at") + F.expr(f"INTERVAL {window_ms + DAY_MS} MILLISECONDS")
-        matches &= (F.col("reported_at") >= F.col("arrived_at")) & (F.col("reported_at") <= horizon)
-    paid = paid.withColumn("salt", F.pmod(F.hash("seq"), F.lit(salts)))
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    reports = reports.dropDuplicates(copies).withColumn("report_salt", every_salt)
-    return paid.join(reports, matches & (F.col("salt") == F.col("report_salt"))).select(
-        "seq",
-        "feedback_id",
-        "transaction_id",
-        "account_id",
-        "confirmed_fraud",
-        "channel",
-        delay.alias("delay_ms"),
+        in_time &= (F.col("reported_at") >= F.col("arrived_at")) & (F.col("reported_at") <= horizon)
+
+    key = ["transaction_id"]
+    if busy_ids is not None:
+        paid = with_one_salt(paid, "transaction_id", "seq", busy_ids)
+        reports = with_every_salt(reports, "transaction_id", busy_ids)
+        key.append(SALT)
+    pairs = paid.join(reports, key).where(in_time).withColumn("delay_ms", delay)
+    return pairs.select(
+        "seq", "feedback_id", "transaction_id", "account_id", "confirmed_fraud", "channel", "delay_ms"
     )
 
 
-def start_feedback_join(
-    payments: DataFrame, feedback: DataFrame, path: str, run: StreamRun, disorder_ms: int | None = None
-) -> LiveResult:
-    """Append the pairs of :func:`join_feedback` to a table, each exactly once."""
-    pairs = join_feedback(payments, feedback, disorder_ms=disorder_ms)
-    table = VersionedTable.create_if_missing(payments.sparkSession, path, pairs.schema)
+def start_storing_pairs(pairs: DataFrame, path: str, run: StreamRun) -> LiveResult:
+    """Append the rows of :func:`join_feedback` to a table, each exactly once."""
+    table = VersionedTable.create_if_missing(pairs.sparkSession, path, pairs.schema)
     return LiveResult(run.start_stateful(pairs, table.append, settings=_JOIN_SETTINGS), table.read)
+
+
+def _without_nearby_copies(reports: DataFrame) -> DataFrame:
+    """On a stream ``dropDuplicates`` shuffles every copy, so a flood of them is thinned out first."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return reports.mapInArrow(distinct, reports.schema)

@@ -7,7 +7,7 @@ import pytest
 from riskloom.cli import main
 from riskloom.sources.topics import JsonLines
 from riskloom.sources.versioned import VersionedTable
-from tests.made_up import LAGOS, delivered, message, nested, payment, write_tables
+from tests.made_up import LAGOS, LONDON, delivered, message, nested, payment, write_tables
 
 
 @pytest.fixture
@@ -49,11 +49,21 @@ def test_other_rules_keyed_state_and_a_catalog_table(spark, tmp_path, riskloom):
     write_tables(tmp_path, outbox=[nested(payment())])
     (tmp_path / "rules.json").write_text(json.dumps({"risky_countries": ["US"]}))
     assert riskloom("publish --outbox @/outbox.parquet --destination @/topics") == 0
-    assert riskloom(f"--rules @/rules.json {STREAM} --table cli_test.live --keyed-state") == 0
+    assert riskloom(f"{STREAM} --rules @/rules.json --table cli_test.live --keyed-state") == 0
     scores = spark.sql("SELECT fraud_reasons FROM cli_test.live").collect()
     assert scores == [(["HIGH_RISK_COUNTRY:US"],)]
 
 
+@pytest.mark.parametrize("order, flagged", [("", 1), ("--by-arrival", 3)])
+def test_scoring_a_table(spark, tmp_path, riskloom, order, flagged):
+    rows = [payment(100), payment(50, place=LONDON), payment(110), payment(country=None)]
+    write_tables(tmp_path, transactions=delivered(rows))
+    assert riskloom(f"score --archive @/transactions.parquet --output @/out --rejected @/aside {order}") == 0
+    scored, aside = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("out", "aside"))
+    assert scored.where("fraud_detected").select("seq").collect() == [(flagged,)]
+    assert aside.select("seq", "bad_fields").collect() == [(4, ["country"])]
+
+
 @pytest.mark.parametrize(
     "lag, status, exit_code", [(1000, "PASS", 0), (10_000, "WARN", 0), (10_001, "FAIL", 1)]
 )

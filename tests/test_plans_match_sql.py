@@ -47,6 +47,7 @@ STATEMENTS = {
     "upsert_score_table": tables_sql.CURRENT_SCORES,
     "score_table_snapshots": tables_sql.WEEKLY_SNAPSHOTS,
     "correct_late_scores": tables_sql.SCORE_CORRECTIONS,
+    "expire_idle_accounts": tables_sql.STATE_AFTER_EXPIRY,
     "refresh_account_registry": tables_sql.REFRESHED_REGISTRY,
     "merge_feedback_labels": tables_sql.LABELLED_PAYMENTS,
     "end_to_end_validation": monitoring_sql.DEPLOYMENT_CHECKS,
@@ -79,6 +80,8 @@ STATEMENTS = {
     "score_stream_job": streams_sql.MESSAGE_SCORES_WITHOUT_CLOCK,
     "score_stream_restart": streams_sql.UNBROKEN_RUN_SCORES,
     "score_stream_warm_start": streams_sql.WARM_START_SCORES,
+    "trace_outbox": streams_sql.OUTBOX_FATES,
+    "reconcile_feeds": streams_sql.FAULTLESS_FEEDS,
     "score_stream_idle_expiry": streams_sql.IDLE_EXPIRY_SCORES,
     "dedupe_alerts_stream": streams_sql.FIRST_ALERTS,
     "country_dashboard_stream": streams_sql.COUNTRY_DASHBOARD,

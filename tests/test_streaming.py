@@ -20,7 +20,7 @@ from riskloom.sources.tables import read_table
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
 from riskloom.streaming.batches import StreamRun
-from riskloom.streaming.feedback_join import start_feedback_join
+from riskloom.streaming.feedback_join import join_feedback, start_storing_pairs
 from riskloom.streaming.keyed_scorer import score_stream
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_keyed_scoring_job, start_scoring_job
@@ -145,8 +145,8 @@ def test_feedback_can_be_read_before_its_payments(spark, tmp_path, unruly_dir):
     payments = Replay(read_table(spark, unruly_dir, "transactions"), min_loads=1)
     reports = Replay(read_table(spark, unruly_dir, "model_feedback"), "feedback_id", min_loads=1)
     for side in (reports, payments):
-        run = StreamRun(f"{tmp_path}/checkpoint")
-        pairs = start_feedback_join(payments.stream(), reports.stream(), f"{tmp_path}/pairs", run)
+        joined = join_feedback(payments.stream(), reports.stream())
+        pairs = start_storing_pairs(joined, f"{tmp_path}/pairs", StreamRun(f"{tmp_path}/checkpoint"))
         play(pairs.query, side)
     assert_matches_sql(pairs.read(), unruly_dir, streams_sql.PAYMENTS_WITH_FEEDBACK)
 
@@ -157,8 +157,8 @@ def test_ordered_streams_let_the_join_forget_old_rows(spark, tmp_path):
     reported = [report(day, f"t{day}", True, START_MS + (day + 30) * DAY_MS) for day in days]
     payments = Replay(frame(spark, delivered(paid)), "arrival_ms")
     reports = Replay(frame(spark, reported, FEEDBACK), F.unix_millis("reported_at"))
-    run = StreamRun(f"{tmp_path}/checkpoint")
-    pairs = start_feedback_join(payments.stream(), reports.stream(), f"{tmp_path}/pairs", run, 0)
+    joined = join_feedback(payments.stream(), reports.stream(), disorder_ms=0)
+    pairs = start_storing_pairs(joined, f"{tmp_path}/pairs", StreamRun(f"{tmp_path}/checkpoint"))
     play(pairs.query, payments, reports)
 
     assert pairs.read().count() == len(days)

@@ -4,9 +4,11 @@ import json
 
 from pyspark.sql import functions as F
 
-from riskloom.jobs import master_data, score_tables
+from riskloom.config import DAY_MS
+from riskloom.jobs import account_state, master_data, score_tables
+from riskloom.jobs.reconciliation import reconcile_feeds
 from riskloom.operators import reports
-from riskloom.operators.records import conform
+from riskloom.operators.records import conform, enriched, to_feed
 from riskloom.operators.scoring import score_by_arrival, score_by_event_time
 from riskloom.schemas import FEEDBACK, MESSAGE, SCORE_TABLE
 from riskloom.sources.catalog import CatalogTable
@@ -97,3 +99,25 @@ def test_labels_follow_new_reports_and_survive_reloaded_payments(spark, tmp_path
 
     labels = table.read().orderBy("seq").select("reports", "feedback_id", "confirmed_fraud", "disputed")
     assert labels.collect() == [(3, 2, False, True), (0, None, None, False)]
+
+
+def test_an_expired_account_goes_on_with_its_totals_only(spark, tmp_path):
+    earlier = [payment(account_id="idle", arrival_ms=0), payment(account_id="active", arrival_ms=DAY_MS)]
+    state = account_state.export_account_state(frame(spark, delivered(earlier)), str(tmp_path))
+    account_state.expire_idle_accounts(state)
+
+    later = frame(spark, delivered(payment(60, 50.0, LONDON, account_id=name) for name in ("idle", "active")))
+    scored = score_by_arrival(later, state=state.read()).orderBy("seq")
+    columns = ("txn_count_lifetime", "avg_amount_lifetime", "recent_count", "risk_score")
+    assert scored.select(*columns).collect() == [(2, 100.0, 0, 0.0), (2, 100.0, 1, 0.6)]
+
+
+def test_reconciliation_tells_missing_repeated_and_unexpected_apart(spark, tmp_path):
+    def scores(*ids):
+        rows = [(name, name != "c") for name in ids]
+        return conform(spark.createDataFrame(rows, ["transaction_id", "fraud_detected"]), SCORE_TABLE)
+
+    enriched_feed, alert_feed = (JsonLines(spark, f"{tmp_path}/{name}") for name in ("enriched", "alerts"))
+    enriched_feed.publish(to_feed(enriched(scores(*"aaaaabz"))))
+    report_rows = reconcile_feeds(scores(*"aabbc"), enriched_feed, alert_feed).collect()
+    assert report_rows == [("enriched-transactions", 5, 7, 2, 3, 1), ("fraud-alerts", 4, 0, 4, 0, 0)]
