@@ -30,7 +30,8 @@ FEATURES = (
     "device_experience",
 )
 
-_TRAINING_ROWS_PER_PARTITION = 100_000
+_TRAINING_ROWS_PER_PARTITION = 250_000
+_MIN_TRAINING_PARTITIONS = 8
 
 
 def payment_features(transactions: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -77,7 +78,7 @@ def holdout_start(features: DataFrame, holdout_ms: int) -> int:
 
 def in_training_order(examples: DataFrame, size: int) -> DataFrame:
     """The examples in a layout that depends only on their ``seq``, which makes fits repeatable."""
-    partitions = size // _TRAINING_ROWS_PER_PARTITION + 1
+    partitions = max(_MIN_TRAINING_PARTITIONS, size // _TRAINING_ROWS_PER_PARTITION)
     return examples.repartition(partitions, "seq").sortWithinPartitions("seq")
 
 

@@ -24,6 +24,7 @@ LOAD_ROWS_PER_CORE = 500_000
 # Bounds the list of load boundaries; beyond it, loads grow instead.
 MAX_LOADS = 1000
 
+_FILES_PER_CORE = 4
 _LOAD = "load"
 
 
@@ -36,8 +37,8 @@ def stage_by(rows: DataFrame, load_number: Column) -> dict[int, str]:
     """Store ``rows`` in one pass as one Parquet folder per ``load_number``, in ascending order."""
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'loads')}/staged"
-    # About one file per core and load: each load is written, and later read, by the whole cluster.
-    share = F.pmod(F.hash(*rows.columns), F.lit(spark.sparkContext.defaultParallelism))
+    # A few files per core and load: each load is written, and later read, by the whole cluster.
+    share = F.pmod(F.hash(*rows.columns), F.lit(_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
     numbered = rows.withColumns({_LOAD: load_number, "_share": share})
     balanced = numbered.hint("rebalance", _LOAD, "_share").drop("_share")
     balanced.write.partitionBy(_LOAD).parquet(folder)

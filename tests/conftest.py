@@ -10,6 +10,9 @@ from riskloom.operators.skew import SLICE_ROWS_SETTING
 from riskloom.workspace import CHECKPOINT_SETTING
 from tests.made_up import unruly_tables, write_tables
 
+# Treat a few dozen rows as too many for one task, so that the code for busy keys runs.
+SMALL_SLICES = {SLICE_ROWS_SETTING: "13", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -49,9 +52,8 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def small_slices(configure) -> None:
-    """Treat a few dozen rows as too many for one task, so that the code for busy keys runs."""
-    configure(SLICE_ROWS_SETTING, 13)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    for key, value in SMALL_SLICES.items():
+        configure(key, value)
 
 
 @pytest.fixture(params=["whole", "sliced"])

@@ -1,5 +1,7 @@
 """Every plan with a fixed result against its DuckDB statement, on three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.plans import (
@@ -15,6 +17,7 @@ from riskloom.plans import (
     tables_sql,
 )
 from tests.compare import assert_matches_sql
+from tests.conftest import SMALL_SLICES
 
 STATEMENTS = {
     "score_transactions": scoring_sql.EVENT_TIME_SCORES,
@@ -100,7 +103,28 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "unruly", "empty"])
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables. They mostly wait for Spark, so they run side by side."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    session = spark.newSession()
+    if request.param == "unruly":
+        for key, value in SMALL_SLICES.items():
+            session.conf.set(key, value)
+
+    def compare(name):
+        result = all_plans()[name](session, data_dir).drop(*OPEN_COLUMNS.get(name, []))
+        assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            each["name"]: pool.submit(compare, each["name"])
+            for each in selected
+            if each["comparisons"] == request.param
+        }
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    result = all_plans()[name](spark, data_dir).drop(*OPEN_COLUMNS.get(name, []))
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
