@@ -10,243 +10,135 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from riskloom import schemas
-from riskloom.config import DEFAULT_RULES, HOUR_MS, RuleConfig
-from riskloom.functions.times import clock_ms
-from riskloom.jobs import account_state, deployment_check, publishing, score_tables
-from riskloom.models import fraud_model
-from riskloom.operators.monitoring import FAIL
-from riskloom.operators.records import conform
-from riskloom.operators.reports import register_scores
-from riskloom.operators.scoring import score_by_arrival, score_by_event_time
-from riskloom.operators.validation import unscorable
+from pyspark.sql import SparkSession
+
+from riskloom import commands
+from riskloom.config import DAY_MS, DEFAULT_RULES, HOUR_MS, RuleConfig
+from riskloom.jobs.deployment_check import SCORER_GROUP
 from riskloom.plans import all_plans
-from riskloom.sources.catalog import CatalogTable, iceberg_rest_settings
-from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, open_feed, open_log
-from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.batches import StreamRun
-from riskloom.streaming.scorer import LiveScorer
-from riskloom.streaming.scoring_job import Outputs, start_keyed_scoring_job, start_scoring_job
+from riskloom.sources.catalog import iceberg_rest_settings
 
 Command = Callable[[SparkSession, Namespace], int | None]
+OptionGroup = Callable[[ArgumentParser], None]
 
-SHOWN_ROWS = 50
-
-
-def score_stream(spark: SparkSession, args: Namespace) -> None:
-    """Run the main job: score the raw topic into the score table and the two feeds."""
-    if args.table:
-        scores = CatalogTable(spark, args.table, args.provider).create()
-    else:
-        scores = score_tables.score_table(spark, args.scores)
-    feeds = (open_feed(spark, address) for address in (args.enriched, args.alerts, args.quarantine))
-    outputs = Outputs(scores, *feeds)
-    messages = open_log(spark, args.source).read_stream(args.batch_messages)
-    run = StreamRun(args.checkpoint, args.interval, args.until_caught_up)
-    idle_ms = round(args.idle_hours * HOUR_MS) if args.idle_hours else None
-    if args.keyed_state:
-        query = start_keyed_scoring_job(messages, outputs, run, args.rules, idle_ms)
-    else:
-        state = VersionedTable(spark, args.initial_state).read() if args.initial_state else None
-        query = start_scoring_job(messages, outputs, LiveScorer(spark, run, args.rules, idle_ms, state))
-    query.awaitTermination()
-
-
-def score(spark: SparkSession, args: Namespace) -> None:
-    """Score a table of payments, and set aside those that cannot be scored."""
-    archive = _read(spark, args.archive, schemas.TRANSACTION)
-    unscorable(archive).write.parquet(args.rejected)
-    scored = (score_by_arrival if args.by_arrival else score_by_event_time)(archive, args.rules)
-    conform(scored.withColumn("detection_ts", clock_ms()), schemas.SCORE_TABLE).write.parquet(args.output)
-
-
-def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish nested payments to the raw topic, and oversized ones to the dead-letter topic."""
-    raw = open_log(spark, f"{args.destination}/{RAW_TOPIC}")
-    dead_letters = open_log(spark, f"{args.destination}/{DEAD_LETTER_TOPIC}", partitions=1)
-    outbox = _read(spark, args.outbox, schemas.NESTED_PAYMENT)
-    print(publishing.publish_payments(outbox, raw, dead_letters))
-
-
-def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
-    """Send again the failed deliveries that never reached the raw topic."""
-    raw = open_log(spark, args.raw)
-    letters = _read(spark, args.dead_letters, schemas.DEAD_LETTER)
-    set_aside = open_feed(spark, args.investigation)
-    triage = publishing.replay_dead_letters(letters, raw.read(), raw, set_aside)
-    _deliver(triage.groupBy("outcome").count())
-
-
-def rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Drop the catalog's score table and backfill it from the archive and the raw topic."""
-    rebuilt = score_tables.rebuild_score_table(
-        _read(spark, args.archive, schemas.TRANSACTION),
-        open_log(spark, args.raw).read(),
-        CatalogTable(spark, args.table, args.provider),
-        open_feed(spark, args.quarantine),
-        args.warehouse,
-        args.rules,
-    )
-    print(f"{args.table} holds {rebuilt.count()} rows")
-
-
-def export_state(spark: SparkSession, args: Namespace) -> None:
-    """Save the account state after an archive, for score-stream --initial-state."""
-    archive = _read(spark, args.archive, schemas.TRANSACTION)
-    account_state.export_account_state(archive, args.state, args.rules)
-
-
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the small files of a score table; the stream can keep running."""
-    print(score_tables.compact_score_table(VersionedTable(spark, args.scores)))
-
-
-def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the data folders of a stored table that its latest versions no longer need."""
-    for folder in VersionedTable(spark, args.table).superseded_folders(args.keep_versions):
-        print(folder)
-
-
-def validate(spark: SparkSession, args: Namespace) -> int:
-    """Check stages, lag and a probe fraud. Exits with 1 only if a check fails."""
-    checks = deployment_check.check_deployment(
-        open_log(spark, args.raw).read(),
-        _read(spark, args.dead_letters, schemas.DEAD_LETTER),
-        _read(spark, args.offsets, schemas.CONSUMER_OFFSET),
-        args.rules,
-        args.group,
-    )
-    _deliver(checks)
-    return 0 if checks.where(checks["status"] == FAIL).isEmpty() else 1
+PATH, FOLDER, TOPIC = "PATH", "FOLDER", "TOPIC"
 
 
-def retrain(spark: SparkSession, args: Namespace) -> None:
-    """Train and save the next version of the fraud model, and score the latest week with it."""
-    archive = _read(spark, args.archive, schemas.TRANSACTION)
-    feedback = _read(spark, args.feedback, schemas.FEEDBACK)
-    result = fraud_model.retrain(archive, feedback, args.models, config=args.rules)
-    _deliver(result.scores, args.output)
-    print(result.report)
-
-
-def sql(spark: SparkSession, args: Namespace) -> None:
-    """Query a score table, as it is or as it was, under the name fraud_scores."""
-    register_scores(VersionedTable(spark, args.scores).read(args.version))
-    _deliver(spark.sql(args.statement), args.output)
-
-
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of input tables."""
-    _deliver(all_plans()[args.query](spark, args.data), args.output)
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
+    settings = iceberg_rest_settings(*args.iceberg, args.s3_endpoint) if args.iceberg else {}
+    spark = SparkSession.builder.appName("riskloom").config(map=settings).getOrCreate()
+    return args.command(spark, args) or 0
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="riskloom", description=__doc__)
     parser.set_defaults(iceberg=None)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    rules, catalog, output = _rule_options(), _catalog_options(), _output_options()
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action: Command, *shared: ArgumentParser, **required: str) -> ArgumentParser:
-        name, purpose = action.__name__.replace("_", "-"), action.__doc__
-        options = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
-        options.set_defaults(action=action)
+    def add(command: Command, *groups: OptionGroup, **required: str) -> ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        options = subparsers.add_parser(name, help=purpose, description=purpose)
+        options.set_defaults(command=command)
         for option, kind in required.items():
             options.add_argument(f"--{option.replace('_', '-')}", required=True, metavar=kind)
+        for add_group in groups:
+            add_group(options)
         return options
 
-    topics = dict.fromkeys(("source", "enriched", "alerts", "quarantine"), "TOPIC")
-    _add_stream_options(command(score_stream, rules, catalog, **topics, checkpoint="FOLDER"))
+    feeds = {"enriched": TOPIC, "alerts": TOPIC}
+    add(commands.score_stream, _stream, _live_scoring, _rules, _catalog, **feeds, quarantine=TOPIC)
 
-    options = command(score, rules, archive="PATH", output="PATH", rejected="PATH")
-    options.add_argument("--by-arrival", action="store_true", help="as the stream does, not by event time")
+    watch = add(commands.watch, _stream, _rules, into=FOLDER)
+    watch.add_argument("subject", choices=("totals", "rates", "probing"))
 
-    command(publish, outbox="PATH", destination="FOLDER_OR_BROKERS")
-    command(replay_dead_letters, dead_letters="PATH", raw="TOPIC", investigation="TOPIC")
+    score = add(commands.score, _rules, archive=PATH, output=PATH, rejected=PATH)
+    score.add_argument("--by-arrival", action="store_true", help="as the stream does, not by event time")
 
-    options = command(rebuild, rules, catalog, archive="PATH", raw="TOPIC", table="NAME", quarantine="TOPIC")
-    options.add_argument("--warehouse", metavar="FOLDER", help="default: the catalog's own")
+    add(commands.publish, outbox=PATH, destination="FOLDER_OR_BROKERS")
+    add(commands.replay_dead_letters, dead_letters=TOPIC, raw=TOPIC, investigation=TOPIC)
 
-    command(export_state, rules, archive="PATH", state="FOLDER")
-    command(compact, scores="FOLDER")
+    rebuild = add(commands.rebuild, _rules, _catalog, archive=PATH, raw=TOPIC, table="NAME", quarantine=TOPIC)
+    rebuild.add_argument("--warehouse", metavar=FOLDER, help="default: the catalog's own")
 
-    options = command(list_superseded, table="FOLDER")
-    options.add_argument("--keep-versions", type=int, default=100, metavar="N")
+    add(commands.merge_scores, load=PATH, into=FOLDER, without_id=TOPIC)
+    add(commands.correct_scores, _rules, _output, scores=FOLDER, into=FOLDER)
+    add(commands.refresh_registry, archive=PATH, accounts=PATH, into=FOLDER)
+    add(commands.merge_labels, archive=PATH, feedback=PATH, into=FOLDER)
+    add(commands.export_state, _rules, archive=PATH, state=FOLDER)
+    add(commands.expire_state, _idle_time, state=FOLDER).set_defaults(idle_ms=DAY_MS)
+    add(commands.compact, scores=FOLDER)
 
-    options = command(validate, rules, raw="TOPIC", dead_letters="PATH", offsets="PATH")
-    options.add_argument("--group", default=deployment_check.SCORER_GROUP, help="consumer group")
+    superseded = add(commands.list_superseded, table=FOLDER)
+    superseded.add_argument("--keep-versions", type=int, default=100, metavar="N")
 
-    command(retrain, rules, output, archive="PATH", feedback="PATH", models="FOLDER")
+    add(commands.reconcile, scores=FOLDER, **feeds)
 
-    options = command(sql, output, scores="FOLDER")
-    options.add_argument("statement")
-    options.add_argument("--version", type=int, help="default: the latest commit")
+    validate = add(commands.validate, _rules, raw=TOPIC, dead_letters=TOPIC, offsets=PATH)
+    validate.add_argument("--group", default=SCORER_GROUP, help="the scorer's consumer group")
 
-    options = command(run, output, data="FOLDER")
-    options.add_argument("query", choices=sorted(all_plans()), metavar="QUERY", help="%(choices)s")
-    return parser
+    add(commands.retrain, _rules, _output, archive=PATH, feedback=PATH, models=FOLDER)
 
+    sql = add(commands.sql, _output, scores=FOLDER)
+    sql.add_argument("statement")
+    sql.add_argument("--version", type=int, help="default: the latest commit")
 
-def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("riskloom").setLevel(logging.INFO)
-    settings = iceberg_rest_settings(*args.iceberg, args.s3_endpoint) if args.iceberg else {}
-    spark = SparkSession.builder.appName("riskloom").config(map=settings).getOrCreate()
-    return args.action(spark, args) or 0
+    run = add(commands.run, _output, data=FOLDER)
+    run.add_argument("query", choices=sorted(all_plans()), metavar="QUERY", help="%(choices)s")
+    return parser
 
 
-def _rule_options() -> ArgumentParser:
+def _rules(options: ArgumentParser) -> None:
     def rule_file(path: str) -> RuleConfig:
         try:
             return RuleConfig.from_json(Path(path).read_text())
         except (OSError, TypeError, ValueError) as error:
             raise ArgumentTypeError(str(error)) from error
 
-    options = ArgumentParser(add_help=False)
     options.add_argument(
         "--rules", type=rule_file, default=DEFAULT_RULES, metavar="FILE", help="JSON object of rule settings"
     )
-    return options
 
 
-def _catalog_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
+def _catalog(options: ArgumentParser) -> None:
     options.add_argument("--provider", default="parquet", help="of --table: parquet (default) or iceberg")
     options.add_argument(
         "--iceberg", nargs=3, metavar=("CATALOG", "URI", "WAREHOUSE"), help="add an Iceberg REST catalog"
     )
     options.add_argument("--s3-endpoint", metavar="URL", help="object store of that catalog")
-    return options
 
 
-def _output_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
-    options.add_argument("--output", metavar="PATH", help=f"write all rows instead of showing {SHOWN_ROWS}")
-    return options
+def _output(options: ArgumentParser) -> None:
+    options.add_argument("--output", metavar=PATH, help="write all rows instead of showing the first ones")
 
 
-def _add_stream_options(options: ArgumentParser) -> None:
-    table = options.add_mutually_exclusive_group(required=True)
-    table.add_argument("--scores", metavar="FOLDER", help="keep the score table in a folder")
-    table.add_argument("--table", metavar="NAME", help="keep it in the catalog")
-    options.add_argument("--interval", default="30 seconds", help="between batches")
-    options.add_argument("--batch-messages", type=int, default=5_000_000, metavar="N")
-    options.add_argument("--until-caught-up", action="store_true", help="end when input runs out")
-    options.add_argument("--idle-hours", type=float, help="expire accounts after such a silence")
-    state = options.add_mutually_exclusive_group()
-    state.add_argument("--initial-state", metavar="FOLDER", help="from export-state")
-    state.add_argument("--keyed-state", action="store_true", help="use Spark's state store")
+def _idle_time(options: ArgumentParser) -> None:
+    def hours(text: str) -> int:
+        return round(float(text) * HOUR_MS)
+
+    options.add_argument(
+        "--idle-hours", type=hours, dest="idle_ms", metavar="H", help="expire accounts after such a silence"
+    )
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def _stream(options: ArgumentParser) -> None:
+    options.add_argument("--source", required=True, metavar=TOPIC)
+    options.add_argument("--checkpoint", required=True, metavar=FOLDER)
+    options.add_argument("--interval", default="30 seconds", help="between batches; default: %(default)s")
+    options.add_argument("--batch-messages", type=int, default=5_000_000, metavar="N")
+    options.add_argument("--until-caught-up", action="store_true", help="end when the input runs out")
 
 
-def _deliver(rows: DataFrame, output: str | None = None) -> None:
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(SHOWN_ROWS, truncate=False)
+def _live_scoring(options: ArgumentParser) -> None:
+    table = options.add_mutually_exclusive_group(required=True)
+    table.add_argument("--scores", metavar=FOLDER, help="keep the score table in a folder")
+    table.add_argument("--table", metavar="NAME", help="keep it in the catalog")
+    state = options.add_mutually_exclusive_group()
+    state.add_argument("--initial-state", metavar=FOLDER, help="from export-state")
+    state.add_argument("--keyed-state", action="store_true", help="use Spark's state store")
+    _idle_time(options)
+    options.add_argument("--alert-ledger", metavar=FOLDER, help="also keep one alert per transaction")
+    options.add_argument("--dashboard", metavar=FOLDER, help="also keep totals per country and hour")
+    options.add_argument("--block-list", metavar=FOLDER, help="also keep the cards to block")

@@ -52,7 +52,7 @@ def add_payments(table: VersionedTable, transactions: DataFrame) -> None:
     """Insert, without a label, the deliveries that the table does not hold yet."""
     blank = {field.name: F.lit(None).cast(field.dataType) for field in _DECIDING_REPORT}
     unlabelled = transactions.withColumns({"reports": F.lit(0), "disputed": F.lit(False), **blank})
-    table.merge(lambda stored: unlabelled.join(stored, "seq", "left_anti"))
+    table.insert_new(unlabelled)
 
 
 def merge_labels(table: VersionedTable, feedback: DataFrame) -> None:

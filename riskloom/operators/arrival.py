@@ -35,10 +35,7 @@ def with_arrival_history(
     Every column of ``transactions`` passes through Python, so select the needed ones first.
     """
     timeline = arrival_timeline(transactions)
-    rows = scorable(transactions)
-    if state is not None:
-        rows = rows.unionByName(_as_first_rows(state), allowMissingColumns=True)
-    return follow_arrivals(timeline, timeline.sliced(rows), config, idle_ms)
+    return follow_arrivals(timeline, timeline.sliced(scorable(transactions)), config, state, idle_ms)
 
 
 def arrival_timeline(transactions: DataFrame) -> Timeline:
@@ -48,11 +45,16 @@ def arrival_timeline(transactions: DataFrame) -> Timeline:
 
 
 def follow_arrivals(
-    timeline: Timeline, rows: DataFrame, config: RuleConfig = DEFAULT_RULES, idle_ms: int | None = None
+    timeline: Timeline,
+    sliced: DataFrame,
+    config: RuleConfig = DEFAULT_RULES,
+    state: DataFrame | None = None,
+    idle_ms: int | None = None,
 ) -> DataFrame:
     """:func:`with_arrival_history` of scorable rows that are sliced already, to share their shuffle."""
-    if "_saved" not in rows.columns:
-        rows = rows.withColumns({"_payments": F.lit(None).cast(LONG), "_saved": F.lit(None).cast(ENTRIES)})
+    rows = sliced.withColumns({"_payments": F.lit(1).cast(LONG), "_saved": F.lit(None).cast(ENTRIES)})
+    if state is not None:
+        rows = rows.unionByName(timeline.sliced(_as_first_rows(state)), allowMissingColumns=True)
     neighbours = {
         "_opening": F.lag("_saved").over(timeline.window),
         "_opens": F.row_number().over(timeline.window) == 1,
@@ -60,7 +62,7 @@ def follow_arrivals(
     }
     rows = timeline.with_earlier(
         rows.withColumns(neighbours),
-        prior_count=total_count(F.coalesce("_payments", F.lit(1))),
+        prior_count=total_count(F.col("_payments")),
         _prev_arrival=latest(F.col("arrival_ms")),
         **earlier_payments(),
     )
@@ -102,6 +104,7 @@ def _as_first_rows(state: DataFrame) -> DataFrame:
     """An account's past as one row that stands for all its payments. Without a seq it sorts first."""
     return state.select(
         "account_id",
+        F.lit(None).cast(LONG).alias("seq"),
         F.col("txn_count_lifetime").alias("_payments"),
         F.col("total_amount_lifetime").alias("amount"),
         F.col("last_country").alias("country"),

@@ -8,6 +8,7 @@ to shared storage, so lineage stays short and a lost executor costs one step at
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from riskloom.operators.skew import Salted
 from riskloom.workspace import materialize, materialize_counting
 
+_LEVELS_PER_PRUNING = 10
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """The graph of a table whose two columns are the ends of each edge."""
@@ -31,31 +34,14 @@ def connected_components(graph: DataFrame) -> DataFrame:
     and Beyond", 2014). The number of edges never grows, and a chain needs a number of iterations
     that is logarithmic in its length.
     """
-    node, neighbour, smallest = F.col("node"), F.col("neighbour"), F.col("smallest")
     # From here on each edge is held once, pointing from its larger end to its smaller one.
-    edges, size = materialize_counting(graph.where(node > neighbour))
+    edges, size = materialize_counting(graph.where(F.col("node") > F.col("neighbour")))
     moved = size
     while moved:
-        # Large star: each node hands its larger neighbours to the smallest node that it knows.
-        known = edges.groupBy(node.alias("neighbour")).agg(F.min(neighbour).alias("smallest"))
-        handed = Salted(edges, "neighbour", "node", size).join(known, "left")
-        edges = materialize(
-            handed.groupBy(node, F.coalesce(smallest, neighbour).alias("neighbour")).agg(
-                F.bool_or(smallest.isNotNull()).alias("moved")
-            )
-        )
-        # Small star: each node keeps only its smallest neighbour, and hands it the other ones.
-        known = edges.groupBy(node).agg(F.min(neighbour).alias("smallest"))
-        is_kept = neighbour == smallest
-        handed = (
-            Salted(edges, "node", "neighbour", size)
-            .join(known)
-            .groupBy(F.when(is_kept, node).otherwise(neighbour).alias("node"), smallest.alias("neighbour"))
-            .agg(F.bool_or(F.col("moved") | ~is_kept).alias("moved"))
-        )
-        edges, moved = materialize_counting(handed, F.col("moved"))
-    roots = edges.select(neighbour, neighbour.alias("component")).distinct()
-    return edges.select(node, neighbour.alias("component")).union(roots)
+        edges = materialize(_large_star(edges, size))
+        edges, moved = materialize_counting(_small_star(edges, size), F.col("moved"))
+    component = F.col("neighbour").alias("component")
+    return edges.select("node", component).union(edges.select("neighbour", component).distinct())
 
 
 def nearest_sources(graph: DataFrame, sources: DataFrame) -> DataFrame:
@@ -64,18 +50,52 @@ def nearest_sources(graph: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search from all sources at once, to any depth. Ties go to the smallest source.
     """
     edges = Salted(materialize(graph), "node", "neighbour")
-    levels = [materialize(sources.select("node", F.col("node").alias("source")))]
-    while True:
+    frontier = materialize(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("distance")))
+    settled, levels = [], [frontier]
+    for distance in count(1):
         reached = (
-            edges.join(levels[-1])
+            edges.join(frontier)
             .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"))
+            .agg(F.min("source").alias("source"), F.lit(distance).alias("distance"))
         )
         # Edges go both ways, so a node that was seen before lies in one of the last two levels.
-        seen = reduce(DataFrame.union, levels[-2:])
-        level, size = materialize_counting(reached.join(seen, "node", "left_anti"))
+        frontier, size = materialize_counting(reached.join(_union(levels[-2:]), "node", "left_anti"))
         if not size:
-            break
-        levels.append(level)
-    numbered = (level.withColumn("distance", F.lit(depth)) for depth, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
+            return _union(settled + levels)
+        levels.append(frontier)
+        if len(levels) == _LEVELS_PER_PRUNING:
+            # What is left of a deep search is mostly thin chains, so stop scanning the edges behind it.
+            passed, levels = materialize(_union(levels[:-2])), levels[-2:]
+            edges = Salted(materialize(edges.join(passed, "left_anti")), "node", "neighbour")
+            settled.append(passed)
+
+
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
+    """Each node hands its larger neighbours to its smallest one, if that is smaller than itself."""
+    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "neighbour")
+    return (
+        Salted(edges, "neighbour", "node", size)
+        .join(smallest, "left")
+        .groupBy("node", F.coalesce("smallest", "neighbour").alias("neighbour"))
+        .agg(F.bool_or(F.col("smallest").isNotNull()).alias("moved"))
+    )
+
+
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
+    """Each node keeps only its smallest neighbour, and hands it the other smaller ones."""
+    is_kept = F.col("neighbour") == F.col("smallest")
+    larger_end = F.when(is_kept, F.col("node")).otherwise(F.col("neighbour"))
+    return (
+        Salted(edges, "node", "neighbour", size)
+        .join(_smallest_neighbours(edges))
+        .groupBy(larger_end.alias("node"), F.col("smallest").alias("neighbour"))
+        .agg(F.bool_or(F.col("moved") | ~is_kept).alias("moved"))
+    )
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)

@@ -11,6 +11,7 @@ Without a busy key, the plan is the plain window: one shuffle and one sort.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -110,12 +111,12 @@ class Timeline:
         """Mark each row with its slice. The other methods take rows marked in this way."""
         if not self.is_cut:
             return rows
-        place = F.when(self._is_busy(), F.struct(self.key, *self.order))
+        place = F.when(self._is_busy, F.struct(self.key, *self.order))
         return with_range_number(rows, SLICE, place, self._cuts, self._place_type)
 
     def busy(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
-        return rows.where(self._is_busy())
+        return rows.where(self._is_busy)
 
     def with_earlier(self, rows: DataFrame, /, **aggregates: Running) -> DataFrame:
         """Add each aggregate, taken over all earlier rows of the row's key."""
@@ -212,8 +213,9 @@ class Timeline:
     def _backwards(self) -> WindowSpec:
         return Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
 
+    @cached_property
     def _is_busy(self) -> Column:
-        return F.col(self.key).isin(list(dict.fromkeys(cut[self.key] for cut in self._cuts)))
+        return F.col(self.key).isin(sorted({cut[self.key] for cut in self._cuts}))
 
     def _find_cuts(self, rows: DataFrame, total: int | None) -> list[dict]:
         """The rows that start a new slice, ascending; at most ``MAX_SPLITS``."""

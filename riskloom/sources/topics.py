@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import clock_ms
-from riskloom.schemas import HEADERS, MESSAGE
+from riskloom.schemas import DEAD_LETTER, HEADERS, LONG, MESSAGE, record
 from riskloom.sources.files import SharedPath
 
 RAW_TOPIC = "raw-transactions"
@@ -64,6 +64,16 @@ def open_feed(spark: SparkSession, address: str) -> Topic:
     return JsonLines(spark, address)
 
 
+def read_dead_letters(spark: SparkSession, address: str) -> DataFrame:
+    """``DEAD_LETTER`` rows from a table of them, or from a topic, whose ``seq`` then numbers them."""
+    if address.startswith(KAFKA_SCHEME):
+        letters = KafkaTopic(spark, address).read().withColumnRenamed("seq", "letter_id")
+    else:
+        stored = spark.read.schema(record(DEAD_LETTER, seq=LONG)).parquet(address, recursiveFileLookup=True)
+        letters = stored.withColumn("letter_id", F.coalesce("letter_id", "seq"))
+    return letters.select(*DEAD_LETTER.names)
+
+
 class JsonLines:
     """A folder of text files with one payload per line."""
 

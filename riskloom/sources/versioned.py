@@ -114,6 +114,10 @@ class VersionedTable:
         """
         self.merge(lambda stored: rows, batch)
 
+    def insert_new(self, rows: DataFrame) -> None:
+        """Insert the rows whose key the table does not hold yet."""
+        self.merge(lambda stored: rows.join(stored, self.commit().key, "left_anti"))
+
     def merge(self, changes: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Upsert the rows that ``changes`` derives from the stored ones."""
         base = self.commit()

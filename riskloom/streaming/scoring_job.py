@@ -6,6 +6,7 @@ delivery and checkpoint, that batch is delivered again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,12 +29,13 @@ from riskloom.workspace import cached, concurrently
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where the job delivers."""
+    """Where the job delivers. ``views`` are further consumers of the same scored batches."""
 
     scores: VersionedTable | CatalogTable
     enriched: Topic
     alerts: Topic
     quarantine: Topic
+    views: Sequence[BatchHandler] = ()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Outputs:
@@ -51,6 +53,7 @@ class Outputs:
             lambda scored, batch: self.scores.append(conform(scored, SCORE_TABLE), batch),
             lambda scored, _: self.enriched.publish(to_feed(enriched(scored))),
             lambda scored, _: self.alerts.publish(to_feed(alerts(scored))),
+            *self.views,
         ]
 
 

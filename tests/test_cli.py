@@ -7,7 +7,7 @@ import pytest
 from riskloom.cli import main
 from riskloom.sources.topics import JsonLines
 from riskloom.sources.versioned import VersionedTable
-from tests.made_up import LAGOS, LONDON, delivered, message, nested, payment, write_tables
+from tests.made_up import LAGOS, LONDON, delivered, message, nested, payment, report, write_tables
 
 
 @pytest.fixture
@@ -97,3 +97,50 @@ def test_replay_rebuild_retrain_and_run(spark, tmp_path, riskloom):
     assert stored == {"t", "sent", "lost"}
     assert (tmp_path / "models" / "v1" / "report.json").exists()
     assert spark.read.parquet(f"{tmp_path}/patterns").collect() == [("none", 1)]
+
+
+def test_views_and_maintenance_around_a_live_table(spark, tmp_path, riskloom, capsys):
+    journey = [payment(100), payment(50, place=LONDON), payment(110)]
+    write_tables(
+        tmp_path,
+        outbox=list(map(nested, journey)),
+        transactions=delivered(journey),
+        accounts=[{"account_id": "quiet"}],
+        model_feedback=[report(1, "t", True, 0)],
+    )
+    archive = "--archive @/transactions.parquet"
+    for line in (
+        "publish --outbox @/outbox.parquet --destination @/topics",
+        f"{STREAM} --scores @/live --alert-ledger @/ledger --dashboard @/hours --block-list @/cards",
+        "reconcile --scores @/live --enriched @/enriched --alerts @/alerts",
+        "expire-state --state @/checkpoint/accounts --idle-hours 0",
+        "correct-scores --scores @/live --into @/corrected",
+        f"score {archive} --output @/load --rejected @/rejected",
+        "merge-scores --load @/load --into @/current --without-id @/without-id",
+        f"refresh-registry {archive} --accounts @/accounts.parquet --into @/registry",
+        f"merge-labels {archive} --feedback @/model_feedback.parquet --into @/labelled",
+    ):
+        assert riskloom(line) == 0
+
+    def stored(table, column):
+        rows = VersionedTable(spark, f"{tmp_path}/{table}").read()
+        return [row[column] for row in rows.sort(*rows.columns[:2]).collect()]
+
+    assert "|fraud-alerts|1|1|0|0|0|" in capsys.readouterr().out.replace(" ", "")
+    assert stored("ledger", "risk_score") == [0.6]
+    assert (stored("hours", "total"), stored("cards", "card_id")) == ([1, 2], ["c"])
+    assert stored("checkpoint/accounts", "recent_ts") == [[]]
+    assert stored("corrected", "risk_score") == [0.6, 0.0, 0.0]
+    assert (stored("current", "seq"), stored("registry", "account_id")) == ([3], ["a", "quiet"])
+    assert stored("labelled", "confirmed_fraud") == [True] * 3
+
+
+@pytest.mark.parametrize(
+    "subject, column", [("totals", "total"), ("rates", "messages"), ("probing", "probes")]
+)
+def test_watching_the_raw_topic(spark, tmp_path, riskloom, subject, column):
+    write_tables(tmp_path, outbox=[nested(payment(amount=1.0))] * 5)
+    assert riskloom("publish --outbox @/outbox.parquet --destination @") == 0
+    line = f"watch {subject} --source @/raw-transactions --checkpoint @/cp --into @/out --until-caught-up"
+    assert riskloom(line) == 0
+    assert VersionedTable(spark, f"{tmp_path}/out").read().first()[column] == 5

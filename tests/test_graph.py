@@ -34,7 +34,7 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, either_slicing):
 
 
 def test_nearest_sources_with_ties_cycles_and_islands(spark, either_slicing):
-    edges = [*pairwise(range(14)), (3, 5), *((6, spoke) for spoke in range(100, 160)), (50, 51)]
+    edges = [*pairwise(range(24)), (3, 5), *((6, spoke) for spoke in range(100, 160)), (50, 51)]
     sources = [4, 0, 2, 99]
     reach = defaultdict(list)
     for source in sources:

@@ -67,7 +67,8 @@ def test_the_size_limit_counts_bytes_and_includes_its_end(spark, tmp_path):
     size = len(json.dumps(payment(city="e"), separators=(",", ":")))
     outbox = frame(spark, [nested(payment(city=city)) for city in "eé"], NESTED_PAYMENT)
     assert publish_payments(outbox, raw, dead, max_bytes=size) == (1, 1, 2 * size + 1)
-    assert "é" in dead.read().first().payload
+    [letter] = topics.read_dead_letters(spark, f"{tmp_path}/dead").collect()
+    assert "é" in letter.payload and letter.letter_id is not None
 
 
 def test_dead_letters_are_replayed_once(spark, tmp_path):
