@@ -62,7 +62,9 @@ class StreamRun:
             session = rows.sparkSession
             # In the stream's own session, let small cached batches shrink to few tasks and files.
             session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-            handle(rows, Batch(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            # The query id lasts as long as the checkpoint, so a new checkpoint's batch 0 is a new batch.
+            stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId") or self.checkpoint
+            handle(rows, Batch(stream_id, number))
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_identified)
         if self.until_caught_up:

@@ -148,3 +148,17 @@ def test_anomaly_scores_find_fraud_without_labels(spark, sample_dir):
 @pytest.mark.parametrize("name", [n for n, p in all_plans().items() if p.__module__ == models.__name__])
 def test_no_payments_give_no_rows(spark, empty_dir, name):
     assert all_plans()[name](spark, empty_dir).collect() == []
+
+
+def test_models_give_sound_values_on_unruly_rows(spark, unruly_dir, small_slices):
+    known = labels(unruly_dir)
+    latest = known.query("held_out")
+
+    anomalous = models.unsupervised_anomaly_scores(spark, unruly_dir).toPandas()
+    assert sorted(anomalous.seq) == sorted(known.seq) and anomalous.anomaly_score.between(0, 1).all()
+    scored = models.retrain_fraud_model(spark, unruly_dir).toPandas()
+    assert sorted(scored.seq) == sorted(latest.seq) and scored.fraud_probability.between(0, 1).all()
+    named = models.classify_fraud_pattern(spark, unruly_dir).toPandas()
+    assert sorted(named.seq) == sorted(latest.query("is_fraud == True").seq)
+    assert set(named.predicted_pattern) <= set(known.fraud_pattern.dropna())
+    assert set(models.account_segments(spark, unruly_dir).toPandas().segment) == {0, 1, 2, 3}

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskloom.config import DAY_MS
+from riskloom.functions.times import LAST_MS_OF_YEAR_9999
 from riskloom.operators.decode import accepted, decode_messages
 from riskloom.operators.records import alerts, conform, enriched, from_feed
 from riskloom.operators.reports import register_scores
@@ -16,10 +17,10 @@ from riskloom.operators.scoring import score_by_arrival
 from riskloom.plans import streams, streams_sql
 from riskloom.schemas import ALERT, ENRICHED, FEEDBACK, MESSAGE, SCORE_TABLE, TRANSACTION
 from riskloom.sources.replay import Replay, play
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, stream_table
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
-from riskloom.streaming.batches import StreamRun
+from riskloom.streaming.batches import StreamRun, with_event_time
 from riskloom.streaming.feedback_join import join_feedback, start_storing_pairs
 from riskloom.streaming.keyed_scorer import score_stream
 from riskloom.streaming.scorer import LiveScorer
@@ -193,3 +194,19 @@ def test_an_idle_timer_clears_the_last_place_but_not_the_totals(spark, tmp_path)
     finally:
         query.stop()
     assert max(sum(batches, [])) == (4, 4, 0, 0.0)
+
+
+def test_a_new_checkpoint_does_not_look_like_a_retry(spark, tmp_path):
+    table = VersionedTable.create_if_missing(spark, f"{tmp_path}/table", TRANSACTION)
+    frame(spark, delivered([payment()] * 3)).repartition(3).write.parquet(f"{tmp_path}/transactions.parquet")
+    for checkpoint, rows in (("first", 3), ("first", 3), ("second", 6)):
+        run = StreamRun(f"{tmp_path}/{checkpoint}", until_caught_up=True)
+        run.start(stream_table(spark, str(tmp_path), "transactions"), table.append).awaitTermination()
+        assert table.read().count() == rows
+
+
+def test_event_times_of_broken_clocks_stay_valid_and_ahead_of_the_first_watermark(spark):
+    times = [START_MS, None, -5, 2**63 - 1]
+    timed = with_event_time(frame(spark, [payment(timestamp_ms=ms) for ms in times]))
+    in_ms = [row[0] for row in timed.select(F.unix_millis("event_at")).collect()]
+    assert in_ms == [START_MS, 1, 1, LAST_MS_OF_YEAR_9999]
