@@ -18,8 +18,10 @@ from pyspark.sql.types import ArrayType, DataType
 from riskloom.functions.draws import Draws
 from riskloom.functions.values import constant
 
-SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
-DEFAULT_SLICE_ROWS = 25_000
+# A key with more rows than this is busy. Splitting costs extra passes, so by default a key is busy
+# once it has more than one core's fair share of the input, within the two bounds.
+BUSY_ROWS_SETTING = "spark.riskloom.busyRows"
+NEVER_BUSY_ROWS, ALWAYS_BUSY_ROWS = 100_000, 2_000_000
 
 # Slices grow with the input so that busy keys have about this many at most, which bounds the sample.
 MAX_SLICES = 16_384
@@ -28,8 +30,7 @@ MAX_SLICES = 16_384
 # Using fewer of them would only make tasks larger; it could not change a result.
 MAX_SPLITS = 2 * MAX_SLICES
 
-# An input that fills no more than this many slices fits one task as a whole.
-_SLICES_PER_TASK = 4
+_MIN_SLICES_PER_BUSY_KEY = 8
 _SAMPLES_PER_SLICE = 32
 
 SALT = "_salt"
@@ -37,27 +38,30 @@ _BUSY_KEY, _SALTS = "_busy_key", "_salts"
 
 
 class KeySample(NamedTuple):
-    """Sampled rows, and how many of them stand for one slice of the input."""
+    """Sampled rows, and how many of them stand for one slice and for a key that is just not busy."""
 
     rows: DataFrame
     per_slice: int
+    per_task: float
 
 
-def sample_keys(
-    rows: DataFrame, columns: Sequence[str], total: int | None = None
-) -> KeySample | None:
-    """Sample ``columns``, which should tell rows apart. None if no key can be too busy.
+def sample_keys(rows: DataFrame, columns: Sequence[str], total: int | None = None) -> KeySample | None:
+    """Sample ``columns``, which should tell rows apart. None if no key can be busy.
 
     The rows are counted unless ``total`` gives their number, or a bound on it.
     """
+    spark = rows.sparkSession
     total = rows.count() if total is None else total
-    wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(wanted, math.ceil(total / MAX_SLICES), 1)
-    if total <= _SLICES_PER_TASK * slice_rows:
+    fair_share = total // spark.sparkContext.defaultParallelism
+    by_default = min(max(fair_share, NEVER_BUSY_ROWS), ALWAYS_BUSY_ROWS)
+    task_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(by_default)))
+    if total <= task_rows:
         return None
+    slice_rows = math.ceil(max(task_rows / _MIN_SLICES_PER_BUSY_KEY, total / MAX_SLICES))
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    chosen = Draws(0, *columns).uniform("key sample") < per_slice / slice_rows
-    return KeySample(rows.select(*columns).where(chosen), per_slice)
+    rate = per_slice / slice_rows
+    chosen = Draws(0, *columns).uniform("key sample") < rate
+    return KeySample(rows.select(*columns).where(chosen), per_slice, max(per_slice, task_rows * rate))
 
 
 def with_range_number(
@@ -83,8 +87,9 @@ def busy_keys(rows: DataFrame, key: str, spread_by: str, total: int | None = Non
         return None
     busy = (
         sample.rows.groupBy(F.col(key).alias(_BUSY_KEY))
-        .agg(F.ceil(F.count("*") / sample.per_slice).alias(_SALTS))
-        .where(F.col(_SALTS) > 1)
+        .count()
+        .where(F.col("count") > sample.per_task)
+        .select(_BUSY_KEY, F.ceil(F.col("count") / sample.per_slice).alias(_SALTS))
         .orderBy(F.desc(_SALTS))
         .limit(MAX_SPLITS)
         .toArrow()

@@ -223,10 +223,12 @@ class Timeline:
         sample = sample_keys(rows, columns, total)
         if sample is None:
             return []
-        earlier = F.row_number().over(Window.partitionBy(self.key).orderBy(*self.order)) - 1
+        of_key = Window.partitionBy(self.key)
+        earlier = F.row_number().over(of_key.orderBy(*self.order)) - 1
         cuts = (
             sample.rows.where(F.col(self.key).isNotNull())
-            .withColumn("_earlier", earlier)
+            .withColumns({"_earlier": earlier, "_sampled": F.count("*").over(of_key)})
+            .where(F.col("_sampled") > sample.per_task)
             .where((F.col("_earlier") > 0) & (F.col("_earlier") % sample.per_slice == 0))
             .select(*columns)
             .orderBy(*columns)

@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from riskloom.operators.skew import SLICE_ROWS_SETTING
+from riskloom.operators.skew import BUSY_ROWS_SETTING
 from riskloom.workspace import CHECKPOINT_SETTING
 from tests.made_up import unruly_tables, write_tables
 
 # Treat a few dozen rows as too many for one task, so that the code for busy keys runs.
-SMALL_SLICES = {SLICE_ROWS_SETTING: "13", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+SMALL_SLICES = {BUSY_ROWS_SETTING: "40", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from riskloom.functions.numbers import LONG_MAX, LONG_MIN
 from riskloom.operators.arrival import closing_state, with_arrival_history
 from riskloom.operators.history import with_history
 from riskloom.operators.scoring import score_by_arrival, score_by_event_time
+from riskloom.operators.skew import BUSY_ROWS_SETTING
 from riskloom.workspace import materialize
 from tests import brute_force
 from tests.brute_force import HISTORY_COLUMNS
@@ -57,3 +58,12 @@ def test_extreme_values_are_scored_like_any_other(spark, score):
     ]
     scored = score(frame(spark, delivered(rows))).orderBy("seq").collect()
     assert [(row.risk_score, row.recent_count) for row in scored] == [(0.4, 0), (0.65, 0), (0.0, 0)]
+
+
+def test_slices_that_are_longer_than_the_recent_list(spark, configure):
+    configure(BUSY_ROWS_SETTING, 8 * 70)
+    rows = [{**row, "account_id": "busy"} for row in unruly_transactions(1500, seed=3)]
+    orders = {with_history: brute_force.by_event_time(rows), with_arrival_history: rows}
+    for add_history, ordered in orders.items():
+        history = add_history(frame(spark, rows)).select(*HISTORY_COLUMNS)
+        assert_same_rows(history.collect(), brute_force.history(ordered))

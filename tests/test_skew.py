@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import skew, timeline
-from riskloom.operators.skew import SLICE_ROWS_SETTING, look_up, with_range_number
+from riskloom.operators.skew import BUSY_ROWS_SETTING, look_up, with_range_number
 from riskloom.operators.timeline import Timeline, with_position
 from riskloom.schemas import LONG
 from tests.compare import assert_same_rows
@@ -56,7 +56,7 @@ def test_running_aggregates_equal_those_of_a_plain_window(spark, small_slices):
 
 
 def test_no_slice_is_much_larger_than_wanted_even_if_times_tie(spark, configure):
-    configure(SLICE_ROWS_SETTING, 2000)
+    configure(BUSY_ROWS_SETTING, 16_000)
     rows = skewed(spark, 150_000).dropna(subset="key")
     line = Timeline(rows, "key", ["time", "seq"])
     sizes = line.sliced(rows).groupBy(*line.partition).count()
@@ -65,16 +65,18 @@ def test_no_slice_is_much_larger_than_wanted_even_if_times_tie(spark, configure)
 
 
 def test_the_number_of_slices_is_bounded(spark, configure, monkeypatch):
-    configure(SLICE_ROWS_SETTING, 1)
+    configure(BUSY_ROWS_SETTING, 1)
     monkeypatch.setattr(skew, "MAX_SLICES", 30)
     rows = spark.range(50_000).withColumn("key", F.lit("only"))
     line = Timeline(rows, "key", ["id"])
     assert 25 <= line.sliced(rows).select(*line.partition).distinct().count() <= 35
 
 
-def test_evenly_spread_keys_are_not_cut(spark):
-    rows = spark.range(300_000).withColumn("key", F.col("id") % 1000)
-    assert not Timeline(rows, "key", ["id"]).is_cut
+def test_by_default_spread_keys_are_not_cut_and_a_huge_one_is(spark):
+    spread = spark.range(300_000).withColumn("key", F.col("id") % 1000)
+    assert not Timeline(spread, "key", ["id"]).is_cut
+    huge = spark.range(3_000_000).withColumn("key", F.lit(0))
+    assert Timeline(huge, "key", ["id"]).is_cut
 
 
 def test_positions_count_through_all_slices(spark, either_slicing):
@@ -96,7 +98,7 @@ def test_a_salted_join_equals_a_plain_one(spark, small_slices, how):
 
 
 def test_a_salted_join_spreads_the_busy_key_over_tasks(spark, configure):
-    configure(SLICE_ROWS_SETTING, 500)
+    configure(BUSY_ROWS_SETTING, 4000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", "false")
     rows = skewed(spark, 90_000)
