@@ -98,9 +98,8 @@ def merge_scores(table: VersionedTable, load: DataFrame, without_id: Topic) -> N
     incoming = load.where(has_id).select(*SCORE_TABLE.names, F.col("seq").alias("first_seq"))
 
     def latest(stored: DataFrame) -> DataFrame:
-        ids = incoming.select("transaction_id").distinct()
         return (
-            incoming.unionByName(stored.join(ids, "transaction_id", "left_semi"))
+            incoming.unionByName(stored)
             .groupBy("transaction_id")
             .agg(
                 F.max_by(F.struct(*SCORE_TABLE.names), "seq").alias("latest"),
@@ -111,7 +110,7 @@ def merge_scores(table: VersionedTable, load: DataFrame, without_id: Topic) -> N
 
     concurrently(
         load.sparkSession,
-        lambda: table.merge(latest),
+        lambda: table.merge(latest, matching=incoming),
         lambda: without_id.publish(to_feed(load.where(~has_id))),
     )
 

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -19,9 +19,10 @@ from riskloom.functions.draws import Draws
 from riskloom.functions.values import constant
 
 # A key with more rows than this is busy. Splitting costs extra passes, so by default a key is busy
-# once it has more than one core's fair share of the input, within the two bounds.
+# once it has more than one core's fair share, within the two bounds, of an input that is not small.
 BUSY_ROWS_SETTING = "spark.riskloom.busyRows"
-NEVER_BUSY_ROWS, ALWAYS_BUSY_ROWS = 100_000, 2_000_000
+NEVER_BUSY_ROWS, ALWAYS_BUSY_ROWS = 25_000, 2_000_000
+SMALL_INPUT_ROWS = 100_000
 
 # Slices grow with the input so that busy keys have about this many at most, which bounds the sample.
 MAX_SLICES = 16_384
@@ -50,11 +51,8 @@ def sample_keys(rows: DataFrame, columns: Sequence[str], total: int | None = Non
 
     The rows are counted unless ``total`` gives their number, or a bound on it.
     """
-    spark = rows.sparkSession
     total = rows.count() if total is None else total
-    fair_share = total // spark.sparkContext.defaultParallelism
-    by_default = min(max(fair_share, NEVER_BUSY_ROWS), ALWAYS_BUSY_ROWS)
-    task_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(by_default)))
+    task_rows = _most_rows_per_key(rows.sparkSession, total)
     if total <= task_rows:
         return None
     slice_rows = math.ceil(max(task_rows / _MIN_SLICES_PER_BUSY_KEY, total / MAX_SLICES))
@@ -67,17 +65,16 @@ def sample_keys(rows: DataFrame, columns: Sequence[str], total: int | None = Non
 def with_range_number(
     rows: DataFrame, name: str, value: Column, starts: Sequence, data_type: DataType
 ) -> DataFrame:
-    """Add how many of the ascending ``starts`` are at most ``value``; 0 for null.
-
-    A binary search, unrolled into one projection per level so that it compiles to plain JVM code.
-    """
-    found = F.col(name)
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-    for height in reversed(range(len(starts).bit_length())):
-        pivots = constant(list(starts[2**height - 1 :: 2 ** (height + 1)]), ArrayType(data_type))
-        goes_right = F.when(F.get(pivots, found) <= F.col("_sought"), 1).otherwise(0)
-        rows = rows.withColumn(name, 2 * found + goes_right)
-    return rows.drop("_sought")
+    """Add how many of the ascending ``starts`` are at most ``value``, by binary search; 0 for null."""
+    table, sought = constant(list(starts), ArrayType(data_type)), F.col("_sought")
+    halving_steps = [2**bit for bit in reversed(range(max(1, len(starts).bit_length())))]
+    found = F.aggregate(
+        F.lit(halving_steps),
+        F.lit(0),
+        lambda at, step: F.when(F.get(table, at + step - 1) <= sought, at + step).otherwise(at),
+    )
+    number = F.when(sought.isNull(), 0).otherwise(found)
+    return rows.withColumn("_sought", value).withColumn(name, number).drop("_sought")
 
 
 def busy_keys(rows: DataFrame, key: str, spread_by: str, total: int | None = None) -> DataFrame | None:
@@ -136,6 +133,15 @@ def look_up(
     return Salted(rows, key, spread_by).join(other, how)
 
 
+def _most_rows_per_key(spark: SparkSession, total: int) -> int:
+    if configured := spark.conf.get(BUSY_ROWS_SETTING, None):
+        return int(configured)
+    if total <= SMALL_INPUT_ROWS:
+        return total
+    fair_share = total // spark.sparkContext.defaultParallelism
+    return min(max(fair_share, NEVER_BUSY_ROWS), ALWAYS_BUSY_ROWS)
+
+
 def _with_salt_count(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
     return (
         rows.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col(_BUSY_KEY)), "left")

@@ -100,21 +100,21 @@ def score_stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that reach responders: one per transaction, however often it is delivered."""
     ledger = AlertLedger(spark, scratch_folder(spark, "alert-ledger"))
-    _score_transactions(spark, data_dir, ledger.update, TRANSACTION.names)
+    _score_transactions(spark, data_dir, ledger.update, ledger.INPUTS)
     return ledger.read().select("seq", "transaction_id", "account_id", "amount", "risk_score")
 
 
 def country_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dashboard of payments, alerts and risk per country and hour."""
     dashboard = CountryDashboard(spark, scratch_folder(spark, "dashboard"))
-    _score_transactions(spark, data_dir, dashboard.update, ARRIVAL_INPUTS)
+    _score_transactions(spark, data_dir, dashboard.update, dashboard.INPUTS)
     return dashboard.read()
 
 
 def card_block_list_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards to block, with the spending that each block would have stopped."""
     block_list = CardBlockList(spark, scratch_folder(spark, "block-list"))
-    _score_transactions(spark, data_dir, block_list.update, (*ARRIVAL_INPUTS, "card_id"))
+    _score_transactions(spark, data_dir, block_list.update, block_list.INPUTS)
     return block_list.read()
 
 

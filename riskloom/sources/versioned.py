@@ -98,6 +98,10 @@ class VersionedTable:
         """The rows as of ``version``, or the current ones. Later commits do not change them."""
         return self._rows(self.commit(version))
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``rows``. If those are few, the table is not shuffled."""
+        return self._rows(self.commit(), matching=rows)
+
     def append(self, rows: DataFrame, batch: Batch | None = None, note: str | None = None) -> None:
         """Add rows to an append-only table."""
         base = self.commit()
@@ -118,14 +122,19 @@ class VersionedTable:
         """Insert the rows whose key the table does not hold yet."""
         self.merge(lambda stored: rows.join(stored, self.commit().key, "left_anti"))
 
-    def merge(self, changes: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Upsert the rows that ``changes`` derives from the stored ones."""
+    def merge(
+        self,
+        changes: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+        matching: DataFrame | None = None,
+    ) -> None:
+        """Upsert what ``changes`` derives from the stored rows, or from those with a key in ``matching``."""
         base = self.commit()
         if not base.key:
             raise ValueError(f"{self._path} has no key; use append")
         if base.includes(batch):
             return
-        rows = self._in_table_shape(changes(self._rows(base)), base)
+        rows = self._in_table_shape(changes(self._rows(base, matching)), base)
         folder = self._write(rows.withColumn(_UPSERT_NO, F.lit(base.version).cast(LONG)))
 
         def with_upsert(at: Commit) -> Commit:
@@ -191,12 +200,15 @@ class VersionedTable:
         superseded = set().union(*needs) - set().union(*needs[-keep_versions:])
         return [self._folder(name) for name in sorted(superseded)]
 
-    def _rows(self, commit: Commit) -> DataFrame:
+    def _rows(self, commit: Commit, matching: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         rows = self._scan(commit.folders, schema)
-        if not commit.upserts:
-            return rows
         upserted = self._scan(commit.upserts, record(schema, **{_UPSERT_NO: LONG}))
+        if matching is not None:
+            keys = matching.select(*commit.key).distinct()
+            rows, upserted = (part.join(keys, commit.key, "left_semi") for part in (rows, upserted))
+        if not commit.upserts:
+            return rows.select(*schema.names)
         untouched = rows.join(upserted, commit.key, "left_anti").select(*schema.names)
         if len(commit.upserts) > 1:
             newest_first = Window.partitionBy(*commit.key).orderBy(F.desc(_UPSERT_NO))

@@ -58,8 +58,7 @@ class LiveScorer:
         spark = payments.sparkSession
         if self.state.commit().includes(batch):
             return
-        accounts = payments.select("account_id").distinct()
-        known = self.state.read().join(accounts, "account_id", "left_semi")
+        known = self.state.read_matching(payments)
         # A literal, so that rows recomputed after the loss of an executor get the same time.
         now_ms = F.lit(time.time_ns() // 1_000_000)
         scored = score_by_arrival(payments, self._config, known, self._idle_ms)

@@ -1,7 +1,8 @@
 """Tables that follow the scored stream. Each ``update`` is a consumer for ``LiveScorer``.
 
 Their memory is the stored table itself, so it lasts across restarts and no row is ever too late.
-A table takes each batch once, so retries change nothing.
+A table takes each batch once, so retries change nothing. ``INPUTS`` names the payment columns that
+the scorer must be given for it.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from riskloom.functions.numbers import sum_if, thousandths
 from riskloom.functions.times import window_start
 from riskloom.functions.values import is_identifier
 from riskloom.operators.records import conform, first_alerts
+from riskloom.operators.scoring import ARRIVAL_INPUTS
 from riskloom.operators.skew import look_up
-from riskloom.schemas import ALERT, DOUBLE, LONG, TEXT, record
+from riskloom.schemas import ALERT, DOUBLE, LONG, TEXT, TRANSACTION, record
 from riskloom.sources.versioned import Batch, VersionedTable
 
 
@@ -23,6 +25,7 @@ class AlertLedger:
     """The alerts for responders: the first one of each transaction id, and all without an id."""
 
     SCHEMA = record(record(seq=LONG), ALERT)
+    INPUTS = tuple(name for name in TRANSACTION.names if name in (*ARRIVAL_INPUTS, *ALERT.names))
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable.create_if_missing(spark, path, self.SCHEMA)
@@ -42,6 +45,7 @@ class AlertLedger:
 class CountryDashboard:
     """Payments, alerts and risk per country and hour of payment."""
 
+    INPUTS = ARRIVAL_INPUTS
     KEY = record(hour_start_ms=LONG, country=TEXT)
     SUMS = record(total=LONG, fraud_count=LONG, flagged_amount=DOUBLE, risk_thousandths=LONG)
 
@@ -60,10 +64,10 @@ class CountryDashboard:
         )
 
         def added_to(stored: DataFrame) -> DataFrame:
-            both = additions.unionByName(stored.join(additions, key, "left_semi"))
+            both = additions.unionByName(stored)
             return both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in self.SUMS.names))
 
-        self._table.merge(added_to, batch)
+        self._table.merge(added_to, batch, matching=additions)
 
     def read(self) -> DataFrame:
         mean = F.col("risk_thousandths") / F.col("total") / 1000
@@ -73,6 +77,7 @@ class CountryDashboard:
 class CardBlockList:
     """Each card that had an alert, with the payments after it that a block would have stopped."""
 
+    INPUTS = (*ARRIVAL_INPUTS, "card_id")
     BLOCK = record(card_id=TEXT, blocked_seq=LONG, blocked_ms=LONG, account_id=TEXT)
 
     def __init__(self, spark: SparkSession, path: str):
@@ -81,13 +86,13 @@ class CardBlockList:
 
     def update(self, scored: DataFrame, batch: Batch) -> None:
         payments = scored.where(is_identifier("card_id"))
-        self._table.merge(lambda stored: self._changes(stored, payments), batch)
+        self._table.merge(lambda stored: self._changes(stored, payments), batch, matching=payments)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _changes(self, stored: DataFrame, payments: DataFrame) -> DataFrame:
-        earlier = stored.join(payments.select("card_id").distinct(), "card_id", "left_semi")
+    def _changes(self, earlier: DataFrame, payments: DataFrame) -> DataFrame:
+        """A card's block is its ``earlier`` one, or else the first that this batch proposes."""
         proposed = payments.where("fraud_detected").select(
             "card_id",
             F.col("seq").alias("blocked_seq"),
@@ -100,7 +105,7 @@ class CardBlockList:
         blocks = (
             proposed.unionByName(earlier.withColumn("is_new", F.lit(False)))
             .groupBy("card_id")
-            .agg(F.min(F.struct("is_new", *stored.columns[1:])).alias("first"))
+            .agg(F.min(F.struct("is_new", *earlier.columns[1:])).alias("first"))
             .select("card_id", "first.*")
         )
         is_later = ~F.col("is_new") | (F.col("seq") > F.col("blocked_seq"))

@@ -87,6 +87,7 @@ def test_upserts_replace_by_key_and_are_folded_in_time(keyed, rows, monkeypatch)
     for start, value in enumerate("abcde"):
         keyed.upsert(rows(start, start + 3, value))
         assert values(keyed.read()) == expected[start]
+        assert values(keyed.read_matching(rows(1, 4).union(rows(1, 4)))) == expected[start][1:4]
         assert len(keyed.commit().upserts) < 3
 
 

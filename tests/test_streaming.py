@@ -14,7 +14,7 @@ from riskloom.operators.decode import accepted, decode_messages
 from riskloom.operators.records import alerts, conform, enriched, from_feed
 from riskloom.operators.reports import register_scores
 from riskloom.operators.scoring import score_by_arrival
-from riskloom.plans import streams, streams_sql
+from riskloom.plans import scoring_sql, streams, streams_sql
 from riskloom.schemas import ALERT, ENRICHED, FEEDBACK, MESSAGE, SCORE_TABLE, TRANSACTION
 from riskloom.sources.replay import Replay, play
 from riskloom.sources.tables import read_table, stream_table
@@ -93,6 +93,18 @@ def test_a_retried_batch_is_stored_once_and_delivered_at_least_once(
         assert max(deliveries.values()) == (1 if after_commit else 2)
 
 
+def test_a_batch_that_loses_its_cache_is_recomputed_identically(spark, tmp_path, unruly_dir):
+    def lose_cache(scored, batch):
+        before = conform(scored, SCORE_TABLE).collect()
+        scored.unpersist(blocking=True)
+        assert_same_rows(conform(scored, SCORE_TABLE).collect(), before)
+
+    replay = Replay(read_table(spark, unruly_dir, "transactions"))
+    scorer = LiveScorer(spark, StreamRun(str(tmp_path)))
+    play(scorer.start(replay.stream(), lose_cache), replay)
+    assert_matches_sql(scorer.state.read().drop("last_arrival_ms"), unruly_dir, scoring_sql.ACCOUNT_STATE)
+
+
 def test_the_second_run_stores_only_later_messages(spark, unruly_dir):
     runs = [row.run_no for row in streams.score_stream_restart(spark, unruly_dir).sort("seq").collect()]
     assert runs == sorted(runs) and set(runs) == {1, 2}
