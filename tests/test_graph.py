@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+from riskloom.operators import graph
 from riskloom.operators.graph import both_directions, connected_components, nearest_sources
 
 
@@ -33,9 +34,7 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, either_slicing):
     assert sorted(components.collect()) == [(node, min(distances(edges, node))) for node in nodes]
 
 
-def test_nearest_sources_with_ties_cycles_and_islands(spark, either_slicing):
-    edges = [*pairwise(range(24)), (3, 5), *((6, spoke) for spoke in range(100, 160)), (50, 51)]
-    sources = [4, 0, 2, 99]
+def assert_nearest_sources(spark, edges, sources):
     reach = defaultdict(list)
     for source in sources:
         for node, distance in distances(edges, source).items():
@@ -43,3 +42,15 @@ def test_nearest_sources_with_ties_cycles_and_islands(spark, either_slicing):
     starts = spark.createDataFrame([(source,) for source in sources], "node long")
     found = nearest_sources(graph_of(spark, edges), starts).select("node", "distance", "source")
     assert sorted(found.collect()) == [(node, *min(ways)) for node, ways in sorted(reach.items())]
+
+
+def test_nearest_sources_with_ties_cycles_and_islands(spark, either_slicing):
+    edges = [*pairwise(range(24)), (3, 5), *((6, spoke) for spoke in range(100, 160)), (50, 51)]
+    assert_nearest_sources(spark, edges, [4, 0, 2, 99])
+
+
+def test_a_deep_search_finishes_small_islands_in_tasks_and_goes_on_over_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_ISLAND_EDGES", 150)
+    tie_in_the_middle = list(pairwise(range(1000, 1061)))
+    large_at_first = list(pairwise(range(100)))
+    assert_nearest_sources(spark, tie_in_the_middle + large_at_first, [1060, 1000, 0])
