@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from riskloom.config import DEFAULT_RULES, RuleConfig
 from riskloom.functions.values import constant
 from riskloom.models.features import payment_features
+from riskloom.operators.skew import look_up
+from riskloom.workspace import materialize
 
 # The features in which a high value is the suspicious one.
 SIGNALS = (
@@ -29,15 +31,26 @@ SIGNALS = (
     "device_novelty",
 )
 
+# An account's mean counts half at this many payments, so that one attack does not pass for a habit.
+_PAYMENTS_TO_FORM_A_HABIT = 500
+
 _BINS = 512
 _BINS_PER_UNIT = 10
 
 
 def anomaly_scores(transactions: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Each scorable payment's ``anomaly_score``, from 0 for ordinary towards 1."""
-    features = payment_features(transactions, config)
-    score = anomaly_score(fit_surprises(features))
-    return features.select("seq", "account_id", score.alias("anomaly_score"))
+    signals = materialize(beyond_account_habit(payment_features(transactions, config)))
+    score = anomaly_score(fit_surprises(signals))
+    return signals.select("seq", "account_id", score.alias("anomaly_score"))
+
+
+def beyond_account_habit(features: DataFrame) -> DataFrame:
+    """Each signal less its account's mean, so that a busy company's usual pace is not unusual."""
+    means = (F.sum(name) / (F.count("*") + _PAYMENTS_TO_FORM_A_HABIT) for name in SIGNALS)
+    habits = features.groupBy("account_id").agg(F.array(*means).alias("habit"))
+    excess = ((F.col(name) - F.col("habit")[at]).alias(name) for at, name in enumerate(SIGNALS))
+    return look_up(features, habits, "account_id", "inner").select("seq", "account_id", *excess)
 
 
 def fit_surprises(features: DataFrame, signals: Sequence[str] = SIGNALS) -> dict[str, list[float]]:
