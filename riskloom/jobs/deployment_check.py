@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RuleConfig
+from riskloom.functions.numbers import LONG_MAX
 from riskloom.functions.times import clock_ms
 from riskloom.operators.monitoring import DEAD_LETTER_STAGE, FAIL, PASS, WARN, consumer_lag, stage_counts
 from riskloom.operators.records import conform, from_feed, to_messages
@@ -79,5 +80,5 @@ def _probe(messages: DataFrame, probe_id: str) -> DataFrame:
     fields = {name: F.lit(value) for name, value in values.items()}
     payment = messages.sparkSession.range(1).withColumns({**fields, "timestamp_ms": clock_ms()})
     last_seq = messages.agg(F.max("seq")).first()[0] or 0
-    place = {"seq": F.lit(last_seq + 1).cast("long"), "arrival_ms": clock_ms()}
+    place = {"seq": F.lit(min(last_seq + 1, LONG_MAX)).cast("long"), "arrival_ms": clock_ms()}
     return to_messages(conform(payment, PAYMENT)).withColumns(place)

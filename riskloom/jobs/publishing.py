@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import is_identifier, payload_bytes
@@ -14,7 +14,7 @@ from riskloom.operators.records import flatten_location, to_feed, to_messages
 from riskloom.operators.skew import look_up
 from riskloom.schemas import HEADERS
 from riskloom.sources.topics import MAX_PAYLOAD_BYTES, Topic
-from riskloom.workspace import concurrently, materialize
+from riskloom.workspace import concurrently, materialize, materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -22,25 +22,23 @@ log = logging.getLogger(__name__)
 class DeliveryReport(NamedTuple):
     delivered: int
     failed: int
-    payload_bytes: int
 
 
 def publish_payments(
     outbox: DataFrame, raw: Topic, dead_letters: Topic, max_bytes: int = MAX_PAYLOAD_BYTES
 ) -> DeliveryReport:
     """Publish nested payments as they are. One too large for the topic becomes a dead letter."""
-    fits, totals = payload_bytes() <= max_bytes, Observation()
-    messages = to_messages(flatten_location(outbox))
-    counted = messages.observe(
-        totals,
-        F.count_if(fits).alias("delivered"),
-        F.count_if(~fits).alias("failed"),
-        F.coalesce(F.sum(payload_bytes()), F.lit(0)).alias("payload_bytes"),
+    messages, fits = to_messages(flatten_location(outbox)), payload_bytes() <= max_bytes
+
+    def publish_oversized() -> int:
+        oversized, size = materialize_counting(_without_headers(messages.where(~fits)))
+        dead_letters.publish(oversized)
+        return size
+
+    total, failed, _ = concurrently(
+        outbox.sparkSession, outbox.count, publish_oversized, lambda: raw.publish(messages.where(fits))
     )
-    raw.publish(counted.where(fits))
-    report = DeliveryReport(**totals.get)
-    # Without failures, the constant condition spares a second pass over the outbox.
-    dead_letters.publish(_without_headers(messages.where(~fits & F.lit(report.failed > 0))))
+    report = DeliveryReport(total - failed, failed)
     log.info("published payments: %s", report)
     return report
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, WEEK_MS, RuleConfig
 from riskloom.functions.values import constant
 from riskloom.models.features import FEATURES, holdout_start, in_training_order, payment_features
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, scratch_folder
 
 # Spark's classifiers take at most this many classes. Patterns beyond the most frequent ones share
 # the last class, which is named after the most frequent of them.
@@ -41,6 +41,18 @@ def classify_patterns(
         training = in_training_order(examples.withColumn("label", label), sum(classes.values()))
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         forest = RandomForestClassifier(numTrees=30, maxDepth=8, featureSubsetStrategy="0.5", seed=seed)
-        predicted = forest.fit(assembler.transform(training)).transform(assembler.transform(unnamed))
+        model = forest.fit(assembler.transform(training))
+        if len(classes) == 2:
+            model = _without_summary(model, transactions.sparkSession)
+        predicted = model.transform(assembler.transform(unnamed))
     pattern = F.get(names, F.col("prediction").cast("int"))
     return predicted.select("seq", "account_id", pattern.alias("predicted_pattern"))
+
+
+def _without_summary(
+    model: RandomForestClassificationModel, spark: SparkSession
+) -> RandomForestClassificationModel:
+    """A two-class training summary holds the session, which cannot go to tasks once it has observations."""
+    path = f"{scratch_folder(spark, 'pattern-model')}/model"
+    model.save(path)
+    return RandomForestClassificationModel.load(path)

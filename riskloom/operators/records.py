@@ -44,7 +44,7 @@ def to_messages(payments: DataFrame, source: str = MESSAGE_SOURCE) -> DataFrame:
     header_list = F.array(*(F.struct(F.lit(key), value.alias("v")) for key, value in headers.items()))
     return payments.select(
         F.col("account_id").alias("msg_key"),
-        json_object(PAYMENT.names).alias("payload"),
+        fields_of(F.struct(json_object(PAYMENT.names).alias("payload"))),
         header_list.cast(HEADERS).alias("headers"),
     )
 

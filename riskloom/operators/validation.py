@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import is_finite
+from riskloom.functions.numbers import is_finite, saturating_subtract
 from riskloom.functions.reuse import reusable
 from riskloom.functions.times import iso_time, iso_time_micros
 from riskloom.functions.values import is_identifier, list_where
@@ -83,7 +83,7 @@ def first_deliveries(transactions: DataFrame) -> DataFrame:
             F.min(F.struct("seq", "account_id", "timestamp_ms")).alias("first"),
             F.count("*").alias("deliveries"),
             (some_missing | amounts_differ).alias("amount_conflict"),
-            (F.max("arrival_ms") - F.min("arrival_ms")).alias("spread_ms"),
+            saturating_subtract(F.max("arrival_ms"), F.min("arrival_ms")).alias("spread_ms"),
         )
         .select(
             "first.seq",

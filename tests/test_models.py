@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskloom.config import WEEK_MS
@@ -116,6 +117,19 @@ def test_patterns_with_nothing_or_one_thing_to_learn(spark, earlier_pattern):
     assert named.collect() == [(2, "a", earlier_pattern)]
 
 
+def test_two_patterns_in_a_session_that_uses_observations(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    kinds = {"card_testing": 1.0, "high_amount": 9000.0}
+    rows = [
+        payment(0, amount, account_id=f"{pattern}{n}", is_fraud=True, fraud_pattern=pattern, arrival_ms=ms)
+        for n, ms in enumerate([0] * 20 + [2 * WEEK_MS])
+        for pattern, amount in kinds.items()
+    ]
+    named = pattern_model.classify_patterns(frame(session, delivered(rows))).orderBy("seq")
+    assert [row.predicted_pattern for row in named.collect()] == list(kinds)
+
+
 def test_segments_are_tight_and_settled(spark, sample_dir):
     rows = models.account_segments(spark, sample_dir).collect()
     traits = f"""WITH {SCORABLE}

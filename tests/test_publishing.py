@@ -66,7 +66,7 @@ def test_the_size_limit_counts_bytes_and_includes_its_end(spark, tmp_path):
     raw, dead = MessageLog(spark, f"{tmp_path}/raw"), MessageLog(spark, f"{tmp_path}/dead")
     size = len(json.dumps(payment(city="e"), separators=(",", ":")))
     outbox = frame(spark, [nested(payment(city=city)) for city in "eé"], NESTED_PAYMENT)
-    assert publish_payments(outbox, raw, dead, max_bytes=size) == (1, 1, 2 * size + 1)
+    assert publish_payments(outbox, raw, dead, max_bytes=size) == (1, 1)
     [letter] = topics.read_dead_letters(spark, f"{tmp_path}/dead").collect()
     assert "é" in letter.payload and letter.letter_id is not None
 
