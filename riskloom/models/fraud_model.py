@@ -73,7 +73,7 @@ def retrain(
         "model_auc": areas.get("fraud_probability"),
         "rules_auc": areas.get("risk_score"),
     }
-    (folder / "report.json").create_text(json.dumps(report, indent=2))
+    (folder / "report.json").write_text(json.dumps(report, indent=2))
     log.info("retrained the fraud model: %s", report)
     return Retraining(version, scores.drop("risk_score"), report)
 

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
-# A local rename replaces its target, so threads of one process take turns at creating files.
-_CREATION = threading.Lock()
-
 
 class SharedPath:
     """A file or folder that every machine of the cluster can reach."""
@@ -58,25 +54,32 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make the file appear complete or not at all. Raises FileExistsError if it is there."""
-        draft = SharedPath(self._spark, self._path.getParent().toString()) / f"_{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        """Write a new file."""
+        stream = self._fs.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _CREATION:
-            try:
-                draft.move_to(self)
-            except FileExistsError:
-                self._fs.delete(draft._path, False)
-                raise
+
+    def claim(self, name: str, file: str, text: str) -> bool:
+        """Make the subfolder ``name`` appear with one file in it; false if someone else did so first.
+
+        A renamed file would replace a rival's on a local disk. A renamed folder never does: it
+        stays where it is or ends up inside the rival's.
+        """
+        draft_name = f"_{uuid.uuid4().hex}"
+        draft, target = self / draft_name, self / name
+        (draft / file).write_text(text)
+        self._fs.rename(draft._path, target._path)
+        if not target.exists():
+            raise OSError(f"could not rename {draft} to {target}")
+        unused = [path for path in (draft, target / draft_name) if path.exists()]
+        for path in unused:
+            self._fs.delete(path._path, True)
+        return not unused
 
     def move_to(self, target: SharedPath) -> None:
         """Rename to ``target``, which must not exist."""
-        if not target.exists() and self._fs.rename(self._path, target._path):
-            return
-        if target.exists():
-            raise FileExistsError(str(target))
-        raise OSError(f"could not rename {self} to {target}")
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")

@@ -29,6 +29,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Upserts are resolved when the table is read. After this many, they are folded into its rows.
 MAX_PENDING_UPSERTS = 32
 
+_COMMIT_FILE = "commit.json"
 _UPSERT_NO = "_upsert_no"
 
 
@@ -74,8 +75,8 @@ class VersionedTable:
     ) -> VersionedTable:
         """Open the table at ``path``, which must have these columns and key, or create it."""
         table = cls(spark, path)
-        if not table._commit_file(0).exists():
-            table._record(Commit(0, "create", schema.toNullable().jsonValue(), list(key)))
+        creation = Commit(0, "create", schema.toNullable().jsonValue(), list(key))
+        if not table._commit_file(0).exists() and table._record(creation):
             return table
         found = table.commit()
         found_columns = StructType.fromJson(found.schema).simpleString()
@@ -242,13 +243,11 @@ class VersionedTable:
                 last_batches=latest.last_batches | dict([batch] if batch else []),
                 note=note,
             )
-            try:
-                return self._record(following)
-            except FileExistsError:
-                continue
+            if self._record(following):
+                return
 
-    def _record(self, commit: Commit) -> None:
-        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
+    def _record(self, commit: Commit) -> bool:
+        return self._commits.claim(f"{commit.version:012d}", _COMMIT_FILE, json.dumps(asdict(commit)))
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found by doubling and halving, without a listing."""
@@ -261,7 +260,7 @@ class VersionedTable:
         return version
 
     def _commit_file(self, version: int) -> SharedPath:
-        return self._commits / f"{version:012d}.json"
+        return self._commits / f"{version:012d}/{_COMMIT_FILE}"
 
     def _folder(self, name: str) -> str:
         return f"{self._path}/data/{name}"

@@ -1,3 +1,4 @@
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from riskloom import workspace
 from riskloom.schemas import LONG, TEXT, record
 from riskloom.sources import versioned
 from riskloom.sources.catalog import CatalogTable, iceberg_rest_settings
+from riskloom.sources.files import SharedPath
 from riskloom.sources.replay import stage_in_order
 from riskloom.sources.versioned import Batch, ConcurrentChange, VersionedTable
 
@@ -81,6 +83,16 @@ def test_simultaneous_appends_all_land(spark, log, rows):
     assert (log.commit().version, log.read().count()) == (6, 6)
 
 
+def test_exactly_one_of_many_rivals_claims_a_name(spark, tmp_path):
+    folder = SharedPath(spark, str(tmp_path))
+    for name in map(str, range(20)):
+        claims = (partial(folder.claim, name, "owner", str(rival)) for rival in range(8))
+        won = workspace.concurrently(spark, *claims)
+        assert won.count(True) == 1
+        assert (folder / name / "owner").read_text() == str(won.index(True))
+    assert not list(tmp_path.rglob("_*"))
+
+
 def test_upserts_replace_by_key_and_are_folded_in_time(keyed, rows, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 3)
     expected = ["aaa", "abbb", "abccc", "abcddd", "abcdeee"]
