@@ -122,6 +122,12 @@ def test_versioned_alerts_keep_nulls_and_carry_clock_and_version(flagged):
     assert alert.detection_timestamp == pytest.approx(time.time() * 1000, abs=60_000)
 
 
+def test_first_alerts_keep_one_per_id_and_all_without_one(spark):
+    ids = ["x", None, "", "x", "X", None, ""]
+    alerts = spark.createDataFrame(list(enumerate(ids)), "seq long, transaction_id string")
+    assert sorted(row.seq for row in records.first_alerts(alerts).collect()) == [0, 1, 2, 4, 5, 6]
+
+
 def test_conform_fills_in_missing_columns(spark):
     row = records.conform(spark.createDataFrame([(3, "x")], "amount int, other string"), ALERT).first()
     assert (row.amount, row.city, row.timestamp_ms, row.fraud_detected) == (3.0, "", 0, False)
