@@ -9,7 +9,7 @@ from riskloom.functions.values import fields_of
 from riskloom.jobs import publishing, quality_gate
 from riskloom.operators import monitoring, validation
 from riskloom.operators.decode import accepted
-from riskloom.plans.inputs import decoded_messages, raw_messages, transactions
+from riskloom.plans.inputs import decoded_messages, messages_to_decode, transactions
 from riskloom.schemas import PAYMENT, pick
 from riskloom.sources.tables import read_table
 from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, JsonLines, MessageLog
@@ -38,7 +38,7 @@ def parse_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be scored, written to a dead-letter feed with the reason."""
     quarantine = JsonLines(spark, scratch_folder(spark, "quarantine"))
-    return quality_gate.quarantine_messages(raw_messages(spark, data_dir), quarantine)
+    return quality_gate.quarantine_messages(messages_to_decode(spark, data_dir), quarantine)
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "dead-letters")
     return publishing.replay_dead_letters(
         read_table(spark, data_dir, "dead_letters"),
-        raw_messages(spark, data_dir),
+        messages_to_decode(spark, data_dir),
         MessageLog(spark, f"{folder}/{RAW_TOPIC}"),
         JsonLines(spark, f"{folder}/investigation"),
     )

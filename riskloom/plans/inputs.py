@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.jobs.account_state import export_account_state
 from riskloom.operators.decode import decode_messages
 from riskloom.operators.scoring import score_by_event_time
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_on_all_cores, read_table
 from riskloom.workspace import scratch_folder
 
 
@@ -34,9 +34,14 @@ def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_messages")
 
 
+def messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages on the raw topic, laid out so that all cores share in parsing them."""
+    return read_on_all_cores(spark, data_dir, "raw_messages", "seq")
+
+
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the raw topic, each with its payment fields or the reason for rejection."""
-    return decode_messages(raw_messages(spark, data_dir))
+    return decode_messages(messages_to_decode(spark, data_dir))
 
 
 def model_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.deployment_check import check_deployment
 from riskloom.operators import monitoring, sketches
-from riskloom.plans.inputs import decoded_messages, raw_messages
+from riskloom.plans.inputs import decoded_messages, messages_to_decode, raw_messages
 from riskloom.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew, offset gaps and wrong keys in each partition of the raw topic."""
-    return monitoring.partition_health(raw_messages(spark, data_dir))
+    return monitoring.partition_health(messages_to_decode(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

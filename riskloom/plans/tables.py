@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.jobs import account_state, master_data, score_tables
 from riskloom.operators.records import conform
 from riskloom.operators.scoring import SCORE_COLUMNS, score_by_arrival
-from riskloom.plans.inputs import model_feedback, raw_messages, scored_transactions, transactions
+from riskloom.plans.inputs import messages_to_decode, model_feedback, scored_transactions, transactions
 from riskloom.schemas import SCORE_TABLE
 from riskloom.sources.catalog import CatalogTable
 from riskloom.sources.replay import stage_in_order
@@ -25,7 +25,7 @@ def rebuild_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warehouse")
     rebuilt = score_tables.rebuild_score_table(
         transactions(spark, data_dir),
-        raw_messages(spark, data_dir),
+        messages_to_decode(spark, data_dir),
         CatalogTable(spark, SCRATCH_SCORE_TABLE),
         JsonLines(spark, f"{folder}/quarantine"),
         warehouse=folder,

@@ -42,6 +42,10 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def total_bytes(self) -> int:
+        """The size of the file, or of everything in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def file_sizes(self, suffix: str) -> list[int]:
         """Sizes in bytes of the folder's files whose names end in ``suffix``."""
         entries = self._fs.listStatus(self._path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
+from riskloom.sources.files import SharedPath
 
 SCHEMAS = {
     "transactions": schemas.TRANSACTION,
@@ -20,7 +21,7 @@ SCHEMAS = {
     "cities": schemas.CITY,
 }
 
-BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,12 +29,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str, spread_by: str) -> DataFrame:
+    """An input table for costly work per row.
+
+    A Parquet row group is read by one task, so a table that may have too few of them to occupy half
+    of the cores is repartitioned. A larger one is not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    row_groups = SharedPath(spark, f"{data_dir}/{name}.parquet").total_bytes() / ROW_GROUP_BYTES
+    return rows.repartition(cores, spread_by) if row_groups < cores / 2 else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, in no particular row order.
 
     Use :class:`riskloom.sources.replay.Replay` where order matters.
     """
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
     # A file stream wants a folder or a pattern; the braces make a pattern of a single file's name.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskloom.plans import all_plans
+from riskloom.sources import tables
 
 
 def physical_plan(spark, data_dir, name, capsys):
@@ -51,3 +52,9 @@ def test_busy_accounts_are_shuffled_by_slice(spark, sample_dir, small_slices, ca
     assert len(of_payments) == 1
     assert re.match(r"hashpartitioning\(account_id#\d+, _slice#", of_payments[0])
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "SortMergeJoin"} & set(operators(plan))
+
+
+def test_only_a_small_topic_is_shuffled_for_parsing(spark, sample_dir, capsys, monkeypatch):
+    assert "Exchange" in operators(physical_plan(spark, sample_dir, "parse_raw_messages", capsys))
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in operators(physical_plan(spark, sample_dir, "parse_raw_messages", capsys))
