@@ -1,4 +1,4 @@
-"""The per-account list of recent payments in arrival order: the one step that needs Python.
+"""The per-account list of recent payments in arrival order: the one step of scoring that needs Python.
 
 Before a payment is scored, entries older than its time minus the retention leave the list for good.
 The payment then joins the list, and the oldest entry leaves if the list is over its limit. When
