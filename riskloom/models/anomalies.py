@@ -57,6 +57,7 @@ def fit_surprises(features: DataFrame, signals: Sequence[str] = SIGNALS) -> dict
     """For each signal and bin, the negative log of the share of payments in that bin or above."""
     binned = features.select(F.posexplode(F.array(*map(_bin, signals))).alias("signal", "bin"))
     histograms = np.zeros((len(signals), _BINS))
+    # At most one row per cell of the histograms.
     for signal, position, payments in binned.groupBy("signal", "bin").count().collect():
         histograms[signal, position] = payments
     at_or_above = np.cumsum(histograms[:, ::-1], axis=1)[:, ::-1] + 1

@@ -133,7 +133,7 @@ def _sweep_slices(payments: DataFrame, timeline: Timeline, entries: RecentList)
         .applyInArrow(lambda summaries: entries.open_slices(summaries), OPENING_COLUMNS)
     )
     opened = (
-        payments.join(F.broadcast(openings), timeline.partition, "left")
+        timeline.join_per_slice(payments, openings)
         .withColumns(
             {
                 "_opening": F.coalesce("_opening", F.when(F.col("_opens"), F.col("_carried"))),

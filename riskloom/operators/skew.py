@@ -143,6 +143,7 @@ def _most_rows_per_key(spark: SparkSession, total: int) -> int:
 
 
 def _with_salt_count(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
+    """``busy`` comes from :func:`busy_keys`, so the broadcast has at most ``MAX_SPLITS`` rows."""
     return (
         rows.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col(_BUSY_KEY)), "left")
         .withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1)))

@@ -118,6 +118,13 @@ class Timeline:
         """The rows of the keys that are cut."""
         return rows.where(self._is_busy)
 
+    def join_per_slice(self, rows: DataFrame, per_slice: DataFrame, *also_on: str) -> DataFrame:
+        """Left-join a table with one row per slice of a busy key, leaving ``rows`` where they are.
+
+        It is broadcast: with at most ``MAX_SPLITS`` cuts, there are at most twice as many such slices.
+        """
+        return rows.join(F.broadcast(per_slice), [*self.partition, *also_on], "left")
+
     def with_earlier(self, rows: DataFrame, /, **aggregates: Running) -> DataFrame:
         """Add each aggregate, taken over all earlier rows of the row's key."""
         before = self.window.rowsBetween(Window.unboundedPreceding, -1)
@@ -126,8 +133,7 @@ class Timeline:
             {name: each.over_window(each.value).over(before) for name, each in aggregates.items()}
         )
         if self.is_cut:
-            carried = F.broadcast(self._carried(rows, aggregates))
-            extended = extended.join(carried, self.partition, "left")
+            extended = self.join_per_slice(extended, self._carried(rows, aggregates))
             for name, each in aggregates.items():
                 results[name] = each.combine(F.col("_carried")[name], results[name])
         for name, each in aggregates.items():
@@ -152,7 +158,7 @@ class Timeline:
             .withColumn("_carried", F.last("_carried", ignorenulls=True).over(later_slices))
         )
         return (
-            extended.join(F.broadcast(carried), self.partition, "left")
+            self.join_per_slice(extended, carried)
             .withColumn(name, F.coalesce(name, "_carried"))
             .drop("_carried")
         )
@@ -177,10 +183,9 @@ class Timeline:
             F.lit(True).alias("_in_reach"),
             F.slice(preceding, 1, reach).alias(name),
         )
+        rows = rows.withColumn("_room", reach + 1 - F.row_number().over(self.window))
         return (
-            rows.withColumn("_room", reach + 1 - F.row_number().over(self.window))
-            .withColumn("_in_reach", F.col("_room") > 0)
-            .join(F.broadcast(spillover), [*self.partition, "_in_reach"], "left")
+            self.join_per_slice(rows.withColumn("_in_reach", F.col("_room") > 0), spillover, "_in_reach")
             .withColumn(name, F.slice(name, 1, F.col("_room")))
             .drop("_room", "_in_reach")
         )
