@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.skew import Salted, look_up
-from riskloom.workspace import materialize, materialize_counting
+from riskloom.workspace import discard, materialize, materialize_counting
 
 # The most edges that one task searches by itself.
 MAX_ISLAND_EDGES = 200_000
@@ -44,8 +44,9 @@ def connected_components(graph: DataFrame) -> DataFrame:
     edges, size = materialize_counting(graph.where(F.col("node") > F.col("neighbour")))
     moved = size
     while moved:
-        edges = materialize(_large_star(edges, size))
-        edges, moved = materialize_counting(_small_star(edges, size), F.col("moved"))
+        before, halfway = edges, materialize(_large_star(edges, size))
+        edges, moved = materialize_counting(_small_star(halfway, size), F.col("moved"))
+        discard(before, halfway)
     component = F.col("neighbour").alias("component")
     return edges.select("node", component).union(edges.select("neighbour", component).distinct())
 

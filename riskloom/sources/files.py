@@ -22,19 +22,16 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, label: str) -> SharedPath:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     def names(self) -> list[str]:
         """Sorted names of the folder's entries, without hidden ones; none if it is missing."""
         if not self.exists():
@@ -59,10 +56,13 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new file."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -87,3 +87,17 @@ class SharedPath:
         """Rename to ``target``, which must not exist."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named subfolder of ``parent`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Free the space now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -7,16 +7,19 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskloom.sources.files import SharedPath
+from riskloom.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_step_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -35,7 +38,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder under the shared root. It is removed when the application ends."""
-    return str(SharedPath(spark, shared_root(spark)).make_temporary_folder(f"riskloom-{label}"))
+    return str(TemporaryFolder(spark, shared_root(spark), f"riskloom-{label}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +48,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     later steps prune columns, and tells the planner the true size when it picks a join strategy.
     """
     spark = rows.sparkSession
-    return write_and_read(rows, f"{scratch_folder(spark, 'step')}/rows")
+    folder = TemporaryFolder(spark, shared_root(spark), "riskloom-step")
+    stored = write_and_read(rows, str(folder / "rows"))
+    _step_folders[stored] = folder
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the files of results of :func:`materialize` that nothing will read again."""
+    for step in steps:
+        _step_folders.pop(step).remove()
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
