@@ -45,7 +45,6 @@ class LanguageModel(NamedTuple):
     languages: tuple[str, ...]
     codewords: np.ndarray
     gram_weights: np.ndarray
-    biases: np.ndarray
     loss_weights: np.ndarray
 
     @classmethod
@@ -72,17 +71,17 @@ class LanguageModel(NamedTuple):
         languages = tuple(sorted(last_draws))
         code = codewords(len(languages))
         if len(languages) < 2:
-            return cls(languages, code, np.zeros((BUCKETS, 0), np.float32), np.zeros(0), code)
+            return cls(languages, code, np.zeros((BUCKETS, 0), np.float32), code)
 
         rows = rows.select("text", (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("label"))
         profiles = _profiles(rows, len(languages))
         limits = F.array(*(F.lit(last_draws[language]) for language in languages))
         evidence, labels = _evidence(rows.where(F.xxhash64("text") <= limits[F.col("label")]), profiles)
-        mixes, biases = _fit_bits(evidence, labels, code)
-        is_right = (evidence @ mixes + biases) * code[labels] > 0
+        mixes = _fit_bits(evidence, labels, code)
+        is_right = (evidence @ mixes) * code[labels] > 0
         accuracy = np.stack([is_right[labels == label].sum(axis=0) + 1 for label in range(len(languages))])
         loss_weights = accuracy / accuracy.sum(axis=1, keepdims=True)
-        return cls(languages, code, (profiles @ mixes).astype(np.float32), biases, loss_weights)
+        return cls(languages, code, (profiles @ mixes).astype(np.float32), loss_weights)
 
     def identify(self, docs: DataFrame, min_margin: float = MIN_MARGIN, text: str = "text") -> DataFrame:
         """Add ``lang_pred``, its ``score`` from 0 to 1, the ``margin`` to the next score, and ``ambiguous``.
@@ -117,7 +116,7 @@ class LanguageModel(NamedTuple):
         def judge(texts: pa.Array) -> pa.Array:
             model = LanguageModel(*shared.value)
             means, has_letter = _mean_weights(texts, model.gram_weights)
-            scores = np.pad(model.decode(means + model.biases) * has_letter[:, None], ((0, 0), (2, 0)))
+            scores = np.pad(model.decode(means) * has_letter[:, None], ((0, 0), (2, 0)))
             runner_up, best = np.sort(scores, axis=1)[:, -2:].T
             return records(
                 lang_pred=pa.array([UNDETERMINED, UNDETERMINED, *model.languages]).take(scores.argmax(axis=1)),
@@ -205,10 +204,13 @@ def _evidence(sample: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, np.n
     return Ragged.of_lists(table["fits"]).data.reshape(len(table), -1), table["label"].to_numpy()
 
 
-def _fit_bits(evidence: np.ndarray, labels: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ridge logistic regression for each bit, by Newton's method, with all languages weighing the same."""
+def _fit_bits(evidence: np.ndarray, labels: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression for each bit, by Newton's method, with all languages weighing the same.
+
+    There is no intercept, so a text in an unknown script leaves every bit undecided.
+    """
     scale = evidence.std() or 1.0
-    inputs = np.column_stack((evidence / scale, np.ones(len(labels))))
+    inputs = evidence / scale
     shares, ridge = 1 / (np.bincount(labels)[labels] * len(code)), _PENALTY * np.eye(inputs.shape[1])
     fitted = np.zeros((code.shape[1], inputs.shape[1]))
     for weights, is_set in zip(fitted, code[labels].T > 0):
@@ -216,4 +218,4 @@ def _fit_bits(evidence: np.ndarray, labels: np.ndarray, code: np.ndarray) -> tup
             chance = (1 + np.tanh(inputs @ weights / 2)) / 2
             slope = inputs.T @ (shares * (chance - is_set)) + ridge @ weights
             weights -= np.linalg.solve((inputs.T * (shares * chance * (1 - chance))) @ inputs + ridge, slope)
-    return fitted[:, :-1].T / scale, fitted[:, -1]
+    return fitted.T / scale

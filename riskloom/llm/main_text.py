@@ -75,7 +75,7 @@ def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
         inside = [hill for hill in inside if _holder(lines[hill.first]) is home]
     surging = [hill for hill in inside if hill.peak >= threshold or _is_beside(lines[hill.first], home)]
     first, last = surging[0].first, surging[-1].last
-    if first and lines[first - 1].block.tag == "h1" and not scope.has_title:
+    if first and lines[first - 1].block.tag == "h1" and not _has_title(lines[first : last + 1]):
         first -= 1
     return lines[first : last + 1]
 
@@ -111,9 +111,13 @@ def _is_beside(line: Line, home: Element) -> bool:
     return _holder(line) is home and home.tag not in ("", "body")
 
 
+def _has_title(lines: list[Line]) -> bool:
+    return any(line.block.tag == "h1" for line in lines)
+
+
 def _prominence(hill: _Hill, lines: list[Line]) -> tuple[bool, int]:
     article = lines[hill.first].block.article
-    has_title = any(line.block.tag == "h1" for line in lines[hill.first : hill.last + 1])
+    has_title = _has_title(lines[hill.first : hill.last + 1])
     is_declared = bool(article) and article.has_title and article.tag == "article"
     return is_declared, hill.mass * _MARKED_BONUS ** (bool(article) + has_title)
 

@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from riskloom.llm.frames import stored
 from riskloom.llm.ragged import Ragged
 from riskloom.llm.vantage_tree import VantageTree
+from riskloom.workspace import discard
 
 SHARD_ROWS, LEAF_ROWS, BLOCK_ROWS = 16_384, 128, 4096
-PRUNING_FACTOR = 2.0
+
+# The pruning factors to try, boldest first, and on how many queries.
+FACTORS, TUNING_QUERIES = (4.0, 2.0, 1.4, 1.15), 500
 
 _INDEX = "shard long, slot long, id long, vector array<double>, copy long, vantage long, radius double"
 
@@ -56,7 +59,7 @@ def nearest_neighbours(
     index: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    factor: float = PRUNING_FACTOR,
+    factor: float = 1.0,
     exclude_own: bool = True,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
@@ -65,7 +68,7 @@ def nearest_neighbours(
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     The score is the inner product in double precision, and ties go to the smaller id. A ``factor`` of
-    1 is an exact search; larger ones prune more, and :func:`recall` tells what that costs. With
+    1 is an exact search; larger ones prune more, and :func:`tuned_factor` finds a safe one. With
     ``exclude_own``, a query never finds the vector that has its id.
     """
     if k < 1 or factor < 1:
@@ -101,6 +104,29 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def tuned_factor(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    min_recall: float = 0.97,
+    sample_queries: int = TUNING_QUERIES,
+    vec_id: str = "vec_id",
+    embedding: str = "embedding",
+) -> float:
+    """The largest of ``FACTORS`` that reaches ``min_recall``, or else 1.
+
+    What a factor costs depends on the vectors. So it is measured against the exact search of the whole
+    index, for at most ``sample_queries`` of the queries, chosen by a hash of their ids.
+    """
+    drawn = _usable(queries, vec_id, embedding).orderBy(F.xxhash64("id")).limit(sample_queries)
+    sample = stored(drawn.toDF("vec_id", "embedding"))
+    exact = stored(nearest_neighbours(index, sample, k))
+    trials = ((factor, recall(nearest_neighbours(index, sample, k, factor), exact)) for factor in FACTORS)
+    best = next((factor for factor, reached in trials if reached >= min_recall), 1.0)
+    discard(sample, exact)
+    return best
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; 1 if there are none."""
     pair = ["query_id", "vec_id"]

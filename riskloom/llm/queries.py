@@ -10,7 +10,7 @@ from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.language import LanguageModel
 from riskloom.llm.main_text import extract_main_text
 from riskloom.llm.near_duplicates import near_duplicate_groups
-from riskloom.llm.neighbours import build_index, nearest_neighbours
+from riskloom.llm.neighbours import build_index, nearest_neighbours, tuned_factor
 from riskloom.llm.personal_data import find_personal_data
 from riskloom.llm.quality import QualityModel
 from riskloom.llm.repeats import remove_repeats
@@ -41,7 +41,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all other embeddings, for each whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    index, asked = build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(index, asked, k=20, factor=tuned_factor(index, asked, k=20))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

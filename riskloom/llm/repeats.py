@@ -5,7 +5,7 @@ times its size, so suffixes are divided among shards by content:
 
 1. A window's *anchor* is the smallest hash of the short strings in it, so equal windows have equal
    anchors. Consecutive windows with one anchor form a *piece*. Only hashes of pieces are shuffled.
-2. A piece whose anchor occurs nowhere else holds no repeat. Of identical pieces the first stands for
+2. A piece whose anchor occurs just once holds no repeat. Of identical pieces the first stands for
    all, so a passage in a third of all documents is sorted once.
 3. The remaining pieces are fetched and gathered by anchor. Each shard gets a suffix array, whose
    previous and next smaller positions give every suffix its longest earlier match.
@@ -40,7 +40,9 @@ _WINDOWS_AT_ONCE = 1 << 15
 
 _PLACE = [*KEY, "start", "end"]
 _PLACE_SCHEMA = "doc long, digest long, start int, end int"
-_PIECE_SCHEMA = f"{_PLACE_SCHEMA}, anchor long, content long"
+
+# A piece has two `uses` of its anchor if that comes up again within it: it may then repeat itself.
+_PIECE_SCHEMA = f"{_PLACE_SCHEMA}, anchor long, content long, uses byte"
 _CUT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -80,8 +82,8 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_pieces: int) -> Dat
     """Overlapping spans that cover all repeated windows; ``is_later`` unless they are the source."""
     pieces = rows_by_chunk(partial(_pieces, min_length), texts, _PIECE_SCHEMA)
     spans, firsts = _settle_identical(pieces)
-    contested = stored(firsts.groupBy("anchor").count().where(F.col("count") > 1))
-    request = F.struct("start", "end", "anchor", (F.col("count") > shard_pieces).alias("is_crowded"))
+    contested = _reused_anchors(firsts)
+    request = F.struct("start", "end", "anchor", (F.col("total") > shard_pieces).alias("is_crowded"))
     wanted = firsts.join(contested, "anchor").groupBy(*KEY).agg(F.collect_list(request).alias("pieces"))
     holders = texts.join(wanted, KEY).dropDuplicates(KEY).select("text", *KEY, "pieces")
     schema = f"text binary, {_PLACE_SCHEMA}, anchor long, is_crowded boolean"
@@ -101,19 +103,23 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_pieces: int) -> Dat
 def _settle_identical(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The spans of pieces that have an identical twin, and the first of each kind with a shared anchor."""
     pieces = stored(pieces)
-    shared = stored(pieces.groupBy("anchor").count().where(F.col("count") > 1).drop("count"))
+    shared = _reused_anchors(pieces)
     suspects = stored(pieces.join(shared, "anchor", "semi"))
     discard(pieces, shared)
-    place, kind = F.struct(*_PLACE), ["anchor", "content"]
+    place, kind = F.struct(*_PLACE), ["anchor", "content", "uses"]
     kinds = stored(suspects.groupBy(*kind).agg(F.count("*").alias("copies"), F.min(place).alias("first")))
     twins = suspects.join(kinds.where(F.col("copies") > 1), kind)
     is_later = (place != F.col("first")).alias("is_later")
-    return twins.select(*_PLACE, is_later), kinds.select("anchor", "first.*")
+    return twins.select(*_PLACE, is_later), kinds.select("anchor", "uses", "first.*")
+
+
+def _reused_anchors(pieces: DataFrame) -> DataFrame:
+    return stored(pieces.groupBy("anchor").agg(F.sum("uses").alias("total")).where(F.col("total") > 1))
 
 
 def _pieces(min_length: int, docs: pa.RecordBatch) -> dict:
     texts = Ragged.of_bytes(docs["text"])
-    changes, anchors = _anchor_changes(texts.data, min_length)
+    changes, anchors, renewals = _anchor_changes(texts.data, min_length)
     window_ends = np.maximum(texts.bounds[1:] - min_length + 1, texts.bounds[:-1])
     cuts = np.union1d(changes, np.concatenate((texts.bounds, window_ends)))
     inside = cuts[:-1] < window_ends[texts.row_at(cuts[:-1])]
@@ -130,40 +136,40 @@ def _pieces(min_length: int, docs: pa.RecordBatch) -> dict:
         "end": ends - texts.bounds[rows],
         "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
         "content": _fingerprints(texts.data, starts, ends)[0],
+        "uses": 1 + (np.searchsorted(renewals, starts + 1) < np.searchsorted(renewals, ends - min_length + 1)),
     }
 
 
-def _anchor_changes(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor differs from the one before, and their anchors."""
-    changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    previous = None
+def _anchor_changes(data: np.ndarray, min_length: int) -> Iterator[np.ndarray]:
+    """The windows with another anchor than the one before, their anchors, and those that end in theirs."""
+    found, previous = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
     for at in range(0, len(data) - min_length + 1, _WINDOWS_AT_ONCE):
-        smallest = _anchors(data[at : at + _WINDOWS_AT_ONCE + min_length - 1], min_length)
+        smallest, last = _window_hashes(data[at : at + _WINDOWS_AT_ONCE + min_length - 1], min_length)
         changed = np.flatnonzero(np.append(smallest[0] != previous, smallest[1:] != smallest[:-1]))
-        changes.append(at + changed)
-        anchors.append(smallest[changed])
+        found.append((at + changed, smallest[changed], at + np.flatnonzero(smallest == last)))
         previous = smallest[-1]
-    return np.concatenate(changes), np.concatenate(anchors)
+    return map(np.concatenate, zip(*found))
 
 
-def _anchors(data: np.ndarray, min_length: int) -> np.ndarray:
-    """Each window's anchor. Hashed strings have up to a third of its length, to be rare by chance."""
+def _window_hashes(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's smallest and last hash, of strings that are long enough to be rare by chance."""
     hashes, width = eight_bytes(data)[:-7] * GOLDEN, 8
     while 2 * width <= min_length // 3:
         hashes = (hashes[:-width] ^ (hashes[:-width] >> 29)) * GOLDEN + hashes[width:]
         width *= 2
-    compared, per_window = 1, min_length - width + 1
+    smallest, compared, per_window = hashes, 1, min_length - width + 1
     while step := min(compared, per_window - compared):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+        smallest = np.minimum(smallest[:-step], smallest[step:])
         compared += step
-    return hashes
+    return smallest, hashes[per_window - 1 :]
 
 
 def _single_windows(min_length: int, pieces: pa.RecordBatch) -> dict:
     texts = Ragged.of_bytes(pieces["text"])
     starts = ranges(texts.bounds[:-1], texts.sizes - min_length + 1)
     anchors, contents = _fingerprints(texts.data, starts, starts + min_length)
-    return {**_places(pieces, texts, starts, starts + min_length), "anchor": anchors, "content": contents}
+    places = _places(pieces, texts, starts, starts + min_length)
+    return {**places, "anchor": anchors, "content": contents, "uses": np.ones_like(starts)}
 
 
 def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
