@@ -10,12 +10,14 @@ times its size, so suffixes are divided among shards by content:
 3. The remaining pieces are fetched and gathered by anchor. Each shard gets a suffix array, whose
    previous and next smaller positions give every suffix its longest earlier match.
 
-An anchor with more distinct pieces than a shard should hold is split into single windows, which
-step 2 settles. Nothing is sampled or capped; pieces count as identical if 128 bits of hashes agree.
+An anchor may have more distinct pieces than a shard should hold, as at the edges of a common passage.
+Their windows are sorted by hash instead: within each task, and then, once each, across tasks.
+Nothing is sampled or capped. Strings count as identical if 128 bits of hashes agree.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,7 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import KEY, by_chunk, document_key, join_results, rows_by_chunk, stored, with_fields
-from riskloom.llm.ragged import GOLDEN, Ragged, bounds_of, covered, eight_bytes, portions, ranges, records
+from riskloom.llm.ragged import (
+    GOLDEN,
+    Ragged,
+    bounds_of,
+    covered,
+    eight_bytes,
+    lists,
+    portions,
+    ranges,
+    records,
+)
 from riskloom.llm.suffix_arrays import longest_previous_factors
 from riskloom.workspace import discard
 
@@ -38,8 +50,12 @@ SHARD_PIECES = 512
 # Anchors are computed for this many windows at a time, which keeps the work in the processor's cache.
 _WINDOWS_AT_ONCE = 1 << 15
 
+# Windows of crowded anchors meet in ranges of their hashes, with at most about so many in each.
+_WINDOWS_PER_RANGE = 1 << 19
+
 _PLACE = [*KEY, "start", "end"]
 _PLACE_SCHEMA = "doc long, digest long, start int, end int"
+_SPAN_SCHEMA = f"{_PLACE_SCHEMA}, is_later boolean"
 
 # A piece has two `uses` of its anchor if that comes up again within it: it may then repeat itself.
 _PIECE_SCHEMA = f"{_PLACE_SCHEMA}, anchor long, content long, uses byte"
@@ -91,11 +107,10 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_pieces: int) -> Dat
 
     shards = fetched.where(~F.col("is_crowded")).repartition("anchor").sortWithinPartitions("anchor")
     match = partial(_match_shards, min_length, shard_pieces)
-    spans = spans.unionByName(stored(shards.mapInArrow(match, f"{_PLACE_SCHEMA}, is_later boolean")))
+    spans = spans.unionByName(stored(shards.mapInArrow(match, _SPAN_SCHEMA)))
     crowded = fetched.where("is_crowded")
-    if not crowded.isEmpty():
-        windows = rows_by_chunk(partial(_single_windows, min_length), crowded, _PIECE_SCHEMA)
-        spans = spans.unionByName(_settle_identical(windows)[0])
+    if n_ranges := math.ceil(crowded.count() * min_length / _WINDOWS_PER_RANGE):
+        spans = spans.unionByName(_settle_crowded(crowded, min_length, n_ranges))
     discard(contested, fetched)
     return spans
 
@@ -113,6 +128,20 @@ def _settle_identical(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     return twins.select(*_PLACE, is_later), kinds.select("anchor", "uses", "first.*")
 
 
+def _settle_crowded(pieces: DataFrame, min_length: int, n_ranges: int) -> DataFrame:
+    """The spans of all repeated windows of these pieces."""
+
+    def compare_range(packs: pa.Table) -> pa.Table:
+        spans, _ = _compare_windows(Ragged.of_lists(packs["windows"]).data.reshape(-1, 5), min_length)
+        return pa.Table.from_struct_array(spans)
+
+    schema = f"range long, windows array<long>, spans array<struct<{_SPAN_SCHEMA}>>"
+    local = stored(rows_by_chunk(partial(_compare_locally, min_length, n_ranges), pieces, schema))
+    packs = local.where(F.col("range").isNotNull()).drop("spans")
+    across = packs.groupBy("range").applyInArrow(compare_range, _SPAN_SCHEMA)
+    return local.select(F.inline("spans")).union(across)
+
+
 def _reused_anchors(pieces: DataFrame) -> DataFrame:
     return stored(pieces.groupBy("anchor").agg(F.sum("uses").alias("total")).where(F.col("total") > 1))
 
@@ -164,12 +193,36 @@ def _window_hashes(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.nd
     return smallest, hashes[per_window - 1 :]
 
 
-def _single_windows(min_length: int, pieces: pa.RecordBatch) -> dict:
+def _compare_locally(min_length: int, n_ranges: int, pieces: pa.RecordBatch) -> dict:
+    """One row with the repeats among these pieces, and one for each range of their distinct windows."""
     texts = Ragged.of_bytes(pieces["text"])
     starts = ranges(texts.bounds[:-1], texts.sizes - min_length + 1)
-    anchors, contents = _fingerprints(texts.data, starts, starts + min_length)
-    places = _places(pieces, texts, starts, starts + min_length)
-    return {**places, "anchor": anchors, "content": contents, "uses": np.ones_like(starts)}
+    doc, digest, start, _ = _places(pieces, texts, starts, starts).values()
+    windows = np.column_stack((*_fingerprints(texts.data, starts, starts + min_length), doc, digest, start))
+    spans, distinct = _compare_windows(windows, min_length)
+    used, sizes = np.unique(distinct[:, 0] % n_ranges, return_counts=True)
+    by_range = distinct[np.argsort(distinct[:, 0] % n_ranges)]
+    return {
+        "range": [None, *used],
+        "windows": lists(by_range.ravel(), bounds_of(np.append(0, sizes)) * by_range.shape[1]),
+        "spans": lists(spans, np.append(0, np.full(len(used) + 1, len(spans)))),
+    }
+
+
+def _compare_windows(windows: np.ndarray, min_length: int) -> tuple[pa.StructArray, np.ndarray]:
+    """The spans of repeated windows, and the first of each kind.
+
+    A window is a row of five numbers: two of its hash, two of its document's key, and its start.
+    """
+    windows = windows[np.lexsort(windows.T[::-1])]
+    is_later = np.append(False, (windows[1:, :2] == windows[:-1, :2]).all(axis=1))
+    marked = np.column_stack((is_later, windows[:, 2:]))[is_later | np.roll(is_later, -1)]
+    marked = marked[np.lexsort(marked.T[::-1])]
+    is_break = np.ones(len(marked) + 1, bool)
+    is_break[1:-1] = (np.diff(marked, axis=0) != (0, 0, 0, 1)).any(axis=1)
+    later, doc, digest, start = marked[is_break[:-1]].T
+    start, end = start.astype(np.int32), marked[is_break[1:], -1].astype(np.int32) + min_length
+    return records(doc=doc, digest=digest, start=start, end=end, is_later=later > 0), windows[~is_later]
 
 
 def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
