@@ -5,8 +5,8 @@ scale into grades: the chance of a grade above the k-th is ``sigmoid(quality - t
 (McCullagh, "Regression Models for Ordinal Data", 1980). Unlike separate classes, this uses the order
 of the ratings, and every cut-off ranks the documents alike.
 
-Tokens are words, in lower case, and runs of punctuation. Two more features count the tokens that
-echo one just before, and the words that end in a capital.
+Features are words, in lower case, their stems, and runs of punctuation. Two more count the words
+that echo the one before, and those that end in a capital.
 """
 
 from __future__ import annotations
@@ -21,20 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import by_chunk, stored, text_of, with_fields
-from riskloom.llm.ragged import Ragged, hash_runs, lists, records
+from riskloom.llm.ragged import Ragged, Runs, hash_runs, lists, records
 from riskloom.workspace import discard
 
 FEATURE_BITS = 18
 
 # A model is fitted on at most this many rated texts, and on fewer if they have more features in all.
-SAMPLE_ROWS, SAMPLE_FEATURES = 10_000, 4_000_000
+SAMPLE_ROWS, SAMPLE_FEATURES = 10_000, 5_000_000
 
+_STEM_BYTES = 6
 _ECHO, _SHOUT = 0, 1
 _WORD, _MARK = 1, 2
 _LOWER_CASE = bytes(range(256)).lower()
 _BYTE_KINDS = bytes(
     _WORD if byte > 0x7F or chr(byte).isalnum() else _MARK if byte > 0x20 else 0 for byte in range(256)
 )
+_FAINT_SHARE, _COMMON_SHARE = 0.01, 0.05
 _MAX_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 200, 10, 1e-5
 
 
@@ -52,7 +54,7 @@ class QualityModel(NamedTuple):
         ratings: DataFrame,
         sample_rows: int = SAMPLE_ROWS,
         sample_features: int = SAMPLE_FEATURES,
-        penalty: float = 0.01,
+        penalty: float = 0.1,
         text: str = "text",
         doc_id: str = "doc_id",
         grade: str = "grade",
@@ -82,7 +84,11 @@ class QualityModel(NamedTuple):
         if len(grades) < 2:
             return cls(grades, np.zeros(0), np.zeros(1 << FEATURE_BITS))
         features, values = Ragged.of_lists(table["features"]), Ragged.of_lists(table["values"]).data
-        return cls(grades, *_fit(features, values, levels, penalty))
+        _, weights = _fit(features, values, levels, penalty, _relevance(features, levels))
+        # Scaled by their first weights, the telling features are spared and the others fade out.
+        strength = np.abs(weights)
+        strength[strength < _FAINT_SHARE * strength.max()] = 0
+        return cls(grades, *_fit(features, values, levels, penalty, strength))
 
     def grade(
         self, docs: DataFrame, min_grade: int, min_probability: float = 0.5, text: str = "text"
@@ -115,16 +121,19 @@ class QualityModel(NamedTuple):
 def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct features, and the square roots of their shares."""
     raw = Ragged.of_bytes(texts)
-    folded, kinds, cells = raw.translate(_LOWER_CASE).data, raw.translate(_BYTE_KINDS).data, []
-    for kind in (_WORD, _MARK):
-        runs = raw.runs(kinds == kind)
+    folded, kinds = raw.translate(_LOWER_CASE).data, raw.translate(_BYTE_KINDS).data
+
+    def hashed(runs: Runs) -> np.ndarray:
+        """Each run's row and feature in one number."""
         tokens = hash_runs(folded, runs)
-        rows = tokens.owners() << FEATURE_BITS
-        cells.append(rows | (tokens.data >> (64 - FEATURE_BITS)).view(np.int64))
-        if kind == _WORD:
-            is_echo = cells[0][1:] == cells[0][:-1]
-            is_shout = (raw.data[runs.ends - 1] != folded[runs.ends - 1]) & (runs.ends - runs.starts > 1)
-            cells += [rows[1:][is_echo] | _ECHO, rows[is_shout] | _SHOUT]
+        return tokens.owners() << FEATURE_BITS | (tokens.data >> (64 - FEATURE_BITS)).view(np.int64)
+
+    runs = raw.runs(kinds == _WORD)
+    words, sizes = hashed(runs), runs.ends - runs.starts
+    rows, is_shout = words >> FEATURE_BITS << FEATURE_BITS, raw.data[runs.ends - 1] != folded[runs.ends - 1]
+    starts, bounds = Ragged(runs.starts, runs.bounds).where(sizes > _STEM_BYTES)
+    cells = [words, hashed(Runs(starts, starts + _STEM_BYTES, bounds)), hashed(raw.runs(kinds == _MARK))]
+    cells += [rows[1:][words[1:] == words[:-1]] | _ECHO, rows[is_shout & (sizes > 1)] | _SHOUT]
     used, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows = used >> FEATURE_BITS
     features = Ragged(used & ((1 << FEATURE_BITS) - 1), np.searchsorted(rows, np.arange(len(texts) + 1)))
@@ -137,11 +146,10 @@ def _describe(texts: pa.Array) -> pa.Array:
 
 
 def _fit(
-    features: Ragged, values: np.ndarray, levels: np.ndarray, penalty: float
+    features: Ragged, values: np.ndarray, levels: np.ndarray, penalty: float, relevance: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The thresholds and weights of the greatest penalized likelihood."""
+    """The thresholds and weights of the greatest likelihood, less a penalty that ``relevance`` eases."""
     rows, cuts = features.owners(), levels.max()
-    relevance = _relevance(features.data, levels[rows], cuts)
     is_used = relevance[features.data] > 0
     used, columns = np.unique(features.data[is_used], return_inverse=True)
     rows, values = rows[is_used], values[is_used] * relevance[used][columns]
@@ -167,16 +175,18 @@ def _fit(
     return thresholds_of(best), weights
 
 
-def _relevance(features: np.ndarray, levels: np.ndarray, cuts: int) -> np.ndarray:
+def _relevance(features: Ragged, levels: np.ndarray) -> np.ndarray:
     """How unevenly each feature falls on the two sides of any cut, less two standard errors.
 
     Scaling by this lets a few telling words outweigh the many rare ones that fit a sample by chance.
+    A common feature may tell by how often it is used, so it has a relevance of at least 1.
     """
-    relevance, totals = np.zeros(1 << FEATURE_BITS), np.bincount(features, minlength=1 << FEATURE_BITS)
-    for cut in range(cuts):
-        is_above = levels > cut
-        share = (is_above.sum() + 1) / (len(levels) + 2)
-        above = np.bincount(features[is_above], minlength=len(totals))
+    totals = np.bincount(features.data, minlength=1 << FEATURE_BITS)
+    relevance = totals >= _COMMON_SHARE * len(levels)
+    for cut in range(levels.max()):
+        is_above = np.repeat(levels > cut, features.sizes)
+        share = (is_above.sum() + 1) / (len(is_above) + 2)
+        above = np.bincount(features.data[is_above], minlength=len(totals))
         log_ratio = np.log((above / share + 2) / ((totals - above) / (1 - share) + 2))
         error = 1 / np.sqrt((totals + 1e-9) * share * (1 - share))
         relevance = np.maximum(relevance, np.abs(log_ratio) - 2 * error)
