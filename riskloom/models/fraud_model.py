@@ -10,20 +10,18 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, WEEK_MS, RuleConfig
 from riskloom.models.features import FEATURES, holdout_start, in_training_order, payment_features
 from riskloom.operators.feedback import with_verdict
+from riskloom.operators.timeline import Timeline, total_count
 from riskloom.sources.files import SharedPath
 from riskloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Scores are compared at this many decimals, which bounds the points of a ROC curve.
-_ROC_DIGITS = 4
-
 
 class Retraining(NamedTuple):
     """The saved model's version, its scores for the held-out payments, and a quality report."""
@@ -91,17 +89,15 @@ def areas_under_roc(rows: DataFrame, scores: list[str], label: str = "is_fraud")
 
     The result is empty unless both labels occur.
     """
-    levels = (
-        rows.unpivot(label, scores, "score", "value")
-        .groupBy("score", F.round("value", _ROC_DIGITS).alias("level"))
-        .agg(
-            F.count_if(label).cast("double").alias("frauds"),
-            F.count_if(~F.col(label)).cast("double").alias("others"),
-        )
+    levels = materialize(
+        rows.unpivot(label, scores, "score", "level")
+        .groupBy("score", "level")
+        .agg(F.count_if(label).cast("double").alias("frauds"), F.count_if(~F.col(label)).alias("others"))
     )
-    outscored = F.sum("others").over(Window.partitionBy("score").orderBy("level")) - F.col("others") / 2
+    timeline = Timeline(levels, "score", ["level"])
     areas = (
-        levels.withColumn("wins", F.col("frauds") * outscored)
+        timeline.with_earlier(timeline.sliced(levels), below=total_count(F.col("others")))
+        .withColumn("wins", F.col("frauds") * (F.col("below") + F.col("others") / 2))
         .groupBy("score")
         .agg(F.try_divide(F.sum("wins"), F.sum("frauds") * F.sum("others")).alias("area"))
     )

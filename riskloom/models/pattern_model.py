@@ -12,10 +12,6 @@ from riskloom.functions.values import constant
 from riskloom.models.features import FEATURES, holdout_start, in_training_order, payment_features
 from riskloom.workspace import materialize, scratch_folder
 
-# Spark's classifiers take at most this many classes. Patterns beyond the most frequent ones share
-# the last class, which is named after the most frequent of them.
-MAX_CLASSES = 100
-
 
 def classify_patterns(
     transactions: DataFrame, holdout_ms: int = WEEK_MS, config: RuleConfig = DEFAULT_RULES, seed: int = 0
@@ -31,18 +27,19 @@ def classify_patterns(
     examples = frauds.where(~is_held_out & F.col("fraud_pattern").isNotNull())
     unnamed = frauds.where(is_held_out).drop("fraud_pattern")
 
-    tallies = examples.groupBy("fraud_pattern").count()
-    classes = dict(tallies.orderBy(F.desc("count"), "fraud_pattern").take(MAX_CLASSES))
-    names = constant(list(classes), "array<string>")
-    if len(classes) < 2:
+    size, patterns = examples.agg(F.count("*"), F.sort_array(F.collect_set("fraud_pattern"))).first()
+    names = constant(patterns, "array<string>")
+    if len(patterns) < 2:
         predicted = unnamed.withColumn("prediction", F.lit(0))
     else:
-        label = F.pmod(F.array_position(names, F.col("fraud_pattern")) - 1, F.lit(len(classes)))
-        training = in_training_order(examples.withColumn("label", label), sum(classes.values()))
+        # Without this description of its label, a classifier refuses more than 100 classes.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(patterns)}}
+        label = (F.array_position(names, F.col("fraud_pattern")) - 1).cast("double")
+        training = in_training_order(examples.withColumn("label", label), size).withMetadata("label", classes)
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         forest = RandomForestClassifier(numTrees=30, maxDepth=8, featureSubsetStrategy="0.5", seed=seed)
         model = forest.fit(assembler.transform(training))
-        if len(classes) == 2:
+        if len(patterns) == 2:
             model = _without_summary(model, transactions.sparkSession)
         predicted = model.transform(assembler.transform(unnamed))
     pattern = F.get(names, F.col("prediction").cast("int"))

@@ -7,21 +7,15 @@ shared storage, so lineage stays short and a lost executor costs one step at mos
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from riskloom.operators.skew import Salted, look_up
+from riskloom.operators.skew import Salted
 from riskloom.workspace import discard, materialize, materialize_counting
 
-# The most edges that one task searches by itself.
-MAX_ISLAND_EDGES = 200_000
-
+# Finished levels of a search are stored together in such numbers, which keeps its plan small.
 _LEVELS_AT_A_TIME = 16
 
 
@@ -55,23 +49,25 @@ def nearest_sources(graph: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that ``sources`` reach, with its nearest ``source`` and ``distance`` in edges.
 
     A breadth-first search from all sources at once, to any depth. Ties go to the smallest source.
-
-    What a deep search has not reached yet falls apart into islands, mostly thin chains that would
-    take a Spark job per link. So every few levels, small islands are finished inside tasks, and the
-    search goes on over the large ones only.
+    Each level takes one step, so a long chain takes as many as it has links.
     """
-    graph = materialize(graph)
-    frontier = materialize(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("distance")))
-    found = []
-    while True:
-        levels = _search_levels(graph, frontier)
-        if len(levels) < _LEVELS_AT_A_TIME:
-            return _union(found + levels)
-        passed, frontier = materialize(_union(levels[:-1])), levels[-1]
-        islands = _with_islands(_without_nodes(graph, passed), frontier)
-        is_small = F.col("edges") <= MAX_ISLAND_EDGES
-        found += [passed, _search_islands(islands.where(is_small), frontier.schema)]
-        graph = islands.where(~is_small).select("node", "neighbour")
+    stored = materialize(graph)
+    edges, found = Salted(stored, "node", "neighbour"), []
+    levels = [materialize(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("distance")))]
+    while not levels[-1].isEmpty():
+        reached = (
+            edges.join(levels[-1])
+            .groupBy(F.col("neighbour").alias("node"))
+            .agg(F.min("source").alias("source"), (F.min("distance") + 1).alias("distance"))
+        )
+        # Edges go both ways, so a node that was seen before lies in one of the last two levels.
+        levels.append(materialize(reached.join(_union(levels[-2:]), "node", "left_anti")))
+        if len(levels) == _LEVELS_AT_A_TIME + 2:
+            found.append(materialize(_union(levels[:-2])))
+            discard(*levels[:-2])
+            levels = levels[-2:]
+    discard(stored)
+    return _union(found + levels)
 
 
 def _large_star(edges: DataFrame, size: int) -> DataFrame:
@@ -101,65 +97,5 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
 
 
-def _search_levels(graph: DataFrame, frontier: DataFrame) -> list[DataFrame]:
-    """The frontier and the levels after it, ``_LEVELS_AT_A_TIME`` in all unless the search ends."""
-    edges, levels = Salted(graph, "node", "neighbour"), [frontier]
-    while len(levels) < _LEVELS_AT_A_TIME:
-        reached = (
-            edges.join(levels[-1])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"), (F.min("distance") + 1).alias("distance"))
-        )
-        # Edges go both ways, so a node that was seen before lies in one of the last two levels.
-        level, size = materialize_counting(reached.join(_union(levels[-2:]), "node", "left_anti"))
-        if not size:
-            break
-        levels.append(level)
-    return levels
-
-
-def _without_nodes(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end, other_end in (("node", "neighbour"), ("neighbour", "node")):
-        gone = nodes.select(F.col("node").alias(end))
-        graph = materialize(look_up(graph, gone, end, "left_anti", spread_by=other_end))
-    return graph
-
-
-def _with_islands(graph: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The edges of the components that touch the frontier, with each component's number of ``edges``.
-
-    Edges that start on the frontier have its ``source`` and ``distance``.
-    """
-    nodes = connected_components(graph).join(frontier, "node", "left")
-    labelled = materialize(look_up(graph, nodes, "node", "inner", spread_by="neighbour"))
-    reachable = (
-        labelled.groupBy("component")
-        .agg(F.count("*").alias("edges"), F.count("source").alias("entrances"))
-        .where(F.col("entrances") > 0)
-    )
-    edges = labelled.withColumn("edge", F.struct("node", "neighbour"))
-    return materialize(look_up(edges, reachable, "component", "inner", spread_by="edge").drop("edge"))
-
-
-def _search_islands(islands: DataFrame, result: StructType) -> DataFrame:
-    def search(island: pa.Table) -> pa.Table:
-        neighbours, known = defaultdict(list), {}
-        for edge in island.to_pylist():
-            neighbours[edge["node"]].append(edge["neighbour"])
-            if edge["source"] is not None:
-                known[edge["node"]] = edge
-        # A queue that starts in order of source stays so within each level, which settles ties.
-        queue = sorted(known.values(), key=itemgetter("source"))
-        on_frontier = len(queue)
-        for visit in queue:
-            for node in neighbours[visit["node"]]:
-                if node not in known:
-                    known[node] = {"node": node, "source": visit["source"], "distance": visit["distance"] + 1}
-                    queue.append(known[node])
-        return pa.Table.from_pylist(queue[on_frontier:], island.select(result.names).schema)
-
-    return islands.groupBy("component").applyInArrow(search, result)
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)

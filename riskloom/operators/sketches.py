@@ -28,6 +28,9 @@ TRAFFIC_FIELDS = ("account_id", "card_id", "device_id", "merchant_id")
 # A frequent-items sketch that tracks k values miscounts by less than this over k of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# The sketches of all input splits are merged in this many groups before one task merges those.
+_MERGE_GROUPS = 1024
+
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Typical and extreme amounts of the scorable payments in each merchant category."""
@@ -87,12 +90,17 @@ def heavy_hitters(
     tolerance = share / 20
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / tolerance)
     candidates = math.ceil(1 / (share - 2 * tolerance))
-    sketches = scorable(transactions).agg(
-        F.count("*").alias("payments"),
-        *(
-            F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(tracked)).alias(name)
-            for name in fields
-        ),
+
+    def sketch(step: str, value: Column, size: int = tracked) -> Column:
+        return F.call_function(f"approx_top_k_{step}", value, F.lit(size))
+
+    sketches = (
+        scorable(transactions)
+        .withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("payments"), *(sketch("accumulate", F.col(f)).alias(f) for f in fields))
+        .agg(F.sum("payments").alias("payments"), *(sketch("combine", F.col(f)).alias(f) for f in fields))
+        .select("payments", *(sketch("estimate", F.col(f), candidates).alias(f) for f in fields))
     )
     return (
         sketches.unpivot("payments", list(fields), "field_name", "top")

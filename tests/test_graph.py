@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-from riskloom.operators import graph
+from riskloom import workspace
 from riskloom.operators.graph import both_directions, connected_components, nearest_sources
 
 
@@ -49,8 +49,8 @@ def test_nearest_sources_with_ties_cycles_and_islands(spark, either_slicing):
     assert_nearest_sources(spark, edges, [4, 0, 2, 99])
 
 
-def test_a_deep_search_finishes_small_islands_in_tasks_and_goes_on_over_large_ones(spark, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_ISLAND_EDGES", 150)
+def test_a_deep_search_keeps_only_the_steps_that_it_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
     tie_in_the_middle = list(pairwise(range(1000, 1061)))
-    large_at_first = list(pairwise(range(100)))
-    assert_nearest_sources(spark, tie_in_the_middle + large_at_first, [1060, 1000, 0])
+    assert_nearest_sources(spark, tie_in_the_middle + list(pairwise(range(100))), [1060, 1000, 0])
+    assert len(list(tmp_path.iterdir())) < 20

@@ -130,6 +130,21 @@ def test_two_patterns_in_a_session_that_uses_observations(spark):
     assert [row.predicted_pattern for row in named.collect()] == list(kinds)
 
 
+def test_more_than_a_hundred_patterns_keep_their_own_labels(spark):
+    def fraud(pattern, amount, number, arrival_ms=0):
+        labels = {"is_fraud": True, "fraud_pattern": pattern, "arrival_ms": arrival_ms}
+        return payment(0, amount, account_id=f"{pattern}-{number}", **labels)
+
+    rows = [fraud(f"common {kind}", 1.0, number) for kind in range(100) for number in range(7)]
+    rows += [*(fraud("rarest", 9000.0, number) for number in range(6)), fraud(None, 9000.0, 0, 2 * WEEK_MS)]
+    assert pattern_model.classify_patterns(frame(spark, delivered(rows))).first().predicted_pattern == "rarest"
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(spark, either_slicing):
+    rows = spark.range(300).select((F.col("id") % 2 == 1).alias("is_fraud"), (F.col("id") * 1e-12).alias("s"))
+    assert fraud_model.areas_under_roc(rows, ["s"]) == {"s": 151 / 300}
+
+
 def test_segments_are_tight_and_settled(spark, sample_dir):
     rows = models.account_segments(spark, sample_dir).collect()
     traits = f"""WITH {SCORABLE}
