@@ -1,20 +1,18 @@
 """Strict decoding of JSON payment messages, on tables and on streams.
 
-``from_json`` is lenient in three ways that matter here:
+``from_json`` is lenient in four ways that matter here:
 
 * It reads any value into a string field. So text and flags are declared as variants, and kept only
   if they are of the right JSON type.
 * It ignores whatever follows the first object. So the payload is parsed inside an envelope that
   ends with a seal, which comes second only if the payload is exactly one JSON value.
-* It carries on after an error within a field. A variant takes any valid value, so an error that no
-  missing number explains is one of syntax.
+* It carries on after an error within a field. So a payload with an error is parsed once more, with
+  variants for its numbers too. A variant takes any valid value, so what remains is an error of syntax.
+* Besides NaN, Infinity and -Infinity it reads three other spellings, which are looked for separately.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
@@ -26,9 +24,11 @@ from riskloom.schemas import BOOLEAN, DOUBLE, LONG, PAYMENT, TEXT, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
-_NUMBERS = [field.name for field in PAYMENT if field.dataType in (DOUBLE, LONG)]
-_WIRE_FIELDS = {f.name: f.dataType if f.name in _NUMBERS else VariantType() for f in PAYMENT}
-_ENVELOPE = record(_parts=ArrayType(record(**_WIRE_FIELDS, _seal=VariantType())), _error=TEXT)
+# +INF, -INF or +Infinity outside of any string.
+_ODD_INFINITY = r'(?s)^(?:"(?:[^"\\]++|\\.)*+"|[^"+-]++|[+-](?!INF|(?<=\+)Infinity))*+[+-]'
+
+_NUMBERS = {field.name: field.dataType for field in PAYMENT if field.dataType in (DOUBLE, LONG)}
+_ANY_VALUES = dict.fromkeys([*PAYMENT.names, "_seal"], VariantType())
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     envelope, body = _envelope_and_body()
     return (
         messages.select("*", fields_of(envelope))
-        .select(*messages.columns, body.isNotNull().alias("_is_object"), fields_of(body))
+        .select(*messages.columns, fields_of(F.struct(body.alias("_body"))))
+        .select(*messages.columns, F.col("_body").isNotNull().alias("_is_object"), "_body.*")
         .select(*messages.columns, *map(_typed_field, PAYMENT.names), "_is_object")
         .withColumn("bad_fields", F.when(F.col("_is_object"), bad_fields()).otherwise(F.array()))
         .withColumn("reason", reason)
@@ -79,11 +80,16 @@ def _envelope_and_body() -> tuple[Column, Column]:
     """The parsed envelope, and the payload's object in it; null if the payload is not one."""
     seal = F.xxhash64("payload").cast(TEXT)
     text = F.concat(F.lit('{"_parts":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    envelope = F.from_json(text, _ENVELOPE, {**_STRICT_JSON, "columnNameOfCorruptRecord": "_error"})
-    body = F.get("_parts", 0)
+
+    def envelope(fields: dict) -> Column:
+        schema = record(_parts=ArrayType(record(**fields)), _error=TEXT)
+        return F.from_json(text, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "_error"})
+
     is_sealed = (F.size("_parts") == 2) & (F.get("_parts", 1)["_seal"].cast(TEXT) == seal)
-    is_sound = reduce(or_, (body[name].isNull() for name in _NUMBERS), F.col("_error").isNull())
-    return envelope, F.when(is_sealed & is_sound, body)
+    is_sound = F.col("_error").isNull() | envelope(_ANY_VALUES)["_error"].isNull()
+    payload = F.col("payload")
+    is_odd = (payload.contains("INF") | payload.contains("+Inf")) & payload.rlike(_ODD_INFINITY)
+    return envelope(_ANY_VALUES | _NUMBERS), F.when(is_sealed & is_sound & ~is_odd, F.get("_parts", 0))
 
 
 @reusable

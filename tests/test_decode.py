@@ -23,6 +23,10 @@ MALFORMED = [
     GOOD.replace('"', "'"),
     GOOD.replace("Shop", "raw\ttab"),
     GOOD.replace('"Shop",', '"bad escape \\x,'),
+    json.dumps(payment(amount=None)).replace('"Shop",', '"Shop\t,'),
+    json.dumps(payment(amount="3")).replace('"Shop",', '"Shop\t,'),
+    *(GOOD.replace("100.0", spelling) for spelling in ("+INF", "-INF", "+Infinity")),
+    GOOD.replace('"Shop"', "+INF"),
     f"[{GOOD}]",
     f"{GOOD} trailing",
     f"{GOOD}{GOOD}",
@@ -65,6 +69,7 @@ def test_required_fields_must_be_of_their_kind(spark):
 
 def test_values_survive_any_layout(spark):
     original = payment(amount=0.1 + 0.2, merchant_name=AWKWARD_TEXT, card_id="123", country="")
+    original["city"] = '"-INF +Infinity'
     layouts = [
         json.dumps(original, indent=2, sort_keys=True),
         "\n " + json.dumps(original, ensure_ascii=False) + "\r\n",
