@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 from riskloom import commands
 from riskloom.config import DAY_MS, DEFAULT_RULES, HOUR_MS, RuleConfig
-from riskloom.jobs.deployment_check import SCORER_GROUP
+from riskloom.jobs.deployment_check import PROBE_WAIT_SECONDS
 from riskloom.plans import all_plans
 from riskloom.sources.catalog import iceberg_rest_settings
+from riskloom.sources.offsets import SCORER_GROUP
 
 Command = Callable[[SparkSession, Namespace], int | None]
 OptionGroup = Callable[[ArgumentParser], None]
@@ -49,7 +50,7 @@ def build_parser() -> ArgumentParser:
         return options
 
     feeds = {"enriched": TOPIC, "alerts": TOPIC}
-    add(commands.score_stream, _stream, _live_scoring, _rules, _catalog, **feeds, quarantine=TOPIC)
+    add(commands.score_stream, _stream, _score_table, _live_scoring, _group, _rules, **feeds, quarantine=TOPIC)
 
     watch = add(commands.watch, _stream, _rules, into=FOLDER)
     watch.add_argument("subject", choices=("totals", "rates", "probing"))
@@ -62,9 +63,10 @@ def build_parser() -> ArgumentParser:
 
     rebuild = add(commands.rebuild, _rules, _catalog, archive=PATH, raw=TOPIC, table="NAME", quarantine=TOPIC)
     rebuild.add_argument("--warehouse", metavar=FOLDER, help="default: the catalog's own")
+    rebuild.add_argument("--cutover", type=int, metavar="SEQ", help="leave later messages to score-stream")
 
     add(commands.merge_scores, load=PATH, into=FOLDER, without_id=TOPIC)
-    add(commands.correct_scores, _rules, _output, scores=FOLDER, into=FOLDER)
+    add(commands.correct_scores, _score_table, _rules, _output, into=FOLDER)
     add(commands.refresh_registry, archive=PATH, accounts=PATH, into=FOLDER)
     add(commands.merge_labels, archive=PATH, feedback=PATH, into=FOLDER)
     add(commands.export_state, _rules, archive=PATH, state=FOLDER)
@@ -74,14 +76,15 @@ def build_parser() -> ArgumentParser:
     superseded = add(commands.list_superseded, table=FOLDER)
     superseded.add_argument("--keep-versions", type=int, default=100, metavar="N")
 
-    add(commands.reconcile, scores=FOLDER, **feeds)
+    add(commands.reconcile, _score_table, **feeds)
 
-    validate = add(commands.validate, _rules, raw=TOPIC, dead_letters=TOPIC, offsets=PATH)
-    validate.add_argument("--group", default=SCORER_GROUP, help="the scorer's consumer group")
+    deployment = {"raw": TOPIC, **feeds, "quarantine": TOPIC, "offsets": PATH}
+    add(commands.validate, _group, _waiting, **deployment, dead_letters=TOPIC)
+    add(commands.probe, _group, _waiting, **deployment)
 
     add(commands.retrain, _rules, _output, archive=PATH, feedback=PATH, models=FOLDER)
 
-    sql = add(commands.sql, _output, scores=FOLDER)
+    sql = add(commands.sql, _score_table, _output)
     sql.add_argument("statement")
     sql.add_argument("--version", type=int, help="default: the latest commit")
 
@@ -131,13 +134,26 @@ def _stream(options: ArgumentParser) -> None:
     options.add_argument("--until-caught-up", action="store_true", help="end when the input runs out")
 
 
-def _live_scoring(options: ArgumentParser) -> None:
+def _group(options: ArgumentParser) -> None:
+    options.add_argument("--group", default=SCORER_GROUP, help="the scorer's consumer group")
+
+
+def _waiting(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--wait-seconds", type=float, default=PROBE_WAIT_SECONDS, metavar="S", help="for the probe's alert"
+    )
+
+
+def _score_table(options: ArgumentParser) -> None:
     table = options.add_mutually_exclusive_group(required=True)
-    table.add_argument("--scores", metavar=FOLDER, help="keep the score table in a folder")
-    table.add_argument("--table", metavar="NAME", help="keep it in the catalog")
-    state = options.add_mutually_exclusive_group()
-    state.add_argument("--initial-state", metavar=FOLDER, help="from export-state")
-    state.add_argument("--keyed-state", action="store_true", help="use Spark's state store")
+    table.add_argument("--scores", metavar=FOLDER, help="a score table in a folder")
+    table.add_argument("--table", metavar="NAME", help="a score table in the catalog")
+    _catalog(options)
+
+
+def _live_scoring(options: ArgumentParser) -> None:
+    options.add_argument("--initial-state", metavar=FOLDER, help="from export-state")
+    options.add_argument("--offsets", metavar=FOLDER, help="for read positions; default: CHECKPOINT/offsets")
     _idle_time(options)
     options.add_argument("--alert-ledger", metavar=FOLDER, help="also keep one alert per transaction")
     options.add_argument("--dashboard", metavar=FOLDER, help="also keep totals per country and hour")

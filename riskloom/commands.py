@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from riskloom import schemas
 from riskloom.functions.times import clock_ms
 from riskloom.jobs import account_state, master_data, publishing, score_tables
-from riskloom.jobs.deployment_check import check_deployment
+from riskloom.jobs.deployment_check import Deployment
+from riskloom.jobs.handover import take_over
 from riskloom.jobs.reconciliation import reconcile_feeds
 from riskloom.models import fraud_model
 from riskloom.operators.decode import accepted, decode_messages
@@ -23,13 +24,15 @@ from riskloom.operators.reports import register_scores
 from riskloom.operators.scoring import score_by_arrival, score_by_event_time
 from riskloom.operators.validation import unscorable
 from riskloom.plans import all_plans
-from riskloom.sources.catalog import CatalogTable
+from riskloom.sources.catalog import LOAD_ID, CatalogTable
+from riskloom.sources.offsets import GroupOffsets
 from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, open_feed, open_log, read_dead_letters
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
 from riskloom.streaming.batches import StreamRun
+from riskloom.streaming.ordered import in_order
 from riskloom.streaming.scorer import LiveScorer
-from riskloom.streaming.scoring_job import Outputs, start_keyed_scoring_job, start_scoring_job
+from riskloom.streaming.scoring_job import Outputs, start_scoring_job
 from riskloom.streaming.views import AlertLedger, CardBlockList, CountryDashboard
 
 SHOWN_ROWS = 50
@@ -37,25 +40,25 @@ SHOWN_ROWS = 50
 
 def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Run the main job: score the raw topic into the score table and the two feeds."""
+    raw = open_log(spark, args.source)
+    messages = in_order(raw, args.batch_messages)
+    state = VersionedTable(spark, args.initial_state).read() if args.initial_state else None
+    scorer = LiveScorer(spark, _stream_run(args), args.rules, args.idle_ms, state)
     if args.table:
         scores = CatalogTable(spark, args.table, args.provider).create()
+        messages = messages.where(take_over(scores, raw.identity(), scorer))
     else:
         scores = score_tables.score_table(spark, args.scores)
     feeds = (open_feed(spark, address) for address in (args.enriched, args.alerts, args.quarantine))
-    views = {AlertLedger: args.alert_ledger, CountryDashboard: args.dashboard, CardBlockList: args.block_list}
-    outputs = Outputs(scores, *feeds, [view(spark, path).update for view, path in views.items() if path])
-    messages, run = _open_stream(spark, args)
-    if args.keyed_state:
-        query = start_keyed_scoring_job(messages, outputs, run, args.rules, args.idle_ms)
-    else:
-        state = VersionedTable(spark, args.initial_state).read() if args.initial_state else None
-        query = start_scoring_job(messages, outputs, LiveScorer(spark, run, args.rules, args.idle_ms, state))
-    query.awaitTermination()
+    kinds = {AlertLedger: args.alert_ledger, CountryDashboard: args.dashboard, CardBlockList: args.block_list}
+    views = [view(spark, path).update for view, path in kinds.items() if path]
+    offsets = GroupOffsets(spark, args.offsets or f"{args.checkpoint}/offsets", args.group)
+    start_scoring_job(messages, Outputs(scores, *feeds, views, offsets), scorer).awaitTermination()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Follow the raw topic's totals, its rates per minute, or the merchants being probed."""
-    messages, run = _open_stream(spark, args)
+    messages, run = open_log(spark, args.source).read_stream(args.batch_messages), _stream_run(args)
     if args.subject == "totals":
         result = aggregates.start_ingest_summary(messages, args.into, run)
     elif args.subject == "rates":
@@ -92,11 +95,12 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Drop the catalog's score table and backfill it from the archive and the raw topic."""
     rebuilt = score_tables.rebuild_score_table(
         _archive(spark, args),
-        open_log(spark, args.raw).read(),
+        open_log(spark, args.raw),
         CatalogTable(spark, args.table, args.provider),
         open_feed(spark, args.quarantine),
         args.warehouse,
         args.rules,
+        args.cutover,
     )
     print(f"{args.table} holds {rebuilt.count()} rows")
 
@@ -110,8 +114,8 @@ def merge_scores(spark: SparkSession, args: Namespace) -> None:
 
 def correct_scores(spark: SparkSession, args: Namespace) -> None:
     """Keep a copy of the live score table in which late payments have taken their proper place."""
-    live = VersionedTable(spark, args.scores).read()
-    table = score_tables.correctable_score_table(spark, args.into)
+    live = _scores(spark, args)
+    table = score_tables.correctable_score_table(spark, args.into, live.schema)
     table.insert_new(live)
     _deliver(score_tables.correct_late_scores(table, args.rules), args.output)
 
@@ -155,22 +159,27 @@ def list_superseded(spark: SparkSession, args: Namespace) -> None:
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Count missing, repeated and unexpected records in the two feeds."""
     feeds = (open_feed(spark, address) for address in (args.enriched, args.alerts))
-    _deliver(reconcile_feeds(VersionedTable(spark, args.scores).read(), *feeds))
+    scores = _scores(spark, args)
+    # Backfilled rows were never sent to the feeds.
+    _deliver(reconcile_feeds(scores.where(scores[LOAD_ID] != "") if args.table else scores, *feeds))
 
 
 def validate(spark: SparkSession, args: Namespace) -> int:
-    """Check stages, lag and a probe fraud. Exits with 1 only if a check fails."""
-    checks = check_deployment(
-        open_log(spark, args.raw).read(),
-        read_dead_letters(spark, args.dead_letters),
-        _read(spark, args.offsets, schemas.CONSUMER_OFFSET),
-        args.rules,
-        args.group,
-    )
+    """Send a probe fraud to a deployment, and check its stages and lag. Exits with 1 if a check fails."""
+    deployment = _deployment(spark, args)
+    checks = deployment.checks(deployment.send_probe(args.wait_seconds), read_dead_letters(spark, args.dead_letters))
     _deliver(checks)
     return 0 if checks.where(checks["status"] == FAIL).isEmpty() else 1
 
 
+def probe(spark: SparkSession, args: Namespace) -> int:
+    """Send a probe fraud to a deployment, and show its totals. Exits with 1 if no alert came."""
+    deployment = _deployment(spark, args)
+    totals = deployment.totals(deployment.send_probe(args.wait_seconds))
+    _deliver(totals)
+    return 0 if totals.first().probe_alerts else 1
+
+
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Train and save the next version of the fraud model, and score the latest week with it."""
     feedback = _read(spark, args.feedback, schemas.FEEDBACK)
@@ -181,7 +190,7 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Query a stored table, as it is or as it was, under the name fraud_scores."""
-    register_scores(VersionedTable(spark, args.scores).read(args.version))
+    register_scores(_scores(spark, args, args.version))
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -190,9 +199,19 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_plans()[args.query](spark, args.data), args.output)
 
 
-def _open_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, StreamRun]:
-    messages = open_log(spark, args.source).read_stream(args.batch_messages)
-    return messages, StreamRun(args.checkpoint, args.interval, args.until_caught_up)
+def _stream_run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.interval, args.until_caught_up)
+
+
+def _scores(spark: SparkSession, args: Namespace, version: int | None = None) -> DataFrame:
+    if args.table:
+        return CatalogTable(spark, args.table).read(**({} if version is None else {"versionAsOf": version}))
+    return VersionedTable(spark, args.scores).read(version)
+
+
+def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
+    feeds = (open_feed(spark, address) for address in (args.enriched, args.alerts, args.quarantine))
+    return Deployment(open_log(spark, args.raw), *feeds, GroupOffsets(spark, args.offsets, args.group))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:

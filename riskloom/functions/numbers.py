@@ -7,6 +7,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.schemas import EXACT_TOTAL
+
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 # A value this close below a half counts as the half, so the order of a sum cannot change a digit.
@@ -15,6 +17,8 @@ HALF_TOLERANCE = 1e-9
 # From here on, doubles have no fraction to round.
 _WHOLE_DOUBLES = 2.0**52
 
+_COARSE_UNIT, _HUGE_UNIT = 2.0**27, 2.0**56
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and both infinities, null for null. A Parquet scan can apply it."""
@@ -37,6 +41,23 @@ def thousandths(score: Column) -> Column:
     return F.rint(score * 1000).cast("long")
 
 
+def exact_parts(value: Column) -> Column:
+    """A double as an ``EXACT_TOTAL``, whose parts add up without rounding, and so in any order.
+
+    The fine part keeps 17 decimals. The huge part takes any size, but only its sums below 1e32 are exact.
+    """
+    fine, not_huge = value % _COARSE_UNIT, value % _HUGE_UNIT
+    return F.struct(value - not_huge, not_huge - fine, fine).cast(EXACT_TOTAL)
+
+
+def add_exact(one: Column, other: Column) -> Column:
+    return F.struct(*(one[part] + other[part] for part in EXACT_TOTAL.names)).cast(EXACT_TOTAL)
+
+
+def exact_as_double(total: Column) -> Column:
+    return total["huge"] + total["coarse"] + total["fine"].cast("double")
+
+
 def sum_if(condition: Column, value: Column) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 without any."""
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))

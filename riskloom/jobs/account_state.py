@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from riskloom.config import DAY_MS, DEFAULT_RULES, RuleConfig
 from riskloom.operators.arrival import closing_state, with_arrival_history
@@ -28,21 +27,23 @@ def export_account_state(
 
 
 def expire_idle_accounts(state: VersionedTable, idle_ms: int = DAY_MS) -> None:
-    """Clear the last place and recent list of idle accounts, to keep the state small. Totals stay.
+    """Clear the last place and recent list of idle accounts in saved state. Totals stay.
 
     An account is idle if its ``last_arrival_ms`` is ``idle_ms`` or more before the greatest in the
-    table. Run this between runs of a stream, not beside one.
+    table. This is for state that no stream is using; a running stream clears its own.
     """
-    kept = ("account_id", "txn_count_lifetime", "total_amount_lifetime", "last_arrival_ms")
-    blanks = {
-        field.name: F.lit([] if isinstance(field.dataType, ArrayType) else None).cast(field.dataType)
-        for field in ACCOUNT_STATE
-        if field.name not in kept
-    }
 
     def cleared(stored: DataFrame) -> DataFrame:
-        now_ms = stored.agg(F.max("last_arrival_ms")).first()[0] or 0
-        is_idle = F.col("last_arrival_ms") <= now_ms - idle_ms
-        return stored.where(is_idle & F.col("last_country").isNotNull()).withColumns(blanks)
+        since_ms = (stored.agg(F.max("last_arrival_ms")).first()[0] or 0) - idle_ms
+        is_due = (F.col("last_arrival_ms") <= since_ms) & F.col("last_country").isNotNull()
+        return clear_idle(stored.where(is_due), since_ms)
 
     state.merge(cleared)
+
+
+def clear_idle(state: DataFrame, since_ms: int) -> DataFrame:
+    """``state`` with nothing but the totals of the accounts that have been silent since ``since_ms``."""
+    blanks = {name: F.lit(None) for name in ("last_country", "last_lat", "last_lon", "last_timestamp")}
+    blanks |= {name: F.array() for name in ("recent_ts", "recent_amounts")}
+    is_idle = F.col("last_arrival_ms") <= since_ms
+    return state.withColumns({name: F.when(is_idle, blanks[name]).otherwise(F.col(name)) for name in blanks})

@@ -1,25 +1,24 @@
-"""Checking a deployment from end to end, with a known fraud that must come out as an alert."""
+"""Checking a deployment from outside, with a known fraud that must come out as an alert."""
 
 from __future__ import annotations
 
+import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.config import DEFAULT_RULES, RuleConfig
-from riskloom.functions.numbers import LONG_MAX
 from riskloom.functions.times import clock_ms
 from riskloom.operators.monitoring import DEAD_LETTER_STAGE, FAIL, PASS, WARN, consumer_lag, stage_counts
 from riskloom.operators.records import conform, from_feed, to_messages
 from riskloom.schemas import ALERT, PAYMENT, pick
-from riskloom.sources.replay import Replay, play
-from riskloom.streaming.batches import StreamRun
-from riskloom.streaming.scorer import LiveScorer
-from riskloom.streaming.scoring_job import Outputs, start_scoring_job
-from riskloom.workspace import materialize, scratch_folder
+from riskloom.sources.offsets import GroupOffsets
+from riskloom.sources.topics import Topic
+from riskloom.workspace import materialize
 
-SCORER_GROUP = "risk-scorer"
+PROBE_WAIT_SECONDS = 35
+_POLL_SECONDS = 2
 
 # A high amount in a risky country: on a new account it scores 0.55.
 PROBE_PAYMENT = {
@@ -34,51 +33,58 @@ PROBE_PAYMENT = {
 }
 
 
-def check_deployment(
-    messages: DataFrame,
-    dead_letters: DataFrame,
-    commits: DataFrame,
-    config: RuleConfig = DEFAULT_RULES,
-    group: str = SCORER_GROUP,
-) -> DataFrame:
-    """Run the scoring job on ``messages`` and a probe, in a scratch folder, and report on it.
+@dataclass(frozen=True)
+class Deployment:
+    """What a scoring job reads and writes. Nothing is scored here, so a dead job shows."""
 
-    Returns ``check_name``, ``observed`` and ``status`` for each stage, the lag of ``group``, the
-    probe, and overall. Overall is the worst status, and observes the number of failed checks.
-    """
-    spark = messages.sparkSession
-    folder = scratch_folder(spark, "deployment-check")
-    probe_id = f"probe-{uuid.uuid4()}"
-    outputs = Outputs.in_folder(spark, folder)
-    replay = Replay(messages.unionByName(_probe(messages, probe_id), allowMissingColumns=True))
-    scorer = LiveScorer(spark, StreamRun(f"{folder}/checkpoint"), config)
-    play(start_scoring_job(replay.stream(), outputs, scorer), replay)
+    raw: Topic
+    enriched: Topic
+    alerts: Topic
+    quarantine: Topic
+    offsets: GroupOffsets
 
-    stages = {
-        "raw": replay.released(),
-        "enriched": outputs.enriched.read(),
-        "alerts": outputs.alerts.read(),
-        DEAD_LETTER_STAGE: dead_letters.select("payload").union(outputs.quarantine.read()),
-    }
-    lag = consumer_lag(messages, commits.where(F.col("group_id") == group)).agg(
-        F.lit("consumer_lag"), F.max("total_lag"), F.coalesce(F.max("status"), F.lit(WARN))
-    )
-    raised = F.count_if(F.col("transaction_id") == probe_id)
-    probe = from_feed(stages["alerts"], pick(ALERT, ["transaction_id"])).agg(
-        F.lit("probe"), raised, F.when(raised > 0, PASS).otherwise(WARN)
-    )
-    checks = stage_counts(stages).union(lag).union(probe)
-    checks = materialize(checks.toDF("check_name", "observed", "status"))
-    failures, warnings = (F.count_if(F.col("status") == status) for status in (FAIL, WARN))
-    worst = F.when(failures > 0, FAIL).when(warnings > 0, WARN).otherwise(PASS)
-    return checks.union(checks.agg(F.lit("overall"), failures, worst))
+    def send_probe(self, wait_seconds: float = 0) -> str:
+        """Publish the probe for a new account, wait at most so long for its alert, and return its id."""
+        probe = f"probe-{uuid.uuid4()}"
+        values = {**PROBE_PAYMENT, "transaction_id": probe, "account_id": probe}
+        fields = {name: F.lit(value) for name, value in values.items()}
+        payment = self.offsets.spark.range(0, 1, 1, 1).withColumns({**fields, "timestamp_ms": clock_ms()})
+        self.raw.publish(to_messages(conform(payment, PAYMENT)))
+        deadline = time.monotonic() + wait_seconds
+        while (left := deadline - time.monotonic()) > 0 and self._alerts_for(probe).isEmpty():
+            time.sleep(min(left, _POLL_SECONDS))
+        return probe
 
+    def totals(self, probe: str) -> DataFrame:
+        """One row with the messages in each place as of now, and whether the probe has raised an alert."""
+        places = {
+            **self._stages(),
+            "quarantined": self.quarantine.read(),
+            "unread": self.offsets.unread(self.raw.read()),
+            "probe_alerts": self._alerts_for(probe),
+        }
+        row = stage_counts(places).groupBy().pivot("stage", list(places)).sum("n")
+        return materialize(row.withColumn("status", F.when(F.col("probe_alerts") > 0, PASS).otherwise(WARN)))
 
-def _probe(messages: DataFrame, probe_id: str) -> DataFrame:
-    """The probe as a message that follows all others."""
-    values = {**PROBE_PAYMENT, "transaction_id": probe_id, "account_id": probe_id}
-    fields = {name: F.lit(value) for name, value in values.items()}
-    payment = messages.sparkSession.range(1).withColumns({**fields, "timestamp_ms": clock_ms()})
-    last_seq = messages.agg(F.max("seq")).first()[0] or 0
-    place = {"seq": F.lit(min(last_seq + 1, LONG_MAX)).cast("long"), "arrival_ms": clock_ms()}
-    return to_messages(conform(payment, PAYMENT)).withColumns(place)
+    def checks(self, probe: str, dead_letters: DataFrame) -> DataFrame:
+        """``check_name``, ``observed`` and ``status`` for each stage, the lag, the probe, and overall.
+
+        The lag leaves out the probe. Overall is the worst status, and observes the number of failed checks.
+        """
+        set_aside = dead_letters.select("payload").union(self.quarantine.read().select("payload"))
+        stages = {**self._stages(), DEAD_LETTER_STAGE: set_aside, "probe": self._alerts_for(probe)}
+        traffic = stages["raw"].where(~F.col("msg_key").eqNullSafe(probe))
+        lag = consumer_lag(traffic, self.offsets.read()).agg(
+            F.lit("consumer_lag"), F.max("total_lag"), F.coalesce(F.max("status"), F.lit(WARN))
+        )
+        checks = materialize(stage_counts(stages).union(lag).toDF("check_name", "observed", "status"))
+        failures, warnings = (F.count_if(F.col("status") == status) for status in (FAIL, WARN))
+        worst = F.when(failures > 0, FAIL).when(warnings > 0, WARN).otherwise(PASS)
+        return checks.union(checks.agg(F.lit("overall"), failures, worst))
+
+    def _stages(self) -> dict[str, DataFrame]:
+        return {"raw": self.raw.read(), "enriched": self.enriched.read(), "alerts": self.alerts.read()}
+
+    def _alerts_for(self, probe: str) -> DataFrame:
+        mentions = self.alerts.read().where(F.col("payload").contains(probe))
+        return from_feed(mentions, pick(ALERT, ["transaction_id"])).where(F.col("transaction_id") == probe)

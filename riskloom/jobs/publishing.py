@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from riskloom.operators.records import flatten_location, to_feed, to_messages
 from riskloom.operators.skew import look_up
 from riskloom.schemas import HEADERS
 from riskloom.sources.topics import MAX_PAYLOAD_BYTES, Topic
-from riskloom.workspace import concurrently, materialize, materialize_counting
+from riskloom.workspace import cached, concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,18 +29,20 @@ class DeliveryReport(NamedTuple):
 def publish_payments(
     outbox: DataFrame, raw: Topic, dead_letters: Topic, max_bytes: int = MAX_PAYLOAD_BYTES
 ) -> DeliveryReport:
-    """Publish nested payments as they are. One too large for the topic becomes a dead letter."""
-    messages, fits = to_messages(flatten_location(outbox)), payload_bytes() <= max_bytes
+    """Publish nested payments as they are. One too large for the topic becomes a dead letter.
 
-    def publish_oversized() -> int:
-        oversized, size = materialize_counting(_without_headers(messages.where(~fits)))
-        dead_letters.publish(oversized)
-        return size
-
-    total, failed, _ = concurrently(
-        outbox.sparkSession, outbox.count, publish_oversized, lambda: raw.publish(messages.where(fits))
-    )
-    report = DeliveryReport(total - failed, failed)
+    If the topic refuses the delivery, all become dead letters. Some may have arrived all the same,
+    which :func:`replay_dead_letters` finds out.
+    """
+    with cached(to_messages(flatten_location(outbox))) as messages:
+        is_delivered = payload_bytes() <= max_bytes
+        try:
+            raw.publish(messages.where(is_delivered))
+        except (OSError, Py4JJavaError, PySparkException):
+            log.exception("the raw topic did not take the payments")
+            is_delivered = F.lit(False)
+        report = DeliveryReport(*messages.agg(F.count_if(is_delivered), F.count_if(~is_delivered)).first())
+        dead_letters.publish(_without_headers(messages.where(~is_delivered)))
     log.info("published payments: %s", report)
     return report
 
@@ -46,9 +50,10 @@ def publish_payments(
 def triage_dead_letters(letters: DataFrame, raw_messages: DataFrame) -> DataFrame:
     """Each letter with its ``outcome``; only those marked replayed should be sent again.
 
-    The others are unreadable, have no_id, were delivered after all, or duplicate an earlier letter.
+    The others are unreadable, have no_id, were delivered after all, are too_large for the topic, or
+    duplicate an earlier letter that is not.
     """
-    has_id = is_identifier("transaction_id")
+    has_id, fits = is_identifier("transaction_id"), payload_bytes() <= MAX_PAYLOAD_BYTES
     opened = materialize(
         decode_messages(letters).select(
             "letter_id",
@@ -64,13 +69,14 @@ def triage_dead_letters(letters: DataFrame, raw_messages: DataFrame) -> DataFram
     fates = (
         opened.where(has_id)
         .groupBy("transaction_id")
-        .agg(F.min("letter_id").alias("first_letter"))
+        .agg(F.min(F.when(fits, F.col("letter_id"))).alias("first_letter"))
         .join(on_topic.distinct(), "transaction_id", "left")
     )
     outcome = (
         F.when(~F.col("is_readable"), "unreadable")
         .when(~has_id, "no_id")
         .when(F.col("is_delivered"), "delivered")
+        .when(~fits, "too_large")
         .when(F.col("letter_id") > F.col("first_letter"), "duplicate")
         .otherwise("replayed")
     )
@@ -89,7 +95,7 @@ def replay_dead_letters(
     concurrently(
         letters.sparkSession,
         lambda: raw.publish(_without_headers(triage.where(outcome == "replayed"))),
-        lambda: investigation.publish(to_feed(triage.where(outcome.isin("unreadable", "no_id")))),
+        lambda: investigation.publish(to_feed(triage.where(outcome.isin("unreadable", "no_id", "too_large")))),
     )
     return triage.drop("payload")
 

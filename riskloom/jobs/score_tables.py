@@ -10,24 +10,26 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.config import DEFAULT_RULES, RuleConfig
 from riskloom.functions.times import clock_ms, utc_week_start
 from riskloom.functions.values import is_identifier, json_object
+from riskloom.jobs.handover import note_backfill
 from riskloom.operators.decode import accepted, decode_messages, is_accepted, rejected
 from riskloom.operators.records import conform, to_feed
 from riskloom.operators.scoring import SCORE_COLUMNS, score_by_event_time
 from riskloom.operators.validation import unscorable
 from riskloom.schemas import LONG, PAYMENT, SCORE_TABLE, TEXT, record
-from riskloom.sources.catalog import CatalogTable
-from riskloom.sources.replay import stage_by
-from riskloom.sources.topics import Topic
+from riskloom.sources.catalog import CATALOG_SCORES, FROM_ARCHIVE, FROM_TOPIC, LOAD_ID, CatalogTable
+from riskloom.sources.loads import stage_by
+from riskloom.sources.tables import on_all_cores
+from riskloom.sources.topics import KafkaTopic, MessageLog, Topic
 from riskloom.sources.versioned import TARGET_FILE_BYTES, VersionedTable
-from riskloom.workspace import concurrently, materialize
+from riskloom.workspace import concurrently, discard, materialize
 
 log = logging.getLogger(__name__)
 
-REBUILT_SCORES = record(record(origin=TEXT), SCORE_TABLE)
 CURRENT_SCORES = record(SCORE_TABLE, first_seq=LONG)
 
 _EPOCH = datetime.date(1970, 1, 1)
@@ -45,21 +47,24 @@ def score_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def rebuild_score_table(
     archive: DataFrame,
-    messages: DataFrame,
+    raw: KafkaTopic | MessageLog,
     table: CatalogTable,
     quarantine: Topic,
     warehouse: str | None = None,
     config: RuleConfig = DEFAULT_RULES,
+    cutover: int | None = None,
 ) -> DataFrame:
     """Replace ``table`` by the event-time scores of the archive and the topic, as one history.
 
+    Messages whose ``seq`` is beyond ``cutover`` are left to the live job, which can take over the table.
     With ``warehouse``, each rebuild gets a new folder there and leaves the old files untouched.
     Returns the table as read back.
     """
+    messages = raw.read() if cutover is None else raw.read().where(F.col("seq") <= cutover)
     # Decoded once; only the rejected messages keep their payload.
-    decoded = decode_messages(messages.select("seq", "msg_key", "payload"))
+    decoded = decode_messages(on_all_cores(messages.select("seq", "partition_id", "msg_key", "payload"), "seq"))
     decoded = materialize(decoded.withColumn("payload", F.when(~is_accepted(), F.col("payload"))))
-    from_archive, from_topic = F.lit("archive").alias("origin"), F.lit("topic").alias("origin")
+    from_archive, from_topic = F.lit(FROM_ARCHIVE).alias("origin"), F.lit(FROM_TOPIC).alias("origin")
     history = archive.select(from_archive, "seq", *PAYMENT.names).union(
         accepted(decoded).select(from_topic, "seq", *PAYMENT.names)
     )
@@ -75,12 +80,14 @@ def rebuild_score_table(
     set_aside = bad_rows.unionByName(rejected(decoded).select(from_topic, "*"))
 
     location = f"{warehouse}/{table.name}-{uuid.uuid4().hex}" if warehouse else None
-    table.create(REBUILT_SCORES, location, warehouse, replace=True)
+    table.create(CATALOG_SCORES, location, warehouse, replace=True)
     concurrently(
         archive.sparkSession,
-        lambda: table.append(conform(scored.withColumn("detection_ts", clock_ms()), REBUILT_SCORES)),
+        lambda: table.append(conform(scored.withColumn("detection_ts", clock_ms()), CATALOG_SCORES)),
         lambda: quarantine.publish(to_feed(set_aside)),
     )
+    note_backfill(table, raw.identity(), decoded)
+    discard(decoded)
     return table.read()
 
 
@@ -156,9 +163,10 @@ def compact_score_table(table: VersionedTable, file_bytes: int = TARGET_FILE_BYT
     return outcome
 
 
-def correctable_score_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A score table keyed by ``seq``, so that single rows can be replaced."""
-    return VersionedTable.create_if_missing(spark, path, SCORE_TABLE, ["seq"])
+def correctable_score_table(spark: SparkSession, path: str, schema: StructType = SCORE_TABLE) -> VersionedTable:
+    """A keyed score table, so that single rows can be replaced. ``schema`` may be a catalog table's."""
+    key = [name for name in ("origin", "seq", LOAD_ID) if name in schema.names]
+    return VersionedTable.create_if_missing(spark, path, schema, key)
 
 
 def correct_late_scores(table: VersionedTable, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -169,10 +177,11 @@ def correct_late_scores(table: VersionedTable, config: RuleConfig = DEFAULT_RULE
     """
     live = {"risk_score": "live_score", "fraud_detected": "was_flagged"}
     replaced = {*SCORE_COLUMNS, "fraud_reasons"} - set(live)
-    rescored = score_by_event_time(table.read().drop(*replaced).withColumnsRenamed(live), config)
+    payments = table.read().drop(*replaced).withColumnsRenamed(live)
+    rescored = score_by_event_time(payments, config, ties=table.commit().key)
     was_flagged, is_flagged = F.col("was_flagged"), F.col("fraud_detected")
     differs = (F.col("risk_score") != F.col("live_score")) | (is_flagged != was_flagged)
-    corrections = materialize(rescored.where(differs).select(*SCORE_TABLE.names, *live.values()))
+    corrections = materialize(rescored.where(differs).select(*table.read().columns, *live.values()))
     table.upsert(corrections)
     kind = F.when(is_flagged == was_flagged, "rescored").when(is_flagged, "raised").otherwise("cleared")
     return corrections.select(

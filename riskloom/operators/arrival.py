@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.config import DEFAULT_RULES, RuleConfig
-from riskloom.functions.numbers import saturating_subtract
+from riskloom.functions.numbers import add_exact, exact_as_double, exact_parts, saturating_subtract
 from riskloom.operators.history import earlier_payments, with_mean_and_travel
 from riskloom.operators.recent_list import ENTRIES, OPENING_COLUMNS, SWEPT_COLUMNS, RecentList
 from riskloom.operators.timeline import SLICE, Timeline, latest, total_count
@@ -53,6 +53,7 @@ def follow_arrivals(
 ) -> DataFrame:
     """:func:`with_arrival_history` of scorable rows that are sliced already, to share their shuffle."""
     rows = sliced.withColumns({"_payments": F.lit(1).cast(LONG), "_saved": F.lit(None).cast(ENTRIES)})
+    rows = rows.withColumn("_spent", exact_parts(F.col("amount")))
     if state is not None:
         rows = rows.unionByName(timeline.sliced(_as_first_rows(state)), allowMissingColumns=True)
     neighbours = {
@@ -64,12 +65,12 @@ def follow_arrivals(
         rows.withColumns(neighbours),
         prior_count=total_count(F.col("_payments")),
         _prev_arrival=latest(F.col("arrival_ms")),
-        **earlier_payments(),
+        **earlier_payments(F.col("_spent")),
     )
     payments = (
         rows.withColumn("after_expiry", _has_expired(idle_ms))
         .where(F.col("seq").isNotNull())
-        .drop("_payments", "_saved", "_prev_arrival")
+        .drop("_payments", "_spent", "_saved", "_prev_arrival")
     )
     swept = _sweep_slices(payments, timeline, recent_list(config))
     previous = ("prev_country", "prev_lat", "prev_lon", "prev_timestamp")
@@ -79,10 +80,11 @@ def follow_arrivals(
 
 def closing_state(history: DataFrame) -> DataFrame:
     """Each account's ``ACCOUNT_STATE`` after its last payment in :func:`with_arrival_history`."""
+    total = add_exact(F.col("prior_total"), exact_parts(F.col("amount")))
     return history.where("_closes").select(
         "account_id",
         (F.col("prior_count") + 1).alias("txn_count_lifetime"),
-        (F.col("prior_total") + F.col("amount")).alias("total_amount_lifetime"),
+        exact_as_double(total).alias("total_amount_lifetime"),
         F.col("country").alias("last_country"),
         F.col("latitude").alias("last_lat"),
         F.col("longitude").alias("last_lon"),
@@ -90,6 +92,7 @@ def closing_state(history: DataFrame) -> DataFrame:
         F.col("_closing.timestamp_ms").alias("recent_ts"),
         F.col("_closing.amount").alias("recent_amounts"),
         F.col("arrival_ms").alias("last_arrival_ms"),
+        total.alias("exact_total"),
     )
 
 
@@ -106,7 +109,7 @@ def _as_first_rows(state: DataFrame) -> DataFrame:
         "account_id",
         F.lit(None).cast(LONG).alias("seq"),
         F.col("txn_count_lifetime").alias("_payments"),
-        F.col("total_amount_lifetime").alias("amount"),
+        F.col("exact_total").alias("_spent"),
         F.col("last_country").alias("country"),
         F.col("last_lat").alias("latitude"),
         F.col("last_lon").alias("longitude"),

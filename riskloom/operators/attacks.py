@@ -124,8 +124,9 @@ def attack_bursts(
         for attack in mix
     }
     per_burst, per_step = Draws(seed, "anchor_seq"), Draws(seed, "anchor_seq", "attack", "step")
+    of_victims = transactions.join(anchors.select("account_id"), "account_id", "semi")
     rows = (
-        look_up(anchors, _habits(transactions), "account_id", "inner", spread_by="anchor_seq")
+        look_up(anchors, _habits(of_victims), "account_id", "inner", spread_by="anchor_seq")
         .withColumn("attack", per_burst.choice("attack", mix))
         .select("*", F.inline(constant(steps, _STEPS_BY_ATTACK)[F.col("attack")]))
     )
@@ -204,9 +205,10 @@ def _hideouts(cities: DataFrame) -> DataFrame:
 
 def _with_draw(rows: DataFrame, name: str, pool: DataFrame, draws: Draws) -> DataFrame:
     """Add one evenly drawn row of ``pool`` as the struct ``name``; null if the pool is empty."""
-    tickets = with_position(pool, "_ticket", pool.columns)
+    size = pool.count()
+    tickets = with_position(pool, "_ticket", pool.columns, size)
     tickets = tickets.select("_ticket", F.struct(*pool.columns).alias(name))
-    drawn = rows.withColumn("_ticket", draws.index(name, pool.count()))
+    drawn = rows.withColumn("_ticket", draws.index(name, size))
     return drawn.join(tickets, "_ticket", "left").drop("_ticket")
 
 

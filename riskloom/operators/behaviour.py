@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, MINUTE_MS, RuleConfig
-from riskloom.functions.numbers import saturating_subtract
+from riskloom.functions.numbers import exact_as_double, exact_parts, saturating_subtract
 from riskloom.functions.values import identifier_or_null, list_where
 from riskloom.operators import rules
 from riskloom.operators.history import account_timeline, with_history
-from riskloom.operators.timeline import Timeline, count, earliest, latest, total
+from riskloom.operators.timeline import Timeline, Total, count, earliest, latest
 from riskloom.operators.validation import scorable
 from riskloom.workspace import materialize
 
@@ -45,14 +45,17 @@ def personal_amount_outliers(
     """Amounts more than ``deviations`` standard deviations above the account's earlier mean."""
     timeline = account_timeline(transactions)
     amount, earlier = F.col("amount"), F.col("prior_count")
-    payments = timeline.with_earlier(
-        timeline.sliced(scorable(transactions)), origin=earliest(amount), prior_count=count()
-    )
+    payments = timeline.sliced(scorable(transactions))
+    busy = timeline.stored_busy(payments, "amount")
+    start = {"origin": earliest(amount), "prior_count": count()}
+    payments, busy = (rows and timeline.with_earlier(rows, busy, **start) for rows in (payments, busy))
     # Measured from the account's first amount, the sums stay small enough not to cancel out.
     offset = amount - F.coalesce("origin", amount)
-    payments = timeline.with_earlier(payments, linear=total(offset), square=total(offset * offset))
-    mean_offset = F.try_divide("linear", earlier)
-    variance = F.try_divide(F.col("square") - F.col("linear") * mean_offset, earlier - 1)
+    sums = {"linear": Total(exact_parts(offset)), "square": Total(exact_parts(offset * offset))}
+    payments = timeline.with_earlier(payments, busy, **sums)
+    linear, square = (exact_as_double(F.col(name)) for name in sums)
+    mean_offset = F.try_divide(linear, earlier)
+    variance = F.try_divide(square - linear * mean_offset, earlier - 1)
     limit = F.col("origin") + mean_offset + deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))
     return (
         payments.withColumn("amount_limit", limit)

@@ -150,7 +150,7 @@ def changed_verdicts(
     payments = history.payments
     candidate_rules = build_rules(candidate)
     if new_country_is_risky:
-        payments = history.timeline.with_earlier_uses(payments, "country_uses", "country")
+        payments = history.timeline.with_earlier_uses(payments, "country_uses", "country", history.busy)
         is_unusual = (F.col("country_uses") == 0) & (F.col("prior_count") > 0)
         candidate_rules = [
             rule._replace(fires=is_unusual) if rule.name == "HIGH_RISK_COUNTRY" else rule

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RuleConfig
 from riskloom.functions.geo import haversine_km, speed_kmh
-from riskloom.functions.numbers import LONG_MIN, saturating_subtract
+from riskloom.functions.numbers import LONG_MIN, exact_as_double, exact_parts, saturating_subtract
 from riskloom.functions.reuse import reusable
-from riskloom.operators.timeline import SLICE, Running, Timeline, count, latest, total
+from riskloom.operators.timeline import SLICE, Running, Timeline, Total, count, latest
 from riskloom.operators.validation import scorable
+from riskloom.schemas import REQUIRED_FIELDS
 
 EVENT_ORDER = ("timestamp_ms", "seq")
 
@@ -53,18 +54,19 @@ class AccountHistory:
         clocked = transactions.withColumn("_clock", F.greatest("timestamp_ms", F.lit(earliest_clock)))
         self.timeline = Timeline(clocked, "account_id", ["_clock", "timestamp_ms", *ties])
         self.payments = self.timeline.sliced(scorable(clocked))
+        self.busy = self.timeline.stored_busy(self.payments, *REQUIRED_FIELDS)
 
     def with_lifetime(self, payments: DataFrame) -> DataFrame:
         """Add the history columns that no setting affects."""
-        earlier = self.timeline.with_earlier(payments, prior_count=count(), **earlier_payments())
-        return with_mean_and_travel(earlier)
+        earlier = {"prior_count": count(), **earlier_payments(exact_parts(F.col("amount")))}
+        return with_mean_and_travel(self.timeline.with_earlier(payments, self.busy, **earlier))
 
     def with_recent(self, payments: DataFrame, config: RuleConfig) -> DataFrame:
         """Add, or replace, ``recent_count`` and ``micro_count``."""
         limit = config.recent_limit
         if self.timeline.is_cut:
             entry = F.struct("_clock", "amount")
-            payments = self.timeline.with_spillover(payments, "_spillover", entry, limit)
+            payments = self.timeline.with_spillover(payments, "_spillover", entry, limit, self.busy)
         counts = {
             "recent_count": self._count_recent(limit, config.velocity_window_ms, float("inf")),
             "micro_count": self._count_recent(limit, config.micro_window_ms, config.micro_amount),
@@ -91,10 +93,10 @@ class AccountHistory:
         return in_slice + F.coalesce(F.array_size(spilled), F.lit(0))
 
 
-def earlier_payments() -> dict[str, Running]:
+def earlier_payments(spent: Column) -> dict[str, Running | Total]:
     """The running aggregates that :func:`with_mean_and_travel` needs, besides ``prior_count``."""
     return {
-        "prior_total": total(F.col("amount")),
+        "prior_total": Total(spent),
         "prev_country": latest(F.col("country")),
         "prev_lat": latest(F.col("latitude")),
         "prev_lon": latest(F.col("longitude")),
@@ -111,7 +113,7 @@ def with_mean_and_travel(payments: DataFrame) -> DataFrame:
 @reusable
 def _mean_and_journey() -> dict[str, Column]:
     return {
-        "prior_avg": F.coalesce(F.try_divide("prior_total", "prior_count"), "amount"),
+        "prior_avg": F.coalesce(F.try_divide(exact_as_double(F.col("prior_total")), "prior_count"), "amount"),
         "gap_ms": saturating_subtract(F.col("timestamp_ms"), F.col("prev_timestamp")),
         "distance_km": haversine_km(*map(F.col, ("prev_lat", "prev_lon", "latitude", "longitude"))),
     }

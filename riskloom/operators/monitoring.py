@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import ALLOWED_LATENESS_MS, DEFAULT_RULES, MINUTE_MS, SECOND_MS, RuleConfig
 from riskloom.functions.numbers import saturating_subtract
 from riskloom.functions.times import utc_date, window_start
-from riskloom.functions.values import header_value, payload_bytes
+from riskloom.functions.values import constant, header_value, payload_bytes
 from riskloom.operators.decode import accepted, decode_messages, is_accepted, payload_entries
 from riskloom.operators.records import from_feed
 from riskloom.operators.scoring import ARRIVAL_INPUTS, score_by_arrival
@@ -119,6 +119,34 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def day_ends(messages: DataFrame) -> DataFrame:
+    """Each ``arrival_day`` with its ``last_seq``: the greatest that arrived on or before it."""
+    days = messages.groupBy(utc_date(F.col("arrival_ms")).alias("arrival_day")).agg(F.max("seq").alias("seq"))
+    return days.select("arrival_day", F.max("seq").over(Window.orderBy("arrival_day")).alias("last_seq"))
+
+
+def daily_positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """The scorer's position, counts and lag in each partition when it had read up to each day's end.
+
+    ``commits`` are those of a job that ends a batch at each of the :func:`day_ends`.
+    """
+    days = day_ends(messages).collect()
+    ends = messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end_offset"))
+    listed = [{"arrival_day": str(day), "last_seq": last_seq} for day, last_seq in days]
+    moments = ends.select("*", F.inline(constant(listed, "array<struct<arrival_day: date, last_seq: bigint>>")))
+    # A retried batch commits again. At the same seq, commits sort before the end of a day.
+    events = commits.drop("committed_ms").distinct().unionByName(moments, allowMissingColumns=True)
+    so_far = Window.partitionBy("partition_id").orderBy("last_seq", "arrival_day")
+    position = F.max("committed_offset").over(so_far)
+    return events.select(
+        "arrival_day",
+        "partition_id",
+        position.alias("committed_offset"),
+        *(F.sum(count).over(so_far).alias(count) for count in ("scored", "quarantined")),
+        (F.col("end_offset") - position).alias("lag_messages"),
+    ).where(F.col("arrival_day").isNotNull())
+
+
 def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each group's lag at each of its commits.
 

@@ -16,9 +16,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from riskloom.operators.skew import MAX_SPLITS, sample_keys, with_range_number
-from riskloom.schemas import pick
+from riskloom.schemas import EXACT_TOTAL, pick
 from riskloom.workspace import materialize
 
 SLICE = "_slice"
@@ -31,12 +32,22 @@ class Running(NamedTuple):
     over_window: Callable[[Column], Column]
     of_slice: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
-    if_empty: float | None = None
+    if_empty: int | None = None
 
 
-def total(value: Column) -> Running:
-    """The sum of a double, 0 over no rows."""
-    return Running(value, F.sum, lambda part, _: F.sum(part), _add_known, 0.0)
+class Total(NamedTuple):
+    """The sum of ``parts``, an ``EXACT_TOTAL``. A sum of plain doubles would depend on the cuts."""
+
+    parts: Column
+
+    def by_part(self, name: str) -> dict[str, Running]:
+        def running(part: StructField) -> Running:
+            def add(carried: Column, own: Column) -> Column:
+                return _add_known(carried.cast(part.dataType), own.cast(part.dataType))
+
+            return total_count(self.parts[part.name])._replace(combine=add)
+
+        return {f"_{name}_{part.name}": running(part) for part in EXACT_TOTAL}
 
 
 def count(condition: Column | None = None) -> Running:
@@ -46,7 +57,7 @@ def count(condition: Column | None = None) -> Running:
 
 def total_count(value: Column) -> Running:
     """The sum of a whole number, 0 over no rows."""
-    return total(value)._replace(if_empty=0)
+    return Running(value, F.sum, lambda part, _: F.sum(part), _add_known, 0)
 
 
 def maximum(value: Column) -> Running:
@@ -118,6 +129,14 @@ class Timeline:
         """The rows of the keys that are cut."""
         return rows.where(self._is_busy)
 
+    def stored_busy(self, rows: DataFrame, *columns: str) -> DataFrame | None:
+        """Store :meth:`busy` rows with these ``columns``; None if no key is cut.
+
+        Given as ``busy`` to the methods below, they spare each of them a pass over all rows.
+        """
+        needed = dict.fromkeys([*self.partition, *self.order, *columns])
+        return materialize(self.busy(rows).select(*needed)) if self.is_cut else None
+
     def join_per_slice(self, rows: DataFrame, per_slice: DataFrame, *also_on: str) -> DataFrame:
         """Left-join a table with one row per slice of a busy key, leaving ``rows`` where they are.
 
@@ -125,21 +144,28 @@ class Timeline:
         """
         return rows.join(F.broadcast(per_slice), [*self.partition, *also_on], "left")
 
-    def with_earlier(self, rows: DataFrame, /, **aggregates: Running) -> DataFrame:
+    def with_earlier(
+        self, rows: DataFrame, busy: DataFrame | None = None, /, **wanted: Running | Total
+    ) -> DataFrame:
         """Add each aggregate, taken over all earlier rows of the row's key."""
+        totals = {name: each.by_part(name) for name, each in wanted.items() if isinstance(each, Total)}
+        parts = {part: each for of_total in totals.values() for part, each in of_total.items()}
+        aggregates = {name: each for name, each in wanted.items() if name not in totals} | parts
         before = self.window.rowsBetween(Window.unboundedPreceding, -1)
         results = {name: F.col(name) for name in aggregates}
         extended = rows.withColumns(
             {name: each.over_window(each.value).over(before) for name, each in aggregates.items()}
         )
         if self.is_cut:
-            extended = self.join_per_slice(extended, self._carried(rows, aggregates))
+            extended = self.join_per_slice(extended, self._carried(busy or rows, aggregates))
             for name, each in aggregates.items():
                 results[name] = each.combine(F.col("_carried")[name], results[name])
         for name, each in aggregates.items():
             if each.if_empty is not None:
                 results[name] = F.coalesce(results[name], F.lit(each.if_empty))
-        return extended.withColumns(results).drop("_carried")
+        for name, of_total in totals.items():
+            results[name] = F.struct(*map(results.pop, of_total)).cast(EXACT_TOTAL)
+        return extended.withColumns(results).drop("_carried", *parts)
 
     def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the first ``value`` that is not null among the later rows of the row's key."""
@@ -163,14 +189,16 @@ class Timeline:
             .drop("_carried")
         )
 
-    def with_spillover(self, rows: DataFrame, name: str, value: Column, reach: int) -> DataFrame:
+    def with_spillover(
+        self, rows: DataFrame, name: str, value: Column, reach: int, busy: DataFrame | None = None
+    ) -> DataFrame:
         """Add ``value`` of those of the ``reach`` preceding rows that lie in earlier slices.
 
         The list is newest first. It is null or empty once a row is ``reach`` rows into its slice.
         """
         tail = F.sort_array(F.collect_list(F.struct("_age", "_value")))["_value"]
         tails = (
-            self.busy(rows)
+            self.busy(busy or rows)
             .withColumns({"_value": value, "_age": F.row_number().over(self._backwards)})
             .where(F.col("_age") <= reach)
             .groupBy(*self.partition)
@@ -190,7 +218,9 @@ class Timeline:
             .drop("_room", "_in_reach")
         )
 
-    def with_earlier_uses(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+    def with_earlier_uses(
+        self, rows: DataFrame, name: str, column: str, busy: DataFrame | None = None
+    ) -> DataFrame:
         """Add how many earlier rows of the key have this row's ``column`` value; null for null."""
         # Sorted by the column rather than partitioned by it, so that the timeline's shuffle serves.
         together = Window.partitionBy(*self.partition)
@@ -202,7 +232,7 @@ class Timeline:
         slices = Window.partitionBy(self.key, column).orderBy(SLICE)
         # This has no bound of its own. Stored, its size is known, and Spark broadcasts it if it is small.
         carried = materialize(
-            self.busy(rows)
+            self.busy(busy or rows)
             .groupBy(*self.partition, column)
             .agg(F.count("*").alias("_carried"))
             .withColumn("_carried", F.sum("_carried").over(slices) - F.col("_carried"))
@@ -254,8 +284,8 @@ class Timeline:
         return summaries.select(*self.partition, F.struct(*running).alias("_carried"))
 
 
-def with_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 0 in the given order, without sorting them in one task."""
+def with_position(rows: DataFrame, name: str, order: Sequence[str], total: int | None = None) -> DataFrame:
+    """Number all rows, ``total`` if that is known, from 0 in order, without sorting them in one task."""
     keyed = rows.withColumn("_all", F.lit(0))
-    timeline = Timeline(keyed, "_all", order)
+    timeline = Timeline(keyed, "_all", order, total)
     return timeline.with_earlier(timeline.sliced(keyed), **{name: count()}).drop("_all", SLICE)

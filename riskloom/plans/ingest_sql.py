@@ -20,9 +20,10 @@ SELECT letter_id, msg_key, CASE WHEN ok THEN l.transaction_id END AS transaction
        CASE WHEN NOT ok THEN 'unreadable'
             WHEN coalesce(l.transaction_id, '') = '' THEN 'no_id'
             WHEN l.transaction_id IN (SELECT transaction_id FROM accepted) THEN 'delivered'
-            WHEN letter_id > min(letter_id) OVER (PARTITION BY ok, l.transaction_id) THEN 'duplicate'
+            WHEN NOT fits THEN 'too_large'
+            WHEN letter_id > min(letter_id) OVER (PARTITION BY ok, fits, l.transaction_id) THEN 'duplicate'
             ELSE 'replayed' END AS outcome
-FROM letters l"""
+FROM (SELECT *, strlen(payload) <= 1000000 AS fits FROM letters) l"""
 
 CONTRACT_VIOLATIONS = f"""
 SELECT seq, field_name, CASE

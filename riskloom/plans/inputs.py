@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.jobs.account_state import export_account_state
 from riskloom.operators.decode import decode_messages
 from riskloom.operators.scoring import score_by_event_time
-from riskloom.sources.tables import read_on_all_cores, read_table
+from riskloom.sources.tables import on_all_cores, read_table
+from riskloom.sources.topics import MessageLog
 from riskloom.workspace import scratch_folder
 
 
@@ -34,9 +35,14 @@ def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_messages")
 
 
+def raw_topic(spark: SparkSession, data_dir: str) -> MessageLog:
+    """The raw topic. Its stored messages stay where they are; new ones go to a scratch folder."""
+    return MessageLog(spark, scratch_folder(spark, "raw-topic"), history=f"{data_dir}/raw_messages.parquet")
+
+
 def messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the raw topic, laid out so that all cores share in parsing them."""
-    return read_on_all_cores(spark, data_dir, "raw_messages", "seq")
+    return on_all_cores(raw_messages(spark, data_dir), "seq")
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

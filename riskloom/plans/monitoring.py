@@ -2,19 +2,51 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.jobs.deployment_check import check_deployment
+from riskloom.jobs.deployment_check import Deployment
 from riskloom.operators import monitoring, sketches
-from riskloom.plans.inputs import decoded_messages, messages_to_decode, raw_messages
+from riskloom.plans.inputs import decoded_messages, messages_to_decode, raw_messages, raw_topic
+from riskloom.sources.offsets import GroupOffsets
 from riskloom.sources.tables import read_table
+from riskloom.streaming.batches import StreamRun, running
+from riskloom.streaming.ordered import in_order
+from riskloom.streaming.scorer import LiveScorer
+from riskloom.streaming.scoring_job import Outputs, start_scoring_job
+from riskloom.workspace import scratch_folder
 
 
 def end_to_end_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage counts, the scorer's lag, and whether a known fraud comes out as an alert."""
-    dead_letters = read_table(spark, data_dir, "dead_letters")
-    commits = read_table(spark, data_dir, "consumer_offsets")
-    return check_deployment(raw_messages(spark, data_dir), dead_letters, commits)
+    raw, folder = raw_topic(spark, data_dir), scratch_folder(spark, "deployment")
+    outputs, run = Outputs.in_folder(spark, folder), StreamRun(f"{folder}/checkpoint", until_caught_up=True)
+    logged_offsets = GroupOffsets(spark, f"{data_dir}/consumer_offsets.parquet")
+    deployment = Deployment(raw, outputs.enriched, outputs.alerts, outputs.quarantine, logged_offsets)
+    probe = deployment.send_probe()
+    start_scoring_job(in_order(raw), outputs, LiveScorer(spark, run)).awaitTermination()
+    return deployment.checks(probe, read_table(spark, data_dir, "dead_letters"))
+
+
+def detect_scorer_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a check from outside sees of the main job while it runs, once stopped, and once resumed."""
+    raw, folder = raw_topic(spark, data_dir), scratch_folder(spark, "deployment")
+    outputs, run = Outputs.in_folder(spark, folder), StreamRun(f"{folder}/checkpoint")
+    deployment = Deployment(raw, outputs.enriched, outputs.alerts, outputs.quarantine, outputs.offsets)
+    seen = {}
+    with running(start_scoring_job(in_order(raw), outputs, LiveScorer(spark, run))) as job:
+        job.processAllAvailable()
+        probe = deployment.send_probe()
+        job.processAllAvailable()
+        seen["running"] = deployment.totals(probe)
+    probe = deployment.send_probe()
+    seen["stopped"] = deployment.totals(probe)
+    with running(start_scoring_job(in_order(raw), outputs, LiveScorer(spark, run))) as job:
+        job.processAllAvailable()
+        seen["resumed"] = deployment.totals(probe)
+    return reduce(DataFrame.union, (row.select(F.lit(phase).alias("phase"), "*") for phase, row in seen.items()))
 
 
 def daily_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,13 @@ SELECT * FROM checks
 UNION ALL SELECT 'overall', (status = 'FAIL')::BIGINT, status FROM checks
           WHERE check_name = 'consumer_lag'"""
 
+OUTAGE_TOTALS = f"""{WITH_SCORED_MESSAGES}
+SELECT phase, (SELECT count(*) FROM decoded) + sent AS raw, (SELECT count(*) FROM scored) + read AS enriched,
+       (SELECT count(*) FROM scored WHERE fraud_detected) + read AS alerts,
+       (SELECT count(*) FROM decoded WHERE NOT ok) AS quarantined, (sent - read)::BIGINT AS unread,
+       (sent = read)::BIGINT AS probe_alerts, CASE WHEN sent = read THEN 'PASS' ELSE 'WARN' END AS status
+FROM (VALUES ('running', 1, 1), ('stopped', 2, 1), ('resumed', 2, 2)) probes(phase, sent, read)"""
+
 DAILY_STAGE_COUNTS = f"""{WITH_SCORED_MESSAGES},
 passages AS (
     SELECT {ARRIVAL_DAY} AS arrival_day, stage, count(*) AS n FROM (

@@ -58,7 +58,7 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live scorer knows of each account after the stored payments, saved and read back."""
-    return saved_account_state(spark, data_dir).drop("last_arrival_ms")
+    return saved_account_state(spark, data_dir).drop("last_arrival_ms", "exact_total")
 
 
 def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,30 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DAY_MS
 from riskloom.jobs import reconciliation
+from riskloom.jobs.handover import take_over
 from riskloom.jobs.publishing import publish_payments
-from riskloom.operators.monitoring import DEAD_LETTER_STAGE, stage_counts
+from riskloom.jobs.score_tables import rebuild_score_table
+from riskloom.operators.monitoring import DEAD_LETTER_STAGE, daily_positions, stage_counts
 from riskloom.operators.scoring import ARRIVAL_INPUTS, SCORE_COLUMNS
 from riskloom.operators.skew import busy_keys
-from riskloom.plans.inputs import model_feedback, raw_messages, saved_account_state, transactions
-from riskloom.schemas import BOOLEAN, INT, SCORE, TRANSACTION, pick, record
-from riskloom.sources.replay import Replay, play, rows_per_load
-from riskloom.sources.tables import read_table, stream_table
+from riskloom.plans.inputs import raw_topic, saved_account_state, transactions
+from riskloom.schemas import BOOLEAN, FEEDBACK, INT, SCORE, TRANSACTION, pick, record
+from riskloom.sources.catalog import CatalogTable
+from riskloom.sources.tables import read_table, stream_files, stream_table
 from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, MessageLog
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
 from riskloom.streaming.batches import BatchHandler, StreamRun
 from riskloom.streaming.feedback_join import join_feedback, start_storing_pairs
+from riskloom.streaming.ordered import OrderedFiles, in_order
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_scoring_job
 from riskloom.streaming.views import AlertLedger, CardBlockList, CountryDashboard
 from riskloom.workspace import scratch_folder
 
+# Plans keep their files only until the application ends, so they stay out of real databases.
+SCRATCH_LIVE_TABLE = "riskloom_scratch.live_scores"
+
 _EXPIRY_SCORES = record(
     pick(TRANSACTION, ["seq", "account_id"]),
     record(after_expiry=BOOLEAN, recent_count=INT),
@@ -36,16 +43,14 @@ _EXPIRY_SCORES = record(
 
 def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table that the main job builds from the raw topic."""
-    folder = scratch_folder(spark, "scoring-job")
-    return _run_scoring_job(spark, Replay(raw_messages(spark, data_dir)), folder)
+    return _run_scoring_job(in_order(raw_topic(spark, data_dir)), *_catch_up(spark, "scoring-job"))
 
 
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table of a job that is stopped part way and resumed from its checkpoint."""
-    folder = scratch_folder(spark, "restarted-job")
-    replay = Replay(raw_messages(spark, data_dir))
-    before = _run_scoring_job(spark, replay, folder, loads=(replay.loads_left + 1) // 2)
-    after = _run_scoring_job(spark, replay, folder)
+    raw, place = raw_topic(spark, data_dir), _catch_up(spark, "restarted-job")
+    before = _run_scoring_job(replace(in_order(raw), last_seq=_middle_seq(raw)), *place)
+    after = _run_scoring_job(in_order(raw), *place)
     first_run = before.select("seq", F.lit(1).alias("run_no"))
     return (
         after.join(first_run, "seq", "left")
@@ -56,12 +61,30 @@ def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the raw topic from a job that starts with the archive's account state."""
-    folder = scratch_folder(spark, "warm-job")
     state = saved_account_state(spark, data_dir)
-    scores = _run_scoring_job(spark, Replay(raw_messages(spark, data_dir)), folder, state=state)
+    scores = _run_scoring_job(in_order(raw_topic(spark, data_dir)), *_catch_up(spark, "warm-job"), state)
     return scores.select("seq", "account_id", *SCORE_COLUMNS)
 
 
+def backfill_then_go_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score table: backfilled from the archive and half the raw topic, then fed by the main job."""
+    raw, (folder, run) = raw_topic(spark, data_dir), _catch_up(spark, "go-live")
+    table = CatalogTable(spark, SCRATCH_LIVE_TABLE)
+    outputs, scorer = replace(Outputs.in_folder(spark, folder), scores=table), LiveScorer(spark, run)
+    archive = transactions(spark, data_dir)
+    rebuild_score_table(archive, raw, table, outputs.quarantine, folder, cutover=_middle_seq(raw))
+    unscored = in_order(raw).where(take_over(table, raw.identity(), scorer))
+    start_scoring_job(unscored, outputs, scorer).awaitTermination()
+    return table.read().select("origin", "seq", "transaction_id", "account_id", *SCORE_COLUMNS)
+
+
+def commit_scorer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The read positions that the main job had committed at the end of each day's messages."""
+    raw, (folder, run) = raw_topic(spark, data_dir), _catch_up(spark, "committing-job")
+    _run_scoring_job(replace(in_order(raw), daily=True), folder, run)
+    return daily_positions(raw.read(), Outputs.in_folder(spark, folder).offsets.read())
+
+
 def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the outbox ends up when it is published and the main job reads that very topic.
 
@@ -72,8 +95,7 @@ def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     dead_letters = MessageLog(spark, f"{folder}/{DEAD_LETTER_TOPIC}", partitions=1)
     publish_payments(read_table(spark, data_dir, "outbox"), raw, dead_letters)
     outputs = Outputs.in_folder(spark, folder)
-    messages = raw.read_stream(rows_per_load(spark))
-    start_scoring_job(messages, outputs, LiveScorer(spark, run)).awaitTermination()
+    start_scoring_job(in_order(raw), outputs, LiveScorer(spark, run)).awaitTermination()
     ends = {
         "scored": outputs.scores.read(),
         "quarantined": outputs.quarantine.read(),
@@ -84,8 +106,8 @@ def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and unexpected records in the main job's feeds, measured against its table."""
-    folder = scratch_folder(spark, "reconciled-job")
-    scores = _run_scoring_job(spark, Replay(raw_messages(spark, data_dir)), folder)
+    folder, run = _catch_up(spark, "reconciled-job")
+    scores = _run_scoring_job(in_order(raw_topic(spark, data_dir)), folder, run)
     outputs = Outputs.in_folder(spark, folder)
     return reconciliation.reconcile_feeds(scores, outputs.enriched, outputs.alerts)
 
@@ -140,29 +162,24 @@ def merchant_probing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedback_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment with the reviews and chargebacks that follow it within 30 days."""
-    folder = scratch_folder(spark, "feedback-join")
-    paid = transactions(spark, data_dir).select("seq", "arrival_ms", "transaction_id", "account_id")
-    payments = Replay(paid, "arrival_ms")
-    reports = Replay(model_feedback(spark, data_dir).drop("note"), F.unix_millis("reported_at"))
-    busy_ids = busy_keys(paid, "transaction_id", "seq")
-    joined = join_feedback(payments.stream(), reports.stream(), disorder_ms=0, busy_ids=busy_ids)
-    pairs = start_storing_pairs(joined, f"{folder}/pairs", StreamRun(f"{folder}/checkpoint"))
-    play(pairs.query, payments, reports)
-    return pairs.read()
+    """Each payment with the reviews and chargebacks that follow it within 30 days.
+
+    A micro-batch takes all files that are there, so stored rows may be in any order.
+    """
+    payments = stream_files(spark, [f"{data_dir}/transactions.parquet"], TRANSACTION)
+    reports = stream_files(spark, [f"{data_dir}/model_feedback.parquet"], FEEDBACK)
+    busy_ids = busy_keys(transactions(spark, data_dir), "transaction_id", "seq")
+    joined = join_feedback(payments, reports, disorder_ms=DAY_MS, busy_ids=busy_ids)
+    return start_storing_pairs(joined, *_catch_up(spark, "feedback-join")).final()
 
 
 def _run_scoring_job(
-    spark: SparkSession,
-    replay: Replay,
-    folder: str,
-    loads: int | None = None,
-    state: DataFrame | None = None,
+    messages: OrderedFiles, folder: str, run: StreamRun, state: DataFrame | None = None
 ) -> DataFrame:
-    """One run of the main job, which knows of earlier runs only what they left in ``folder``."""
-    outputs = Outputs.in_folder(spark, folder)
-    scorer = LiveScorer(spark, StreamRun(f"{folder}/checkpoint"), initial_state=state)
-    play(start_scoring_job(replay.stream(), outputs, scorer), replay, loads=loads)
+    """One run of the main job, which knows of earlier runs only by their files."""
+    outputs = Outputs.in_folder(messages.spark, folder)
+    scorer = LiveScorer(messages.spark, run, initial_state=state)
+    start_scoring_job(messages, outputs, scorer).awaitTermination()
     return outputs.scores.read()
 
 
@@ -173,9 +190,14 @@ def _score_transactions(
     columns: Sequence[str],
     idle_ms: int | None = None,
 ) -> None:
-    replay = Replay(transactions(spark, data_dir).select(*columns))
-    scorer = LiveScorer(spark, StreamRun(scratch_folder(spark, "checkpoint")), idle_ms=idle_ms)
-    play(scorer.start(replay.stream(), consume), replay)
+    payments = OrderedFiles(spark, [f"{data_dir}/transactions.parquet"], pick(TRANSACTION, columns))
+    _, run = _catch_up(spark, "scored-payments")
+    LiveScorer(spark, run, idle_ms=idle_ms).start(payments, consume).awaitTermination()
+
+
+def _middle_seq(raw: MessageLog) -> int:
+    first, last = raw.read().agg(F.min("seq"), F.max("seq")).first()
+    return 0 if first is None else (first + last) // 2
 
 
 def _catch_up(spark: SparkSession, label: str) -> tuple[str, StreamRun]:

@@ -2,6 +2,7 @@
 
 from riskloom.plans.inputs_sql import (
     ACCEPTED,
+    ARRIVAL_DAY,
     IS_SCORABLE,
     RULES,
     SCORABLE,
@@ -22,6 +23,27 @@ WARM_START_SCORES = f"""
 WITH RECURSIVE {ARCHIVE_AND_TOPIC}, {history_by_arrival("combined", "origin, seq")}, {RULES}
 SELECT seq, account_id, {SCORE_FIELDS} FROM scored WHERE origin = 'topic'"""
 
+SCORES_ACROSS_CUTOVER = f"""
+WITH RECURSIVE {ARCHIVE_AND_TOPIC},
+staged AS (
+    SELECT *, origin = 'topic' AND 2 * seq::HUGEINT > (SELECT min(seq)::HUGEINT + max(seq) FROM raw_messages)
+        AS is_live
+    FROM combined),
+{history_by_arrival("staged", "is_live, CASE WHEN NOT is_live THEN timestamp_ms END, origin, seq")}, {RULES}
+SELECT origin, seq, coalesce(transaction_id, '') AS transaction_id, account_id, {SCORE_FIELDS}
+FROM scored"""
+
+DAILY_SCORER_POSITIONS = f"""WITH {ACCEPTED},
+days AS (
+    SELECT {ARRIVAL_DAY} AS arrival_day, max(max(seq)) OVER (ORDER BY arrival_day) AS last_seq
+    FROM raw_messages GROUP BY arrival_day)
+SELECT arrival_day, partition_id,
+       coalesce(max(msg_offset + 1) FILTER (seq <= last_seq), min(msg_offset)) AS committed_offset,
+       count(*) FILTER (seq <= last_seq AND ok) AS scored,
+       count(*) FILTER (seq <= last_seq AND NOT ok) AS quarantined,
+       max(msg_offset) + 1 - committed_offset AS lag_messages
+FROM days, decoded GROUP BY arrival_day, partition_id"""
+
 OUTBOX_FATES = f"""
 WITH fates AS (
     SELECT CASE WHEN strlen(to_json(flat)::VARCHAR) > 1000000 THEN 'dead_letter'

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from riskloom.jobs import account_state, master_data, score_tables
 from riskloom.operators.records import conform
 from riskloom.operators.scoring import SCORE_COLUMNS, score_by_arrival
-from riskloom.plans.inputs import messages_to_decode, model_feedback, scored_transactions, transactions
+from riskloom.plans.inputs import model_feedback, raw_topic, scored_transactions, transactions
 from riskloom.schemas import SCORE_TABLE
 from riskloom.sources.catalog import CatalogTable
-from riskloom.sources.replay import stage_in_order
+from riskloom.sources.loads import stage_in_order
 from riskloom.sources.tables import read_table
 from riskloom.sources.topics import JsonLines
 from riskloom.workspace import scratch_folder
@@ -25,7 +25,7 @@ def rebuild_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warehouse")
     rebuilt = score_tables.rebuild_score_table(
         transactions(spark, data_dir),
-        messages_to_decode(spark, data_dir),
+        raw_topic(spark, data_dir),
         CatalogTable(spark, SCRATCH_SCORE_TABLE),
         JsonLines(spark, f"{folder}/quarantine"),
         warehouse=folder,
@@ -66,7 +66,7 @@ def expire_idle_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved account state, after clearing all but the totals of accounts idle for a day."""
     state = account_state.export_account_state(transactions(spark, data_dir), scratch_folder(spark, "state"))
     account_state.expire_idle_accounts(state)
-    return state.read()
+    return state.read().drop("exact_total")
 
 
 def refresh_account_registry(spark: SparkSession, data_dir: str) -> DataFrame:

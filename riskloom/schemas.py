@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -127,6 +128,9 @@ VERSIONED_ALERT = record(
     record(seq=LONG), PAYMENT, _VERDICT, detection_timestamp=LONG, detection_version=TEXT
 )
 
+# A sum of doubles that does not depend on their order: whole multiples of two large units, and the rest.
+EXACT_TOTAL = record(huge=DOUBLE, coarse=DOUBLE, fine=DecimalType(37, 17))
+
 # What the live scorer remembers of an account. The two lists are parallel, oldest entry first.
 ACCOUNT_STATE = record(
     account_id=TEXT,
@@ -139,6 +143,7 @@ ACCOUNT_STATE = record(
     recent_ts=ArrayType(LONG),
     recent_amounts=ArrayType(DOUBLE),
     last_arrival_ms=LONG,
+    exact_total=EXACT_TOTAL,
 )
 
 HEADERS = ArrayType(record(key=TEXT, value=TEXT))

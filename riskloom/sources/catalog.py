@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.schemas import SCORE_TABLE
+from riskloom.schemas import SCORE_TABLE, TEXT, record
 from riskloom.sources.versioned import Batch
 
+# A payment comes from the archive or from a topic, and each has its own `seq`.
+CATALOG_SCORES = record(record(origin=TEXT), SCORE_TABLE)
+FROM_ARCHIVE, FROM_TOPIC = "archive", "topic"
+
+# The column that names the micro-batch that stored a row. It is empty for rows stored by other jobs.
+LOAD_ID = "load_id"
+
 # Snappy Parquet for each provider; Iceberg also keeps full column statistics for file skipping.
 TABLE_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -46,15 +53,16 @@ class CatalogTable:
         self._spark = spark
         self.name = name
         self.provider = provider
+        self._last_new_batches: dict[str, int] = {}
 
     def create(
         self,
-        schema: StructType = SCORE_TABLE,
+        schema: StructType = CATALOG_SCORES,
         location: str | None = None,
         database_location: str | None = None,
         replace: bool = False,
     ) -> CatalogTable:
-        """Create the database and the table if they are missing.
+        """Create the database, and the table with ``schema`` and ``LOAD_ID``, if they are missing.
 
         An existing table keeps its rows unless ``replace`` is set, so a restart loses nothing.
         """
@@ -62,17 +70,23 @@ class CatalogTable:
         if replace:
             self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
         if not self._spark.catalog.tableExists(self.name):
-            options = TABLE_OPTIONS.get(self.provider, {})
-            self._spark.catalog.createTable(self.name, location, self.provider, schema, **options)
+            columns, options = record(schema, **{LOAD_ID: TEXT}), TABLE_OPTIONS.get(self.provider, {})
+            self._spark.catalog.createTable(self.name, location, self.provider, columns, **options)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. Of a micro-batch, only those whose ``seq`` an earlier attempt did not store."""
-        stored = self.read()
-        if batch is not None:
-            first, last = rows.agg(F.min("seq"), F.max("seq")).first()
-            rows = rows.join(stored.where(F.col("seq").between(first, last)), "seq", "left_anti")
-        rows.select(*stored.columns).write.insertInto(self.name)
+        """Add rows. Of a micro-batch, only those that an earlier attempt at that batch did not store.
+
+        Retries come first in a run. So once a batch has proved new, the table is not searched again.
+        """
+        stored, load = self.read(), "{}/{}".format(*batch) if batch else ""
+        if batch and batch.number <= self._last_new_batches.get(batch.stream_id, batch.number):
+            earlier = stored.where(F.col(LOAD_ID) == load)
+            if not earlier.isEmpty():
+                rows, batch = rows.join(earlier, "seq", "left_anti"), None
+        if batch:
+            self._last_new_batches[batch.stream_id] = batch.number
+        rows.withColumn(LOAD_ID, F.lit(load)).select(*stored.columns).write.insertInto(self.name)
         # A stream writes in a session of its own, so this one still holds the old file listing.
         self._spark.catalog.refreshTable(self.name)
 
@@ -81,6 +95,15 @@ class CatalogTable:
         self._spark.catalog.refreshTable(self.name)
         return self._spark.read.options(**options).table(self.name)
 
+    def note(self, key: str) -> str | None:
+        """A property of the table."""
+        listed = self._spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.name})
+        return dict(listed.collect()).get(key)
+
+    def set_note(self, key: str, value: str) -> None:
+        statement = "ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES (:key = :value)"
+        self._spark.sql(statement, {"name": self.name, "key": key, "value": value})
+
     def _create_database(self, location: str | None) -> None:
         database = self.name.rpartition(".")[0]
         if database:

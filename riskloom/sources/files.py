@@ -44,9 +44,9 @@ class SharedPath:
         return self._fs.getContentSummary(self._path).getLength()
 
     def file_sizes(self, suffix: str) -> list[int]:
-        """Sizes in bytes of the folder's files whose names end in ``suffix``."""
-        entries = self._fs.listStatus(self._path)
-        return [entry.getLen() for entry in entries if entry.getPath().getName().endswith(suffix)]
+        """Sizes in bytes of the folder's files, and its subfolders', whose names end in ``suffix``."""
+        pattern = self / f"{{*{suffix},*/*{suffix}}}"
+        return [entry.getLen() for entry in self._fs.globStatus(pattern._path)]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,27 +34,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_on_all_cores(spark: SparkSession, data_dir: str, name: str, spread_by: str) -> DataFrame:
-    """An input table for costly work per row.
+def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Rows of Parquet files, laid out for costly work per row.
 
-    A Parquet row group is read by one task, so a table that may have too few of them to occupy half
-    of the cores is repartitioned. A larger one is not shuffled.
+    A row group is read by one task, so files that may have too few of them to occupy half of the cores
+    are repartitioned. More or larger ones are not shuffled.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    row_groups = SharedPath(spark, f"{data_dir}/{name}.parquet").total_bytes() / ROW_GROUP_BYTES
-    return rows.repartition(cores, spread_by) if row_groups < cores / 2 else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (SharedPath(spark, unquote(file)).total_bytes() for file in files[:cores])
+    row_groups = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
+    return rows.repartition(cores, spread_by) if 0 < row_groups < cores / 2 else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, in no particular row order.
 
-    Use :class:`riskloom.sources.replay.Replay` where order matters.
+    Use :class:`riskloom.streaming.ordered.OrderedFiles` where order matters.
     """
     batch_bytes = ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
+    return stream_files(spark, [f"{data_dir}/{name}.parquet"], SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+
+
+def stream_files(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, *extras: str, **options: int
+) -> DataFrame:
+    """The Parquet files at or under ``paths`` as a stream, with any ``extras`` of their metadata."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     # A file stream wants a folder or a pattern; the braces make a pattern of a single file's name.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    patterns = ("{}{}{{{}}}".format(*path.rstrip("/").rpartition("/")) for path in paths)
+    return reduce(DataFrame.union, (reader.parquet(pattern).select("*", *extras) for pattern in patterns))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -6,14 +6,21 @@ least once. An address is ``kafka://host:port[,host:port]/topic`` or the path of
 
 from __future__ import annotations
 
-from typing import Protocol
+import json
+import uuid
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import clock_ms
 from riskloom.schemas import DEAD_LETTER, HEADERS, LONG, MESSAGE, record
 from riskloom.sources.files import SharedPath
+from riskloom.sources.tables import stream_files
+from riskloom.workspace import cached
 
 RAW_TOPIC = "raw-transactions"
 ENRICHED_TOPIC = "enriched-transactions"
@@ -38,6 +45,7 @@ KAFKA_PRODUCER_OPTIONS = {
 _STORED_MESSAGE_BYTES = 128
 
 _PARTITION_BITS = 16
+_END_FILE = "_end.json"
 
 
 class Topic(Protocol):
@@ -89,47 +97,106 @@ class JsonLines:
         return self._spark.read.text(self._path).toDF("payload")
 
 
+class _End(NamedTuple):
+    """Where a folder topic goes on: its next ``seq``, and the next offset of each partition."""
+
+    identity: str
+    seq: int
+    offsets: list[tuple[int, int]]
+
+
 class MessageLog:
-    """A folder of Parquet files with the ``MESSAGE`` schema, for one publisher at a time."""
+    """A folder of Parquet files with the ``MESSAGE`` schema, for one publisher at a time.
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = RAW_TOPIC_PARTITIONS):
-        self._spark = spark
+    The topic begins with the messages of the table ``history``, if any, which is read where it lies.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partitions: int = RAW_TOPIC_PARTITIONS, history: str | None = None
+    ):
+        self.spark = spark
+        self.paths = [history, path] if history else [path]
         self._path = SharedPath(spark, path)
         self._partitions = partitions
 
+    def create(self) -> MessageLog:
+        self._path.make_folder()
+        return self
+
+    def identity(self) -> str:
+        """A name that no other topic has, not even one that is made anew in the same place."""
+        return self._end().identity
+
     def publish(self, messages: DataFrame) -> None:
-        """Append messages after all earlier ones, each key in its own partition's subfolder.
+        """Append messages after all earlier ones, all at once, each key in its partition's subfolder.
 
-        Any number of tasks write to a partition, so a busy key is no bottleneck. Offsets ascend
-        but have gaps.
+        ``seq`` and offsets have no gaps. Each task numbers its own messages, starting from the counts
+        of the tasks before it, so nothing is shuffled and a busy key is no bottleneck.
         """
-        self._path.make_folder()
-        last_seq = self.read().agg(F.max("seq")).first()[0] if self._path.names() else None
-        seq = F.monotonically_increasing_id() + (last_seq or 0) + 1
-        (
-            messages.withColumn("seq", seq)
-            .withColumns({"msg_offset": F.col("seq"), "arrival_ms": clock_ms()})
-            .withColumn("partition_id", self._partition_of_key())
-            .select(*MESSAGE.names, F.col("partition_id").alias("partition"))
-            .write.mode("append")
-            .partitionBy("partition")
-            .parquet(str(self._path))
+        placed = (
+            messages.select("msg_key", "payload", "headers")
+            .withColumns({"_row": F.monotonically_increasing_id(), "partition_id": self._partition_of_key()})
+            .sortWithinPartitions("partition_id", "_row")
+            .withColumns({"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         )
+        load, draft = self.create()._path / f"load-{len(self._loads()):012d}", self._path / f"_{uuid.uuid4()}"
+        with cached(placed):
+            runs = placed.groupBy("_task", "partition_id").agg(F.count("*"), F.min("_row"), F.min("_place"))
+            shifts, end = _number_runs(sorted(runs.collect()), self._end())
+            if not shifts:
+                return
+            shifted = self.spark.createDataFrame(pa.Table.from_pylist(shifts))
+            numbers = {"seq": F.col("_row") + F.col("seq"), "msg_offset": F.col("_place") + F.col("msg_offset")}
+            (
+                placed.join(shifted, ["_task", "partition_id"])
+                .withColumns({**numbers, "arrival_ms": clock_ms()})
+                .select(*MESSAGE.names, F.col("partition_id").alias("partition"))
+                .write.partitionBy("partition")
+                .parquet(str(draft))
+            )
+        (draft / _END_FILE).write_text(json.dumps(end))
+        draft.move_to(load)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(MESSAGE).parquet(str(self._path), recursiveFileLookup=True)
+        return self.spark.read.schema(MESSAGE).parquet(*self.paths, recursiveFileLookup=True)
 
     def read_stream(self, batch_messages: int) -> DataFrame:
-        """All files from the oldest on, in batches of whole files and roughly the given size."""
+        """All files, in batches of roughly the given size but in no order of ``seq``."""
         batch_bytes = batch_messages * _STORED_MESSAGE_BYTES
-        reader = self._spark.readStream.schema(MESSAGE).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(str(self._path), recursiveFileLookup=True)
+        return stream_files(self.spark, self.paths, MESSAGE, maxBytesPerTrigger=batch_bytes)
+
+    def _loads(self) -> list[str]:
+        return [name for name in self._path.names() if name.startswith("load-")]
+
+    def _end(self) -> _End:
+        """As the last load noted it. Only messages that were not published here have to be read."""
+        if loads := self._loads():
+            return _End(*json.loads((self._path / loads[-1] / _END_FILE).read_text()))
+        if len(self.paths) == 1 and not self._path.names():
+            return _End(uuid.uuid4().hex, 1, [])
+        ends = self.read().groupBy("partition_id").agg(F.max("msg_offset") + 1, F.max("seq") + 1).collect()
+        identity = SharedPath(self.spark, self.paths[0]).uri()
+        return _End(identity, max((end[2] for end in ends), default=1), [end[:2] for end in ends])
 
     def _partition_of_key(self) -> Column:
         """By CRC-32 of the key; messages without one are spread by their payload."""
         return F.crc32(F.coalesce("msg_key", "payload", F.lit(""))) % self._partitions
 
 
+def _number_runs(runs: list[tuple], end: _End) -> tuple[list[dict], _End]:
+    """For each task and partition, what turns its local numbers into ``seq`` and offsets; and the new end."""
+    seq, offsets, shifts = end.seq, dict(end.offsets), []
+    for task, of_task in groupby(runs, itemgetter(0)):
+        _, partitions, sizes, rows, places = zip(*of_task)
+        for partition, size, place in zip(partitions, sizes, places):
+            offset = offsets.get(partition, 0)
+            shift = {"seq": seq - min(rows), "msg_offset": offset - place}
+            shifts.append({"_task": task, "partition_id": partition, **shift})
+            offsets[partition] = offset + size
+        seq += sum(sizes)
+    return shifts, _End(end.identity, seq, list(offsets.items()))
+
+
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path."""
 
@@ -137,7 +204,8 @@ class KafkaTopic:
         brokers, _, topic = address.removeprefix(KAFKA_SCHEME).partition("/")
         if not brokers or not topic:
             raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {address}")
-        self._spark = spark
+        self.spark = spark
+        self._address = address
         connection = {"kafka.bootstrap.servers": brokers}
         self.write_options = {**connection, "topic": topic, **KAFKA_PRODUCER_OPTIONS}
         self.read_options = {
@@ -149,16 +217,19 @@ class KafkaTopic:
             "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
 
+    def identity(self) -> str:
+        return self._address
+
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options).save()
 
     def read(self) -> DataFrame:
-        reader = self._spark.read.format("kafka")
+        reader = self.spark.read.format("kafka")
         return from_kafka_records(reader.options(**self.read_options).load())
 
     def read_stream(self, batch_messages: int) -> DataFrame:
         """All messages from the earliest on. The position is kept in the checkpoint, not in Kafka."""
-        reader = self._spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_messages)
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_messages)
         return from_kafka_records(reader.options(**self.read_options).load())
 
 

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.schemas import LONG, record
+from riskloom.schemas import INT, LONG, pick, record
 from riskloom.sources.files import SharedPath
 from riskloom.sources.tables import no_rows
 
@@ -29,6 +30,10 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Upserts are resolved when the table is read. After this many, they are folded into its rows.
 MAX_PENDING_UPSERTS = 32
 
+# Folded rows are partitioned by a hash of their key. A lookup of few keys skips partitions and pages.
+MIN_BUCKETS, MAX_PUSHED_KEYS = 16, 2000
+
+_BUCKET = "key_bucket"
 _COMMIT_FILE = "commit.json"
 _UPSERT_NO = "_upsert_no"
 
@@ -56,18 +61,27 @@ class Commit:
     upserts: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     note: str | None = None
+    buckets: int = 0
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast(INT)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream_id, -1) >= batch.number
 
 
 class VersionedTable:
-    """A table at ``path``. It is append-only, or keyed with one current row per key."""
+    """A table at ``path``. It is append-only, or keyed with one current row per key.
+
+    ``tidy`` is applied to the rows of a keyed table whenever this object compacts it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
         self._commits = SharedPath(spark, f"{self._path}/commits")
+        self._folding: threading.Thread | None = None
+        self.tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @classmethod
     def create_if_missing(
@@ -147,26 +161,42 @@ class VersionedTable:
             return replace(at, upserts=[*at.upserts, folder])
 
         self._publish("upsert", with_upsert, batch)
-        if len(base.upserts) + 1 >= MAX_PENDING_UPSERTS:
+        if len(base.upserts) + 1 < MAX_PENDING_UPSERTS:
+            return
+        if batch is None:
             self.compact()
+        elif not (self._folding and self._folding.is_alive()):
+            # A stream does not wait for this: its next batches are committed beside the rewrite.
+            self._folding = threading.Thread(target=self.compact, daemon=False)
+            self._folding.start()
+
+    def wait_for_folding(self) -> None:
+        """Wait for the compaction that a micro-batch has set off, if any."""
+        if self._folding:
+            self._folding.join()
 
     def compact(self, sort_by: Sequence[str] = (), file_bytes: int = TARGET_FILE_BYTES) -> bool:
         """Rewrite small files into ones of about ``file_bytes``; returns whether there were any.
 
-        Folders that already have large files are left alone, unless upserts must be folded into
-        them. Commits that a writer makes in the meantime are kept.
+        Folders that already have large files are left alone, except that a keyed table is rewritten
+        whole, with its upserts folded in. Commits that a writer makes in the meantime are kept.
         """
         base = self.commit()
         sizes = self.file_sizes(base.version)
-        if not base.upserts:
+        if not base.key:
             sizes = {name: s for name, s in sizes.items() if sum(s) < len(s) * file_bytes / 2}
         files = max(1, math.ceil(sum(map(sum, sizes.values())) / file_bytes))
-        if not base.upserts and sum(map(len, sizes.values())) <= files:
+        is_done = base.buckets and not base.upserts if base.key else sum(map(len, sizes.values())) <= files
+        if is_done or not sizes:
             return False
         rows = self._rows(replace(base, folders=[name for name in base.folders if name in sizes]))
-        order = list(sort_by) or base.key
-        if order:
-            folder = self._write(rows.repartitionByRange(files, *order).sortWithinPartitions(*order))
+        buckets = max(MIN_BUCKETS, files) if base.key else 0
+        if base.key:
+            rows = self.tidy(rows).withColumn(_BUCKET, replace(base, buckets=buckets).bucket())
+            rows = rows.repartition(files, _BUCKET).sortWithinPartitions(_BUCKET, *base.key)
+            folder = self._write(rows, _BUCKET)
+        elif sort_by:
+            folder = self._write(rows.repartitionByRange(files, *sort_by).sortWithinPartitions(*sort_by))
         else:
             folder = self._write(rows.repartition(files))
 
@@ -177,6 +207,7 @@ class VersionedTable:
                 at,
                 folders=[folder, *(name for name in at.folders if name not in sizes)],
                 upserts=[name for name in at.upserts if name not in sizes],
+                buckets=buckets,
             )
 
         self._publish("compact", with_rewrite)
@@ -203,10 +234,12 @@ class VersionedTable:
 
     def _rows(self, commit: Commit, matching: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        rows = self._scan(commit.folders, schema)
+        rows = self._scan(commit.folders, record(schema, **{_BUCKET: INT}) if commit.buckets else schema)
         upserted = self._scan(commit.upserts, record(schema, **{_UPSERT_NO: LONG}))
         if matching is not None:
-            keys = matching.select(*commit.key).distinct()
+            keys = matching.select(*commit.key).to(pick(schema, commit.key)).distinct()
+            if commit.buckets:
+                rows = rows.where(self._may_hold(keys, commit))
             rows, upserted = (part.join(keys, commit.key, "left_semi") for part in (rows, upserted))
         if not commit.upserts:
             return rows.select(*schema.names)
@@ -217,14 +250,23 @@ class VersionedTable:
             upserted = upserted.where(F.col("_age") == 1)
         return untouched.union(upserted.select(*schema.names))
 
+    @staticmethod
+    def _may_hold(keys: DataFrame, commit: Commit) -> Column:
+        """A filter for the scan that lets the rows of ``keys`` pass, and all rows if those are many."""
+        few = keys.select(commit.bucket(), commit.key[0]).take(MAX_PUSHED_KEYS + 1)
+        if len(few) > MAX_PUSHED_KEYS:
+            return F.lit(True)
+        buckets, values = ({key[place] for key in few} for place in (0, 1))
+        return F.col(_BUCKET).isin(buckets) & F.col(commit.key[0]).isin(values)
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*map(self._folder, folders))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = uuid.uuid4().hex
-        rows.write.parquet(self._folder(name), compression="snappy")
+        rows.write.parquet(self._folder(name), partitionBy=partition_by, compression="snappy")
         return name
 
     def _publish(

@@ -100,6 +100,15 @@ class StreamRun:
             return self.start(stream, handle_computed, mode)
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a stream at the end of the block."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def with_event_time(
     stream: DataFrame,
     epoch_ms: str | Column = "timestamp_ms",

@@ -8,26 +8,33 @@ batches can be as large as the cluster allows. Only accounts that paid are writt
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.config import DEFAULT_RULES, RuleConfig
-from riskloom.jobs.account_state import account_state_table
+from riskloom.config import DEFAULT_RULES, HOUR_MS, RuleConfig
+from riskloom.jobs.account_state import account_state_table, clear_idle
 from riskloom.operators.arrival import closing_state
 from riskloom.operators.scoring import score_by_arrival
 from riskloom.sources.versioned import Batch
 from riskloom.streaming.batches import BatchHandler, StreamRun
+from riskloom.streaming.ordered import OrderedSource, start_in_order
 from riskloom.workspace import cached, concurrently
 
+# How far the arrival clock may run back. Idle state is freed so much later, and so changes no score.
+CLOCK_SLACK_MS = HOUR_MS
+
 
 class LiveScorer:
     """Scores the micro-batches of one stream and keeps its accounts' state.
 
     ``initial_state`` is used only if the checkpoint is new. With ``idle_ms``, an account that was
-    silent for so long loses its last place and its recent payments, but never its totals.
+    silent for so long loses its last place and its recent payments, but never its totals. The clock is
+    ``arrival_ms``. If the account never pays again, the space is freed when the state is next folded.
     """
 
     def __init__(
@@ -40,28 +47,48 @@ class LiveScorer:
     ):
         self.run = run
         self.state = account_state_table(spark, f"{run.checkpoint}/accounts")
-        self._config = config
+        self.config = config
         self._idle_ms = idle_ms
         if initial_state is not None and self.state.commit().version == 0:
-            self.state.upsert(initial_state)
+            self.load_state(initial_state)
+
+    def load_state(self, state: DataFrame, batch: Batch | None = None) -> None:
+        """Replace the state of these accounts, as the work of ``batch``."""
+        self.state.upsert(state, batch)
+        self.state.wait_for_folding()
+        self.state.compact()
 
-    def start(self, payments: DataFrame, *consumers: BatchHandler) -> StreamingQuery:
+    def has_finished(self, batch: Batch) -> bool:
+        return self.state.commit().includes(batch)
+
+    def start(self, payments: OrderedSource, *consumers: BatchHandler) -> StreamingQuery:
         """Score a stream of typed payments and hand each scored batch to all ``consumers``."""
-        return self.run.start(payments, lambda rows, batch: self.score(rows, batch, *consumers))
+        return start_in_order(payments, self.run, lambda rows, batch: self.score(rows, batch, *consumers))
 
-    def score(self, payments: DataFrame, batch: Batch, *consumers: BatchHandler) -> None:
-        """Score one batch once, for all ``consumers``, then save the state that it leaves.
+    def score(
+        self, payments: DataFrame, batch: Batch, *consumers: BatchHandler, then: Callable[[], None] | None = None
+    ) -> None:
+        """Score one batch once for all ``consumers``, call ``then``, and save the state that it leaves.
 
         State is committed last. A retry therefore either finds the batch finished, or scores it
         again from the same state.
         """
         spark = payments.sparkSession
-        if self.state.commit().includes(batch):
+        if self.has_finished(batch):
             return
-        known = self.state.read_matching(payments)
         # A literal, so that rows recomputed after the loss of an executor get the same time.
         now_ms = F.lit(time.time_ns() // 1_000_000)
-        scored = score_by_arrival(payments, self._config, known, self._idle_ms)
-        with cached(scored.withColumn("detection_ts", now_ms)) as scored:
-            concurrently(spark, *(partial(consume, scored, batch) for consume in consumers))
-            self.state.upsert(closing_state(scored), batch)
+        is_first = not self.state.commit().folders
+        with nullcontext() if is_first else cached(self.state.read_matching(payments)) as known:
+            scored = score_by_arrival(payments, self.config, known, self._idle_ms)
+            with cached(scored.withColumn("detection_ts", now_ms)) as scored:
+                concurrently(spark, *(partial(consume, scored, batch) for consume in consumers))
+                if then:
+                    then()
+                self._advance_clock(scored)
+                self.state.upsert(closing_state(scored), batch)
+
+    def _advance_clock(self, scored: DataFrame) -> None:
+        """To the batch's earliest arrival, which one time from the far future cannot move."""
+        if self._idle_ms is not None and (now_ms := scored.agg(F.min("arrival_ms")).first()[0]) is not None:
+            self.state.tidy = partial(clear_idle, since_ms=now_ms - self._idle_ms - CLOCK_SLACK_MS)

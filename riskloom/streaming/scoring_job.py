@@ -11,84 +11,75 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.config import DEFAULT_RULES, RuleConfig
 from riskloom.jobs.score_tables import score_table
-from riskloom.operators.decode import accepted, decode_messages, rejected
+from riskloom.operators.decode import accepted, decode_messages, is_accepted, rejected
 from riskloom.operators.records import alerts, conform, enriched, to_feed
 from riskloom.schemas import SCORE_TABLE, TRANSACTION
-from riskloom.sources.catalog import CatalogTable
+from riskloom.sources.catalog import FROM_TOPIC, CatalogTable
+from riskloom.sources.offsets import SCORER_GROUP, GroupOffsets
 from riskloom.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC, JsonLines, Topic
 from riskloom.sources.versioned import Batch, VersionedTable
-from riskloom.streaming.batches import BatchHandler, StreamRun
-from riskloom.streaming.keyed_scorer import score_stream
+from riskloom.streaming.batches import BatchHandler
+from riskloom.streaming.ordered import OrderedFiles, OrderedSource, start_in_order
 from riskloom.streaming.scorer import LiveScorer
-from riskloom.workspace import cached, concurrently
+from riskloom.workspace import cached
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where the job delivers. ``views`` are further consumers of the same scored batches."""
+    """Where the job delivers. ``views`` also get the scored batches, and ``offsets`` its read positions."""
 
     scores: VersionedTable | CatalogTable
     enriched: Topic
     alerts: Topic
     quarantine: Topic
     views: Sequence[BatchHandler] = ()
+    offsets: GroupOffsets | None = None
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Outputs:
-        """All four outputs as subfolders of one folder."""
+    def in_folder(cls, spark: SparkSession, folder: str, group: str = SCORER_GROUP) -> Outputs:
+        """All outputs as subfolders of one folder."""
         feeds = (ENRICHED_TOPIC, ALERT_TOPIC, "quarantine")
         return cls(
             score_table(spark, f"{folder}/scores"),
             *(JsonLines(spark, f"{folder}/{name}") for name in feeds),
+            offsets=GroupOffsets(spark, f"{folder}/offsets", group),
         )
 
     @property
     def consumers(self) -> list[BatchHandler]:
         """One writer per output of scored rows."""
+        origin = F.lit(FROM_TOPIC).alias("origin")
         return [
-            lambda scored, batch: self.scores.append(conform(scored, SCORE_TABLE), batch),
+            lambda scored, batch: self.scores.append(conform(scored, SCORE_TABLE).select("*", origin), batch),
             lambda scored, _: self.enriched.publish(to_feed(enriched(scored))),
             lambda scored, _: self.alerts.publish(to_feed(alerts(scored))),
             *self.views,
         ]
 
 
-def start_scoring_job(messages: DataFrame, outputs: Outputs, scorer: LiveScorer) -> StreamingQuery:
-    """Decode and score each message of a stream once. One that cannot be scored is quarantined."""
+def start_scoring_job(messages: OrderedSource, outputs: Outputs, scorer: LiveScorer) -> StreamingQuery:
+    """Decode and score each message of a stream once. One that cannot be scored is quarantined.
+
+    A position is committed only when all outputs of the messages before it are written.
+    """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        envelope = rows.select("seq", "arrival_ms", "msg_key", "payload")
-        with cached(decode_messages(envelope)) as decoded:
-            payments = accepted(decoded).select(*TRANSACTION.names)
-            concurrently(
-                rows.sparkSession,
-                lambda: outputs.quarantine.publish(to_feed(rejected(decoded))),
-                lambda: scorer.score(payments, batch, *outputs.consumers),
+        if scorer.has_finished(batch):
+            return
+        with cached(decode_messages(rows.drop("headers"))) as decoded:
+            scorer.score(
+                accepted(decoded).select(*TRANSACTION.names),
+                batch,
+                *outputs.consumers,
+                lambda *_: outputs.quarantine.publish(to_feed(rejected(decoded))),
+                then=outputs.offsets and partial(outputs.offsets.commit, decoded, is_accepted()),
             )
 
-    return scorer.run.start(messages, handle)
-
-
-def start_keyed_scoring_job(
-    messages: DataFrame,
-    outputs: Outputs,
-    run: StreamRun,
-    config: RuleConfig = DEFAULT_RULES,
-    idle_ms: int | None = None,
-) -> StreamingQuery:
-    """The same job on :func:`riskloom.streaming.keyed_scorer.score_stream`, for small batches."""
-    decoded = decode_messages(messages)
-    scored = score_stream(accepted(decoded).select(*TRANSACTION.names), config, idle_ms)
-
-    def deliver(rows: DataFrame, batch: Batch) -> None:
-        concurrently(
-            rows.sparkSession,
-            lambda: outputs.quarantine.publish(to_feed(rejected(rows))),
-            *(partial(consume, accepted(rows), batch) for consume in outputs.consumers),
-        )
-
-    return run.start_stateful(scored.unionByName(rejected(decoded), allowMissingColumns=True), deliver)
+    # A batch of Kafka holds a share of every partition, but a range of files need not.
+    if outputs.offsets and isinstance(messages, OrderedFiles):
+        outputs.offsets.register(messages.read(), messages.wanted)
+    return start_in_order(messages, scorer.run, handle)

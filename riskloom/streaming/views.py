@@ -28,18 +28,17 @@ class AlertLedger:
     INPUTS = tuple(name for name in TRANSACTION.names if name in (*ARRIVAL_INPUTS, *ALERT.names))
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable.create_if_missing(spark, path, self.SCHEMA)
+        schema = record(self.SCHEMA, alert_key=TEXT)
+        self._table = VersionedTable.create_if_missing(spark, path, schema, ["alert_key"])
 
     def update(self, scored: DataFrame, batch: Batch) -> None:
-        has_id = is_identifier("transaction_id")
-        alerts = conform(scored.where("fraud_detected"), self.SCHEMA)
-        identified = first_alerts(alerts.where(has_id))
-        repeated = self._table.read().join(identified, "transaction_id", "left_semi")
-        new = identified.join(repeated, "transaction_id", "left_anti")
-        self._table.append(new.unionByName(alerts.where(~has_id)), batch)
+        by_id, by_place = F.concat(F.lit("id:"), "transaction_id"), F.concat(F.lit(f"{batch.stream_id}:"), "seq")
+        key = F.when(is_identifier("transaction_id"), by_id).otherwise(by_place)
+        alerts = first_alerts(conform(scored.where("fraud_detected"), self.SCHEMA)).withColumn("alert_key", key)
+        self._table.merge(lambda sent: alerts.join(sent, "alert_key", "left_anti"), batch, matching=alerts)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("alert_key")
 
 
 class CountryDashboard:

@@ -7,11 +7,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.operators.skew import BUSY_ROWS_SETTING
+from riskloom.sources.loads import LOAD_ROWS_SETTING
 from riskloom.workspace import CHECKPOINT_SETTING
 from tests.made_up import unruly_tables, write_tables
 
-# Treat a few dozen rows as too many for one task, so that the code for busy keys runs.
-SMALL_SLICES = {BUSY_ROWS_SETTING: "40", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+# Treat a few dozen rows as too many for one task, and a few hundred as too many for one batch, so
+# that the code for busy keys and for backlogs runs.
+SMALL_SLICES = {
+    BUSY_ROWS_SETTING: "40",
+    LOAD_ROWS_SETTING: "450",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,17 @@
 """The commands, chained the way an operator would use them."""
 
 import json
+import shutil
 
 import pytest
 
 from riskloom.cli import main
-from riskloom.sources.topics import JsonLines
+from riskloom.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC, JsonLines, MessageLog
 from riskloom.sources.versioned import VersionedTable
+from riskloom.streaming.batches import StreamRun, running
+from riskloom.streaming.ordered import in_order
+from riskloom.streaming.scorer import LiveScorer
+from riskloom.streaming.scoring_job import Outputs, start_scoring_job
 from tests.made_up import LAGOS, LONDON, delivered, message, nested, payment, report, write_tables
 
 
@@ -45,11 +50,11 @@ def test_publish_score_compact_and_query(spark, tmp_path, riskloom, capsys):
         assert len(capsys.readouterr().out.splitlines()) == superseded
 
 
-def test_other_rules_keyed_state_and_a_catalog_table(spark, tmp_path, riskloom):
+def test_other_rules_and_a_catalog_table(spark, tmp_path, riskloom):
     write_tables(tmp_path, outbox=[nested(payment())])
     (tmp_path / "rules.json").write_text(json.dumps({"risky_countries": ["US"]}))
     assert riskloom("publish --outbox @/outbox.parquet --destination @/topics") == 0
-    assert riskloom(f"{STREAM} --rules @/rules.json --table cli_test.live --keyed-state") == 0
+    assert riskloom(f"{STREAM} --rules @/rules.json --table cli_test.live") == 0
     scores = spark.sql("SELECT fraud_reasons FROM cli_test.live").collect()
     assert scores == [(["HIGH_RISK_COUNTRY:US"],)]
 
@@ -67,16 +72,58 @@ def test_scoring_a_table(spark, tmp_path, riskloom, order, flagged):
 @pytest.mark.parametrize(
     "lag, status, exit_code", [(1000, "PASS", 0), (10_000, "WARN", 0), (10_001, "FAIL", 1)]
 )
-def test_validation_fails_only_on_a_failed_check(tmp_path, riskloom, capsys, lag, status, exit_code):
+def test_validation_fails_only_on_a_failed_check(spark, tmp_path, riskloom, capsys, lag, status, exit_code):
     commit = {"group_id": "risk-scorer", "partition_id": 0, "committed_offset": 1, "committed_ms": 0}
     write_tables(tmp_path, raw_messages=[message(lag, payment())], consumer_offsets=[commit])
-    line = """validate --raw @/raw_messages.parquet --dead-letters @/dead_letters.parquet
-        --offsets @/consumer_offsets.parquet"""
-    assert riskloom(line) == exit_code
+    (tmp_path / "raw").mkdir()
+    shutil.copy(tmp_path / "raw_messages.parquet", tmp_path / "raw")
+    line = f"""validate --raw @/raw --dead-letters @/dead_letters.parquet --offsets @/consumer_offsets.parquet
+        --enriched @/{ENRICHED_TOPIC} --alerts @/{ALERT_TOPIC} --quarantine @/quarantine --wait-seconds 120"""
+    scorer, outputs = LiveScorer(spark, StreamRun(f"{tmp_path}/cp")), Outputs.in_folder(spark, str(tmp_path))
+    with running(start_scoring_job(in_order(MessageLog(spark, f"{tmp_path}/raw")), outputs, scorer)) as job:
+        job.processAllAvailable()
+        assert riskloom(line) == exit_code
+        job.processAllAvailable()
     [overall] = [row for row in capsys.readouterr().out.splitlines() if "overall" in row]
     assert status in overall
 
 
+def test_a_stopped_job_does_not_answer_the_probe(tmp_path, riskloom, capsys):
+    write_tables(tmp_path, outbox=[nested(payment(0, 9000.0, LAGOS))])
+    assert riskloom("publish --outbox @/outbox.parquet --destination @/topics") == 0
+    assert riskloom(f"{STREAM} --scores @/scores --group night-shift") == 0
+    deployment = """--raw @/topics/raw-transactions --enriched @/enriched --alerts @/alerts
+        --quarantine @/quarantine --offsets @/checkpoint/offsets --group night-shift --wait-seconds 0.1"""
+    assert riskloom(f"validate {deployment} --dead-letters @/topics/dead-letter") == 0
+    assert riskloom(f"probe {deployment}") == 1
+    shown = capsys.readouterr().out.replace(" ", "")
+    for row in ("|consumer_lag|0|PASS|", "|probe|0|WARN|", "|overall|0|WARN|", "|3|1|1|0|2|0|WARN|"):
+        assert row in shown
+
+
+def test_backfill_go_live_query_and_reconcile_on_one_table(spark, tmp_path, riskloom, capsys):
+    write_tables(tmp_path, transactions=delivered([payment(0)]), outbox=[nested(payment(60))])
+    publish, table = "publish --outbox @/outbox.parquet --destination @/topics", "--table cli_test.one"
+    archive = "--archive @/transactions.parquet --raw @/topics/raw-transactions"
+    for line in (
+        publish,
+        f"rebuild {archive} {table} --quarantine @/quarantine",
+        publish,
+        f"{STREAM} {table}",
+        # Another topic, whose seq starts at 1 again.
+        publish.replace("topics", "other"),
+        f"{STREAM} {table}".replace("topics", "other").replace("@/checkpoint", "@/other-checkpoint"),
+        f"reconcile {table} --enriched @/enriched --alerts @/alerts",
+        f"correct-scores {table} --into @/corrected",
+    ):
+        assert riskloom(line) == 0
+    assert riskloom(f"sql {table} --output @/out", "SELECT origin, seq, txn_count_lifetime FROM fraud_scores") == 0
+    stored = sorted(spark.read.parquet(f"{tmp_path}/out").collect())
+    assert stored == [("archive", 1, 1), ("topic", 1, 2), ("topic", 1, 3), ("topic", 2, 3)]
+    assert "|enriched-transactions|2|2|0|0|0|" in capsys.readouterr().out.replace(" ", "")
+    assert VersionedTable(spark, f"{tmp_path}/corrected").read().count() == 4
+
+
 def test_replay_rebuild_retrain_and_run(spark, tmp_path, riskloom):
     write_tables(
         tmp_path,

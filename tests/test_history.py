@@ -67,3 +67,25 @@ def test_slices_that_are_longer_than_the_recent_list(spark, configure):
     for add_history, ordered in orders.items():
         history = add_history(frame(spark, rows)).select(*HISTORY_COLUMNS)
         assert_same_rows(history.collect(), brute_force.history(ordered))
+
+
+def test_means_and_verdicts_are_identical_however_the_work_is_divided(spark, configure):
+    amounts = {"tie": [1049.99] * 4000 + [5249.95], "extreme": [1e300, 0.001, -1e300, 3e15, 1e-7] * 200}
+    rows = delivered(
+        payment(600 * n, amount, account_id=account)
+        for account in amounts
+        for n, amount in enumerate(amounts[account])
+    )
+    payments = frame(spark, rows)
+
+    def outcome(scored):
+        return sorted(scored.select("seq", "prior_avg", "risk_score", "fraud_detected").collect())
+
+    plain = outcome(score_by_event_time(payments))
+    assert plain[4000].prior_avg == 1049.99 and plain[4004].prior_avg == 0.001 / 3
+    for busy_rows in (10_000, 900, 333):
+        configure(BUSY_ROWS_SETTING, busy_rows)
+        state = materialize(closing_state(with_arrival_history(frame(spark, rows[: busy_rows // 3]))))
+        assert outcome(score_by_event_time(payments)) == plain
+        resumed = score_by_arrival(frame(spark, rows[busy_rows // 3 :]), state=state)
+        assert outcome(resumed) == plain[busy_rows // 3 :]

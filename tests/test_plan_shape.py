@@ -40,8 +40,16 @@ def test_reports_scan_only_what_scoring_needs(spark, sample_dir, capsys):
     assert "IsNotNull(account_id)" in re.search(r"PushedFilters: (.*)", plan)[1]
 
 
-def test_each_payload_is_parsed_once(spark, sample_dir, capsys):
-    assert physical_plan(spark, sample_dir, "parse_raw_messages", capsys).count("from_json") == 1
+def test_each_payload_is_parsed_once_unless_it_has_an_error(spark, sample_dir, capsys):
+    plan = physical_plan(spark, sample_dir, "parse_raw_messages", capsys)
+    assert plan.count("from_json") == 2
+    assert re.search(r"isnull\(_error#\d+\) OR isnull\(from_json", plan)
+
+
+@pytest.mark.parametrize("name", ["score_transactions", "rule_change_whatif", "personal_amount_outliers"])
+def test_busy_accounts_add_no_scan_of_all_payments(spark, sample_dir, small_slices, capsys, name):
+    plan = physical_plan(spark, sample_dir, name, capsys)
+    assert "_slice" in plan and plan.count("transactions.parquet") == 1
 
 
 @pytest.mark.parametrize("name", ["score_transactions", "score_arrival_order"])

@@ -54,6 +54,7 @@ STATEMENTS = {
     "refresh_account_registry": tables_sql.REFRESHED_REGISTRY,
     "merge_feedback_labels": tables_sql.LABELLED_PAYMENTS,
     "end_to_end_validation": monitoring_sql.DEPLOYMENT_CHECKS,
+    "detect_scorer_outage": monitoring_sql.OUTAGE_TOTALS,
     "daily_stage_counts": monitoring_sql.DAILY_STAGE_COUNTS,
     "consumer_lag": monitoring_sql.CONSUMER_LAG,
     "consumer_lag_history": monitoring_sql.CONSUMER_LAG_HISTORY,
@@ -83,6 +84,8 @@ STATEMENTS = {
     "score_stream_job": streams_sql.MESSAGE_SCORES_WITHOUT_CLOCK,
     "score_stream_restart": streams_sql.UNBROKEN_RUN_SCORES,
     "score_stream_warm_start": streams_sql.WARM_START_SCORES,
+    "backfill_then_go_live": streams_sql.SCORES_ACROSS_CUTOVER,
+    "commit_scorer_offsets": streams_sql.DAILY_SCORER_POSITIONS,
     "trace_outbox": streams_sql.OUTBOX_FATES,
     "reconcile_feeds": streams_sql.FAULTLESS_FEEDS,
     "score_stream_idle_expiry": streams_sql.IDLE_EXPIRY_SCORES,

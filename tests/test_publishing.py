@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from riskloom.jobs.publishing import publish_payments, replay_dead_letters
+from riskloom.jobs.publishing import publish_payments, replay_dead_letters, triage_dead_letters
 from riskloom.jobs.quality_gate import split_by_contract
 from riskloom.operators import records
 from riskloom.operators.scoring import score_by_event_time
@@ -62,6 +62,35 @@ def test_each_key_stays_in_one_partition_and_later_messages_come_later(spark, tm
     assert ["first" in sent.payload for sent in messages] == [True] * 120 + [False] * 120
 
 
+def test_offsets_have_no_gaps_and_publishing_does_not_read_the_topic(spark, tmp_path, monkeypatch):
+    raw = MessageLog(spark, str(tmp_path))
+    sent = frame(spark, [message(n, str(n), msg_key=f"k{n % 9}") for n in range(50)], MESSAGE)
+    with monkeypatch.context() as patch:
+        patch.delattr(MessageLog, "read")
+        for load in (sent, sent.limit(0), sent.repartition(4)):
+            raw.publish(load)
+    messages, offsets = raw.read().orderBy("seq").collect(), defaultdict(list)
+    for stored in messages:
+        offsets[stored.partition_id].append(stored.msg_offset)
+    assert [stored.seq for stored in messages] == list(range(1, 101))
+    assert [int(stored.payload) for stored in messages[:50]] == list(range(50))
+    assert all(numbers == list(range(len(numbers))) for numbers in offsets.values())
+
+
+def test_a_refused_delivery_becomes_dead_letters(spark, tmp_path):
+    (tmp_path / "blocked").write_text("a file where the topic's folder should be")
+    raw, dead = MessageLog(spark, f"{tmp_path}/blocked/raw"), MessageLog(spark, f"{tmp_path}/dead")
+    assert publish_payments(frame(spark, [nested(payment())] * 2, NESTED_PAYMENT), raw, dead) == (0, 2)
+    assert dead.read().count() == 2
+
+
+def test_a_letter_that_is_too_large_does_not_hold_back_another(spark):
+    names = ["x" * 1_000_000, "Shop", "Shop"]
+    rows = [message(n, payment(merchant_name=name), letter_id=n) for n, name in enumerate(names)]
+    triage = triage_dead_letters(frame(spark, rows, DEAD_LETTER), frame(spark, [], MESSAGE))
+    assert [row.outcome for row in triage.orderBy("letter_id").collect()] == ["too_large", "replayed", "duplicate"]
+
+
 def test_the_size_limit_counts_bytes_and_includes_its_end(spark, tmp_path):
     raw, dead = MessageLog(spark, f"{tmp_path}/raw"), MessageLog(spark, f"{tmp_path}/dead")
     size = len(json.dumps(payment(city="e"), separators=(",", ":")))

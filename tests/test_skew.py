@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import exact_as_double, exact_parts
 from riskloom.operators import skew, timeline
 from riskloom.operators.skew import BUSY_ROWS_SETTING, look_up, with_range_number
 from riskloom.operators.timeline import Timeline, with_position
@@ -30,11 +31,11 @@ def test_running_aggregates_equal_those_of_a_plain_window(spark, small_slices):
         line.sliced(rows),
         rows=timeline.count(),
         positives=timeline.count(value > 0),
-        total=timeline.total(value),
+        total=timeline.Total(exact_parts(value)),
         top=timeline.maximum(value),
         first=timeline.earliest(value),
         last=timeline.latest(value),
-    )
+    ).withColumn("total", exact_as_double(F.col("total")))
     sliced = line.with_earlier_uses(line.with_next(sliced, "next", value), "uses", "value")
     by_time = Window.partitionBy("key").orderBy("time", "seq")
     earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,3 +1,4 @@
+import threading
 from functools import partial
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from riskloom.schemas import LONG, TEXT, record
 from riskloom.sources import versioned
 from riskloom.sources.catalog import CatalogTable, iceberg_rest_settings
 from riskloom.sources.files import SharedPath
-from riskloom.sources.replay import stage_in_order
+from riskloom.sources.loads import stage_in_order
 from riskloom.sources.versioned import Batch, ConcurrentChange, VersionedTable
 
 SCHEMA = record(seq=LONG, value=TEXT)
@@ -103,6 +104,18 @@ def test_upserts_replace_by_key_and_are_folded_in_time(keyed, rows, monkeypatch)
         assert len(keyed.commit().upserts) < 3
 
 
+def test_a_micro_batch_does_not_wait_for_the_folding(keyed, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    may_fold = threading.Event()
+    keyed.tidy = lambda stored: may_fold.wait(120) and stored
+    for number, value in enumerate("abcd"):
+        keyed.upsert(rows(number, number + 2, value), Batch("stream", number))
+    assert keyed.commit().operation == "upsert" and len(keyed.commit().upserts) == 3
+    may_fold.set()
+    keyed.wait_for_folding()
+    assert keyed.commit().operation == "compact" and values(keyed.read()) == "abcdd"
+
+
 def test_a_merge_fails_if_its_rows_changed_meanwhile(spark, tmp_path, keyed, rows, monkeypatch):
     rival = VersionedTable(spark, str(tmp_path))
     interrupt_next_write(keyed, monkeypatch, lambda: rival.upsert(rows(0, 1, "r")))
@@ -158,6 +171,9 @@ def test_a_catalog_table_survives_restarts_and_retries(spark, rows):
     table.append(rows(0, 2, "a"), Batch("stream", 0))
     table.create(SCHEMA).append(rows(0, 3, "b"), Batch("stream", 0))
     assert values(spark.sql("SELECT * FROM catalog_test.scores")) == "aab"
+    for batch in (Batch("stream", 1), Batch("stream", 1), Batch("other", 0), Batch("other", 0)):
+        table.append(rows(0, 1, batch.stream_id[0]), batch)
+    assert values(table.read()) == "aosab"
     assert all(name.endswith(".snappy.parquet") for name in table.read().inputFiles())
     assert table.create(SCHEMA, replace=True).read().isEmpty()
 

@@ -12,28 +12,24 @@ from riskloom.config import DAY_MS
 from riskloom.functions.times import LAST_MS_OF_YEAR_9999
 from riskloom.operators.decode import accepted, decode_messages
 from riskloom.operators.records import alerts, conform, enriched, from_feed
-from riskloom.operators.reports import register_scores
 from riskloom.operators.scoring import score_by_arrival
 from riskloom.plans import scoring_sql, streams, streams_sql
 from riskloom.schemas import ALERT, ENRICHED, FEEDBACK, MESSAGE, SCORE_TABLE, TRANSACTION
-from riskloom.sources.replay import Replay, play
 from riskloom.sources.tables import read_table, stream_table
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
 from riskloom.streaming.batches import StreamRun, with_event_time
 from riskloom.streaming.feedback_join import join_feedback, start_storing_pairs
-from riskloom.streaming.keyed_scorer import score_stream
 from riskloom.streaming.scorer import LiveScorer
-from riskloom.streaming.scoring_job import Outputs, start_keyed_scoring_job, start_scoring_job
+from riskloom.streaming.scoring_job import Outputs, start_scoring_job
 from riskloom.streaming.views import AlertLedger, CardBlockList, CountryDashboard
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import LAGOS, LONDON, START_MS, delivered, frame, message, payment, report
+from tests.made_up import LAGOS, START_MS, delivered, frame, message, payment, report
+from tests.replay import Replay, play
 
 
-def start_job(spark, replay, folder, keyed=False):
+def start_job(spark, replay, folder):
     outputs, run = Outputs.in_folder(spark, str(folder)), StreamRun(f"{folder}/checkpoint")
-    if keyed:
-        return start_keyed_scoring_job(replay.stream(), outputs, run)
     return start_scoring_job(replay.stream(), outputs, LiveScorer(spark, run))
 
 
@@ -56,12 +52,11 @@ def crash_once(monkeypatch, method, after_commit):
     monkeypatch.setattr(VersionedTable, method, crashing)
 
 
-@pytest.mark.parametrize("keyed", [False, True], ids=["state table", "state store"])
-def test_all_outputs_agree_across_a_restart(spark, tmp_path, unruly_dir, keyed):
+def test_all_outputs_agree_across_a_restart(spark, tmp_path, unruly_dir):
     messages = read_table(spark, unruly_dir, "raw_messages")
     replay, started_ms = Replay(messages, min_loads=4), time.time() * 1000
-    play(start_job(spark, replay, tmp_path, keyed), replay, loads=1)
-    play(start_job(spark, replay, tmp_path, keyed), replay)
+    play(start_job(spark, replay, tmp_path), replay, loads=1)
+    play(start_job(spark, replay, tmp_path), replay)
 
     outputs = Outputs.in_folder(spark, str(tmp_path))
     scores = outputs.scores.read()
@@ -102,7 +97,8 @@ def test_a_batch_that_loses_its_cache_is_recomputed_identically(spark, tmp_path,
     replay = Replay(read_table(spark, unruly_dir, "transactions"))
     scorer = LiveScorer(spark, StreamRun(str(tmp_path)))
     play(scorer.start(replay.stream(), lose_cache), replay)
-    assert_matches_sql(scorer.state.read().drop("last_arrival_ms"), unruly_dir, scoring_sql.ACCOUNT_STATE)
+    state = scorer.state.read().drop("last_arrival_ms", "exact_total")
+    assert_matches_sql(state, unruly_dir, scoring_sql.ACCOUNT_STATE)
 
 
 def test_the_second_run_stores_only_later_messages(spark, unruly_dir):
@@ -154,11 +150,12 @@ def test_aggregates_survive_shuffled_input_and_a_crash(
     assert_matches_sql(run(), unruly_dir, statement)
 
 
-def test_feedback_can_be_read_before_its_payments(spark, tmp_path, unruly_dir):
+@pytest.mark.parametrize("disorder_ms, step", [(None, 1), (DAY_MS, 1), (DAY_MS, -1)])
+def test_either_side_of_the_feedback_join_can_be_read_first(spark, tmp_path, unruly_dir, disorder_ms, step):
     payments = Replay(read_table(spark, unruly_dir, "transactions"), min_loads=1)
     reports = Replay(read_table(spark, unruly_dir, "model_feedback"), "feedback_id", min_loads=1)
-    for side in (reports, payments):
-        joined = join_feedback(payments.stream(), reports.stream())
+    for side in (reports, payments)[::step]:
+        joined = join_feedback(payments.stream(), reports.stream(), disorder_ms=disorder_ms)
         pairs = start_storing_pairs(joined, f"{tmp_path}/pairs", StreamRun(f"{tmp_path}/checkpoint"))
         play(pairs.query, side)
     assert_matches_sql(pairs.read(), unruly_dir, streams_sql.PAYMENTS_WITH_FEEDBACK)
@@ -184,30 +181,6 @@ def test_ordered_streams_let_the_join_forget_old_rows(spark, tmp_path):
     assert sum(operator.numRowsRemoved for operator in joins) > 0
 
 
-def test_an_idle_timer_clears_the_last_place_but_not_the_totals(spark, tmp_path):
-    rows = delivered([payment(0), payment(1), payment(2), payment(62, place=LONDON)])
-    replay = Replay(frame(spark, rows), (F.col("seq") > 3).cast("long"))
-    view = register_scores(score_stream(replay.stream(), idle_ms=1), "live_scores")
-    scores = spark.sql(f"SELECT seq, txn_count_lifetime, recent_count, risk_score FROM {view}")
-    batches = []
-    query = StreamRun(str(tmp_path)).start(scores, lambda batch, _: batches.append(batch.collect()))
-
-    def wait_until(is_done):
-        deadline = time.monotonic() + 120
-        while not is_done():
-            assert query.isActive and time.monotonic() < deadline, query.exception()
-            time.sleep(0.05)
-
-    try:
-        replay.release()
-        wait_until(lambda: any(batches) and not batches[-1])
-        replay.release()
-        wait_until(lambda: sum(map(len, batches)) == 4)
-    finally:
-        query.stop()
-    assert max(sum(batches, [])) == (4, 4, 0, 0.0)
-
-
 def test_a_new_checkpoint_does_not_look_like_a_retry(spark, tmp_path):
     table = VersionedTable.create_if_missing(spark, f"{tmp_path}/table", TRANSACTION)
     frame(spark, delivered([payment()] * 3)).repartition(3).write.parquet(f"{tmp_path}/transactions.parquet")

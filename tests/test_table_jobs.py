@@ -13,7 +13,7 @@ from riskloom.operators.scoring import score_by_arrival, score_by_event_time
 from riskloom.schemas import FEEDBACK, MESSAGE, SCORE_TABLE
 from riskloom.sources.catalog import CatalogTable
 from riskloom.sources.tables import read_table
-from riskloom.sources.topics import JsonLines
+from riskloom.sources.topics import JsonLines, MessageLog
 from tests.compare import assert_same_rows
 from tests.made_up import LONDON, NAN, delivered, frame, message, payment, report
 
@@ -23,14 +23,16 @@ def test_a_rebuild_replaces_the_table_and_quarantines_both_inputs(spark, tmp_pat
     messages = frame(spark, [message(1, payment(60, place=LONDON)), message(2, "")], MESSAGE)
     table = CatalogTable(spark, "rebuild_test.scores")
     table.create(MESSAGE).append(messages)
+    messages.write.parquet(f"{tmp_path}/raw")
+    raw = MessageLog(spark, f"{tmp_path}/raw")
 
     for attempt in range(2):
         quarantine = JsonLines(spark, f"{tmp_path}/quarantine-{attempt}")
-        rebuilt = score_tables.rebuild_score_table(archive, messages, table, quarantine, str(tmp_path))
+        rebuilt = score_tables.rebuild_score_table(archive, raw, table, quarantine, str(tmp_path))
         scores = rebuilt.orderBy("txn_count_lifetime").select("origin", "seq", "risk_score")
         assert scores.collect() == [("archive", 1, 0.0), ("topic", 1, 0.6), ("archive", 2, 0.6)]
 
-    assert rebuilt.columns == ["origin", *SCORE_TABLE.names]
+    assert rebuilt.columns == ["origin", *SCORE_TABLE.names, "load_id"]
     set_aside = [json.loads(row.payload) for row in quarantine.read().collect()]
     assert sorted((row["origin"], row["seq"], row["reason"]) for row in set_aside) == [
         ("archive", 3, "bad_field"),
