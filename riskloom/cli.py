@@ -50,7 +50,8 @@ def build_parser() -> ArgumentParser:
         return options
 
     feeds = {"enriched": TOPIC, "alerts": TOPIC}
-    add(commands.score_stream, _stream, _score_table, _live_scoring, _group, _rules, **feeds, quarantine=TOPIC)
+    outputs = {**feeds, "quarantine": TOPIC}
+    add(commands.score_stream, _stream, _score_table, _live_scoring, _group, _rules, **outputs)
 
     watch = add(commands.watch, _stream, _rules, into=FOLDER)
     watch.add_argument("subject", choices=("totals", "rates", "probing"))
@@ -78,7 +79,7 @@ def build_parser() -> ArgumentParser:
 
     add(commands.reconcile, _score_table, **feeds)
 
-    deployment = {"raw": TOPIC, **feeds, "quarantine": TOPIC, "offsets": PATH}
+    deployment = {"raw": TOPIC, **outputs, "offsets": PATH}
     add(commands.validate, _group, _waiting, **deployment, dead_letters=TOPIC)
     add(commands.probe, _group, _waiting, **deployment)
 

@@ -141,7 +141,7 @@ def export_state(spark: SparkSession, args: Namespace) -> None:
 
 
 def expire_state(spark: SparkSession, args: Namespace) -> None:
-    """Clear all but the totals of idle accounts in saved state, or in CHECKPOINT/accounts."""
+    """Clear all but the totals of idle accounts in saved state that no stream is using."""
     account_state.expire_idle_accounts(VersionedTable(spark, args.state), args.idle_ms)
 
 
@@ -166,8 +166,8 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 
 def validate(spark: SparkSession, args: Namespace) -> int:
     """Send a probe fraud to a deployment, and check its stages and lag. Exits with 1 if a check fails."""
-    deployment = _deployment(spark, args)
-    checks = deployment.checks(deployment.send_probe(args.wait_seconds), read_dead_letters(spark, args.dead_letters))
+    deployment, dead_letters = _deployment(spark, args), read_dead_letters(spark, args.dead_letters)
+    checks = deployment.checks(deployment.send_probe(args.wait_seconds), dead_letters)
     _deliver(checks)
     return 0 if checks.where(checks["status"] == FAIL).isEmpty() else 1
 

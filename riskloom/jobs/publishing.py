@@ -88,14 +88,15 @@ def triage_dead_letters(letters: DataFrame, raw_messages: DataFrame) -> DataFram
 def replay_dead_letters(
     letters: DataFrame, raw_messages: DataFrame, raw: Topic, investigation: Topic
 ) -> DataFrame:
-    """Republish each lost payment once and set aside what cannot be judged. Returns the triage."""
+    """Republish each lost payment once and set aside what cannot be sent. Returns the triage."""
     # Stored first, since publishing may change the very topic that `raw_messages` reads.
     triage = materialize(triage_dead_letters(letters, raw_messages))
     outcome = F.col("outcome")
+    unsettled = triage.where(outcome.isin("unreadable", "no_id", "too_large"))
     concurrently(
         letters.sparkSession,
         lambda: raw.publish(_without_headers(triage.where(outcome == "replayed"))),
-        lambda: investigation.publish(to_feed(triage.where(outcome.isin("unreadable", "no_id", "too_large")))),
+        lambda: investigation.publish(to_feed(unsettled)),
     )
     return triage.drop("payload")
 

@@ -60,9 +60,11 @@ def rebuild_score_table(
     With ``warehouse``, each rebuild gets a new folder there and leaves the old files untouched.
     Returns the table as read back.
     """
-    messages = raw.read() if cutover is None else raw.read().where(F.col("seq") <= cutover)
+    messages = raw.read().select("seq", "partition_id", "msg_key", "payload")
+    if cutover is not None:
+        messages = messages.where(F.col("seq") <= cutover)
     # Decoded once; only the rejected messages keep their payload.
-    decoded = decode_messages(on_all_cores(messages.select("seq", "partition_id", "msg_key", "payload"), "seq"))
+    decoded = decode_messages(on_all_cores(messages, "seq"))
     decoded = materialize(decoded.withColumn("payload", F.when(~is_accepted(), F.col("payload"))))
     from_archive, from_topic = F.lit(FROM_ARCHIVE).alias("origin"), F.lit(FROM_TOPIC).alias("origin")
     history = archive.select(from_archive, "seq", *PAYMENT.names).union(
@@ -163,7 +165,9 @@ def compact_score_table(table: VersionedTable, file_bytes: int = TARGET_FILE_BYT
     return outcome
 
 
-def correctable_score_table(spark: SparkSession, path: str, schema: StructType = SCORE_TABLE) -> VersionedTable:
+def correctable_score_table(
+    spark: SparkSession, path: str, schema: StructType = SCORE_TABLE
+) -> VersionedTable:
     """A keyed score table, so that single rows can be replaced. ``schema`` may be a catalog table's."""
     key = [name for name in ("origin", "seq", LOAD_ID) if name in schema.names]
     return VersionedTable.create_if_missing(spark, path, schema, key)

@@ -130,10 +130,9 @@ def daily_positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     ``commits`` are those of a job that ends a batch at each of the :func:`day_ends`.
     """
-    days = day_ends(messages).collect()
+    days = [{"arrival_day": str(day), "last_seq": last_seq} for day, last_seq in day_ends(messages).collect()]
     ends = messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end_offset"))
-    listed = [{"arrival_day": str(day), "last_seq": last_seq} for day, last_seq in days]
-    moments = ends.select("*", F.inline(constant(listed, "array<struct<arrival_day: date, last_seq: bigint>>")))
+    moments = ends.select("*", F.inline(constant(days, "array<struct<arrival_day: date, last_seq: bigint>>")))
     # A retried batch commits again. At the same seq, commits sort before the end of a day.
     events = commits.drop("committed_ms").distinct().unionByName(moments, allowMissingColumns=True)
     so_far = Window.partitionBy("partition_id").orderBy("last_seq", "arrival_day")

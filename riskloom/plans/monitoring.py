@@ -46,7 +46,8 @@ def detect_scorer_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     with running(start_scoring_job(in_order(raw), outputs, LiveScorer(spark, run))) as job:
         job.processAllAvailable()
         seen["resumed"] = deployment.totals(probe)
-    return reduce(DataFrame.union, (row.select(F.lit(phase).alias("phase"), "*") for phase, row in seen.items()))
+    rows = (totals.select(F.lit(phase).alias("phase"), "*") for phase, totals in seen.items())
+    return reduce(DataFrame.union, rows)
 
 
 def daily_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

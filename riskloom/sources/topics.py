@@ -112,7 +112,11 @@ class MessageLog:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partitions: int = RAW_TOPIC_PARTITIONS, history: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: int = RAW_TOPIC_PARTITIONS,
+        history: str | None = None,
     ):
         self.spark = spark
         self.paths = [history, path] if history else [path]
@@ -146,10 +150,11 @@ class MessageLog:
             if not shifts:
                 return
             shifted = self.spark.createDataFrame(pa.Table.from_pylist(shifts))
-            numbers = {"seq": F.col("_row") + F.col("seq"), "msg_offset": F.col("_place") + F.col("msg_offset")}
             (
                 placed.join(shifted, ["_task", "partition_id"])
-                .withColumns({**numbers, "arrival_ms": clock_ms()})
+                .withColumn("seq", F.col("_row") + F.col("seq"))
+                .withColumn("msg_offset", F.col("_place") + F.col("msg_offset"))
+                .withColumn("arrival_ms", clock_ms())
                 .select(*MESSAGE.names, F.col("partition_id").alias("partition"))
                 .write.partitionBy("partition")
                 .parquet(str(draft))

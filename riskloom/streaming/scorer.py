@@ -66,7 +66,11 @@ class LiveScorer:
         return start_in_order(payments, self.run, lambda rows, batch: self.score(rows, batch, *consumers))
 
     def score(
-        self, payments: DataFrame, batch: Batch, *consumers: BatchHandler, then: Callable[[], None] | None = None
+        self,
+        payments: DataFrame,
+        batch: Batch,
+        *consumers: BatchHandler,
+        then: Callable[[], None] | None = None,
     ) -> None:
         """Score one batch once for all ``consumers``, call ``then``, and save the state that it leaves.
 

@@ -32,9 +32,10 @@ class AlertLedger:
         self._table = VersionedTable.create_if_missing(spark, path, schema, ["alert_key"])
 
     def update(self, scored: DataFrame, batch: Batch) -> None:
-        by_id, by_place = F.concat(F.lit("id:"), "transaction_id"), F.concat(F.lit(f"{batch.stream_id}:"), "seq")
-        key = F.when(is_identifier("transaction_id"), by_id).otherwise(by_place)
-        alerts = first_alerts(conform(scored.where("fraud_detected"), self.SCHEMA)).withColumn("alert_key", key)
+        by_place = F.concat(F.lit(f"{batch.stream_id}:"), "seq")
+        by_id = F.when(is_identifier("transaction_id"), F.concat(F.lit("id:"), "transaction_id"))
+        alerts = first_alerts(conform(scored.where("fraud_detected"), self.SCHEMA))
+        alerts = alerts.withColumn("alert_key", F.coalesce(by_id, by_place))
         self._table.merge(lambda sent: alerts.join(sent, "alert_key", "left_anti"), batch, matching=alerts)
 
     def read(self) -> DataFrame:

@@ -117,7 +117,8 @@ def test_backfill_go_live_query_and_reconcile_on_one_table(spark, tmp_path, risk
         f"correct-scores {table} --into @/corrected",
     ):
         assert riskloom(line) == 0
-    assert riskloom(f"sql {table} --output @/out", "SELECT origin, seq, txn_count_lifetime FROM fraud_scores") == 0
+    statement = "SELECT origin, seq, txn_count_lifetime FROM fraud_scores"
+    assert riskloom(f"sql {table} --output @/out", statement) == 0
     stored = sorted(spark.read.parquet(f"{tmp_path}/out").collect())
     assert stored == [("archive", 1, 1), ("topic", 1, 2), ("topic", 1, 3), ("topic", 2, 3)]
     assert "|enriched-transactions|2|2|0|0|0|" in capsys.readouterr().out.replace(" ", "")

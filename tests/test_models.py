@@ -137,7 +137,8 @@ def test_more_than_a_hundred_patterns_keep_their_own_labels(spark):
 
     rows = [fraud(f"common {kind}", 1.0, number) for kind in range(100) for number in range(7)]
     rows += [*(fraud("rarest", 9000.0, number) for number in range(6)), fraud(None, 9000.0, 0, 2 * WEEK_MS)]
-    assert pattern_model.classify_patterns(frame(spark, delivered(rows))).first().predicted_pattern == "rarest"
+    named = pattern_model.classify_patterns(frame(spark, delivered(rows)))
+    assert named.first().predicted_pattern == "rarest"
 
 
 def test_the_area_under_the_curve_tells_close_scores_apart(spark, either_slicing):

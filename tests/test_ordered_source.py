@@ -86,11 +86,16 @@ def test_a_running_job_frees_the_state_of_an_account_that_never_pays_again(spark
     def count_in_sql(scored, _):
         counted.extend(scored.sparkSession.sql(f"SELECT count(*) FROM {register_scores(scored)}").first())
 
-    scorer.start(OrderedFiles(spark, [f"{tmp_path}/payments"], TRANSACTION, 1), count_in_sql).awaitTermination()
+    payments = OrderedFiles(spark, [f"{tmp_path}/payments"], TRANSACTION, batch_rows=1)
+    scorer.start(payments, count_in_sql).awaitTermination()
     scorer.state.wait_for_folding()
-    state = scorer.state.read().select("account_id", "total_amount_lifetime", "last_country", "recent_amounts")
+    columns = "account_id", "total_amount_lifetime", "last_country", "recent_amounts"
     assert counted == [1, 1, 1]
-    assert sorted(state.collect()) == [("active", 100, "US", [100]), ("gone", 100, None, []), ("quiet", 100, "US", [100])]
+    assert sorted(scorer.state.read().select(*columns).collect()) == [
+        ("active", 100, "US", [100]),
+        ("gone", 100, None, []),
+        ("quiet", 100, "US", [100]),
+    ]
 
 
 def file_scans(plan) -> list[str]:
@@ -99,7 +104,7 @@ def file_scans(plan) -> list[str]:
     leaves = plan.collectLeaves()
     leaves = [leaves.apply(number) for number in range(leaves.size())]
     caches = {leaf.relation().cachedPlan() for leaf in leaves if leaf.nodeName() == "InMemoryTableScan"}
-    own = [leaf.verboseStringWithOperatorId() for leaf in leaves if leaf.nodeName().startswith("Scan parquet")]
+    own = [leaf.verboseStringWithOperatorId() for leaf in leaves if "Scan parquet" in leaf.nodeName()]
     return own + [scan for cache in caches for scan in file_scans(cache)]
 
 
@@ -107,7 +112,7 @@ def test_a_batch_reads_state_and_ledger_once_and_only_their_needed_partitions(
     spark, tmp_path, small_slices, monkeypatch
 ):
     def frauds(accounts):
-        rows = (payment(n, 9000.0, LAGOS, account_id=name, transaction_id=name) for n, name in enumerate(accounts))
+        rows = (payment(0, 9000.0, LAGOS, account_id=name, transaction_id=name) for name in accounts)
         return frame(spark, delivered([*rows, payment(place=LONDON)]))
 
     earlier = frauds(f"a{n}" for n in range(30))

@@ -88,7 +88,8 @@ def test_a_letter_that_is_too_large_does_not_hold_back_another(spark):
     names = ["x" * 1_000_000, "Shop", "Shop"]
     rows = [message(n, payment(merchant_name=name), letter_id=n) for n, name in enumerate(names)]
     triage = triage_dead_letters(frame(spark, rows, DEAD_LETTER), frame(spark, [], MESSAGE))
-    assert [row.outcome for row in triage.orderBy("letter_id").collect()] == ["too_large", "replayed", "duplicate"]
+    outcomes = [row.outcome for row in triage.orderBy("letter_id").collect()]
+    assert outcomes == ["too_large", "replayed", "duplicate"]
 
 
 def test_the_size_limit_counts_bytes_and_includes_its_end(spark, tmp_path):
