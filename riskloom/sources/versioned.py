@@ -39,7 +39,7 @@ _UPSERT_NO = "_upsert_no"
 
 
 class Batch(NamedTuple):
-    """A micro-batch of one stream. A table takes each batch once, however often it is retried."""
+    """A batch of a stream, whose numbers ascend. A table takes each once, however often it is retried."""
 
     stream_id: str
     number: int
@@ -67,7 +67,7 @@ class Commit:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast(INT)
 
     def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.last_batches.get(batch.stream_id, -1) >= batch.number
+        return batch is not None and self.last_batches.get(batch.stream_id, -math.inf) >= batch.number
 
 
 class VersionedTable:

@@ -74,7 +74,7 @@ def test_a_failed_write_leaves_no_rows(log, rows):
 
 
 def test_a_batch_is_taken_once_per_stream(log, rows):
-    for batch in (Batch("one", 0), Batch("one", 0), Batch("one", 1), Batch("two", 0), Batch("one", 0)):
+    for batch in (Batch("one", 0), Batch("one", 0), Batch("one", 1), Batch("two", -5), Batch("one", 0)):
         log.append(rows(0, 1, batch.stream_id[0]), batch)
     assert values(log.read()) == "oot"
 
