@@ -1,6 +1,6 @@
 """An exact Jaccard join of documents on word shingles, by PartEnum signatures.
 
-1. *Screen.* Every document sends out its heaviest signatures. One that shares none has no partner.
+1. *Screen.* Every document sends out its heaviest signatures. One that shares too few has no partner.
 2. *Buckets.* The others are collapsed to distinct sets. Their signatures are counted, and each set
    enters the buckets of its rarest ones, so a passage that many documents quote brings none together.
 3. *Stars.* Each set is compared with the most central set that it meets. That settles a group of
@@ -36,7 +36,7 @@ from riskloom.llm.frames import (
     text_of,
 )
 from riskloom.llm.partenum import LAST_RANK, Signatures, is_similar, shingle_sets, verified_links
-from riskloom.llm.ragged import Ragged, lists, mix, records
+from riskloom.llm.ragged import Ragged, bounds_of, lists, mix, records
 from riskloom.operators.graph import both_directions, connected_components
 from riskloom.workspace import discard
 
@@ -49,6 +49,7 @@ BLOCK_SHINGLES = 500_000
 # The screen has one range of signatures for this much text, and packs those of so many chunks at once.
 _TEXT_BYTES_PER_RANGE = 4 << 20
 _CHUNKS_PER_PACK = 16
+_PACK = "range long, is_tally boolean, numbers array<int>, docs array<long>"
 
 
 def near_duplicate_groups(
@@ -165,15 +166,20 @@ def _distinct_suspects(texts: DataFrame, threshold: Fraction, width: int) -> tup
         F.min(F.struct(*KEY)).alias("first"), F.any_value("shingles").alias("shingles")
     )
     numbered = sets.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("shingles")})
-    return members.select(*KEY, "fingerprint").distinct(), stored(numbered)
+    results = stored(members.select(*KEY, "fingerprint").distinct()), stored(numbered)
+    discard(members)
+    return results
 
 
 def _screen(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Each ``doc`` that shares one of its heaviest signatures."""
+    """Each ``doc`` that shares as many of its heaviest signatures as a partner would."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    pack = partial(_pack_signatures, threshold, width, (text_bytes // _TEXT_BYTES_PER_RANGE).bit_length())
-    packs = texts.select("text", "doc").mapInArrow(pack, "range long, hashes array<long>, docs array<long>")
-    return stored(packs.groupBy("range").applyInArrow(_sharing_docs, "doc long").distinct())
+    pack = partial(_pack_signatures, threshold, width, text_bytes // _TEXT_BYTES_PER_RANGE + 1)
+    packs = texts.select("text", "doc").mapInArrow(pack, _PACK)
+    tallies = packs.groupBy("range").applyInArrow(_tally_range, "doc long, number long")
+    number = F.col("number")
+    surplus = F.sum(F.when(number > 0, number)) + F.max(F.when(number < 0, number))
+    return stored(tallies.groupBy("doc").agg(surplus.alias("surplus")).where(F.col("surplus") >= 0))
 
 
 def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -249,48 +255,53 @@ def _tile_links(
 
 
 def _pack_signatures(
-    threshold: Fraction, width: int, range_bits: int, batches: Iterator[pa.RecordBatch]
+    threshold: Fraction, width: int, n_ranges: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each range of signatures, which is far cheaper to shuffle than one for each signature."""
+    """One row for each range of signatures, which is far cheaper to shuffle than one for each signature.
 
-    def sign(docs: pa.RecordBatch) -> np.ndarray:
-        signatures = Signatures(shingle_sets(docs["text"], width), threshold)
-        sent = signatures.heaviest()
-        return np.stack((signatures.hashes[sent], docs["doc"].to_numpy()[signatures.owners[sent]]))
-
-    signed = map(sign, chunks(batches))
-    while parts := list(islice(signed, _CHUNKS_PER_PACK)):
-        hashes, docs = np.concatenate(parts, axis=1)
-        hashes, docs = _without_local_repeats(hashes, docs)
-        numbers, firsts = np.unique(hashes >> (63 - range_bits), return_index=True)
-        bounds = np.append(firsts, len(hashes))
-        yield pa.record_batch({"range": numbers, "hashes": lists(hashes, bounds), "docs": lists(docs, bounds)})
-
-
-def _without_local_repeats(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort signatures and keep one of each, so that a common one cannot flood its range.
-
-    Documents that already share one here get two copies of a hash of their id instead, and so pass.
+    Signatures are cut to 32 bits; a collision can only let a document pass. One that repeats here is
+    sent once, so a common one floods no range. Tallies say how many a document shares here and,
+    negated, how many it needs.
     """
-    hashes, docs, is_repeat, sharing = _sorted_signatures(hashes, docs)
-    sharing = np.repeat(sharing, 2)
-    hashes = np.concatenate((hashes[~is_repeat], mix(sharing.view(np.uint64)).view(np.int64)))
-    order = np.argsort(hashes, kind="stable")
-    return hashes[order], np.concatenate((docs[~is_repeat], sharing))[order]
-
 
-def _sharing_docs(packs: pa.Table) -> pa.Table:
-    *_, sharing = _sorted_signatures(*(Ragged.of_lists(packs[name]).data for name in ("hashes", "docs")))
-    return pa.table({"doc": sharing})
+    def sign(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        signatures, docs = Signatures(shingle_sets(chunk["text"], width), threshold), chunk["doc"].to_numpy()
+        sent, needed = signatures.heaviest()
+        return signatures.hashes[sent], docs[signatures.owners[sent]], needed, docs
 
+    def packed(keys: np.ndarray, numbers: np.ndarray, docs: np.ndarray, is_tally: bool) -> pa.RecordBatch:
+        places = (keys >> 32) % n_ranges
+        order = np.argsort(places.astype(np.min_scalar_type(n_ranges)), kind="stable")
+        used, sizes = np.unique(places, return_counts=True)
+        numbers, docs = (lists(part[order], bounds_of(sizes)) for part in (numbers.astype(np.int32), docs))
+        kinds = np.full(len(used), is_tally)
+        return pa.record_batch({"range": used, "is_tally": kinds, "numbers": numbers, "docs": docs})
 
-def _sorted_signatures(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Both arrays by hash, which hashes repeat the one before, and the documents that share any."""
-    order = np.argsort(hashes)
-    hashes, docs = hashes[order], docs[order]
-    is_repeat = np.zeros(len(hashes), bool)
-    is_repeat[1:] = hashes[1:] == hashes[:-1]
-    return hashes, docs, is_repeat, np.unique(docs[is_repeat | np.roll(is_repeat, -1)])
+    signed = map(sign, chunks(batches))
+    while parts := list(islice(signed, _CHUNKS_PER_PACK)):
+        hashes, owners, needed, docs = map(np.concatenate, zip(*parts))
+        is_shared, is_repeat = _shared(hashes)
+        yield packed(hashes[~is_repeat], hashes[~is_repeat], owners[~is_repeat], is_tally=False)
+        shares, needs = np.unique(owners[is_shared], return_counts=True), np.unique([docs, -needed], axis=1)
+        for who, numbers in (shares, needs):
+            yield packed(mix(who.view(np.uint64)).view(np.int64), numbers, who, is_tally=True)
+
+
+def _tally_range(packs: pa.Table) -> pa.Table:
+    """The tallies of a range, and a new one for each document that shares signatures in it."""
+    (numbers, bounds), (docs, _) = (Ragged.of_lists(packs[name]) for name in ("numbers", "docs"))
+    is_tally = np.repeat(packs["is_tally"].to_numpy(), np.diff(bounds))
+    sharing, counts = np.unique(docs[~is_tally][_shared(numbers[~is_tally])[0]], return_counts=True)
+    docs, numbers = np.append(docs[is_tally], sharing), np.append(numbers[is_tally], counts)
+    return pa.table({"doc": docs, "number": numbers})
+
+
+def _shared(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values occur more than once, and the same without one occurrence of each."""
+    order, (is_shared, is_repeat) = np.argsort(values), np.zeros((2, len(values)), bool)
+    twins = np.flatnonzero(np.diff(values[order]) == 0)
+    is_shared[order[twins]] = is_shared[order[twins + 1]] = is_repeat[order[twins + 1]] = True
+    return is_shared, is_repeat
 
 
 def _describe(width: int, texts: pa.Array) -> pa.Array:

@@ -23,6 +23,9 @@ CELLS = 3
 LAST_RANK = (1 << 14) - 1
 _RANK_BITS, _SLOT_BITS = 14, 30
 
+# A set has one spare signature for so many features in which a partner of its size may differ.
+_DIFFERENCES_PER_SPARE = 4
+
 # Maps ASCII letters to lower case, and white space to a space.
 _FOLDED_BYTES = bytes(0x20 if 0x09 <= byte <= 0x0D else byte for byte in range(256)).lower()
 
@@ -79,25 +82,32 @@ class Signatures:
         self.hashes = (_without_each_cell(contents) + labels * GOLDEN).view(np.int64)
         self.weights = _without_each_cell(np.bincount(cells, minlength=len(contents)))
         self.owners = np.repeat(rows, slots)
+        self._spares = _spares(sizes[rows], threshold)
+        self._partner_spares = _spares(sizes * threshold.numerator // threshold.denominator, threshold)
 
-    def leading(self, ranks: np.ndarray) -> np.ndarray:
+    def leading(self, ranks: np.ndarray, spares: np.ndarray | int = 0) -> np.ndarray:
         """Mark each set's lowest-ranked signatures, up to the first that a partner must have too.
 
         Two sets differ in every signature before their first common one, and each difference pays for
         little: one spoils up to two signatures of a partition, a second the third. If ``ranks`` depend
-        on nothing but the signature, similar sets therefore share a marked one.
+        on nothing but the signature, similar sets therefore share a marked one, and one more for each
+        of the ``spares`` that both have.
         """
         signings = np.arange(len(self._partitions)) << _RANK_BITS
         keys = ((np.repeat(signings, self._partitions * CELLS) | ranks) << _SLOT_BITS) | self._slots
         one, two, three = keys.reshape(-1, CELLS).T
         paid_for = np.concatenate([pick(pick(one, two), three) for pick in (np.minimum, np.maximum)])
         paid_for.sort()
-        limits = paid_for[bounds_of(2 * self._partitions)[:-1] + self._differences]
+        limits = paid_for[bounds_of(2 * self._partitions)[:-1] + self._differences + spares]
         return keys <= np.repeat(limits, self._partitions * CELLS)
 
-    def heaviest(self) -> np.ndarray:
-        """:meth:`leading` by weight: the more features a signature has, the fewer sets share it."""
-        return self.leading(LAST_RANK - np.minimum(self.weights, LAST_RANK))
+    def heaviest(self) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`leading` by weight, with spares; and how many of them each set shares with any partner.
+
+        The more features a signature has, the fewer sets have it by chance or by a quotation.
+        """
+        marks = self.leading(LAST_RANK - np.minimum(self.weights, LAST_RANK), self._spares)
+        return marks, self._partner_spares + 1
 
 
 def is_similar(common, total, threshold: Fraction):
@@ -142,6 +152,10 @@ def _most_differences(total: np.ndarray, threshold: Fraction) -> np.ndarray:
     return total * share.numerator // share.denominator
 
 
+def _spares(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return _most_differences(2 * sizes, threshold) // _DIFFERENCES_PER_SPARE
+
+
 def _without_each_cell(cells: np.ndarray) -> np.ndarray:
     """For each cell, the sum over the other cells of its partition."""
     return np.repeat(sum(cells.reshape(-1, CELLS).T), CELLS) - cells

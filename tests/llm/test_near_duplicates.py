@@ -55,14 +55,14 @@ def test_hashed_shingles_overlap_as_the_real_ones(texts, width):
 
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 300), st.floats(0, 1), st.sampled_from(["1/4", "2/3", "4/5", "1"]), st.integers(0))
-def test_barely_similar_sets_share_a_leading_signature(common, lean, ratio, seed):
+def test_barely_similar_sets_share_enough_leading_signatures(common, lean, ratio, seed):
     threshold, rng = Fraction(ratio), np.random.default_rng(seed)
     features = rng.integers(-(2**63), 2**63, int(common / threshold))
     own = int(lean * (len(features) - common))
     signatures = Signatures(Ragged.of_lists(pa.array([features[: own + common], features[own:]])), threshold)
-    for sent in (signatures.heaviest(), signatures.leading(signatures.hashes & LAST_RANK)):
+    for sent, needed in (signatures.heaviest(), (signatures.leading(signatures.hashes & LAST_RANK), [1])):
         one, other = (set(signatures.hashes[sent & (signatures.owners == row)]) for row in (0, 1))
-        assert one & other
+        assert len(one & other) >= max(needed)
 
 
 @pytest.mark.parametrize("threshold, block_shingles", [(0.8, BLOCK_SHINGLES), (0.8, 700), (0.6, 700)])
@@ -84,7 +84,8 @@ def test_pairs_hold_every_link_between_different_sets(spark):
         for left, right in brute_force.links(sets, Fraction(4, 5))
         if sets.index(sets[left]) == left and sets.index(sets[right]) in (left, right)
     ]
-    assert sorted(map(tuple, similar_pairs(documents(spark, rows), block_shingles=2000).collect())) == expected
+    pairs = similar_pairs(documents(spark, rows), block_shingles=2000)
+    assert sorted(map(tuple, pairs.collect())) == expected
 
 
 def test_one_document_of_each_group_stays(spark):
