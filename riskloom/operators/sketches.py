@@ -99,6 +99,8 @@ def heavy_hitters(
         .withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("_group")
         .agg(F.count("*").alias("payments"), *(sketch("accumulate", F.col(f)).alias(f) for f in fields))
+        # Grouped by a constant, no input gives no row. Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
         .agg(F.sum("payments").alias("payments"), *(sketch("combine", F.col(f)).alias(f) for f in fields))
         .select("payments", *(sketch("estimate", F.col(f), candidates).alias(f) for f in fields))
     )
