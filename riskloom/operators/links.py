@@ -16,7 +16,7 @@ from riskloom.functions.values import is_identifier
 from riskloom.operators.feedback import confirmed_frauds
 from riskloom.operators.graph import both_directions, connected_components, nearest_sources
 from riskloom.operators.skew import Salted, look_up
-from riskloom.workspace import materialize
+from riskloom.workspace import discard, materialize
 
 IDENTIFIER_FIELDS = ("device_id", "card_id", "ip_address")
 
@@ -127,13 +127,15 @@ def propagate_device_risk(
     shares_device = F.col("own_devices") < F.col("devices")
     device_mean = (F.col("shared_risk") + F.col("own_devices") * F.col("risk")) / F.col("devices")
     next_risk = (1 - damping) * F.col("base_risk") + damping * device_mean
-    linked = accounts.where(shares_device)
+    linked, written = accounts.where(shares_device), []
     for step in range(1, steps + 1):
         device_risk = by_account.join(linked).groupBy("field_value").agg(F.avg("risk").alias("risk"))
         received = by_device.join(device_risk).groupBy("account_id").agg(F.sum("risk").alias("shared_risk"))
         linked = linked.join(received, "account_id").withColumn("risk", next_risk).drop("shared_risk")
         if step % _STEPS_PER_WRITE == 0:
             linked = materialize(linked)
+            discard(*written)
+            written = [linked]
     return linked.unionByName(accounts.where(~shares_device)).select("account_id", "base_risk", "risk")
 
 
