@@ -25,6 +25,8 @@ CHUNK_BYTES = 1 << 20
 # What a row counts for beside its text, which also bounds the rows of a chunk.
 ROW_BYTES = 128
 
+MAX_BROADCAST_ROWS = 500_000
+
 KEY = ["doc", "digest"]
 NULL_ID = 2**63 - 1
 
@@ -90,6 +92,11 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_DROP_SHUFFLES_SETTING, before)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers for broadcast if it has at most ``MAX_BROADCAST_ROWS``."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def chunks(batches: Iterable, chunk_bytes: int = CHUNK_BYTES) -> Iterator:
     """Cut Arrow arrays by the sizes of their values, and structs or batches by their first column's."""
     for batch in batches:

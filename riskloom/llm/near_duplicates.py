@@ -13,10 +13,8 @@ No step caps or samples. Similarity is computed on 64-bit hashes of the shingles
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +25,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.frames import (
     KEY,
     NULL_ID,
+    broadcast_if_few,
     by_chunk,
-    chunks,
     document_key,
     join_results,
     rows_by_chunk,
@@ -36,7 +34,8 @@ from riskloom.llm.frames import (
     text_of,
 )
 from riskloom.llm.partenum import LAST_RANK, Signatures, is_similar, shingle_sets, verified_links
-from riskloom.llm.ragged import Ragged, bounds_of, lists, mix, records
+from riskloom.llm.ragged import Ragged, lists, mix, records
+from riskloom.llm.signature_screen import screen
 from riskloom.operators.graph import both_directions, connected_components
 from riskloom.workspace import discard
 
@@ -46,11 +45,6 @@ THRESHOLD = 0.8
 # A tile holds two blocks of sets with about this many shingles each.
 BLOCK_SHINGLES = 500_000
 
-# The screen has one range of signatures for this much text, and packs those of so many chunks at once.
-_TEXT_BYTES_PER_RANGE = 4 << 20
-_CHUNKS_PER_PACK = 16
-_PACK = "range long, is_tally boolean, numbers array<int>, docs array<long>"
-
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -144,7 +138,8 @@ def _group_firsts(texts: DataFrame, threshold: float, width: int, block_shingles
     members, sets = _distinct_suspects(texts, ratio, width)
     buckets = _buckets(sets, ratio)
     stars = stored(_star_links(buckets, sets, ratio))
-    starred = stored(buckets.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node")))
+    starred = buckets.join(broadcast_if_few(stars), "node", "left")
+    starred = stored(starred.withColumn("star", F.coalesce("star", "node")))
     tiled = _tile_links(starred, sets, ratio, block_shingles, spanning=True).drop("similarity")
     components = connected_components(both_directions(tiled.union(stars)))
     placed = stored(
@@ -159,7 +154,7 @@ def _group_firsts(texts: DataFrame, threshold: float, width: int, block_shingles
 
 def _distinct_suspects(texts: DataFrame, threshold: Fraction, width: int) -> tuple[DataFrame, DataFrame]:
     """The documents that pass the screen with their set's ``fingerprint``, and the distinct sets."""
-    suspects = texts.join(_screen(texts, threshold, width), "doc", "semi")
+    suspects = texts.join(broadcast_if_few(screen(texts, threshold, width)), "doc", "semi")
     described = by_chunk(partial(_describe, width), F.col("text"), "fingerprint binary, shingles array<long>")
     members = stored(suspects.select(*KEY, described.alias("set")).select(*KEY, "set.*"))
     sets = members.groupBy("fingerprint").agg(
@@ -171,17 +166,6 @@ def _distinct_suspects(texts: DataFrame, threshold: Fraction, width: int) -> tup
     return results
 
 
-def _screen(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Each ``doc`` that shares as many of its heaviest signatures as a partner would."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    pack = partial(_pack_signatures, threshold, width, text_bytes // _TEXT_BYTES_PER_RANGE + 1)
-    packs = texts.select("text", "doc").mapInArrow(pack, _PACK)
-    tallies = packs.groupBy("range").applyInArrow(_tally_range, "doc long, number long")
-    number = F.col("number")
-    surplus = F.sum(F.when(number > 0, number)) + F.max(F.when(number < 0, number))
-    return stored(tallies.groupBy("doc").agg(surplus.alias("surplus")).where(F.col("surplus") >= 0))
-
-
 def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's rarest signatures, without those that no other set has, and the set's ``centrality``."""
     schema = "signature long, node long, place int"
@@ -254,56 +238,6 @@ def _tile_links(
     return tiles.groupBy("home", "low", "high").applyInArrow(link, schema)
 
 
-def _pack_signatures(
-    threshold: Fraction, width: int, n_ranges: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row for each range of signatures, which is far cheaper to shuffle than one for each signature.
-
-    Signatures are cut to 32 bits; a collision can only let a document pass. One that repeats here is
-    sent once, so a common one floods no range. Tallies say how many a document shares here and,
-    negated, how many it needs.
-    """
-
-    def sign(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        signatures, docs = Signatures(shingle_sets(chunk["text"], width), threshold), chunk["doc"].to_numpy()
-        sent, needed = signatures.heaviest()
-        return signatures.hashes[sent], docs[signatures.owners[sent]], needed, docs
-
-    def packed(keys: np.ndarray, numbers: np.ndarray, docs: np.ndarray, is_tally: bool) -> pa.RecordBatch:
-        places = (keys >> 32) % n_ranges
-        order = np.argsort(places.astype(np.min_scalar_type(n_ranges)), kind="stable")
-        used, sizes = np.unique(places, return_counts=True)
-        numbers, docs = (lists(part[order], bounds_of(sizes)) for part in (numbers.astype(np.int32), docs))
-        kinds = np.full(len(used), is_tally)
-        return pa.record_batch({"range": used, "is_tally": kinds, "numbers": numbers, "docs": docs})
-
-    signed = map(sign, chunks(batches))
-    while parts := list(islice(signed, _CHUNKS_PER_PACK)):
-        hashes, owners, needed, docs = map(np.concatenate, zip(*parts))
-        is_shared, is_repeat = _shared(hashes)
-        yield packed(hashes[~is_repeat], hashes[~is_repeat], owners[~is_repeat], is_tally=False)
-        shares, needs = np.unique(owners[is_shared], return_counts=True), np.unique([docs, -needed], axis=1)
-        for who, numbers in (shares, needs):
-            yield packed(mix(who.view(np.uint64)).view(np.int64), numbers, who, is_tally=True)
-
-
-def _tally_range(packs: pa.Table) -> pa.Table:
-    """The tallies of a range, and a new one for each document that shares signatures in it."""
-    (numbers, bounds), (docs, _) = (Ragged.of_lists(packs[name]) for name in ("numbers", "docs"))
-    is_tally = np.repeat(packs["is_tally"].to_numpy(), np.diff(bounds))
-    sharing, counts = np.unique(docs[~is_tally][_shared(numbers[~is_tally])[0]], return_counts=True)
-    docs, numbers = np.append(docs[is_tally], sharing), np.append(numbers[is_tally], counts)
-    return pa.table({"doc": docs, "number": numbers})
-
-
-def _shared(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values occur more than once, and the same without one occurrence of each."""
-    order, (is_shared, is_repeat) = np.argsort(values), np.zeros((2, len(values)), bool)
-    twins = np.flatnonzero(np.diff(values[order]) == 0)
-    is_shared[order[twins]] = is_shared[order[twins + 1]] = is_repeat[order[twins + 1]] = True
-    return is_shared, is_repeat
-
-
 def _describe(width: int, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts, width)
     fingerprints = [xxhash.xxh3_128_digest(sets.row(row).tobytes()) for row in range(len(texts))]

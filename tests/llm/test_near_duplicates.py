@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm import frames, signature_screen
 from riskloom.llm.near_duplicates import (
     BLOCK_SHINGLES,
     drop_near_duplicates,
@@ -66,7 +67,10 @@ def test_barely_similar_sets_share_enough_leading_signatures(common, lean, ratio
 
 
 @pytest.mark.parametrize("threshold, block_shingles", [(0.8, BLOCK_SHINGLES), (0.8, 700), (0.6, 700)])
-def test_components_equal_brute_force(spark, threshold, block_shingles):
+def test_components_equal_brute_force(spark, configure, monkeypatch, threshold, block_shingles):
+    if block_shingles < BLOCK_SHINGLES:
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     rows = corpus()
     groups = near_duplicate_groups(documents(spark, rows), threshold, block_shingles=block_shingles)
     expected = (
@@ -76,6 +80,18 @@ def test_components_equal_brute_force(spark, threshold, block_shingles):
     assert collected(groups, "doc_id", "n_shingles", "component_id") == ordered(expected)
 
 
+def test_the_screen_passes_all_partners_but_not_mere_quotations(spark, monkeypatch):
+    for name in ("_BYTES_PER_SIGNATURE_RANGE", "_BYTES_PER_DOCUMENT_RANGE"):
+        monkeypatch.setattr(signature_screen, name, 30_000)
+    rng = random.Random(19)
+    quoting = [f"{prose(random.Random(0), 30)} {prose(rng, 300)}" for _ in range(20)]
+    texts = quoting + [text for _, text in corpus()]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    passed = {row.doc for row in signature_screen.screen(table, Fraction(4, 5), 5).collect()}
+    edges = brute_force.links([brute_force.shingles(text) for text in texts], Fraction(4, 5))
+    assert passed >= {doc for edge in edges for doc in edge} and min(passed) >= len(quoting)
+
+
 def test_pairs_hold_every_link_between_different_sets(spark):
     rows = [(doc_id, text) for doc_id, (_, text) in enumerate(corpus())]
     sets = [brute_force.shingles(text) for _, text in rows]
