@@ -156,7 +156,8 @@ def _distinct_suspects(texts: DataFrame, threshold: Fraction, width: int) -> tup
     """The documents that pass the screen with their set's ``fingerprint``, and the distinct sets."""
     suspects = texts.join(broadcast_if_few(screen(texts, threshold, width)), "doc", "semi")
     described = by_chunk(partial(_describe, width), F.col("text"), "fingerprint binary, shingles array<long>")
-    members = stored(suspects.select(*KEY, described.alias("set")).select(*KEY, "set.*"))
+    members = suspects.select(*KEY, described.alias("set")).select(*KEY, "set.*")
+    members = stored(members.where(F.size("shingles") > 0))
     sets = members.groupBy("fingerprint").agg(
         F.min(F.struct(*KEY)).alias("first"), F.any_value("shingles").alias("shingles")
     )
@@ -174,7 +175,9 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     counts = signed.join(shared, "signature").groupBy("node").agg(
         F.collect_list(F.struct("place", "count")).alias("counts")
     )
-    counted = sets.join(counts, "node").select("shingles", "node", "counts")
+    # A set that shares none of those may still share a signature without features.
+    known = F.coalesce("counts", F.array()).alias("counts")
+    counted = sets.join(counts, "node", "left").select("shingles", "node", known)
     schema = "signature long, node long, centrality double"
     buckets = stored(rows_by_chunk(partial(_rarest_signatures, threshold), counted, schema))
     discard(shared)

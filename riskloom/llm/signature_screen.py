@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import chunks, stored
 from riskloom.llm.partenum import Signatures, shingle_sets
-from riskloom.llm.ragged import Ragged, bounds_of, lists, mix
+from riskloom.llm.ragged import Ragged, bounds_of, mix
+from riskloom.workspace import discard
 
 # There is one range of signatures, and one of documents, for so much text. That bounds every group.
 _BYTES_PER_SIGNATURE_RANGE, _BYTES_PER_DOCUMENT_RANGE = 4 << 20, 16 << 20
-_CHUNKS_PER_PACK = 16
+_CHUNKS_PER_PACK = 8
 
-_PACK = "range long, is_tally boolean, numbers array<int>, docs array<long>"
+_PACK = "range long, is_tally boolean, numbers binary, docs binary"
+_NUMBER, _DOC = np.dtype("<i4"), np.dtype("<i8")
 
 
 def screen(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
@@ -38,8 +40,12 @@ def screen(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         return pa.table(_tally(packs, text_bytes // _BYTES_PER_DOCUMENT_RANGE + 1))
 
     sign = partial(_sign, threshold, width, text_bytes // _BYTES_PER_SIGNATURE_RANGE + 1)
-    tallies = texts.select("text", "doc").mapInArrow(sign, _PACK).groupBy("range").applyInArrow(tally, _PACK)
-    return stored(tallies.groupBy("range").applyInArrow(_passing, "doc long"))
+    # What is tallied where depends on the order of a task's rows, so two attempts must never be mixed.
+    packs = stored(texts.select("text", "doc").mapInArrow(sign, _PACK))
+    tallies = packs.groupBy("range").applyInArrow(tally, _PACK)
+    passed = stored(tallies.groupBy("range").applyInArrow(_passing, "doc long"))
+    discard(packs)
+    return passed
 
 
 def _sign(
@@ -64,15 +70,14 @@ def _sign(
 
 def _tally(packs: pa.Table, n_ranges: int) -> pa.RecordBatch:
     """Pass on the tallies of a range, with a new one for each document that shares signatures in it."""
-    (numbers, bounds), (docs, _) = (Ragged.of_lists(packs[name]) for name in ("numbers", "docs"))
-    is_tally = np.repeat(packs["is_tally"].to_numpy(), np.diff(bounds))
+    is_tally, numbers, docs = _unpack(packs)
     sharing, counts = np.unique(docs[~is_tally][_shared(numbers[~is_tally])[0]], return_counts=True)
     return _pack_tallies(np.append(docs[is_tally], sharing), np.append(numbers[is_tally], counts), n_ranges)
 
 
 def _passing(packs: pa.Table) -> pa.Table:
-    numbers = Ragged.of_lists(packs["numbers"]).data
-    docs, places = np.unique(Ragged.of_lists(packs["docs"]).data, return_inverse=True)
+    _, numbers, owners = _unpack(packs)
+    docs, places = np.unique(owners, return_inverse=True)
     shares, is_need = np.bincount(places, np.maximum(numbers, 0)), numbers < 0
     is_met = shares[places[is_need]] >= -numbers[is_need]
     return pa.table({"doc": np.unique(docs[places[is_need][is_met]])})
@@ -82,11 +87,21 @@ def _pack(places: np.ndarray, numbers: np.ndarray, docs: np.ndarray, is_tally: b
     # A stable sort keeps each range's documents in their order, in which they compress well.
     order = np.argsort(places.astype(np.min_scalar_type(places.max(initial=0))), kind="stable")
     used, sizes = np.unique(places, return_counts=True)
-    numbers, docs = (lists(part[order], bounds_of(sizes)) for part in (numbers.astype(np.int32), docs))
+    numbers, docs = (
+        Ragged(part[order].view(np.uint8), bounds_of(sizes) * part.itemsize).to_binaries().cast(pa.binary())
+        for part in (numbers.astype(_NUMBER), docs.astype(_DOC))
+    )
     kinds = np.full(len(used), is_tally)
     return pa.record_batch({"range": used, "is_tally": kinds, "numbers": numbers, "docs": docs})
 
 
+def _unpack(packs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every entry of the packs: whether it is a tally, its number and its document."""
+    numbers, docs = (Ragged.of_bytes(packs[name].combine_chunks()) for name in ("numbers", "docs"))
+    is_tally = np.repeat(packs["is_tally"].to_numpy(), numbers.sizes // _NUMBER.itemsize)
+    return is_tally, numbers.data.view(_NUMBER), docs.data.view(_DOC)
+
+
 def _pack_tallies(docs: np.ndarray, numbers: np.ndarray, n_ranges: int) -> pa.RecordBatch:
     return _pack(mix(docs.view(np.uint64)).view(np.int64) % n_ranges, numbers, docs, is_tally=True)
 

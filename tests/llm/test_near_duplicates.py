@@ -36,7 +36,7 @@ def corpus() -> list[tuple]:
     rng.shuffle(texts)
     twice, orphan = prose(rng, 30), prose(rng, 30)
     odd = [(500, twice), (500, twice), (500, prose(rng, 30)), (None, twice), (None, orphan), (None, orphan)]
-    return [*enumerate(texts), *odd]
+    return [*enumerate(texts), *odd, (500, ""), (None, None)]
 
 
 def smallest_ids(rows: list[tuple], threshold: Fraction) -> list[int | None]:
@@ -80,6 +80,12 @@ def test_components_equal_brute_force(spark, configure, monkeypatch, threshold,
     assert collected(groups, "doc_id", "n_shingles", "component_id") == ordered(expected)
 
 
+def test_tiny_sets_link_even_if_they_share_only_empty_signatures(spark):
+    texts = [" ".join(f"{number // 2}-{word}" for word in range(8 + number % 2)) for number in range(12_000)]
+    groups = near_duplicate_groups(documents(spark, list(enumerate(texts))))
+    assert groups.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_the_screen_passes_all_partners_but_not_mere_quotations(spark, monkeypatch):
     for name in ("_BYTES_PER_SIGNATURE_RANGE", "_BYTES_PER_DOCUMENT_RANGE"):
         monkeypatch.setattr(signature_screen, name, 30_000)
