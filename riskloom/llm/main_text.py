@@ -64,7 +64,7 @@ def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
     hills = _hills(lines, window)
     if not hills:
         return []
-    main = max(hills, key=lambda hill: _prominence(hill, lines))
+    main = max(hills, key=lambda hill: _prominence(hill, lines, surge))
     scope = _scope(lines[main.first], [_holder(lines[hill.first]) for hill in hills])
     threshold = 1 if scope.tag == "article" else min(surge, main.peak)
     is_inside = {scope: True, None: False}
@@ -115,11 +115,13 @@ def _has_title(lines: list[Line]) -> bool:
     return any(line.block.tag == "h1" for line in lines)
 
 
-def _prominence(hill: _Hill, lines: list[Line]) -> tuple[bool, int]:
+def _prominence(hill: _Hill, lines: list[Line], surge: int) -> tuple[bool, bool, int]:
+    """A marked article with a title comes first, then real text under the title, however long the rest."""
     article = lines[hill.first].block.article
-    has_title = _has_title(lines[hill.first : hill.last + 1])
+    has_title = _has_title(lines[max(hill.first - 1, 0) : hill.last + 1])
     is_declared = bool(article) and article.has_title and article.tag == "article"
-    return is_declared, hill.mass * _MARKED_BONUS ** (bool(article) + has_title)
+    weight = hill.mass * _MARKED_BONUS ** (bool(article) + has_title)
+    return is_declared, has_title and hill.mass >= _MARKED_BONUS * surge, weight
 
 
 def _scope(main: Line, holders: list[Element]) -> Element:

@@ -79,9 +79,9 @@ def visible_lines(page: str) -> list[Line]:
         parts = [(text, holder) for _, text, holder in group if _shows(holder)]
         if text := " ".join("".join(text for text, _ in parts).split()):
             block = parts[0][1].block
-            linked = 0 if block.tag == "h1" else sum(len(part) for part, holder in parts if holder.in_link)
-            is_menu = linked and not any(re.search(r"\w", part) for part, holder in parts if not holder.in_link)
-            lines.append(Line(text, 0 if is_menu else max(1, len(text) - linked), block))
+            prose = "".join(part for part, holder in parts if block.tag == "h1" or not holder.in_link)
+            is_menu = any(holder.in_link for _, holder in parts) and not re.search(r"\w", prose)
+            lines.append(Line(text, 0 if is_menu else min(len(text), len(prose)), block))
     return lines
 
 

@@ -10,7 +10,8 @@ from tests.llm.made_up import collected, ordered, prose, with_clashes
 RNG = random.Random(16)
 ONE, TWO, THREE, ASIDE = (prose(RNG, count) for count in (40, 30, 35, 25))
 MENU = '<div><a href="/">Home</a> | <a href="/a">About</a> | <a href="/c">Contact</a></div>'
-BODY, ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p><p>End.</p>", ["Title", ONE, "Yes.", TWO, "End."]
+BODY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p><p>End.</p>"
+ARTICLE = ["Title", ONE, "Yes.", TWO, "End."]
 
 PAGES = {
     "semantic elements": (
@@ -44,13 +45,20 @@ PAGES = {
         "</div><div>All rights reserved</div>",
         ["Title", ONE, THREE],
     ),
-    "a div for each paragraph": (f"<div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div>", [ONE, "Yes.", TWO]),
+    "a div for each paragraph": (
+        f"<div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div>",
+        [ONE, "Yes.", TWO],
+    ),
+    "nameless comments": (f"<div>{BODY}</div><div>{f'<p>{ASIDE}</p>' * 30}</div>", ARTICLE),
     "a tiny article": (f"<div><p>{ASIDE}</p></div><article><h1>Hi</h1></article>", ["Hi"]),
     "references and white space": (
         "<p> a&amp;lt;\n\t<b>b</b>c&nbsp;&#233; 1 < 2<!-- <p>no</p> --><br>d<img alt='>'>e</p>",
         ["a&lt; bc é 1 < 2", "de"],
     ),
-    "open and crossed tags": ("<P><b>one<br><p>two</b> three</i></div><p>four<script>five", ["one", "two three", "four"]),
+    "open and crossed tags": (
+        "<P><b>one<br><p>two</b> three</i></div><p>four<script>five",
+        ["one", "two three", "four"],
+    ),
     "plain text": ("just text", ["just text"]),
     "only furniture": (f"{MENU}<footer>{ASIDE}</footer>", []),
     "very long": (f"<article>{f'<p><b>{ONE}' * 5000}", [ONE] * 5000),
@@ -62,7 +70,8 @@ PAGES = {
 
 @pytest.fixture(scope="module")
 def extracted(spark) -> dict[str, str]:
-    pages = spark.createDataFrame([(name, html) for name, (html, _) in PAGES.items()], "url string, html string")
+    rows = [(name, html) for name, (html, _) in PAGES.items()]
+    pages = spark.createDataFrame(rows, "url string, html string")
     return dict(collected(extract_main_text(with_clashes(pages)), "url", "text"))
 
 
@@ -72,7 +81,8 @@ def test_the_article_and_nothing_else(extracted, name):
 
 
 def test_repeated_rows_a_column_named_text_and_an_empty_table(spark):
-    rows = [(None, "<p>a</p><p>b</p>", "old")] * 2 + [(1, "<div><p>tie</p></div><div><p>eit</p></div>", "old")]
+    rows = [(None, "<p>a</p><p>b</p>", "old")] * 2
+    rows.append((1, "<div><p>tie</p></div><div><p>eit</p></div>", "old"))
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, html string, text string"))
     result = collected(extract_main_text(pages, separator=" "), "page_id", "text")
     assert result == ordered([(None, "a b"), (None, "a b"), (1, "tie")])
@@ -80,8 +90,9 @@ def test_repeated_rows_a_column_named_text_and_an_empty_table(spark):
 
 
 def test_random_markup_never_fails(spark):
-    rng, tags = random.Random(17), "div p article main h1 header head form a li td section script br b".split()
-    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad href=x>", "<{} />")]
+    rng, forms = random.Random(17), ("<{}>", "</{}>", "<{} class=ad href=x>", "<{} />")
+    tags = "div p article main h1 header head form a li td section script br b".split()
+    pieces = [form.format(tag) for tag in tags for form in forms]
     soups = [("".join(rng.choices([*pieces, *["word ", ONE] * 10], k=40)),) for _ in range(3000)]
     texts = extract_main_text(spark.createDataFrame(soups, "html string")).collect()
     assert not any("<" in row.text for row in texts)
