@@ -180,8 +180,8 @@ def _search_shard(texts: pa.Array, items: _Items, window: int) -> pa.Array:
         longest.append(np.stack((docs, np.full_like(docs, item), lengths, *places))[:, best])
     matches = np.concatenate(longest, axis=1)
     docs, numbers, lengths, doc_words, item_words = matches[:, np.argsort(matches[0])]
-    found = records(item_id=items.ids.take(numbers), n_words=lengths, doc_word=doc_words, item_word=item_words)
-    hits = np.flatnonzero(reach)
+    ids, hits = items.ids.take(numbers), np.flatnonzero(reach)
+    found = records(item_id=ids, n_words=lengths, doc_word=doc_words, item_word=item_words)
     return records(
         n_words=shard.sizes - 1,
         hit_spans=shard.spans(covered(len(reach), hits, reach[hits])),

@@ -35,9 +35,12 @@ _FILLER = r"(?i:[ _-]?(?:number|num|no|nr|id)\b\.?)?(?: is)?[ \t:#=.\"']{1,6}"
 
 _SPELLED_DOMAIN = r"[A-Za-z0-9-]++(?:(?:\.|(?i: ?[\[(]dot[\])] ?))[A-Za-z0-9-]++)+"
 _HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][\w.'-]{0,20}|[0-9]{1,3}[a-z]{2})){1,3}\Z")
-_PRIVATE_URL = re.compile(r"(?i)^\w+://[^/?#@]+@|[?&](?:token|access_token|api_?key|password|session|email)=.")
+_URL = r"\b[^\s<>\"']*[\w/=]"
+_PRIVATE_URL = re.compile(r"(?i)^\w+://[^/?#@]+@|[?&](?:(?:access_)?token|api_?key|password|session|email)=.")
+_IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
 
 # Cue words, in lower case.
+_SPELLED_AT = (" [at] ", "[at]", " (at) ", "(at)")
 _SCHEMES = "http https ftp sftp ssh postgres postgresql mysql mongodb redis amqp".split()
 _PHONE_CUES = ("tel", "telephone", "phone", "mobile", "fax")
 _ACCOUNT_CUES = ("account", "acct", "routing", "passport", "konto", "compte", "cuenta")
@@ -162,12 +165,12 @@ KINDS = (
     Kind("ip", string.digits, _from_anchor(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ipv4),
     Kind("card", string.digits, _from_anchor(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     Kind("phone", "+", _from_anchor(r"\+[0-9][ ().0-9-]+[0-9]"), _has_digits(10, 15)),
-    Kind("spelled_email", (" [at] ", "[at]", " (at) ", "(at)"), _around(_MAILBOX_CHARACTERS, _SPELLED_DOMAIN)),
+    Kind("spelled_email", _SPELLED_AT, _around(_MAILBOX_CHARACTERS, _SPELLED_DOMAIN)),
     Kind("ipv6", ":", _around(_IPV6_CHARACTERS, "[0-9A-Fa-f:]*", may_start_at_anchor=True), _is_ipv6),
     Kind("local_phone", _PHONE_CUES, _after_cue(r"\(?[0-9][ ()/.0-9-]{5,20}[0-9]\b"), _has_digits(7, 15)),
-    Kind("url", [f"{name}://" for name in _SCHEMES], _from_anchor(r"\b[^\s<>\"']*[\w/=]"), _PRIVATE_URL.search),
+    Kind("url", [f"{name}://" for name in _SCHEMES], _from_anchor(_URL), _PRIVATE_URL.search),
     Kind("address", [f" {cue}" for cue in _STREET_CUES], _street),
-    Kind("iban", ["iban"], _after_cue(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _is_iban),
+    Kind("iban", ["iban"], _after_cue(_IBAN), _is_iban),
     Kind("ssn", ("ssn", "social security"), _after_cue(r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}\b"), _is_ssn),
     Kind("account", _ACCOUNT_CUES, _after_cue(r"[A-Z]{0,3}[0-9][0-9-]{4,22}[0-9]\b"), _has_digits(6, 20)),
     Kind("secret", _SECRET_CUES, _after_cue(r"[^\s\"',;]{8,}+", r"[\"']?[ \t]{0,4}[:=][ \t]{0,4}[\"']?")),

@@ -89,7 +89,8 @@ def remove_repeats(
     doomed = repeats.where("is_later") if keep_first else repeats
     spans = doomed.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined, found = join_results(docs, key, spans)
-    cut = by_chunk(_cut, F.struct(body.alias("text"), F.col(found)["spans"].alias("spans")), _CUT)
+    own_spans = F.coalesce(F.col(found)["spans"], F.array()).alias("spans")
+    cut = by_chunk(_cut, F.struct(body.alias("text"), own_spans), _CUT)
     kept_text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
     return with_fields(joined, cut).drop(found).withColumn("kept_text", kept_text)
 
@@ -159,13 +160,14 @@ def _pieces(min_length: int, docs: pa.RecordBatch) -> dict:
     starts = np.repeat(firsts, parts) + ranges(0, parts) * min_length
     ends = np.minimum(starts + min_length, np.repeat(ends, parts)) + min_length - 1
     rows = texts.row_at(starts)
+    is_renewed = np.searchsorted(renewals, starts + 1) < np.searchsorted(renewals, ends - min_length + 1)
     return {
         **{name: docs[name].take(rows) for name in KEY},
         "start": starts - texts.bounds[rows],
         "end": ends - texts.bounds[rows],
         "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
         "content": _fingerprints(texts.data, starts, ends)[0],
-        "uses": 1 + (np.searchsorted(renewals, starts + 1) < np.searchsorted(renewals, ends - min_length + 1)),
+        "uses": 1 + is_renewed,
     }
 
 

@@ -70,10 +70,9 @@ def without_repeats(texts: list[str | None], length: int, keep_first: bool) -> l
     for occurrences in places.values():
         for row, at in occurrences[keep_first:] if len(occurrences) > 1 else []:
             marks[row][at : at + length] = b"x" * length
-    return [
-        ([run.span() for run in re.finditer(b"x+", mark)], bytes(b for b, gone in zip(data, mark) if not gone))
-        for data, mark in zip(encoded, marks)
-    ]
+    spans = ([run.span() for run in re.finditer(b"x+", mark)] for mark in marks)
+    kept = (bytes(byte for byte, gone in zip(*pair) if not gone) for pair in zip(encoded, marks))
+    return list(zip(spans, kept))
 
 
 def base_personal_data(text: str | None) -> list[tuple[str, int, int]]:

@@ -39,8 +39,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of id, text and optionally language and source, with an extra column of each clashing name."""
     filled = [(*row, None, None)[:4] for row in rows]
-    table = spark.createDataFrame([(*row, None if row[1] is None else len(row[1])) for row in filled], DOCUMENT)
-    return with_clashes(table)
+    measured = [(*row, None if row[1] is None else len(row[1])) for row in filled]
+    return with_clashes(spark.createDataFrame(measured, DOCUMENT))
 
 
 def with_clashes(table: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from tests.llm.made_up import collected, documents, ordered
 
 def test_a_line_is_judged_within_its_own_host(spark):
     small = [(number, f"Menu\nsmall {number}", None, "small") for number in range(4)]
-    large = [(number, "Menu\n" * (number < 15) + f"large {number}", None, "large") for number in range(10, 30)]
+    large = [(n, "Menu\n" * (n < 15) + f"large {n}", None, "large") for n in range(10, 30)]
     docs = documents(spark, small + large)
     found = boilerplate_lines(docs, max_ratio=0.25).select("host", "pages", "host_pages")
     assert [tuple(row) for row in found.collect()] == [("small", 4, 4)]

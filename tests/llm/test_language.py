@@ -40,7 +40,7 @@ def test_unseen_texts_get_their_language_whatever_their_label(spark, model):
 
 
 def test_odd_texts(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 + 3 = ²"), (4, "日本語のテキスト"), (None, "the thing"), (None, "the thing")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 = ²"), (4, "日本語のテキスト"), *[(None, "the thing")] * 2]
     docs = documents(spark, rows).withColumn("ambiguous", F.lit("mine"))
     *blank, foreign, one, same = collected(model.identify(docs), "doc_id", "lang_pred", "score", "ambiguous")
     assert blank == [(doc_id, "und", 0, True) for doc_id in (1, 2, 3)]
@@ -58,7 +58,8 @@ def test_a_tie_goes_to_the_first_language_and_is_flagged(spark, model):
 
 def test_models_of_one_language_and_of_none(spark):
     docs = documents(spark, [(1, "the thing", "en"), (2, "?", "en")])
-    assert collected(LanguageModel.train(docs).identify(docs), "lang_pred", "score") == [("en", 1), ("und", 0)]
+    found = LanguageModel.train(docs).identify(docs)
+    assert collected(found, "lang_pred", "score") == [("en", 1), ("und", 0)]
     ignorant = LanguageModel.train(docs.limit(0))
     assert collected(ignorant.identify(docs), "lang_pred", "score") == [("und", 0)] * 2
     assert ignorant.keep_identified(docs).count() == 2

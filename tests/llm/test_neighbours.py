@@ -18,7 +18,7 @@ def exact_neighbours(vectors: dict[int, list[float]], queries: list[int], k: int
 
     found = []
     for query in queries:
-        ranked = sorted((-score(vectors[query], vectors[other]), other) for other in vectors if other != query)
+        ranked = sorted((-score(vectors[query], vectors[other]), other) for other in vectors.keys() - {query})
         found += [(query, rank, other, -negated) for rank, (negated, other) in enumerate(ranked[:k], 1)]
     return found
 

@@ -7,7 +7,8 @@ from riskloom.llm.queries import BASE_KINDS
 from tests.llm import brute_force
 from tests.llm.made_up import collected, documents, ordered, prose
 
-PIECES = [*"@@..+- (_aZ1İ😀٣\n", "255", "256", "0007", "1.2", "a.b", "4111 1111 1111 1111", "+1 (555) 010-0199"]
+PIECES = [*"@@..+- (_aZ1İ😀٣\n", "255", "256", "0007", "1.2", "a.b"]
+PIECES += ["4111 1111 1111 1111", "+1 (555) 010-0199"]
 
 FOUND_BY_CUE = [
     ("spelled_email", "write to ", "jo.doe [at] example [dot] org", " today"),

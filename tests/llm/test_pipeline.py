@@ -11,7 +11,8 @@ from tests.test_lost_executors import lose_executor_data
 RNG = random.Random(18)
 ITEM, NOTICE = prose(RNG, 20), "the thing and the shed"
 CLEAN = [(doc_id, prose(RNG, 80, lang), lang, "site") for doc_id, lang in enumerate(["en", "de", "fr"] * 10)]
-CLEAN += [(None, prose(RNG, 80), None, None), (0, prose(RNG, 80), "en", "site"), (50, prose(RNG, 50_000), "en", "x")]
+CLEAN += [(None, prose(RNG, 80), None, None), (0, prose(RNG, 80), "en", "site")]
+CLEAN += [(50, prose(RNG, 50_000), "en", "other site")]
 FLAWED = {
     "language_id": [(100, None), (101, ""), (102, "12345 !!!"), (103, "日本語のテキスト")],
     "line_dedup": [(110, NOTICE, "en", "site")],
@@ -23,7 +24,8 @@ FLAWED = {
 
 def write_tables(spark, folder, rows) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -6,6 +6,8 @@ import pytest
 from riskloom.llm.quality import QualityModel
 from tests.llm.made_up import collected, documents, with_clashes, words
 
+RESULTS = "expected_grade", "tail_probability", "keep"
+
 
 def text_of_grade(rng: random.Random, grade: int, size: int = 60) -> str:
     """Made-up prose, spoilt on purpose: by symbols for grade 0, and by a rude word for grade 2."""
@@ -33,7 +35,7 @@ def test_unseen_texts_get_their_grades(spark, model):
     rows = [(grade, text_of_grade(rng, grade)) for grade in grades] + [(2, text_of_grade(rng, 2, 100_000))]
     graded = model.grade(documents(spark, rows), min_grade=3)
     assert model.grades.tolist() == [0, 2, 5] and model.thresholds[0] < model.thresholds[1]
-    for grade, expected, tail, keep in collected(graded, "doc_id", "expected_grade", "tail_probability", "keep"):
+    for grade, expected, tail, keep in collected(graded, "doc_id", *RESULTS):
         assert abs(expected - grade) < 1 and 0 <= tail <= 1 and keep == (grade == 5)
 
 
@@ -47,7 +49,7 @@ def test_tails_add_up_to_the_expected_grade(spark, model):
 
 def test_odd_rows(spark, model):
     docs = documents(spark, [(1, None), (2, ""), (3, " \n"), (None, "the thing"), (None, "the thing")])
-    *blank, one, same = collected(model.grade(docs, 2), "doc_id", "expected_grade", "tail_probability", "keep")
+    *blank, one, same = collected(model.grade(docs, 2), "doc_id", *RESULTS)
     assert blank == [(doc_id, 0, 0, False) for doc_id in (1, 2, 3)] and one == same
     assert model.grade(docs.limit(0), 2).collect() == []
 
@@ -61,7 +63,8 @@ def test_the_sample_obeys_both_bounds(spark):
 
 
 def test_models_of_one_grade_and_of_none(spark):
-    docs, columns = documents(spark, [(1, "the thing")]), ("expected_grade", "tail_probability", "keep")
-    assert collected(QualityModel.train(docs, ratings(spark, [(1, 4)])).grade(docs, 4), *columns) == [(4, 1, True)]
+    docs = documents(spark, [(1, "the thing")])
+    graded = QualityModel.train(docs, ratings(spark, [(1, 4)])).grade(docs, 4)
+    assert collected(graded, *RESULTS) == [(4, 1, True)]
     ignorant = QualityModel.train(docs.limit(0), ratings(spark, []))
-    assert collected(ignorant.grade(docs, 4), *columns) == [(None, None, False)]
+    assert collected(ignorant.grade(docs, 4), *RESULTS) == [(None, None, False)]

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.llm import queries, queries_sql
+from riskloom.llm.boilerplate import boilerplate_lines
+from riskloom.llm.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.test_neighbours import exact_neighbours
@@ -41,9 +43,10 @@ def test_query_equals_its_sql(spark, sample_dir, query, statement):
     assert_same_rows(result.collect(), expected.fetchall())
 
 
-def test_line_removal_runs_no_python(spark, sample_dir):
-    plan = queries.texts_without_boilerplate(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas|RDD", plan)
+def test_line_removal_runs_no_python(spark, sample_dir, capsys):
+    boilerplate_lines(read_table(spark, sample_dir, "documents")).explain()
+    queries.texts_without_boilerplate(spark, sample_dir).explain()
+    assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
 
 
 def test_neighbours_reach_the_wanted_recall(spark, sample_dir):
@@ -66,7 +69,8 @@ def test_token_digests(spark, sample_dir):
 
 def test_articles_equal_the_marked_part_of_each_page(spark, sample_dir):
     def marked(page: str) -> str:
-        return " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+        article = re.search("(?s)<article>.*</article>", page)[0]
+        return " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
 
     texts = {page_id: marked(page) for page_id, page in column(sample_dir, "pages", "html").items()}
     result = queries.page_articles(spark, sample_dir).drop("url")
@@ -85,9 +89,8 @@ def test_held_out_languages(spark, sample_dir):
 def test_held_out_grades(spark, sample_dir):
     quality, toxic = (column(sample_dir, "labels", name) for name in ("quality", "toxic"))
     rows = queries.document_grades(spark, sample_dir).where("held_out").collect()
-    is_right = [
-        row.keep == (quality[row.doc_id] == 1 and toxic[row.doc_id] == 0) for row in rows if row.doc_id in toxic
-    ]
+    is_clean = {doc_id: quality[doc_id] == 1 and toxic[doc_id] == 0 for doc_id in toxic}
+    is_right = [row.keep == is_clean[row.doc_id] for row in rows if row.doc_id in is_clean]
     assert sum(is_right) >= 0.9 * len(is_right) > 0
 
 

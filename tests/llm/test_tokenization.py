@@ -16,7 +16,8 @@ from riskloom.llm.tables import tokenizer_path
 from riskloom.llm.tokenization import Tokenizer
 from tests.llm.made_up import collected, documents, ordered, prose
 
-PIECES = [*" \n\t\x1c\xa0'stdmé1²!😀<", "  ", "ll", "re", "ve", "the", "'S", "<|endoftext|>", "|>", "a" * 30]
+PIECES = [*" \n\t\x1c\xa0'stdmé1²!😀<", "  ", "ll", "re", "ve", "the", "'S"]
+PIECES += ["<|endoftext|>", "|>", "a" * 30]
 
 
 @cache
@@ -56,7 +57,9 @@ def test_every_character_is_of_the_same_kind_as_in_the_library():
 
 @settings(deadline=None)
 @given(
-    st.dictionaries(st.text("ab", max_size=5).map(str.encode), st.lists(st.integers(0, 2), max_size=3).map(tuple)),
+    st.dictionaries(
+        st.text("ab", max_size=5).map(str.encode), st.lists(st.integers(0, 2), max_size=3).map(tuple)
+    ),
     st.lists(st.text("abc", max_size=6).map(str.encode)),
 )
 def test_the_lexicon_is_exact_and_minimal(entries, others):
