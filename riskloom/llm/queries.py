@@ -49,7 +49,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its number of tokens, and digests of its ids and of the text they decode to."""
     docs = read_texts(spark, data_dir, "documents")
     tokenizer = Tokenizer.compile(docs, tokenizer_path())
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),

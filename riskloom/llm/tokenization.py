@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_pairs import MAX_SHORT_WORD, Vocabulary, read_tokenizer, split_words
-from riskloom.llm.frames import by_chunk, rows_by_chunk, text_of
+from riskloom.llm.frames import by_chunk, rows_by_chunk, stored, text_of, with_fields
 from riskloom.llm.lexicon import Lexicon
-from riskloom.llm.ragged import Ragged, lists
+from riskloom.llm.ragged import Ragged, lists, records
 from riskloom.sources.files import SharedPath
-from riskloom.workspace import scratch_folder
+from riskloom.workspace import discard, scratch_folder
 
 LEXICON_WORDS = 100_000
 
@@ -44,14 +44,11 @@ class Tokenizer(NamedTuple):
     ) -> Tokenizer:
         """Prepare the tokenizer of the local JSON file ``path`` for texts like those of ``docs``.
 
-        All words of all rows are counted; ties go to the smaller word. At most ``lexicon_words`` of
-        ``MAX_SHORT_WORD`` bytes or less are collected. An empty table gives an empty lexicon.
+        All words of all rows are counted. Of those that recur and have ``MAX_SHORT_WORD`` bytes or less,
+        at most ``lexicon_words`` are collected; ties go to the smaller. An empty table gives none.
         """
         vocabulary, specials = read_tokenizer(path)
-        texts, schema = docs.select(text_of(text)), "word binary, uses long"
-        counts = rows_by_chunk(partial(_count_words, specials), texts, schema, _CHUNK_BYTES)
-        totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-        words = totals.orderBy(F.desc("uses"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
+        words = _frequent_words(docs.select(text_of(text)), specials, lexicon_words)
         ids = lists(*vocabulary.merge(Ragged.of_bytes(words))).to_pylist()
         entries = dict(zip(words.to_pylist(), map(tuple, ids)))
         lexicon = Lexicon.compile(entries | {token: (number,) for token, number in specials.items()})
@@ -74,6 +71,29 @@ class Tokenizer(NamedTuple):
         decode = partial(_decode, self.file)
         return rows.withColumn(text, by_chunk(decode, F.col(ids).cast("array<int>"), "string"))
 
+    def round_trip(self, docs: DataFrame, text: str = "text", decoded: str = "decoded") -> DataFrame:
+        """As :meth:`encode` and then :meth:`decode`, but with one Python worker for each task, not two."""
+        file, specials = self
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = _encode(file, specials, texts)
+            return records(token_ids=ids, **{decoded: pa.array(_decode(file, ids))})
+
+        schema = f"token_ids array<int>, `{decoded}` string"
+        return with_fields(docs, by_chunk(there_and_back, text_of(text), schema, _CHUNK_BYTES))
+
+
+def _frequent_words(texts: DataFrame, specials: dict[bytes, int], count: int) -> pa.Array:
+    counts = rows_by_chunk(partial(_count_words, specials), texts, "word binary, uses long", _CHUNK_BYTES)
+    totals = stored(counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
+    # Without a cut-off from the histogram, every partition would send its own top words to one task.
+    levels = totals.groupBy("uses").count().orderBy(F.desc("uses")).limit(count).toArrow()
+    enough = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) >= count]
+    frequent = totals.where(F.col("uses") >= int(enough.max(initial=0)))
+    words = frequent.orderBy(F.desc("uses"), "word").limit(count).toArrow()["word"].combine_chunks()
+    discard(totals)
+    return words
+
 
 def _mapped(file: str, part: type[Vocabulary | Lexicon]) -> Vocabulary | Lexicon:
     arrays = pa.ipc.open_file(pa.memory_map(SparkFiles.get(file))).get_batch(0)
