@@ -36,7 +36,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     is_changed, row = F.col("n_lines_dropped") > 0, F.col("row")
     n_chars = F.when(is_changed, F.length("text")).otherwise(row["n_chars"])
     updated = row.withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).select(updated.alias("row")).select("row.*")
+    kept = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
+    return kept.select(updated.alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is encoded as an empty text.
     """
-    tokenizer = Tokenizer.compile(docs, tokenizer_path())
-    decoded = tokenizer.decode(tokenizer.encode(docs), text="round_trips")
+    decoded = Tokenizer.compile(docs, tokenizer_path()).round_trip(docs, decoded="round_trips")
     return decoded.withColumns(
         {"round_trips": F.col("round_trips") == text_of("text"), "n_tokens": F.size("token_ids").cast("long")}
     )
