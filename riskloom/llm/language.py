@@ -62,21 +62,20 @@ class LanguageModel(NamedTuple):
         """
         rows = docs.select(text_of(text).alias("text"), F.col(lang).cast("string").alias("lang"))
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        draws = rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        drawn = draws.withColumn("place", place).where(F.col("place") <= sample_per_language)
-        last_draws = dict(drawn.groupBy("lang").agg(F.max("draw")).limit(MAX_LANGUAGES + 1).collect())
-        if len(last_draws) > MAX_LANGUAGES:
+        counted = rows.groupBy("lang").agg(F.approx_count_distinct("text"))
+        n_texts = dict(counted.limit(MAX_LANGUAGES + 1).collect())
+        if len(n_texts) > MAX_LANGUAGES:
             raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-        languages = tuple(sorted(last_draws))
+        languages = tuple(sorted(n_texts))
         code = codewords(len(languages))
         if len(languages) < 2:
             return cls(languages, code, np.zeros((BUCKETS, 0), np.float32), code)
 
-        rows = rows.select("text", (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("label"))
+        number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
+        rows = rows.select("text", number.alias("label"))
         profiles = _profiles(rows, len(languages))
-        limits = F.array(*(F.lit(last_draws[language]) for language in languages))
-        evidence, labels = _evidence(rows.where(F.xxhash64("text") <= limits[F.col("label")]), profiles)
+        sample = _sample(rows, [n_texts[language] for language in languages], sample_per_language)
+        evidence, labels = _evidence(sample, profiles)
         mixes = _fit_bits(evidence, labels, code)
         is_right = (evidence @ mixes) * code[labels] > 0
         accuracy = np.stack([is_right[labels == label].sum(axis=0) + 1 for label in range(len(languages))])
@@ -103,9 +102,8 @@ class LanguageModel(NamedTuple):
 
     def decode(self, bits: np.ndarray) -> np.ndarray:
         """For each row of the classifiers' log odds, a score for each language; they add up to 1."""
-        losses = sum(
-            np.logaddexp(0, -sign * bits) @ (self.loss_weights * (self.codewords == sign)).T for sign in (1, -1)
-        )
+        weights = {sign: self.loss_weights * (self.codewords == sign) for sign in (1, -1)}
+        losses = sum(np.logaddexp(0, -sign * bits) @ weights[sign].T for sign in weights)
         # Two codewords differ in half their bits, so twice the gap in loss is the log odds between them.
         odds = np.exp(2 * (losses.min(axis=1, keepdims=True, initial=np.inf) - losses))
         return odds / odds.sum(axis=1, keepdims=True)
@@ -116,16 +114,19 @@ class LanguageModel(NamedTuple):
         def judge(texts: pa.Array) -> pa.Array:
             model = LanguageModel(*shared.value)
             means, has_letter = _mean_weights(texts, model.gram_weights)
+            # Two leading zeros win where no language scores, and give any language a runner-up.
             scores = np.pad(model.decode(means) * has_letter[:, None], ((0, 0), (2, 0)))
             runner_up, best = np.sort(scores, axis=1)[:, -2:].T
+            names = pa.array([UNDETERMINED, UNDETERMINED, *model.languages])
             return records(
-                lang_pred=pa.array([UNDETERMINED, UNDETERMINED, *model.languages]).take(scores.argmax(axis=1)),
+                lang_pred=names.take(scores.argmax(axis=1)),
                 score=best,
                 margin=best - runner_up,
                 ambiguous=(best - runner_up < min_margin) | (best == 0),
             )
 
-        return by_chunk(judge, text_of(text), "lang_pred string, score double, margin double, ambiguous boolean")
+        schema = "lang_pred string, score double, margin double, ambiguous boolean"
+        return by_chunk(judge, text_of(text), schema)
 
 
 def codewords(count: int) -> np.ndarray:
@@ -141,8 +142,8 @@ def codewords(count: int) -> np.ndarray:
 
 def _grams(texts: pa.Array) -> Iterator[np.ndarray]:
     """The buckets of each text's n-grams. Letters are lower-cased, and all between them is one gap."""
-    letters = Ragged.of_characters(texts).map_characters(_folded_letter, np.uint32)
-    closed = Ragged(np.insert(letters.data, letters.bounds[1:], 0), letters.bounds + np.arange(len(texts) + 1))
+    letters, bounds = Ragged.of_characters(texts).map_characters(_folded_letter, np.uint32)
+    closed = Ragged(np.insert(letters, bounds[1:], 0), bounds + np.arange(len(bounds)))
     is_letter = closed.data != 0
     closed = closed.where(is_letter | np.roll(is_letter, 1))
     # Gaps before each text keep its n-grams from reaching into the one before.
@@ -190,8 +191,17 @@ def _profiles(rows: DataFrame, n_languages: int) -> np.ndarray:
     return np.ascontiguousarray((logs - logs.mean(axis=0)).T, np.float32)
 
 
+def _sample(rows: DataFrame, n_texts: list[int], per_label: int) -> DataFrame:
+    """Each label's distinct texts with the smallest hashes. Only about twice as many are shuffled."""
+    rates = F.lit([2 * per_label / count for count in n_texts])
+    drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    candidates = drawn.where(F.col("draw") <= rates[F.col("label")]).distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    return candidates.withColumn("place", place).where(F.col("place") <= per_label)
+
+
 def _evidence(sample: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How well each distinct text of the sample fits each profile, and its label."""
+    """How well each text of the sample fits each profile, and its label."""
     shared = sample.sparkSession.sparkContext.broadcast(profiles)
 
     def fit(texts: pa.Array) -> pa.Array:
@@ -199,7 +209,7 @@ def _evidence(sample: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, np.n
         return lists(means.ravel(), np.arange(len(texts) + 1) * means.shape[1])
 
     fits = by_chunk(fit, F.col("text"), "array<double>").alias("fits")
-    table = sample.distinct().select("label", F.xxhash64("text").alias("draw"), fits).toArrow()
+    table = sample.select("label", "draw", fits).toArrow()
     table = table.sort_by([("label", "ascending"), ("draw", "ascending")])
     return Ragged.of_lists(table["fits"]).data.reshape(len(table), -1), table["label"].to_numpy()
 
