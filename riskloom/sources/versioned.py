@@ -115,7 +115,8 @@ class VersionedTable:
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``rows``. If those are few, the table is not shuffled."""
-        return self._rows(self.commit(), matching=rows)
+        # In the session of `rows`, since a stream's session has its own settings for small batches.
+        return VersionedTable(rows.sparkSession, self._path)._rows(self.commit(), matching=rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, note: str | None = None) -> None:
         """Add rows to an append-only table."""
