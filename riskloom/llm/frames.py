@@ -6,6 +6,8 @@ rows at the end. So every extra column passes through, unless a result of the sa
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -109,6 +111,14 @@ def chunks(batches: Iterable, chunk_bytes: int = CHUNK_BYTES) -> Iterator:
             sizes = pc.binary_length(values)
         for part in portions(sizes.fill_null(0).to_numpy() + ROW_BYTES, chunk_bytes):
             yield batch[part]
+        _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the peak memory of all that they ever ran."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def by_chunk(

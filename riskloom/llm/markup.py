@@ -56,8 +56,11 @@ class Element:
         self.in_link = "href" in attributes or self.block is not self and parent.in_link
         self.n_chars, self.has_title, self.has_blocks = 0, tag in ("h1", "main"), False
 
-        words = _words_of_names(attributes) if attributes else frozenset()
-        self.is_header = tag == "header" or "header" in words
+        # The names of a heading repeat its words, and those within code describe its syntax.
+        self.in_code = tag in ("pre", "code") or bool(parent) and parent.in_code
+        is_named = attributes and not self.in_code and tag not in _HEADINGS
+        words = _words_of_names(attributes) if is_named else frozenset()
+        self.is_header = tag == "header" or tag in _CONTAINERS and "header" in words
         self.is_suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
         self.is_furniture = tag in _NEVER_CONTENT or bool(attributes) and _is_invisible(attributes)
 
@@ -152,7 +155,8 @@ def _mark_furniture(elements: list[Element]) -> None:
             element.parent.has_title |= element.has_title
     for element in elements[1:]:
         # A name such as "has-sidebar", or a form, may wrap the article itself.
-        is_wrapper = element.has_title and 2 * element.n_chars > elements[0].n_chars
+        is_large = element.tag == "article" or 2 * element.n_chars > elements[0].n_chars
+        is_wrapper = element.has_title and is_large
         if element.tag in ("html", "body", "main") or is_wrapper and element.tag != "header":
             element.is_suspect = element.is_header = False
         element.is_header |= element.parent.is_header

@@ -50,6 +50,12 @@ PAGES = {
         [ONE, "Yes.", TWO],
     ),
     "nameless comments": (f"<div>{BODY}</div><div>{f'<p>{ASIDE}</p>' * 30}</div>", ARTICLE),
+    "content with the names of furniture": (
+        '<article class="tag-social"><h1>Title</h1><h2 id="related-work">Related work</h2>'
+        '<pre>x <span class="comment"># why</span></pre><table><tr class="header"><th>Name</table></article>'
+        f'<div class="comments">{ASIDE}</div>',
+        ["Title", "Related work", "x # why", "Name"],
+    ),
     "a tiny article": (f"<div><p>{ASIDE}</p></div><article><h1>Hi</h1></article>", ["Hi"]),
     "references and white space": (
         "<p> a&amp;lt;\n\t<b>b</b>c&nbsp;&#233; 1 < 2<!-- <p>no</p> --><br>d<img alt='>'>e</p>",
