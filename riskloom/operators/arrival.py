@@ -17,7 +17,7 @@ from riskloom.operators.history import earlier_payments, with_mean_and_travel
 from riskloom.operators.recent_list import ENTRIES, OPENING_COLUMNS, SWEPT_COLUMNS, RecentList
 from riskloom.operators.timeline import SLICE, Timeline, latest, total_count
 from riskloom.operators.validation import scorable
-from riskloom.schemas import LONG, record
+from riskloom.schemas import LONG, REQUIRED_FIELDS, record
 
 
 def with_arrival_history(
@@ -35,7 +35,9 @@ def with_arrival_history(
     Every column of ``transactions`` passes through Python, so select the needed ones first.
     """
     timeline = arrival_timeline(transactions)
-    return follow_arrivals(timeline, timeline.sliced(scorable(transactions)), config, state, idle_ms)
+    sliced = timeline.sliced(scorable(transactions))
+    busy = timeline.stored_busy(sliced, "arrival_ms", *REQUIRED_FIELDS)
+    return follow_arrivals(timeline, sliced, config, state, idle_ms, busy)
 
 
 def arrival_timeline(transactions: DataFrame) -> Timeline:
@@ -50,29 +52,17 @@ def follow_arrivals(
     config: RuleConfig = DEFAULT_RULES,
     state: DataFrame | None = None,
     idle_ms: int | None = None,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`with_arrival_history` of scorable rows that are sliced already, to share their shuffle."""
-    rows = sliced.withColumns({"_payments": F.lit(1).cast(LONG), "_saved": F.lit(None).cast(ENTRIES)})
-    rows = rows.withColumn("_spent", exact_parts(F.col("amount")))
-    if state is not None:
-        rows = rows.unionByName(timeline.sliced(_as_first_rows(state)), allowMissingColumns=True)
-    neighbours = {
-        "_opening": F.lag("_saved").over(timeline.window),
-        "_opens": F.row_number().over(timeline.window) == 1,
-        "_closes": F.lead("seq").over(timeline.window).isNull(),
-    }
-    rows = timeline.with_earlier(
-        rows.withColumns(neighbours),
-        prior_count=total_count(F.col("_payments")),
-        _prev_arrival=latest(F.col("arrival_ms")),
-        **earlier_payments(F.col("_spent")),
-    )
-    payments = (
-        rows.withColumn("after_expiry", _has_expired(idle_ms))
-        .where(F.col("seq").isNotNull())
-        .drop("_payments", "_spent", "_saved", "_prev_arrival")
-    )
-    swept = _sweep_slices(payments, timeline, recent_list(config))
+    """:func:`with_arrival_history` of scorable rows that are sliced already. This stores nothing.
+
+    What one slice hands to the next is derived from the stored ``busy`` rows. Without them it takes
+    further passes over ``sliced``, which suits rows that are cached.
+    """
+    busy = None if busy is None else _after_state(timeline, busy, state)
+    payments = _with_totals(timeline, _after_state(timeline, sliced, state), busy, idle_ms)
+    of_busy = timeline.busy(payments) if busy is None else _with_totals(timeline, busy, busy, idle_ms)
+    swept = _sweep_slices(payments, of_busy, timeline, recent_list(config))
     previous = ("prev_country", "prev_lat", "prev_lon", "prev_timestamp")
     unless_expired = {name: F.when(~F.col("after_expiry"), F.col(name)) for name in previous}
     return with_mean_and_travel(swept.withColumns(unless_expired)).drop("_opens", "_held", SLICE)
@@ -103,6 +93,38 @@ def recent_list(config: RuleConfig) -> RecentList:
     )
 
 
+def _after_state(timeline: Timeline, sliced: DataFrame, state: DataFrame | None) -> DataFrame:
+    """The payments and the saved state as rows of one kind, each with what it adds to the totals."""
+    rows = sliced.withColumns({"_payments": F.lit(1).cast(LONG), "_saved": F.lit(None).cast(ENTRIES)})
+    rows = rows.withColumn("_spent", exact_parts(F.col("amount")))
+    if state is None:
+        return rows
+    return rows.unionByName(timeline.sliced(_as_first_rows(state)), allowMissingColumns=True)
+
+
+def _with_totals(
+    timeline: Timeline, rows: DataFrame, busy: DataFrame | None, idle_ms: int | None
+) -> DataFrame:
+    """The payments among ``rows``, with all the history that windows can give."""
+    neighbours = {
+        "_opening": F.lag("_saved").over(timeline.window),
+        "_opens": F.row_number().over(timeline.window) == 1,
+        "_closes": F.lead("seq").over(timeline.window).isNull(),
+    }
+    rows = timeline.with_earlier(
+        rows.withColumns(neighbours),
+        busy,
+        prior_count=total_count(F.col("_payments")),
+        _prev_arrival=latest(F.col("arrival_ms")),
+        **earlier_payments(F.col("_spent")),
+    )
+    return (
+        rows.withColumn("after_expiry", _has_expired(idle_ms))
+        .where(F.col("seq").isNotNull())
+        .drop("_payments", "_spent", "_saved", "_prev_arrival")
+    )
+
+
 def _as_first_rows(state: DataFrame) -> DataFrame:
     """An account's past as one row that stands for all its payments. Without a seq it sorts first."""
     return state.select(
@@ -126,12 +148,12 @@ def _has_expired(idle_ms: int | None) -> Column:
     return F.coalesce(idle >= idle_ms, F.lit(False))
 
 
-def _sweep_slices(payments: DataFrame, timeline: Timeline, entries: RecentList) -> DataFrame:
-    """Sweep every slice from the list that its account had by then."""
+def _sweep_slices(payments: DataFrame, busy: DataFrame, timeline: Timeline, entries: RecentList) -> DataFrame:
+    """Sweep every slice from the list that its account had by then, as the ``busy`` payments show."""
     if not timeline.is_cut:
         return _sweep(payments, timeline, entries)
     openings = (
-        _slice_summaries(payments, timeline, entries)
+        _slice_summaries(busy, timeline, entries)
         .groupBy("account_id")
         .applyInArrow(lambda summaries: entries.open_slices(summaries), OPENING_COLUMNS)
     )
@@ -152,10 +174,10 @@ def _sweep_slices(payments: DataFrame, timeline: Timeline, entries: RecentList)
     )
 
 
-def _slice_summaries(payments: DataFrame, timeline: Timeline, entries: RecentList) -> DataFrame:
+def _slice_summaries(busy: DataFrame, timeline: Timeline, entries: RecentList) -> DataFrame:
     """One row per slice of a busy account: what the slice does to any list that enters it."""
     needed = ("seq", "timestamp_ms", "amount", "after_expiry", "_opening", "_closes")
-    alone = _sweep(timeline.busy(payments).select(*timeline.partition, *needed), timeline, entries)
+    alone = _sweep(busy.select(*timeline.partition, *needed), timeline, entries)
     so_far = timeline.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         alone.withColumn("_seen", F.max("timestamp_ms").over(so_far))

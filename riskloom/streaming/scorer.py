@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.config import DEFAULT_RULES, HOUR_MS, RuleConfig
 from riskloom.jobs.account_state import account_state_table, clear_idle
-from riskloom.operators.arrival import closing_state
-from riskloom.operators.scoring import score_by_arrival
+from riskloom.operators.arrival import arrival_timeline, closing_state, follow_arrivals
+from riskloom.operators.scoring import with_scores
+from riskloom.operators.validation import scorable
 from riskloom.sources.versioned import Batch
 from riskloom.streaming.batches import BatchHandler, StreamRun
 from riskloom.streaming.ordered import OrderedSource, start_in_order
@@ -84,14 +85,19 @@ class LiveScorer:
         now_ms = F.lit(time.time_ns() // 1_000_000)
         is_first = not self.state.commit().folders
         with nullcontext() if is_first else cached(self.state.read_matching(payments)) as known:
-            scored = score_by_arrival(payments, self.config, known, self._idle_ms)
-            with cached(scored.withColumn("detection_ts", now_ms)) as scored:
+            with cached(self._scored(payments, known).withColumn("detection_ts", now_ms)) as scored:
                 concurrently(spark, *(partial(consume, scored, batch) for consume in consumers))
                 if then:
                     then()
                 self._advance_clock(scored)
                 self.state.upsert(closing_state(scored), batch)
 
+    def _scored(self, payments: DataFrame, state: DataFrame | None) -> DataFrame:
+        """Busy rows are not stored as they are for a table, or every batch would leave a folder behind."""
+        timeline = arrival_timeline(payments)
+        sliced = timeline.sliced(scorable(payments))
+        return with_scores(follow_arrivals(timeline, sliced, self.config, state, self._idle_ms), self.config)
+
     def _advance_clock(self, scored: DataFrame) -> None:
         """To the batch's earliest arrival, which one time from the far future cannot move."""
         if self._idle_ms is not None and (now_ms := scored.agg(F.min("arrival_ms")).first()[0]) is not None:

@@ -46,7 +46,9 @@ def test_each_payload_is_parsed_once_unless_it_has_an_error(spark, sample_dir, c
     assert re.search(r"isnull\(_error#\d+\) OR isnull\(from_json", plan)
 
 
-@pytest.mark.parametrize("name", ["score_transactions", "rule_change_whatif", "personal_amount_outliers"])
+@pytest.mark.parametrize(
+    "name", ["score_transactions", "score_arrival_order", "rule_change_whatif", "personal_amount_outliers"]
+)
 def test_busy_accounts_add_no_scan_of_all_payments(spark, sample_dir, small_slices, capsys, name):
     plan = physical_plan(spark, sample_dir, name, capsys)
     assert "_slice" in plan and plan.count("transactions.parquet") == 1
