@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import KEY, document_key, join_results, stored, unused_name
+from riskloom.llm.frames import MAX_BROADCAST_ROWS, stored, unused_name, with_fields
+from riskloom.operators.skew import look_up
 
 
 def boilerplate_lines(
@@ -20,10 +21,12 @@ def boilerplate_lines(
     A line is boilerplate if it is on more than ``max_ratio`` of its host's pages, and on at least
     ``min_pages``, which protects small hosts. Both counts are summed within tasks before any shuffle.
     """
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be positive")
     pages = docs.select(F.col(host).cast("string").alias("host"), F.col(text).cast("string").alias("text"))
     totals = stored(pages.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("host_pages")))
     repeated = stored(
-        pages.select("host", F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
+        pages.select("host", F.explode(F.array_distinct(_hashes(F.split("text", "\n")))).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
@@ -43,6 +46,7 @@ def remove_boilerplate(
     host: str = "source",
     text: str = "text",
     doc_id: str = "doc_id",
+    broadcast_lines: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Take every :func:`boilerplate_lines` out of ``text``, and add ``n_lines`` and ``n_lines_dropped``.
 
@@ -51,32 +55,57 @@ def remove_boilerplate(
     back and counts as a page, be it repeated, without id or without text. Null and empty texts have
     no lines and stay as they are. Rows without a host form one site. An empty table stays empty.
 
-    Only hashes of lines are counted and joined. Texts move once, spread by document and not by host.
+    Each page meets the sorted hashes of its host's boilerplate. However large a host is, those are fewer
+    than the lines of ``1 / max_ratio`` of its average pages. If all hosts together have at most
+    ``broadcast_lines``, no text is shuffled. Otherwise texts move once, with large hosts salted.
     """
-    site, body = F.col(host).cast("string"), F.col(text).cast("string")
-    key = document_key(doc_id, site.isNull(), site, body)
-    frequent = stored(boilerplate_lines(docs, max_ratio, min_pages, host, text).select("host", "line"))
-    dropped = (
-        docs.select(*key, site.alias("site"), body.alias("text"))
-        .select(*KEY, "site", F.posexplode(_line_hashes(F.col("text"))).alias("position", "hash"))
-        .where(F.col("hash").isNotNull())
-        .join(frequent, F.col("site").eqNullSafe(F.col("host")) & (F.col("hash") == F.col("line")), "semi")
-        .groupBy(*KEY)
-        .agg(F.collect_set("position").alias("positions"))
+    found = boilerplate_lines(docs, max_ratio, min_pages, host, text)
+    frequent = stored(found.select(_site(F.col("host")), "line"))
+    per_site = frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("frequent"))
+    per_site = per_site.withColumn("steps", _halving_steps(F.size("frequent")))
+    page = F.xxhash64(doc_id, F.col(text).cast("string")).alias("page")
+    pages = docs.select(F.struct("*").alias("row"), _site(F.col(host)), page)
+    if frequent.count() <= broadcast_lines:
+        pages = pages.join(F.broadcast(per_site), "site", "left")
+    else:
+        pages = look_up(pages, per_site, "site", spread_by="page")
+
+    def unless_frequent(line: Column, line_hash: Column) -> Column:
+        return F.when(_holds(F.col("frequent"), F.col("steps"), line_hash), None).otherwise(line)
+
+    body, lines = F.col("row")[text].cast("string"), F.col("lines")
+    kept = F.array_compact(F.zip_with(lines, _hashes(lines), unless_frequent))
+    pages = pages.withColumn("lines", F.split(body, "\n")).withColumn("kept", kept)
+    n_dropped = F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0)).cast("long")
+    results = F.struct(
+        F.when(n_dropped == 0, body).otherwise(F.array_join("kept", "\n")).alias(text),
+        F.when(body != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+        n_dropped.alias("n_lines_dropped"),
     )
-    joined, found = join_results(docs, key, dropped)
-    split = unused_name(joined, "_lines")
-    lines, positions = F.col(split), F.col(found)["positions"]
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions), lambda i: lines[i])
-    results = {
-        text: F.when(positions.isNull(), body).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.when(body != "", F.size(lines)).otherwise(0).cast("long"),
-        "n_lines_dropped": F.coalesce(F.array_size(positions), F.lit(0)).cast("long"),
-    }
-    return joined.withColumn(split, F.split(body, "\n")).withColumns(results).drop(found, split)
-
-
-def _line_hashes(text: Column) -> Column:
+    name = unused_name(docs)
+    return with_fields(pages.select("row.*", results.alias(name)), F.col(name)).drop(name)
+
+
+def _site(host: Column) -> Column:
+    """A number for each host, null included, so that what is broadcast has a known width."""
+    return F.xxhash64(host.isNull(), host.cast("string")).alias("site")
+
+
+def _hashes(lines: Column) -> Column:
     """A hash for each line; null for a blank one."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
     return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+
+
+def _halving_steps(size: Column) -> Column:
+    """The descending powers of two from which any index below ``size`` can be added up."""
+    return F.transform(F.sequence(F.floor(F.log2(size)), F.lit(0)), lambda bit: F.pow(2, bit).cast("int"))
+
+
+def _holds(ascending: Column, steps: Column, value: Column) -> Column:
+    """Whether an array has ``value``, by binary search; a scan would be quadratic on long pages."""
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at)
+
+    return F.get(ascending, F.aggregate(steps, F.lit(0), advance)) == value

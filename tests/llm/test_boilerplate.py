@@ -1,6 +1,17 @@
+from functools import partial
+
+import pytest
+
 from riskloom.llm.boilerplate import boilerplate_lines, remove_boilerplate
+from riskloom.operators.skew import SALT
 from tests.llm.made_up import collected, documents, ordered
 
+either_join = pytest.mark.parametrize(
+    "remove",
+    [remove_boilerplate, partial(remove_boilerplate, broadcast_lines=0)],
+    ids=["broadcast", "salted"],
+)
+
 
 def test_a_line_is_judged_within_its_own_host(spark):
     small = [(number, f"Menu\nsmall {number}", None, "small") for number in range(4)]
@@ -13,7 +24,8 @@ def test_a_line_is_judged_within_its_own_host(spark):
     assert collected(cleaned, "doc_id", "text", "n_lines_dropped") == ordered(expected)
 
 
-def test_odd_rows(spark):
+@either_join
+def test_odd_rows(spark, remove):
     own = "\n".join(f"line {number}" for number in range(30_000))
     cases = [
         (1, " Menu\r\n\nkept\nMenu\n", None, "\nkept\n", 5, 2),
@@ -26,9 +38,36 @@ def test_odd_rows(spark):
         (5, "", None, "", 0, 0),
     ]
     docs = documents(spark, [(doc_id, text, None, host) for doc_id, text, host, *_ in cases])
-    result = collected(remove_boilerplate(docs), "doc_id", "source", "text", "n_lines", "n_lines_dropped")
+    result = collected(remove(docs), "doc_id", "source", "text", "n_lines", "n_lines_dropped")
     assert result == ordered((doc_id, *rest) for doc_id, _, *rest in cases)
 
 
 def test_an_empty_table(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
+
+
+@either_join
+def test_every_line_is_found_in_lists_of_any_length(spark, small_slices, remove):
+    rows, expected = [], []
+    for length in (1, 2, 3, 4, 7, 8, 9, 64, 20_000):
+        menu = "".join(f"entry {number}\n" for number in range(length))
+        for page in range(3 if length > 1 else 100):
+            rows.append((len(rows), f"{menu}page {page}", None, f"host {length}"))
+            expected.append((len(expected), f"page {page}", length))
+    assert collected(remove(documents(spark, rows)), "doc_id", "text", "n_lines_dropped") == ordered(expected)
+
+
+def test_texts_stay_in_place_or_a_large_host_is_salted(spark, small_slices, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = documents(spark, [(number, f"Menu\npage {number}", None, "large") for number in range(200)])
+    remove_boilerplate(docs).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    salted = remove_boilerplate(docs, broadcast_lines=0)
+    salted.explain()
+    assert SALT in capsys.readouterr().out
+    assert collected(salted, "text") == ordered((f"page {number}",) for number in range(200))
+
+
+def test_the_ratio_must_bound_a_hosts_lines(spark):
+    with pytest.raises(ValueError, match="max_ratio"):
+        remove_boilerplate(documents(spark, []), max_ratio=0)
