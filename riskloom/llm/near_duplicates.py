@@ -82,11 +82,13 @@ def drop_near_duplicates(
     """Keep the row with the smallest id of each of the :func:`near_duplicate_groups`, unchanged.
 
     A hash of the text breaks ties. Of rows with the same id and text one stays, even if it is blank.
+    Texts are shuffled only if ids repeat, or if too many rows go for their keys to be broadcast.
     """
     key = document_key(doc_id, text_of(text))
     firsts = _group_firsts(docs.select(text_of(text).alias("text"), *key), threshold, width, BLOCK_SHINGLES)
-    later = firsts.where(F.struct(*KEY) != F.col("first")).select(*KEY)
-    joined, found = join_results(docs, key, later, once_each=True)
+    later = stored(firsts.where(F.struct(*KEY) != F.col("first")).select(*KEY))
+    repeated_ids = docs.select(*key).groupBy("doc").count().where(F.col("count") > 1)
+    joined, found = join_results(docs, key, broadcast_if_few(later), once_each=not repeated_ids.isEmpty())
     return joined.where(F.col(found).isNull()).drop(found)
 
 

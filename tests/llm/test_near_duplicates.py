@@ -123,3 +123,12 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_dropping_among_unique_ids_leaves_texts_in_place(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = [(1, "one two three"), (3, "four five"), (4, ""), (5, ""), (6, None)]
+    result = drop_near_duplicates(documents(spark, [*kept, (2, "One  two three"), (None, "four five")]))
+    result.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert collected(result, "doc_id", "text") == ordered(kept)
