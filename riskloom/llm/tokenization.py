@@ -28,8 +28,9 @@ from riskloom.workspace import discard, scratch_folder
 
 LEXICON_WORDS = 100_000
 
-# A word is looked up or merged once for each chunk of this size in which it occurs.
-_CHUNK_BYTES = 2 << 20
+# A word is looked up or merged once for each chunk of this size in which it occurs. A worker needs
+# about fifty times a chunk in memory.
+_CHUNK_BYTES = 768 << 10
 
 
 class Tokenizer(NamedTuple):
