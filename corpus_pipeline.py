@@ -13,11 +13,14 @@ from riskloom.llm.boilerplate import remove_boilerplate
 from riskloom.llm.decontamination import decontaminate
 from riskloom.llm.frames import stored, text_of
 from riskloom.llm.language import LanguageModel
-from riskloom.llm.near_duplicates import drop_near_duplicates
+from riskloom.llm.near_duplicates import THRESHOLD, drop_near_duplicates
 from riskloom.llm.tables import is_held_out, read_table, read_texts, tokenizer_path
 from riskloom.llm.tokenization import Tokenizer
 from riskloom.workspace import discard
 
+# Two near copies of one document are at least this similar, also where their source lacks the original.
+COPY_SIMILARITY = round(2 * THRESHOLD - 1, 6)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters or without a clear language, judged by their text alone.
@@ -30,9 +33,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, recount ``n_chars``, and drop what had no other lines.
 
-    Documents without boilerplate, null and empty ones too, stay as they are.
+    Documents without boilerplate, null and empty ones too, stay as they are. A group of exact and near
+    copies counts as one page, so its text stays whole for the next stage to keep one of them.
     """
-    cleaned = remove_boilerplate(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
+    pages = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
+    cleaned = remove_boilerplate(pages, copy_similarity=COPY_SIMILARITY)
     is_changed, row = F.col("n_lines_dropped") > 0, F.col("row")
     n_chars = F.when(is_changed, F.length("text")).otherwise(row["n_chars"])
     updated = row.withField("text", F.col("text")).withField("n_chars", n_chars)

@@ -9,33 +9,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import MAX_BROADCAST_ROWS, stored, unused_name, with_fields
+from riskloom.llm.frames import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    stored,
+    text_of,
+    unused_name,
+    with_fields,
+)
 from riskloom.operators.skew import look_up
 
+_SHINGLE_WORDS = 5
+
 
 def boilerplate_lines(
-    docs: DataFrame, max_ratio: float = 0.01, min_pages: int = 3, host: str = "source", text: str = "text"
+    docs: DataFrame,
+    max_ratio: float = 0.01,
+    min_pages: int = 3,
+    host: str = "source",
+    text: str = "text",
+    copy_similarity: float | None = None,
 ) -> DataFrame:
     """Each ``host`` and ``line`` (a 64-bit hash) of boilerplate, with its ``pages`` and ``host_pages``.
 
     A line is boilerplate if it is on more than ``max_ratio`` of its host's pages, and on at least
-    ``min_pages``, which protects small hosts. Both counts are summed within tasks before any shuffle.
+    ``min_pages``, which protects small hosts. A host's texts with identical lines are one page in both
+    counts, so copying a document does not make it boilerplate. Only hashes are shuffled for this.
+
+    With ``copy_similarity``, a line's ``pages`` also leave out the near copies of its most typical page:
+    those of half to twice its length whose word shingles have at least that Jaccard similarity to it.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive")
-    pages = docs.select(F.col(host).cast("string").alias("host"), F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.col(host).cast("string").alias("host"), F.col(text).cast("string").alias("text"))
+    texts = texts.withColumn("lines", _sized_hashes(F.col("text")))
+    texts = texts.withColumn("page", F.xxhash64(F.col("host").isNull(), "host", "lines.line"))
+    pages = stored(texts.select("host", "page", "lines").distinct())
     totals = stored(pages.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("host_pages")))
     repeated = stored(
-        pages.select("host", F.explode(F.array_distinct(_hashes(F.split("text", "\n")))).alias("line"))
-        .where(F.col("line").isNotNull())
+        pages.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
+    is_frequent = (F.col("pages") >= min_pages) & (F.col("pages") / F.col("host_pages") > max_ratio)
+    found = repeated.join(totals, F.col("host").eqNullSafe(F.col("site"))).where(is_frequent).drop("site")
+    if copy_similarity is None:
+        return found
+    found = stored(found.select("*", _site(F.col("host"))))
+    copies = _count_near_copies(_pair_with_typical_pages(pages, found), texts, copy_similarity)
     return (
-        repeated.join(totals, F.col("host").eqNullSafe(F.col("site")))
-        .where(F.col("pages") / F.col("host_pages") > max_ratio)
-        .drop("site")
+        found.join(copies, ["site", "line"], "left")
+        .withColumn("pages", F.col("pages") - F.coalesce("copies", F.lit(0)))
+        .where(is_frequent)
+        .select("host", "line", "pages", "host_pages")
     )
 
 
@@ -47,19 +74,20 @@ def remove_boilerplate(
     text: str = "text",
     doc_id: str = "doc_id",
     broadcast_lines: int = MAX_BROADCAST_ROWS,
+    copy_similarity: float | None = None,
 ) -> DataFrame:
     """Take every :func:`boilerplate_lines` out of ``text``, and add ``n_lines`` and ``n_lines_dropped``.
 
     Lines end at line feeds and are compared without surrounding spaces, tabs and carriage returns.
     Blank lines always stay, and so does a line whose share equals ``max_ratio``. Every row comes
-    back and counts as a page, be it repeated, without id or without text. Null and empty texts have
-    no lines and stay as they are. Rows without a host form one site. An empty table stays empty.
+    back, be it repeated, without id or without text. Null and empty texts have no lines and stay
+    as they are. Rows without a host form one site. An empty table stays empty.
 
     Each page meets the sorted hashes of its host's boilerplate. However large a host is, those are fewer
     than the lines of ``1 / max_ratio`` of its average pages. If all hosts together have at most
     ``broadcast_lines``, no text is shuffled. Otherwise texts move once, with large hosts salted.
     """
-    found = boilerplate_lines(docs, max_ratio, min_pages, host, text)
+    found = boilerplate_lines(docs, max_ratio, min_pages, host, text, copy_similarity)
     frequent = stored(found.select(_site(F.col("host")), "line"))
     per_site = frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("frequent"))
     per_site = per_site.withColumn("steps", _halving_steps(F.size("frequent")))
@@ -86,15 +114,73 @@ def remove_boilerplate(
     return with_fields(pages.select("row.*", results.alias(name)), F.col(name)).drop(name)
 
 
+def _pair_with_typical_pages(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each ``page`` with the frequent ``lines`` for which another of like length is the ``typical`` one.
+
+    Of the pages with a line, that is the one whose frequent lines outweigh its own the most.
+    """
+    keys = ["site", "line"]
+    length = F.aggregate("lines.size", F.lit(0), lambda total, size: total + size).cast("long")
+    held = pages.select(_site(F.col("host")), "page", length.alias("length"), "lines")
+    held = held.select("site", "page", "length", F.inline("lines"))
+    weighed = stored(
+        held.join(broadcast_if_few(frequent.select(*keys)), keys)
+        .groupBy("site", "page", "length")
+        .agg((2 * F.sum("size") - F.col("length")).alias("excess"), F.collect_set("line").alias("lines"))
+    ).select("site", "page", "length", "excess", F.explode("lines").alias("line"))
+    best = stored(weighed.groupBy(*keys).agg(F.max(F.struct("excess", "length", "page")).alias("best")))
+    is_as_long = F.greatest("length", "best.length") <= 2 * F.least("length", "best.length")
+    return stored(
+        weighed.join(broadcast_if_few(best), keys)
+        .where((F.col("page") != F.col("best.page")) & is_as_long)
+        .groupBy("site", "page", F.col("best.page").alias("typical"))
+        .agg(F.collect_list("line").alias("lines"))
+    )
+
+
+def _count_near_copies(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """For each ``site`` and ``line``, how many of its pages are near ``copies`` of its typical one."""
+    wanted = stored(pairs.select(F.explode(F.array("page", "typical")).alias("page")).distinct())
+    words = F.regexp_extract_all(F.lower(text_of("text")), F.lit(r"\S+"), 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
+    sets = stored(
+        texts.join(broadcast_if_few(wanted), "page")
+        .select("page", words.alias("words"))
+        .select("page", F.array_distinct(shingles).alias("own"))
+        .dropDuplicates(["page"])
+    )
+    compared = stored(pairs.join(sets, "page"))
+    compared = look_up(compared, sets.toDF("typical", "other"), "typical", spread_by="page")
+    shared = F.size(F.array_intersect("own", "other"))
+    return stored(
+        compared.where(shared / F.size(F.array_union("own", "other")) >= similarity)
+        .select("site", F.explode("lines").alias("line"))
+        .groupBy("site", "line")
+        .agg(F.count("*").alias("copies"))
+    )
+
+
 def _site(host: Column) -> Column:
     """A number for each host, null included, so that what is broadcast has a known width."""
     return F.xxhash64(host.isNull(), host.cast("string")).alias("site")
 
 
+def _trimmed(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
+
+
 def _hashes(lines: Column) -> Column:
     """A hash for each line; null for a blank one."""
-    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+    return F.transform(_trimmed(lines), lambda line: F.when(line != "", F.xxhash64(line)))
+
+
+def _sized_hashes(text: Column) -> Column:
+    """The hash and the ``size`` in bytes of each ``line`` that is not blank."""
+    lines = F.array_remove(_trimmed(F.split(F.coalesce(text, F.lit("")), "\n")), "")
+    return F.transform(
+        lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.octet_length(line).alias("size"))
+    )
 
 
 def _halving_steps(size: Column) -> Column:

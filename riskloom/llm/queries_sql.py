@@ -57,13 +57,17 @@ FROM sets JOIN (SELECT doc, min(doc_id) AS component_id FROM reached GROUP BY do
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
 WITH pages AS MATERIALIZED (
-    SELECT row_number() OVER () AS page, doc_id, source, text, string_split(text, e'\n') AS lines,
-           count(*) OVER (PARTITION BY source) AS host_pages
-    FROM documents
+    SELECT doc_id, source, text, string_split(text, e'\n') AS lines FROM documents
+), contents AS (
+    SELECT DISTINCT source,
+           [trim(line, e' \t\r') FOR line IN coalesce(lines, []) IF trim(line, e' \t\r') <> ''] AS content
+    FROM pages
+), counted AS MATERIALIZED (
+    SELECT row_number() OVER () AS page, source, content, count(*) OVER (PARTITION BY source) AS host_pages
+    FROM contents
 ), frequent AS (
     SELECT source, line
-    FROM (SELECT page, source, host_pages, trim(unnest(lines), e' \t\r') AS line FROM pages)
-    WHERE line <> ''
+    FROM (SELECT page, source, host_pages, unnest(content) AS line FROM counted)
     GROUP BY source, line, host_pages
     HAVING count(DISTINCT page) >= 3 AND count(DISTINCT page) / host_pages > 0.01e0
 ), cleaned AS (

@@ -33,7 +33,8 @@ def test_odd_rows(spark, remove):
         (1, "Menu", "other", "Menu", 1, 0),
         (None, "echo\necho\necho\nMenu", None, "echo\necho\necho", 4, 1),
         (2, "Menu\n" * 30_000 + own, None, own, 60_000, 30_000),
-        *[(3, "thrice\n", None, "", 2, 1)] * 3,
+        *[(3, "thrice\n", None, "thrice\n", 2, 0)] * 3,
+        *[(3, "Menu\n", None, "", 2, 1)] * 3,
         (4, None, None, None, 0, 0),
         (5, "", None, "", 0, 0),
     ]
@@ -42,6 +43,15 @@ def test_odd_rows(spark, remove):
     assert result == ordered((doc_id, *rest) for doc_id, _, *rest in cases)
 
 
+def test_identical_texts_are_one_page_of_their_host(spark):
+    copies = [(number, "Menu\nstory\nend" + " " * (number % 3), None, "site") for number in range(400)]
+    others = [(number, f"Menu\npage {number}", None, "site") for number in (400, 401)]
+    docs = documents(spark, copies + others)
+    assert [(row.pages, row.host_pages) for row in boilerplate_lines(docs).collect()] == [(3, 3)]
+    expected = ((doc_id, text.removeprefix("Menu\n")) for doc_id, text, *_ in copies + others)
+    assert collected(remove_boilerplate(docs), "doc_id", "text") == ordered(expected)
+
+
 def test_an_empty_table(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
 

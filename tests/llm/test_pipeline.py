@@ -59,6 +59,29 @@ def test_each_stage_removes_its_own_flaws_and_nothing_else(spark, tmp_path, writ
     assert collected(result, "doc_id", "text", "n_chars", "token_ids", "round_trips") == ordered(expected)
 
 
+def test_a_group_of_copies_with_a_third_of_a_host_ends_as_one_whole_document(spark, tmp_path):
+    rng, rows, expected = random.Random(19), [], []
+    for n_lines, n_words, edits in [(12, 20, 1), (3, 120, 2), (2, 40, 1)]:
+        story = " \n ".join(prose(rng, n_words) for _ in range(n_lines))
+        group = [story] * 5 + [edited(rng, story, edits) for _ in range(15)]
+        others = [prose(rng, 80) for _ in range(40)]
+        numbered = list(enumerate(group + others, len(rows)))
+        rows += [(doc_id, f"{text}\n{NOTICE}", "en", f"site {n_lines}") for doc_id, text in numbered]
+        rows += [(len(rows) + n, edited(rng, story, edits), "en", f"mirror {n_lines}") for n in range(8)]
+        expected += [numbered[0], *numbered[len(group) :]]
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows))
+    assert collected(result, "doc_id", "text") == ordered(expected)
+
+
+def test_short_pages_under_a_long_menu_are_not_taken_for_copies(spark, tmp_path):
+    rng = random.Random(20)
+    menu = "\n".join(prose(rng, 10) for _ in range(30))
+    bodies = list(enumerate(prose(rng, count) for count in [10] * 10 + [400] * 3))
+    docs = documents(spark, [(doc_id, f"{menu}\n{body}", "en", "site") for doc_id, body in bodies])
+    result = corpus_pipeline.strip_boilerplate(spark, docs, str(tmp_path))
+    assert collected(result, "doc_id", "text") == ordered(bodies)
+
+
 def test_later_stages_keep_rows_without_text(spark, tmp_path):
     rows = [(1, None), (2, ""), (None, None)]
     data_dir, docs = write_tables(spark, tmp_path, rows), documents(spark, rows)
