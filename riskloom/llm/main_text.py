@@ -46,6 +46,9 @@ def extract_main_text(
     of the article if ``window`` of its lines hold ``surge`` characters. The main hill always is, so a
     short article is not lost, and inside an ``<article>`` element any rise is enough.
 
+    An ``<article>`` or ``<main>`` bounds the text, and so does a bare top-level ``div`` with the title
+    and several full paragraphs. Otherwise the text runs across containers until a window has no prose.
+
     A page that is null, empty or all furniture gives an empty text. Each whole page is read alone, so
     repeated rows get equal results. Nothing is shuffled, and an empty table stays empty.
     """
@@ -60,7 +63,7 @@ def extract_main_text(
 
 
 def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
-    """The lines from the first surge to the last dive, in the part of the page with the main hill."""
+    """The lines from the first surge to the last dive, in and around the main hill's part of the page."""
     hills = _hills(lines, window)
     if not hills:
         return []
@@ -75,9 +78,35 @@ def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
         inside = [hill for hill in inside if _holder(lines[hill.first]) is home]
     surging = [hill for hill in inside if hill.peak >= threshold or _is_beside(lines[hill.first], home)]
     first, last = surging[0].first, surging[-1].last
+    core = range(first, last + 1)
+    if not scope.article and not _is_whole_story(lines[first : last + 1], scope, surge):
+        start, end = _dive(lines, first, -1, window), _dive(lines, last, 1, window)
+        for hill in hills:
+            if hill.peak >= surge and start <= hill.first <= end:
+                first, last = min(first, hill.first), max(last, hill.last)
     if first and lines[first - 1].block.tag == "h1" and not _has_title(lines[first : last + 1]):
         first -= 1
-    return lines[first : last + 1]
+    # Lines of nothing but links between the story's containers are menus.
+    parts = {_holder(lines[hill.first]) for hill in hills if hill.peak >= surge}
+    story = enumerate(lines[first : last + 1], first)
+    return [line for at, line in story if line.n_prose or at in core or _holder(line) in parts]
+
+
+def _dive(lines: list[Line], start: int, step: int, window: int) -> int:
+    """The last line with prose, going from ``start`` by ``step``, before a whole window has none."""
+    reached, at = start, start + step
+    while 0 <= at < len(lines) and abs(at - reached) <= window:
+        if lines[at].n_prose:
+            reached = at
+        at += step
+    return reached
+
+
+def _is_whole_story(lines: list[Line], scope: Element, surge: int) -> bool:
+    """Whether a bare top-level ``div`` stands for an ``<article>``: it has the title and full paragraphs."""
+    is_bare = scope.tag == "div" and not scope.style_class and scope.parent.tag in ("", "body")
+    paragraphs = sum(line.n_prose >= surge and line.block.tag != "h1" for line in lines)
+    return is_bare and _has_title(lines) and paragraphs > 1
 
 
 def _hills(lines: list[Line], window: int) -> list[_Hill]:

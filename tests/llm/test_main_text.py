@@ -45,6 +45,24 @@ PAGES = {
         "</div><div>All rights reserved</div>",
         ["Title", ONE, THREE],
     ),
+    "parts of different classes": (
+        f"<div class=lead><p>{ONE}</p></div><div class=body><p>{TWO}</p></div>",
+        [ONE, TWO],
+    ),
+    "parts without a class": (
+        f"{MENU}<h1>Title</h1><div><p>{TWO}</p></div><div><h2>More</h2></div><div><p>{ONE}</p></div>{MENU}"
+        f"<div><div><p>{THREE}</p></div></div><div><p>All rights reserved</p></div>",
+        ["Title", TWO, "More", ONE, THREE],
+    ),
+    "a lead with the title": (
+        f"<div class=lead>{BODY}</div><div class=body><p>{THREE}</p></div>",
+        [*ARTICLE, THREE],
+    ),
+    "a part outside all containers": (f"<p>{ONE}</p><div><p>{TWO}</p></div>", [ONE, TWO]),
+    "text beyond a dive": (
+        f"<div><p>{ONE}</p></div><div><p>{TWO}</p></div>{MENU * 3}<div><p>{ASIDE}</p></div>",
+        [ONE, TWO],
+    ),
     "a div for each paragraph": (
         f"<div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div>",
         [ONE, "Yes.", TWO],
