@@ -17,6 +17,7 @@ from riskloom.sources.files import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 _step_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
@@ -60,6 +61,21 @@ def discard(*steps: DataFrame) -> None:
         _step_folders.pop(step).remove()
 
 
+@contextmanager
+def scratch_steps(write: Store = materialize) -> Iterator[Store]:
+    """A function like :func:`materialize` whose results are all freed when the block ends."""
+    steps = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        steps.append(write(rows))
+        return steps[-1]
+
+    try:
+        yield store
+    finally:
+        discard(*steps)
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """As :func:`materialize`, with the number of rows, or of those that meet ``condition``."""
     stored = materialize(rows)
