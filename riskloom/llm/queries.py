@@ -14,6 +14,7 @@ from riskloom.llm.neighbours import build_index, nearest_neighbours, tuned_facto
 from riskloom.llm.personal_data import find_personal_data
 from riskloom.llm.quality import QualityModel
 from riskloom.llm.repeats import remove_repeats
+from riskloom.llm.sketch_dedup import duplicate_groups
 from riskloom.llm.tables import is_held_out, read_table, read_texts, tokenizer_path
 from riskloom.llm.tokenization import Tokenizer
 
@@ -120,6 +121,11 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sketched_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the smallest id among its near copies by four-word shingles, and if it stays."""
+    return duplicate_groups(read_texts(spark, data_dir, "documents"), width=4)
+
+
 def _held_out() -> Column:
     return F.coalesce(is_held_out(), F.lit(False)).alias("held_out")
 

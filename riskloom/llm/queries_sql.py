@@ -33,11 +33,14 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
 FROM docs LEFT JOIN hits USING (doc)
 """
 
-NEAR_DUPLICATE_COMPONENTS = rf"""
+
+def _shingle_components(width: int) -> str:
+    return rf"""
 WITH RECURSIVE sets AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id,
-           list_distinct([array_to_string(words[i:i + 4], ' ')
-                          FOR i IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)]) AS shingles
+           list_distinct([array_to_string(words[i:i + {width - 1}], ' ')
+                          FOR i IN range(1, greatest(len(words) - {width - 1}, least(len(words), 1)) + 1)])
+               AS shingles
     FROM (SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS words FROM documents)
 ), uses AS (
     SELECT doc, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
@@ -55,6 +58,11 @@ SELECT sets.doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc, min(doc_id) AS component_id FROM reached GROUP BY doc) USING (doc)
 """
 
+
+NEAR_DUPLICATE_COMPONENTS = _shingle_components(5)
+
+FOUR_WORD_DUPLICATE_GROUPS = f"SELECT *, doc_id = component_id AS kept FROM ({_shingle_components(4)})"
+
 TEXTS_WITHOUT_BOILERPLATE = r"""
 WITH pages AS MATERIALIZED (
     SELECT doc_id, source, text, string_split(text, e'\n') AS lines FROM documents

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
 from fractions import Fraction
@@ -96,3 +97,68 @@ def base_personal_data(text: str | None) -> list[tuple[str, int, int]]:
         if is_valid(match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_digest(*values: object) -> str:
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(leaves: list[tuple], fan_out: int) -> tuple[str | None, list[tuple[str, list]]]:
+    """From the group, id and digest of each leaf: the root, and each leaf's subroot and proof."""
+    proofs, subroots, groups = [[] for _ in leaves], {}, defaultdict(list)
+
+    def climb(level: list[tuple[str, list[int]]]) -> tuple[str, list[int]]:
+        while len(level) > 1:
+            runs, level = [level[at : at + fan_out] for at in range(0, len(level), fan_out)], []
+            for run in runs:
+                digests = [digest for digest, _ in run]
+                for position, (_, below) in enumerate(run):
+                    for row in below:
+                        proofs[row].append((position, digests[:position] + digests[position + 1 :]))
+                level.append((sha256(*digests), [row for _, below in run for row in below]))
+        return level[0]
+
+    for row in sorted(range(len(leaves)), key=lambda row: [(part is not None, part) for part in leaves[row]]):
+        groups[leaves[row][0]].append((leaves[row][2], [row]))
+    tops = [climb(level) for level in groups.values()]
+    for digest, below in tops:
+        subroots.update(dict.fromkeys(below, digest))
+    root = climb(tops)[0] if tops else None
+    return root, [(subroots[row], proof) for row, proof in enumerate(proofs)]
+
+
+def folded(leaf: str, proof: list[tuple[int, list[str]]]) -> str:
+    for position, siblings in proof:
+        leaf = sha256(*siblings[:position], leaf, *siblings[position:])
+    return leaf
+
+
+def near_words(words: dict[str, int]) -> dict[str, set[str]]:
+    """Words are near if one is the other less a letter, or both are equal but for one place."""
+    near, gapped = {word: set() for word in words}, defaultdict(set)
+    for word in words:
+        for at in range(len(word)):
+            gapped[word[:at], word[at + 1 :]].add(word)
+    for (head, tail), alike in gapped.items():
+        shorter = {head + tail} & near.keys()
+        for word in alike | shorter:
+            near[word] |= (alike | shorter) - {word}
+    return near
+
+
+def spelling_variants(words: dict[str, int], dominance: int = 10) -> list[tuple]:
+    """Each word with its form, root, count, number of near words, and its form's count."""
+    near, forms = near_words(words), {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-words[other], other), default=None)
+        if best is not None and words[best] >= dominance * words[word]:
+            forms[word] = best
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), words.get(forms.get(w))) for w, n in words.items()]

@@ -31,8 +31,9 @@ def sha256(content: str | bytes) -> str:
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
         (queries.near_duplicate_components, queries_sql.NEAR_DUPLICATE_COMPONENTS),
         (queries.texts_without_boilerplate, queries_sql.TEXTS_WITHOUT_BOILERPLATE),
+        (queries.sketched_duplicate_groups, queries_sql.FOUR_WORD_DUPLICATE_GROUPS),
     ],
-    ids=["contamination", "near duplicates", "boilerplate"],
+    ids=["contamination", "near duplicates", "boilerplate", "sketched duplicates"],
 )
 def test_query_equals_its_sql(spark, sample_dir, query, statement):
     connection = duckdb.connect()
