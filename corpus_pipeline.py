@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes all that the one before kept. All but the last return the columns they were given,
-extra ones included. An empty table passes through every stage as an empty table.
+extra ones included. An empty table passes through every stage as an empty table. Every stage reads
+a text whole, however long it is, and needs memory in proportion to it.
 """
 
 from __future__ import annotations
@@ -13,19 +14,18 @@ from riskloom.llm.boilerplate import remove_boilerplate
 from riskloom.llm.decontamination import decontaminate
 from riskloom.llm.frames import stored, text_of
 from riskloom.llm.language import LanguageModel
-from riskloom.llm.near_duplicates import THRESHOLD, drop_near_duplicates
+from riskloom.llm.near_duplicates import drop_near_duplicates
 from riskloom.llm.tables import is_held_out, read_table, read_texts, tokenizer_path
 from riskloom.llm.tokenization import Tokenizer
 from riskloom.workspace import discard
 
-# Two near copies of one document are at least this similar, also where their source lacks the original.
-COPY_SIMILARITY = round(2 * THRESHOLD - 1, 6)
-
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters or without a clear language, judged by their text alone.
 
-    Languages are learned from the documents' own labels. If none has one, all documents stay.
+    Languages are learned from the documents' own labels. If none has one, all documents stay. Otherwise
+    null and empty texts go, and so does a text on which two languages tie. Repeated rows share their fate,
+    and a very long text is judged by all its letters.
     """
     return LanguageModel.train(docs.where(~is_held_out())).keep_identified(docs)
 
@@ -34,10 +34,12 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove each source's boilerplate lines, recount ``n_chars``, and drop what had no other lines.
 
     Documents without boilerplate, null and empty ones too, stay as they are. A group of exact and near
-    copies counts as one page, so its text stays whole for the next stage to keep one of them.
+    copies counts as one page, so its text stays whole for the next stage to keep one of them. Pages with
+    text of their own under one template lose the template. Repeated rows get equal results, a line right
+    at the ratio stays, and a very long text is treated like any other.
     """
     pages = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
-    cleaned = remove_boilerplate(pages, copy_similarity=COPY_SIMILARITY)
+    cleaned = remove_boilerplate(pages)
     is_changed, row = F.col("n_lines_dropped") > 0, F.col("row")
     n_chars = F.when(is_changed, F.length("text")).otherwise(row["n_chars"])
     updated = row.withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -46,19 +48,28 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. Blank texts are nobody's copy."""
+    """Keep the smallest id of each group of exact and near copies.
+
+    Null and blank texts are nobody's copy. A hash of the text breaks a tie in ids, and of repeated rows one
+    stays. Long texts are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that quote ten words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows share their fate. One quotation
+    anywhere in a text of any length is enough, so there are no ties.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trips``: whether the ids decode to the text again.
 
-    Null is encoded as an empty text.
+    These replace columns of the same names. Null is encoded as an empty text, a long text is never cut,
+    and repeated rows get equal ids. Of equal merges, the leftmost comes first.
     """
     decoded = Tokenizer.compile(docs, tokenizer_path()).round_trip(docs, decoded="round_trips")
     return decoded.withColumns(
