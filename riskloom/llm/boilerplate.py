@@ -2,68 +2,69 @@
 
 A menu or a legal notice is on a large share of one site's pages, however small that site is within
 the corpus. So a line is measured against the pages of its own host, not against a global count.
+
+Copying a story makes its lines common too. What tells the two apart is the rest of a page: under a
+menu it is new text, while in a copy it is only edited lines of the same story. Copies count once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import (
-    MAX_BROADCAST_ROWS,
-    broadcast_if_few,
-    stored,
-    text_of,
-    unused_name,
-    with_fields,
-)
+from riskloom.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_few, stored, unused_name, with_fields
 from riskloom.operators.skew import look_up
+from riskloom.workspace import Store, scratch_steps
+
+# Common lines that make up a whole page are a story, and not a mere notice, from this size on.
+STORY_BYTES = 200
 
-_SHINGLE_WORDS = 5
+_LINE = ["site", "line"]
 
 
 def boilerplate_lines(
-    docs: DataFrame,
-    max_ratio: float = 0.01,
-    min_pages: int = 3,
-    host: str = "source",
-    text: str = "text",
-    copy_similarity: float | None = None,
+    docs: DataFrame, max_ratio: float = 0.01, min_pages: int = 3, host: str = "source", text: str = "text"
 ) -> DataFrame:
-    """Each ``host`` and ``line`` (a 64-bit hash) of boilerplate, with its ``pages`` and ``host_pages``.
+    """Each ``host`` and ``line`` (a hash) of boilerplate, its ``pages``, ``host_pages`` and ``keeper``.
+
+    A line is common if it is on more than ``max_ratio`` of its host's pages, and on at least
+    ``min_pages``, which protects small hosts. A host's texts with identical lines are one page.
 
-    A line is boilerplate if it is on more than ``max_ratio`` of its host's pages, and on at least
-    ``min_pages``, which protects small hosts. A host's texts with identical lines are one page in both
-    counts, so copying a document does not make it boilerplate. Only hashes are shuffled for this.
+    It is boilerplate if it stays common without the edited copies of its most typical page. Those have
+    half to twice that page's length, and it holds at least half the word pairs of their uncommon lines.
 
-    With ``copy_similarity``, a line's ``pages`` also leave out the near copies of its most typical page:
-    those of half to twice its length whose word shingles have at least that Jaccard similarity to it.
+    So that no story vanishes, a page of nothing but boilerplate is the ``keeper`` of its rarest lines,
+    if they have ``STORY_BYTES``. Of several such pages the longest is, and a hash breaks all ties.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive")
-    texts = docs.select(F.col(host).cast("string").alias("host"), F.col(text).cast("string").alias("text"))
-    texts = texts.withColumn("lines", _sized_hashes(F.col("text")))
-    texts = texts.withColumn("page", F.xxhash64(F.col("host").isNull(), "host", "lines.line"))
-    pages = stored(texts.select("host", "page", "lines").distinct())
-    totals = stored(pages.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("host_pages")))
-    repeated = stored(
-        pages.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
-    )
-    is_frequent = (F.col("pages") >= min_pages) & (F.col("pages") / F.col("host_pages") > max_ratio)
-    found = repeated.join(totals, F.col("host").eqNullSafe(F.col("site"))).where(is_frequent).drop("site")
-    if copy_similarity is None:
-        return found
-    found = stored(found.select("*", _site(F.col("host"))))
-    copies = _count_near_copies(_pair_with_typical_pages(pages, found), texts, copy_similarity)
-    return (
-        found.join(copies, ["site", "line"], "left")
-        .withColumn("pages", F.col("pages") - F.coalesce("copies", F.lit(0)))
-        .where(is_frequent)
-        .select("host", "line", "pages", "host_pages")
+    name, content = F.col("host"), F.col("content")
+    texts = docs.select(F.col(host).cast("string").alias("host"), _content(F.col(text)).alias("content"))
+    texts = texts.withColumn("page", _page(name, content))
+    sized = F.transform(
+        content, lambda line: F.struct(F.xxhash64(line).alias("line"), F.octet_length(line).alias("size"))
     )
+    is_common = (F.col("pages") >= min_pages) & (F.col("pages") / F.col("host_pages") > max_ratio)
+    with scratch_steps(stored) as store:
+        pages = store(texts.select(name, _site(name), "page", sized.alias("lines")).distinct())
+        totals = store(pages.groupBy(name, "site").agg(F.count("*").alias("host_pages")))
+        repeated = store(
+            pages.select("site", F.explode(F.array_distinct("lines.line")).alias("line"))
+            .groupBy(*_LINE)
+            .agg(F.count("*").alias("pages"))
+            .where(F.col("pages") >= min_pages)
+        )
+        common = store(repeated.join(totals, "site").where(is_common))
+        holders = store(_holders(pages, common))
+        found = store(
+            common.join(_count_copies(_pair_with_typical_pages(holders, store), texts, store), _LINE, "left")
+            .withColumn("pages", F.col("pages") - F.coalesce("copies", F.lit(0)))
+            .where(is_common)
+        )
+        found = found.join(_keepers(holders, found), _LINE, "left")
+        return stored(found.select("host", "line", "pages", "host_pages", "keeper"))
 
 
 def remove_boilerplate(
@@ -74,7 +75,6 @@ def remove_boilerplate(
     text: str = "text",
     doc_id: str = "doc_id",
     broadcast_lines: int = MAX_BROADCAST_ROWS,
-    copy_similarity: float | None = None,
 ) -> DataFrame:
     """Take every :func:`boilerplate_lines` out of ``text``, and add ``n_lines`` and ``n_lines_dropped``.
 
@@ -87,8 +87,10 @@ def remove_boilerplate(
     than the lines of ``1 / max_ratio`` of its average pages. If all hosts together have at most
     ``broadcast_lines``, no text is shuffled. Otherwise texts move once, with large hosts salted.
     """
-    found = boilerplate_lines(docs, max_ratio, min_pages, host, text, copy_similarity)
-    frequent = stored(found.select(_site(F.col("host")), "line"))
+    # A line that a page keeps is listed a second time, hashed together with that page.
+    kept_by = F.when(F.col("keeper").isNotNull(), F.xxhash64("line", "keeper"))
+    listed = F.explode(F.array_compact(F.array("line", kept_by))).alias("line")
+    frequent = boilerplate_lines(docs, max_ratio, min_pages, host, text).select(_site(F.col("host")), listed)
     per_site = frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("frequent"))
     per_site = per_site.withColumn("steps", _halving_steps(F.size("frequent")))
     page = F.xxhash64(doc_id, F.col(text).cast("string")).alias("page")
@@ -98,12 +100,24 @@ def remove_boilerplate(
     else:
         pages = look_up(pages, per_site, "site", spread_by="page")
 
-    def unless_frequent(line: Column, line_hash: Column) -> Column:
-        return F.when(_holds(F.col("frequent"), F.col("steps"), line_hash), None).otherwise(line)
+    def is_listed(line_hash: Column) -> Column:
+        return _holds(F.col("frequent"), F.col("steps"), line_hash)
+
+    def without(is_dropped: Callable[[Column], Column]) -> Column:
+        def unless_dropped(line: Column, line_hash: Column) -> Column:
+            return F.when(is_dropped(line_hash), None).otherwise(line)
 
-    body, lines = F.col("row")[text].cast("string"), F.col("lines")
-    kept = F.array_compact(F.zip_with(lines, _hashes(lines), unless_frequent))
-    pages = pages.withColumn("lines", F.split(body, "\n")).withColumn("kept", kept)
+        return F.array_compact(F.zip_with(lines, _hashes(lines), unless_dropped))
+
+    body, lines, emptied = F.col("row")[text].cast("string"), F.col("lines"), F.col("emptied")
+    is_emptied = ~F.exists(_trimmed(F.col("kept")), lambda line: line != "")
+    spared = without(lambda key: is_listed(key) & ~is_listed(F.xxhash64(key, emptied)))
+    pages = (
+        pages.withColumn("lines", F.split(body, "\n"))
+        .withColumn("kept", without(is_listed))
+        .withColumn("emptied", F.when(is_emptied, _page(F.col("row")[host].cast("string"), _content(body))))
+        .withColumn("kept", F.when(emptied.isNotNull(), spared).otherwise(F.col("kept")))
+    )
     n_dropped = F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0)).cast("long")
     results = F.struct(
         F.when(n_dropped == 0, body).otherwise(F.array_join("kept", "\n")).alias(text),
@@ -114,53 +128,98 @@ def remove_boilerplate(
     return with_fields(pages.select("row.*", results.alias(name)), F.col(name)).drop(name)
 
 
-def _pair_with_typical_pages(pages: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each ``page`` with the frequent ``lines`` for which another of like length is the ``typical`` one.
+def _holders(pages: DataFrame, common: DataFrame) -> DataFrame:
+    """Each page with common ``lines``, which have their ``place``; its ``length``, and its ``own`` bytes."""
+    lines = F.posexplode("lines").alias("place", "entry")
+    return (
+        pages.select("site", "page", _total(F.col("lines.size")).alias("length"), "lines")
+        .select("site", "page", "length", lines)
+        .select("*", "entry.*")
+        .join(broadcast_if_few(common.select(*_LINE)), _LINE)
+        .groupBy("site", "page", "length")
+        .agg(
+            (F.col("length") - F.sum("size")).alias("own"),
+            F.collect_list(F.struct("line", "size", "place")).alias("lines"),
+        )
+    )
+
+
+def _pair_with_typical_pages(holders: DataFrame, store: Store) -> DataFrame:
+    """Each ``page`` with the common ``lines`` for which another of like length is the ``typical`` one.
 
-    Of the pages with a line, that is the one whose frequent lines outweigh its own the most.
+    Of the pages with a line, that is the one whose common lines outweigh its own the most. ``places``
+    are those of all the page's common lines.
     """
-    keys = ["site", "line"]
-    length = F.aggregate("lines.size", F.lit(0), lambda total, size: total + size).cast("long")
-    held = pages.select(_site(F.col("host")), "page", length.alias("length"), "lines")
-    held = held.select("site", "page", "length", F.inline("lines"))
-    weighed = stored(
-        held.join(broadcast_if_few(frequent.select(*keys)), keys)
-        .groupBy("site", "page", "length")
-        .agg((2 * F.sum("size") - F.col("length")).alias("excess"), F.collect_set("line").alias("lines"))
-    ).select("site", "page", "length", "excess", F.explode("lines").alias("line"))
-    best = stored(weighed.groupBy(*keys).agg(F.max(F.struct("excess", "length", "page")).alias("best")))
+    held = holders.withColumn("line", F.explode(F.array_distinct("lines.line"))).drop("lines")
+    excess = (F.col("length") - 2 * F.col("own")).alias("excess")
+    best = store(held.groupBy(*_LINE).agg(F.max(F.struct(excess, "length", "page")).alias("best")))
     is_as_long = F.greatest("length", "best.length") <= 2 * F.least("length", "best.length")
-    return stored(
-        weighed.join(broadcast_if_few(best), keys)
+    return store(
+        held.join(broadcast_if_few(best), _LINE)
         .where((F.col("page") != F.col("best.page")) & is_as_long)
         .groupBy("site", "page", F.col("best.page").alias("typical"))
         .agg(F.collect_list("line").alias("lines"))
+        .join(holders.select("page", F.col("lines.place").alias("places")), "page")
     )
 
 
-def _count_near_copies(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """For each ``site`` and ``line``, how many of its pages are near ``copies`` of its typical one."""
-    wanted = stored(pairs.select(F.explode(F.array("page", "typical")).alias("page")).distinct())
-    words = F.regexp_extract_all(F.lower(text_of("text")), F.lit(r"\S+"), 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
-    sets = stored(
-        texts.join(broadcast_if_few(wanted), "page")
-        .select("page", words.alias("words"))
-        .select("page", F.array_distinct(shingles).alias("own"))
-        .dropDuplicates(["page"])
-    )
-    compared = stored(pairs.join(sets, "page"))
-    compared = look_up(compared, sets.toDF("typical", "other"), "typical", spread_by="page")
-    shared = F.size(F.array_intersect("own", "other"))
-    return stored(
-        compared.where(shared / F.size(F.array_union("own", "other")) >= similarity)
+def _count_copies(pairs: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """For each ``site`` and ``line``, how many of its pages are edited ``copies`` of its typical one."""
+    wanted, content = store(pairs.select(F.explode(F.array("page", "typical"))).distinct()), F.col("content")
+    fetched = texts.join(broadcast_if_few(wanted.toDF("page")), "page").dropDuplicates(["page"])
+    fetched = store(fetched.select("page", content))
+    own_places = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), "places")
+    own = _word_pairs(F.transform(own_places, lambda place: content[place])).alias("own")
+    compared = store(pairs.join(fetched, "page").select("site", "page", "typical", "lines", own))
+    typical = fetched.toDF("typical", "content").join(pairs.select("typical").distinct(), "typical")
+    typical = store(typical.select("typical", _word_pairs(content).alias("known")))
+    return (
+        look_up(compared, typical, "typical", spread_by="page")
+        .where(2 * F.size(F.array_intersect("own", "known")) >= F.size("own"))
         .select("site", F.explode("lines").alias("line"))
-        .groupBy("site", "line")
+        .groupBy(*_LINE)
         .agg(F.count("*").alias("copies"))
     )
 
 
+def _keepers(holders: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The ``keeper`` of each line that has one. A page's rarest lines are within a factor of two."""
+    return (
+        holders.where("own = 0")
+        .select("site", "page", "length", F.inline("lines"))
+        .join(boilerplate, _LINE)
+        .groupBy("site", "page", "length")
+        .agg(F.min("pages").alias("fewest"), F.collect_list(F.struct("line", "size", "pages")).alias("lines"))
+        .where(_total(F.col("lines.size")) == F.col("length"))
+        .withColumn("lines", F.filter("lines", lambda line: line["pages"] <= 2 * F.col("fewest")))
+        .where(_total(F.col("lines.size")) >= STORY_BYTES)
+        .select("site", "length", "page", F.explode("lines.line").alias("line"))
+        .groupBy(*_LINE)
+        .agg(F.max(F.struct("length", "page"))["page"].alias("keeper"))
+    )
+
+
+def _page(host: Column, content: Column) -> Column:
+    """A number for a host's texts with these lines."""
+    digest = F.md5(F.concat_ws("\n", F.coalesce(F.concat(F.lit("+"), host), F.lit("-")), content))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+
+
+def _total(sizes: Column) -> Column:
+    return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+
+
+def _word_pairs(lines: Column) -> Column:
+    """The distinct hashes of each two neighbouring words of a line, or of its only word."""
+
+    def of_line(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 2)))
+
+    split = F.transform(lines, lambda line: F.split(line, "[ \t]+"))
+    return F.array_distinct(F.flatten(F.transform(split, of_line)))
+
+
 def _site(host: Column) -> Column:
     """A number for each host, null included, so that what is broadcast has a known width."""
     return F.xxhash64(host.isNull(), host.cast("string")).alias("site")
@@ -175,12 +234,9 @@ def _hashes(lines: Column) -> Column:
     return F.transform(_trimmed(lines), lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def _sized_hashes(text: Column) -> Column:
-    """The hash and the ``size`` in bytes of each ``line`` that is not blank."""
-    lines = F.array_remove(_trimmed(F.split(F.coalesce(text, F.lit("")), "\n")), "")
-    return F.transform(
-        lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.octet_length(line).alias("size"))
-    )
+def _content(text: Column) -> Column:
+    """The trimmed lines that are not blank."""
+    return F.array_remove(_trimmed(F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")), "")
 
 
 def _halving_steps(size: Column) -> Column:

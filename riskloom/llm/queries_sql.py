@@ -65,24 +65,47 @@ FOUR_WORD_DUPLICATE_GROUPS = f"SELECT *, doc_id = component_id AS kept FROM ({_s
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
 WITH pages AS MATERIALIZED (
-    SELECT doc_id, source, text, string_split(text, e'\n') AS lines FROM documents
-), contents AS (
-    SELECT DISTINCT source,
-           [trim(line, e' \t\r') FOR line IN coalesce(lines, []) IF trim(line, e' \t\r') <> ''] AS content
-    FROM pages
+    SELECT doc_id, source, text, string_split(text, e'\n') AS lines, coalesce('+' || source, '-') AS site,
+           [trim(line, e' \t\r') FOR line IN coalesce(lines, []) IF trim(line, e' \t\r') <> ''] AS content,
+           md5(array_to_string([site] || content, e'\n')) AS page
+    FROM documents
 ), counted AS MATERIALIZED (
-    SELECT row_number() OVER () AS page, source, content, count(*) OVER (PARTITION BY source) AS host_pages
-    FROM contents
-), frequent AS (
-    SELECT source, line
-    FROM (SELECT page, source, host_pages, unnest(content) AS line FROM counted)
-    GROUP BY source, line, host_pages
-    HAVING count(DISTINCT page) >= 3 AND count(DISTINCT page) / host_pages > 0.01e0
+    SELECT *, count(*) OVER (PARTITION BY site) AS host_pages
+    FROM (SELECT DISTINCT site, page, content FROM pages)
+), uses AS MATERIALIZED (
+    SELECT *, strlen(line) AS size, count(DISTINCT page) OVER (PARTITION BY site, line) AS pages,
+           pages >= 3 AND pages / host_pages > 0.01e0 AS is_common,
+           regexp_split_to_array(line, '[ \t]+') AS words,
+           [array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))] AS pairs
+    FROM (SELECT site, page, host_pages, unnest(content) AS line FROM counted)
+), holders AS MATERIALIZED (
+    SELECT page, sum(size) AS length, length - 2 * sum(size * (NOT is_common)::INT) AS excess,
+           flatten(list(pairs)) AS known, list_distinct(flatten(list(if(is_common, [], pairs)))) AS own
+    FROM uses GROUP BY page HAVING bool_or(is_common)
+), held AS (
+    SELECT DISTINCT site, line, page, host_pages,
+           first(page) OVER (PARTITION BY site, line ORDER BY excess DESC, length DESC, page DESC) AS typical
+    FROM uses JOIN holders USING (page) WHERE is_common
+), boilerplate AS MATERIALIZED (
+    SELECT site, line, count(*) FILTER (
+               p.page = typical OR greatest(p.length, t.length) > 2 * least(p.length, t.length)
+               OR 2 * len(list_intersect(p.own, t.known)) < len(p.own)) AS n
+    FROM held JOIN holders p USING (page) JOIN holders t ON t.page = typical
+    GROUP BY site, line, host_pages HAVING n >= 3 AND n / host_pages > 0.01e0
+), rarest AS (
+    SELECT site, line, page, size FROM uses LEFT JOIN boilerplate USING (site, line)
+    QUALIFY bool_and(n IS NOT NULL) OVER (PARTITION BY page) AND n <= 2 * min(n) OVER (PARTITION BY page)
+), spared AS (
+    SELECT line, first(page ORDER BY length DESC, page DESC) AS page
+    FROM (FROM rarest QUALIFY sum(size) OVER (PARTITION BY page) >= 200) JOIN holders USING (page)
+    GROUP BY site, line
+), dropped AS (
+    SELECT page, list(line) AS banned
+    FROM uses JOIN boilerplate USING (site, line) ANTI JOIN spared USING (page, line) GROUP BY page
 ), cleaned AS (
-    SELECT doc_id, pages.source, text, lines,
+    SELECT doc_id, source, text, lines,
            [line FOR line IN lines IF NOT list_contains(coalesce(banned, []), trim(line, e' \t\r'))] AS kept
-    FROM pages LEFT JOIN (SELECT source, list(line) AS banned FROM frequent GROUP BY source) sites
-        ON pages.source IS NOT DISTINCT FROM sites.source
+    FROM pages LEFT JOIN dropped USING (page)
 )
 SELECT doc_id, source, CASE WHEN text IS NOT NULL THEN coalesce(array_to_string(kept, e'\n'), '') END AS text,
        CASE WHEN text <> '' THEN len(lines) ELSE 0 END AS n_lines,

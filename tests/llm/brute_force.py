@@ -162,3 +162,41 @@ def spelling_variants(words: dict[str, int], dominance: int = 10) -> list[tuple]
         return root(forms[word]) if word in forms else word
 
     return [(w, forms.get(w), root(w), n, len(near[w]), words.get(forms.get(w))) for w, n in words.items()]
+
+
+def without_boilerplate(texts: list[str], max_ratio: float = 0.01, min_pages: int = 3) -> list[str]:
+    """What is left of the texts of the host "site", whose lines are neither blank nor padded."""
+    pages = {tuple(text.split("\n")) for text in texts}
+
+    def is_common(count: int) -> bool:
+        return count >= min_pages and count / len(pages) > max_ratio
+
+    def size(lines) -> int:
+        return len("".join(lines).encode())
+
+    def rank(page: tuple) -> tuple:
+        return size(page), hashlib.md5("\n".join(("+site", *page)).encode()).hexdigest()
+
+    def word_pairs(lines) -> set:
+        return set().union(*(shingles(line, 2) for line in lines))
+
+    holders = {line: [page for page in pages if line in page] for page in pages for line in page}
+    common = {line: on for line, on in holders.items() if is_common(len(on))}
+    own = {page: [line for line in page if line not in common] for page in pages}
+
+    def is_copy(page: tuple, of: tuple) -> bool:
+        is_as_long = max(size(page), size(of)) <= 2 * min(size(page), size(of))
+        pairs = word_pairs(own[page])
+        return page != of and is_as_long and 2 * len(pairs & word_pairs(of)) >= len(pairs)
+
+    counts, keepers = {}, {}
+    for line, on in common.items():
+        typical = max(on, key=lambda page: (size(page) - 2 * size(own[page]), *rank(page)))
+        if is_common(count := sum(not is_copy(page, typical) for page in on)):
+            counts[line] = count
+    for page in sorted((page for page in pages if counts.keys() >= set(page)), key=rank):
+        rarest = [line for line in page if counts[line] <= 2 * min(map(counts.get, page))]
+        keepers.update(dict.fromkeys(rarest * (size(rarest) >= 200), page))
+    split = (tuple(text.split("\n")) for text in texts)
+    kept = ([line for line in page if line not in counts or keepers.get(line) == page] for page in split)
+    return ["\n".join(lines) for lines in kept]

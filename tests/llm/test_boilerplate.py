@@ -1,10 +1,12 @@
+import random
 from functools import partial
 
 import pytest
 
 from riskloom.llm.boilerplate import boilerplate_lines, remove_boilerplate
 from riskloom.operators.skew import SALT
-from tests.llm.made_up import collected, documents, ordered
+from tests.llm import brute_force
+from tests.llm.made_up import collected, documents, edited, ordered, prose
 
 either_join = pytest.mark.parametrize(
     "remove",
@@ -52,6 +54,29 @@ def test_identical_texts_are_one_page_of_their_host(spark):
     assert collected(remove_boilerplate(docs), "doc_id", "text") == ordered(expected)
 
 
+def test_templates_go_and_stories_stay_as_brute_force_says(spark):
+    rng = random.Random(27)
+
+    def lines(count: int, words: int) -> str:
+        return "\n".join(prose(rng, words) for _ in range(count))
+
+    def edited_line(story: str) -> str:
+        line = rng.choice(story.split("\n"))
+        return story.replace(line, edited(rng, line, rng.choice([1, 1, 1, 2])))
+
+    menu, story, extended, rewritten = lines(30, 10), lines(12, 20), lines(10, 12), lines(6, 12)
+    bodies = [prose(rng, words) for words in [20] * 60 + [80] * 60]
+    copies = [story] * 3 + [edited_line(story) for _ in range(40)]
+    texts = [f"{menu}\n{body}" for body in bodies] + copies
+    texts += [extended, f"{extended}\none more", f"{extended}\nand another"]
+    texts += [edited(rng, rewritten, rng.randint(1, 12)) for _ in range(40)]
+    texts = [f"{text}\nAll rights reserved" for text in texts]
+    cleaned = remove_boilerplate(documents(spark, [(n, text, None, "site") for n, text in enumerate(texts)]))
+    found = [text for _, text in sorted(collected(cleaned, "doc_id", "text"))]
+    assert found[:-40] == [*bodies, *copies, extended, "one more", "and another"]
+    assert found == brute_force.without_boilerplate(texts)
+
+
 def test_an_empty_table(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
 

@@ -82,6 +82,21 @@ def test_short_pages_under_a_long_menu_are_not_taken_for_copies(spark, tmp_path)
     assert collected(result, "doc_id", "text") == ordered(bodies)
 
 
+def test_pages_that_share_only_a_template_all_stay_and_lose_it(spark, tmp_path):
+    rng = random.Random(28)
+    menu = "\n".join(prose(rng, 10) for _ in range(30))
+    bodies = list(enumerate(prose(rng, count) for count in [20] * 60 + [80] * 60))
+    rows = [(doc_id, f"{menu}\n{body}", "en", f"site {doc_id // 60}") for doc_id, body in bodies]
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows))
+    assert collected(result, "doc_id", "text") == ordered(bodies)
+
+
+def test_tokens_replace_columns_of_their_names(spark, tmp_path):
+    docs, names = documents(spark, [(1, "the thing")]), ("token_ids", "n_tokens", "round_trips")
+    result = corpus_pipeline.tokenize(spark, docs.withColumns(dict.fromkeys(names, docs.text)), str(tmp_path))
+    assert collected(result, *names) == [(ids := expected_ids("the thing"), len(ids), True)]
+
+
 def test_later_stages_keep_rows_without_text(spark, tmp_path):
     rows = [(1, None), (2, ""), (None, None)]
     data_dir, docs = write_tables(spark, tmp_path, rows), documents(spark, rows)
