@@ -3,13 +3,16 @@
 After Chen Xin, "General Web Page Content Extraction Based on Line Block Distribution Function", 2010.
 Without its markup, a page is a column of lines with blank stretches where the layout was. The text
 lengths of a sliding window of lines, plotted down the page, form hills. An article begins where that
-sum surges past a threshold, and ends where it dives to nothing.
+sum surges past a threshold, and ends where it dives for good.
+
+Source lines say little, as pages are often minified. So each block of text is one line, and the
+containers between two of them leave the blank lines. Tags and names only set those gaps and weigh the
+lines; the sums decide where the text begins and ends, and no name can remove the main hill.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate, groupby
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,17 +22,14 @@ from riskloom.llm.markup import Element, Line, visible_lines
 
 WINDOW_LINES, SURGE_CHARS = 3, 80
 
-# How many times a hill's text counts if it has the page's title or lies in a marked article.
-_MARKED_BONUS = 4
-
+# Blank lines at the edge of a container, and of one that holds a whole article.
+_NARROW_GAP, _WIDE_GAP = 1, 3
 
-class _Hill(NamedTuple):
-    """The lines ``first`` to ``last``, from a rise to the next dive; their largest window and total."""
+# So many times more does text weigh that is marked as an article, and less if it is named as furniture.
+_MARKED_WEIGHT = 4
 
-    first: int
-    last: int
-    peak: int
-    mass: int
+# After a run of paragraphs, the sum has dived below this share of what they add to the longest.
+_DIVE_SHARE = 0.75
 
 
 def extract_main_text(
@@ -42,15 +42,14 @@ def extract_main_text(
 ) -> DataFrame:
     """Add the ``text`` of each page's article: its blocks in page order, joined by ``separator``.
 
-    Character references are decoded, and white space within a block becomes one space. A hill is part
-    of the article if ``window`` of its lines hold ``surge`` characters. The main hill always is, so a
-    short article is not lost, and inside an ``<article>`` element any rise is enough.
-
-    An ``<article>`` or ``<main>`` bounds the text, and so does a bare top-level ``div`` with the title
-    and several full paragraphs. Otherwise the text runs across containers until a window has no prose.
+    Character references are decoded, and white space within a block becomes one space. The article is
+    the page's heaviest hill, or the first of equal ones, from where ``window`` lines hold ``surge``
+    characters to where that sum dives. A hill that never surges gives its summit, so a short article is
+    not lost. Adverts, forms and comments within the hill are left out if their markup names them.
 
-    A page that is null, empty or all furniture gives an empty text. Each whole page is read alone, so
-    repeated rows get equal results. Nothing is shuffled, and an empty table stays empty.
+    A page that is null, empty or all furniture gives an empty text. Each page is read whole and alone,
+    so repeated rows get equal results. Nothing is shuffled, an empty table stays empty, and other columns
+    stay unless one is called ``text``.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -63,112 +62,151 @@ def extract_main_text(
 
 
 def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
-    """The lines from the first surge to the last dive, in and around the main hill's part of the page."""
-    hills = _hills(lines, window)
-    if not hills:
+    """Find the main hill among all lines, and then its extent without the furniture that is not around it."""
+    lines = [line for line in lines if not _is_byline(line, surge)]
+    page = _Distribution(lines, window, surge)
+    if not (summit := page.main_summit()):
         return []
-    main = max(hills, key=lambda hill: _prominence(hill, lines, surge))
-    scope = _scope(lines[main.first], [_holder(lines[hill.first]) for hill in hills])
-    threshold = 1 if scope.tag == "article" else min(surge, main.peak)
-    is_inside = {scope: True, None: False}
-    inside = [hill for hill in hills if _lies_in(lines[hill.first].block, is_inside)]
-    home = _holder(lines[main.first])
-    # On a page without containers, the scope is everything, and nothing speaks for the other hills.
-    if home.tag in ("", "body"):
-        inside = [hill for hill in inside if _holder(lines[hill.first]) is home]
-    surging = [hill for hill in inside if hill.peak >= threshold or _is_beside(lines[hill.first], home)]
-    first, last = surging[0].first, surging[-1].last
-    core = range(first, last + 1)
-    if not scope.article and not _is_whole_story(lines[first : last + 1], scope, surge):
-        start, end = _dive(lines, first, -1, window), _dive(lines, last, 1, window)
-        for hill in hills:
-            if hill.peak >= surge and start <= hill.first <= end:
-                first, last = min(first, hill.first), max(last, hill.last)
-    if first and lines[first - 1].block.tag == "h1" and not _has_title(lines[first : last + 1]):
-        first -= 1
-    # Lines of nothing but links between the story's containers are menus.
-    parts = {_holder(lines[hill.first]) for hill in hills if hill.peak >= surge}
-    story = enumerate(lines[first : last + 1], first)
-    return [line for at, line in story if line.n_prose or at in core or _holder(line) in parts]
-
-
-def _dive(lines: list[Line], start: int, step: int, window: int) -> int:
-    """The last line with prose, going from ``start`` by ``step``, before a whole window has none."""
-    reached, at = start, start + step
-    while 0 <= at < len(lines) and abs(at - reached) <= window:
-        if lines[at].n_prose:
-            reached = at
-        at += step
-    return reached
-
-
-def _is_whole_story(lines: list[Line], scope: Element, surge: int) -> bool:
-    """Whether a bare top-level ``div`` stands for an ``<article>``: it has the title and full paragraphs."""
-    is_bare = scope.tag == "div" and not scope.style_class and scope.parent.tag in ("", "body")
-    paragraphs = sum(line.n_prose >= surge and line.block.tag != "h1" for line in lines)
-    return is_bare and _has_title(lines) and paragraphs > 1
-
-
-def _hills(lines: list[Line], window: int) -> list[_Hill]:
-    """Where lines lie in different containers, the markup between them leaves a blank window."""
-    lengths, numbers = [], []
-    for number, line in enumerate(lines):
-        blanks = 0 if number and _holder(line) is _holder(lines[number - 1]) else window
-        lengths += [0] * blanks + [line.n_prose]
-        numbers += [number] * (blanks + 1)
-    totals = [0, *accumulate(lengths + [0] * window)]
-    sums = [after - before for before, after in zip(totals, totals[window:])]
-    hills = []
-    for has_text, places in groupby(range(len(sums)), lambda place: sums[place] > 0):
-        if has_text:
-            rise, *others = places
-            dive = rise + len(others) + 1
-            mass = totals[dive] - totals[rise]
-            hills.append(_Hill(numbers[rise + window - 1], numbers[dive - 1], max(sums[rise:dive]), mass))
-    return hills
-
-
-def _holder(line: Line) -> Element:
-    """The container that a line lies in. A ``div`` with nothing but text counts as a paragraph."""
-    block = line.block
-    is_paragraph = block.tag == "div" and not block.has_blocks and block.article is not block
-    return block.parent.container if is_paragraph else block.container
-
-
-def _is_beside(line: Line, home: Element) -> bool:
-    """Whether a line is in the main hill's own container, and so only an inset lies between them."""
-    return _holder(line) is home and home.tag not in ("", "body")
-
-
-def _has_title(lines: list[Line]) -> bool:
-    return any(line.block.tag == "h1" for line in lines)
-
-
-def _prominence(hill: _Hill, lines: list[Line], surge: int) -> tuple[bool, bool, int]:
-    """A marked article with a title comes first, then real text under the title, however long the rest."""
-    article = lines[hill.first].block.article
-    has_title = _has_title(lines[max(hill.first - 1, 0) : hill.last + 1])
-    is_declared = bool(article) and article.has_title and article.tag == "article"
-    weight = hill.mass * _MARKED_BONUS ** (bool(article) + has_title)
-    return is_declared, has_title and hill.mass >= _MARKED_BONUS * surge, weight
-
-
-def _scope(main: Line, holders: list[Element]) -> Element:
-    """The marked article around a line, or else its container together with any sections like it."""
-    if main.block.article:
-        return main.block.article
-    home = _holder(main)
-    look = home.parent, home.tag, home.style_class
-    twins = (other for other in holders if other is not home)
-    has_twin = any((other.parent, other.tag, other.style_class) == look for other in twins)
-    return home.parent if has_twin and (home.style_class or home.tag == "section") else home
-
-
-def _lies_in(element: Element, is_inside: dict[Element | None, bool]) -> bool:
-    """Climb until ``is_inside`` knows the answer, and note it for the elements on the way."""
-    passed = []
-    while element not in is_inside:
-        passed.append(element)
-        element = element.parent
-    is_inside.update(dict.fromkeys(passed, is_inside[element]))
-    return is_inside[element]
+    wrappers, suspect = {None}, summit.suspect
+    while suspect:
+        wrappers.add(suspect)
+        suspect = suspect.parent.suspect
+    if len(content := [line for line in lines if line.suspect in wrappers]) < len(lines):
+        page = _Distribution(content, window, surge)
+    return page.from_surge_to_dive(summit)
+
+
+class _Distribution:
+    """A page as a column of places, each blank or a line with prose, and the window's sum at each."""
+
+    def __init__(self, lines: list[Line], window: int, surge: int):
+        self._lines, self._surge, self._title = lines, surge, _title(lines)
+        self._reach = (window - 1) // 2, window // 2 + 1
+        self._lengths, self._numbers = [], {}
+        story, previous = _titled_story(lines, self._title, surge), None
+        for number, line in enumerate(lines):
+            if line.n_prose:
+                if previous is not None:
+                    self._lengths += [0] * _gap(lines[previous], line, number - previous - 1, story)
+                self._numbers[len(self._lengths)] = previous = number
+                self._lengths.append(line.n_prose * _MARKED_WEIGHT**line.block.container.is_story)
+        totals = [0] * (self._reach[0] + 1) + list(accumulate(self._lengths + [0] * window))
+        self._sums = [after - before for before, after in zip(totals, totals[window:])]
+        runs = groupby(range(len(self._lengths)), lambda place: self._sums[place] > 0)
+        self._hills = [[place for place in run if self._lengths[place]] for is_hill, run in runs if is_hill]
+
+    def main_summit(self) -> Line | None:
+        """The line with the highest sum in the most prominent hill."""
+        main = max(filter(self._may_be_article, self._hills), key=self._prominence, default=None)
+        return main and self._line(max(main, key=self._sums.__getitem__))
+
+    def from_surge_to_dive(self, summit: Line) -> list[Line]:
+        """The text of the hill that holds a line. Both points move outwards to the next blank line."""
+        sums, lengths = self._sums, self._lengths
+        hill = next(hill for hill in self._hills if any(self._line(place) is summit for place in hill))
+        top = max(hill, key=sums.__getitem__)
+        longest = max(lengths[max(top - self._reach[0], 0) : top + self._reach[1]])
+        dive = max(self._surge, _DIVE_SHARE * (sums[top] - longest))
+        first = min([top, *(at for at in hill if sums[at] >= self._surge or self._line(at) is self._title)])
+        last = max([top, *(at for at in hill if sums[at] >= dive)])
+        while first - 1 in self._numbers:
+            first -= 1
+        while last + 1 in self._numbers:
+            last += 1
+
+        text = [self._title] if self._follows_title(first) else []
+        for place in filter(self._numbers.__contains__, range(first, last + 1)):
+            # Lines of nothing but links belong to the text if no blank line lies between their neighbours.
+            number = self._numbers[place]
+            text += self._lines[self._numbers.get(place - 1, number - 1) + 1 : number + 1]
+        return text
+
+    def _line(self, place: int) -> Line:
+        return self._lines[self._numbers[place]]
+
+    def _follows_title(self, place: int) -> bool:
+        return self._numbers[place] > 0 and self._lines[self._numbers[place] - 1] is self._title
+
+    def _has_title(self, hill: list[int]) -> bool:
+        return self._follows_title(hill[0]) or any(self._line(place) is self._title for place in hill)
+
+    def _mass(self, hill: list[int]) -> float:
+        lines = map(self._line, hill)
+        return sum(line.n_prose / _MARKED_WEIGHT ** (line.suspect or line.block).n_suspects for line in lines)
+
+    def _may_be_article(self, hill: list[int]) -> bool:
+        """What is named as furniture needs the title, an article's markup or much text to count."""
+        is_plain = any(not line.suspect or line.block.article for line in map(self._line, hill))
+        return is_plain or self._has_title(hill) or self._mass(hill) >= self._surge
+
+    def _prominence(self, hill: list[int]) -> tuple[bool, bool, float]:
+        """A marked article with an ``h1`` comes first, then real text under one, however long the rest."""
+        article, has_title, mass = self._line(hill[0]).block.article, self._has_title(hill), self._mass(hill)
+        has_h1 = has_title and self._title.block.tag == "h1"
+        is_declared = has_h1 and self._title.block.article is article and _is_article(article)
+        weight = mass * _MARKED_WEIGHT ** (bool(article) + has_title)
+        return is_declared, has_h1 and mass >= _MARKED_WEIGHT * self._surge, weight
+
+
+def _gap(above: Line, below: Line, links_between: int, story: Element | None) -> int:
+    """The blank lines between two lines with prose."""
+    article, container = above.block.article, above.block.container
+    if above.suspect is not below.suspect or article is not below.block.article:
+        return _WIDE_GAP
+    if _is_article(article):
+        return 0
+    left, entered = _crossed(container, below.block.container)
+    if not left and not entered:
+        return links_between if container.tag in ("", "body") else 0
+    sides = [side[-1] for side in (left, entered) if side]
+    if story in left + entered and not (len(sides) == 2 and all(side.is_story for side in sides)):
+        return _WIDE_GAP
+    return max(links_between, 0 if len(sides) == 2 and _look_alike(*sides) else _NARROW_GAP)
+
+
+def _is_article(element: Element | None) -> bool:
+    return bool(element) and element.tag == "article"
+
+
+def _crossed(above: Element, below: Element) -> tuple[list[Element], list[Element]]:
+    """The containers that end, and those that begin, between two; the outermost last."""
+    left, entered = [], []
+    while above is not below:
+        if above.depth >= below.depth:
+            left.append(above)
+            above = above.parent.container
+        else:
+            entered.append(below)
+            below = below.parent.container
+    return left, entered
+
+
+def _look_alike(one: Element, other: Element) -> bool:
+    """Whether neighbours are paragraphs or sections of one text: of one class, or bare and only text."""
+    is_only_text = one.tag == "div" and not (one.has_blocks or other.has_blocks)
+    is_same = (one.tag, one.style_class) == (other.tag, other.style_class)
+    return is_same and (bool(one.style_class) or is_only_text)
+
+
+def _title(lines: list[Line]) -> Line | None:
+    """The first ``h1``, or else ``h2``, that is not in the site's header."""
+
+    def rank(line: Line) -> tuple:
+        return line.block.tag, line.block.n_suspects, not line.block.article
+
+    headings = (line for line in lines if line.block.tag in ("h1", "h2"))
+    own = (line for line in headings if line.block.article or not line.block.in_header)
+    return min(own, key=rank, default=None)
+
+
+def _titled_story(lines: list[Line], title: Line | None, surge: int) -> Element | None:
+    """The container that stands for an ``<article>``: it has the title and several full paragraphs."""
+    container = title and title.block.container
+    beside = (line for line in lines if line.block.container is container and not line.is_heading)
+    return container if sum(line.n_prose >= surge for line in beside) > 1 else None
+
+
+def _is_byline(line: Line, surge: int) -> bool:
+    """An article's own header holds its title and lead, but also short notes that are no sentence."""
+    is_content = line.is_heading or line.n_prose >= surge or line.text.endswith((".", "!", "?"))
+    return bool(line.block.article) and line.block.in_header and not is_content

@@ -34,6 +34,10 @@ _FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Words that name a part of the article, and those that make a name describe a state or a topic instead.
+_STORY_WORDS = frozenset("article body chapter content entry intro lead lede part post story text".split())
+_QUALIFIERS = frozenset("category closed has no open tag with without".split())
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
@@ -45,46 +49,62 @@ _INVISIBLE_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element:
-    """An element with what it inherits: its nearest ``block``, ``container`` and marked ``article``."""
+    """An element with what it inherits: its nearest ``block``, ``container``, ``article`` and ``suspect``.
+
+    A suspect looks like furniture by its name or place, but may still turn out to wrap the article.
+    """
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None):
         self.tag, self.parent, self.style_class = tag, parent, attributes.get("class", "")
+        self.depth, self.has_blocks = parent.depth + 1 if parent else 0, False
+        outer_article = parent and parent.article
         is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
         self.block = self if tag in _BLOCKS or not parent else parent.block
         self.container = self if tag in _CONTAINERS or not parent else parent.container
-        self.article = self if is_article else parent and parent.article
+        self.article = self if is_article else outer_article
         self.in_link = "href" in attributes or self.block is not self and parent.in_link
-        self.n_chars, self.has_title, self.has_blocks = 0, tag in ("h1", "main"), False
+        self.is_hidden = tag in _NEVER_CONTENT or bool(attributes) and _is_invisible(attributes)
+        self.shows = not self.is_hidden and (not parent or parent.shows)
 
         # The names of a heading repeat its words, and those within code describe its syntax.
         self.in_code = tag in ("pre", "code") or bool(parent) and parent.in_code
-        is_named = attributes and not self.in_code and tag not in _HEADINGS
+        is_named = attributes and not self.in_code and tag not in _HEADINGS and tag not in ("html", "body")
         words = _words_of_names(attributes) if is_named else frozenset()
+        self.is_story = tag == "section" or not words.isdisjoint(_STORY_WORDS)
         self.is_header = tag == "header" or tag in _CONTAINERS and "header" in words
-        self.is_suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        self.is_furniture = tag in _NEVER_CONTENT or bool(attributes) and _is_invisible(attributes)
+        self.in_header = not is_article and (self.is_header or bool(parent) and parent.in_header)
+        is_comment = tag == "article" and bool(outer_article) and outer_article.tag == tag
+        is_site_header = self.is_header and not outer_article
+        self.is_suspect = tag == "form" or is_comment or is_site_header or bool(words & _FURNITURE_WORDS)
+        self.suspect = self if self.is_suspect else parent and parent.suspect
+        self.n_suspects = self.is_suspect + (parent.n_suspects if parent else 0)
 
 
 class Line(NamedTuple):
-    """A block's text, how many of its characters are prose and not links, and the block itself."""
+    """A block's text, how many of its characters are prose and not links, and what holds all of it."""
 
     text: str
     n_prose: int
     block: Element
+    suspect: Element | None
+
+    @property
+    def is_heading(self) -> bool:
+        return self.block.tag in _HEADINGS
 
 
 def visible_lines(page: str) -> list[Line]:
-    """The lines of a page, without scripts, styles and whatever its markup declares to be furniture."""
-    elements, fragments = _read(page)
-    _mark_furniture(elements)
+    """The lines of a page, without scripts, styles, hidden parts and the elements that never are content."""
     lines = []
-    for _, group in groupby(fragments, itemgetter(0)):
-        parts = [(text, holder) for _, text, holder in group if _shows(holder)]
+    for _, group in groupby(_read(page), itemgetter(0)):
+        parts = [(text, holder) for _, text, holder in group if holder.shows]
         if text := " ".join("".join(text for text, _ in parts).split()):
             block = parts[0][1].block
             prose = "".join(part for part, holder in parts if block.tag == "h1" or not holder.in_link)
             is_menu = any(holder.in_link for _, holder in parts) and not re.search(r"\w", prose)
-            lines.append(Line(text, 0 if is_menu else min(len(text), len(prose)), block))
+            suspects = {holder.suspect for part, holder in parts if not part.isspace()}
+            suspect = suspects.pop() if len(suspects) == 1 else block.suspect
+            lines.append(Line(text, 0 if is_menu else min(len(text), len(prose)), block, suspect))
     return lines
 
 
@@ -105,10 +125,10 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
     yield page[at:], "", None
 
 
-def _read(page: str) -> tuple[list[Element], list[tuple[int, str, Element]]]:
-    """All elements, parents first, and each piece of text with its line number and its element."""
+def _read(page: str) -> list[tuple[int, str, Element]]:
+    """Each piece of text with its line number and its element."""
     current = Element("", {}, None)
-    elements, fragments, opened, line = [current], [], defaultdict(list), 0
+    fragments, opened, line = [], defaultdict(list), 0
 
     def close(element: Element) -> None:
         nonlocal current
@@ -118,7 +138,6 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, str, Element]]]:
     for text, tag, attributes in _tokens(page):
         if text:
             fragments.append((line, _unescaped(text), current))
-            current.n_chars += 0 if current.in_link else len(text.strip())
         line += tag in _BLOCKS
         if attributes is None:
             if opened[tag] and (tag in _BLOCKS or _may_close(opened[tag][-1], current)):
@@ -134,13 +153,12 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, str, Element]]]:
             values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
             current = Element(tag, values, current)
             opened[tag].append(current)
-            elements.append(current)
-    return elements, fragments
+    return fragments
 
 
 def _may_close(inline: Element, current: Element) -> bool:
     """A misplaced end of mere formatting does not end the blocks that began within it."""
-    return inline.block is current.block or inline.is_furniture or inline.is_suspect or inline.is_header
+    return inline.block is current.block or inline.is_hidden or inline.is_suspect or inline.is_header
 
 
 def _unescaped(text: str) -> str:
@@ -148,30 +166,10 @@ def _unescaped(text: str) -> str:
     return html.unescape(re.sub(r"&#0*([0-9]{1,9})[0-9]*", r"&#\1", text)) if "&" in text else text
 
 
-def _mark_furniture(elements: list[Element]) -> None:
-    for element in reversed(elements[1:]):
-        if not element.is_furniture:
-            element.parent.n_chars += element.n_chars
-            element.parent.has_title |= element.has_title
-    for element in elements[1:]:
-        # A name such as "has-sidebar", or a form, may wrap the article itself.
-        is_large = element.tag == "article" or 2 * element.n_chars > elements[0].n_chars
-        is_wrapper = element.has_title and is_large
-        if element.tag in ("html", "body", "main") or is_wrapper and element.tag != "header":
-            element.is_suspect = element.is_header = False
-        element.is_header |= element.parent.is_header
-        element.is_furniture |= element.is_suspect or element.parent.is_furniture
-
-
-def _shows(holder: Element) -> bool:
-    """Of headers, only the headings in an article's own are content."""
-    is_article_heading = holder.article and holder.block.tag in _HEADINGS
-    return not holder.is_furniture and (not holder.is_header or bool(is_article_heading))
-
-
 def _words_of_names(attributes: dict[str, str]) -> frozenset[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return frozenset(map(str.lower, _NAME_PART.findall(names)))
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    split = (frozenset(map(str.lower, _NAME_PART.findall(name))) for name in names)
+    return frozenset().union(*(words for words in split if words.isdisjoint(_QUALIFIERS)))
 
 
 def _is_invisible(attributes: dict[str, str]) -> bool:

@@ -1,6 +1,7 @@
 """All pages in this file are made up for the tests, the broken ones too."""
 
 import random
+import re
 
 import pytest
 
@@ -12,6 +13,7 @@ ONE, TWO, THREE, ASIDE = (prose(RNG, count) for count in (40, 30, 35, 25))
 MENU = '<div><a href="/">Home</a> | <a href="/a">About</a> | <a href="/c">Contact</a></div>'
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p><p>End.</p>"
 ARTICLE = ["Title", ONE, "Yes.", TWO, "End."]
+H2_BODY, SITE = BODY.replace("h1", "h2"), f"<header><h1>Site</h1>{MENU}</header>"
 
 PAGES = {
     "semantic elements": (
@@ -74,6 +76,38 @@ PAGES = {
         f'<div class="comments">{ASIDE}</div>',
         ["Title", "Related work", "x # why", "Name"],
     ),
+    "a wrapper named for its sidebar": (
+        f'{SITE}<div class="layout has-sidebar"><article>{H2_BODY}</article><div class=sidebar>{ASIDE}</div>',
+        ARTICLE,
+    ),
+    "a wrapper named as furniture": (
+        f'{SITE}<div class="sidebar-left"><div>{H2_BODY}</div><div class=sidebar><p>{ASIDE * 4}</div></div>',
+        ARTICLE,
+    ),
+    "an article with a topic": (f'{SITE}<article class="post tag-social-media">{H2_BODY}</article>', ARTICLE),
+    "a title before its body": (
+        f'{MENU}<h1>Title</h1><div class="entry comments-open"><p>{ONE}<p>{TWO}</div>',
+        ["Title", ONE, TWO],
+    ),
+    "a page in one form": (f"<form>{MENU}<div>{H2_BODY}</div><div>All rights reserved</div></form>", ARTICLE),
+    "a name within a sentence": ('<p>It rose to <span class="share-price">12</span>.', ["It rose to 12."]),
+    "a lead in the header": (
+        f"{SITE}<article><header><h1>Title</h1><p>{THREE}</p></header><p>{ONE}</p></article>",
+        ["Title", THREE, ONE],
+    ),
+    "comments in nested articles": (
+        f"<article>{H2_BODY}<section>{f'<article><p>{ASIDE * 5}</p></article>' * 3}</section></article>",
+        ARTICLE,
+    ),
+    "unlisted names after the story": (
+        f"<div class=story>{BODY}</div><div class=rail><p>{ASIDE}</p></div><div class=base>{THREE}</div>",
+        ARTICLE,
+    ),
+    "a lone block after untitled paragraphs": (
+        f"<div class=x><p>{ONE}<p>{TWO}<p>{THREE}</div><div class=y><p>{ASIDE}</p></div>",
+        [ONE, TWO, THREE],
+    ),
+    "an advert beside an empty article": (f"<div class=ad>{ASIDE}</div><article><h1></h1></article>", []),
     "a tiny article": (f"<div><p>{ASIDE}</p></div><article><h1>Hi</h1></article>", ["Hi"]),
     "references and white space": (
         "<p> a&amp;lt;\n\t<b>b</b>c&nbsp;&#233; 1 < 2<!-- <p>no</p> --><br>d<img alt='>'>e</p>",
@@ -113,6 +147,47 @@ def test_repeated_rows_a_column_named_text_and_an_empty_table(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def by_sliding_window(page: str, window: int, surge: int) -> str:
+    """The heaviest run of lines that surges, where each ``div`` tag is a blank line and links are no text."""
+    lines = [re.sub("<a .*?</a>|<.*?>", "", line).strip("| ") for line in re.split("</?div>|</p>", page)]
+    runs = [[]]
+    for place, line in enumerate(lines):
+        total = len("".join(lines[place : place + window]))
+        if not total:
+            runs.append([])
+        runs[-1].append((line, total))
+    surging = [[line for line, _ in run if line] for run in runs if any(total >= surge for _, total in run)]
+    return max(map("\n".join, surging), key=len)
+
+
+def test_pages_without_telling_markup_equal_a_plain_sliding_window(spark):
+    rng, pages, stories = random.Random(29), [], []
+
+    def box(*paragraphs: str) -> str:
+        return f"<div><div><div>{''.join(f'<p>{text}</p>' for text in paragraphs)}</div></div></div>"
+
+    for _ in range(200):
+        paragraphs = [prose(rng, rng.choice([2, 8, 60])) for _ in range(rng.randint(0, 9))] + [prose(rng, 70)]
+        rng.shuffle(paragraphs)
+        boxes = [box(*paragraphs), MENU, *(box(prose(rng, rng.randint(1, 4))) for _ in range(4))]
+        teaser = MENU * 3 + box(prose(rng, 25)) + MENU * 3
+        pages.append("".join(rng.sample([*boxes, teaser], len(boxes) + 1)))
+        stories.append("\n".join(paragraphs))
+    found = extract_main_text(spark.createDataFrame(zip(pages), "html string")).collect()
+    assert [row.text for row in found] == [by_sliding_window(page, 3, 80) for page in pages] == stories
+
+
+@pytest.mark.parametrize(
+    "window, surge, expected",
+    [(3, 80, [ONE, TWO]), (3, 1, ["Hi", ONE, TWO]), (3, 10**9, [ONE]), (1, 80, [ONE]), (9, 80, None)],
+)
+def test_window_and_surge_decide_the_extent(spark, window, surge, expected):
+    parts = [f"<div><p>{text}</p></div>" for text in ("Hi", ONE, TWO, ASIDE)]
+    pages = spark.createDataFrame([("".join(parts[:3]) + MENU * 3 + parts[3],)], "html string")
+    found = extract_main_text(pages, window, surge).first().text
+    assert found.split("\n") == (expected or ["Hi", ONE, TWO, ASIDE])
+
+
 def test_random_markup_never_fails(spark):
     rng, forms = random.Random(17), ("<{}>", "</{}>", "<{} class=ad href=x>", "<{} />")
     tags = "div p article main h1 header head form a li td section script br b".split()
