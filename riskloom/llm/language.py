@@ -5,8 +5,9 @@ of a text's character 1- to 3-grams. A text belongs to the codeword with the lea
 counts by how reliable it was for that language (Escalera, Pujol and Radeva, "On the Decoding Process
 in Ternary Error-Correcting Output Codes", 2010). Wrong bits are outvoted by the others.
 
-Spark counts the n-grams of all labelled documents into a profile for each language. A bit's n-gram
-weights are a combination of these profiles, fitted by logistic regression on a bounded sample.
+Spark counts the n-grams of all labelled documents into a profile for each bit, which contrasts the
+languages on its two sides. A bit's n-gram weights are a combination of these profiles, fitted by
+logistic regression on a bounded sample. So the code's length bounds them, for any number of languages.
 """
 
 from __future__ import annotations
@@ -20,20 +21,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import by_chunk, chunks, text_of, with_fields
-from riskloom.llm.ragged import Ragged, lists, records
+from riskloom.functions.values import constant
+from riskloom.llm.frames import by_chunk, chunks, stored, text_of, with_fields
+from riskloom.llm.ragged import GOLDEN, Ragged, lists, mix, records
+from riskloom.workspace import scratch_steps
 
 UNDETERMINED = "und"
 
-# With these two, a model has at most 2 ** 24 weights, which bounds what is collected and broadcast.
-MAX_LANGUAGES, BUCKETS = 256, 1 << 16
+# With these two, a model has at most 2 ** 24 n-gram weights, which are collected and broadcast.
+MAX_BITS, BUCKETS = 255, 1 << 16
 
 SAMPLE_PER_LANGUAGE = 500
 MIN_MARGIN = 0.1
 
 _ORDERS = 3
+_LABELS_COUNTED_AT_ONCE = 256
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-_BACKGROUND_SHARE, _PENALTY, _NEWTON_STEPS = 0.01, 1e-3, 15
+_BACKGROUND_SHARE, _PENALTY, _NEWTON_STEPS, _FLAT_SLOPE = 0.01, 1e-3, 15, 1e-7
 
 # A text counts as if it also had this many neutral n-grams, so a few letters give no certainty.
 _NEUTRAL_GRAMS = 12
@@ -62,18 +66,15 @@ class LanguageModel(NamedTuple):
         """
         rows = docs.select(text_of(text).alias("text"), F.col(lang).cast("string").alias("lang"))
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        counted = rows.groupBy("lang").agg(F.approx_count_distinct("text"))
-        n_texts = dict(counted.limit(MAX_LANGUAGES + 1).collect())
-        if len(n_texts) > MAX_LANGUAGES:
-            raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
+        n_texts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
         languages = tuple(sorted(n_texts))
         code = codewords(len(languages))
         if len(languages) < 2:
             return cls(languages, code, np.zeros((BUCKETS, 0), np.float32), code)
 
-        number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
+        number = F.array_position(constant(list(languages), "array<string>"), F.col("lang")) - 1
         rows = rows.select("text", number.alias("label"))
-        profiles = _profiles(rows, len(languages))
+        profiles = _profiles(rows, code)
         sample = _sample(rows, [n_texts[language] for language in languages], sample_per_language)
         evidence, labels = _evidence(sample, profiles)
         mixes = _fit_bits(evidence, labels, code)
@@ -88,7 +89,8 @@ class LanguageModel(NamedTuple):
         A text is ambiguous if its margin is below ``min_margin``; a tie goes to the first language in
         sorted order. A text that is null or has no letter is ``und``, ambiguous, with score 0, and so is
         any text if the model knows no language. Only the whole text of a row decides its result, so
-        repeated rows get equal ones. Nothing is shuffled, and an empty table stays empty.
+        repeated rows get equal ones. Nothing is shuffled, and an empty table stays empty. Other columns
+        stay, unless they have the name of a result.
         """
         return with_fields(docs, self._verdict(docs.sparkSession, min_margin, text))
 
@@ -132,12 +134,15 @@ class LanguageModel(NamedTuple):
 def codewords(count: int) -> np.ndarray:
     """Rows of a Hadamard code, any two of which differ in just over half their bits.
 
-    For up to six languages the bits are all ways to split them in two.
+    For up to six languages the bits are all ways to split them in two. Once the rows of the longest
+    code run out, they are used again under pseudo-random masks, which keeps about half the bits different.
     """
-    order = max(0, min(count - 1, max(5, (count - 1).bit_length())))
-    rows = sorted(range(1 << order), key=int.bit_count)[:count]
-    signs = [(-1) ** (row & bit).bit_count() for row in rows for bit in range(1, 1 << order)]
-    return np.array(signs, float).reshape(count, (1 << order) - 1)
+    order = max(0, min(count - 1, max(5, (count - 1).bit_length()), MAX_BITS.bit_length()))
+    rows, bits = sorted(range(1 << order), key=int.bit_count), np.arange(1, 1 << order, dtype=np.uint64)
+    parities = np.array([[(row & int(bit)).bit_count() % 2 for bit in bits] for row in rows], np.uint64)
+    uses, places = np.divmod(np.arange(count), len(rows))
+    masks = mix(mix(uses.astype(np.uint64))[:, None] * GOLDEN * bits) >> 63
+    return 1.0 - 2 * (parities[places] ^ masks)
 
 
 def _grams(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -173,27 +178,48 @@ def _mean_weights(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
+
+    def handed_on(label: int) -> pa.RecordBatch:
+        seen = np.flatnonzero(uses := counts.pop(label))
+        return pa.record_batch({"label": np.full(len(seen), label), "bucket": seen, "uses": uses[seen]})
+
     for docs in chunks(batches):
         for label, grams in zip(docs["label"].to_pylist(), _grams(docs["text"])):
             np.add.at(counts[label], grams, 1)
-    for label, uses in counts.items():
-        seen = np.flatnonzero(uses)
-        yield pa.record_batch({"cell": label * BUCKETS + seen, "uses": uses[seen]})
-
-
-def _profiles(rows: DataFrame, n_languages: int) -> np.ndarray:
-    """For each bucket and language, the log frequency above the mean of all languages."""
-    counted = rows.mapInArrow(_count_grams, "cell long, uses long").groupBy("cell").sum("uses").toArrow()
-    counts = np.zeros((n_languages, BUCKETS))
-    counts.flat[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    logs = np.log(shares + _BACKGROUND_SHARE * (shares.mean(axis=0) + 1 / BUCKETS))
-    return np.ascontiguousarray((logs - logs.mean(axis=0)).T, np.float32)
+            if len(counts) > _LABELS_COUNTED_AT_ONCE:
+                yield handed_on(next(iter(counts)))
+    yield from map(handed_on, list(counts))
+
+
+def _profiles(rows: DataFrame, code: np.ndarray) -> np.ndarray:
+    """For each bucket and bit, the languages' log frequencies above their mean, added with its signs."""
+    signs = rows.sparkSession.sparkContext.broadcast(code - code.mean(axis=0))
+
+    def contrast(buckets: pa.StructArray) -> pa.Array:
+        labels, shares = map(Ragged.of_lists, buckets.flatten())
+        found = np.empty((len(buckets), signs.value.shape[1]), np.float32)
+        for row in range(len(buckets)):
+            background = _BACKGROUND_SHARE * (shares.row(row).sum() / len(signs.value) + 1 / BUCKETS)
+            found[row] = np.log1p(shares.row(row) / background) @ signs.value[labels.row(row)]
+        return lists(found.ravel(), np.arange(len(buckets) + 1) * found.shape[1])
+
+    with scratch_steps(stored) as store:
+        counted = rows.mapInArrow(_count_grams, "label long, bucket long, uses long")
+        cells = store(counted.groupBy("label", "bucket").agg(F.sum("uses").alias("uses")))
+        totals = store(cells.groupBy("label").agg(F.sum("uses").alias("total")))
+        share = (F.col("uses") / F.col("total")).alias("share")
+        entries = F.sort_array(F.collect_list(F.struct("label", share)))
+        buckets = cells.join(totals, "label").groupBy("bucket").agg(entries.alias("entries"))
+        weights = by_chunk(contrast, F.struct("entries.label", "entries.share"), "array<float>")
+        table = buckets.select("bucket", weights).toArrow()
+    profiles = np.zeros((BUCKETS, code.shape[1]), np.float32)
+    profiles[table.column(0).to_numpy()] = Ragged.of_lists(table.column(1)).data.reshape(-1, code.shape[1])
+    return profiles
 
 
 def _sample(rows: DataFrame, n_texts: list[int], per_label: int) -> DataFrame:
     """Each label's distinct texts with the smallest hashes. Only about twice as many are shuffled."""
-    rates = F.lit([2 * per_label / count for count in n_texts])
+    rates = constant([2 * per_label / count for count in n_texts], "array<double>")
     drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     candidates = drawn.where(F.col("draw") <= rates[F.col("label")]).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
@@ -219,7 +245,7 @@ def _fit_bits(evidence: np.ndarray, labels: np.ndarray, code: np.ndarray) -> np.
 
     There is no intercept, so a text in an unknown script leaves every bit undecided.
     """
-    scale = evidence.std() or 1.0
+    scale = np.sqrt(np.square(evidence).sum(axis=1).mean() / min(len(code), MAX_BITS + 1)) or 1.0
     inputs = evidence / scale
     shares, ridge = 1 / (np.bincount(labels)[labels] * len(code)), _PENALTY * np.eye(inputs.shape[1])
     fitted = np.zeros((code.shape[1], inputs.shape[1]))
@@ -227,5 +253,7 @@ def _fit_bits(evidence: np.ndarray, labels: np.ndarray, code: np.ndarray) -> np.
         for _ in range(_NEWTON_STEPS):
             chance = (1 + np.tanh(inputs @ weights / 2)) / 2
             slope = inputs.T @ (shares * (chance - is_set)) + ridge @ weights
+            if np.abs(slope).max() < _FLAT_SLOPE:
+                break
             weights -= np.linalg.solve((inputs.T * (shares * chance * (1 - chance))) @ inputs + ridge, slope)
     return fitted.T / scale

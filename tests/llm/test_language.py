@@ -1,10 +1,12 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.language import MAX_LANGUAGES, LanguageModel, codewords
+from riskloom.llm.language import BUCKETS, MAX_BITS, LanguageModel, _grams, codewords
 from tests.llm.made_up import SYLLABLES, collected, documents, ordered, prose
 
 
@@ -65,7 +67,27 @@ def test_models_of_one_language_and_of_none(spark):
     assert ignorant.keep_identified(docs).count() == 2
 
 
-def test_too_many_labels_are_refused(spark):
-    docs = documents(spark, [(number, "text", str(number)) for number in range(MAX_LANGUAGES + 1)])
-    with pytest.raises(ValueError, match="at most"):
-        LanguageModel.train(docs)
+def test_more_languages_than_bits_are_learned(spark):
+    rng = random.Random(30)
+    alphabets = [[chr(0x4E00 + rng.randrange(3000)) for _ in range(6)] for _ in range(300)]
+
+    def texts() -> list[tuple]:
+        return [(n, "".join(rng.choices(letters, k=300)), str(n)) for n, letters in enumerate(alphabets)]
+
+    many = LanguageModel.train(documents(spark, texts()).coalesce(1))
+    assert many.gram_weights.shape == (BUCKETS, MAX_BITS)
+    assert (many.codewords @ many.codewords.T)[~np.eye(300, dtype=bool)].max() < MAX_BITS / 3
+    assert many.identify(documents(spark, texts())).where("lang_pred = lang").count() == 300
+
+
+def test_scores_equal_a_plain_loss_weighted_decoding(spark, model):
+    [grams] = _grams(pa.array(["the ung"]))
+    bits = model.gram_weights[grams].sum(axis=0) / (len(grams) + 12)
+    losses = [
+        sum(weight * math.log1p(math.exp(-sign * bit)) for weight, sign, bit in zip(weights, signs, bits))
+        for weights, signs in zip(model.loss_weights, model.codewords)
+    ]
+    odds = [math.exp(-2 * loss) for loss in losses]
+    found = model.identify(documents(spark, [(1, "the ung")])).first()
+    assert found.lang_pred == model.languages[losses.index(min(losses))]
+    assert found.score == pytest.approx(max(odds) / sum(odds), rel=1e-4)
