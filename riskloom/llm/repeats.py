@@ -11,13 +11,13 @@ times its size, so suffixes are divided among shards by content:
    previous and next smaller positions give every suffix its longest earlier match.
 
 An anchor may have more distinct pieces than a shard should hold, as at the edges of a common passage.
-Their windows are sorted by hash instead: within each task, and then, once each, across tasks.
+These are cut again by the anchors of longer strings, which take in further bytes of their windows,
+and go through steps 2 and 3 like any others. That ends when a string is as long as a window.
 Nothing is sampled or capped. Strings count as identical if 128 bits of hashes agree.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,19 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import KEY, by_chunk, document_key, join_results, rows_by_chunk, stored, with_fields
-from riskloom.llm.ragged import (
-    GOLDEN,
-    Ragged,
-    bounds_of,
-    covered,
-    eight_bytes,
-    lists,
-    portions,
-    ranges,
-    records,
-)
+from riskloom.llm.ragged import GOLDEN, Ragged, bounds_of, covered, eight_bytes, portions, ranges, records
 from riskloom.llm.suffix_arrays import longest_previous_factors
-from riskloom.workspace import discard
+from riskloom.workspace import Store, discard, scratch_steps
 
 MIN_LENGTH = 200
 
@@ -50,8 +40,8 @@ SHARD_PIECES = 512
 # Anchors are computed for this many windows at a time, which keeps the work in the processor's cache.
 _WINDOWS_AT_ONCE = 1 << 15
 
-# Windows of crowded anchors meet in ranges of their hashes, with at most about so many in each.
-_WINDOWS_PER_RANGE = 1 << 19
+# With each further cut, a window has so many times fewer strings to choose its anchor from.
+_NARROWING = 6
 
 _PLACE = [*KEY, "start", "end"]
 _PLACE_SCHEMA = "doc long, digest long, start int, end int"
@@ -79,15 +69,17 @@ def remove_repeats(
 
     Every row comes back. Null is an empty text, and an empty table stays empty. Different texts with
     one id are ordered by a hash. Rows with the same id and text are copies of each other, but neither
-    is the earlier one. A task needs memory for a few times its longest text.
+    is the earlier one. A task needs memory for a few times its longest text. Other columns stay,
+    unless they have the name of a result.
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
     body = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
     key = document_key(doc_id, body)
-    repeats = _repeated_spans(docs.select(body.alias("text"), *key), min_length, shard_pieces)
-    doomed = repeats.where("is_later") if keep_first else repeats
-    spans = doomed.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    with scratch_steps(stored) as store:
+        repeats = _repeated_spans(docs.select(body.alias("text"), *key), min_length, shard_pieces, store)
+        doomed = repeats.where("is_later") if keep_first else repeats
+        spans = stored(doomed.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     joined, found = join_results(docs, key, spans)
     own_spans = F.coalesce(F.col(found)["spans"], F.array()).alias("spans")
     cut = by_chunk(_cut, F.struct(body.alias("text"), own_spans), _CUT)
@@ -95,61 +87,58 @@ def remove_repeats(
     return with_fields(joined, cut).drop(found).withColumn("kept_text", kept_text)
 
 
-def _repeated_spans(texts: DataFrame, min_length: int, shard_pieces: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, min_length: int, shard_pieces: int, store: Store) -> DataFrame:
     """Overlapping spans that cover all repeated windows; ``is_later`` unless they are the source."""
-    pieces = rows_by_chunk(partial(_pieces, min_length), texts, _PIECE_SCHEMA)
-    spans, firsts = _settle_identical(pieces)
-    contested = _reused_anchors(firsts)
-    request = F.struct("start", "end", "anchor", (F.col("total") > shard_pieces).alias("is_crowded"))
-    wanted = firsts.join(contested, "anchor").groupBy(*KEY).agg(F.collect_list(request).alias("pieces"))
+    # At first, strings are just long enough to be rare by chance.
+    width = max(8, 1 << (min_length // 3).bit_length() - 1)
+    whole = texts.withColumn("start", F.lit(0))
+    pieces = rows_by_chunk(partial(_pieces, min_length, width), whole, _PIECE_SCHEMA)
+    spans, firsts = _settle_identical(pieces, store)
+    request = F.struct("start", "end", "anchor", "total")
+    wanted = firsts.groupBy(*KEY).agg(F.collect_list(request).alias("pieces"))
     holders = texts.join(wanted, KEY).dropDuplicates(KEY).select("text", *KEY, "pieces")
-    schema = f"text binary, {_PLACE_SCHEMA}, anchor long, is_crowded boolean"
-    fetched = stored(rows_by_chunk(_fetch, holders, schema))
+    firsts = rows_by_chunk(_fetch, holders, f"text binary, {_PLACE_SCHEMA}, anchor long, total long")
 
-    shards = fetched.where(~F.col("is_crowded")).repartition("anchor").sortWithinPartitions("anchor")
     match = partial(_match_shards, min_length, shard_pieces)
-    spans = spans.unionByName(stored(shards.mapInArrow(match, _SPAN_SCHEMA)))
-    crowded = fetched.where("is_crowded")
-    if n_ranges := math.ceil(crowded.count() * min_length / _WINDOWS_PER_RANGE):
-        spans = spans.unionByName(_settle_crowded(crowded, min_length, n_ranges))
-    discard(contested, fetched)
-    return spans
-
-
-def _settle_identical(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans of pieces that have an identical twin, and the first of each kind with a shared anchor."""
+    while True:
+        firsts, is_crowded = store(firsts), (F.col("total") > shard_pieces) & F.lit(width < min_length)
+        shards = firsts.where(~is_crowded).repartition("anchor").sortWithinPartitions("anchor")
+        spans = spans.unionByName(store(shards.mapInArrow(match, _SPAN_SCHEMA)))
+        crowded = firsts.where(is_crowded).select("text", *_PLACE)
+        if crowded.isEmpty():
+            return spans
+        width = min_length - (min_length - width) // _NARROWING
+        pieces = rows_by_chunk(partial(_pieces, min_length, width), crowded, f"text binary, {_PIECE_SCHEMA}")
+        twins, firsts = _settle_identical(pieces, store, "text")
+        spans = spans.unionByName(twins)
+
+
+def _settle_identical(pieces: DataFrame, store: Store, *kept: str) -> tuple[DataFrame, DataFrame]:
+    """The spans of pieces that have an identical twin, and the first of each kind that may match another.
+
+    Those have their ``kept`` columns, and the ``total`` uses of their anchor among them.
+    """
     pieces = stored(pieces)
-    shared = _reused_anchors(pieces)
-    suspects = stored(pieces.join(shared, "anchor", "semi"))
+    shared = stored(_reused_anchors(pieces))
+    suspects = store(pieces.join(shared, "anchor", "semi"))
     discard(pieces, shared)
     place, kind = F.struct(*_PLACE), ["anchor", "content", "uses"]
-    kinds = stored(suspects.groupBy(*kind).agg(F.count("*").alias("copies"), F.min(place).alias("first")))
+    kinds = suspects.groupBy(*kind, *kept).agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+    kinds = store(kinds)
     twins = suspects.join(kinds.where(F.col("copies") > 1), kind)
     is_later = (place != F.col("first")).alias("is_later")
-    return twins.select(*_PLACE, is_later), kinds.select("anchor", "uses", "first.*")
-
-
-def _settle_crowded(pieces: DataFrame, min_length: int, n_ranges: int) -> DataFrame:
-    """The spans of all repeated windows of these pieces."""
-
-    def compare_range(packs: pa.Table) -> pa.Table:
-        spans, _ = _compare_windows(Ragged.of_lists(packs["windows"]).data.reshape(-1, 5), min_length)
-        return pa.Table.from_struct_array(spans)
-
-    schema = f"range long, windows array<long>, spans array<struct<{_SPAN_SCHEMA}>>"
-    local = stored(rows_by_chunk(partial(_compare_locally, min_length, n_ranges), pieces, schema))
-    packs = local.where(F.col("range").isNotNull()).drop("spans")
-    across = packs.groupBy("range").applyInArrow(compare_range, _SPAN_SCHEMA)
-    return local.select(F.inline("spans")).union(across)
+    firsts = kinds.join(store(_reused_anchors(kinds)), "anchor")
+    return twins.select(*_PLACE, is_later), firsts.select(*kept, "first.*", "anchor", "total")
 
 
 def _reused_anchors(pieces: DataFrame) -> DataFrame:
-    return stored(pieces.groupBy("anchor").agg(F.sum("uses").alias("total")).where(F.col("total") > 1))
+    return pieces.groupBy("anchor").agg(F.sum("uses").alias("total")).where(F.col("total") > 1)
 
 
-def _pieces(min_length: int, docs: pa.RecordBatch) -> dict:
+def _pieces(min_length: int, width: int, docs: pa.RecordBatch) -> dict:
+    """The pieces of texts, each of which lies at a ``start`` within its document."""
     texts = Ragged.of_bytes(docs["text"])
-    changes, anchors, renewals = _anchor_changes(texts.data, min_length)
+    changes, anchors, renewals = _anchor_changes(texts.data, min_length, width)
     window_ends = np.maximum(texts.bounds[1:] - min_length + 1, texts.bounds[:-1])
     cuts = np.union1d(changes, np.concatenate((texts.bounds, window_ends)))
     inside = cuts[:-1] < window_ends[texts.row_at(cuts[:-1])]
@@ -159,35 +148,34 @@ def _pieces(min_length: int, docs: pa.RecordBatch) -> dict:
     parts = -((firsts - ends) // min_length)
     starts = np.repeat(firsts, parts) + ranges(0, parts) * min_length
     ends = np.minimum(starts + min_length, np.repeat(ends, parts)) + min_length - 1
-    rows = texts.row_at(starts)
+    strings = _strings(texts.data, starts, ends)
     is_renewed = np.searchsorted(renewals, starts + 1) < np.searchsorted(renewals, ends - min_length + 1)
     return {
-        **{name: docs[name].take(rows) for name in KEY},
-        "start": starts - texts.bounds[rows],
-        "end": ends - texts.bounds[rows],
+        **_places(docs, texts, starts, ends),
+        "text": pa.array(strings, pa.binary()),
         "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
-        "content": _fingerprints(texts.data, starts, ends)[0],
+        "content": np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, strings)), np.int64),
         "uses": 1 + is_renewed,
     }
 
 
-def _anchor_changes(data: np.ndarray, min_length: int) -> Iterator[np.ndarray]:
+def _anchor_changes(data: np.ndarray, min_length: int, width: int) -> Iterator[np.ndarray]:
     """The windows with another anchor than the one before, their anchors, and those that end in theirs."""
     found, previous = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
     for at in range(0, len(data) - min_length + 1, _WINDOWS_AT_ONCE):
-        smallest, last = _window_hashes(data[at : at + _WINDOWS_AT_ONCE + min_length - 1], min_length)
+        smallest, last = _window_hashes(data[at : at + _WINDOWS_AT_ONCE + min_length - 1], min_length, width)
         changed = np.flatnonzero(np.append(smallest[0] != previous, smallest[1:] != smallest[:-1]))
         found.append((at + changed, smallest[changed], at + np.flatnonzero(smallest == last)))
         previous = smallest[-1]
     return map(np.concatenate, zip(*found))
 
 
-def _window_hashes(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's smallest and last hash, of strings that are long enough to be rare by chance."""
-    hashes, width = eight_bytes(data)[:-7] * GOLDEN, 8
-    while 2 * width <= min_length // 3:
-        hashes = (hashes[:-width] ^ (hashes[:-width] >> 29)) * GOLDEN + hashes[width:]
-        width *= 2
+def _window_hashes(data: np.ndarray, min_length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and the last hash of each window's strings of ``width`` bytes."""
+    hashes, hashed = eight_bytes(data)[:-7] * GOLDEN, 8
+    while step := min(hashed, width - hashed):
+        hashes = (hashes[:-step] ^ (hashes[:-step] >> 29)) * GOLDEN + hashes[step:]
+        hashed += step
     smallest, compared, per_window = hashes, 1, min_length - width + 1
     while step := min(compared, per_window - compared):
         smallest = np.minimum(smallest[:-step], smallest[step:])
@@ -195,50 +183,15 @@ def _window_hashes(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.nd
     return smallest, hashes[per_window - 1 :]
 
 
-def _compare_locally(min_length: int, n_ranges: int, pieces: pa.RecordBatch) -> dict:
-    """One row with the repeats among these pieces, and one for each range of their distinct windows."""
-    texts = Ragged.of_bytes(pieces["text"])
-    starts = ranges(texts.bounds[:-1], texts.sizes - min_length + 1)
-    doc, digest, start, _ = _places(pieces, texts, starts, starts).values()
-    windows = np.column_stack((*_fingerprints(texts.data, starts, starts + min_length), doc, digest, start))
-    spans, distinct = _compare_windows(windows, min_length)
-    used, sizes = np.unique(distinct[:, 0] % n_ranges, return_counts=True)
-    by_range = distinct[np.argsort(distinct[:, 0] % n_ranges)]
-    return {
-        "range": [None, *used],
-        "windows": lists(by_range.ravel(), bounds_of(np.append(0, sizes)) * by_range.shape[1]),
-        "spans": lists(spans, np.append(0, np.full(len(used) + 1, len(spans)))),
-    }
-
-
-def _compare_windows(windows: np.ndarray, min_length: int) -> tuple[pa.StructArray, np.ndarray]:
-    """The spans of repeated windows, and the first of each kind.
-
-    A window is a row of five numbers: two of its hash, two of its document's key, and its start.
-    """
-    windows = windows[np.lexsort(windows.T[::-1])]
-    is_later = np.append(False, (windows[1:, :2] == windows[:-1, :2]).all(axis=1))
-    marked = np.column_stack((is_later, windows[:, 2:]))[is_later | np.roll(is_later, -1)]
-    marked = marked[np.lexsort(marked.T[::-1])]
-    is_break = np.ones(len(marked) + 1, bool)
-    is_break[1:-1] = (np.diff(marked, axis=0) != (0, 0, 0, 1)).any(axis=1)
-    later, doc, digest, start = marked[is_break[:-1]].T
-    start, end = start.astype(np.int32), marked[is_break[1:], -1].astype(np.int32) + min_length
-    return records(doc=doc, digest=digest, start=start, end=end, is_later=later > 0), windows[~is_later]
-
-
-def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Both halves of a 128-bit hash of each range of bytes."""
-    strings = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, strings)), "<i8").reshape(-1, 2).T
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return list(map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist())))
 
 
 def _fetch(docs: pa.RecordBatch) -> dict:
     texts, pieces = Ragged.of_bytes(docs["text"]), docs["pieces"].flatten()
     rows, starts, ends = _in_buffer(texts, docs["pieces"])
-    strings = map(texts.data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
     return {
-        "text": pa.array(strings, pa.binary()),
+        "text": pa.array(_strings(texts.data, starts, ends), pa.binary()),
         **{name: docs[name].take(rows) for name in KEY},
         **{field.name: pieces.field(field.name) for field in pieces.type},
     }

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm import repeats
 from riskloom.llm.ragged import Ragged
 from riskloom.llm.repeats import SHARD_PIECES, remove_repeats
 from riskloom.llm.suffix_arrays import longest_previous_factors
@@ -60,6 +61,24 @@ def test_removal_equals_brute_force(spark, configure, length, keep_first, shard_
     assert collected(cut, "doc_id", "n_removed", "removed_spans", "kept_bytes") == ordered(expected)
 
 
+def test_a_passage_in_a_thousand_documents_goes_through_bounded_suffix_arrays(spark, monkeypatch):
+    rng, matched = random.Random(31), spark.sparkContext.accumulator(0)
+
+    def counting(texts: Ragged, min_length: int) -> tuple:
+        if len(texts.sizes) >= 2 * SHARD_PIECES:
+            raise ValueError("a shard has outgrown its bound")
+        found = longest_previous_factors(texts, min_length)
+        matched.add(len(found[0]))
+        return found
+
+    monkeypatch.setattr(repeats, "longest_previous_factors", counting)
+    passage = prose(rng, 35, "fr")
+    texts = [f"{prose(rng, 40)} {passage} {prose(rng, 40)}" for _ in range(1000)]
+    cut = collected(remove_repeats(documents(spark, list(enumerate(texts)))), "doc_id", "kept_bytes")
+    assert cut == ordered(enumerate(kept for _, kept in brute_force.without_repeats(texts, 200, True)))
+    assert matched.value > 0
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_rows_and_missing_ids(spark, keep_first):
     rng = random.Random(4)
