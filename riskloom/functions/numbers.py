@@ -19,6 +19,9 @@ _WHOLE_DOUBLES = 2.0**52
 
 _COARSE_UNIT, _HUGE_UNIT = 2.0**27, 2.0**56
 
+# From here on, 17 decimals hold all digits of a double.
+_WITHIN_17_DECIMALS = 0.1
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and both infinities, null for null. A Parquet scan can apply it."""
@@ -44,10 +47,13 @@ def thousandths(score: Column) -> Column:
 def exact_parts(value: Column) -> Column:
     """A double as an ``EXACT_TOTAL``, whose parts add up without rounding, and so in any order.
 
-    The fine part keeps 17 decimals. The huge part takes any size, but only its sums below 1e32 are exact.
+    The outer parts take any size. Only sums above 1e32, and what lies beyond the 17th decimal, are
+    rounded as doubles are.
     """
     fine, not_huge = value % _COARSE_UNIT, value % _HUGE_UNIT
-    return F.struct(value - not_huge, not_huge - fine, fine).cast(EXACT_TOTAL)
+    beyond = fine - fine.cast(EXACT_TOTAL["fine"].dataType).cast("double")
+    minute = F.when(F.abs(fine) >= _WITHIN_17_DECIMALS, 0.0).otherwise(beyond)
+    return F.struct(value - not_huge, not_huge - fine, fine, minute).cast(EXACT_TOTAL)
 
 
 def add_exact(one: Column, other: Column) -> Column:
@@ -55,7 +61,7 @@ def add_exact(one: Column, other: Column) -> Column:
 
 
 def exact_as_double(total: Column) -> Column:
-    return total["huge"] + total["coarse"] + total["fine"].cast("double")
+    return total["huge"] + total["coarse"] + total["fine"].cast("double") + total["minute"]
 
 
 def sum_if(condition: Column, value: Column) -> Column:

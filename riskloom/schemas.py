@@ -94,6 +94,9 @@ NESTED_PAYMENT = record(
     PAYMENT[PAYMENT.names.index("timestamp_ms") :],
 )
 
+# A payment in a queue with a sending order, and how often sending it has failed so far.
+QUEUED_PAYMENT = record(record(seq=LONG, failed_attempts=LONG), NESTED_PAYMENT)
+
 SCORE = record(
     risk_score=DOUBLE,
     fraud_detected=BOOLEAN,
@@ -119,6 +122,10 @@ ENRICHED = record(
 )
 SCORE_TABLE = record(record(seq=LONG), ENRICHED)
 
+# A row in a data file of another job's score table, and an entry of that table's commit log.
+STORED_SCORE = record(record(row_id=LONG, file_id=LONG), SCORE_TABLE)
+SCORE_COMMIT = record(commit_id=LONG, committed_ms=LONG, file_id=LONG)
+
 # The 15 fields of the alert feed.
 ALERT = record(
     _PURCHASE, pick(PAYMENT, ["timestamp_ms", "event_time"]), _VERDICT, detection_ts=LONG
@@ -128,8 +135,9 @@ VERSIONED_ALERT = record(
     record(seq=LONG), PAYMENT, _VERDICT, detection_timestamp=LONG, detection_version=TEXT
 )
 
-# A sum of doubles that does not depend on their order: whole multiples of two large units, and the rest.
-EXACT_TOTAL = record(huge=DOUBLE, coarse=DOUBLE, fine=DecimalType(37, 17))
+# A sum of doubles that does not depend on their order: whole multiples of two large units, the
+# rest to 17 decimals, and what minute values have beyond those.
+EXACT_TOTAL = record(huge=DOUBLE, coarse=DOUBLE, fine=DecimalType(37, 17), minute=DOUBLE)
 
 # What the live scorer remembers of an account. The two lists are parallel, oldest entry first.
 ACCOUNT_STATE = record(

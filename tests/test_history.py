@@ -89,3 +89,11 @@ def test_means_and_verdicts_are_identical_however_the_work_is_divided(spark, con
         assert outcome(score_by_event_time(payments)) == plain
         resumed = score_by_arrival(frame(spark, rows[busy_rows // 3 :]), state=state)
         assert outcome(resumed) == plain[busy_rows // 3 :]
+
+
+@pytest.mark.parametrize("score", [score_by_event_time, score_by_arrival])
+def test_minute_amounts_keep_their_mean(spark, either_slicing, score):
+    amounts = (1e-20, 6e-18, 1.23456789e-15, 1e-300)
+    rows = [payment(600 * n, amount, account_id=str(amount)) for amount in amounts for n in range(60)]
+    for row in score(frame(spark, delivered(rows))).collect():
+        assert (row.prior_avg, row.risk_score) == (pytest.approx(row.amount, rel=1e-12, abs=0), 0)
