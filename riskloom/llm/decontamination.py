@@ -2,7 +2,7 @@
 
 Each task cuts its documents into shards, sorts the word suffixes of a shard, and looks up every
 suffix of the benchmark by binary search. Occurrences of consecutive suffixes add up to verbatim
-matches of any length. The corpus is read once and never shuffled.
+matches of any length. The corpus is read once for each block of the benchmark, and never rewritten.
 
 Words are runs of digits, ASCII letters (in any case) and non-ASCII characters.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.frames import ROW_BYTES, by_chunk, stored, text_of, unused_name, with_fields
 from riskloom.llm.ragged import Ragged, bounds_of, covered, lists, portions, ranges, records
 from riskloom.llm.suffix_arrays import SuffixArray
-from riskloom.workspace import discard
+from riskloom.workspace import scratch_steps
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
@@ -38,6 +39,7 @@ _FINDINGS = (
     "n_words long, hit_spans array<struct<start: long, end: long>>, "
     "matches array<struct<item_id: string, n_words: long, doc_word: long, item_word: long>>"
 )
+_LISTS = ("hit_spans", "matches")
 
 
 def find_contamination(
@@ -58,7 +60,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Each row is judged alone, so repeated rows
     get equal results. Items that share an id, or have none, are matched separately; repeated items
-    count once. An empty benchmark hits nothing, and an empty corpus gives no rows.
+    count once. An empty benchmark hits nothing, and an empty corpus gives no rows. Other columns stay,
+    unless they have the name of a result.
     """
     searched, name = _search(docs, benchmark, window, text, block_bytes)
     found = F.col(name)
@@ -106,16 +109,32 @@ def _search(
         raise ValueError("window must be at least 1")
     name, addition = unused_name(docs), unused_name(docs, "_addition")
     first, *others = _blocks(benchmark, block_bytes)
-    searched, passes = docs.withColumn(name, _findings(first, window, text)), []
-    for block in others:
-        passes.append(stored(searched))
-        discard(*passes[-2:-1])
-        merged = F.col(name)
-        for field in ("hit_spans", "matches"):
-            merged = merged.withField(field, F.concat(F.col(name)[field], F.col(addition)[field]))
-        extended = passes[-1].withColumn(addition, _findings(block, window, text))
-        searched = extended.withColumn(name, merged).drop(addition)
-    return searched, name
+    searched = docs.withColumn(name, _findings(first, window, text))
+    if not others:
+        return searched, name
+    further = _further_findings(docs, others, window, text).select(F.struct("*").alias(addition))
+    merged, added = F.col(name), F.col(addition)
+    for field in _LISTS:
+        merged = merged.withField(field, F.concat(F.col(name)[field], F.coalesce(added[field], F.array())))
+    joined = searched.join(further, _digest(text) == added["digest"], "left")
+    return joined.withColumn(name, merged).drop(addition), name
+
+
+def _further_findings(docs: DataFrame, blocks: list[DataFrame], window: int, text: str) -> DataFrame:
+    """What the blocks find, by the ``digest`` of a text. Each reads the corpus, but stores only its hits."""
+
+    def hits(block: DataFrame) -> DataFrame:
+        found = docs.select(_digest(text).alias("digest"), _findings(block, window, text).alias("found"))
+        return found.select("digest", "found.*").where(F.size("matches") > 0).dropDuplicates(["digest"])
+
+    with scratch_steps(stored) as store:
+        found = reduce(DataFrame.union, (store(hits(block)) for block in blocks))
+        merged = (F.flatten(F.collect_list(field)).alias(field) for field in _LISTS)
+        return stored(found.groupBy("digest").agg(*merged))
+
+
+def _digest(text: str) -> Column:
+    return F.sha2(text_of(text), 256)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
