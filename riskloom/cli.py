@@ -5,6 +5,7 @@ A TOPIC is kafka://host:port/name or a folder. A PATH is Parquet on any Hadoop f
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -15,9 +16,12 @@ from pyspark.sql import SparkSession
 from riskloom import commands
 from riskloom.config import DAY_MS, DEFAULT_RULES, HOUR_MS, RuleConfig
 from riskloom.jobs.deployment_check import PROBE_WAIT_SECONDS
+from riskloom.jobs.publishing import RETRIES
 from riskloom.plans import all_plans
-from riskloom.sources.catalog import iceberg_rest_settings
+from riskloom.sources.catalog import TABLE_OPTIONS, iceberg_rest_settings
 from riskloom.sources.offsets import SCORER_GROUP
+from riskloom.streaming.alert_consumer import FEED_RETENTION_MS
+from riskloom.streaming.live_sql import LIVE_VIEW, Statement
 
 Command = Callable[[SparkSession, Namespace], int | None]
 OptionGroup = Callable[[ArgumentParser], None]
@@ -53,6 +57,8 @@ def build_parser() -> ArgumentParser:
     outputs = {**feeds, "quarantine": TOPIC}
     add(commands.score_stream, _stream, _score_table, _live_scoring, _group, _rules, **outputs)
 
+    add(commands.consume_alerts, _stream, _horizon, into=FOLDER)
+
     watch = add(commands.watch, _stream, _rules, into=FOLDER)
     watch.add_argument("subject", choices=("totals", "rates", "probing"))
 
@@ -60,12 +66,17 @@ def build_parser() -> ArgumentParser:
     score.add_argument("--by-arrival", action="store_true", help="as the stream does, not by event time")
 
     add(commands.publish, outbox=PATH, destination="FOLDER_OR_BROKERS")
+    queue = add(commands.publish_queue, queue=PATH, destination="FOLDER_OR_BROKERS")
+    queue.add_argument("--retries", type=int, default=RETRIES, metavar="N", help="default: %(default)s")
     add(commands.replay_dead_letters, dead_letters=TOPIC, raw=TOPIC, investigation=TOPIC)
 
     rebuild = add(commands.rebuild, _rules, _catalog, archive=PATH, raw=TOPIC, table="NAME", quarantine=TOPIC)
     rebuild.add_argument("--warehouse", metavar=FOLDER, help="default: the catalog's own")
     rebuild.add_argument("--cutover", type=int, metavar="SEQ", help="leave later messages to score-stream")
 
+    recover = add(commands.recover, _catalog, stored=PATH, log=PATH, table="NAME", to_rescore="NAME")
+    recover.add_argument("--warehouse", metavar=FOLDER, help="default: the catalog's own")
+
     add(commands.merge_scores, load=PATH, into=FOLDER, without_id=TOPIC)
     add(commands.correct_scores, _score_table, _rules, _output, into=FOLDER)
     add(commands.refresh_registry, archive=PATH, accounts=PATH, into=FOLDER)
@@ -89,6 +100,10 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--version", type=int, help="default: the latest commit")
 
+    committed = add(commands.sql_committed, _output, stored=PATH, log=PATH)
+    committed.add_argument("statement")
+    committed.add_argument("--as-of-ms", type=int, metavar="EPOCH_MS", help="default: all finished commits")
+
     run = add(commands.run, _output, data=FOLDER)
     run.add_argument("query", choices=sorted(all_plans()), metavar="QUERY", help="%(choices)s")
     return parser
@@ -107,7 +122,7 @@ def _rules(options: ArgumentParser) -> None:
 
 
 def _catalog(options: ArgumentParser) -> None:
-    options.add_argument("--provider", default="parquet", help="of --table: parquet (default) or iceberg")
+    options.add_argument("--provider", choices=TABLE_OPTIONS, default="parquet", help="default: %(default)s")
     options.add_argument(
         "--iceberg", nargs=3, metavar=("CATALOG", "URI", "WAREHOUSE"), help="add an Iceberg REST catalog"
     )
@@ -127,6 +142,27 @@ def _idle_time(options: ArgumentParser) -> None:
     )
 
 
+def _horizon(options: ArgumentParser) -> None:
+    def days(text: str) -> int:
+        return round(float(text) * DAY_MS)
+
+    purpose = f"for which ids are remembered; default: {FEED_RETENTION_MS // DAY_MS}"
+    options.add_argument(
+        "--horizon-days", type=days, dest="horizon_ms", default=FEED_RETENTION_MS, metavar="D", help=purpose
+    )
+
+
+def _statements(options: ArgumentParser) -> None:
+    def statement_file(path: str) -> dict[str, Statement]:
+        try:
+            return {name: Statement(**parts) for name, parts in json.loads(Path(path).read_text()).items()}
+        except (AttributeError, OSError, TypeError, ValueError) as error:
+            raise ArgumentTypeError(str(error)) from error
+
+    purpose = f"SQL to run on the view {LIVE_VIEW}: a JSON object of names, each with sql, output and any key"
+    options.add_argument("--statements", type=statement_file, metavar="FILE", help=purpose)
+
+
 def _stream(options: ArgumentParser) -> None:
     options.add_argument("--source", required=True, metavar=TOPIC)
     options.add_argument("--checkpoint", required=True, metavar=FOLDER)
@@ -155,6 +191,8 @@ def _score_table(options: ArgumentParser) -> None:
 def _live_scoring(options: ArgumentParser) -> None:
     options.add_argument("--initial-state", metavar=FOLDER, help="from export-state")
     options.add_argument("--offsets", metavar=FOLDER, help="for read positions; default: CHECKPOINT/offsets")
+    options.add_argument("--counters", metavar=FOLDER, help="for the job's totals; default: in CHECKPOINT")
+    _statements(options)
     _idle_time(options)
     options.add_argument("--alert-ledger", metavar=FOLDER, help="also keep one alert per transaction")
     options.add_argument("--dashboard", metavar=FOLDER, help="also keep totals per country and hour")

@@ -14,22 +14,35 @@ from riskloom import schemas
 from riskloom.functions.times import clock_ms
 from riskloom.jobs import account_state, master_data, publishing, score_tables
 from riskloom.jobs.deployment_check import Deployment
-from riskloom.jobs.handover import take_over
+from riskloom.jobs.handover import BACKFILL, take_over
 from riskloom.jobs.reconciliation import reconcile_feeds
+from riskloom.jobs.recovery import recover_score_table
 from riskloom.models import fraud_model
+from riskloom.operators.commits import committed_rows
 from riskloom.operators.decode import accepted, decode_messages
 from riskloom.operators.monitoring import FAIL
-from riskloom.operators.records import conform
+from riskloom.operators.records import conform, from_feed
 from riskloom.operators.reports import register_scores
 from riskloom.operators.scoring import score_by_arrival, score_by_event_time
 from riskloom.operators.validation import unscorable
 from riskloom.plans import all_plans
 from riskloom.sources.catalog import LOAD_ID, CatalogTable
+from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.offsets import GroupOffsets
-from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, open_feed, open_log, read_dead_letters
+from riskloom.sources.topics import (
+    DEAD_LETTER_TOPIC,
+    RAW_TOPIC,
+    Topic,
+    open_feed,
+    open_log,
+    read_dead_letters,
+)
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
-from riskloom.streaming.batches import StreamRun
+from riskloom.streaming.alert_consumer import start_alert_consumer
+from riskloom.streaming.batches import BatchHandler, StreamRun
+from riskloom.streaming.counters import JobCounters
+from riskloom.streaming.live_sql import LiveSql
 from riskloom.streaming.ordered import in_order
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_scoring_job
@@ -42,18 +55,29 @@ def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Run the main job: score the raw topic into the score table and the two feeds."""
     raw = open_log(spark, args.source)
     messages = in_order(raw, args.batch_messages)
-    state = VersionedTable(spark, args.initial_state).read() if args.initial_state else None
-    scorer = LiveScorer(spark, _stream_run(args), args.rules, args.idle_ms, state)
+    state = KeyedTable(spark, args.initial_state).read() if args.initial_state else None
+    scoring = _stream_run(args), args.rules, args.idle_ms, state
     if args.table:
         scores = CatalogTable(spark, args.table, args.provider).create()
-        messages = messages.where(take_over(scores, raw.identity(), scorer))
+        scorer, unscored = take_over(scores, raw.address, *scoring)
+        messages = messages.where(unscored)
     else:
-        scores = score_tables.score_table(spark, args.scores)
-    feeds = (open_feed(spark, address) for address in (args.enriched, args.alerts, args.quarantine))
-    kinds = {AlertLedger: args.alert_ledger, CountryDashboard: args.dashboard, CardBlockList: args.block_list}
-    views = [view(spark, path).update for view, path in kinds.items() if path]
-    offsets = GroupOffsets(spark, args.offsets or f"{args.checkpoint}/offsets", args.group)
-    start_scoring_job(messages, Outputs(scores, *feeds, views, offsets), scorer).awaitTermination()
+        scores, scorer = score_tables.score_table(spark, args.scores), LiveScorer(spark, *scoring)
+    outputs = Outputs(
+        scores,
+        *(open_feed(spark, address) for address in (args.enriched, args.alerts, args.quarantine)),
+        views=_views(spark, args, scorer.run),
+        offsets=GroupOffsets(spark, args.offsets or f"{args.checkpoint}/offsets", args.group),
+        counters=JobCounters(spark, args.counters or f"{scorer.run.checkpoint}/counters"),
+        sql=LiveSql(spark, args.statements, scorer.run) if args.statements else None,
+    )
+    start_scoring_job(messages, outputs, scorer).awaitTermination()
+
+
+def consume_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Follow the alert feed and pass each transaction on to responders once."""
+    deliveries = from_feed(open_feed(spark, args.source).read_stream(args.batch_messages), schemas.ALERT)
+    start_alert_consumer(deliveries, args.into, _stream_run(args), args.horizon_ms).query.awaitTermination()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -79,9 +103,14 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish nested payments to the raw topic, and oversized ones to the dead-letter topic."""
-    raw = open_log(spark, f"{args.destination}/{RAW_TOPIC}")
-    dead_letters = open_log(spark, f"{args.destination}/{DEAD_LETTER_TOPIC}", partitions=1)
-    print(publishing.publish_payments(_read(spark, args.outbox, schemas.NESTED_PAYMENT), raw, dead_letters))
+    outbox = _read(spark, args.outbox, schemas.NESTED_PAYMENT)
+    print(publishing.publish_payments(outbox, *_destination(spark, args)))
+
+
+def publish_queue(spark: SparkSession, args: Namespace) -> None:
+    """Publish a queue of payments in sending order; oversized and exhausted ones become dead letters."""
+    queue = _read(spark, args.queue, schemas.QUEUED_PAYMENT)
+    print(publishing.publish_queue(queue, *_destination(spark, args), args.retries))
 
 
 def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
@@ -105,6 +134,13 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     print(f"{args.table} holds {rebuilt.count()} rows")
 
 
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Repair a crashed job's score table, and list the messages that must be scored again."""
+    tables = (CatalogTable(spark, name, args.provider) for name in (args.table, args.to_rescore))
+    fates = recover_score_table(*_stored_and_log(spark, args), *tables, args.warehouse)
+    _deliver(fates.groupBy("status").count())
+
+
 def merge_scores(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of scores into a table with one current row per transaction id."""
     table = score_tables.current_score_table(spark, args.into)
@@ -114,7 +150,7 @@ def merge_scores(spark: SparkSession, args: Namespace) -> None:
 
 def correct_scores(spark: SparkSession, args: Namespace) -> None:
     """Keep a copy of the live score table in which late payments have taken their proper place."""
-    live = _scores(spark, args)
+    live = _scores(spark, args).withColumnRenamed(LOAD_ID, score_tables.SOURCE_LOAD)
     table = score_tables.correctable_score_table(spark, args.into, live.schema)
     table.insert_new(live)
     _deliver(score_tables.correct_late_scores(table, args.rules), args.output)
@@ -141,18 +177,22 @@ def export_state(spark: SparkSession, args: Namespace) -> None:
 
 
 def expire_state(spark: SparkSession, args: Namespace) -> None:
-    """Clear all but the totals of idle accounts in saved state that no stream is using."""
-    account_state.expire_idle_accounts(VersionedTable(spark, args.state), args.idle_ms)
+    """Clear all but the totals of idle accounts in saved state."""
+    account_state.expire_idle_accounts(KeyedTable(spark, args.state), args.idle_ms)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the small files of a score table; the stream can keep running."""
-    print(score_tables.compact_score_table(VersionedTable(spark, args.scores)))
+    """Rewrite the small files of a score table, or fold a keyed table; the stream can keep running."""
+    table = _stored_table(spark, args.scores)
+    if isinstance(table, KeyedTable):
+        table.fold()
+    else:
+        print(score_tables.compact_score_table(table))
 
 
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the data folders of a stored table that its latest versions no longer need."""
-    for folder in VersionedTable(spark, args.table).superseded_folders(args.keep_versions):
+    for folder in _stored_table(spark, args.table).superseded_folders(args.keep_versions):
         print(folder)
 
 
@@ -161,7 +201,8 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     feeds = (open_feed(spark, address) for address in (args.enriched, args.alerts))
     scores = _scores(spark, args)
     # Backfilled rows were never sent to the feeds.
-    _deliver(reconcile_feeds(scores.where(scores[LOAD_ID] != "") if args.table else scores, *feeds))
+    live = scores.where(scores[LOAD_ID] != BACKFILL.load_id) if args.table else scores
+    _deliver(reconcile_feeds(live, *feeds))
 
 
 def validate(spark: SparkSession, args: Namespace) -> int:
@@ -194,6 +235,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def sql_committed(spark: SparkSession, args: Namespace) -> None:
+    """Query the committed rows of another job's score table, now or at an instant, as fraud_scores."""
+    register_scores(committed_rows(*_stored_and_log(spark, args), args.as_of_ms))
+    _deliver(spark.sql(args.statement), args.output)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     _deliver(all_plans()[args.query](spark, args.data), args.output)
@@ -206,7 +253,30 @@ def _stream_run(args: Namespace) -> StreamRun:
 def _scores(spark: SparkSession, args: Namespace, version: int | None = None) -> DataFrame:
     if args.table:
         return CatalogTable(spark, args.table).read(**({} if version is None else {"versionAsOf": version}))
-    return VersionedTable(spark, args.scores).read(version)
+    return _stored_table(spark, args.scores).read(version)
+
+
+def _stored_table(spark: SparkSession, path: str) -> KeyedTable | VersionedTable:
+    return (KeyedTable if KeyedTable.exists(spark, path) else VersionedTable)(spark, path)
+
+
+def _stored_and_log(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return _read(spark, args.stored, schemas.STORED_SCORE), _read(spark, args.log, schemas.SCORE_COMMIT)
+
+
+def _destination(spark: SparkSession, args: Namespace) -> tuple[Topic, Topic]:
+    raw = open_log(spark, f"{args.destination}/{RAW_TOPIC}")
+    return raw, open_log(spark, f"{args.destination}/{DEAD_LETTER_TOPIC}", partitions=1)
+
+
+def _views(spark: SparkSession, args: Namespace, run: StreamRun) -> list[BatchHandler]:
+    """A job that starts afresh, as it does after a backfill, must not add to the totals of an earlier one."""
+    if not run.has_started(spark):
+        for path in filter(None, (args.dashboard, args.block_list, args.counters)):
+            if KeyedTable.exists(spark, path) and KeyedTable(spark, path).version():
+                raise ValueError(f"{path} holds the totals of an earlier job; give this one a new folder")
+    kinds = {AlertLedger: args.alert_ledger, CountryDashboard: args.dashboard, CardBlockList: args.block_list}
+    return [view(spark, path).update for view, path in kinds.items() if path]
 
 
 def _deployment(spark: SparkSession, args: Namespace) -> Deployment:

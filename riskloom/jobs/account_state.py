@@ -9,36 +9,34 @@ from riskloom.config import DAY_MS, DEFAULT_RULES, RuleConfig
 from riskloom.operators.arrival import closing_state, with_arrival_history
 from riskloom.operators.scoring import ARRIVAL_INPUTS
 from riskloom.schemas import ACCOUNT_STATE
-from riskloom.sources.versioned import VersionedTable
+from riskloom.sources.keyed import KeyedTable
 
 
-def account_state_table(spark: SparkSession, path: str) -> VersionedTable:
+def account_state_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table with one ``ACCOUNT_STATE`` row per account."""
-    return VersionedTable.create_if_missing(spark, path, ACCOUNT_STATE, ["account_id"])
+    return KeyedTable.create_if_missing(spark, path, ACCOUNT_STATE, ["account_id"])
 
 
 def export_account_state(
     transactions: DataFrame, path: str, config: RuleConfig = DEFAULT_RULES
-) -> VersionedTable:
+) -> KeyedTable:
     """Save the state that the live scorer would hold after all of ``transactions``."""
     table = account_state_table(transactions.sparkSession, path)
     table.upsert(closing_state(with_arrival_history(transactions.select(*ARRIVAL_INPUTS), config)))
     return table
 
 
-def expire_idle_accounts(state: VersionedTable, idle_ms: int = DAY_MS) -> None:
+def expire_idle_accounts(state: KeyedTable, idle_ms: int = DAY_MS) -> None:
     """Clear the last place and recent list of idle accounts in saved state. Totals stay.
 
     An account is idle if its ``last_arrival_ms`` is ``idle_ms`` or more before the greatest in the
-    table. This is for state that no stream is using; a running stream clears its own.
+    table. The table is rewritten without what they held. A running stream can do so by its own clock.
     """
 
     def cleared(stored: DataFrame) -> DataFrame:
-        since_ms = (stored.agg(F.max("last_arrival_ms")).first()[0] or 0) - idle_ms
-        is_due = (F.col("last_arrival_ms") <= since_ms) & F.col("last_country").isNotNull()
-        return clear_idle(stored.where(is_due), since_ms)
+        return clear_idle(stored, (stored.agg(F.max("last_arrival_ms")).first()[0] or 0) - idle_ms)
 
-    state.merge(cleared)
+    state.fold(cleared)
 
 
 def clear_idle(state: DataFrame, since_ms: int) -> DataFrame:

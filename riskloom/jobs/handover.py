@@ -2,44 +2,80 @@
 
 The backfill leaves a note on the table of how far it has read which topic. The live job skips those
 messages, and derives each account's state from the backfilled rows themselves.
+
+Read position and state only make sense for the table that holds the rows behind them, and every
+backfill makes a new table. So each table has its own folder within the job's checkpoint: after another
+backfill, the job goes on from that backfill's cutover, wherever it had been before.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.config import DEFAULT_RULES, RuleConfig
 from riskloom.functions.values import constant
 from riskloom.operators.arrival import closing_state, with_arrival_history
 from riskloom.schemas import REQUIRED_FIELDS
 from riskloom.sources.catalog import LOAD_ID, CatalogTable
-from riskloom.sources.versioned import Batch
+from riskloom.sources.loads import Batch
+from riskloom.streaming.batches import StreamRun
 from riskloom.streaming.scorer import LiveScorer
 
-_NOTE = "riskloom.backfill"
+BACKFILL = Batch("backfill", 0)
+
+_NOTE, _UNFINISHED = "riskloom.backfill", "unfinished"
+
+
+class Handover(NamedTuple):
+    """A scorer that goes on where a table ends, and which messages that table still lacks."""
+
+    scorer: LiveScorer
+    unscored: Column
+
+
+def note_backfill_start(table: CatalogTable) -> None:
+    """Keep live jobs off ``table`` until :func:`note_backfill` is called."""
+    table.set_note(_NOTE, _UNFINISHED)
 
 
 def note_backfill(table: CatalogTable, topic: str, messages: DataFrame) -> None:
-    """Note that ``table`` covers ``messages``, the beginning of the topic with this identity."""
-    last_seqs = dict(messages.groupBy("partition_id").max("seq").collect())
-    table.set_note(_NOTE, json.dumps({"id": uuid.uuid4().hex, "topic": topic, "last_seqs": last_seqs}))
+    """Note that ``table`` covers ``messages``, the beginning of the topic at this address."""
+    ends = messages.groupBy("partition_id").max("seq", "arrival_ms").collect()
+    table.set_note(_NOTE, json.dumps({"topic": topic, "ends": {place: end for place, *end in ends}}))
 
 
-def take_over(table: CatalogTable, topic: str, scorer: LiveScorer) -> Column:
-    """Give ``scorer`` the state after the table's backfill, once; return which messages are still to score.
+def take_over(
+    table: CatalogTable,
+    topic: str,
+    run: StreamRun,
+    config: RuleConfig = DEFAULT_RULES,
+    idle_ms: int | None = None,
+    initial_state: DataFrame | None = None,
+) -> Handover:
+    """Prepare the live job for ``table``; the last four arguments are those of :class:`LiveScorer`.
 
-    Those are all if the table was never backfilled, or was backfilled from another topic.
+    All messages are unscored if the table was never backfilled, or was backfilled from another topic.
+    Those that a new backfill took out of the table are scored, and delivered to the feeds, again.
     """
-    backfill = json.loads(table.note(_NOTE) or "{}")
-    if backfill and not scorer.has_finished(batch := Batch(f"backfill-{backfill['id']}", 0)):
+    note = table.note(_NOTE)
+    if note == _UNFINISHED:
+        raise RuntimeError(f"the backfill of {table.name} has not finished")
+    own_run = replace(run, checkpoint=f"{run.checkpoint}/table-{table.identity()}")
+    scorer = LiveScorer(table.spark, own_run, config, idle_ms, initial_state)
+    backfill = json.loads(note or "{}")
+    if backfill and not own_run.has_started(table.spark) and not scorer.has_finished(BACKFILL):
         # A row's lifetime count is its place in the order in which the backfill scored its account.
         order = F.col("txn_count_lifetime").alias("seq"), F.col("detection_ts").alias("arrival_ms")
-        payments = table.read().where(F.col(LOAD_ID) == "").select(*order, *REQUIRED_FIELDS)
-        scorer.load_state(closing_state(with_arrival_history(payments, scorer.config)), batch)
+        payments = table.read().where(F.col(LOAD_ID) == BACKFILL.load_id).select(*order, *REQUIRED_FIELDS)
+        scorer.state.upsert(closing_state(with_arrival_history(payments, config)), BACKFILL)
     if backfill.get("topic") != topic:
-        return F.lit(True)
-    last_seq = constant(backfill["last_seqs"], "map<string, bigint>")[F.col("partition_id").cast("string")]
-    return F.coalesce(F.col("seq") > last_seq, F.lit(True))
+        return Handover(scorer, F.lit(True))
+    end = constant(backfill["ends"], "map<string, array<bigint>>")[F.col("partition_id").cast("string")]
+    # A topic that was made anew at the same address repeats the numbers, but not the times.
+    is_later = (F.col("seq") > end[0]) | (F.col("arrival_ms") > end[1])
+    return Handover(scorer, F.coalesce(is_later, F.lit(True)))

@@ -9,19 +9,19 @@ from riskloom.operators.feedback import report_summaries
 from riskloom.operators.profiles import account_profiles, registry_updates
 from riskloom.operators.skew import look_up
 from riskloom.schemas import ACCOUNT, BOOLEAN, FEEDBACK, LONG, TRANSACTION, pick, record
-from riskloom.sources.versioned import VersionedTable
+from riskloom.sources.keyed import KeyedTable
 from riskloom.workspace import materialize
 
 _DECIDING_REPORT = pick(FEEDBACK, ["feedback_id", "confirmed_fraud", "channel"])
 LABEL = record(record(reports=LONG), _DECIDING_REPORT, disputed=BOOLEAN)
 
 
-def registry_table(spark: SparkSession, path: str) -> VersionedTable:
+def registry_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table with one ``ACCOUNT`` row per account."""
-    return VersionedTable.create_if_missing(spark, path, ACCOUNT, ["account_id"])
+    return KeyedTable.create_if_missing(spark, path, ACCOUNT, ["account_id"])
 
 
-def refresh_registry(registry: VersionedTable, transactions: DataFrame) -> DataFrame:
+def refresh_registry(registry: KeyedTable, transactions: DataFrame) -> DataFrame:
     """Merge observed profiles into the registry. No account is ever deleted.
 
     Returns the registry as read back, each row with its ``merge_action``: inserted, updated or kept.
@@ -43,19 +43,19 @@ def refresh_registry(registry: VersionedTable, transactions: DataFrame) -> DataF
     )
 
 
-def labelled_payments_table(spark: SparkSession, path: str) -> VersionedTable:
+def labelled_payments_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table with each payment delivery and its ``LABEL``."""
-    return VersionedTable.create_if_missing(spark, path, record(TRANSACTION, LABEL), ["seq"])
+    return KeyedTable.create_if_missing(spark, path, record(TRANSACTION, LABEL), ["seq"])
 
 
-def add_payments(table: VersionedTable, transactions: DataFrame) -> None:
+def add_payments(table: KeyedTable, transactions: DataFrame) -> None:
     """Insert, without a label, the deliveries that the table does not hold yet."""
     blank = {field.name: F.lit(None).cast(field.dataType) for field in _DECIDING_REPORT}
     unlabelled = transactions.withColumns({"reports": F.lit(0), "disputed": F.lit(False), **blank})
     table.insert_new(unlabelled)
 
 
-def merge_labels(table: VersionedTable, feedback: DataFrame) -> None:
+def merge_labels(table: KeyedTable, feedback: DataFrame) -> None:
     """Bring the labels in line with ``feedback``, all reports so far. Only changes are written."""
     labels = report_summaries(feedback).select("transaction_id", F.struct(*LABEL.names).alias("label"))
 

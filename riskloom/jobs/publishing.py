@@ -5,48 +5,87 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import is_identifier, payload_bytes
+from riskloom.functions.values import is_identifier, json_object, payload_bytes
 from riskloom.operators.decode import accepted, decode_messages, is_accepted
 from riskloom.operators.records import flatten_location, to_feed, to_messages
 from riskloom.operators.skew import look_up
-from riskloom.schemas import HEADERS
-from riskloom.sources.topics import MAX_PAYLOAD_BYTES, Topic
-from riskloom.workspace import cached, concurrently, materialize
+from riskloom.schemas import HEADERS, PAYMENT, TEXT
+from riskloom.sources.topics import MAX_PAYLOAD_BYTES, QUEUE_SEQ, Topic
+from riskloom.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
+# How often a message may be sent again after its first attempt has failed.
+RETRIES = 3
+
+TOO_LARGE, RETRIES_EXHAUSTED = "too_large", "retries_exhausted"
+
+# JSON spells a byte of text in at most six, and a payment's keys and numbers in fewer than a thousand.
+_MOST_BYTES_PER_BYTE, _MOST_OTHER_BYTES = 6, 1000
+
 
 class DeliveryReport(NamedTuple):
+    """Messages by their fate, and of all of them: their number, those labelled as fraud, and their size."""
+
     delivered: int
     failed: int
+    total: int
+    fraud: int
+    payload_bytes: int
 
 
 def publish_payments(
     outbox: DataFrame, raw: Topic, dead_letters: Topic, max_bytes: int = MAX_PAYLOAD_BYTES
 ) -> DeliveryReport:
-    """Publish nested payments as they are. One too large for the topic becomes a dead letter.
+    """Publish nested payments as they are and lie. One too large for the topic becomes a dead letter."""
+    payments = flatten_location(outbox).withColumn("reason", F.when(_is_larger(max_bytes), TOO_LARGE))
+    return _publish(payments, raw, dead_letters)
 
-    If the topic refuses the delivery, all become dead letters. Some may have arrived all the same,
-    which :func:`replay_dead_letters` finds out.
+
+def publish_queue(
+    queue: DataFrame,
+    raw: Topic,
+    dead_letters: Topic,
+    retries: int = RETRIES,
+    max_bytes: int = MAX_PAYLOAD_BYTES,
+) -> DeliveryReport:
+    """Publish ``QUEUED_PAYMENT`` rows in the order of their ``seq``, however they are stored.
+
+    Arrival order decides scores, so each partition of both topics keeps it. A payment that is too large,
+    or whose ``failed_attempts`` exceed ``retries``, becomes a dead letter and holds up no other.
     """
-    with cached(to_messages(flatten_location(outbox))) as messages:
-        is_delivered = payload_bytes() <= max_bytes
-        try:
-            raw.publish(messages.where(is_delivered))
-        except (OSError, Py4JJavaError, PySparkException):
-            log.exception("the raw topic did not take the payments")
-            is_delivered = F.lit(False)
-        report = DeliveryReport(*messages.agg(F.count_if(is_delivered), F.count_if(~is_delivered)).first())
-        dead_letters.publish(_without_headers(messages.where(~is_delivered)))
+    reason = F.when(_is_larger(max_bytes), TOO_LARGE)
+    reason = reason.when(F.coalesce("failed_attempts", F.lit(0)) > retries, RETRIES_EXHAUSTED)
+    payments = flatten_location(queue, "seq", "failed_attempts").withColumn("reason", reason)
+    return _publish(payments.withColumnRenamed("seq", QUEUE_SEQ), raw, dead_letters, QUEUE_SEQ)
+
+
+def _publish(payments: DataFrame, raw: Topic, dead_letters: Topic, *order: str) -> DeliveryReport:
+    """A topic that cannot be written is no fault of a message: the job fails, before any dead letter."""
+
+    def messages(condition: Column) -> DataFrame:
+        return to_messages(payments.where(condition), "reason", "is_fraud", *order)
+
+    counters = {"total": F.count("*"), "fraud": F.count_if("is_fraud")}
+    counters["payload_bytes"] = F.sum(payload_bytes())
+    delivered = raw.publish(messages(F.col("reason").isNull()), counters)
+    failed = dead_letters.publish(_without_headers(messages(F.col("reason").isNotNull())), counters)
+    totals = {name: delivered[name] + failed[name] for name in counters}
+    report = DeliveryReport(delivered["total"], failed["total"], **totals)
     log.info("published payments: %s", report)
     return report
 
 
+def _is_larger(max_bytes: int) -> Column:
+    """Whether a payment's payload would be. Only the few with long texts are encoded to find out."""
+    texts = F.concat_ws("", *(field.name for field in PAYMENT if field.dataType == TEXT))
+    at_most = F.octet_length(texts).cast("long") * _MOST_BYTES_PER_BYTE + _MOST_OTHER_BYTES
+    return F.when(at_most > max_bytes, F.octet_length(json_object(PAYMENT.names)) > max_bytes)
+
+
 def triage_dead_letters(letters: DataFrame, raw_messages: DataFrame) -> DataFrame:
     """Each letter with its ``outcome``; only those marked replayed should be sent again.
 
@@ -88,18 +127,22 @@ def triage_dead_letters(letters: DataFrame, raw_messages: DataFrame) -> DataFram
 def replay_dead_letters(
     letters: DataFrame, raw_messages: DataFrame, raw: Topic, investigation: Topic
 ) -> DataFrame:
-    """Republish each lost payment once and set aside what cannot be sent. Returns the triage."""
+    """Republish each lost payment once, in the letters' order, and set aside what cannot be sent.
+
+    Returns the triage.
+    """
     # Stored first, since publishing may change the very topic that `raw_messages` reads.
     triage = materialize(triage_dead_letters(letters, raw_messages))
     outcome = F.col("outcome")
+    lost = triage.where(outcome == "replayed").withColumnRenamed("letter_id", QUEUE_SEQ)
     unsettled = triage.where(outcome.isin("unreadable", "no_id", "too_large"))
     concurrently(
         letters.sparkSession,
-        lambda: raw.publish(_without_headers(triage.where(outcome == "replayed"))),
+        lambda: raw.publish(_without_headers(lost)),
         lambda: investigation.publish(to_feed(unsettled)),
     )
     return triage.drop("payload")
 
 
 def _without_headers(messages: DataFrame) -> DataFrame:
-    return messages.select("msg_key", "payload", F.array().cast(HEADERS).alias("headers"))
+    return messages.withColumn("headers", F.array().cast(HEADERS))

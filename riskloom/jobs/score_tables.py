@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import logging
-import uuid
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,13 +14,14 @@ from pyspark.sql.types import StructType
 from riskloom.config import DEFAULT_RULES, RuleConfig
 from riskloom.functions.times import clock_ms, utc_week_start
 from riskloom.functions.values import is_identifier, json_object
-from riskloom.jobs.handover import note_backfill
+from riskloom.jobs.handover import BACKFILL, note_backfill, note_backfill_start
 from riskloom.operators.decode import accepted, decode_messages, is_accepted, rejected
 from riskloom.operators.records import conform, to_feed
 from riskloom.operators.scoring import SCORE_COLUMNS, score_by_event_time
 from riskloom.operators.validation import unscorable
 from riskloom.schemas import LONG, PAYMENT, SCORE_TABLE, TEXT, record
-from riskloom.sources.catalog import CATALOG_SCORES, FROM_ARCHIVE, FROM_TOPIC, LOAD_ID, CatalogTable
+from riskloom.sources.catalog import CATALOG_SCORES, FROM_ARCHIVE, FROM_TOPIC, CatalogTable
+from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.loads import stage_by
 from riskloom.sources.tables import on_all_cores
 from riskloom.sources.topics import KafkaTopic, MessageLog, Topic
@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 
 CURRENT_SCORES = record(SCORE_TABLE, first_seq=LONG)
 
+# Several topics may feed one table, so `seq` is unique only within the load that a row came from.
+SOURCE_LOAD = "source_load_id"
+
 _EPOCH = datetime.date(1970, 1, 1)
 
 
@@ -60,7 +63,7 @@ def rebuild_score_table(
     With ``warehouse``, each rebuild gets a new folder there and leaves the old files untouched.
     Returns the table as read back.
     """
-    messages = raw.read().select("seq", "partition_id", "msg_key", "payload")
+    messages = raw.read().select("seq", "partition_id", "arrival_ms", "msg_key", "payload")
     if cutover is not None:
         messages = messages.where(F.col("seq") <= cutover)
     # Decoded once; only the rejected messages keep their payload.
@@ -81,24 +84,24 @@ def rebuild_score_table(
     )
     set_aside = bad_rows.unionByName(rejected(decoded).select(from_topic, "*"))
 
-    location = f"{warehouse}/{table.name}-{uuid.uuid4().hex}" if warehouse else None
-    table.create(CATALOG_SCORES, location, warehouse, replace=True)
+    note_backfill_start(table.replace(CATALOG_SCORES, warehouse))
+    stamped = conform(scored.withColumn("detection_ts", clock_ms()), CATALOG_SCORES)
     concurrently(
         archive.sparkSession,
-        lambda: table.append(conform(scored.withColumn("detection_ts", clock_ms()), CATALOG_SCORES)),
+        lambda: table.append(stamped, BACKFILL),
         lambda: quarantine.publish(to_feed(set_aside)),
     )
-    note_backfill(table, raw.identity(), decoded)
+    note_backfill(table, raw.address, decoded)
     discard(decoded)
     return table.read()
 
 
-def current_score_table(spark: SparkSession, path: str) -> VersionedTable:
+def current_score_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table with one current row per transaction id."""
-    return VersionedTable.create_if_missing(spark, path, CURRENT_SCORES, ["transaction_id"])
+    return KeyedTable.create_if_missing(spark, path, CURRENT_SCORES, ["transaction_id"])
 
 
-def merge_scores(table: VersionedTable, load: DataFrame, without_id: Topic) -> None:
+def merge_scores(table: KeyedTable, load: DataFrame, without_id: Topic) -> None:
     """Merge ``SCORE_TABLE`` rows into a :func:`current_score_table`; the greatest seq wins.
 
     The order and repetition of loads do not matter. Rows without an id are set aside.
@@ -167,13 +170,16 @@ def compact_score_table(table: VersionedTable, file_bytes: int = TARGET_FILE_BYT
 
 def correctable_score_table(
     spark: SparkSession, path: str, schema: StructType = SCORE_TABLE
-) -> VersionedTable:
-    """A keyed score table, so that single rows can be replaced. ``schema`` may be a catalog table's."""
-    key = [name for name in ("origin", "seq", LOAD_ID) if name in schema.names]
-    return VersionedTable.create_if_missing(spark, path, schema, key)
+) -> KeyedTable:
+    """A keyed score table, so that single rows can be replaced.
+
+    ``schema`` may be that of a catalog table, with its ``LOAD_ID`` renamed to ``SOURCE_LOAD``.
+    """
+    key = [name for name in ("origin", "seq", SOURCE_LOAD) if name in schema.names]
+    return KeyedTable.create_if_missing(spark, path, schema, key)
 
 
-def correct_late_scores(table: VersionedTable, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def correct_late_scores(table: KeyedTable, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Rescore a :func:`correctable_score_table` by event time and replace the rows that change.
 
     The table must hold each account's whole history. Returns the changes: raised or cleared if the
@@ -182,7 +188,7 @@ def correct_late_scores(table: VersionedTable, config: RuleConfig = DEFAULT_RULE
     live = {"risk_score": "live_score", "fraud_detected": "was_flagged"}
     replaced = {*SCORE_COLUMNS, "fraud_reasons"} - set(live)
     payments = table.read().drop(*replaced).withColumnsRenamed(live)
-    rescored = score_by_event_time(payments, config, ties=table.commit().key)
+    rescored = score_by_event_time(payments, config, ties=table.key)
     was_flagged, is_flagged = F.col("was_flagged"), F.col("fraud_detected")
     differs = (F.col("risk_score") != F.col("live_score")) | (is_flagged != was_flagged)
     corrections = materialize(rescored.where(differs).select(*table.read().columns, *live.values()))

@@ -18,7 +18,7 @@ from riskloom.functions.values import constant, header_value, payload_bytes
 from riskloom.operators.decode import accepted, decode_messages, is_accepted, payload_entries
 from riskloom.operators.records import from_feed
 from riskloom.operators.scoring import ARRIVAL_INPUTS, score_by_arrival
-from riskloom.operators.timeline import Timeline, maximum
+from riskloom.operators.timeline import SLICE, Timeline, count, maximum
 from riskloom.schemas import ALERT, PAYMENT, pick, record
 from riskloom.workspace import materialize
 
@@ -32,22 +32,38 @@ DEAD_LETTER_STAGE = "dead_letter"
 _MIB = 1024 * 1024
 
 
+def message_counters() -> dict[str, Column]:
+    """Aggregates of decoded messages: all, accepted and rejected ones, labelled fraud and not, and volume."""
+    total, usable = F.count("*"), F.count_if(is_accepted())
+    fraud = F.count_if(is_accepted() & F.col("is_fraud"))
+    return {
+        "total": total,
+        "accepted": usable,
+        "rejected": total - usable,
+        "fraud": fraud,
+        "normal": total - fraud,
+        "payload_bytes": F.coalesce(F.sum(payload_bytes()), F.lit(0)),
+    }
+
+
 def ingest_summary(decoded: DataFrame) -> DataFrame:
-    """One row of totals: messages, accepted and rejected ones, labelled fraud and volume.
+    """One row of the :func:`message_counters`, with the share of fraud, and the volume in MiB.
 
     On a stream, these are running totals.
     """
-    total, usable = F.count("*"), F.count_if(is_accepted())
-    fraud = F.count_if(is_accepted() & F.col("is_fraud"))
-    return decoded.agg(
-        total.alias("total"),
-        usable.alias("accepted"),
-        (total - usable).alias("rejected"),
-        fraud.alias("fraud"),
-        (total - fraud).alias("normal"),
-        F.coalesce(F.try_divide(100.0 * fraud, total), F.lit(0.0)).alias("fraud_percent"),
-        (F.coalesce(F.sum(payload_bytes()), F.lit(0)) / _MIB).alias("payload_mib"),
-    )
+    totals = decoded.agg(*(value.alias(name) for name, value in message_counters().items()))
+    percent = F.coalesce(F.try_divide(100.0 * F.col("fraud"), "total"), F.lit(0.0))
+    derived = {"fraud_percent": percent, "payload_mib": F.col("payload_bytes") / _MIB}
+    return totals.withColumns(derived).drop("payload_bytes")
+
+
+def with_key_positions(messages: DataFrame) -> DataFrame:
+    """Add each message's place, from 1 by offset, among a topic's messages with its key; null without one."""
+    has_key = F.col("msg_key").isNotNull()
+    timeline = Timeline(messages, "msg_key", ["msg_offset"])
+    keyed = timeline.with_earlier(timeline.sliced(messages.where(has_key)), key_position=count())
+    placed = keyed.withColumn("key_position", F.col("key_position") + 1).drop(SLICE)
+    return placed.unionByName(messages.where(~has_key), allowMissingColumns=True)
 
 
 def throughput(topics: Mapping[str, DataFrame], width_ms: int = MINUTE_MS) -> DataFrame:
@@ -141,7 +157,7 @@ def daily_positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
         "arrival_day",
         "partition_id",
         position.alias("committed_offset"),
-        *(F.sum(count).over(so_far).alias(count) for count in ("scored", "quarantined")),
+        *(F.sum(fate).over(so_far).alias(fate) for fate in ("scored", "quarantined")),
         (F.col("end_offset") - position).alias("lag_messages"),
     ).where(F.col("arrival_day").isNotNull())
 

@@ -17,18 +17,26 @@ from riskloom.workspace import scratch_steps
 
 _RANGE, _GROUP, _SHIFT = "_range", "_group", "_shift"
 
+# `monotonically_increasing_id` counts a task's rows in so many bits, and holds the task above them.
+_ROW_BITS = 33
+
 
 @contextmanager
-def numbered(rows: DataFrame, order: Sequence[str], /, **numberings: Sequence[str]) -> Iterator[DataFrame]:
+def numbered(
+    rows: DataFrame, order: Sequence[str], few_groups: bool = False, **numberings: Sequence[str]
+) -> Iterator[DataFrame]:
     """Add a column for each of ``numberings``: the row's place, from 0, among those equal in its columns.
 
     Nulls are equal to each other. ``order`` should have no ties. If it is empty, rows are numbered as
     they lie and are not shuffled. They are stored once, so no number changes when an executor is lost,
     and the result can be read until the block ends.
+
+    With ``few_groups``, whose number does not grow with the rows, the ranges' starts are broadcast.
+    Otherwise they are stored, and Spark decides by their size.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = rows.withColumns({_RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
     for name, within in numberings.items():
         if within:
             placed = placed.sortWithinPartitions(*within, "_place")
@@ -37,13 +45,13 @@ def numbered(rows: DataFrame, order: Sequence[str], /, **numberings: Sequence[st
     with scratch_steps() as store:
         result = placed = store(placed.drop("_place"))
         for name, within in numberings.items():
-            group = F.struct(F.lit(0).alias("_all"), *within)
-            runs = placed.groupBy(_RANGE, group.alias(_GROUP)).agg(
+            run = {_RANGE: F.shiftright(name, _ROW_BITS), _GROUP: F.struct(F.lit(0).alias("_all"), *within)}
+            runs = placed.withColumns(run).groupBy(*run).agg(
                 F.count("*").alias("size"), (F.max(name) + 1).alias("end")
             )
             reached = F.sum("size").over(Window.partitionBy(_GROUP).orderBy(_RANGE))
-            # Stored, their size is known, and Spark broadcasts them if they are few.
-            shifts = store(runs.select(_RANGE, _GROUP, (reached - F.col("end")).alias(_SHIFT)))
-            result = result.withColumn(_GROUP, group).join(shifts, [_RANGE, _GROUP], "left")
-            result = result.withColumn(name, F.col(name) + F.col(_SHIFT)).drop(_GROUP, _SHIFT)
-        yield result.drop(_RANGE)
+            shifts = runs.select(_RANGE, _GROUP, (reached - F.col("end")).alias(_SHIFT))
+            shifts = F.broadcast(shifts) if few_groups or not within else store(shifts)
+            result = result.withColumns(run).join(shifts, list(run), "left")
+            result = result.withColumn(name, F.col(name) + F.col(_SHIFT)).drop(*run, _SHIFT)
+        yield result

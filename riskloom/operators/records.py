@@ -29,12 +29,12 @@ MESSAGE_SCHEMA_VERSION = "1.0"
 _DEFAULTS = {TEXT: "", DOUBLE: 0.0, LONG: 0, BOOLEAN: False, ArrayType(TEXT): []}
 
 
-def flatten_location(nested: DataFrame) -> DataFrame:
-    """The 20 flat fields of payments in the sender's nested form."""
-    return nested.select("*", "location.*").select(*PAYMENT.names)
+def flatten_location(nested: DataFrame, *kept: str) -> DataFrame:
+    """The 20 flat fields of payments in the sender's nested form, and the ``kept`` columns."""
+    return nested.select("*", "location.*").select(*PAYMENT.names, *kept)
 
 
-def to_messages(payments: DataFrame, source: str = MESSAGE_SOURCE) -> DataFrame:
+def to_messages(payments: DataFrame, *kept: str, source: str = MESSAGE_SOURCE) -> DataFrame:
     """Flat payments as messages for the raw topic: keyed by account, JSON, with three headers."""
     headers = {
         "fraud_pattern": F.col("fraud_pattern"),
@@ -46,6 +46,7 @@ def to_messages(payments: DataFrame, source: str = MESSAGE_SOURCE) -> DataFrame:
         F.col("account_id").alias("msg_key"),
         fields_of(F.struct(json_object(PAYMENT.names).alias("payload"))),
         header_list.cast(HEADERS).alias("headers"),
+        *kept,
     )
 
 

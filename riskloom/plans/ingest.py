@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +14,35 @@ from riskloom.operators.decode import accepted
 from riskloom.plans.inputs import decoded_messages, messages_to_decode, transactions
 from riskloom.schemas import PAYMENT, pick
 from riskloom.sources.tables import read_table
-from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, JsonLines, MessageLog
+from riskloom.sources.topics import (
+    DEAD_LETTER_TOPIC,
+    QUEUE_SEQ,
+    RAW_TOPIC,
+    SENT_MESSAGE,
+    JsonLines,
+    MessageLog,
+)
 from riskloom.workspace import scratch_folder
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox published as keyed JSON messages, read back from the raw and dead-letter topics."""
-    folder = scratch_folder(spark, "topics")
-    raw = MessageLog(spark, f"{folder}/{RAW_TOPIC}")
-    dead_letters = MessageLog(spark, f"{folder}/{DEAD_LETTER_TOPIC}", partitions=1)
-    publishing.publish_payments(read_table(spark, data_dir, "outbox"), raw, dead_letters)
-    delivered = raw.read().withColumn("topic", F.lit(RAW_TOPIC))
-    failed = dead_letters.read().withColumn("topic", F.lit(DEAD_LETTER_TOPIC))
+    topics = _new_topics(spark)
+    publishing.publish_payments(read_table(spark, data_dir, "outbox"), *topics.values())
+    messages = _by_topic({name: topic.read() for name, topic in topics.items()})
     content = F.from_json("payload", pick(PAYMENT, ["transaction_id", "country", "city"]))
-    return delivered.union(failed).select(
-        "topic", "msg_key", "payload", "headers", fields_of(content)
+    return messages.select("topic", "msg_key", "payload", "headers", fields_of(content))
+
+
+def publish_outbox_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue published in sending order, and each payment's place as read back from the two topics."""
+    topics = _new_topics(spark)
+    publishing.publish_queue(read_table(spark, data_dir, "outbox_queue"), *topics.values())
+    placed = {name: monitoring.with_key_positions(topic.read(SENT_MESSAGE)) for name, topic in topics.items()}
+    return _by_topic(placed).select(
+        F.col(QUEUE_SEQ).alias("seq"),
+        *("topic", "reason", "partition_id", "msg_offset", "key_position", "msg_key", "payload", "headers"),
+        fields_of(F.from_json("payload", pick(PAYMENT, ["transaction_id"]))),
     )
 
 
@@ -72,3 +88,16 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields that senders really use under each schema version."""
     return monitoring.payload_field_drift(decoded_messages(spark, data_dir))
+
+
+def _new_topics(spark: SparkSession) -> dict[str, MessageLog]:
+    folder = scratch_folder(spark, "topics")
+    return {
+        RAW_TOPIC: MessageLog(spark, f"{folder}/{RAW_TOPIC}"),
+        DEAD_LETTER_TOPIC: MessageLog(spark, f"{folder}/{DEAD_LETTER_TOPIC}", partitions=1),
+    }
+
+
+def _by_topic(messages: dict[str, DataFrame]) -> DataFrame:
+    named = (rows.withColumn("topic", F.lit(name)) for name, rows in messages.items())
+    return reduce(DataFrame.unionByName, named)

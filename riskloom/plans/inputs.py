@@ -53,3 +53,14 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports from manual review and chargebacks."""
     return read_table(spark, data_dir, "model_feedback")
+
+
+def stored_scores_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The rows in the files of another job's score table, and that table's commit log."""
+    return read_table(spark, data_dir, "stored_scores"), read_table(spark, data_dir, "score_commits")
+
+
+def midpoint(rows: DataFrame, column: str) -> int:
+    """Half way between a column's smallest and greatest value, rounded down; 0 without any."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return 0 if first is None else (first + last) // 2

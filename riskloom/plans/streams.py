@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,16 @@ from riskloom.jobs.score_tables import rebuild_score_table
 from riskloom.operators.monitoring import DEAD_LETTER_STAGE, daily_positions, stage_counts
 from riskloom.operators.scoring import ARRIVAL_INPUTS, SCORE_COLUMNS
 from riskloom.operators.skew import busy_keys
-from riskloom.plans.inputs import raw_topic, saved_account_state, transactions
-from riskloom.schemas import BOOLEAN, FEEDBACK, INT, SCORE, TRANSACTION, pick, record
-from riskloom.sources.catalog import CatalogTable
+from riskloom.plans.inputs import midpoint, raw_topic, saved_account_state, transactions
+from riskloom.schemas import BOOLEAN, FEEDBACK, INT, SCORE, SCORE_TABLE, TRANSACTION, pick, record
+from riskloom.sources.catalog import LOAD_ID, CatalogTable
 from riskloom.sources.tables import read_table, stream_files, stream_table
 from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, MessageLog
-from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
 from riskloom.streaming.batches import BatchHandler, StreamRun
+from riskloom.streaming.counters import JobCounters
 from riskloom.streaming.feedback_join import join_feedback, start_storing_pairs
+from riskloom.streaming.live_sql import LIVE_VIEW, LiveSql, Statement
 from riskloom.streaming.ordered import OrderedFiles, in_order
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_scoring_job
@@ -40,49 +42,85 @@ _EXPIRY_SCORES = record(
     pick(SCORE, SCORE_COLUMNS),
 )
 
+# Three statements of an analyst, each with its key if only changed groups are to be written.
+_LIVE_REPORTS = {
+    "alerts": (
+        f"""SELECT CAST(seq AS STRING) AS subject, 1L AS total, 1L AS fraud_count, risk_score AS risk
+            FROM {LIVE_VIEW} WHERE fraud_detected""",
+        [],
+    ),
+    "by_country": (
+        f"""SELECT country AS subject, count(*) AS total, count_if(fraud_detected) AS fraud_count,
+                   ((2 * sum(BIGINT(rint(risk_score * 1000))) + count(*)) DIV (2 * count(*))) / 1000D AS risk
+            FROM {LIVE_VIEW} GROUP BY country""",
+        [],
+    ),
+    "by_account": (
+        f"""SELECT account_id AS subject, count(*) AS total, count_if(fraud_detected) AS fraud_count,
+                   max(risk_score) AS risk
+            FROM {LIVE_VIEW} GROUP BY account_id HAVING fraud_count > 0""",
+        ["subject"],
+    ),
+}
+
 
 def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table that the main job builds from the raw topic."""
-    return _run_scoring_job(in_order(raw_topic(spark, data_dir)), *_catch_up(spark, "scoring-job"))
+    outputs = _run_scoring_job(in_order(raw_topic(spark, data_dir)), *_catch_up(spark, "scoring-job"))
+    return outputs.scores.read().select(*SCORE_TABLE.names)
 
 
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table of a job that is stopped part way and resumed from its checkpoint."""
-    raw, place = raw_topic(spark, data_dir), _catch_up(spark, "restarted-job")
-    before = _run_scoring_job(replace(in_order(raw), last_seq=_middle_seq(raw)), *place)
-    after = _run_scoring_job(in_order(raw), *place)
-    first_run = before.select("seq", F.lit(1).alias("run_no"))
-    return (
-        after.join(first_run, "seq", "left")
-        .select("seq", "account_id", *SCORE_COLUMNS, "run_no")
-        .fillna({"run_no": 2})
-    )
+    (half, whole), place = _in_two_runs(spark, data_dir), _catch_up(spark, "restarted-job")
+    first_loads = _run_scoring_job(half, *place).scores.loads()
+    run_no = F.when(F.col(LOAD_ID).isin(first_loads), 1).otherwise(2).alias("run_no")
+    return _run_scoring_job(whole, *place).scores.read().select("seq", "account_id", *SCORE_COLUMNS, run_no)
 
 
 def score_stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the raw topic from a job that starts with the archive's account state."""
     state = saved_account_state(spark, data_dir)
-    scores = _run_scoring_job(in_order(raw_topic(spark, data_dir)), *_catch_up(spark, "warm-job"), state)
-    return scores.select("seq", "account_id", *SCORE_COLUMNS)
+    outputs = _run_scoring_job(in_order(raw_topic(spark, data_dir)), *_catch_up(spark, "warm-job"), state)
+    return outputs.scores.read().select("seq", "account_id", *SCORE_COLUMNS)
 
 
 def backfill_then_go_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score table: backfilled from the archive and half the raw topic, then fed by the main job."""
     raw, (folder, run) = raw_topic(spark, data_dir), _catch_up(spark, "go-live")
     table = CatalogTable(spark, SCRATCH_LIVE_TABLE)
-    outputs, scorer = replace(Outputs.in_folder(spark, folder), scores=table), LiveScorer(spark, run)
-    archive = transactions(spark, data_dir)
+    outputs, archive = replace(Outputs.in_folder(spark, folder), scores=table), transactions(spark, data_dir)
     rebuild_score_table(archive, raw, table, outputs.quarantine, folder, cutover=_middle_seq(raw))
-    unscored = in_order(raw).where(take_over(table, raw.identity(), scorer))
-    start_scoring_job(unscored, outputs, scorer).awaitTermination()
+    scorer, unscored = take_over(table, raw.address, run)
+    start_scoring_job(in_order(raw).where(unscored), outputs, scorer).awaitTermination()
     return table.read().select("origin", "seq", "transaction_id", "account_id", *SCORE_COLUMNS)
 
 
 def commit_scorer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read positions that the main job had committed at the end of each day's messages."""
-    raw, (folder, run) = raw_topic(spark, data_dir), _catch_up(spark, "committing-job")
-    _run_scoring_job(replace(in_order(raw), daily=True), folder, run)
-    return daily_positions(raw.read(), Outputs.in_folder(spark, folder).offsets.read())
+    raw = raw_topic(spark, data_dir)
+    outputs = _run_scoring_job(replace(in_order(raw), daily=True), *_catch_up(spark, "committing-job"))
+    return daily_positions(raw.read(), outputs.offsets.read())
+
+
+def scoring_job_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's own counters, as it reported them when stopped half way and at the end."""
+    (folder, run), reports = _catch_up(spark, "counting-job"), []
+    for name, messages in zip(("stopped", "final"), _in_two_runs(spark, data_dir)):
+        counters = JobCounters(spark, f"{folder}/counters")
+        _run_scoring_job(messages, folder, run, counters=counters)
+        reports.append(counters.read().select(F.lit(name).alias("report"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def live_score_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of three SQL statements that ran on the scored stream, across a stop half way."""
+    folder, run = _catch_up(spark, "live-sql")
+    statements = {name: Statement(sql, f"{folder}/{name}", key) for name, (sql, key) in _LIVE_REPORTS.items()}
+    for messages in _in_two_runs(spark, data_dir):
+        sql = _run_scoring_job(messages, folder, run, sql=LiveSql(spark, statements, run)).sql
+    results = (sql.read(name).select(F.lit(name).alias("statement"), "*") for name in statements)
+    return reduce(DataFrame.union, results)
 
 
 def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +132,7 @@ def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = MessageLog(spark, f"{folder}/{RAW_TOPIC}")
     dead_letters = MessageLog(spark, f"{folder}/{DEAD_LETTER_TOPIC}", partitions=1)
     publish_payments(read_table(spark, data_dir, "outbox"), raw, dead_letters)
-    outputs = Outputs.in_folder(spark, folder)
-    start_scoring_job(in_order(raw), outputs, LiveScorer(spark, run)).awaitTermination()
+    outputs = _run_scoring_job(in_order(raw), folder, run)
     ends = {
         "scored": outputs.scores.read(),
         "quarantined": outputs.quarantine.read(),
@@ -106,17 +143,15 @@ def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and unexpected records in the main job's feeds, measured against its table."""
-    folder, run = _catch_up(spark, "reconciled-job")
-    scores = _run_scoring_job(in_order(raw_topic(spark, data_dir)), folder, run)
-    outputs = Outputs.in_folder(spark, folder)
-    return reconciliation.reconcile_feeds(scores, outputs.enriched, outputs.alerts)
+    outputs = _run_scoring_job(in_order(raw_topic(spark, data_dir)), *_catch_up(spark, "reconciled-job"))
+    return reconciliation.reconcile_feeds(outputs.scores.read(), outputs.enriched, outputs.alerts)
 
 
 def score_stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live scores when accounts lose their last place and recent payments after an idle day."""
-    table = VersionedTable.create_if_missing(spark, scratch_folder(spark, "expiry"), _EXPIRY_SCORES)
+    table = CatalogTable.in_folder(spark, scratch_folder(spark, "expiry"), _EXPIRY_SCORES)
     _score_transactions(spark, data_dir, table.append, ARRIVAL_INPUTS, idle_ms=DAY_MS)
-    return table.read()
+    return table.read().drop(LOAD_ID)
 
 
 def dedupe_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,13 +209,17 @@ def feedback_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_scoring_job(
-    messages: OrderedFiles, folder: str, run: StreamRun, state: DataFrame | None = None
-) -> DataFrame:
+    messages: OrderedFiles,
+    folder: str,
+    run: StreamRun,
+    state: DataFrame | None = None,
+    **followers: JobCounters | LiveSql,
+) -> Outputs:
     """One run of the main job, which knows of earlier runs only by their files."""
-    outputs = Outputs.in_folder(messages.spark, folder)
+    outputs = replace(Outputs.in_folder(messages.spark, folder), **followers)
     scorer = LiveScorer(messages.spark, run, initial_state=state)
     start_scoring_job(messages, outputs, scorer).awaitTermination()
-    return outputs.scores.read()
+    return outputs
 
 
 def _score_transactions(
@@ -196,8 +235,13 @@ def _score_transactions(
 
 
 def _middle_seq(raw: MessageLog) -> int:
-    first, last = raw.read().agg(F.min("seq"), F.max("seq")).first()
-    return 0 if first is None else (first + last) // 2
+    return midpoint(raw.read(), "seq")
+
+
+def _in_two_runs(spark: SparkSession, data_dir: str) -> tuple[OrderedFiles, OrderedFiles]:
+    """The raw topic for a run that stops half way, and for one that finishes."""
+    raw = raw_topic(spark, data_dir)
+    return replace(in_order(raw), last_seq=_middle_seq(raw)), in_order(raw)
 
 
 def _catch_up(spark: SparkSession, label: str) -> tuple[str, StreamRun]:

@@ -11,6 +11,7 @@ from riskloom.plans.inputs_sql import (
     WITH_SCORED_LIVE,
     WITH_SCORED_MESSAGES,
     history_by_arrival,
+    rounded,
 )
 from riskloom.plans.tables_sql import ARCHIVE_AND_TOPIC
 
@@ -44,6 +45,32 @@ SELECT arrival_day, partition_id,
        max(msg_offset) + 1 - committed_offset AS lag_messages
 FROM days, decoded GROUP BY arrival_day, partition_id"""
 
+JOB_COUNTERS = f"""{WITH_SCORED_MESSAGES},
+additions AS (
+    SELECT seq, unnest(['total', 'accepted', 'rejected', 'fraud', 'normal', 'payload_bytes']) AS counter,
+           unnest([1, ok::INT, 1 - ok::INT, labelled, 1 - labelled, strlen(payload)]) AS n
+    FROM (SELECT *, (ok AND is_fraud IS TRUE)::INT AS labelled FROM decoded)
+    UNION ALL SELECT seq, 'alerts', 1 FROM scored WHERE fraud_detected
+    UNION ALL SELECT seq, 'pattern:' || coalesce(fraud_pattern, ''), 1 FROM accepted WHERE is_fraud
+    UNION ALL
+    SELECT NULL, unnest(['total', 'accepted', 'rejected', 'fraud', 'normal', 'payload_bytes', 'alerts']), 0)
+SELECT report, counter, sum(n)::BIGINT AS n
+FROM additions, (VALUES ('stopped'), ('final')) reports(report)
+WHERE report = 'final' OR seq IS NULL
+   OR 2 * seq::HUGEINT <= (SELECT min(seq)::HUGEINT + max(seq) FROM raw_messages)
+GROUP BY ALL"""
+
+LIVE_REPORTS = f"""{WITH_SCORED_MESSAGES}
+SELECT 'alerts' AS statement, seq::VARCHAR AS subject, 1::BIGINT AS total, 1::BIGINT AS fraud_count,
+       risk_score AS risk
+FROM scored WHERE fraud_detected
+UNION ALL
+SELECT 'by_country', country, count(*), count(*) FILTER (fraud_detected), {rounded("avg(risk_score)", 3)}
+FROM scored GROUP BY country
+UNION ALL
+SELECT 'by_account', account_id, count(*), count(*) FILTER (fraud_detected), max(risk_score)
+FROM scored GROUP BY account_id HAVING bool_or(fraud_detected)"""
+
 OUTBOX_FATES = f"""
 WITH fates AS (
     SELECT CASE WHEN strlen(to_json(flat)::VARCHAR) > 1000000 THEN 'dead_letter'

@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.jobs import account_state, master_data, score_tables
+from riskloom.jobs import account_state, master_data, recovery, score_tables
+from riskloom.operators.commits import committed_rows
 from riskloom.operators.records import conform
+from riskloom.operators.reports import register_scores
 from riskloom.operators.scoring import SCORE_COLUMNS, score_by_arrival
-from riskloom.plans.inputs import model_feedback, raw_topic, scored_transactions, transactions
+from riskloom.plans.inputs import (
+    midpoint,
+    model_feedback,
+    raw_topic,
+    scored_transactions,
+    stored_scores_and_log,
+    transactions,
+)
 from riskloom.schemas import SCORE_TABLE
 from riskloom.sources.catalog import CatalogTable
 from riskloom.sources.loads import stage_in_order
@@ -18,6 +27,7 @@ from riskloom.workspace import scratch_folder
 
 # Plans keep their files only until the application ends, so they stay out of real databases.
 SCRATCH_SCORE_TABLE = "riskloom_scratch.fraud_scores"
+SCRATCH_RECOVERY_TABLES = ("riskloom_scratch.repaired_scores", "riskloom_scratch.messages_to_rescore")
 
 
 def rebuild_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +64,28 @@ def score_table_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("snapshot_no", week_start, "country", "total", "fraud_count")
 
 
+def read_committed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The committed rows of another job's score table, now and half way through its log.
+
+    SQL finds the two readings as the views ``scores_current`` and ``scores_as_of``.
+    """
+    stored, log = stored_scores_and_log(spark, data_dir)
+
+    def reading(name: str, as_of_ms: int | None) -> DataFrame:
+        rows = committed_rows(stored, log, as_of_ms)
+        shown = rows.select("row_id", "commit_id", "committed_ms", *SCORE_TABLE.names)
+        return spark.table(register_scores(shown, f"scores_{name}")).select(F.lit(name).alias("reading"), "*")
+
+    return reading("current", None).union(reading("as_of", midpoint(log, "committed_ms")))
+
+
+def recover_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fate of each message in a crashed job's score table, after writing a repaired one."""
+    tables = (CatalogTable(spark, name) for name in SCRATCH_RECOVERY_TABLES)
+    folder = scratch_folder(spark, "recovery")
+    return recovery.recover_score_table(*stored_scores_and_log(spark, data_dir), *tables, warehouse=folder)
+
+
 def correct_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live scores that disorder distorted, after merging their corrections into the table."""
     table = score_tables.correctable_score_table(spark, scratch_folder(spark, "live-scores"))

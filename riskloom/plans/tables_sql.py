@@ -74,3 +74,25 @@ SELECT seq, transaction_id, coalesce(n, 0) AS reports, feedback_id, verdict AS c
        channel, coalesce(views = 2, false) AS disputed
 FROM transactions LEFT JOIN reported USING (transaction_id)
 LEFT JOIN verdicts USING (transaction_id)"""
+
+COMMITTED_READINGS = """
+WITH readings AS (
+    SELECT 'current' AS reading, max(committed_ms) AS instant FROM score_commits
+    UNION ALL
+    SELECT 'as_of', min(committed_ms) + (max(committed_ms)::HUGEINT - min(committed_ms)) // 2
+    FROM score_commits)
+SELECT reading, row_id, commit_id, committed_ms, stored_scores.* EXCLUDE (row_id, file_id)
+FROM stored_scores JOIN score_commits USING (file_id) JOIN readings ON committed_ms <= instant
+QUALIFY row_number() OVER (PARTITION BY reading, row_id ORDER BY committed_ms, commit_id) = 1"""
+
+RECOVERED_MESSAGES = """
+WITH copies AS (
+    SELECT *, (SELECT min(committed_ms) FROM score_commits c WHERE c.file_id = s.file_id) AS committed_ms
+    FROM stored_scores s),
+kept AS (
+    SELECT * FROM copies WHERE committed_ms IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY committed_ms, row_id) = 1)
+SELECT seq, CASE committed_copies WHEN 0 THEN 'uncommitted' WHEN 1 THEN 'clean' ELSE 'repeated' END AS status,
+       stored_copies, committed_copies, row_id AS kept_row_id, transaction_id, fraud_detected, detection_ts
+FROM (SELECT seq, count(*) AS stored_copies, count(committed_ms) AS committed_copies FROM copies GROUP BY seq)
+LEFT JOIN kept USING (seq)"""

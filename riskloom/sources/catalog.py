@@ -1,24 +1,38 @@
-"""The score table in a Spark catalog, where SQL users and other engines find it by name."""
+"""Tables in a Spark catalog, where SQL users and other engines find them by name.
+
+Each is partitioned by load, and a load is written by dynamic partition overwrite. So it appears all
+at once, and a retried micro-batch replaces its own partition without reading any other.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable, Sequence
+from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.schemas import SCORE_TABLE, TEXT, record
-from riskloom.sources.versioned import Batch
+from riskloom.sources.files import SharedPath
+from riskloom.sources.loads import Batch
 
 # A payment comes from the archive or from a topic, and each has its own `seq`.
 CATALOG_SCORES = record(record(origin=TEXT), SCORE_TABLE)
 FROM_ARCHIVE, FROM_TOPIC = "archive", "topic"
 
-# The column that names the micro-batch that stored a row. It is empty for rows stored by other jobs.
+# The partition column, which names the micro-batch or job that stored a row.
 LOAD_ID = "load_id"
 
+# The database of tables that are known by their folder.
+FOLDER_DATABASE = "riskloom_folders"
+
 # Snappy Parquet for each provider; Iceberg also keeps full column statistics for file skipping.
 TABLE_OPTIONS = {
-    "parquet": {"compression": "snappy"},
+    "parquet": {"compression": "snappy", "partitionOverwriteMode": "dynamic"},
     "iceberg": {
         "format-version": "2",
         "write.format.default": "parquet",
@@ -27,6 +41,17 @@ TABLE_OPTIONS = {
     },
 }
 
+_IDENTITY = "riskloom.identity"
+
+
+class TableReplaced(RuntimeError):
+    """A table was dropped and made anew while a job was writing to it."""
+
+
+class Buckets(NamedTuple):
+    key: Sequence[str]
+    count: int
+
 
 def iceberg_rest_settings(
     catalog: str, uri: str, warehouse: str, s3_endpoint: str | None = None
@@ -47,13 +72,35 @@ def iceberg_rest_settings(
 
 
 class CatalogTable:
-    """An append-only table called ``[catalog.][database.]table``."""
+    """A table of loads called ``[catalog.][database.]table``."""
 
     def __init__(self, spark: SparkSession, name: str, provider: str = "parquet"):
-        self._spark = spark
+        self.spark = spark
         self.name = name
         self.provider = provider
-        self._last_new_batches: dict[str, int] = {}
+        self._identity: str | None = None
+
+    @classmethod
+    def in_folder(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType = CATALOG_SCORES,
+        buckets: Buckets | None = None,
+    ) -> CatalogTable:
+        """An external table at ``path``. A catalog that ends with its application finds the loads again."""
+        folder = SharedPath(spark, path)
+        has_loads = folder.exists()
+        folder.make_folder()
+        identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{folder.uri()} {schema.simpleString()} {buckets}").hex
+        table = cls(spark, f"{FOLDER_DATABASE}.table_{identity}")
+        was_known = spark.catalog.tableExists(table.name)
+        if not was_known:
+            table._create_database(None)
+            table._declare(schema, unquote(folder.uri()), identity, buckets)
+        if has_loads or was_known:
+            table._run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+        return table
 
     def create(
         self,
@@ -68,47 +115,99 @@ class CatalogTable:
         """
         self._create_database(database_location)
         if replace:
-            self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
-        if not self._spark.catalog.tableExists(self.name):
-            columns, options = record(schema, **{LOAD_ID: TEXT}), TABLE_OPTIONS.get(self.provider, {})
-            self._spark.catalog.createTable(self.name, location, self.provider, columns, **options)
+            self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
+            self._identity = None
+            self.__dict__.pop("_columns", None)
+        if location:
+            SharedPath(self.spark, location).make_folder()
+        self._declare(schema, location, uuid.uuid4().hex)
         return self
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. Of a micro-batch, only those that an earlier attempt at that batch did not store.
+    def replace(self, schema: StructType, warehouse: str | None = None) -> CatalogTable:
+        """Make the table anew. With ``warehouse``, it gets a new folder there and the old files stay."""
+        warehouse = warehouse and unquote(SharedPath(self.spark, warehouse).uri())
+        location = warehouse and f"{warehouse}/{self.name}-{uuid.uuid4().hex}"
+        return self.create(schema, location, warehouse, replace=True)
+
+    def identity(self) -> str:
+        """What tells the table from others that had its name. It must stay as this object first saw it."""
+        found = self.note(_IDENTITY)
+        if found is None:
+            raise ValueError(f"{self.name} is not partitioned by load; make it anew, as a backfill does")
+        if self._identity not in (None, found):
+            raise TableReplaced(f"{self.name} was made anew; start the job again")
+        self._identity = found
+        return found
 
-        Retries come first in a run. So once a batch has proved new, the table is not searched again.
-        """
-        stored, load = self.read(), "{}/{}".format(*batch) if batch else ""
-        if batch and batch.number <= self._last_new_batches.get(batch.stream_id, batch.number):
-            earlier = stored.where(F.col(LOAD_ID) == load)
-            if not earlier.isEmpty():
-                rows, batch = rows.join(earlier, "seq", "left_anti"), None
-        if batch:
-            self._last_new_batches[batch.stream_id] = batch.number
-        rows.withColumn(LOAD_ID, F.lit(load)).select(*stored.columns).write.insertInto(self.name)
-        # A stream writes in a session of its own, so this one still holds the old file listing.
-        self._spark.catalog.refreshTable(self.name)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows. Those of a micro-batch replace what an earlier attempt at that batch has stored."""
+        self.write_load(rows, batch.load_id if batch else uuid.uuid4().hex)
+
+    def write_load(self, rows: DataFrame, load_id: str) -> None:
+        """Add or replace one load. Without rows, nothing changes."""
+        self.identity()
+        load = self.own_columns(rows).withColumn(LOAD_ID, F.lit(load_id))
+        if self.provider == "parquet":
+            load.write.insertInto(self.name, overwrite=True)
+        else:
+            load.writeTo(self.name).overwritePartitions()
+        # A stream writes in a session of its own, so this one may still hold the load's old files.
+        self.spark.catalog.refreshTable(self.name)
+
+    def clear_load(self, load_id: str) -> None:
+        """Leave one load without rows."""
+        self.identity()
+        nothing = f"SELECT {', '.join(['NULL'] * len(self._columns))} WHERE false"
+        self._run(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({LOAD_ID} = :load) {nothing}", load=load_id)
+
+    def own_columns(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with just the table's columns, but for ``LOAD_ID``."""
+        return rows.selectExpr(*_quoted(self._columns))
+
+    def loads(self) -> list[str]:
+        """The ids of a Parquet table's loads, from the catalog alone."""
+        partitions = self._run("SHOW PARTITIONS IDENTIFIER(:name)").collect()
+        return [unquote(partition.removeprefix(f"{LOAD_ID}=")) for (partition,) in partitions]
 
     def read(self, **options: str | int) -> DataFrame:
         """The current rows. Options such as ``versionAsOf`` go to a provider that has them."""
-        self._spark.catalog.refreshTable(self.name)
-        return self._spark.read.options(**options).table(self.name)
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.read.options(**options).table(self.name)
 
     def note(self, key: str) -> str | None:
         """A property of the table."""
-        listed = self._spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.name})
-        return dict(listed.collect()).get(key)
+        return dict(self._run("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect()).get(key)
 
     def set_note(self, key: str, value: str) -> None:
-        statement = "ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES (:key = :value)"
-        self._spark.sql(statement, {"name": self.name, "key": key, "value": value})
+        self._run("ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES (:key = :value)", key=key, value=value)
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return [name for name in self.read().columns if name != LOAD_ID]
+
+    def _declare(
+        self, schema: StructType, location: str | None, identity: str, buckets: Buckets | None = None
+    ) -> None:
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in TABLE_OPTIONS[self.provider].items())
+        key = buckets and ", ".join(_quoted(buckets.key))
+        clauses = (
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toNullable().toDDL()}, {LOAD_ID} STRING)",
+            f"USING {self.provider} OPTIONS ({options}) PARTITIONED BY ({LOAD_ID})",
+            buckets and f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS",
+            location and "LOCATION :location",
+            f"TBLPROPERTIES ('{_IDENTITY}' = :identity)",
+        )
+        self._run(" ".join(filter(None, clauses)), location=location, identity=identity)
 
     def _create_database(self, location: str | None) -> None:
-        database = self.name.rpartition(".")[0]
-        if database:
+        if database := self.name.rpartition(".")[0]:
             place = " LOCATION :location" if location else ""
-            self._spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){place}",
-                {"name": database, "location": location},
-            )
+            statement = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){place}"
+            self._run(statement, name=database, location=location)
+
+    def _run(self, statement: str, **values: str | None) -> DataFrame:
+        return self.spark.sql(statement, {"name": self.name, **values})
+
+
+def _quoted(names: Iterable[str]) -> list[str]:
+    return ["`{}`".format(name.replace("`", "``")) for name in names]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,13 +41,29 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def count(self, pattern: str) -> int:
+        """How many entries are named by ``pattern`` and the numbers from 0, without listing them all."""
+        count, step = 0, 1
+        while step:
+            if (self / pattern.format(count + step - 1)).exists():
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        return count
+
+    def modified_ms(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def set_modified_ms(self, epoch_ms: int) -> None:
+        self._fs.setTimes(self._path, epoch_ms, -1)
+
     def total_bytes(self) -> int:
         """The size of the file, or of everything in the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
     def file_sizes(self, suffix: str) -> list[int]:
-        """Sizes in bytes of the folder's files, and its subfolders', whose names end in ``suffix``."""
-        pattern = self / f"{{*{suffix},*/*{suffix}}}"
+        """Sizes in bytes of the folder's files whose names end in ``suffix``."""
+        pattern = self / f"*{suffix}"
         return [entry.getLen() for entry in self._fs.globStatus(pattern._path)]
 
     def read_text(self) -> str:
@@ -83,6 +101,17 @@ class SharedPath:
             self._fs.delete(path._path, True)
         return not unused
 
+    @contextmanager
+    def appearing(self, name: str) -> Iterator[str]:
+        """A hidden path to write a folder to. If that has content in the end, it becomes ``name`` at once."""
+        drafts = TemporaryFolder(self._spark, self._text, "_drafts")
+        try:
+            yield str(drafts / name)
+            if (drafts / name).names():
+                (drafts / name).move_to(self / name)
+        finally:
+            drafts.remove()
+
     def move_to(self, target: SharedPath) -> None:
         """Rename to ``target``, which must not exist."""
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import LONG_MAX
@@ -23,6 +24,21 @@ _FILES_PER_CORE = 4
 _LOAD = "load"
 
 
+class Batch(NamedTuple):
+    """A batch of a stream, whose numbers ascend. A table takes each once, however often it is retried.
+
+    ``started_ms``, where it is known, is the clock at the first attempt.
+    """
+
+    stream_id: str
+    number: int
+    started_ms: int | None = None
+
+    @property
+    def load_id(self) -> str:
+        return f"{self.number}_{self.stream_id}"
+
+
 def rows_per_load(spark: SparkSession) -> int:
     """A batch size that keeps all cores busy and still fits their memory, unless one is configured."""
     default = LOAD_ROWS_PER_CORE * spark.sparkContext.defaultParallelism

@@ -30,11 +30,10 @@ class GroupOffsets:
         return self.spark.read.schema(COMMIT).parquet(self._path).where(F.col("group_id") == self._group)
 
     def register(self, messages: DataFrame, is_due: Column) -> None:
-        """In each partition without a commit, commit the first message that the group is due to read."""
+        """Commit, in each partition, the first message that a job without a position is due to read."""
         offset = F.col("msg_offset")
         start = F.coalesce(F.min(F.when(is_due, offset)), F.max(offset) + 1)
-        starts = messages.groupBy("partition_id").agg(start, F.lit(None), F.lit(0), F.lit(0))
-        self._append(starts.join(self.read(), "partition_id", "left_anti"))
+        self._append(messages.groupBy("partition_id").agg(start, F.lit(None), F.lit(0), F.lit(0)))
 
     def commit(self, messages: DataFrame, is_scored: Column) -> None:
         """Move past a finished batch of messages."""
@@ -43,7 +42,8 @@ class GroupOffsets:
 
     def unread(self, messages: DataFrame) -> DataFrame:
         """The messages at or after the group's position. Unlike lag, this counts no gaps in offsets."""
-        positions = self.read().groupBy("partition_id").agg(F.max("committed_offset").alias("position"))
+        latest = F.max(F.struct("committed_ms", "committed_offset"))["committed_offset"].alias("position")
+        positions = self.read().where("committed_offset IS NOT NULL").groupBy("partition_id").agg(latest)
         is_read = F.coalesce(F.col("msg_offset") < F.col("position"), F.lit(False))
         # With one row for each partition of the topic, this is small, and so spares the messages a shuffle.
         known = self.spark.createDataFrame(positions.toArrow())

@@ -18,9 +18,12 @@ SCHEMAS = {
     "transactions": schemas.TRANSACTION,
     "raw_messages": schemas.MESSAGE,
     "outbox": schemas.NESTED_PAYMENT,
+    "outbox_queue": schemas.QUEUED_PAYMENT,
     "dead_letters": schemas.DEAD_LETTER,
     "consumer_offsets": schemas.CONSUMER_OFFSET,
     "model_feedback": schemas.FEEDBACK,
+    "stored_scores": schemas.STORED_SCORE,
+    "score_commits": schemas.SCORE_COMMIT,
     "accounts": schemas.ACCOUNT,
     "merchants": schemas.MERCHANT,
     "cities": schemas.CITY,
@@ -52,8 +55,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Use :class:`riskloom.streaming.ordered.OrderedFiles` where order matters.
     """
-    batch_bytes = ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
-    return stream_files(spark, [f"{data_dir}/{name}.parquet"], SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+    path = f"{data_dir}/{name}.parquet"
+    return stream_files(spark, [path], SCHEMAS[name], maxBytesPerTrigger=batch_bytes(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a micro-batch of files that gives each core one row group."""
+    return ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
 
 
 def stream_files(

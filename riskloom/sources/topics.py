@@ -1,26 +1,25 @@
 """Message topics, on Kafka or in a shared folder.
 
-A message has a ``payload``; a keyed one also has ``msg_key`` and ``headers``. Publishing is at
-least once. An address is ``kafka://host:port[,host:port]/topic`` or the path of a folder.
+A message has a ``payload``; a keyed one also has ``msg_key`` and ``headers``. Messages with a
+``queue_seq`` are sent in its order. Publishing is at least once, and a write that fails raises its
+error. An address is ``kafka://host:port[,host:port]/topic`` or the path of a folder.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.times import clock_ms
-from riskloom.schemas import DEAD_LETTER, HEADERS, LONG, MESSAGE, record
+from riskloom.operators.numbering import numbered
+from riskloom.schemas import DEAD_LETTER, HEADERS, LONG, MESSAGE, TEXT, record
 from riskloom.sources.files import SharedPath
+from riskloom.sources.loads import stage_in_order
 from riskloom.sources.tables import stream_files
-from riskloom.workspace import cached
+from riskloom.workspace import Counters, counted_on_write
 
 RAW_TOPIC = "raw-transactions"
 ENRICHED_TOPIC = "enriched-transactions"
@@ -41,17 +40,22 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.linger.ms": "5",
 }
 
-# About what one payment message takes up in a Parquet file.
-_STORED_MESSAGE_BYTES = 128
+# A message's place in its sender's queue. A folder topic keeps it, and why a dead letter failed.
+QUEUE_SEQ = "queue_seq"
+SENT_MESSAGE = record(MESSAGE, queue_seq=LONG, reason=TEXT)
+
+# About what one payment message takes up in a Parquet file, and as a line of JSON.
+_STORED_MESSAGE_BYTES, _JSON_LINE_BYTES = 128, 512
 
 _PARTITION_BITS = 16
-_END_FILE = "_end.json"
+_LOAD = "load-"
 
 
 class Topic(Protocol):
     """Somewhere to publish messages and to read them back."""
 
-    def publish(self, messages: DataFrame) -> None: ...
+    def publish(self, messages: DataFrame, counters: Counters | None = None) -> dict[str, int]:
+        """Send the messages, and return the values of the aggregates ``counters`` over them."""
 
     def read(self) -> DataFrame: ...
 
@@ -65,7 +69,7 @@ def open_log(
     return MessageLog(spark, address, partitions)
 
 
-def open_feed(spark: SparkSession, address: str) -> Topic:
+def open_feed(spark: SparkSession, address: str) -> KafkaTopic | JsonLines:
     """A topic of unkeyed JSON messages."""
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopic(spark, address)
@@ -90,23 +94,23 @@ class JsonLines:
         self._path = path
         SharedPath(spark, path).make_folder()
 
-    def publish(self, messages: DataFrame) -> None:
-        messages.select("payload").write.mode("append").text(self._path)
+    def publish(self, messages: DataFrame, counters: Counters | None = None) -> dict[str, int]:
+        def append(rows: DataFrame) -> None:
+            rows.select("payload").write.mode("append").text(self._path)
+
+        return counted_on_write(messages, counters, append)
 
     def read(self) -> DataFrame:
         return self._spark.read.text(self._path).toDF("payload")
 
-
-class _End(NamedTuple):
-    """Where a folder topic goes on: its next ``seq``, and the next offset of each partition."""
-
-    identity: str
-    seq: int
-    offsets: list[tuple[int, int]]
+    def read_stream(self, batch_messages: int) -> DataFrame:
+        """All files from the oldest on, in batches of roughly the given size."""
+        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_messages * _JSON_LINE_BYTES)
+        return reader.text(self._path).toDF("payload")
 
 
 class MessageLog:
-    """A folder of Parquet files with the ``MESSAGE`` schema, for one publisher at a time.
+    """A plain Parquet table of ``MESSAGE`` rows, with a folder for each load, for one publisher at a time.
 
     The topic begins with the messages of the table ``history``, if any, which is read where it lies.
     """
@@ -120,6 +124,7 @@ class MessageLog:
     ):
         self.spark = spark
         self.paths = [history, path] if history else [path]
+        self.address = SharedPath(spark, self.paths[0]).uri()
         self._path = SharedPath(spark, path)
         self._partitions = partitions
 
@@ -127,81 +132,67 @@ class MessageLog:
         self._path.make_folder()
         return self
 
-    def identity(self) -> str:
-        """A name that no other topic has, not even one that is made anew in the same place."""
-        return self._end().identity
-
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, counters: Counters | None = None) -> dict[str, int]:
         """Append messages after all earlier ones, all at once, each key in its partition's subfolder.
 
-        ``seq`` and offsets have no gaps. Each task numbers its own messages, starting from the counts
-        of the tasks before it, so nothing is shuffled and a busy key is no bottleneck.
+        ``seq`` and offsets have no gaps. They follow ``QUEUE_SEQ``, by which the messages are then
+        range-partitioned, or else the order in which they lie. No task gets all of a busy key.
         """
-        placed = (
-            messages.select("msg_key", "payload", "headers")
-            .withColumns({"_row": F.monotonically_increasing_id(), "partition_id": self._partition_of_key()})
-            .sortWithinPartitions("partition_id", "_row")
-            .withColumns({"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-        )
-        load, draft = self.create()._path / f"load-{len(self._loads()):012d}", self._path / f"_{uuid.uuid4()}"
-        with cached(placed):
-            runs = placed.groupBy("_task", "partition_id").agg(F.count("*"), F.min("_row"), F.min("_place"))
-            shifts, end = _number_runs(sorted(runs.collect()), self._end())
-            if not shifts:
-                return
-            shifted = self.spark.createDataFrame(pa.Table.from_pylist(shifts))
-            (
-                placed.join(shifted, ["_task", "partition_id"])
-                .withColumn("seq", F.col("_row") + F.col("seq"))
-                .withColumn("msg_offset", F.col("_place") + F.col("msg_offset"))
-                .withColumn("arrival_ms", clock_ms())
-                .select(*MESSAGE.names, F.col("partition_id").alias("partition"))
-                .write.partitionBy("partition")
-                .parquet(str(draft))
-            )
-        (draft / _END_FILE).write_text(json.dumps(end))
-        draft.move_to(load)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).parquet(*self.paths, recursiveFileLookup=True)
+        order = [QUEUE_SEQ] if QUEUE_SEQ in messages.columns else []
+        placed = messages.withColumn("partition_id", self._partition_of_key())
+        names = self.create()._path.names()
+        loads = [name for name in names if name.startswith(_LOAD)]
+        number = int(loads[-1].removeprefix(_LOAD)) + 1 if loads else 0
+        with (
+            self._path.appearing(f"{_LOAD}{number:012d}") as draft,
+            numbered(placed, order, few_groups=True, seq=[], msg_offset=["partition_id"]) as rows,
+        ):
+
+            def write(sent: DataFrame) -> None:
+                kept = (name for name in SENT_MESSAGE.names if name in sent.columns)
+                filed = sent.select(*kept, F.col("partition_id").alias("partition"))
+                filed.write.partitionBy("partition").parquet(draft)
+
+            earlier = self._latest_messages(names)
+            return counted_on_write(self._after(rows, earlier), counters, write)
+
+    def read(self, schema: StructType = MESSAGE) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self.paths, recursiveFileLookup=True)
 
     def read_stream(self, batch_messages: int) -> DataFrame:
         """All files, in batches of roughly the given size but in no order of ``seq``."""
         batch_bytes = batch_messages * _STORED_MESSAGE_BYTES
         return stream_files(self.spark, self.paths, MESSAGE, maxBytesPerTrigger=batch_bytes)
 
-    def _loads(self) -> list[str]:
-        return [name for name in self._path.names() if name.startswith("load-")]
-
-    def _end(self) -> _End:
-        """As the last load noted it. Only messages that were not published here have to be read."""
-        if loads := self._loads():
-            return _End(*json.loads((self._path / loads[-1] / _END_FILE).read_text()))
-        if len(self.paths) == 1 and not self._path.names():
-            return _End(uuid.uuid4().hex, 1, [])
-        ends = self.read().groupBy("partition_id").agg(F.max("msg_offset") + 1, F.max("seq") + 1).collect()
-        identity = SharedPath(self.spark, self.paths[0]).uri()
-        return _End(identity, max((end[2] for end in ends), default=1), [end[:2] for end in ends])
+    def _latest_messages(self, names: list[str]) -> DataFrame | None:
+        """Each partition's newest folder, and the older messages only while some partition has none."""
+        newest, older = {}, self.paths[:-1]
+        for entry in reversed(names):
+            if not entry.startswith(_LOAD):
+                older.append(f"{self._path}/{entry}")
+            elif len(newest) < self._partitions:
+                folders = (self._path / entry).names()
+                newest = {name: f"{self._path}/{entry}/{name}" for name in folders} | newest
+        paths = [*newest.values(), *(older if len(newest) < self._partitions else [])]
+        return self.spark.read.schema(MESSAGE).parquet(*paths, recursiveFileLookup=True) if paths else None
+
+    def _after(self, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Turn numbers from 0 into those that follow the ``earlier`` messages."""
+        rows = rows.withColumns({"seq": F.col("seq") + 1, "arrival_ms": clock_ms()})
+        if earlier is None:
+            return rows
+        # One row for each partition that is published to.
+        own = earlier.where(F.col("partition_id").between(0, self._partitions - 1))
+        ends = own.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("_end"))
+        starts = {"seq": earlier.agg(F.max("seq")).scalar(), "msg_offset": F.col("_end")}
+        shifted = {name: F.col(name) + F.coalesce(start, F.lit(0)) for name, start in starts.items()}
+        return rows.join(F.broadcast(ends), "partition_id", "left").withColumns(shifted)
 
     def _partition_of_key(self) -> Column:
         """By CRC-32 of the key; messages without one are spread by their payload."""
         return F.crc32(F.coalesce("msg_key", "payload", F.lit(""))) % self._partitions
 
 
-def _number_runs(runs: list[tuple], end: _End) -> tuple[list[dict], _End]:
-    """For each task and partition, what turns its local numbers into ``seq`` and offsets; and the new end."""
-    seq, offsets, shifts = end.seq, dict(end.offsets), []
-    for task, of_task in groupby(runs, itemgetter(0)):
-        _, partitions, sizes, rows, places = zip(*of_task)
-        for partition, size, place in zip(partitions, sizes, places):
-            offset = offsets.get(partition, 0)
-            shift = {"seq": seq - min(rows), "msg_offset": offset - place}
-            shifts.append({"_task": task, "partition_id": partition, **shift})
-            offsets[partition] = offset + size
-        seq += sum(sizes)
-    return shifts, _End(end.identity, seq, list(offsets.items()))
-
-
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path."""
 
@@ -210,7 +201,7 @@ class KafkaTopic:
         if not brokers or not topic:
             raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {address}")
         self.spark = spark
-        self._address = address
+        self.address = address
         connection = {"kafka.bootstrap.servers": brokers}
         self.write_options = {**connection, "topic": topic, **KAFKA_PRODUCER_OPTIONS}
         self.read_options = {
@@ -222,10 +213,21 @@ class KafkaTopic:
             "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
 
-    def identity(self) -> str:
-        return self._address
-
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, counters: Counters | None = None) -> dict[str, int]:
+        """A queue goes in consecutive loads, in each of which one task sends a key's messages in order."""
+        if QUEUE_SEQ in messages.columns:
+            for folder in stage_in_order(messages, QUEUE_SEQ, min_loads=1):
+                load = self.spark.read.schema(messages.schema).parquet(folder)
+                self.send(load.repartition(F.coalesce("msg_key", "payload")).sortWithinPartitions(QUEUE_SEQ))
+        else:
+            self.send(messages)
+        if not counters:
+            return {}
+        # The connector writes outside of any query that could be observed.
+        return {name: value or 0 for name, value in zip(counters, messages.agg(*counters.values()).first())}
+
+    def send(self, messages: DataFrame) -> None:
+        """Let each task send its messages as they lie."""
         to_kafka_records(messages).write.format("kafka").options(**self.write_options).save()
 
     def read(self) -> DataFrame:

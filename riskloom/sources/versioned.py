@@ -1,4 +1,4 @@
-"""A Parquet table that changes in all-or-nothing commits, for clusters without a table format.
+"""An append-only Parquet table with a list of its commits, for snapshots and compaction.
 
 Spark writes each change to a new folder under ``data/``. The change becomes visible when a small
 numbered file under ``commits/`` lists that folder. Nothing is ever rewritten or deleted, so readers
@@ -11,38 +11,20 @@ from __future__ import annotations
 
 import json
 import math
-import threading
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.schemas import INT, LONG, pick, record
 from riskloom.sources.files import SharedPath
+from riskloom.sources.loads import Batch
 from riskloom.sources.tables import no_rows
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Upserts are resolved when the table is read. After this many, they are folded into its rows.
-MAX_PENDING_UPSERTS = 32
-
-# Folded rows are partitioned by a hash of their key. A lookup of few keys skips partitions and pages.
-MIN_BUCKETS, MAX_PUSHED_KEYS = 16, 2000
-
-_BUCKET = "key_bucket"
-_COMMIT_FILE = "commit.json"
-_UPSERT_NO = "_upsert_no"
-
-
-class Batch(NamedTuple):
-    """A batch of a stream, whose numbers ascend. A table takes each once, however often it is retried."""
-
-    stream_id: str
-    number: int
+_COMMIT_FOLDER, _COMMIT_FILE = "{:012d}", "commit.json"
 
 
 class ConcurrentChange(RuntimeError):
@@ -56,171 +38,87 @@ class Commit:
     version: int
     operation: str
     schema: dict
-    key: list[str]
     folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     note: str | None = None
-    buckets: int = 0
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast(INT)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream_id, -math.inf) >= batch.number
 
 
 class VersionedTable:
-    """A table at ``path``. It is append-only, or keyed with one current row per key.
-
-    ``tidy`` is applied to the rows of a keyed table whenever this object compacts it.
-    """
+    """The table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
         self._commits = SharedPath(spark, f"{self._path}/commits")
-        self._folding: threading.Thread | None = None
-        self.tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @classmethod
-    def create_if_missing(
-        cls, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()
-    ) -> VersionedTable:
-        """Open the table at ``path``, which must have these columns and key, or create it."""
+    def create_if_missing(cls, spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
+        """Open the table at ``path``, which must have these columns, or create it."""
         table = cls(spark, path)
-        creation = Commit(0, "create", schema.toNullable().jsonValue(), list(key))
+        creation = Commit(0, "create", schema.toNullable().jsonValue())
         if not table._commit_file(0).exists() and table._record(creation):
             return table
-        found = table.commit()
-        found_columns = StructType.fromJson(found.schema).simpleString()
-        if (found_columns, found.key) != (schema.simpleString(), list(key)):
-            raise ValueError(f"{path} holds another table: {found_columns}, key {found.key}")
+        found = StructType.fromJson(table.commit().schema).simpleString()
+        if found != schema.simpleString():
+            raise ValueError(f"{path} holds another table: {found}")
         return table
 
     def commit(self, version: int | None = None) -> Commit:
         """The commit that made ``version``, or the latest one."""
-        file = self._commit_file(self._latest_version() if version is None else version)
+        file = self._commit_file(self._commits.count(_COMMIT_FOLDER) - 1 if version is None else version)
         if not file.exists():
             raise FileNotFoundError(f"{self._path} has no version {version or 0}")
         return Commit(**json.loads(file.read_text()))
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
-        return [self.commit(version) for version in range(self._latest_version() + 1)]
+        return [self.commit(version) for version in range(self.commit().version + 1)]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, or the current ones. Later commits do not change them."""
-        return self._rows(self.commit(version))
-
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``rows``. If those are few, the table is not shuffled."""
-        # In the session of `rows`, since a stream's session has its own settings for small batches.
-        return VersionedTable(rows.sparkSession, self._path)._rows(self.commit(), matching=rows)
+        commit = self.commit(version)
+        return self._scan(commit.folders, commit)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, note: str | None = None) -> None:
-        """Add rows to an append-only table."""
+        """Add rows. A batch is taken once, however often it is retried."""
         base = self.commit()
-        if base.key:
-            raise ValueError(f"{self._path} is keyed; use upsert or merge")
         if not base.includes(batch):
-            folder = self._write(self._in_table_shape(rows, base))
-            self._publish("append", lambda at: replace(at, folders=[*at.folders, folder]), batch, note)
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert rows, replacing those with the same key. Keys must be unique and not null.
-
-        Only these rows are written, however large the table is.
-        """
-        self.merge(lambda stored: rows, batch)
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Insert the rows whose key the table does not hold yet."""
-        self.merge(lambda stored: rows.join(stored, self.commit().key, "left_anti"))
-
-    def merge(
-        self,
-        changes: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-        matching: DataFrame | None = None,
-    ) -> None:
-        """Upsert what ``changes`` derives from the stored rows, or from those with a key in ``matching``."""
-        base = self.commit()
-        if not base.key:
-            raise ValueError(f"{self._path} has no key; use append")
-        if base.includes(batch):
-            return
-        rows = self._in_table_shape(changes(self._rows(base, matching)), base)
-        folder = self._write(rows.withColumn(_UPSERT_NO, F.lit(base.version).cast(LONG)))
-
-        def with_upsert(at: Commit) -> Commit:
-            since = (self.commit(version) for version in range(base.version + 1, at.version + 1))
-            if any(commit.operation == "upsert" for commit in since):
-                raise ConcurrentChange(f"{self._path} changed during a merge")
-            if not at.folders:
-                return replace(at, folders=[folder])
-            return replace(at, upserts=[*at.upserts, folder])
-
-        self._publish("upsert", with_upsert, batch)
-        if len(base.upserts) + 1 < MAX_PENDING_UPSERTS:
-            return
-        if batch is None:
-            self.compact()
-        elif not (self._folding and self._folding.is_alive()):
-            # A stream does not wait for this: its next batches are committed beside the rewrite.
-            self._folding = threading.Thread(target=self.compact, daemon=False)
-            self._folding.start()
-
-    def wait_for_folding(self) -> None:
-        """Wait for the compaction that a micro-batch has set off, if any."""
-        if self._folding:
-            self._folding.join()
+            schema = StructType.fromJson(base.schema)
+            folder = self._write(rows.select(*schema.names).to(schema))
+            self._publish("append", lambda folders: [*folders, folder], batch, note)
 
     def compact(self, sort_by: Sequence[str] = (), file_bytes: int = TARGET_FILE_BYTES) -> bool:
         """Rewrite small files into ones of about ``file_bytes``; returns whether there were any.
 
-        Folders that already have large files are left alone, except that a keyed table is rewritten
-        whole, with its upserts folded in. Commits that a writer makes in the meantime are kept.
+        Folders that already have large files are left alone, and commits made meanwhile are kept.
         """
         base = self.commit()
         sizes = self.file_sizes(base.version)
-        if not base.key:
-            sizes = {name: s for name, s in sizes.items() if sum(s) < len(s) * file_bytes / 2}
+        sizes = {name: s for name, s in sizes.items() if sum(s) < len(s) * file_bytes / 2}
         files = max(1, math.ceil(sum(map(sum, sizes.values())) / file_bytes))
-        is_done = base.buckets and not base.upserts if base.key else sum(map(len, sizes.values())) <= files
-        if is_done or not sizes:
+        if sum(map(len, sizes.values())) <= files:
             return False
-        rows = self._rows(replace(base, folders=[name for name in base.folders if name in sizes]))
-        buckets = max(MIN_BUCKETS, files) if base.key else 0
-        if base.key:
-            rows = self.tidy(rows).withColumn(_BUCKET, replace(base, buckets=buckets).bucket())
-            rows = rows.repartition(files, _BUCKET).sortWithinPartitions(_BUCKET, *base.key)
-            folder = self._write(rows, _BUCKET)
-        elif sort_by:
+        rows = self._scan(list(sizes), base)
+        if sort_by:
             folder = self._write(rows.repartitionByRange(files, *sort_by).sortWithinPartitions(*sort_by))
         else:
             folder = self._write(rows.repartition(files))
 
-        def with_rewrite(at: Commit) -> Commit:
-            if not set(sizes) <= {*at.folders, *at.upserts}:
+        def with_rewrite(folders: list[str]) -> list[str]:
+            if not set(sizes) <= set(folders):
                 raise ConcurrentChange(f"{self._path} was compacted by another job")
-            return replace(
-                at,
-                folders=[folder, *(name for name in at.folders if name not in sizes)],
-                upserts=[name for name in at.upserts if name not in sizes],
-                buckets=buckets,
-            )
+            return [folder, *(name for name in folders if name not in sizes)]
 
         self._publish("compact", with_rewrite)
         return True
 
     def file_sizes(self, version: int | None = None) -> dict[str, list[int]]:
         """The sizes in bytes of a version's data files, by folder."""
-        commit = self.commit(version)
-        return {
-            name: SharedPath(self._spark, self._folder(name)).file_sizes(".parquet")
-            for name in commit.folders + commit.upserts
-        }
+        folders = self.commit(version).folders
+        return {name: SharedPath(self._spark, self._folder(name)).file_sizes(".parquet") for name in folders}
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
         """The data folders that only versions before the last ``keep_versions`` need.
@@ -229,86 +127,41 @@ class VersionedTable:
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        needs = [{*commit.folders, *commit.upserts} for commit in self.history()]
+        needs = [set(commit.folders) for commit in self.history()]
         superseded = set().union(*needs) - set().union(*needs[-keep_versions:])
         return [self._folder(name) for name in sorted(superseded)]
 
-    def _rows(self, commit: Commit, matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: list[str], commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        rows = self._scan(commit.folders, record(schema, **{_BUCKET: INT}) if commit.buckets else schema)
-        upserted = self._scan(commit.upserts, record(schema, **{_UPSERT_NO: LONG}))
-        if matching is not None:
-            keys = matching.select(*commit.key).to(pick(schema, commit.key)).distinct()
-            if commit.buckets:
-                rows = rows.where(self._may_hold(keys, commit))
-            rows, upserted = (part.join(keys, commit.key, "left_semi") for part in (rows, upserted))
-        if not commit.upserts:
-            return rows.select(*schema.names)
-        untouched = rows.join(upserted, commit.key, "left_anti").select(*schema.names)
-        if len(commit.upserts) > 1:
-            newest_first = Window.partitionBy(*commit.key).orderBy(F.desc(_UPSERT_NO))
-            upserted = upserted.withColumn("_age", F.row_number().over(newest_first))
-            upserted = upserted.where(F.col("_age") == 1)
-        return untouched.union(upserted.select(*schema.names))
-
-    @staticmethod
-    def _may_hold(keys: DataFrame, commit: Commit) -> Column:
-        """A filter for the scan that lets the rows of ``keys`` pass, and all rows if those are many."""
-        few = keys.select(commit.bucket(), commit.key[0]).take(MAX_PUSHED_KEYS + 1)
-        if len(few) > MAX_PUSHED_KEYS:
-            return F.lit(True)
-        buckets, values = ({key[place] for key in few} for place in (0, 1))
-        return F.col(_BUCKET).isin(buckets) & F.col(commit.key[0]).isin(values)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*map(self._folder, folders))
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        rows.write.parquet(self._folder(name), partitionBy=partition_by, compression="snappy")
+        rows.write.parquet(self._folder(name), compression="snappy")
         return name
 
     def _publish(
         self,
         operation: str,
-        change: Callable[[Commit], Commit],
+        change: Callable[[list[str]], list[str]],
         batch: Batch | None = None,
         note: str | None = None,
     ) -> None:
         """Commit ``change`` on top of the latest version, again if another writer gets in first."""
         while not (latest := self.commit()).includes(batch):
-            following = replace(
-                change(latest),
-                version=latest.version + 1,
-                operation=operation,
-                last_batches=latest.last_batches | dict([batch] if batch else []),
-                note=note,
-            )
-            if self._record(following):
+            batches = latest.last_batches | ({batch.stream_id: batch.number} if batch else {})
+            folders = change(latest.folders)
+            if self._record(Commit(latest.version + 1, operation, latest.schema, folders, batches, note)):
                 return
 
     def _record(self, commit: Commit) -> bool:
-        return self._commits.claim(f"{commit.version:012d}", _COMMIT_FILE, json.dumps(asdict(commit)))
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so the last is found by doubling and halving, without a listing."""
-        version, step = 0, 1
-        while step:
-            if self._commit_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
+        folder = _COMMIT_FOLDER.format(commit.version)
+        return self._commits.claim(folder, _COMMIT_FILE, json.dumps(asdict(commit)))
 
     def _commit_file(self, version: int) -> SharedPath:
-        return self._commits / f"{version:012d}/{_COMMIT_FILE}"
+        return self._commits / f"{_COMMIT_FOLDER.format(version)}/{_COMMIT_FILE}"
 
     def _folder(self, name: str) -> str:
         return f"{self._path}/data/{name}"
-
-    @staticmethod
-    def _in_table_shape(rows: DataFrame, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        return rows.select(*schema.names).to(schema)

@@ -18,8 +18,10 @@ from riskloom.functions.times import window_start
 from riskloom.operators.decode import decode_messages
 from riskloom.operators.monitoring import ingest_summary, throughput
 from riskloom.operators.validation import scorable
+from riskloom.sources.catalog import LOAD_ID, CatalogTable
+from riskloom.sources.keyed import KeyedTable
+from riskloom.sources.loads import Batch
 from riskloom.sources.tables import no_rows
-from riskloom.sources.versioned import Batch, VersionedTable
 from riskloom.streaming.batches import LiveResult, StreamRun
 
 log = logging.getLogger(__name__)
@@ -32,11 +34,11 @@ def start_ingest_summary(messages: DataFrame, path: str, run: StreamRun) -> Live
     """Log the running totals of the raw topic after each batch, and keep their history."""
     spark = messages.sparkSession
     totals = ingest_summary(decode_messages(messages))
-    history = VersionedTable.create_if_missing(spark, path, totals.schema)
+    history = CatalogTable.in_folder(spark, path, totals.schema)
 
     def latest() -> DataFrame:
         at_start = ingest_summary(decode_messages(no_rows(spark, messages.schema)))
-        return history.read().union(at_start).orderBy(F.desc("total")).limit(1)
+        return history.read().drop(LOAD_ID).union(at_start).orderBy(F.desc("total")).limit(1)
 
     def report(row: DataFrame, batch: Batch) -> None:
         history.append(row, batch)
@@ -82,5 +84,5 @@ def start_merchant_probing(
 
 
 def _start_upserting(aggregate: DataFrame, key: list[str], path: str, run: StreamRun) -> LiveResult:
-    table = VersionedTable.create_if_missing(aggregate.sparkSession, path, aggregate.schema, key)
+    table = KeyedTable.create_if_missing(aggregate.sparkSession, path, aggregate.schema, key)
     return LiveResult(run.start_stateful(aggregate, table.upsert, "update"), table.read)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, field
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.config import ALLOWED_LATENESS_MS
 from riskloom.functions.times import LAST_MS_OF_YEAR_9999
-from riskloom.sources.versioned import Batch
-from riskloom.workspace import cached, is_local
+from riskloom.sources.files import SharedPath
+from riskloom.sources.loads import Batch
+from riskloom.workspace import is_local, scratch_steps
 
 BatchHandler = Callable[[DataFrame, Batch], None]
+Query = TypeVar("Query", StreamingQuery, "Streams")
 
 # State lives off the heap, and a checkpoint uploads only what has changed.
 STATE_STORE_DEFAULTS = {
@@ -27,7 +30,44 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For streams that emit nothing when only the watermark moves; the next batch with data evicts as well.
+EVICT_WITH_DATA = {**STATE_STORE_DEFAULTS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 _STARTING = threading.Lock()
+_FAILURE_POLL_SECONDS = 1
+
+
+@dataclass
+class Streams:
+    """A job's ``main`` stream, those that feed it and those that follow it, handled like one query."""
+
+    main: StreamingQuery
+    feeders: list[StreamingQuery] = field(default_factory=list)
+    followers: list[StreamingQuery] = field(default_factory=list)
+    at_stop: list[Callable[[], None]] = field(default_factory=list)
+
+    def __iter__(self) -> Iterator[StreamingQuery]:
+        return iter([*self.feeders, self.main, *self.followers])
+
+    def processAllAvailable(self) -> None:
+        for query in self:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until the main stream has ended and its followers have caught up. If one fails, all stop."""
+        with running(self):
+            while not self.main.awaitTermination(_FAILURE_POLL_SECONDS):
+                for query in self:
+                    if failure := query.exception():
+                        raise failure
+            for query in self.followers:
+                query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
+        for action in self.at_stop:
+            action()
 
 
 class LiveResult(NamedTuple):
@@ -55,6 +95,15 @@ class StreamRun:
     interval: str | None = None
     until_caught_up: bool = False
 
+    @property
+    def follow_interval(self) -> str | None:
+        """For a stream that reads what another of this run writes, and so has waited long enough."""
+        return self.interval and "1 second"
+
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether a stream was ever started with this checkpoint."""
+        return SharedPath(spark, f"{self.checkpoint}/stream").exists()
+
     def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Call ``handle`` for each micro-batch. After a failure it gets the same batch again."""
 
@@ -63,8 +112,8 @@ class StreamRun:
             # In the stream's own session, let small cached batches shrink to few tasks and files.
             session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             # The query id lasts as long as the checkpoint, so a new checkpoint's batch 0 is a new batch.
-            stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId") or self.checkpoint
-            handle(rows, Batch(stream_id, number))
+            stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(rows, Batch(stream_id or uuid.uuid5(uuid.NAMESPACE_URL, self.checkpoint).hex, number))
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_identified)
         if self.until_caught_up:
@@ -82,14 +131,14 @@ class StreamRun:
     ) -> StreamingQuery:
         """As :meth:`start`, for a stream that uses Spark's state store.
 
-        State advances only when a batch is computed in full, so that is done here exactly once,
+        State advances only when a batch is computed in full, so it is stored here exactly once,
         even if ``handle`` skips a batch that it has seen before. ``settings`` apply to this stream
         only, and only where the session has none of its own.
         """
 
         def handle_computed(rows: DataFrame, batch: Batch) -> None:
-            with cached(rows):
-                handle(rows, batch)
+            with scratch_steps() as store:
+                handle(store(rows), batch)
 
         spark = stream.sparkSession
         if is_local(spark):
@@ -101,7 +150,7 @@ class StreamRun:
 
 
 @contextmanager
-def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+def running(query: Query) -> Iterator[Query]:
     """Stop a stream at the end of the block."""
     try:
         yield query

@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from riskloom.config import DAY_MS
 from riskloom.functions.values import is_identifier
 from riskloom.operators.skew import SALT, with_every_salt, with_one_salt
-from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.batches import STATE_STORE_DEFAULTS, LiveResult, StreamRun, with_event_time
+from riskloom.sources.catalog import LOAD_ID, CatalogTable
+from riskloom.streaming.batches import EVICT_WITH_DATA, LiveResult, StreamRun, with_event_time
 
 FEEDBACK_WINDOW_MS = 30 * DAY_MS
 
-# An inner join emits nothing when only the watermark moves; the next batch with data evicts as well.
-_JOIN_SETTINGS = {**STATE_STORE_DEFAULTS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def join_feedback(
     payments: DataFrame,
@@ -66,8 +63,9 @@ def join_feedback(
 
 def start_storing_pairs(pairs: DataFrame, path: str, run: StreamRun) -> LiveResult:
     """Append the rows of :func:`join_feedback` to a table, each exactly once."""
-    table = VersionedTable.create_if_missing(pairs.sparkSession, path, pairs.schema)
-    return LiveResult(run.start_stateful(pairs, table.append, settings=_JOIN_SETTINGS), table.read)
+    table = CatalogTable.in_folder(pairs.sparkSession, path, pairs.schema)
+    query = run.start_stateful(pairs, table.append, settings=EVICT_WITH_DATA)
+    return LiveResult(query, lambda: table.read().drop(LOAD_ID))
 
 
 def _without_nearby_copies(reports: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Streams whose batches keep the order of ``seq``, as scoring needs.
 
 Kafka delivers each partition in order by itself. A file stream hands out files by age, whatever rows
-they hold. So a micro-batch of files takes all that are new, and is cut into ascending ranges of
-``seq``, which are read in place and handled one after another as batches of their own.
+they hold. So files go through two of Spark's streams. The first reads only ``seq`` of new files,
+divides it into ascending ranges and writes a small marker file for each. The second takes one marker
+per micro-batch and reads that range where it lies. Spark's own checkpoints thus hold the position,
+number the batches and repeat the one that failed.
 """
 
 from __future__ import annotations
 
-import json
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,20 +21,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.config import SECOND_MS
+from riskloom.functions.times import clock_ms
 from riskloom.operators.monitoring import day_ends
-from riskloom.schemas import MESSAGE
-from riskloom.sources.files import SharedPath
-from riskloom.sources.loads import load_starts, rows_per_load
+from riskloom.operators.skew import with_range_number
+from riskloom.schemas import LONG, MESSAGE, TEXT, record
+from riskloom.sources.files import SharedPath, TemporaryFolder
+from riskloom.sources.loads import Batch, load_starts, rows_per_load
 from riskloom.sources.tables import on_all_cores, stream_files
 from riskloom.sources.topics import KafkaTopic, MessageLog
-from riskloom.sources.versioned import Batch, ConcurrentChange
-from riskloom.streaming.batches import BatchHandler, StreamRun
-from riskloom.workspace import discard, materialize
+from riskloom.streaming.batches import BatchHandler, StreamRun, Streams
 
 # A backlog whose files would be read more often than this, on average, is sorted once instead.
 _MAX_READS_IN_PLACE = 8
 
-_PLAN_FILE = "plan.json"
+# A marker has a row for each file of its range, with the micro-batch in which that file was found.
+_MARKER = record(file_path=TEXT, first=LONG, last=LONG, stream_id=TEXT, number=LONG)
+_MARKER_NAME = "{:012d}.parquet"
+
+_STARTED = "_started_ms"
 
 
 class OutOfOrder(RuntimeError):
@@ -74,89 +81,107 @@ def in_order(topic: KafkaTopic | MessageLog, batch_messages: int | None = None)
     return topic.read_stream(batch_messages or rows_per_load(topic.spark))
 
 
-def start_in_order(source: OrderedSource, run: StreamRun, handle: BatchHandler) -> StreamingQuery:
-    """Call ``handle`` for each batch. After a failure it may get finished ones again, unchanged."""
-    if isinstance(source, DataFrame):
-        return run.start(source, handle)
-    cutter = _Cutter(source, SharedPath(source.spark, f"{run.checkpoint}/ranges"), handle)
-    rows = stream_files(source.spark, source.paths, source.schema, "_metadata.file_path").where(source.wanted)
-    if source.last_seq is not None:
-        # Files that are read only in part must stay new to later runs.
-        run = replace(run, checkpoint=f"{run.checkpoint}/until-{source.last_seq}")
-        rows = rows.where(F.col("seq") <= source.last_seq)
-    return run.start(rows.select("file_path", "seq"), cutter.handle)
-
-
-class _File(NamedTuple):
-    uri: str
-    rows: int
-    first: int
-    last: int
-
-
-class _Plan(NamedTuple):
-    """The ranges into which a micro-batch was cut, and the name of the stream of all such ranges."""
-
-    stream_id: str
-    micro_batch: Batch
-    ranges: list[tuple[int, int]]
+def start_in_order(source: OrderedSource, run: StreamRun, handle: BatchHandler) -> Streams:
+    """Call ``handle`` for each batch. After a failure it gets the unfinished one again, unchanged.
 
+    That includes the batch's time, which Spark keeps with its offsets.
+    """
 
-class _Cutter:
-    """Notes the ranges of a micro-batch before it handles any, so that a retry gets the same ones."""
+    def handle_timed(rows: DataFrame, batch: Batch) -> None:
+        [started_ms] = rows.select(_STARTED).first() or [None]
+        handle(rows.drop(_STARTED), batch._replace(started_ms=started_ms))
 
-    def __init__(self, source: OrderedFiles, plans: SharedPath, handle: BatchHandler):
-        self._source, self._plans, self._handle = source, plans, handle
-        names = plans.names()
-        self._count = len(names)
-        self._plan = _Plan(*json.loads((plans / names[-1] / _PLAN_FILE).read_text())) if names else None
+    if isinstance(source, DataFrame):
+        return Streams(run.start(source.withColumn(_STARTED, clock_ms()), handle_timed))
 
-    def handle(self, rows: DataFrame, micro_batch: Batch) -> None:
+    def handle_range(marker: DataFrame, batch: Batch) -> None:
+        files, firsts, lasts, times = zip(*marker.select("file_path", "first", "last", _STARTED).collect())
+        literal_paths = sorted({re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files})
         # The stream's own session has the settings for small batches.
-        self._source = replace(self._source, spark=rows.sparkSession)
-        extents = rows.groupBy("file_path").agg(F.count("*"), F.min("seq"), F.max("seq"))
-        if not (files := [_File(*extent) for extent in extents.collect()]):
-            return
-        start = min(file.first for file in files)
-        if self._plan and start <= (passed := self._plan.ranges[-1][1]):
-            planner, number = self._plan.micro_batch
-            if planner == micro_batch.stream_id and number < micro_batch.number:
-                raise OutOfOrder(f"seq {start} has appeared after {passed}")
-            self._carry_out(files)
-            start = passed + 1
-        if files := [file for file in files if file.last >= start]:
-            stream_id = (self._plan or micro_batch).stream_id
-            plan = _Plan(stream_id, micro_batch, self._cut(files, start))
-            if not self._plans.claim(f"{self._count:012d}", _PLAN_FILE, json.dumps(plan)):
-                raise ConcurrentChange(f"another stream is using {self._plans}")
-            self._plan, self._count = plan, self._count + 1
-            self._carry_out(files)
-
-    def _cut(self, files: list[_File], first: int) -> list[tuple[int, int]]:
-        last, starts = max(file.last for file in files), {first}
-        rows = self._read(files).where(F.col("seq").between(first, last))
-        batch_rows = self._source.batch_rows or rows_per_load(self._source.spark)
-        if sum(file.rows for file in files) > batch_rows:
-            starts.update(load_starts(rows, F.col("seq"), batch_rows))
-        if self._source.daily:
-            starts.update(day.last_seq + 1 for day in day_ends(rows).collect())
-        bounds = sorted(starts | {last + 1})
-        return [(start, following - 1) for start, following in zip(bounds, bounds[1:])]
-
-    def _carry_out(self, files: list[_File]) -> None:
-        def holding(first: int, last: int) -> list[_File]:
-            return [file for file in files if file.first <= last and file.last >= first]
-
-        ranges = [(first, last) for first, last in self._plan.ranges if holding(first, last)]
-        rows_read = sum(file.rows for span in ranges for file in holding(*span))
-        is_jumbled = rows_read > _MAX_READS_IN_PLACE * sum(file.rows for file in files)
-        copy = materialize(self._read(files).orderBy("seq")) if is_jumbled else None
-        for first, last in ranges:
-            rows = (copy or self._read(holding(first, last))).where(F.col("seq").between(first, last))
-            self._handle(on_all_cores(rows, "seq"), Batch(self._plan.stream_id, last))
-        if copy:
-            discard(copy)
-
-    def _read(self, files: list[_File]) -> DataFrame:
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.uri)) for file in files]
-        return self._source.read(literal_paths).where(self._source.wanted)
+        rows = replace(source, spark=marker.sparkSession).read(literal_paths).where(source.wanted)
+        rows = rows.where(F.col("seq").between(min(firsts), max(lasts)))
+        handle(on_all_cores(rows, "seq"), batch._replace(started_ms=times[0]))
+
+    markers = SharedPath(source.spark, f"{run.checkpoint}/ranges")
+    markers.make_folder()
+    marking = _start_marking(source, run, markers)
+    try:
+        if run.until_caught_up:
+            marking.awaitTermination()
+        ranges = source.spark.readStream.schema(_MARKER).option("maxFilesPerTrigger", 1).parquet(str(markers))
+        ranges = ranges.withColumn(_STARTED, clock_ms())
+        return Streams(replace(run, interval=run.follow_interval).start(ranges, handle_range), [marking])
+    except BaseException:
+        marking.stop()
+        raise
+
+
+def _start_marking(source: OrderedFiles, run: StreamRun, markers: SharedPath) -> StreamingQuery:
+    rows = stream_files(source.spark, source.paths, source.schema, "_metadata.file_path").where(source.wanted)
+    checkpoint = f"{run.checkpoint}/marking"
+    if source.last_seq is not None:
+        # Files that are marked only in part must stay new to later runs.
+        checkpoint += f"-until-{source.last_seq}"
+        rows = rows.where(F.col("seq") <= source.last_seq)
+    needed = rows.select("file_path", "seq", *["arrival_ms"] * source.daily)
+    return replace(run, checkpoint=checkpoint).start(needed, partial(_mark, source, checkpoint, markers))
+
+
+def _mark(source: OrderedFiles, folder: str, markers: SharedPath, found: DataFrame, batch: Batch) -> None:
+    """Write the markers for the rows of newly found files."""
+    spark, marked = found.sparkSession, markers.count(_MARKER_NAME)
+    latest = markers / _MARKER_NAME.format(marked - 1) if marked else None
+    if latest:
+        found = _beyond(latest, found, batch)
+    starts = set(load_starts(found, F.col("seq"), source.batch_rows or rows_per_load(spark)))
+    if source.daily:
+        starts.update(day.last_seq + 1 for day in day_ends(found).collect())
+    extents = _extents(found, starts)
+    if len(starts) >= _MAX_READS_IN_PLACE and _mean_reads(extents) > _MAX_READS_IN_PLACE:
+        extents = _extents(_sorted_copy(source, found, f"{folder}/sorted-{uuid.uuid4().hex}"), starts)
+    signed = extents.withColumns({"stream_id": F.lit(batch.stream_id), "number": F.lit(batch.number)})
+
+    drafts, modified_ms = TemporaryFolder(spark, folder, "drafts"), latest.modified_ms() if latest else 0
+    for place, marker in enumerate(_write_by_range(signed, drafts / "ranges"), marked):
+        # Spark takes the oldest file first, and some file systems tell ages only in seconds.
+        modified_ms = max(marker.modified_ms(), modified_ms + SECOND_MS)
+        marker.set_modified_ms(modified_ms)
+        marker.move_to(markers / _MARKER_NAME.format(place))
+    drafts.remove()
+
+
+def _write_by_range(extents: DataFrame, folder: SharedPath) -> list[SharedPath]:
+    """One file for each range, in ascending order."""
+    rows = extents.to(record(_MARKER, range=LONG))
+    rows.repartition("range").write.option("maxRecordsPerFile", 0).parquet(str(folder), partitionBy="range")
+    names = sorted(folder.names(), key=lambda name: int(name.partition("=")[2]))
+    return [folder / f"{name}/{file}" for name in names for file in (folder / name).names()]
+
+
+def _beyond(marker: SharedPath, found: DataFrame, batch: Batch) -> DataFrame:
+    """The rows after a marker's range. Only a retry, or a run with another end, may find earlier ones."""
+    end = found.sparkSession.read.schema(_MARKER).parquet(str(marker)).orderBy(F.desc("last")).first()
+    if end.stream_id == batch.stream_id and end.number < batch.number:
+        if (early := found.where(F.col("seq") <= end.last).agg(F.min("seq")).first()[0]) is not None:
+            raise OutOfOrder(f"seq {early} has appeared after {end.last}")
+    return found.where(F.col("seq") > end.last)
+
+
+def _extents(found: DataFrame, starts: set[int]) -> DataFrame:
+    """For each ``range`` and file, its ``rows`` with the ``first`` and the ``last`` of their ``seq``."""
+    ranged = with_range_number(found, "range", F.col("seq"), sorted(starts), LONG)
+    return ranged.groupBy("range", "file_path").agg(
+        F.count("*").alias("rows"), F.min("seq").alias("first"), F.max("seq").alias("last")
+    )
+
+
+def _mean_reads(extents: DataFrame) -> float:
+    files = extents.groupBy("file_path").agg(F.sum("rows").alias("rows"), F.count("*").alias("ranges"))
+    return files.agg(F.sum(F.col("rows") * F.col("ranges")) / F.sum("rows")).first()[0]
+
+
+def _sorted_copy(source: OrderedFiles, found: DataFrame, path: str) -> DataFrame:
+    """``found`` as it lies in a sorted copy. Markers refer to that, so it stays with the checkpoint."""
+    is_found = F.col("seq").between(*found.agg(F.min("seq"), F.max("seq")).first())
+    source.read().where(source.wanted & is_found).orderBy("seq").write.parquet(path)
+    return source.read([path]).select("_metadata.file_path", "seq")

@@ -1,30 +1,28 @@
-"""Scoring a stream with account state in a table beside the stream's checkpoint.
+"""Scoring a stream with account state in a bucketed table beside the stream's checkpoint.
 
 Each micro-batch goes through the arrival-order scorer for tables, starting from the state of its
 accounts. So a busy account is spread over many tasks, which keyed stream state cannot do, and
-batches can be as large as the cluster allows. Only accounts that paid are written back.
+batches can be as large as the cluster allows. The state table is never shuffled, and only the
+accounts that paid are written back.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.config import DEFAULT_RULES, HOUR_MS, RuleConfig
 from riskloom.jobs.account_state import account_state_table, clear_idle
 from riskloom.operators.arrival import arrival_timeline, closing_state, follow_arrivals
 from riskloom.operators.scoring import with_scores
 from riskloom.operators.validation import scorable
-from riskloom.sources.versioned import Batch
-from riskloom.streaming.batches import BatchHandler, StreamRun
+from riskloom.sources.loads import Batch
+from riskloom.streaming.batches import BatchHandler, StreamRun, Streams
 from riskloom.streaming.ordered import OrderedSource, start_in_order
-from riskloom.workspace import cached, concurrently
+from riskloom.workspace import cached, concurrently, scratch_steps
 
 # How far the arrival clock may run back. Idle state is freed so much later, and so changes no score.
 CLOCK_SLACK_MS = HOUR_MS
@@ -36,6 +34,7 @@ class LiveScorer:
     ``initial_state`` is used only if the checkpoint is new. With ``idle_ms``, an account that was
     silent for so long loses its last place and its recent payments, but never its totals. The clock is
     ``arrival_ms``. If the account never pays again, the space is freed when the state is next folded.
+    That is a Spark job within a batch, so its failure fails the stream.
     """
 
     def __init__(
@@ -50,47 +49,36 @@ class LiveScorer:
         self.state = account_state_table(spark, f"{run.checkpoint}/accounts")
         self.config = config
         self._idle_ms = idle_ms
-        if initial_state is not None and self.state.commit().version == 0:
-            self.load_state(initial_state)
-
-    def load_state(self, state: DataFrame, batch: Batch | None = None) -> None:
-        """Replace the state of these accounts, as the work of ``batch``."""
-        self.state.upsert(state, batch)
-        self.state.wait_for_folding()
-        self.state.compact()
+        if initial_state is not None and not self.state.version():
+            self.state.upsert(initial_state)
 
     def has_finished(self, batch: Batch) -> bool:
-        return self.state.commit().includes(batch)
+        return self.state.includes(batch)
 
-    def start(self, payments: OrderedSource, *consumers: BatchHandler) -> StreamingQuery:
+    def start(self, payments: OrderedSource, *consumers: BatchHandler) -> Streams:
         """Score a stream of typed payments and hand each scored batch to all ``consumers``."""
         return start_in_order(payments, self.run, lambda rows, batch: self.score(rows, batch, *consumers))
 
     def score(
-        self,
-        payments: DataFrame,
-        batch: Batch,
-        *consumers: BatchHandler,
-        then: Callable[[], None] | None = None,
+        self, payments: DataFrame, batch: Batch, *consumers: BatchHandler, then: BatchHandler | None = None
     ) -> None:
-        """Score one batch once for all ``consumers``, call ``then``, and save the state that it leaves.
+        """Score one batch once for all ``consumers`` and after them for ``then``, and save its state.
 
-        State is committed last. A retry therefore either finds the batch finished, or scores it
+        State is written last. A retry therefore either finds the batch finished, or scores it
         again from the same state.
         """
-        spark = payments.sparkSession
         if self.has_finished(batch):
             return
-        # A literal, so that rows recomputed after the loss of an executor get the same time.
-        now_ms = F.lit(time.time_ns() // 1_000_000)
-        is_first = not self.state.commit().folders
-        with nullcontext() if is_first else cached(self.state.read_matching(payments)) as known:
+        # Fixed, so that a retry, or a row recomputed after the loss of an executor, gets the same time.
+        now_ms = F.lit(batch.started_ms or time.time_ns() // 1_000_000)
+        with scratch_steps() as store:
+            known = store(self.state.read_matching(payments)) if self.state.version() else None
             with cached(self._scored(payments, known).withColumn("detection_ts", now_ms)) as scored:
-                concurrently(spark, *(partial(consume, scored, batch) for consume in consumers))
+                concurrently(payments.sparkSession, *(partial(each, scored, batch) for each in consumers))
                 if then:
-                    then()
-                self._advance_clock(scored)
-                self.state.upsert(closing_state(scored), batch)
+                    then(scored, batch)
+                tidy = None if self._idle_ms is None else partial(self._free_idle, scored)
+                self.state.upsert(closing_state(scored), batch, tidy)
 
     def _scored(self, payments: DataFrame, state: DataFrame | None) -> DataFrame:
         """Busy rows are not stored as they are for a table, or every batch would leave a folder behind."""
@@ -98,7 +86,7 @@ class LiveScorer:
         sliced = timeline.sliced(scorable(payments))
         return with_scores(follow_arrivals(timeline, sliced, self.config, state, self._idle_ms), self.config)
 
-    def _advance_clock(self, scored: DataFrame) -> None:
-        """To the batch's earliest arrival, which one time from the far future cannot move."""
-        if self._idle_ms is not None and (now_ms := scored.agg(F.min("arrival_ms")).first()[0]) is not None:
-            self.state.tidy = partial(clear_idle, since_ms=now_ms - self._idle_ms - CLOCK_SLACK_MS)
+    def _free_idle(self, scored: DataFrame, state: DataFrame) -> DataFrame:
+        """The clock is the batch's earliest arrival, which one time from the far future cannot move."""
+        now_ms = scored.agg(F.min("arrival_ms")).first()[0]
+        return state if now_ms is None else clear_idle(state, now_ms - self._idle_ms - CLOCK_SLACK_MS)

@@ -12,25 +12,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.jobs.score_tables import score_table
 from riskloom.operators.decode import accepted, decode_messages, is_accepted, rejected
+from riskloom.operators.monitoring import message_counters
 from riskloom.operators.records import alerts, conform, enriched, to_feed
 from riskloom.schemas import SCORE_TABLE, TRANSACTION
 from riskloom.sources.catalog import FROM_TOPIC, CatalogTable
+from riskloom.sources.loads import Batch
 from riskloom.sources.offsets import SCORER_GROUP, GroupOffsets
 from riskloom.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC, JsonLines, Topic
-from riskloom.sources.versioned import Batch, VersionedTable
-from riskloom.streaming.batches import BatchHandler
+from riskloom.sources.versioned import VersionedTable
+from riskloom.streaming.batches import BatchHandler, Streams
+from riskloom.streaming.counters import JobCounters
+from riskloom.streaming.live_sql import LiveSql
 from riskloom.streaming.ordered import OrderedFiles, OrderedSource, start_in_order
 from riskloom.streaming.scorer import LiveScorer
-from riskloom.workspace import cached
+from riskloom.workspace import cached_counting
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where the job delivers. ``views`` also get the scored batches, and ``offsets`` its read positions."""
+    """Where the job delivers.
+
+    ``views`` and ``sql`` also get the scored batches, ``offsets`` the read positions and ``counters``
+    the totals.
+    """
 
     scores: VersionedTable | CatalogTable
     enriched: Topic
@@ -38,13 +44,15 @@ class Outputs:
     quarantine: Topic
     views: Sequence[BatchHandler] = ()
     offsets: GroupOffsets | None = None
+    counters: JobCounters | None = None
+    sql: LiveSql | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, group: str = SCORER_GROUP) -> Outputs:
         """All outputs as subfolders of one folder."""
         feeds = (ENRICHED_TOPIC, ALERT_TOPIC, "quarantine")
         return cls(
-            score_table(spark, f"{folder}/scores"),
+            CatalogTable.in_folder(spark, f"{folder}/scores"),
             *(JsonLines(spark, f"{folder}/{name}") for name in feeds),
             offsets=GroupOffsets(spark, f"{folder}/offsets", group),
         )
@@ -58,28 +66,39 @@ class Outputs:
             lambda scored, _: self.enriched.publish(to_feed(enriched(scored))),
             lambda scored, _: self.alerts.publish(to_feed(alerts(scored))),
             *self.views,
+            *([self.sql.append] if self.sql else []),
         ]
 
 
-def start_scoring_job(messages: OrderedSource, outputs: Outputs, scorer: LiveScorer) -> StreamingQuery:
+def start_scoring_job(messages: OrderedSource, outputs: Outputs, scorer: LiveScorer) -> Streams:
     """Decode and score each message of a stream once. One that cannot be scored is quarantined.
 
-    A position is committed only when all outputs of the messages before it are written.
+    Messages are counted, and their position is committed, only when all their outputs are written.
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         if scorer.has_finished(batch):
             return
-        with cached(decode_messages(rows.drop("headers"))) as decoded:
-            scorer.score(
-                accepted(decoded).select(*TRANSACTION.names),
-                batch,
-                *outputs.consumers,
-                lambda *_: outputs.quarantine.publish(to_feed(rejected(decoded))),
-                then=outputs.offsets and partial(outputs.offsets.commit, decoded, is_accepted()),
-            )
+        decoded = decode_messages(rows.drop("headers"))
+        with cached_counting(decoded, message_counters()) as counts:
+
+            def quarantine(*_: object) -> None:
+                if counts["rejected"]:
+                    outputs.quarantine.publish(to_feed(rejected(decoded)))
+
+            def account_for(scored: DataFrame, _: Batch) -> None:
+                if outputs.counters:
+                    outputs.counters.add(counts, scored, batch)
+                if outputs.offsets:
+                    outputs.offsets.commit(decoded, is_accepted())
+
+            payments = accepted(decoded).select(*TRANSACTION.names)
+            scorer.score(payments, batch, *outputs.consumers, quarantine, then=account_for)
 
     # A batch of Kafka holds a share of every partition, but a range of files need not.
-    if outputs.offsets and isinstance(messages, OrderedFiles):
+    if outputs.offsets and isinstance(messages, OrderedFiles) and not scorer.run.has_started(messages.spark):
         outputs.offsets.register(messages.read(), messages.wanted)
-    return start_in_order(messages, scorer.run, handle)
+    start = partial(start_in_order, messages, scorer.run, handle)
+    for follower in filter(None, (outputs.counters, outputs.sql)):
+        start = partial(follower.follow, start)
+    return start()

@@ -18,7 +18,8 @@ from riskloom.operators.records import conform, first_alerts
 from riskloom.operators.scoring import ARRIVAL_INPUTS
 from riskloom.operators.skew import look_up
 from riskloom.schemas import ALERT, DOUBLE, LONG, TEXT, TRANSACTION, record
-from riskloom.sources.versioned import Batch, VersionedTable
+from riskloom.sources.keyed import KeyedTable
+from riskloom.sources.loads import Batch
 
 
 class AlertLedger:
@@ -29,7 +30,7 @@ class AlertLedger:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = record(self.SCHEMA, alert_key=TEXT)
-        self._table = VersionedTable.create_if_missing(spark, path, schema, ["alert_key"])
+        self._table = KeyedTable.create_if_missing(spark, path, schema, ["alert_key"])
 
     def update(self, scored: DataFrame, batch: Batch) -> None:
         by_place = F.concat(F.lit(f"{batch.stream_id}:"), "seq")
@@ -51,7 +52,7 @@ class CountryDashboard:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = record(self.KEY, self.SUMS)
-        self._table = VersionedTable.create_if_missing(spark, path, schema, self.KEY.names)
+        self._table = KeyedTable.create_if_missing(spark, path, schema, self.KEY.names)
 
     def update(self, scored: DataFrame, batch: Batch) -> None:
         key, flagged = self.KEY.names, F.col("fraud_detected")
@@ -82,7 +83,7 @@ class CardBlockList:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = record(self.BLOCK, later_txns=LONG, later_amount=DOUBLE)
-        self._table = VersionedTable.create_if_missing(spark, path, schema, ["card_id"])
+        self._table = KeyedTable.create_if_missing(spark, path, schema, ["card_id"])
 
     def update(self, scored: DataFrame, batch: Batch) -> None:
         payments = scored.where(is_identifier("card_id"))

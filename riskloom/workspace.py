@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from riskloom.sources.files import TemporaryFolder
 
@@ -18,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 Store = Callable[[DataFrame], DataFrame]
+Counters = Mapping[str, Column]
 
 _step_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
@@ -99,6 +100,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_counting(rows: DataFrame, counters: Counters) -> Iterator[dict[str, int]]:
+    """As :func:`cached`, but gives the values of ``counters``, taken in the pass that fills the cache."""
+    rows.persist()
+    try:
+        yield counted_on_write(rows, counters, lambda seen: seen.write.format("noop").mode("append").save())
+    finally:
+        rows.unpersist()
+
+
+def counted_on_write(
+    rows: DataFrame, counters: Counters | None, write: Callable[[DataFrame], None]
+) -> dict[str, int]:
+    """Write rows and observe aggregates of them on the way.
+
+    ``write`` must not shuffle: only in a job's last stage does a retried task count once.
+    """
+    if not counters:
+        write(rows)
+        return {}
+    observation = Observation()
+    write(rows.observe(observation, *(value.alias(name) for name, value in counters.items())))
+    return {name: value or 0 for name, value in observation.get.items()}
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side; once all have ended, raise the first error."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

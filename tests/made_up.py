@@ -180,9 +180,40 @@ def unruly_tables(folder: Path, seed: int = 1) -> str:
             for n, category in enumerate(categories * 2)
         ],
         cities=[{"city_id": n, **dict(zip(LOCATION.names, at))} for n, at in enumerate(PLACES)],
+        outbox_queue=_unruly_queue(later, draw),
+        **_crashed_score_table(later, draw),
     )
 
 
+def _unruly_queue(transactions: list[dict], draw: random.Random) -> list[dict]:
+    """Out of order. The long names are too large as bytes, too large once escaped, and just small enough."""
+    queue = [{**nested(row), "failed_attempts": draw.choice([0] * 9 + [None, 3, 4])} for row in transactions]
+    for row, name in zip(queue[5:], ["é" * 500_000, "\x01" * 170_000, "x" * 999_000]):
+        row.update(merchant_name=name, failed_attempts=4 if "é" in name else 0)
+    queue[0]["location"] = None
+    return draw.sample(queue, len(queue))
+
+
+def _crashed_score_table(transactions: list[dict], draw: random.Random) -> dict[str, list[dict]]:
+    """One file and one message dominate. Entries repeat, tie, are unfinished or have no file or no rows."""
+    rows = [
+        {
+            **row,
+            "row_id": row_id,
+            "file_id": draw.choice([0, draw.randrange(30), draw.randrange(30)]),
+            "fraud_detected": draw.choice([True, True, False, None]),
+            "detection_ts": draw.choice([START_MS + draw.randrange(20 * DAY_MS)] * 9 + [None]),
+        }
+        for row_id, row in enumerate(draw.choices(transactions[:200] + transactions[:1] * 100, k=500))
+    ]
+    times, files = [None, None, -7, -4, -3, 0], [None, *range(34)]
+    log = [
+        {"commit_id": draw.randrange(20), "committed_ms": draw.choice(times), "file_id": file_id}
+        for file_id in [0, 0, 0, *draw.choices(files, k=50)]
+    ]
+    return {"stored_scores": rows, "score_commits": log + log[:9]}
+
+
 def _unruly_message(row: dict, draw: random.Random) -> dict:
     body = {name: row[name] for name in PAYMENT.names}
     faults = [{"amount": "3.5"}, {"card_id": 7}, {"is_fraud": "true"}, {"timestamp_ms": 1.5}]

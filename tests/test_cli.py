@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from riskloom.cli import main
+from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.topics import ALERT_TOPIC, ENRICHED_TOPIC, JsonLines, MessageLog
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.batches import StreamRun, running
@@ -122,7 +123,7 @@ def test_backfill_go_live_query_and_reconcile_on_one_table(spark, tmp_path, risk
     stored = sorted(spark.read.parquet(f"{tmp_path}/out").collect())
     assert stored == [("archive", 1, 1), ("topic", 1, 2), ("topic", 1, 3), ("topic", 2, 3)]
     assert "|enriched-transactions|2|2|0|0|0|" in capsys.readouterr().out.replace(" ", "")
-    assert VersionedTable(spark, f"{tmp_path}/corrected").read().count() == 4
+    assert KeyedTable(spark, f"{tmp_path}/corrected").read().count() == 4
 
 
 def test_replay_rebuild_retrain_and_run(spark, tmp_path, riskloom):
@@ -171,7 +172,7 @@ def test_views_and_maintenance_around_a_live_table(spark, tmp_path, riskloom, ca
         assert riskloom(line) == 0
 
     def stored(table, column):
-        rows = VersionedTable(spark, f"{tmp_path}/{table}").read()
+        rows = KeyedTable(spark, f"{tmp_path}/{table}").read()
         return [row[column] for row in rows.sort(*rows.columns[:2]).collect()]
 
     assert "|fraud-alerts|1|1|0|0|0|" in capsys.readouterr().out.replace(" ", "")
@@ -191,4 +192,42 @@ def test_watching_the_raw_topic(spark, tmp_path, riskloom, subject, column):
     assert riskloom("publish --outbox @/outbox.parquet --destination @") == 0
     line = f"watch {subject} --source @/raw-transactions --checkpoint @/cp --into @/out --until-caught-up"
     assert riskloom(line) == 0
-    assert VersionedTable(spark, f"{tmp_path}/out").read().first()[column] == 5
+    path = f"{tmp_path}/out"
+    stored = spark.read.parquet(path) if subject == "totals" else KeyedTable(spark, path).read()
+    assert stored.first()[column] == 5
+
+
+def test_a_queue_goes_in_order_to_live_sql_counters_and_responders(spark, tmp_path, riskloom):
+    journey = [payment(0), payment(60, place=LONDON), payment(120), payment(180, place=LAGOS)]
+    queue = [{**nested(row), "failed_attempts": row["seq"]} for row in delivered(journey)]
+    write_tables(tmp_path, outbox_queue=queue[::-1])
+    output = f"{tmp_path}/sql"
+    flagged = {"sql": "SELECT seq, country FROM live_scores WHERE fraud_detected", "output": output}
+    (tmp_path / "statements.json").write_text(json.dumps({"flagged": flagged}))
+    for line in (
+        "publish-queue --queue @/outbox_queue.parquet --destination @/topics",
+        f"{STREAM} --scores @/scores --statements @/statements.json --counters @/counters",
+        "consume-alerts --source @/alerts --into @/responders --checkpoint @/consumer --until-caught-up",
+    ):
+        assert riskloom(line) == 0
+    assert sorted(row[:2] for row in spark.read.parquet(output).collect()) == [(2, "UK"), (3, "US")]
+    counters = dict(KeyedTable(spark, f"{tmp_path}/counters").read().collect())
+    assert (counters["total"], counters["alerts"]) == (3, 2)
+    assert spark.read.parquet(f"{tmp_path}/responders").select("transaction_id").collect() == [("t",)]
+    with pytest.raises(ValueError, match="totals of an earlier job"):
+        riskloom(f"{STREAM} --scores @/scores --counters @/counters".replace("@/checkpoint", "@/new"))
+
+
+def test_reading_and_recovering_a_crashed_jobs_table(spark, tmp_path, riskloom, capsys):
+    rows = [{"row_id": file_id, "file_id": file_id, "seq": seq} for file_id, seq in enumerate([7, 7, 8])]
+    log = [{"commit_id": file_id, "committed_ms": 20 - file_id, "file_id": file_id} for file_id in range(2)]
+    write_tables(tmp_path, stored_scores=rows, score_commits=log)
+    crashed = "--stored @/stored_scores.parquet --log @/score_commits.parquet"
+    statement = "SELECT row_id FROM fraud_scores"
+    assert riskloom(f"sql-committed {crashed} --as-of-ms 19 --output @/then", statement) == 0
+    assert spark.read.parquet(f"{tmp_path}/then").collect() == [(1,)]
+    for _ in range(2):
+        assert riskloom(f"recover {crashed} --table cli_test.repaired --to-rescore cli_test.lost") == 0
+        assert spark.sql("SELECT row_id, seq FROM cli_test.repaired").collect() == [(1, 7)]
+        assert spark.sql("SELECT seq FROM cli_test.lost").collect() == [(8,)]
+    assert "|repeated|1|" in capsys.readouterr().out.replace(" ", "")

@@ -1,6 +1,5 @@
 """The scoring job on its real source: backlogs of many files, read positions, and the cost of a batch."""
 
-import re
 from dataclasses import replace
 
 import pytest
@@ -8,23 +7,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskloom.config import DAY_MS
-from riskloom.jobs.account_state import export_account_state
 from riskloom.operators.monitoring import consumer_lag, partition_health
 from riskloom.operators.reports import register_scores
-from riskloom.operators.scoring import score_by_arrival
 from riskloom.schemas import LONG, MESSAGE, TRANSACTION, record
-from riskloom.sources import versioned
+from riskloom.sources import keyed
+from riskloom.sources.files import SharedPath
 from riskloom.sources.tables import read_table
 from riskloom.sources.topics import MessageLog
-from riskloom.sources.versioned import Batch, VersionedTable
+from riskloom.streaming import scorer as live_scorer
 from riskloom.streaming.batches import StreamRun
 from riskloom.streaming.ordered import OrderedFiles, in_order, start_in_order
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_scoring_job
-from riskloom.streaming.views import AlertLedger
 from tests.compare import assert_same_rows
-from tests.made_up import LAGOS, LONDON, START_MS, delivered, frame, message, payment
-from tests.test_streaming import expected_scores
+from tests.made_up import START_MS, delivered, frame, message, payment
+from tests.test_streaming import expected_scores, stored_scores
 
 
 def catch_up(folder):
@@ -42,8 +39,8 @@ def test_a_backlog_of_many_files_is_scored_in_order(spark, tmp_path, unruly_dir,
     raw = MessageLog(spark, f"{tmp_path}/raw topic")
     raw.publish(read_table(spark, unruly_dir, "raw_messages").repartitionByRange(4, "seq"))
     scores = run_job(spark, in_order(raw, batch_messages), tmp_path).scores
-    assert scores.commit().version == batches
-    assert_same_rows(scores.read().drop("detection_ts").collect(), expected_scores(raw.read()))
+    assert len(scores.loads()) == batches
+    assert_same_rows(stored_scores(scores), expected_scores(raw.read()))
 
 
 def test_a_retry_gets_the_same_ranges_whatever_the_batch_size(spark, tmp_path):
@@ -58,14 +55,64 @@ def test_a_retry_gets_the_same_ranges_whatever_the_batch_size(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         start_in_order(source, catch_up(tmp_path), handle).awaitTermination()
     start_in_order(replace(source, batch_rows=70), catch_up(tmp_path), handle).awaitTermination()
-    assert seen[:3] == seen[3:6] and len(seen) == 13
-    assert [seq for _, numbers in seen[3:] for seq in numbers] == list(range(-50, 50))
+    assert seen.pop(2) == seen[2]
+    assert [batch.number for batch, _ in seen] == list(range(10))
+    assert [seq for _, numbers in seen for seq in numbers] == list(range(-50, 50))
+    assert len(list(tmp_path.glob("checkpoint/stream/commits/[0-9]*"))) == 10
 
     spark.range(49, 60).toDF("seq").write.mode("append").parquet(f"{tmp_path}/rows")
     with pytest.raises(StreamingQueryException, match="seq 49 has appeared after 49"):
         start_in_order(source, catch_up(tmp_path), handle).awaitTermination()
 
 
+def test_a_crash_between_two_markers_loses_and_repeats_no_row(spark, tmp_path, monkeypatch):
+    spark.range(0, 40, 1, 4).toDF("seq").write.parquet(f"{tmp_path}/rows")
+    source, seen = OrderedFiles(spark, [f"{tmp_path}/rows"], record(seq=LONG), batch_rows=10), []
+    move_to = SharedPath.move_to
+
+    def crash_at_third(draft, marker):
+        if str(marker).endswith("2.parquet"):
+            raise RuntimeError("made-up crash")
+        move_to(draft, marker)
+
+    def run():
+        def handle(rows, _):
+            seen.extend(sorted(row.seq for row in rows.collect()))
+
+        start_in_order(source, catch_up(tmp_path), handle).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(SharedPath, "move_to", crash_at_third)
+        run()
+    run()
+    assert seen == list(range(40))
+
+
+def test_a_live_job_fails_as_a_whole_when_a_file_turns_up_behind_it(spark, tmp_path):
+    def add_file(name):
+        with SharedPath(spark, f"{tmp_path}/rows").appearing(name) as draft:
+            spark.range(5).toDF("seq").write.parquet(draft)
+
+    add_file("first")
+    source = OrderedFiles(spark, [f"{tmp_path}/rows"], record(seq=LONG))
+    job = start_in_order(source, StreamRun(f"{tmp_path}/checkpoint"), lambda rows, batch: None)
+    job.processAllAvailable()
+    add_file("second")
+    with pytest.raises(StreamingQueryException, match="seq 0 has appeared after 4"):
+        job.awaitTermination()
+    assert not any(query.isActive for query in job)
+
+
+def test_a_restart_does_not_scan_the_topic(spark, tmp_path):
+    raw = MessageLog(spark, f"{tmp_path}/raw", partitions=1)
+    for number in range(2):
+        raw.publish(frame(spark, [message(1, payment(number))], MESSAGE))
+        for file in tmp_path.glob(f"raw/load-*{number - 1}/*/*.parquet"):
+            file.write_text("made-up damage that any read would trip over")
+        scores = run_job(spark, in_order(raw), tmp_path).scores
+    assert sorted(scores.read().select("seq", "txn_count_lifetime").collect()) == [(1, 1), (2, 2)]
+
+
 def test_the_lag_is_what_the_job_has_not_scored(spark, tmp_path):
     raw = MessageLog(spark, f"{tmp_path}/raw")
     sent = [message(n, payment(n, account_id=f"a{n}"), msg_key=f"a{n}") for n in range(60)]
@@ -77,7 +124,7 @@ def test_the_lag_is_what_the_job_has_not_scored(spark, tmp_path):
 
 
 def test_a_running_job_frees_the_state_of_an_account_that_never_pays_again(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(keyed, "MAX_LOADS", 3)
     days = {"gone": 0, "quiet": 1.5, "active": 2}
     rows = [payment(account_id=name, arrival_ms=START_MS + int(day * DAY_MS)) for name, day in days.items()]
     frame(spark, delivered(rows)).write.parquet(f"{tmp_path}/payments")
@@ -88,7 +135,6 @@ def test_a_running_job_frees_the_state_of_an_account_that_never_pays_again(spark
 
     payments = OrderedFiles(spark, [f"{tmp_path}/payments"], TRANSACTION, batch_rows=1)
     scorer.start(payments, count_in_sql).awaitTermination()
-    scorer.state.wait_for_folding()
     columns = "account_id", "total_amount_lifetime", "last_country", "recent_amounts"
     assert counted == [1, 1, 1]
     assert sorted(scorer.state.read().select(*columns).collect()) == [
@@ -98,39 +144,19 @@ def test_a_running_job_frees_the_state_of_an_account_that_never_pays_again(spark
     ]
 
 
-def file_scans(plan) -> list[str]:
-    """The scans of files that computing a physical plan takes. A cached input is computed once."""
-    plan = plan.inputPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
-    leaves = plan.collectLeaves()
-    leaves = [leaves.apply(number) for number in range(leaves.size())]
-    caches = {leaf.relation().cachedPlan() for leaf in leaves if leaf.nodeName() == "InMemoryTableScan"}
-    own = [leaf.verboseStringWithOperatorId() for leaf in leaves if "Scan parquet" in leaf.nodeName()]
-    return own + [scan for cache in caches for scan in file_scans(cache)]
-
-
-def test_a_batch_reads_state_and_ledger_once_and_only_their_needed_partitions(
-    spark, tmp_path, small_slices, monkeypatch
-):
-    def frauds(accounts):
-        rows = (payment(0, 9000.0, LAGOS, account_id=name, transaction_id=name) for name in accounts)
-        return frame(spark, delivered([*rows, payment(place=LONDON)]))
-
-    earlier = frauds(f"a{n}" for n in range(30))
-    state = export_account_state(earlier, f"{tmp_path}/saved").read()
-    scorer = LiveScorer(spark, catch_up(tmp_path), initial_state=state)
-    ledger = AlertLedger(spark, f"{tmp_path}/ledger")
-    ledger.update(score_by_arrival(earlier), Batch("stream", 0))
-    VersionedTable(spark, f"{tmp_path}/ledger").compact()
-
-    write, scans = VersionedTable._write, []
-
-    def note_scans(table, rows):
-        scans.append(file_scans(rows._jdf.queryExecution().executedPlan()))
-        return write(table, rows)
-
-    monkeypatch.setattr(VersionedTable, "_write", note_scans)
-    scorer.score(frauds(["a1"] * 100), Batch("stream", 1), ledger.update)
-    for_ledger, for_state = scans
-    assert (len(for_ledger), len(for_state)) == (2, 1)
-    assert all(re.search(r"PartitionFilters: .*key_bucket", scan) for scan in for_ledger)
-    assert ledger.read().where("transaction_id = 'a1'").count() == 1
+def test_a_failure_to_free_state_fails_the_job_and_is_made_up_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LOADS", 2)
+    rows = [payment(account_id=name, arrival_ms=day * DAY_MS) for day, name in enumerate("abbb")]
+    frame(spark, delivered(rows)).write.parquet(f"{tmp_path}/payments")
+    payments = OrderedFiles(spark, [f"{tmp_path}/payments"], TRANSACTION, batch_rows=1)
+    scorer = LiveScorer(spark, catch_up(tmp_path), idle_ms=DAY_MS)
+
+    def failing(state, _):
+        return state.withColumn("last_country", F.raise_error("made-up failure").cast("string"))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(live_scorer, "clear_idle", failing)
+        scorer.start(payments).awaitTermination()
+    scorer.start(payments).awaitTermination()
+    state = scorer.state.read().select("account_id", "txn_count_lifetime", "last_country")
+    assert sorted(state.collect()) == [("a", 1, None), ("b", 3, "US")]

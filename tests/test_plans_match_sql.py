@@ -49,6 +49,8 @@ STATEMENTS = {
     "rebuild_score_table": tables_sql.REBUILT_SCORES,
     "upsert_score_table": tables_sql.CURRENT_SCORES,
     "score_table_snapshots": tables_sql.WEEKLY_SNAPSHOTS,
+    "read_committed_scores": tables_sql.COMMITTED_READINGS,
+    "recover_score_table": tables_sql.RECOVERED_MESSAGES,
     "correct_late_scores": tables_sql.SCORE_CORRECTIONS,
     "expire_idle_accounts": tables_sql.STATE_AFTER_EXPIRY,
     "refresh_account_registry": tables_sql.REFRESHED_REGISTRY,
@@ -86,6 +88,8 @@ STATEMENTS = {
     "score_stream_warm_start": streams_sql.WARM_START_SCORES,
     "backfill_then_go_live": streams_sql.SCORES_ACROSS_CUTOVER,
     "commit_scorer_offsets": streams_sql.DAILY_SCORER_POSITIONS,
+    "scoring_job_counters": streams_sql.JOB_COUNTERS,
+    "live_score_sql_stream": streams_sql.LIVE_REPORTS,
     "trace_outbox": streams_sql.OUTBOX_FATES,
     "reconcile_feeds": streams_sql.FAULTLESS_FEEDS,
     "score_stream_idle_expiry": streams_sql.IDLE_EXPIRY_SCORES,

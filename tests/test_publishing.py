@@ -1,17 +1,20 @@
 import datetime
 import json
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from riskloom.jobs.publishing import publish_payments, replay_dead_letters, triage_dead_letters
+from riskloom.jobs.publishing import publish_payments, publish_queue, replay_dead_letters, triage_dead_letters
 from riskloom.jobs.quality_gate import split_by_contract
 from riskloom.operators import records
 from riskloom.operators.scoring import score_by_event_time
-from riskloom.plans.ingest import publish_transactions
+from riskloom.plans.ingest import publish_outbox_queue, publish_transactions
 from riskloom.schemas import ALERT, DEAD_LETTER, ENRICHED, LOCATION, MESSAGE, NESTED_PAYMENT, PAYMENT
 from riskloom.sources import topics
+from riskloom.sources.loads import LOAD_ROWS_SETTING
 from riskloom.sources.tables import read_table
 from riskloom.sources.topics import JsonLines, KafkaTopic, MessageLog
 from tests.compare import assert_same_rows
@@ -77,11 +80,64 @@ def test_offsets_have_no_gaps_and_publishing_does_not_read_the_topic(spark, tmp_
     assert all(numbers == list(range(len(numbers))) for numbers in offsets.values())
 
 
-def test_a_refused_delivery_becomes_dead_letters(spark, tmp_path):
+def test_a_topic_that_cannot_be_written_fails_the_job_without_dead_letters(spark, tmp_path, unruly_dir):
     (tmp_path / "blocked").write_text("a file where the topic's folder should be")
-    raw, dead = MessageLog(spark, f"{tmp_path}/blocked/raw"), MessageLog(spark, f"{tmp_path}/dead")
-    assert publish_payments(frame(spark, [nested(payment())] * 2, NESTED_PAYMENT), raw, dead) == (0, 2)
-    assert dead.read().count() == 2
+    raw, dead = MessageLog(spark, f"{tmp_path}/blocked/raw"), MessageLog(spark, f"{tmp_path}/dead").create()
+    for publish, table in ((publish_payments, "outbox"), (publish_queue, "outbox_queue")):
+        with pytest.raises(Py4JJavaError, match="blocked"):
+            publish(read_table(spark, unruly_dir, table), raw, dead)
+    assert dead.read().isEmpty()
+
+
+def test_the_queue_is_published_in_sending_order(spark, data_dir, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    queue = read_table(spark, data_dir, "outbox_queue").orderBy("seq").collect()
+    published = sorted(publish_outbox_queue(spark, data_dir).collect(), key=lambda sent: sent.seq)
+    offsets, positions, partitions = Counter(), Counter(), {}
+    for row, sent in zip(queue, published, strict=True):
+        is_exhausted = (row.failed_attempts or 0) > 3
+        reason = "too_large" if len(sent.payload.encode()) > 10**6 else is_exhausted and "retries_exhausted"
+        assert (sent.seq, sent.msg_key, sent.transaction_id) == (row.seq, row.account_id, row.transaction_id)
+        assert json.loads(sent.payload)["merchant_name"] == row.merchant_name
+        if reason:
+            assert (sent.topic, sent.reason, sent.headers) == ("dead-letter", reason, [])
+            assert sent.partition_id == 0
+        else:
+            assert (sent.topic, sent.reason, len(sent.headers)) == ("raw-transactions", None, 3)
+        place, key = (sent.topic, sent.partition_id), (sent.topic, sent.msg_key)
+        assert sent.msg_offset == offsets[place] and 0 <= sent.partition_id < 6
+        offsets[place] += 1
+        positions[key] += 1
+        assert sent.key_position == (None if sent.msg_key is None else positions[key])
+        assert sent.msg_key is None or partitions.setdefault(key, place) == place
+
+
+def test_neither_layout_nor_earlier_loads_disturb_a_queue_and_its_report(spark, tmp_path, unruly_dir):
+    raw, dead = MessageLog(spark, f"{tmp_path}/raw"), MessageLog(spark, f"{tmp_path}/dead", partitions=1)
+    queue = read_table(spark, unruly_dir, "outbox_queue")
+    layouts = queue.repartition(7), queue.orderBy(F.desc("seq"))
+    first, second = (publish_queue(layout, raw, dead, retries=4) for layout in layouts)
+
+    sent = raw.read(topics.SENT_MESSAGE).orderBy("seq").collect()
+    letters = dead.read(topics.SENT_MESSAGE).orderBy("seq").collect()
+    volume = sum(len(each.payload.encode()) for each in sent + letters) // 2
+    assert first == second == (queue.count() - 2, 2, queue.count(), queue.where("is_fraud").count(), volume)
+    assert [each.queue_seq for each in sent] == sorted({each.queue_seq for each in sent}) * 2
+    assert [each.seq for each in sent] == list(range(1, len(sent) + 1))
+    assert [(each.msg_offset, each.reason) for each in letters] == [(n, "too_large") for n in range(4)]
+
+
+def test_kafka_gets_each_key_in_sending_order_and_no_task_a_whole_key(spark, configure, monkeypatch):
+    configure(LOAD_ROWS_SETTING, 100)
+    sends = []
+    monkeypatch.setattr(KafkaTopic, "send", lambda _, rows: sends.append(rows.rdd.glom().collect()))
+    queue = spark.range(300).selectExpr("id AS queue_seq", "string(id % 3) AS msg_key", "'{}' AS payload")
+    topic = KafkaTopic(spark, "kafka://one:9092/raw")
+    assert topic.publish(queue.repartition(5), {"total": F.count("*")}) == {"total": 300}
+    for key in range(3):
+        by_task = [[row[0] for row in task if row.msg_key == str(key)] for load in sends for task in load]
+        assert sum(by_task, []) == list(range(key, 300, 3))
+        assert sum(map(bool, by_task)) == len(sends) == 3
 
 
 def test_a_letter_that_is_too_large_does_not_hold_back_another(spark):
@@ -96,7 +152,7 @@ def test_the_size_limit_counts_bytes_and_includes_its_end(spark, tmp_path):
     raw, dead = MessageLog(spark, f"{tmp_path}/raw"), MessageLog(spark, f"{tmp_path}/dead")
     size = len(json.dumps(payment(city="e"), separators=(",", ":")))
     outbox = frame(spark, [nested(payment(city=city)) for city in "eé"], NESTED_PAYMENT)
-    assert publish_payments(outbox, raw, dead, max_bytes=size) == (1, 1)
+    assert publish_payments(outbox, raw, dead, max_bytes=size) == (1, 1, 2, 0, 2 * size + 1)
     [letter] = topics.read_dead_letters(spark, f"{tmp_path}/dead").collect()
     assert "é" in letter.payload and letter.letter_id is not None
 

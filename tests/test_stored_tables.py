@@ -1,4 +1,3 @@
-import threading
 from functools import partial
 from types import SimpleNamespace
 
@@ -8,11 +7,10 @@ from pyspark.sql import functions as F
 
 from riskloom import workspace
 from riskloom.schemas import LONG, TEXT, record
-from riskloom.sources import versioned
-from riskloom.sources.catalog import CatalogTable, iceberg_rest_settings
+from riskloom.sources.catalog import CatalogTable, TableReplaced, iceberg_rest_settings
 from riskloom.sources.files import SharedPath
-from riskloom.sources.loads import stage_in_order
-from riskloom.sources.versioned import Batch, ConcurrentChange, VersionedTable
+from riskloom.sources.loads import Batch, stage_in_order
+from riskloom.sources.versioned import ConcurrentChange, VersionedTable
 
 SCHEMA = record(seq=LONG, value=TEXT)
 
@@ -30,11 +28,6 @@ def log(spark, tmp_path):
     return VersionedTable.create_if_missing(spark, str(tmp_path), SCHEMA)
 
 
-@pytest.fixture
-def keyed(spark, tmp_path):
-    return VersionedTable.create_if_missing(spark, str(tmp_path), SCHEMA, ["seq"])
-
-
 def values(table_rows):
     return "".join(row.value for row in table_rows.orderBy("seq", "value").collect())
 
@@ -94,36 +87,6 @@ def test_exactly_one_of_many_rivals_claims_a_name(spark, tmp_path):
     assert not list(tmp_path.rglob("_*"))
 
 
-def test_upserts_replace_by_key_and_are_folded_in_time(keyed, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 3)
-    expected = ["aaa", "abbb", "abccc", "abcddd", "abcdeee"]
-    for start, value in enumerate("abcde"):
-        keyed.upsert(rows(start, start + 3, value))
-        assert values(keyed.read()) == expected[start]
-        assert values(keyed.read_matching(rows(1, 4).union(rows(1, 4)))) == expected[start][1:4]
-        assert len(keyed.commit().upserts) < 3
-
-
-def test_a_micro_batch_does_not_wait_for_the_folding(keyed, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
-    may_fold = threading.Event()
-    keyed.tidy = lambda stored: may_fold.wait(120) and stored
-    for number, value in enumerate("abcd"):
-        keyed.upsert(rows(number, number + 2, value), Batch("stream", number))
-    assert keyed.commit().operation == "upsert" and len(keyed.commit().upserts) == 3
-    may_fold.set()
-    keyed.wait_for_folding()
-    assert keyed.commit().operation == "compact" and values(keyed.read()) == "abcdd"
-
-
-def test_a_merge_fails_if_its_rows_changed_meanwhile(spark, tmp_path, keyed, rows, monkeypatch):
-    rival = VersionedTable(spark, str(tmp_path))
-    interrupt_next_write(keyed, monkeypatch, lambda: rival.upsert(rows(0, 1, "r")))
-    with pytest.raises(ConcurrentChange):
-        keyed.merge(lambda stored: rows(0, 1, "m"))
-    assert values(keyed.read()) == "r"
-
-
 def test_compaction_disturbs_neither_reader_nor_writer(spark, tmp_path, log, rows, monkeypatch):
     for start in range(0, 8, 2):
         log.append(rows(start, start + 2), Batch("stream", start))
@@ -159,9 +122,7 @@ def test_two_compactions_do_not_duplicate_rows(spark, tmp_path, log, rows, monke
 
 def test_a_table_keeps_its_shape(spark, tmp_path, log, rows):
     with pytest.raises(ValueError):
-        VersionedTable.create_if_missing(spark, str(tmp_path), SCHEMA, ["seq"])
-    with pytest.raises(ValueError):
-        log.upsert(rows(0, 1))
+        VersionedTable.create_if_missing(spark, str(tmp_path), record(seq=LONG))
     with pytest.raises(PySparkException):
         log.append(rows(0, 1).drop("value"))
 
@@ -170,14 +131,48 @@ def test_a_catalog_table_survives_restarts_and_retries(spark, rows):
     table = CatalogTable(spark, "catalog_test.scores").create(SCHEMA)
     table.append(rows(0, 2, "a"), Batch("stream", 0))
     table.create(SCHEMA).append(rows(0, 3, "b"), Batch("stream", 0))
-    assert values(spark.sql("SELECT * FROM catalog_test.scores")) == "aab"
+    assert values(spark.sql("SELECT * FROM catalog_test.scores")) == "bbb"
     for batch in (Batch("stream", 1), Batch("stream", 1), Batch("other", 0), Batch("other", 0)):
         table.append(rows(0, 1, batch.stream_id[0]), batch)
-    assert values(table.read()) == "aosab"
+    assert values(table.read()) == "bosbb"
     assert all(name.endswith(".snappy.parquet") for name in table.read().inputFiles())
     assert table.create(SCHEMA, replace=True).read().isEmpty()
 
 
+def test_a_retry_replaces_its_own_partition_and_reads_no_other(spark, tmp_path, rows, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "static")
+    table = CatalogTable.in_folder(spark, f"{tmp_path}/my scores", SCHEMA)
+    for number in range(2):
+        table.append(rows(0, 3, "a"), Batch("stream", number))
+    others = list(tmp_path.glob("my scores/load_id=0_stream/*.parquet"))
+    for file in others:
+        file.write_text("made-up damage that any read would trip over")
+    table.append(rows(0, 2, "b"), Batch("stream", 1))
+    assert values(table.read().where("load_id = '1_stream'")) == "bb"
+    assert others and all(file.read_text().startswith("made-up") for file in others)
+
+
+def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path, rows):
+    table = CatalogTable.in_folder(spark, str(tmp_path), SCHEMA)
+    table.append(rows(0, 2, "a"), Batch("stream", 0))
+    failing = rows(0, 4).withColumn("value", F.when(F.col("seq") == 3, F.raise_error("lost")).cast("string"))
+    with pytest.raises(PySparkException):
+        table.append(failing, Batch("stream", 0))
+    spark.sql(f"DROP TABLE {table.name}")
+    assert values(CatalogTable.in_folder(spark, str(tmp_path), SCHEMA).read()) == "aa"
+
+
+def test_only_the_table_that_was_opened_is_written(spark, rows):
+    writer = CatalogTable(spark, "catalog_test.replaced").create(SCHEMA)
+    writer.append(rows(0, 1))
+    CatalogTable(spark, writer.name).replace(SCHEMA)
+    with pytest.raises(TableReplaced):
+        writer.append(rows(0, 1))
+    rows(0, 2).withColumn("load_id", F.lit("old")).write.saveAsTable("catalog_test.foreign")
+    with pytest.raises(ValueError, match="not partitioned by load"):
+        CatalogTable(spark, "catalog_test.foreign").append(rows(0, 1))
+
+
 def test_iceberg_catalog_settings():
     settings = iceberg_rest_settings("lake", "http://catalog.test", "s3://w", "http://store.test")
     assert settings["spark.sql.catalog.lake.type"] == "rest"

@@ -15,6 +15,8 @@ from riskloom.operators.records import alerts, conform, enriched, from_feed
 from riskloom.operators.scoring import score_by_arrival
 from riskloom.plans import scoring_sql, streams, streams_sql
 from riskloom.schemas import ALERT, ENRICHED, FEEDBACK, MESSAGE, SCORE_TABLE, TRANSACTION
+from riskloom.sources.catalog import CatalogTable
+from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.tables import read_table, stream_table
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import aggregates
@@ -38,18 +40,23 @@ def expected_scores(messages):
     return conform(scored, SCORE_TABLE).drop("detection_ts").collect()
 
 
+def stored_scores(table):
+    return table.read().select(*SCORE_TABLE.names).drop("detection_ts").collect()
+
+
 def crash_once(monkeypatch, method, after_commit):
     """Make a table's ``method`` fail in the second micro-batch, before or after it commits."""
-    original, crashes = getattr(VersionedTable, method), [RuntimeError("made-up crash")]
+    owner = KeyedTable if method == "upsert" else CatalogTable
+    original, crashes = getattr(owner, method), [RuntimeError("made-up crash")]
 
-    def crashing(table, rows, batch=None):
+    def crashing(table, rows, batch=None, *more):
         is_due = bool(crashes) and batch is not None and batch.number == 1
         if after_commit or not is_due:
-            original(table, rows, batch)
+            original(table, rows, batch, *more)
         if is_due:
             raise crashes.pop()
 
-    monkeypatch.setattr(VersionedTable, method, crashing)
+    monkeypatch.setattr(owner, method, crashing)
 
 
 def test_all_outputs_agree_across_a_restart(spark, tmp_path, unruly_dir):
@@ -60,8 +67,8 @@ def test_all_outputs_agree_across_a_restart(spark, tmp_path, unruly_dir):
 
     outputs = Outputs.in_folder(spark, str(tmp_path))
     scores = outputs.scores.read()
-    assert outputs.scores.commit().version == 4
-    assert_same_rows(scores.drop("detection_ts").collect(), expected_scores(messages))
+    assert len(outputs.scores.loads()) == 4
+    assert_same_rows(stored_scores(outputs.scores), expected_scores(messages))
     assert_same_rows(from_feed(outputs.enriched.read(), ENRICHED).collect(), enriched(scores).collect())
     assert_same_rows(from_feed(outputs.alerts.read(), ALERT).collect(), alerts(scores).collect())
     assert scores.count() + outputs.quarantine.read().count() == messages.count()
@@ -81,7 +88,7 @@ def test_a_retried_batch_is_stored_once_and_delivered_at_least_once(
     play(start_job(spark, replay, tmp_path), replay)
 
     outputs = Outputs.in_folder(spark, str(tmp_path))
-    assert_same_rows(outputs.scores.read().drop("detection_ts").collect(), expected_scores(messages))
+    assert_same_rows(stored_scores(outputs.scores), expected_scores(messages))
     for feed in (outputs.alerts, outputs.enriched):
         deliveries = Counter(json.loads(row.payload)["transaction_id"] for row in feed.read().collect())
         assert len(deliveries) == 9
