@@ -12,7 +12,6 @@ are looked up in the same way in a further pass, with another hash and about twi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase
 

@@ -1,9 +1,11 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskloom.llm.quality import QualityModel
+from riskloom.llm.quality import FEATURE_BITS, QualityModel, _features, _fit
 from tests.llm.made_up import collected, documents, with_clashes, words
 
 RESULTS = "expected_grade", "tail_probability", "keep"
@@ -47,6 +49,35 @@ def test_tails_add_up_to_the_expected_grade(spark, model):
     assert rows[0].expected_grade == pytest.approx(2 * tails[1] + 3 * tails[2])
 
 
+def chances(text: str, thresholds: np.ndarray, weights: np.ndarray) -> list[float]:
+    """The probability of each grade, straight from the definition of the cumulative link."""
+    features, values = _features(pa.array([text]))
+    quality = sum(weights[feature] * value for feature, value in zip(features.data, values))
+    at_most = [0, *(1 / (1 + math.exp(quality - threshold)) for threshold in thresholds), 1]
+    return [upper - lower for lower, upper in zip(at_most, at_most[1:])]
+
+
+def test_results_equal_the_plain_model(spark, model):
+    text = text_of_grade(random.Random(32), 5) + " dunce ###"
+    of_0, of_2, of_5 = chances(text, model.thresholds, model.weights)
+    found = model.grade(documents(spark, [(1, text)]), min_grade=2).first()
+    assert (found.expected_grade, found.tail_probability) == pytest.approx((2 * of_2 + 5 * of_5, 1 - of_0))
+
+
+def test_no_nearby_model_has_a_greater_penalized_likelihood():
+    rng, levels, penalty = random.Random(33), np.array([0, 1, 2] * 8), 0.5
+    texts = [" ".join(rng.choices("abcd"[level : level + 2] + "abcd", k=5)) for level in levels]
+    thresholds, weights = _fit(*_features(pa.array(texts)), levels, penalty, np.ones(1 << FEATURE_BITS))
+    best, used = np.append(thresholds, weights), [0, 1, *(np.flatnonzero(weights) + 2)]
+
+    def merit(point: np.ndarray) -> float:
+        likelihoods = (chances(text, point[:2], point[2:])[level] for text, level in zip(texts, levels))
+        return sum(map(math.log, likelihoods)) - penalty * np.square(point[2:]).sum() / 2
+
+    moves = (step * (np.arange(len(best)) == place) for place in used for step in (-0.05, 0.05))
+    assert all(merit(best + move) < merit(best) for move in moves)
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [(1, None), (2, ""), (3, " \n"), (None, "the thing"), (None, "the thing")])
     *blank, one, same = collected(model.grade(docs, 2), "doc_id", *RESULTS)
