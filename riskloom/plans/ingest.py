@@ -11,23 +11,16 @@ from riskloom.functions.values import fields_of
 from riskloom.jobs import publishing, quality_gate
 from riskloom.operators import monitoring, validation
 from riskloom.operators.decode import accepted
-from riskloom.plans.inputs import decoded_messages, messages_to_decode, transactions
+from riskloom.plans.inputs import decoded_messages, messages_to_decode, new_topics, transactions
 from riskloom.schemas import PAYMENT, pick
 from riskloom.sources.tables import read_table
-from riskloom.sources.topics import (
-    DEAD_LETTER_TOPIC,
-    QUEUE_SEQ,
-    RAW_TOPIC,
-    SENT_MESSAGE,
-    JsonLines,
-    MessageLog,
-)
+from riskloom.sources.topics import QUEUE_SEQ, RAW_TOPIC, SENT_MESSAGE, JsonLines, MessageLog
 from riskloom.workspace import scratch_folder
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox published as keyed JSON messages, read back from the raw and dead-letter topics."""
-    topics = _new_topics(spark)
+    topics = new_topics(spark)
     publishing.publish_payments(read_table(spark, data_dir, "outbox"), *topics.values())
     messages = _by_topic({name: topic.read() for name, topic in topics.items()})
     content = F.from_json("payload", pick(PAYMENT, ["transaction_id", "country", "city"]))
@@ -36,7 +29,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_outbox_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue published in sending order, and each payment's place as read back from the two topics."""
-    topics = _new_topics(spark)
+    topics = new_topics(spark)
     publishing.publish_queue(read_table(spark, data_dir, "outbox_queue"), *topics.values())
     placed = {name: monitoring.with_key_positions(topic.read(SENT_MESSAGE)) for name, topic in topics.items()}
     return _by_topic(placed).select(
@@ -90,14 +83,6 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.payload_field_drift(decoded_messages(spark, data_dir))
 
 
-def _new_topics(spark: SparkSession) -> dict[str, MessageLog]:
-    folder = scratch_folder(spark, "topics")
-    return {
-        RAW_TOPIC: MessageLog(spark, f"{folder}/{RAW_TOPIC}"),
-        DEAD_LETTER_TOPIC: MessageLog(spark, f"{folder}/{DEAD_LETTER_TOPIC}", partitions=1),
-    }
-
-
 def _by_topic(messages: dict[str, DataFrame]) -> DataFrame:
     named = (rows.withColumn("topic", F.lit(name)) for name, rows in messages.items())
     return reduce(DataFrame.unionByName, named)

@@ -9,7 +9,7 @@ from riskloom.jobs.account_state import export_account_state
 from riskloom.operators.decode import decode_messages
 from riskloom.operators.scoring import score_by_event_time
 from riskloom.sources.tables import on_all_cores, read_table
-from riskloom.sources.topics import MessageLog
+from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, MessageLog
 from riskloom.workspace import scratch_folder
 
 
@@ -40,6 +40,15 @@ def raw_topic(spark: SparkSession, data_dir: str) -> MessageLog:
     return MessageLog(spark, scratch_folder(spark, "raw-topic"), history=f"{data_dir}/raw_messages.parquet")
 
 
+def new_topics(spark: SparkSession) -> dict[str, MessageLog]:
+    """An empty raw topic and an empty dead-letter topic, by name."""
+    folder = scratch_folder(spark, "topics")
+    return {
+        RAW_TOPIC: MessageLog(spark, f"{folder}/{RAW_TOPIC}"),
+        DEAD_LETTER_TOPIC: MessageLog(spark, f"{folder}/{DEAD_LETTER_TOPIC}", partitions=1),
+    }
+
+
 def messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the raw topic, laid out so that all cores share in parsing them."""
     return on_all_cores(raw_messages(spark, data_dir), "seq")

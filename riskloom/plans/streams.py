@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from riskloom.config import DAY_MS
 from riskloom.jobs import reconciliation
 from riskloom.jobs.handover import take_over
-from riskloom.jobs.publishing import publish_payments
+from riskloom.jobs.publishing import publish_payments, publish_queue
 from riskloom.jobs.score_tables import rebuild_score_table
 from riskloom.operators.monitoring import DEAD_LETTER_STAGE, daily_positions, stage_counts
 from riskloom.operators.scoring import ARRIVAL_INPUTS, SCORE_COLUMNS
 from riskloom.operators.skew import busy_keys
-from riskloom.plans.inputs import midpoint, raw_topic, saved_account_state, transactions
+from riskloom.plans.inputs import midpoint, new_topics, raw_topic, saved_account_state, transactions
 from riskloom.schemas import BOOLEAN, FEEDBACK, INT, SCORE, SCORE_TABLE, TRANSACTION, pick, record
 from riskloom.sources.catalog import LOAD_ID, CatalogTable
 from riskloom.sources.tables import read_table, stream_files, stream_table
-from riskloom.sources.topics import DEAD_LETTER_TOPIC, RAW_TOPIC, MessageLog
+from riskloom.sources.topics import DEAD_LETTER_TOPIC, QUEUE_SEQ, RAW_TOPIC, SENT_MESSAGE, MessageLog
 from riskloom.streaming import aggregates
 from riskloom.streaming.batches import BatchHandler, StreamRun
 from riskloom.streaming.counters import JobCounters
@@ -35,6 +35,7 @@ from riskloom.workspace import scratch_folder
 
 # Plans keep their files only until the application ends, so they stay out of real databases.
 SCRATCH_LIVE_TABLE = "riskloom_scratch.live_scores"
+SCRATCH_REFILLED_TABLE = "riskloom_scratch.refilled_scores"
 
 _EXPIRY_SCORES = record(
     pick(TRANSACTION, ["seq", "account_id"]),
@@ -87,13 +88,12 @@ def score_stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_then_go_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score table: backfilled from the archive and half the raw topic, then fed by the main job."""
-    raw, (folder, run) = raw_topic(spark, data_dir), _catch_up(spark, "go-live")
-    table = CatalogTable(spark, SCRATCH_LIVE_TABLE)
-    outputs, archive = replace(Outputs.in_folder(spark, folder), scores=table), transactions(spark, data_dir)
-    rebuild_score_table(archive, raw, table, outputs.quarantine, folder, cutover=_middle_seq(raw))
-    scorer, unscored = take_over(table, raw.address, run)
-    start_scoring_job(in_order(raw).where(unscored), outputs, scorer).awaitTermination()
-    return table.read().select("origin", "seq", "transaction_id", "account_id", *SCORE_COLUMNS)
+    return _backfill_and_go_live(data_dir, CatalogTable(spark, SCRATCH_LIVE_TABLE), times=1)
+
+
+def backfill_again_after_going_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That table after a second backfill has replaced it, and the job has resumed from its old checkpoint."""
+    return _backfill_and_go_live(data_dir, CatalogTable(spark, SCRATCH_REFILLED_TABLE), times=2)
 
 
 def commit_scorer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +128,9 @@ def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each payment is counted once: as scored, as quarantined, or as a dead letter.
     """
-    folder, run = _catch_up(spark, "outbox-run")
-    raw = MessageLog(spark, f"{folder}/{RAW_TOPIC}")
-    dead_letters = MessageLog(spark, f"{folder}/{DEAD_LETTER_TOPIC}", partitions=1)
+    raw, dead_letters = new_topics(spark).values()
     publish_payments(read_table(spark, data_dir, "outbox"), raw, dead_letters)
-    outputs = _run_scoring_job(in_order(raw), folder, run)
+    outputs = _run_scoring_job(in_order(raw), *_catch_up(spark, "outbox-run"))
     ends = {
         "scored": outputs.scores.read(),
         "quarantined": outputs.quarantine.read(),
@@ -141,6 +139,18 @@ def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_counts(ends).drop("status")
 
 
+def score_outbox_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live scores of the queue's delivered payments, by the queue's ``seq``.
+
+    The queue is published and the main job reads that topic, so the sending order decides the scores.
+    """
+    raw, dead_letters = new_topics(spark).values()
+    publish_queue(read_table(spark, data_dir, "outbox_queue"), raw, dead_letters)
+    scores = _run_scoring_job(in_order(raw), *_catch_up(spark, "queue-run")).scores.read()
+    traced = scores.join(raw.read(SENT_MESSAGE), "seq")
+    return traced.select(F.col(QUEUE_SEQ).alias("seq"), "account_id", *SCORE_COLUMNS)
+
+
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and unexpected records in the main job's feeds, measured against its table."""
     outputs = _run_scoring_job(in_order(raw_topic(spark, data_dir)), *_catch_up(spark, "reconciled-job"))
@@ -222,6 +232,17 @@ def _run_scoring_job(
     return outputs
 
 
+def _backfill_and_go_live(data_dir: str, table: CatalogTable, times: int) -> DataFrame:
+    spark = table.spark
+    raw, (folder, run) = raw_topic(spark, data_dir), _catch_up(spark, "go-live")
+    outputs, archive = replace(Outputs.in_folder(spark, folder), scores=table), transactions(spark, data_dir)
+    for cutover in [_middle_seq(raw)] * times:
+        rebuild_score_table(archive, raw, table, outputs.quarantine, folder, cutover=cutover)
+        scorer, unscored = take_over(table, raw.address, run)
+        start_scoring_job(in_order(raw).where(unscored), outputs, scorer).awaitTermination()
+    return table.read().select("origin", "seq", "transaction_id", "account_id", *SCORE_COLUMNS)
+
+
 def _score_transactions(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from riskloom.plans.inputs_sql import (
     ACCEPTED,
     ARRIVAL_DAY,
     IS_SCORABLE,
+    PAYMENT_FIELDS,
     RULES,
     SCORABLE,
     SCORE_FIELDS,
@@ -80,6 +81,14 @@ SELECT stage, count(fate) AS n
 FROM (SELECT unnest(['scored', 'quarantined', 'dead_letter']) AS stage) LEFT JOIN fates ON fate = stage
 GROUP BY stage"""
 
+SCORES_IN_SENDING_ORDER = f"""
+WITH RECURSIVE sent AS (
+    SELECT * FROM (SELECT * EXCLUDE (location), location.* FROM outbox_queue)
+    WHERE {IS_SCORABLE} AND coalesce(failed_attempts, 0) <= 3
+      AND strlen(to_json(struct_pack({PAYMENT_FIELDS}))::VARCHAR) <= 1000000),
+{history_by_arrival("sent")}, {RULES}
+SELECT seq, account_id, {SCORE_FIELDS} FROM scored"""
+
 FAULTLESS_FEEDS = f"""{WITH_SCORED_MESSAGES}
 SELECT feed, n AS expected, n AS delivered, 0::BIGINT AS missing, 0::BIGINT AS repeated,
        0::BIGINT AS unexpected

@@ -99,7 +99,7 @@ class CatalogTable:
             table._create_database(None)
             table._declare(schema, unquote(folder.uri()), identity, buckets)
         if has_loads or was_known:
-            table._run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+            table.find_loads()
         return table
 
     def create(
@@ -169,6 +169,10 @@ class CatalogTable:
         partitions = self._run("SHOW PARTITIONS IDENTIFIER(:name)").collect()
         return [unquote(partition.removeprefix(f"{LOAD_ID}=")) for (partition,) in partitions]
 
+    def find_loads(self) -> None:
+        """Tell the catalog of the loads that another application has added to the folder, or deleted."""
+        self._run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+
     def read(self, **options: str | int) -> DataFrame:
         """The current rows. Options such as ``versionAsOf`` go to a provider that has them."""
         self.spark.catalog.refreshTable(self.name)

@@ -47,7 +47,10 @@ class _Load(NamedTuple):
 
 
 class KeyedTable:
-    """The table in the folder ``path``, for one writer at a time. No file of it is ever changed."""
+    """The table in the folder ``path``, for one writer at a time. No file of it is ever changed.
+
+    Without a shared metastore, another application's changes show when the table is opened again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         layout = json.loads(_layout_file(spark, path).read_text())
@@ -120,6 +123,7 @@ class KeyedTable:
         if len(loads) > 1 or loads and tidy:
             rows = self._rows(loads)
             self._write(tidy(rows) if tidy else rows, loads[-1]._replace(folded=loads[-1].folded + 1))
+            self._table.find_loads()
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
         """The folders that the last ``keep_versions`` do not need, for a retention job to delete."""
@@ -127,9 +131,17 @@ class KeyedTable:
             raise ValueError("the current version must be kept")
         loads = self._loads()
         oldest = _current(loads, self.version() - keep_versions + 1)
-        return [f"{self._folder}/{LOAD_ID}={load}" for load in loads if oldest and load < oldest[0]]
+        return [self._folder_of(load) for load in loads if oldest and load < oldest[0]]
+
+    def _folder_of(self, load: _Load) -> str:
+        return f"{self._folder}/{LOAD_ID}={load}"
 
     def _loads(self) -> list[_Load]:
+        loads = sorted(map(_Load.named, self._table.loads()))
+        if all(SharedPath(self._spark, self._folder_of(load)).exists() for load in _current(loads)):
+            return loads
+        # Another application has folded these, and a retention job has deleted them.
+        self._table.find_loads()
         return sorted(map(_Load.named, self._table.loads()))
 
     def _rows(self, loads: list[_Load], matching: DataFrame | None = None) -> DataFrame:
@@ -137,6 +149,8 @@ class KeyedTable:
         spark = matching.sparkSession if matching else self._spark
         if not loads:
             return no_rows(spark, self.schema)
+        if loads[-1].version - (loads[0].version if loads[0].folded else 1) >= len(loads):
+            raise FileNotFoundError(f"{self._folder} no longer holds all of version {loads[-1].version}")
         rows = spark.table(self._table.name).where(F.col(LOAD_ID).isin(*map(str, loads)))
         if matching:
             keys = matching.select(*self.key).to(pick(self.schema, self.key)).distinct()

@@ -83,6 +83,15 @@ def test_another_application_finds_the_table_in_its_folder(spark, tmp_path, tabl
         KeyedTable.create_if_missing(spark, f"{tmp_path}/copy", SCHEMA, ["value"])
 
 
+def test_a_missing_load_is_an_error_and_not_fewer_rows(spark, tmp_path, table):
+    for start in range(2):
+        table.upsert(rows(spark, start, start + 1))
+    [first] = tmp_path.glob("table/rows/load_id=*001_0_*")
+    shutil.rmtree(first)
+    with pytest.raises(FileNotFoundError, match="version 2"):
+        table.read()
+
+
 def test_a_batch_of_many_accounts_shuffles_no_state_and_splits_the_busy_one(spark, tmp_path, configure):
     earlier = [payment(account_id=f"a{number}") for number in range(20_000)]
     state = export_account_state(frame(spark, delivered(earlier)), f"{tmp_path}/saved").read()

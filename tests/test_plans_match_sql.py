@@ -87,10 +87,12 @@ STATEMENTS = {
     "score_stream_restart": streams_sql.UNBROKEN_RUN_SCORES,
     "score_stream_warm_start": streams_sql.WARM_START_SCORES,
     "backfill_then_go_live": streams_sql.SCORES_ACROSS_CUTOVER,
+    "backfill_again_after_going_live": streams_sql.SCORES_ACROSS_CUTOVER,
     "commit_scorer_offsets": streams_sql.DAILY_SCORER_POSITIONS,
     "scoring_job_counters": streams_sql.JOB_COUNTERS,
     "live_score_sql_stream": streams_sql.LIVE_REPORTS,
     "trace_outbox": streams_sql.OUTBOX_FATES,
+    "score_outbox_queue": streams_sql.SCORES_IN_SENDING_ORDER,
     "reconcile_feeds": streams_sql.FAULTLESS_FEEDS,
     "score_stream_idle_expiry": streams_sql.IDLE_EXPIRY_SCORES,
     "dedupe_alerts_stream": streams_sql.FIRST_ALERTS,
