@@ -81,7 +81,8 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without surrounding spaces, tabs and carriage returns.
     Blank lines always stay, and so does a line whose share equals ``max_ratio``. Every row comes
     back, be it repeated, without id or without text. Null and empty texts have no lines and stay
-    as they are. Rows without a host form one site. An empty table stays empty.
+    as they are. Rows without a host form one site. An empty table stays empty. Texts of any length are
+    read whole. Other columns stay, unless they have the name of a result.
 
     Each page meets the sorted hashes of its host's boilerplate. However large a host is, those are fewer
     than the lines of ``1 / max_ratio`` of its average pages. If all hosts together have at most

@@ -63,6 +63,7 @@ def near_duplicate_groups(
     Every row comes back, and an empty table stays empty. Null and blank texts link with nothing.
     Rows are linked by text alone, so repeated rows share a component and a repeated id joins none.
     A component whose ids are all null has a null id. A task needs memory for its longest text's set.
+    Other columns stay, unless they have the name of a result.
     """
     key = document_key(doc_id, text_of(text))
     firsts = _group_firsts(docs.select(text_of(text).alias("text"), *key), threshold, width, block_shingles)

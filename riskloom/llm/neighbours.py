@@ -6,7 +6,8 @@ shards are merged. Nothing is broadcast or collected.
 
 A vector that is null, empty or zero, holds a null or non-finite value, or has no id takes no part.
 An id that is repeated stands for the smallest of its usable vectors. Vectors of different lengths
-are compared as if the shorter ended in zeros. Other columns are ignored, and no rows give no rows.
+are compared as if the shorter ended in zeros, so a task needs memory for its rows at the length of the
+longest. Other columns are ignored, and no rows give no rows.
 """
 
 from __future__ import annotations

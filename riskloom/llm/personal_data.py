@@ -62,6 +62,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     taken from the left and never overlap, and one that fails its check is not tried again in part.
     Spans of different kinds may overlap. Null and empty texts have none. Each whole text is read alone,
     in linear time, so repeated rows get equal results and an empty table stays empty.
+    Other columns stay, unless they have the name of a result.
     """
 
     def find(texts: pa.Array) -> list:

@@ -99,6 +99,7 @@ class QualityModel(NamedTuple):
         lowest grade for certain. If the model knows no grade, both numbers are null and nothing is kept.
         Only the whole text of a row decides its result, so repeated rows get equal ones. Nothing is
         shuffled, the broadcast has ``2 ** FEATURE_BITS`` weights, and an empty table stays empty.
+        Other columns stay, unless they have the name of a result.
         """
         shared = docs.sparkSession.sparkContext.broadcast(tuple(self))
 

@@ -76,7 +76,8 @@ WITH pages AS MATERIALIZED (
     SELECT *, strlen(line) AS size, count(DISTINCT page) OVER (PARTITION BY site, line) AS pages,
            pages >= 3 AND pages / host_pages > 0.01e0 AS is_common,
            regexp_split_to_array(line, '[ \t]+') AS words,
-           [array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))] AS pairs
+           [concat_ws(' ', w[1], w[2]) FOR w IN list_zip(words, words[2:])][:greatest(len(words) - 1, 1)]
+               AS pairs
     FROM (SELECT site, page, host_pages, unnest(content) AS line FROM counted)
 ), holders AS MATERIALIZED (
     SELECT page, sum(size) AS length, length - 2 * sum(size * (NOT is_common)::INT) AS excess,

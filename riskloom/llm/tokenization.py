@@ -60,6 +60,7 @@ class Tokenizer(NamedTuple):
 
         A special token that is spelled out in a text gets its own id. Each row is encoded alone and
         nothing is shuffled, so repeated rows get equal ids and an empty table stays empty.
+        Other columns stay, unless they have the name of a result.
         """
         encode = partial(_encode, self.file, self.specials)
         return docs.withColumn(ids, by_chunk(encode, text_of(text), "array<int>", _CHUNK_BYTES))
