@@ -51,7 +51,8 @@ class Streams:
 
     def processAllAvailable(self) -> None:
         for query in self:
-            query.processAllAvailable()
+            if query.isActive or query.exception():
+                query.processAllAvailable()
 
     def awaitTermination(self) -> None:
         """Wait until the main stream has ended and its followers have caught up. If one fails, all stop."""

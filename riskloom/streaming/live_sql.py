@@ -34,8 +34,8 @@ class Statement(NamedTuple):
     """A query on the view, and the folder in which its result is kept.
 
     New rows are appended, and an aggregate is written whole after each batch. For a large one, name
-    its grouping columns as ``key``: then only changed groups are written. Its keys must not be null,
-    and a group that has passed its ``HAVING`` must go on passing it.
+    its grouping columns as ``key``: then only changed groups are written. Spark never takes such a
+    group back, so one that has passed the statement's ``HAVING`` must go on passing it.
     """
 
     sql: str
