@@ -19,6 +19,9 @@ from riskloom.llm.tables import is_held_out, read_table, read_texts, tokenizer_p
 from riskloom.llm.tokenization import Tokenizer
 from riskloom.workspace import discard
 
+# Spark's own bound is 64 MB. Executor and Python worker each hold several copies of a batch, off the heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters or without a clear language, judged by their text alone.
@@ -27,6 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     null and empty texts go, and so does a text on which two languages tie. Repeated rows share their fate,
     and a very long text is judged by all its letters.
     """
+    _limit_arrow_batches(spark)
     return LanguageModel.train(docs.where(~is_held_out())).keep_identified(docs)
 
 
@@ -53,6 +57,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Null and blank texts are nobody's copy. A hash of the text breaks a tie in ids, and of repeated rows one
     stays. Long texts are compared whole.
     """
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -62,6 +67,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts stay, and such items match nothing. Repeated rows share their fate. One quotation
     anywhere in a text of any length is enough, so there are no ties.
     """
+    _limit_arrow_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -71,12 +77,19 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     These replace columns of the same names. Null is encoded as an empty text, a long text is never cut,
     and repeated rows get equal ids. Of equal merges, the leftmost comes first.
     """
+    _limit_arrow_batches(spark)
     decoded = Tokenizer.compile(docs, tokenizer_path()).round_trip(docs, decoded="round_trips")
     return decoded.withColumns(
         {"round_trips": F.col("round_trips") == text_of("text"), "n_tokens": F.size("token_ids").cast("long")}
     )
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand workers little more text than they work on at once, unless the session has a bound of its own."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("language_id", keep_identified_languages),
     ("line_dedup", strip_boilerplate),
