@@ -42,8 +42,9 @@ from riskloom.workspace import discard
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# A tile holds two blocks of sets with about this many shingles each.
-BLOCK_SHINGLES = 500_000
+# A tile holds two blocks of sets with about this many shingles each. So that all tasks get a tile of a
+# large group, blocks may shrink down to the second size.
+BLOCK_SHINGLES, _MIN_BLOCK_SHINGLES = 500_000, 16_000
 
 
 def near_duplicate_groups(
@@ -220,10 +221,16 @@ def _tile_links(
         .join(sets.select("node", "size"), "node")
     )
 
+    def shingles(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("size")).otherwise(0))
+
     def blocks(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("size")).otherwise(0)) / block_shingles)
+        return F.least(F.ceil(shingles(condition) / block_size), F.count_if(condition))
 
     is_guest, draw = F.col("star") != F.col("home"), F.xxhash64("node")
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = F.sqrt(shingles(is_guest) / tasks * F.sum("size"))
+    block_size = F.least(F.greatest(even_share, F.lit(_MIN_BLOCK_SHINGLES)), F.lit(block_shingles))
     layouts = visitors.groupBy("home").agg(blocks(is_guest).alias("guests"), blocks(~is_guest).alias("hosts"))
     guests, hosts = F.col("guests"), F.col("hosts")
     block = F.when(is_guest, F.pmod(draw, guests)).otherwise(guests + F.pmod(draw, hosts))
