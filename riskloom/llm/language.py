@@ -104,22 +104,19 @@ class LanguageModel(NamedTuple):
 
     def decode(self, bits: np.ndarray) -> np.ndarray:
         """For each row of the classifiers' log odds, a score for each language; they add up to 1."""
-        weights = {sign: self.loss_weights * (self.codewords == sign) for sign in (1, -1)}
-        losses = sum(np.logaddexp(0, -sign * bits) @ weights[sign].T for sign in weights)
-        # Two codewords differ in half their bits, so twice the gap in loss is the log odds between them.
-        odds = np.exp(2 * (losses.min(axis=1, keepdims=True, initial=np.inf) - losses))
-        return odds / odds.sum(axis=1, keepdims=True)
+        return _decode(bits, self.codewords, self.loss_weights)
 
     def _verdict(self, spark: SparkSession, min_margin: float, text: str) -> Column:
         shared = spark.sparkContext.broadcast(tuple(self))
 
         def judge(texts: pa.Array) -> pa.Array:
-            model = LanguageModel(*shared.value)
-            means, has_letter = _mean_weights(texts, model.gram_weights)
+            # Not through the class, which would take its training code along to the workers.
+            languages, code, gram_weights, loss_weights = shared.value
+            means, has_letter = _mean_weights(texts, gram_weights)
             # Two leading zeros win where no language scores, and give any language a runner-up.
-            scores = np.pad(model.decode(means) * has_letter[:, None], ((0, 0), (2, 0)))
+            scores = np.pad(_decode(means, code, loss_weights) * has_letter[:, None], ((0, 0), (2, 0)))
             runner_up, best = np.sort(scores, axis=1)[:, -2:].T
-            names = pa.array([UNDETERMINED, UNDETERMINED, *model.languages])
+            names = pa.array([UNDETERMINED, UNDETERMINED, *languages])
             return records(
                 lang_pred=names.take(scores.argmax(axis=1)),
                 score=best,
@@ -145,6 +142,14 @@ def codewords(count: int) -> np.ndarray:
     return 1.0 - 2 * (parities[places] ^ masks)
 
 
+def _decode(bits: np.ndarray, code: np.ndarray, loss_weights: np.ndarray) -> np.ndarray:
+    weights = {sign: loss_weights * (code == sign) for sign in (1, -1)}
+    losses = sum(np.logaddexp(0, -sign * bits) @ weights[sign].T for sign in weights)
+    # Two codewords differ in half their bits, so twice the gap in loss is the log odds between them.
+    odds = np.exp(2 * (losses.min(axis=1, keepdims=True, initial=np.inf) - losses))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 def _grams(texts: pa.Array) -> Iterator[np.ndarray]:
     """The buckets of each text's n-grams. Letters are lower-cased, and all between them is one gap."""
     letters, bounds = Ragged.of_characters(texts).map_characters(_folded_letter, np.uint32)
