@@ -1,35 +1,79 @@
 """Nearest neighbours by inner product, with a vantage-point tree for each shard.
 
-Vectors are dealt to shards by a hash of their id, so a vector with countless copies crowds none.
-Queries are dealt to blocks likewise. A task searches one tree for one block, and the best of all
-shards are merged. Nothing is broadcast or collected.
+The top levels of one tree, fitted on a sample, divide all vectors into *regions*. A region that is too
+large for one shard is dealt to several by a hash of the id, so a vector with countless copies crowds none.
+
+A query first visits its own region. Its k-th best there is a *floor*, with which it visits only those
+other regions that the triangle inequality leaves in reach, and brings back only what rivals the floor.
+In each of the two passes a shard is moved and loaded once, however many queries stream past it.
 
 A vector that is null, empty or zero, holds a null or non-finite value, or has no id takes no part.
 An id that is repeated stands for the smallest of its usable vectors. Vectors of different lengths
-are compared as if the shorter ended in zeros, so a task needs memory for its rows at the length of the
-longest. Other columns are ignored, and no rows give no rows.
+are compared as if the shorter ended in zeros; unusually long ones get smaller shards of their own.
+Other columns are ignored, and no rows give no rows.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import stored
-from riskloom.llm.ragged import Ragged
-from riskloom.llm.vantage_tree import VantageTree
-from riskloom.workspace import discard
+from riskloom.llm.frames import by_chunk, stored
+from riskloom.llm.ragged import Ragged, bounds_of, lists, ranges
+from riskloom.llm.vantage_tree import Router, VantageTree, floors
+from riskloom.workspace import discard, scratch_steps
 
 SHARD_ROWS, LEAF_ROWS, BLOCK_ROWS = 16_384, 128, 4096
 
-# The pruning factors to try, boldest first, and on how many queries.
+# The router is fitted on at most so many vectors, and has at most 2 ** MAX_DEPTH regions.
+SAMPLE_ROWS, MAX_DEPTH = 16_384, 10
+
+# The pruning factors to try, and on how many queries.
 FACTORS, TUNING_QUERIES = (4.0, 2.0, 1.4, 1.15), 500
 
-_INDEX = "shard long, slot long, id long, vector array<double>, copy long, vantage long, radius double"
+_ENTRY = "shard long, slot long, id long, vector array<double>, copy long, vantage long, radius double"
+_ROUTER = "width int, scale double, vantages array<double>, radii array<double>"
+_FOUND = "query_id long, factor double, vec_id long, score double, floor double"
+
+# One query may be searched with several factors at once.
+_SEARCH = ["query_id", "factor"]
+
+
+class Index(NamedTuple):
+    """The ``entries`` of all trees, the ``router``, and the usual number of components, ``width``.
+
+    ``cells`` gives the ``first`` shard and the number of ``shards`` for each ``region`` and ``band`` of
+    lengths. It is broadcast: with at most 32 bands, it has at most ``32 * 2 ** MAX_DEPTH`` rows.
+    """
+
+    entries: DataFrame
+    cells: DataFrame
+    router: Router
+    width: int
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The router comes last, so half an index cannot be loaded."""
+        self.entries.write.parquet(f"{path}/entries")
+        self.cells.write.parquet(f"{path}/cells")
+        scale, vantages, radii = self.router
+        router = [(self.width, scale, vantages.ravel().tolist(), radii.tolist())]
+        self.entries.sparkSession.createDataFrame(router, _ROUTER).write.parquet(f"{path}/router")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Index:
+        entries, cells, top = (spark.read.parquet(f"{path}/{n}") for n in ("entries", "cells", "router"))
+        width, scale, vantages, radii = top.first()
+        router = Router(scale, np.reshape(vantages, (-1, width + 2)), np.array(radii))
+        return cls(entries, cells, router, width)
 
 
 def build_index(
@@ -38,26 +82,24 @@ def build_index(
     embedding: str = "embedding",
     shard_rows: int = SHARD_ROWS,
     leaf_rows: int = LEAF_ROWS,
-) -> DataFrame:
-    """The trees over all usable vectors, as a table that can be saved and searched many times."""
-
-    def plant(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        (matrix,) = _matrices(shard["vector"])
-        tree, order = VantageTree.build(matrix, leaf_rows)
-        kinds = np.unique(matrix.view(f"V{matrix[0].nbytes}").ravel(), return_inverse=True)[1]
-        copies, rows = _ranks(kinds, shard["id"].to_numpy()), shard.take(order)
-        place = {"shard": rows["shard"], "slot": np.arange(len(rows))}
-        entry = {"id": rows["id"], "vector": rows["vector"], "copy": copies[order]}
-        return pa.table({**place, **entry, "vantage": tree.vantages, "radius": tree.radii})
-
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    dealt = _usable(vectors, vec_id, embedding).withColumn("shard", _one_of(shards))
-    return stored(dealt.groupBy("shard").applyInArrow(plant, _INDEX))
+    sample_rows: int = SAMPLE_ROWS,
+) -> Index:
+    """The trees over all usable vectors. At most ``sample_rows`` of them set the borders of the regions."""
+    with scratch_steps(stored) as store:
+        usable = store(_usable(vectors, vec_id, embedding))
+        router, width = _fit_router(usable, shard_rows, sample_rows)
+        band = F.greatest(F.ceil(F.log2(F.size("vector") / width)), F.lit(0))
+        placed = usable.withColumns({"region": _routed(router.regions, width), "band": band})
+        cells = _cells(placed, shard_rows)
+        shard = F.col("first") + F.pmod(F.xxhash64("id"), "shards")
+        dealt = placed.join(F.broadcast(cells), ["region", "band"]).withColumn("shard", shard)
+        shards = dealt.select("shard", "id", "vector").groupBy("shard")
+        entries = shards.applyInArrow(lambda rows: _plant(rows, leaf_rows), _ENTRY)
+        return Index(stored(entries), cells, router, width)
 
 
 def nearest_neighbours(
-    index: DataFrame,
+    index: Index,
     queries: DataFrame,
     k: int = 20,
     factor: float = 1.0,
@@ -72,41 +114,12 @@ def nearest_neighbours(
     1 is an exact search; larger ones prune more, and :func:`tuned_factor` finds a safe one. With
     ``exclude_own``, a query never finds the vector that has its id.
     """
-    if k < 1 or factor < 1:
-        raise ValueError("k and factor must be at least 1")
-    wanted = k + exclude_own
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return pa.table({})
-        shard = shard.sort_by("slot")
-        vectors, targets = _matrices(shard["vector"], block["vector"])
-        tree = VantageTree(vectors, shard["vantage"].to_numpy(), shard["radius"].to_numpy())
-        # Equal vectors tie for every query, so only those with the smallest ids can be among the best.
-        askers, rows = tree.search(targets, wanted, factor, shard["copy"].to_numpy() < wanted)
-        query_ids, ids = block["id"].to_numpy()[askers], shard["id"].to_numpy()[rows]
-        # Adding in the order of the components makes a score the same in any shard and any block.
-        scores = sum(ours[askers] * theirs[rows] for ours, theirs in zip(targets.T, vectors.T))
-        found = pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
-        return found.filter(_ranks(askers, -scores, ids) < wanted)
-
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    asked = _usable(queries, vec_id, embedding).withColumn("block", _one_of(blocks))
-    found = (
-        index.withColumn("block", _each_of(blocks))
-        .groupBy("shard", "block")
-        .cogroup(asked.withColumn("shard", _each_of(shards)).groupBy("shard", "block"))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    if exclude_own:
-        found = found.where(F.col("query_id") != F.col("vec_id"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    found = _search(index, _usable(queries, vec_id, embedding), k, [factor], exclude_own, block_rows)
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def tuned_factor(
-    index: DataFrame,
+    index: Index,
     queries: DataFrame,
     k: int = 20,
     min_recall: float = 0.97,
@@ -117,15 +130,15 @@ def tuned_factor(
     """The largest of ``FACTORS`` that reaches ``min_recall``, or else 1.
 
     What a factor costs depends on the vectors. So it is measured against the exact search of the whole
-    index, for at most ``sample_queries`` of the queries, chosen by a hash of their ids.
+    index, for at most ``sample_queries`` of the queries, chosen by a hash of their ids. All factors
+    are tried in one search.
     """
-    drawn = _usable(queries, vec_id, embedding).orderBy(F.xxhash64("id")).limit(sample_queries)
-    sample = stored(drawn.toDF("vec_id", "embedding"))
-    exact = stored(nearest_neighbours(index, sample, k))
-    trials = ((factor, recall(nearest_neighbours(index, sample, k, factor), exact)) for factor in FACTORS)
-    best = next((factor for factor, reached in trials if reached >= min_recall), 1.0)
-    discard(sample, exact)
-    return best
+    sample = _usable(queries, vec_id, embedding).orderBy(F.xxhash64("id")).limit(sample_queries)
+    found = _search(index, sample, k, [1.0, *FACTORS], exclude_own=True, block_rows=BLOCK_ROWS)
+    true_pairs = found.join(found.where(F.col("factor") == 1), ["query_id", "vec_id"], "semi")
+    hits = dict(true_pairs.groupBy("factor").count().collect())
+    discard(found)
+    return max((factor for factor, count in hits.items() if count >= min_recall * hits[1]), default=1.0)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -147,22 +160,144 @@ def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count))
+def _fit_router(usable: DataFrame, shard_rows: int, sample_rows: int) -> tuple[Router, int]:
+    """A router with about a shard to a region, and the median number of components."""
+    length = F.least(F.aggregate("vector", F.lit(0.0), F.hypot), F.lit(sys.float_info.max))
+    count, scale, width = usable.agg(
+        F.count("*"), F.max(length), F.percentile_approx(F.size("vector"), 0.5)
+    ).first()
+    if not count:
+        return Router.fit(np.zeros((0, 2)), 1.0, 0), 1
+    draw = F.pmod(F.xxhash64("id"), F.lit(count))
+    drawn = usable.where(draw < 2 * sample_rows).orderBy(draw, "id").limit(sample_rows)
+    sample = _matrix(drawn.select(F.slice("vector", 1, width)).toArrow()[0], width)
+    depth = min(math.ceil(math.log2(count / shard_rows)), len(sample).bit_length() - 1, MAX_DEPTH)
+    return Router.fit(sample, scale, max(depth, 0)), width
+
+
+def _routed(route: Callable[[np.ndarray], np.ndarray], width: int) -> Column:
+    return by_chunk(lambda vectors: pa.array(route(_matrix(vectors, width))), F.col("vector"), "long")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _cells(placed: DataFrame, shard_rows: int) -> DataFrame:
+    """Vectors may be twice as long in each further band, so its shards get half as many."""
+    needed = F.ceil(F.col("count") * F.pow(F.lit(2), "band") / shard_rows)
+    sizes = placed.groupBy("region", "band").count()
+    cells = sizes.select("region", "band", F.least(needed, "count").alias("shards")).toArrow()
+    firsts = pa.array(bounds_of(cells["shards"].to_numpy())[:-1], pa.int64())
+    return placed.sparkSession.createDataFrame(cells.append_column("first", firsts))
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of vectors as matrices of one width."""
-    tables = [Ragged.of_lists(column) for column in columns]
-    width = max(table.sizes.max() for table in tables)
-    matrices = [np.zeros((len(column), width)) for column in columns]
-    for matrix, table in zip(matrices, tables):
-        matrix[np.arange(width) < table.sizes[:, None]] = table.data
-    return matrices
+def _plant(shard: pa.Table, leaf_rows: int) -> pa.Table:
+    shard = shard.sort_by("id")
+    matrix = _matrix(shard["vector"])
+    tree, order = VantageTree.build(matrix, leaf_rows)
+    kinds = np.unique(matrix.view(f"V{matrix[0].nbytes}").ravel(), return_inverse=True)[1]
+    copies, rows = _ranks(kinds, shard["id"].to_numpy()), shard.take(order)
+    place = {"shard": rows["shard"], "slot": np.arange(len(rows))}
+    entry = {"id": rows["id"], "vector": rows["vector"], "copy": copies[order]}
+    return pa.table({**place, **entry, "vantage": tree.vantages, "radius": tree.radii})
+
+
+def _search(
+    index: Index, queries: DataFrame, k: int, factors: Sequence[float], exclude_own: bool, block_rows: int
+) -> DataFrame:
+    """The stored best ``k`` for each query and factor."""
+    if k < 1 or min(factors) < 1:
+        raise ValueError("k and factor must be at least 1")
+    wanted, no_floor = k + exclude_own, F.lit(-math.inf)
+    visit = partial(_visit, index, wanted, block_rows)
+    home = _routed(index.router.homes, index.width).alias("region")
+    each_factor = F.explode(F.lit([float(factor) for factor in factors]))
+    with scratch_steps(stored) as store:
+        asked = store(queries.select(F.col("id").alias("query_id"), "vector", home))
+        asked = asked.withColumn("factor", each_factor)
+        found = visit(asked.withColumn("floor", no_floor))
+        if index.router.depth:
+            found = store(_best(found, wanted))
+            last = found.where(F.col("rank") == wanted).select(*_SEARCH, "floor")
+            asked = asked.join(last, _SEARCH, "left").withColumn("floor", F.coalesce("floor", no_floor))
+            found = found.drop("rank").unionByName(visit(_further_visits(index, asked)))
+        if exclude_own:
+            found = found.where(F.col("query_id") != F.col("vec_id"))
+        return stored(_best(found.drop("floor"), k))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _further_visits(index: Index, asked: DataFrame) -> DataFrame:
+    """Each query once for every ``region`` in reach other than its own."""
+    router, width = index.router, index.width
+
+    def others(queries: pa.StructArray) -> pa.Array:
+        factor, floor, home = (queries.field(name).to_numpy() for name in ("factor", "floor", "region"))
+        is_due = router.in_reach(_matrix(queries.field("vector"), width), factor, floor)
+        is_due[np.arange(len(queries)), home] = False
+        return lists(np.nonzero(is_due)[1], bounds_of(is_due.sum(axis=1)))
+
+    regions = by_chunk(others, F.struct("vector", "factor", "floor", "region"), "array<long>")
+    return asked.withColumn("regions", regions).withColumn("region", F.explode("regions")).drop("regions")
+
+
+def _visit(index: Index, wanted: int, block_rows: int, visits: DataFrame) -> DataFrame:
+    """The best ``wanted`` of each shard of each query's ``region``."""
+    shard = F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1)).alias("shard")
+    guests = visits.join(F.broadcast(index.cells), "region").select(*_SEARCH, "vector", "floor", shard)
+    turn = 2 * F.col("shard") + F.col("query_id").isNotNull().cast("long")
+    rows = index.entries.unionByName(guests, allowMissingColumns=True).repartition("shard")
+    in_turn = rows.withColumn("turn", turn).sortWithinPartitions("turn", "slot")
+    return in_turn.mapInArrow(partial(_search_shards, wanted, block_rows), _FOUND)
+
+
+def _search_shards(
+    wanted: int, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A shard's entries have an even ``turn`` and its queries the next. Only the entries are held."""
+    loaded = None
+    for turn, blocks in groupby(_blocks(batches, block_rows), lambda block: block["turn"][0].as_py()):
+        if turn % 2 == 0:
+            loaded, shard = turn, pa.Table.from_batches(list(blocks))
+            splits = shard["vantage"].to_numpy(), shard["radius"].to_numpy()
+            tree = VantageTree(_matrix(shard["vector"]), *splits)
+        elif loaded == turn - 1:
+            yield from (_search_block(shard, tree, block, wanted) for block in blocks)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    """Runs of at most ``block_rows`` rows with one ``turn``."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["turn"].to_numpy(), prepend=-1, append=-1))
+        for start, end in pairwise(np.union1d(changes, np.arange(0, len(batch), block_rows))):
+            yield batch[start:end]
+
+
+def _search_block(shard: pa.Table, tree: VantageTree, block: pa.RecordBatch, wanted: int) -> pa.RecordBatch:
+    query_ids, factor, floor = (block[name].to_numpy() for name in (*_SEARCH, "floor"))
+    targets = _matrix(block["vector"], tree.vectors.shape[1] - 1)
+    # Equal vectors tie for every query, so only those with the smallest ids can be among the best.
+    askers, rows = tree.search(targets, wanted, factor, shard["copy"].to_numpy() < wanted, floor)
+    # Adding in the order of the components makes a score the same in any shard and any block.
+    scores = sum(ours[askers] * theirs[rows] for ours, theirs in zip(targets.T, tree.vectors.T))
+    ids, rivalled_at = shard["id"].to_numpy()[rows], floors(targets, tree.vectors, askers, rows)
+    search = {"query_id": query_ids[askers], "factor": factor[askers]}
+    found = pa.record_batch({**search, "vec_id": ids, "score": scores, "floor": rivalled_at})
+    return found.filter(_ranks(askers, -scores, ids) < wanted)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """The first ``width`` components of each vector, by default all, and then the length of the rest.
+
+    That keeps every length and stretches no distance, so what is out of reach here is so in full.
+    """
+    table = Ragged.of_lists(vectors)
+    width = width or table.sizes.max()
+    matrix, is_kept = np.zeros((len(vectors), width + 1)), ranges(0, table.sizes) < width
+    matrix[:, :width][np.arange(width) < table.sizes[:, None]] = table.data[is_kept]
+    np.hypot.at(matrix[:, width], table.row_at(np.flatnonzero(~is_kept)), table.data[~is_kept])
+    return matrix
 
 
 def _ranks(groups: np.ndarray, *keys: np.ndarray) -> np.ndarray:

@@ -1,11 +1,11 @@
-"""The vantage-point tree of one shard, built and searched inside a task.
+"""Vantage-point trees: that of one shard, and the top levels that lead to the shards.
 
 After Yianilos, "Data structures and algorithms for nearest neighbor search in general metric
 spaces", 1993. Inner products are no metric, so vectors are scaled into the unit ball and get one more
 coordinate that lifts them onto the sphere. There, a larger inner product is a shorter distance.
 
-The tree is an order of the rows. A node is a range of them; its first half lies within its radius of
-its vantage point, and its second half beyond. Both values are noted at the second half's first row.
+A shard's tree is an order of its rows. A node is a range of them; its first half lies within its radius
+of its vantage point, and its second half beyond. Both values are noted at the second half's first row.
 """
 
 from __future__ import annotations
@@ -30,32 +30,34 @@ class VantageTree(NamedTuple):
     @classmethod
     def build(cls, vectors: np.ndarray, leaf_rows: int) -> tuple[VantageTree, np.ndarray]:
         """The tree, and which of ``vectors`` each of its rows is."""
-        points, order = _lifted(vectors), np.arange(len(vectors))
+        points, order = _lifted(vectors, lengths(vectors).max()), np.arange(len(vectors))
         vantages, radii = np.full(len(order), LEAF), np.zeros(len(order))
         nodes = [(0, len(order))]
         for low, high in nodes:
             if high - low > leaf_rows:
                 rows, middle = order[low:high], (low + high) // 2
-                # Distances from a point on the rim are spread widely, which is what lets a search prune.
-                vantage = rows[np.argmin(points[rows] @ points[rows].mean(axis=0))]
-                distances = _distance(points[rows] @ points[vantage])
-                by_distance = np.argsort(distances, kind="stable")
-                vantages[middle], radii[middle] = vantage, distances[by_distance[middle - low]]
-                order[low:high] = rows[by_distance]
+                vantages[middle], radii[middle], order[low:high] = _split(points, rows)
                 nodes += [(low, middle), (middle, high)]
         places = np.where(vantages == LEAF, LEAF, np.argsort(order)[vantages])
         return cls(vectors[order], places, radii), order
 
     def search(
-        self, queries: np.ndarray, k: int, factor: float, eligible: np.ndarray
+        self,
+        queries: np.ndarray,
+        k: int,
+        factor: float | np.ndarray,
+        eligible: np.ndarray,
+        floor: float | np.ndarray = -np.inf,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a row: each query's best ``k`` ``eligible`` rows, and any that tie.
 
         By the triangle inequality, the far side of a split is at least as far away as its border. It
         is skipped if ``factor`` times that distance exceeds the distance of the k-th best so far.
+        Rows below a ``floor`` from :func:`floors` are left out. Each query may have its own two values.
         """
-        points, targets = _lifted(self.vectors), _directions(queries)
-        best = np.full((len(targets), k), -np.inf)
+        scale, factors = lengths(self.vectors).max(), np.broadcast_to(factor, len(queries))
+        points, targets = _lifted(self.vectors, scale), _directions(queries)
+        best = np.zeros((len(targets), k)) + _product_at(floor, scale)[..., None]
         first_leaves = np.full(len(targets), LEAF)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
 
@@ -77,7 +79,7 @@ class VantageTree(NamedTuple):
                 return
             beyond = _distance(targets[active] @ points[self.vantages[middle]]) - self.radii[middle]
             for start, end, is_near in ((low, middle, beyond < 0), (middle, high, beyond >= 0)):
-                in_reach = factor * (np.abs(beyond) - _DISTANCE_SLACK) <= _distance(best[active, 0])
+                in_reach = _reaches_border(beyond, factors[active], best[active, 0])
                 visitors = active[is_near if near_side_only else is_near | in_reach]
                 if len(visitors):
                     descend(start, end, visitors, near_side_only)
@@ -90,10 +92,91 @@ class VantageTree(NamedTuple):
         return askers[is_best], rows[is_best]
 
 
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = (scaled * scaled).sum(axis=1)
-    return np.column_stack((scaled, np.sqrt(squares.max() - squares))) / np.sqrt(squares.max())
+class Router(NamedTuple):
+    """The top levels of a tree over all vectors, none longer than ``scale``. Its leaves are *regions*.
+
+    Splits are listed level by level, so the two below split ``i`` are ``2i + 1`` and ``2i + 2``.
+    """
+
+    scale: float
+    vantages: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, scale: float, depth: int) -> Router:
+        """Splits that divide ``sample`` evenly. A poor sample costs balance, but no neighbour."""
+        points, nodes = _lifted(sample, scale), [np.arange(len(sample))]
+        vantages, radii = np.zeros(2**depth - 1, np.int64), np.zeros(2**depth - 1)
+        for node in range(len(radii)):
+            vantages[node], radii[node], rows = _split(points, nodes[node])
+            nodes += np.split(rows, [len(rows) // 2])
+        return cls(scale, points[vantages], radii)
+
+    @property
+    def depth(self) -> int:
+        return len(self.radii).bit_length()
+
+    def regions(self, vectors: np.ndarray) -> np.ndarray:
+        """Where each vector is kept."""
+        return self._descend(_lifted(vectors, self.scale))
+
+    def homes(self, queries: np.ndarray) -> np.ndarray:
+        """Where the search for each query begins."""
+        return self._descend(_directions(queries))
+
+    def in_reach(self, queries: np.ndarray, factor: np.ndarray, floor: np.ndarray) -> np.ndarray:
+        """For each query and region, whether :meth:`VantageTree.search` would enter it from that floor."""
+        targets, worst = _directions(queries), _product_at(floor, self.scale)[:, None]
+        is_open = np.ones((len(targets), 1), bool)
+        for level in range(self.depth):
+            splits = slice(2**level - 1, 2 ** (level + 1) - 1)
+            beyond = _distance(targets @ self.vantages[splits].T) - self.radii[splits]
+            crosses = _reaches_border(beyond, factor[:, None], worst)
+            sides = [is_open & (is_near | crosses) for is_near in (beyond < 0, beyond >= 0)]
+            is_open = np.stack(sides, axis=2).reshape(len(targets), -1)
+        return is_open
+
+    def _descend(self, points: np.ndarray) -> np.ndarray:
+        nodes = np.zeros(len(points), np.int64)
+        for _ in range(self.depth):
+            distances = _distance((points * self.vantages[nodes]).sum(axis=1))
+            nodes = 2 * nodes + 1 + (distances >= self.radii[nodes])
+        return nodes - len(self.radii)
+
+
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, also of vectors whose squares would vanish or overflow."""
+    return np.minimum(np.hypot.reduce(vectors, axis=1, initial=0), np.finfo(float).max)
+
+
+def floors(queries: np.ndarray, vectors: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For pairs of a query and a row, how far along the query a vector must lie to rival that row."""
+    along = sum(ours[askers] * theirs[rows] for ours, theirs in zip(_directions(queries).T, vectors.T))
+    return along - _PRODUCT_SLACK * lengths(vectors)[rows]
+
+
+def _split(points: np.ndarray, rows: np.ndarray) -> tuple[int, float, np.ndarray]:
+    """A vantage point among ``rows``, their median distance from it, and the rows by that distance."""
+    # Distances from a point on the rim are spread widely, which is what lets a search prune.
+    vantage = rows[np.argmin(points[rows] @ points[rows].mean(axis=0))]
+    distances = _distance(points[rows] @ points[vantage])
+    by_distance = np.argsort(distances, kind="stable")
+    return vantage, distances[by_distance[len(rows) // 2]], rows[by_distance]
+
+
+def _reaches_border(beyond: np.ndarray, factor: np.ndarray, worst_product: np.ndarray) -> np.ndarray:
+    return factor * (np.abs(beyond) - _DISTANCE_SLACK) <= _distance(worst_product)
+
+
+def _product_at(floor: float | np.ndarray, scale: float) -> np.ndarray:
+    """A floor as an inner product on the sphere; beyond 1 where all vectors are too short to reach it."""
+    with np.errstate(over="ignore"):
+        return np.divide(floor, scale)
+
+
+def _lifted(vectors: np.ndarray, scale: float) -> np.ndarray:
+    scaled = vectors / scale
+    return np.column_stack((scaled, np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))))
 
 
 def _directions(queries: np.ndarray) -> np.ndarray:

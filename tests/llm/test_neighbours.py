@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from riskloom.llm.neighbours import build_index, nearest_neighbours, recall, tuned_factor
-from riskloom.llm.vantage_tree import VantageTree
+from riskloom.llm.neighbours import Index, build_index, nearest_neighbours, recall, tuned_factor
+from riskloom.llm.vantage_tree import Router, VantageTree, floors
 from tests.llm.made_up import with_clashes
 
 
@@ -82,3 +82,38 @@ def test_fewer_candidates_than_asked_for(spark):
 
 def test_an_empty_index(spark):
     assert nearest_neighbours(build_index(table(spark, [])), table(spark, [(1, [1.0])])).collect() == []
+
+
+def test_a_query_reaches_few_regions_and_all_that_hold_its_neighbours():
+    vectors = clustered(np.random.default_rng(1), 20_000, 4)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    router, queries, askers = Router.fit(vectors[:4000], 1.0, 6), vectors[-300:], np.arange(300)
+    regions = router.regions(vectors)
+    best = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
+    reached = router.in_reach(queries, np.ones(300), floors(queries, vectors, askers, best[:, -1]))
+    assert reached[askers[:, None], regions[best]].all()
+    assert reached.mean() < 0.15
+    assert np.bincount(regions).max() < 2 * len(vectors) / 64
+
+
+def test_a_saved_index_of_many_regions_is_exact_and_can_be_tuned(spark, tmp_path):
+    usable = dict(enumerate(clustered(np.random.default_rng(2), 1000, 5).round(1).tolist()))
+    vectors = table(spark, list(usable.items()))
+    build_index(vectors, shard_rows=40, leaf_rows=8, sample_rows=64).save(f"{tmp_path}/index")
+    index, asked = Index.load(spark, f"{tmp_path}/index"), vectors.where("vec_id % 20 = 0")
+    exact = nearest_neighbours(index, asked)
+    assert index.router.depth == 5
+    assert sorted(map(tuple, exact.collect())) == exact_neighbours(usable, list(range(0, 1000, 20)), 20)
+    assert recall(nearest_neighbours(index, asked, factor=tuned_factor(index, asked)), exact) >= 0.97
+
+
+def test_copies_crowd_no_shard_and_a_very_long_vector_widens_none(spark):
+    usable = dict(enumerate(clustered(np.random.default_rng(3), 900, 4).tolist()))
+    usable |= {vec_id: usable[0] for vec_id in range(0, 900, 3)} | {1: [0.5] * 50_000, 2: [0.0] * 9 + [1.0]}
+    vectors = table(spark, list(usable.items()))
+    index = build_index(vectors, shard_rows=60, leaf_rows=8)
+    sizes = dict(index.entries.groupBy("shard").count().collect())
+    assert sum(sizes.values()) == 900 and max(sizes.values()) < 100
+    assert sizes[index.entries.where("id = 1").first().shard] == 1
+    found = nearest_neighbours(index, vectors.where("vec_id < 6"), k=5)
+    assert sorted(map(tuple, found.collect())) == exact_neighbours(usable, list(range(6)), 5)
