@@ -83,7 +83,7 @@ def build_parser() -> ArgumentParser:
     add(commands.merge_labels, archive=PATH, feedback=PATH, into=FOLDER)
     add(commands.export_state, _rules, archive=PATH, state=FOLDER)
     add(commands.expire_state, _idle_time, state=FOLDER).set_defaults(idle_ms=DAY_MS)
-    add(commands.compact, scores=FOLDER)
+    add(commands.compact, _score_table)
 
     superseded = add(commands.list_superseded, table=FOLDER)
     superseded.add_argument("--keep-versions", type=int, default=100, metavar="N")

@@ -15,6 +15,7 @@ from riskloom.functions.times import clock_ms
 from riskloom.jobs import account_state, master_data, publishing, score_tables
 from riskloom.jobs.deployment_check import Deployment
 from riskloom.jobs.handover import BACKFILL, take_over
+from riskloom.jobs.load_compaction import compact_loads
 from riskloom.jobs.reconciliation import reconcile_feeds
 from riskloom.jobs.recovery import recover_score_table
 from riskloom.models import fraud_model
@@ -183,8 +184,9 @@ def expire_state(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the small files of a score table, or fold a keyed table; the stream can keep running."""
-    table = _stored_table(spark, args.scores)
-    if isinstance(table, KeyedTable):
+    if args.table:
+        print(compact_loads(CatalogTable(spark, args.table, args.provider)))
+    elif isinstance(table := _stored_table(spark, args.scores), KeyedTable):
         table.fold()
     else:
         print(score_tables.compact_score_table(table))

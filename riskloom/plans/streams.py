@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.config import DAY_MS
 from riskloom.jobs import reconciliation
 from riskloom.jobs.handover import take_over
+from riskloom.jobs.load_compaction import compact_loads
 from riskloom.jobs.publishing import publish_payments, publish_queue
 from riskloom.jobs.score_tables import rebuild_score_table
 from riskloom.operators.monitoring import DEAD_LETTER_STAGE, daily_positions, stage_counts
@@ -36,6 +37,7 @@ from riskloom.workspace import scratch_folder
 # Plans keep their files only until the application ends, so they stay out of real databases.
 SCRATCH_LIVE_TABLE = "riskloom_scratch.live_scores"
 SCRATCH_REFILLED_TABLE = "riskloom_scratch.refilled_scores"
+SCRATCH_COMPACTED_TABLE = "riskloom_scratch.compacted_scores"
 
 _EXPIRY_SCORES = record(
     pick(TRANSACTION, ["seq", "account_id"]),
@@ -96,6 +98,12 @@ def backfill_again_after_going_live(spark: SparkSession, data_dir: str) -> DataF
     return _backfill_and_go_live(data_dir, CatalogTable(spark, SCRATCH_REFILLED_TABLE), times=2)
 
 
+def compact_live_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That table with its small files rewritten, both before the main job takes it over and afterwards."""
+    table = CatalogTable(spark, SCRATCH_COMPACTED_TABLE)
+    return _backfill_and_go_live(data_dir, table, times=1, maintain=compact_loads)
+
+
 def commit_scorer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read positions that the main job had committed at the end of each day's messages."""
     raw = raw_topic(spark, data_dir)
@@ -232,14 +240,21 @@ def _run_scoring_job(
     return outputs
 
 
-def _backfill_and_go_live(data_dir: str, table: CatalogTable, times: int) -> DataFrame:
+def _backfill_and_go_live(
+    data_dir: str,
+    table: CatalogTable,
+    times: int,
+    maintain: Callable[[CatalogTable], object] = lambda _: None,
+) -> DataFrame:
     spark = table.spark
     raw, (folder, run) = raw_topic(spark, data_dir), _catch_up(spark, "go-live")
     outputs, archive = replace(Outputs.in_folder(spark, folder), scores=table), transactions(spark, data_dir)
     for cutover in [_middle_seq(raw)] * times:
         rebuild_score_table(archive, raw, table, outputs.quarantine, folder, cutover=cutover)
+        maintain(table)
         scorer, unscored = take_over(table, raw.address, run)
         start_scoring_job(in_order(raw).where(unscored), outputs, scorer).awaitTermination()
+        maintain(table)
     return table.read().select("origin", "seq", "transaction_id", "account_id", *SCORE_COLUMNS)
 
 

@@ -169,6 +169,18 @@ class CatalogTable:
         partitions = self._run("SHOW PARTITIONS IDENTIFIER(:name)").collect()
         return [unquote(partition.removeprefix(f"{LOAD_ID}=")) for (partition,) in partitions]
 
+    def folder(self, load_id: str | None = None) -> SharedPath:
+        """Where the catalog has a Parquet table, or one of its loads."""
+        part = "" if load_id is None else f" PARTITION ({LOAD_ID} = :load)"
+        details = self._run(f"DESCRIBE TABLE EXTENDED IDENTIFIER(:name){part}", load=load_id).collect()
+        return SharedPath(self.spark, next(value for name, value, _ in details if name == "Location"))
+
+    def relocate_load(self, load_id: str, folder: SharedPath) -> None:
+        """Have later queries read a load from ``folder``. Its old files stay."""
+        self.identity()
+        statement = f"ALTER TABLE IDENTIFIER(:name) PARTITION ({LOAD_ID} = :load) SET LOCATION :folder"
+        self._run(statement, load=load_id, folder=str(folder))
+
     def find_loads(self) -> None:
         """Tell the catalog of the loads that another application has added to the folder, or deleted."""
         self._run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")

@@ -111,6 +111,7 @@ def test_backfill_go_live_query_and_reconcile_on_one_table(spark, tmp_path, risk
         f"rebuild {archive} {table} --quarantine @/quarantine",
         publish,
         f"{STREAM} {table}",
+        f"compact {table}",
         # Another topic, whose seq starts at 1 again.
         publish.replace("topics", "other"),
         f"{STREAM} {table}".replace("topics", "other").replace("@/checkpoint", "@/other-checkpoint"),

@@ -88,6 +88,7 @@ STATEMENTS = {
     "score_stream_warm_start": streams_sql.WARM_START_SCORES,
     "backfill_then_go_live": streams_sql.SCORES_ACROSS_CUTOVER,
     "backfill_again_after_going_live": streams_sql.SCORES_ACROSS_CUTOVER,
+    "compact_live_score_table": streams_sql.SCORES_ACROSS_CUTOVER,
     "commit_scorer_offsets": streams_sql.DAILY_SCORER_POSITIONS,
     "scoring_job_counters": streams_sql.JOB_COUNTERS,
     "live_score_sql_stream": streams_sql.LIVE_REPORTS,
