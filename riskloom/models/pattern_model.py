@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, WEEK_MS, RuleConfig
-from riskloom.functions.values import constant
 from riskloom.models.features import FEATURES, holdout_start, in_training_order, payment_features
-from riskloom.workspace import materialize, scratch_folder
+from riskloom.operators.numbering import numbered
+from riskloom.operators.skew import look_up
+from riskloom.workspace import materialize, materialize_counting, scratch_folder
 
 
 def classify_patterns(
@@ -27,23 +28,25 @@ def classify_patterns(
     examples = frauds.where(~is_held_out & F.col("fraud_pattern").isNotNull())
     unnamed = frauds.where(is_held_out).drop("fraud_pattern")
 
-    size, patterns = examples.agg(F.count("*"), F.sort_array(F.collect_set("fraud_pattern"))).first()
-    names = constant(patterns, "array<string>")
-    if len(patterns) < 2:
-        predicted = unnamed.withColumn("prediction", F.lit(0))
+    # Senders choose the patterns, so there may be any number, and their names stay on Spark.
+    with numbered(examples.select("fraud_pattern").distinct(), ["fraud_pattern"], label=[]) as ranked:
+        names, patterns = materialize_counting(ranked.withColumn("label", F.col("label").cast("double")))
+    if patterns < 2:
+        predicted = unnamed.withColumn("prediction", F.lit(0.0))
     else:
         # Without this description of its label, a classifier refuses more than 100 classes.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(patterns)}}
-        label = (F.array_position(names, F.col("fraud_pattern")) - 1).cast("double")
-        training = in_training_order(examples.withColumn("label", label), size).withMetadata("label", classes)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": patterns}}
+        labelled = look_up(examples, names, "fraud_pattern", "inner")
+        training = in_training_order(labelled, examples.count()).withMetadata("label", classes)
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         forest = RandomForestClassifier(numTrees=30, maxDepth=8, featureSubsetStrategy="0.5", seed=seed)
         model = forest.fit(assembler.transform(training))
-        if len(patterns) == 2:
+        if patterns == 2:
             model = _without_summary(model, transactions.sparkSession)
         predicted = model.transform(assembler.transform(unnamed))
-    pattern = F.get(names, F.col("prediction").cast("int"))
-    return predicted.select("seq", "account_id", pattern.alias("predicted_pattern"))
+    chosen = materialize(predicted.select("seq", "account_id", F.col("prediction").alias("label")))
+    pattern = F.col("fraud_pattern").alias("predicted_pattern")
+    return look_up(chosen, names, "label").select("seq", "account_id", pattern)
 
 
 def _without_summary(
