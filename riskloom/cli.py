@@ -9,6 +9,7 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -87,6 +88,7 @@ def build_parser() -> ArgumentParser:
 
     superseded = add(commands.list_superseded, table=FOLDER)
     superseded.add_argument("--keep-versions", type=int, default=100, metavar="N")
+    add(commands.list_replaced, table="NAME")
 
     add(commands.reconcile, _score_table, **feeds)
 
@@ -104,6 +106,8 @@ def build_parser() -> ArgumentParser:
     committed.add_argument("statement")
     committed.add_argument("--as-of-ms", type=int, metavar="EPOCH_MS", help="default: all finished commits")
 
+    add(commands.live_result, partial(_statements, required=True), _output).add_argument("name")
+
     run = add(commands.run, _output, data=FOLDER)
     run.add_argument("query", choices=sorted(all_plans()), metavar="QUERY", help="%(choices)s")
     return parser
@@ -152,15 +156,15 @@ def _horizon(options: ArgumentParser) -> None:
     )
 
 
-def _statements(options: ArgumentParser) -> None:
+def _statements(options: ArgumentParser, required: bool = False) -> None:
     def statement_file(path: str) -> dict[str, Statement]:
         try:
             return {name: Statement(**parts) for name, parts in json.loads(Path(path).read_text()).items()}
         except (AttributeError, OSError, TypeError, ValueError) as error:
             raise ArgumentTypeError(str(error)) from error
 
-    purpose = f"SQL to run on the view {LIVE_VIEW}: a JSON object of names, each with sql, output and any key"
-    options.add_argument("--statements", type=statement_file, metavar="FILE", help=purpose)
+    purpose = f"SQL on the view {LIVE_VIEW}: a JSON object of names, each with sql, output, any key and then"
+    options.add_argument("--statements", type=statement_file, required=required, metavar="FILE", help=purpose)
 
 
 def _stream(options: ArgumentParser) -> None:

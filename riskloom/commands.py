@@ -15,7 +15,7 @@ from riskloom.functions.times import clock_ms
 from riskloom.jobs import account_state, master_data, publishing, score_tables
 from riskloom.jobs.deployment_check import Deployment
 from riskloom.jobs.handover import BACKFILL, take_over
-from riskloom.jobs.load_compaction import compact_loads
+from riskloom.jobs.load_compaction import compact_loads, replaced_folders
 from riskloom.jobs.reconciliation import reconcile_feeds
 from riskloom.jobs.recovery import recover_score_table
 from riskloom.models import fraud_model
@@ -43,7 +43,7 @@ from riskloom.streaming import aggregates
 from riskloom.streaming.alert_consumer import start_alert_consumer
 from riskloom.streaming.batches import BatchHandler, StreamRun
 from riskloom.streaming.counters import JobCounters
-from riskloom.streaming.live_sql import LiveSql
+from riskloom.streaming.live_sql import LiveSql, read_result
 from riskloom.streaming.ordered import in_order
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_scoring_job
@@ -198,6 +198,12 @@ def list_superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def list_replaced(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a catalog table that compaction has replaced, for a retention job."""
+    for folder in replaced_folders(CatalogTable(spark, args.table)):
+        print(folder)
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Count missing, repeated and unexpected records in the two feeds."""
     feeds = (open_feed(spark, address) for address in (args.enriched, args.alerts))
@@ -243,6 +249,13 @@ def sql_committed(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def live_result(spark: SparkSession, args: Namespace) -> None:
+    """Show the current result of one of the statements that score-stream runs."""
+    if args.name not in args.statements:
+        raise ValueError(f"there is no statement {args.name}; choose from {', '.join(args.statements)}")
+    _deliver(read_result(spark, args.statements[args.name]), args.output)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     _deliver(all_plans()[args.query](spark, args.data), args.output)

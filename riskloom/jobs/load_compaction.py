@@ -72,6 +72,21 @@ def compact_loads(
     return Compaction(before, sum(len(load.sizes) for load in files.values()))
 
 
+def replaced_folders(table: CatalogTable) -> list[str]:
+    """The folders that compacted loads were first written to.
+
+    A retention job may delete them once the queries that began before the compaction have ended. Copies
+    that the catalog does not point at are left out, since a running compaction may yet use them.
+    """
+    root, loads = table.folder(), set(table.loads())
+    firsts = _load_folders(root).items()
+    return [str(first) for load, first in firsts if load in loads and table.folder(load).uri() != first.uri()]
+
+
+def _load_folders(parent: SharedPath) -> dict[str, SharedPath]:
+    return {unquote(name.removeprefix(f"{LOAD_ID}=")): parent / name for name in parent.names()}
+
+
 def _rewrite(
     table: CatalogTable, load_ids: list[str], sort_by: Sequence[str], tasks: int
 ) -> dict[str, SharedPath]:
@@ -80,4 +95,4 @@ def _rewrite(
     rows = table.read().where(F.col(LOAD_ID).isin(load_ids))
     in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     in_order.write.partitionBy(LOAD_ID).parquet(str(target), compression="snappy")
-    return {unquote(name.removeprefix(f"{LOAD_ID}=")): target / name for name in target.names()}
+    return _load_folders(target)

@@ -27,7 +27,7 @@ from riskloom.streaming import aggregates
 from riskloom.streaming.batches import BatchHandler, StreamRun
 from riskloom.streaming.counters import JobCounters
 from riskloom.streaming.feedback_join import join_feedback, start_storing_pairs
-from riskloom.streaming.live_sql import LIVE_VIEW, LiveSql, Statement
+from riskloom.streaming.live_sql import LIVE_VIEW, RESULT_VIEW, LiveSql, Statement
 from riskloom.streaming.ordered import OrderedFiles, in_order
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_scoring_job
@@ -45,7 +45,7 @@ _EXPIRY_SCORES = record(
     pick(SCORE, SCORE_COLUMNS),
 )
 
-# Three statements of an analyst, each with its key if only changed groups are to be written.
+# Three statements of an analyst, each with its key if only changed groups are written, and any `then`.
 _LIVE_REPORTS = {
     "alerts": (
         f"""SELECT CAST(seq AS STRING) AS subject, 1L AS total, 1L AS fraud_count, risk_score AS risk
@@ -61,11 +61,20 @@ _LIVE_REPORTS = {
     "by_account": (
         f"""SELECT account_id AS subject, count(*) AS total, count_if(fraud_detected) AS fraud_count,
                    max(risk_score) AS risk
-            FROM {LIVE_VIEW} GROUP BY account_id HAVING fraud_count > 0""",
+            FROM {LIVE_VIEW} GROUP BY account_id""",
         ["subject"],
+        f"SELECT * FROM {RESULT_VIEW} WHERE fraud_count > 0",
     ),
 }
 
+_COUNTRY_RANKING = (
+    f"SELECT country, account_id, count_if(fraud_detected) AS alerts FROM {LIVE_VIEW} GROUP BY 1, 2",
+    ["country", "account_id"],
+    f"""SELECT country, count(*) AS accounts, count_if(alerts > 0) AS alerted_accounts, sum(alerts) AS alerts,
+               rank() OVER (ORDER BY count_if(alerts > 0) DESC) AS place
+        FROM {RESULT_VIEW} GROUP BY country""",
+)
+
 
 def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table that the main job builds from the raw topic."""
@@ -123,14 +132,16 @@ def scoring_job_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_score_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of three SQL statements that ran on the scored stream, across a stop half way."""
-    folder, run = _catch_up(spark, "live-sql")
-    statements = {name: Statement(sql, f"{folder}/{name}", key) for name, (sql, key) in _LIVE_REPORTS.items()}
-    for messages in _in_two_runs(spark, data_dir):
-        sql = _run_scoring_job(messages, folder, run, sql=LiveSql(spark, statements, run)).sql
-    results = (sql.read(name).select(F.lit(name).alias("statement"), "*") for name in statements)
+    sql = _run_statements(spark, data_dir, _LIVE_REPORTS)
+    results = (sql.read(name).select(F.lit(name).alias("statement"), "*") for name in _LIVE_REPORTS)
     return reduce(DataFrame.union, results)
 
 
+def live_country_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked by their distinct accounts with an alert, kept by live SQL across a stop half way."""
+    return _run_statements(spark, data_dir, {"ranking": _COUNTRY_RANKING}).read("ranking")
+
+
 def trace_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the outbox ends up when it is published and the main job reads that very topic.
 
@@ -283,3 +294,11 @@ def _in_two_runs(spark: SparkSession, data_dir: str) -> tuple[OrderedFiles, Orde
 def _catch_up(spark: SparkSession, label: str) -> tuple[str, StreamRun]:
     folder = scratch_folder(spark, label)
     return f"{folder}/output", StreamRun(f"{folder}/checkpoint", until_caught_up=True)
+
+
+def _run_statements(spark: SparkSession, data_dir: str, reports: dict[str, tuple]) -> LiveSql:
+    folder, run = _catch_up(spark, "live-sql")
+    statements = {name: Statement(sql, f"{folder}/{name}", *more) for name, (sql, *more) in reports.items()}
+    for messages in _in_two_runs(spark, data_dir):
+        sql = _run_scoring_job(messages, folder, run, sql=LiveSql(spark, statements, run)).sql
+    return sql

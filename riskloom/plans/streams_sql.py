@@ -72,6 +72,13 @@ UNION ALL
 SELECT 'by_account', account_id, count(*), count(*) FILTER (fraud_detected), max(risk_score)
 FROM scored GROUP BY account_id HAVING bool_or(fraud_detected)"""
 
+COUNTRY_RANKING = f"""{WITH_SCORED_MESSAGES}
+SELECT *, rank() OVER (ORDER BY alerted_accounts DESC) AS place
+FROM (SELECT country, count(DISTINCT account_id) AS accounts,
+             count(DISTINCT account_id) FILTER (fraud_detected) AS alerted_accounts,
+             count(*) FILTER (fraud_detected) AS alerts
+      FROM scored GROUP BY country)"""
+
 OUTBOX_FATES = f"""
 WITH fates AS (
     SELECT CASE WHEN strlen(to_json(flat)::VARCHAR) > 1000000 THEN 'dead_letter'

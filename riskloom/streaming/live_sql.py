@@ -8,12 +8,15 @@ own. So all statements share one scoring, and one that is added later starts fro
 from __future__ import annotations
 
 import json
+import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.operators.records import conform
 from riskloom.operators.reports import register_scores
@@ -22,43 +25,56 @@ from riskloom.sources.catalog import LOAD_ID, CatalogTable
 from riskloom.sources.files import SharedPath
 from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.loads import Batch
-from riskloom.sources.tables import batch_bytes, stream_files
+from riskloom.sources.tables import batch_bytes, no_rows, stream_files
 from riskloom.streaming.batches import StreamRun, Streams
 
-LIVE_VIEW = "live_scores"
+log = logging.getLogger(__name__)
+
+LIVE_VIEW, RESULT_VIEW = "live_scores", "result"
 
 _WHOLE_RESULT = "result"
+_COLUMNS, _COLUMNS_FILE = "_columns", "schema.json"
+
+# A view's name is shared by all jobs of a session, so each binds its statements before the next takes it.
+_BINDING = threading.Lock()
 
 
 class Statement(NamedTuple):
     """A query on the view, and the folder in which its result is kept.
 
     New rows are appended, and an aggregate is written whole after each batch. For a large one, name
-    its grouping columns as ``key``: then only changed groups are written. Spark never takes such a
-    group back, so one that has passed the statement's ``HAVING`` must go on passing it.
+    its grouping columns as ``key``: then only changed groups are written. That cannot take a group
+    back, so a query that chooses among its groups, as ``HAVING`` does, is written whole all the same.
+
+    ``then`` is a query on what is stored, under the name ``result``, and runs whenever that is read.
+    It may do what a stream cannot: rank, keep the latest rows, count distinct values, or drop groups.
     """
 
     sql: str
     output: str
     key: Sequence[str] = ()
+    then: str | None = None
 
 
 class LiveSql:
     """Keeps the result of each named statement equal to what it gives on all rows scored so far.
 
     The view has ``seq`` and the 24 scored fields. What Spark cannot run on a stream, such as a window
-    function, is refused at the start.
+    function, is refused at the start unless it is in a statement's ``then``.
     """
 
     def __init__(
         self, spark: SparkSession, statements: Mapping[str, Statement], run: StreamRun, view: str = LIVE_VIEW
     ):
-        self._spark, self._run = spark, run
+        self._spark, self._run, self._statements = spark, run, statements
         self._scored = SharedPath(spark, f"{run.checkpoint}/scored")
         self._scored.make_folder()
         scored = stream_files(spark, [str(self._scored)], SCORE_TABLE, maxBytesPerTrigger=batch_bytes(spark))
-        register_scores(scored, view)
-        self._results = {name: spark.sql(statement.sql) for name, statement in statements.items()}
+        with _BINDING:
+            register_scores(scored, view)
+            self._results = {name: spark.sql(statement.sql) for name, statement in statements.items()}
+        for name, statement in statements.items():
+            _finished(no_rows(spark, self._results[name].schema), statement)
         self._tables = {name: self._open_output(name, statement) for name, statement in statements.items()}
 
     def append(self, scored: DataFrame, batch: Batch) -> None:
@@ -82,20 +98,25 @@ class LiveSql:
         return job
 
     def read(self, name: str) -> DataFrame:
-        """The stored result of a statement; it has no rows before the first batch."""
-        return self._tables[name].read().drop(LOAD_ID)
+        """The result of a statement as it stands. Before the first batch, nothing is stored."""
+        return _finished(self._tables[name].read(), self._statements[name])
 
     def _open_output(self, name: str, statement: Statement) -> KeyedTable | CatalogTable:
         """Saved state and stored rows fit one statement only, so any other is refused."""
         output, schema = SharedPath(self._spark, statement.output), self._results[name].schema
         checkpoint = SharedPath(self._spark, self._own_run(name).checkpoint)
-        owner = json.dumps([statement.sql.split(), statement.key, output.uri(), checkpoint.uri()])
+        key = statement.key
+        if key and _chooses_among_groups(self._results[name]):
+            log.warning("%s is written whole; choose among its groups in `then` to write only changes", name)
+            key = ()
+        owner = json.dumps([statement.sql.split(), key, output.uri(), checkpoint.uri()])
         for folder in (checkpoint, output):
             if not folder.claim("_statement", "owner.json", owner):
                 if (folder / "_statement/owner.json").read_text() != owner:
                     raise ValueError(f"{folder} belongs to another statement; use a new name and output")
-        if statement.key:
-            return KeyedTable.create_if_missing(self._spark, statement.output, schema, statement.key)
+        output.claim(_COLUMNS, _COLUMNS_FILE, schema.json())
+        if key:
+            return KeyedTable.create_if_missing(self._spark, statement.output, schema, key)
         return CatalogTable.in_folder(self._spark, statement.output, schema)
 
     def _own_run(self, name: str) -> StreamRun:
@@ -117,3 +138,37 @@ class LiveSql:
         except AnalysisException:
             # Spark allows that mode only for aggregates.
             return run.start_stateful(result, table.append, "append")
+
+
+def read_result(spark: SparkSession, statement: Statement) -> DataFrame:
+    """The result of a statement that a job keeps or has kept, also if that is another application."""
+    columns = SharedPath(spark, statement.output) / f"{_COLUMNS}/{_COLUMNS_FILE}"
+    if not columns.exists():
+        raise FileNotFoundError(f"no job has kept a result in {statement.output}")
+    if KeyedTable.exists(spark, statement.output):
+        return _finished(KeyedTable(spark, statement.output).read(), statement)
+    schema = StructType.fromJson(json.loads(columns.read_text()))
+    return _finished(CatalogTable.in_folder(spark, statement.output, schema).read(), statement)
+
+
+def _finished(stored: DataFrame, statement: Statement) -> DataFrame:
+    stored = stored.drop(LOAD_ID)
+    if not statement.then:
+        return stored
+    then = statement.then.replace("{", "{{").replace("}", "}}")
+    return stored.sparkSession.sql(f"WITH {RESULT_VIEW} AS (TABLE {{stored}}) ({then}\n)", stored=stored)
+
+
+def _chooses_among_groups(result: DataFrame) -> bool:
+    """Whether Spark's plan does more with the rows of an aggregate than compute columns from them."""
+
+    def children(step: object) -> list:
+        return [step.children().apply(place) for place in range(step.children().size())]
+
+    def is_above_aggregate(step: object) -> bool:
+        return any(child.nodeName() == "Aggregate" or is_above_aggregate(child) for child in children(step))
+
+    step = result._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "SubqueryAlias"):
+        step = step.child()
+    return is_above_aggregate(step)

@@ -212,6 +212,8 @@ def test_a_queue_goes_in_order_to_live_sql_counters_and_responders(spark, tmp_pa
     ):
         assert riskloom(line) == 0
     assert sorted(row[:2] for row in spark.read.parquet(output).collect()) == [(2, "UK"), (3, "US")]
+    assert riskloom("live-result flagged --statements @/statements.json --output @/shown") == 0
+    assert sorted(spark.read.parquet(f"{tmp_path}/shown").collect()) == [(2, "UK"), (3, "US")]
     counters = dict(KeyedTable(spark, f"{tmp_path}/counters").read().collect())
     assert (counters["total"], counters["alerts"]) == (3, 2)
     assert spark.read.parquet(f"{tmp_path}/responders").select("transaction_id").collect() == [("t",)]

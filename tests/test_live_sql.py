@@ -1,15 +1,23 @@
+import threading
+import time
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskloom.operators.reports import register_scores
 from riskloom.schemas import MESSAGE, SCORE_TABLE
+from riskloom.sources.keyed import KeyedTable
+from riskloom.sources.loads import Batch
 from riskloom.sources.tables import read_table
-from riskloom.streaming.batches import StreamRun
-from riskloom.streaming.live_sql import LIVE_VIEW, LiveSql, Statement
+from riskloom.streaming import live_sql
+from riskloom.streaming.batches import StreamRun, running
+from riskloom.streaming.live_sql import LIVE_VIEW, LiveSql, Statement, read_result
 from riskloom.streaming.scorer import LiveScorer
 from riskloom.streaming.scoring_job import Outputs, start_scoring_job
+from riskloom.workspace import concurrently
 from tests.compare import assert_same_rows
 from tests.made_up import frame, message, payment
 from tests.replay import Replay, play
@@ -25,7 +33,7 @@ STATEMENTS = {
 
 def start_job(spark, replay, folder, statements, *views):
     run = StreamRun(f"{folder}/checkpoint")
-    placed = {name: Statement(sql, f"{folder}/{name}", key) for name, (sql, key) in statements.items()}
+    placed = {name: Statement(sql, f"{folder}/{name}", *more) for name, (sql, *more) in statements.items()}
     outputs = replace(Outputs.in_folder(spark, str(folder)), sql=LiveSql(spark, placed, run), views=views)
     return start_scoring_job(replay.stream(), outputs, LiveScorer(spark, run)), outputs
 
@@ -60,6 +68,60 @@ def test_results_stay_current_through_a_stop_and_crashes(spark, tmp_path, unruly
     assert outputs.sql.read("vanishing").isEmpty()
 
 
+def test_groups_leave_a_keyed_result_and_then_does_what_a_stream_cannot(spark, tmp_path):
+    counts = "SELECT account_id, count(*) AS n FROM live_scores GROUP BY 1"
+    ranking = "SELECT account_id, rank() OVER (ORDER BY n DESC) FROM result WHERE account_id RLIKE '^.{1}$'"
+    statements = {
+        "lone": (f"{counts} HAVING n = 1", ["account_id"]),
+        "ranked": (counts, ["account_id"], ranking),
+        "latest": ("SELECT seq FROM live_scores", [], "SELECT * FROM result ORDER BY 1 DESC LIMIT 2 -- top"),
+    }
+    messages = [message(seq, payment(account_id=account)) for seq, account in enumerate("abbcdaab")]
+    replay = Replay(frame(spark, messages, MESSAGE), min_loads=2)
+    job, outputs = start_job(spark, replay, tmp_path, statements)
+    play(job, replay, loads=1)
+    assert ("a", 1) in outputs.sql.read("lone").collect()
+
+    job, outputs = start_job(spark, replay, tmp_path, statements)
+    play(job, replay)
+    expected = {
+        "lone": [("c", 1), ("d", 1)],
+        "ranked": [("a", 1), ("b", 1), ("c", 3), ("d", 3)],
+        "latest": [(7,), (6,)],
+    }
+    for name, (sql, *more) in statements.items():
+        from_outside = read_result(spark.newSession(), Statement(sql, f"{tmp_path}/{name}", *more))
+        assert_same_rows(outputs.sql.read(name).collect(), expected[name])
+        assert_same_rows(from_outside.collect(), expected[name])
+    written = KeyedTable(spark, f"{tmp_path}/ranked").changes()
+    assert written.where("account_id = 'c'").count() == 1
+
+
+def test_a_faulty_then_is_refused_before_any_output_is_claimed(spark, tmp_path):
+    statement = Statement("SELECT seq FROM live_scores", f"{tmp_path}/out", then="SELECT city FROM result")
+    with pytest.raises(AnalysisException, match="city"):
+        LiveSql(spark, {"faulty": statement}, StreamRun(f"{tmp_path}/checkpoint"))
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, statement)
+
+
+def test_jobs_that_start_together_in_one_session_read_their_own_streams(spark, tmp_path, monkeypatch):
+    def register_slowly(scored, view):
+        register_scores(scored.withColumn("job", F.lit(threading.get_ident())), view)
+        time.sleep(1)
+
+    def open_job(folder):
+        statement = Statement("SELECT job FROM live_scores", f"{folder}/out")
+        sql = LiveSql(spark, {"own": statement}, StreamRun(f"{folder}/checkpoint"))
+        sql.append(frame(spark, [{"seq": 1}], SCORE_TABLE), Batch("stream", 0))
+        with running(sql._start("own")) as query:
+            query.processAllAvailable()
+        return sql.read("own").collect() == [(threading.get_ident(),)]
+
+    monkeypatch.setattr(live_sql, "register_scores", register_slowly)
+    assert all(concurrently(spark, *(partial(open_job, tmp_path / name) for name in "ab")))
+
+
 def test_a_failing_statement_fails_the_job(spark, tmp_path):
     replay = Replay(frame(spark, [message(1, payment())], MESSAGE), min_loads=1)
     replay.release()

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.cli import main
 from riskloom.jobs import load_compaction
-from riskloom.jobs.load_compaction import compact_loads
+from riskloom.jobs.load_compaction import compact_loads, replaced_folders
 from riskloom.schemas import LONG, TEXT, record
 from riskloom.sources.catalog import CatalogTable
 from riskloom.sources.loads import Batch
@@ -73,6 +74,20 @@ def test_a_job_that_dies_half_way_can_be_run_again(table, monkeypatch):
     assert values(table.read()) == "aaaabbbbcccc"
 
 
+def test_only_folders_that_no_query_needs_are_listed_as_replaced(tmp_path, table, capsys):
+    assert replaced_folders(table) == []
+    compact_loads(table, ["seq"])
+    write_batch(table, 2, "r")
+    write_batch(table, 3, "n")
+    assert main(["list-replaced", "--table", table.name]) == 0
+    names = [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()]
+    assert {"load_id=0_stream", "load_id=1_stream"} <= set(names) and "load_id=3_stream" not in names
+    files = [file for name in names for file in tmp_path.glob(f"my scores/*/{name}/*.parquet")]
+    for file in files:
+        file.write_text("made-up damage that any read would trip over")
+    assert len(files) >= 8 and values(table.read()) == "aaaabbbbrrrrnnnn"
+
+
 def test_large_files_and_empty_tables_are_left_alone(spark, tmp_path, table):
     assert compact_loads(table, ["seq"], file_bytes=100) == (12, 12)
     assert compact_loads(table.replace(SCHEMA, str(tmp_path))) == (0, 0)

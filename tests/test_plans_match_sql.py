@@ -92,6 +92,7 @@ STATEMENTS = {
     "commit_scorer_offsets": streams_sql.DAILY_SCORER_POSITIONS,
     "scoring_job_counters": streams_sql.JOB_COUNTERS,
     "live_score_sql_stream": streams_sql.LIVE_REPORTS,
+    "live_country_ranking_stream": streams_sql.COUNTRY_RANKING,
     "trace_outbox": streams_sql.OUTBOX_FATES,
     "score_outbox_queue": streams_sql.SCORES_IN_SENDING_ORDER,
     "reconcile_feeds": streams_sql.FAULTLESS_FEEDS,
