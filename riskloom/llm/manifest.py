@@ -145,6 +145,21 @@ class Manifest(NamedTuple):
             F.coalesce(F.col("folded_root") == root, F.lit(False)).alias("verified"),
         )
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """Each id whose rows are not those of the manifest, with ``n_expected``, ``n_found`` and ``n_lost``.
+
+        A proof vouches only for a row that is there, so :meth:`verify` sees neither a missing row nor
+        a repeated one. An entry is lost if no row of its own equals it. The result is empty exactly if
+        ``rows`` are the manifest's entries, in any order. Null is an id like any other.
+        """
+        expected, found = F.col("n_expected"), F.col("n_found")
+        listed = self.entries.select("id", "leaf", F.lit(1).alias("n_expected"), F.lit(0).alias("n_found"))
+        presented = rows.select(F.col(self.row_id), leaf_digest(self.fields), F.lit(0), F.lit(1))
+        totals = F.sum(expected).alias("n_expected"), F.sum(found).alias("n_found")
+        lost = F.sum(F.greatest(expected - found, F.lit(0))).alias("n_lost")
+        counts = listed.union(presented).groupBy("id", "leaf").agg(*totals).groupBy("id").agg(*totals, lost)
+        return counts.where((expected != found) | (F.col("n_lost") > 0)).withColumnRenamed("id", self.row_id)
+
     def _descend(self, goals: DataFrame) -> DataFrame:
         """The nodes at these paths with their ``children``, and the ``segments`` collected on the way."""
         path = F.col("path")

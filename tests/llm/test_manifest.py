@@ -92,6 +92,19 @@ def test_a_proof_needs_the_records_on_its_path_and_no_others(manifest):
     assert found == {first.id: None, last.id: proofs[last.id]}
 
 
+def test_differences_name_lost_repeated_altered_and_foreign_rows(spark):
+    rows = [(1, "kept"), (2, "lost"), (3, "twice"), (4, None), (5, "one"), (5, "twin"), *[(None, "a")] * 2]
+    # These faults are made up for the test.
+    copy = [(1, "kept"), (3, "twice"), (3, "twice"), (4, ""), (5, "one"), (5, "one"), (None, "a"), (9, "new")]
+    built = Manifest.build(documents(spark, rows), FIELDS)
+    differences = built.differences(documents(spark, copy))
+    assert differences.columns == ["doc_id", "n_expected", "n_found", "n_lost"]
+    expected = [(2, 1, 0, 1), (3, 1, 2, 0), (4, 1, 1, 1), (5, 2, 2, 1), (None, 2, 1, 1), (9, 0, 1, 0)]
+    assert_same_rows(differences.collect(), expected)
+    assert built.differences(documents(spark, rows[::-1])).isEmpty()
+    assert sum(row.n_lost for row in built.differences(documents(spark, [])).collect()) == len(rows)
+
+
 def test_a_fan_out_of_one_is_refused(spark):
     with pytest.raises(ValueError, match="fan-out"):
         Manifest.build(documents(spark, []), FIELDS, fan_out=1)
