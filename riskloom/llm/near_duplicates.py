@@ -37,7 +37,7 @@ from riskloom.llm.partenum import LAST_RANK, Signatures, is_similar, shingle_set
 from riskloom.llm.ragged import Ragged, lists, mix, records
 from riskloom.llm.signature_screen import screen
 from riskloom.operators.graph import both_directions, connected_components
-from riskloom.workspace import discard
+from riskloom.workspace import Store, discard, scratch_steps
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -67,11 +67,14 @@ def near_duplicate_groups(
     Other columns stay, unless they have the name of a result.
     """
     key = document_key(doc_id, text_of(text))
-    firsts = _group_firsts(docs.select(text_of(text).alias("text"), *key), threshold, width, block_shingles)
-    sizes = by_chunk(lambda texts: pa.array(shingle_sets(texts, width).sizes), text_of(text), "long")
-    joined, found = join_results(docs.withColumn("n_shingles", sizes), key, firsts)
+    texts, ratio = docs.select(text_of(text).alias("text"), *key), _checked(threshold, width)
+    with scratch_steps(stored) as store:
+        passed, sizes = screen(texts, ratio, width, store)
+        firsts = _group_firsts(texts, passed, ratio, width, block_shingles, store)
+        results = stored(sizes.dropDuplicates(KEY).join(firsts, KEY, "left"))
+    joined, found = join_results(docs, key, results)
     component = F.coalesce(_as_id(F.col(found)["first"]), F.col(doc_id)).cast(docs.schema[doc_id].dataType)
-    return joined.withColumn("component_id", component).drop(found)
+    return joined.withColumns({"n_shingles": F.col(found)["size"], "component_id": component}).drop(found)
 
 
 def drop_near_duplicates(
@@ -87,8 +90,11 @@ def drop_near_duplicates(
     Texts are shuffled only if ids repeat, or if too many rows go for their keys to be broadcast.
     """
     key = document_key(doc_id, text_of(text))
-    firsts = _group_firsts(docs.select(text_of(text).alias("text"), *key), threshold, width, BLOCK_SHINGLES)
-    later = stored(firsts.where(F.struct(*KEY) != F.col("first")).select(*KEY))
+    texts, ratio = docs.select(text_of(text).alias("text"), *key), _checked(threshold, width)
+    with scratch_steps(stored) as store:
+        passed = screen(texts, ratio, width, store).passed
+        firsts = _group_firsts(texts, passed, ratio, width, BLOCK_SHINGLES, store)
+        later = stored(firsts.where(F.struct(*KEY) != F.col("first")).select(*KEY))
     repeated_ids = docs.select(*key).groupBy("doc").count().where(F.col("count") > 1)
     joined, found = join_results(docs, key, broadcast_if_few(later), once_each=not repeated_ids.isEmpty())
     return joined.where(F.col(found).isNull()).drop(found)
@@ -110,15 +116,15 @@ def similar_pairs(
     """
     ratio = _checked(threshold, width)
     texts = docs.select(text_of(text).alias("text"), *document_key(doc_id, text_of(text)))
-    members, sets = _distinct_suspects(texts, ratio, width)
-    alone = _buckets(sets, ratio).withColumn("star", F.col("node"))
-    links = _tile_links(alone, sets, ratio, block_shingles, spanning=False).distinct()
-    for end in ("node", "neighbour"):
-        links = links.join(sets.select(F.col("node").alias(end), F.col("first").alias(f"{end}_key")), end)
-    copies = members.join(sets, "fingerprint").where(F.struct(*KEY) != F.col("first"))
-    pairs = links.select("node_key", "neighbour_key", "similarity").union(
-        copies.select("first", F.struct(*KEY), F.lit(1.0))
-    )
+    with scratch_steps(stored) as store:
+        members, sets = _distinct_suspects(texts, screen(texts, ratio, width, store).passed, width, store)
+        alone = _buckets(sets, ratio, store).withColumn("star", F.col("node"))
+        links = _tile_links(alone, sets, ratio, block_shingles, store, spanning=False).distinct()
+        for end in ("node", "neighbour"):
+            links = links.join(sets.select(F.col("node").alias(end), F.col("first").alias(f"{end}_key")), end)
+        links = links.select("node_key", "neighbour_key", "similarity")
+        copies = members.join(sets, "fingerprint").where(F.struct(*KEY) != F.col("first"))
+        pairs = stored(links.union(copies.select("first", F.struct(*KEY), F.lit(1.0))))
     return pairs.select(
         _as_id(F.least("node_key", "neighbour_key")).alias("left_id"),
         _as_id(F.greatest("node_key", "neighbour_key")).alias("right_id"),
@@ -136,29 +142,31 @@ def _as_id(key: Column) -> Column:
     return F.nullif(key["doc"], F.lit(NULL_ID))
 
 
-def _group_firsts(texts: DataFrame, threshold: float, width: int, block_shingles: int) -> DataFrame:
-    """The key of each document that may have a partner, with the ``first`` key of its component."""
-    ratio = _checked(threshold, width)
-    members, sets = _distinct_suspects(texts, ratio, width)
-    buckets = _buckets(sets, ratio)
-    stars = stored(_star_links(buckets, sets, ratio))
+def _group_firsts(
+    texts: DataFrame, passed: DataFrame, threshold: Fraction, width: int, block_shingles: int, store: Store
+) -> DataFrame:
+    """The key of each document that has ``passed`` the screen, with the ``first`` key of its component."""
+    members, sets = _distinct_suspects(texts, passed, width, store)
+    buckets = _buckets(sets, threshold, store)
+    stars = store(_star_links(buckets, sets, threshold, store))
     starred = buckets.join(broadcast_if_few(stars), "node", "left")
-    starred = stored(starred.withColumn("star", F.coalesce("star", "node")))
-    tiled = _tile_links(starred, sets, ratio, block_shingles, spanning=True).drop("similarity")
+    starred = store(starred.withColumn("star", F.coalesce("star", "node")))
+    tiled = _tile_links(starred, sets, threshold, block_shingles, store, spanning=True).drop("similarity")
     components = connected_components(both_directions(tiled.union(stars)))
-    placed = stored(
+    placed = store(
         sets.join(components, "node", "left").select(
             "fingerprint", "first", F.coalesce("component", "node").alias("component")
         )
     )
-    discard(sets, buckets, stars, starred)
-    firsts = stored(placed.groupBy("component").agg(F.min("first").alias("first")))
+    firsts = store(placed.groupBy("component").agg(F.min("first").alias("first")))
     return members.join(placed.drop("first").join(firsts, "component"), "fingerprint").select(*KEY, "first")
 
 
-def _distinct_suspects(texts: DataFrame, threshold: Fraction, width: int) -> tuple[DataFrame, DataFrame]:
-    """The documents that pass the screen with their set's ``fingerprint``, and the distinct sets."""
-    suspects = texts.join(broadcast_if_few(screen(texts, threshold, width)), "doc", "semi")
+def _distinct_suspects(
+    texts: DataFrame, passed: DataFrame, width: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that ``passed`` the screen with their set's ``fingerprint``, and the distinct sets."""
+    suspects = texts.join(broadcast_if_few(passed), "doc", "semi")
     described = by_chunk(partial(_describe, width), F.col("text"), "fingerprint binary, shingles array<long>")
     members = suspects.select(*KEY, described.alias("set")).select(*KEY, "set.*")
     members = stored(members.where(F.size("shingles") > 0))
@@ -166,12 +174,12 @@ def _distinct_suspects(texts: DataFrame, threshold: Fraction, width: int) -> tup
         F.min(F.struct(*KEY)).alias("first"), F.any_value("shingles").alias("shingles")
     )
     numbered = sets.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("shingles")})
-    results = stored(members.select(*KEY, "fingerprint").distinct()), stored(numbered)
+    results = store(members.select(*KEY, "fingerprint").distinct()), store(numbered)
     discard(members)
     return results
 
 
-def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _buckets(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Each set's rarest signatures, without those that no other set has, and the set's ``centrality``."""
     schema = "signature long, node long, place int"
     signed = rows_by_chunk(partial(_all_signatures, threshold), sets.select("shingles", "node"), schema)
@@ -183,17 +191,17 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     known = F.coalesce("counts", F.array()).alias("counts")
     counted = sets.join(counts, "node", "left").select("shingles", "node", known)
     schema = "signature long, node long, centrality double"
-    buckets = stored(rows_by_chunk(partial(_rarest_signatures, threshold), counted, schema))
+    buckets = store(rows_by_chunk(partial(_rarest_signatures, threshold), counted, schema))
     discard(shared)
     return buckets
 
 
-def _star_links(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _star_links(buckets: DataFrame, sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Each ``node`` that is similar to the most central set in its buckets, with that set as ``star``."""
     centres = buckets.groupBy("signature").agg(
         F.max_by("node", "centrality").alias("star"), F.max("centrality").alias("pull")
     )
-    offers = buckets.join(stored(centres), "signature").where(F.col("node") != F.col("star"))
+    offers = buckets.join(store(centres), "signature").where(F.col("node") != F.col("star"))
     best = offers.groupBy("node").agg(F.max_by("star", "pull").alias("star"))
     theirs = sets.select(F.col("node").alias("star"), F.col("shingles").alias("theirs"))
     common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
@@ -203,7 +211,12 @@ def _star_links(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
 
 
 def _tile_links(
-    buckets: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int, spanning: bool
+    buckets: DataFrame,
+    sets: DataFrame,
+    threshold: Fraction,
+    block_shingles: int,
+    store: Store,
+    spanning: bool,
 ) -> DataFrame:
     """Links between sets of different stars that share a bucket: all, or enough to connect them.
 
@@ -214,8 +227,8 @@ def _tile_links(
     homes = buckets.groupBy("signature").agg(
         F.max_by("star", "centrality").alias("home"), (F.min("star") < F.max("star")).alias("is_mixed")
     )
-    visitors = stored(
-        buckets.join(stored(homes.where("is_mixed")), "signature")
+    visitors = store(
+        buckets.join(store(homes.where("is_mixed")), "signature")
         .groupBy("home", "node", "star")
         .agg(F.collect_list("signature").alias("signatures"))
         .join(sets.select("node", "size"), "node")
@@ -236,7 +249,7 @@ def _tile_links(
     block = F.when(is_guest, F.pmod(draw, guests)).otherwise(guests + F.pmod(draw, hosts))
     partners = F.sequence(F.lit(0), F.when(is_guest, guests + hosts).otherwise(guests) - 1)
     tiles = (
-        visitors.join(stored(layouts), "home")
+        visitors.join(store(layouts), "home")
         .join(sets.select("node", "shingles"), "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.array_remove(partners, F.col("block"))))

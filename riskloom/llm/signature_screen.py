@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import chunks, stored
 from riskloom.llm.partenum import Signatures, shingle_sets
-from riskloom.llm.ragged import Ragged, bounds_of, mix
-from riskloom.workspace import discard
+from riskloom.llm.ragged import Ragged, bounds_of, lists, mix
+from riskloom.workspace import Store, discard
 
 # There is one range of signatures, and one of documents, for so much text. That bounds every group.
 _BYTES_PER_SIGNATURE_RANGE, _BYTES_PER_DOCUMENT_RANGE = 4 << 20, 16 << 20
@@ -32,40 +33,63 @@ _PACK = "range long, is_tally boolean, numbers binary, docs binary"
 _NUMBER, _DOC = np.dtype("<i4"), np.dtype("<i8")
 
 
-def screen(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Each ``doc`` of ``texts`` that may have a partner. Documents with one id pass if any of them does."""
+class Screened(NamedTuple):
+    """Each ``doc`` that may have a partner, and all rows with the ``size`` of their set for their text."""
+
+    passed: DataFrame
+    sizes: DataFrame
+
+
+def screen(texts: DataFrame, threshold: Fraction, width: int, store: Store = stored) -> Screened:
+    """Shingle each ``text`` once. Documents with one id pass if any of them does."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def tally(packs: pa.Table) -> pa.Table:
         return pa.table(_tally(packs, text_bytes // _BYTES_PER_DOCUMENT_RANGE + 1))
 
     sign = partial(_sign, threshold, width, text_bytes // _BYTES_PER_SIGNATURE_RANGE + 1)
+    keys = texts.drop("text").schema.toNullable()
+    schema = f"{_PACK}, sizes array<struct<{keys.toDDL()}, size long>>"
     # What is tallied where depends on the order of a task's rows, so two attempts must never be mixed.
-    packs = stored(texts.select("text", "doc").mapInArrow(sign, _PACK))
+    signed = stored(texts.select("text", *keys.names).mapInArrow(sign, schema))
+    packs = signed.where(F.col("range").isNotNull()).drop("sizes")
     tallies = packs.groupBy("range").applyInArrow(tally, _PACK)
-    passed = stored(tallies.groupBy("range").applyInArrow(_passing, "doc long"))
-    discard(packs)
-    return passed
+    passed = store(tallies.groupBy("range").applyInArrow(_passing, "doc long"))
+    sizes = store(signed.select(F.inline("sizes")))
+    discard(signed)
+    return Screened(passed, sizes)
 
 
 def _sign(
     threshold: Fraction, width: int, n_ranges: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A signature that repeats within a task is tallied there and sent once, so it floods no range."""
+    """Packs, and rows without a range that hold the ``sizes`` of the same documents.
 
-    def sign(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        signatures, docs = Signatures(shingle_sets(chunk["text"], width), threshold), chunk["doc"].to_numpy()
+    A signature that repeats within a task is tallied there and sent once, so it floods no range.
+    """
+
+    def sign(chunk: pa.RecordBatch) -> tuple:
+        sets, docs = shingle_sets(chunk["text"], width), chunk["doc"].to_numpy()
+        signatures = Signatures(sets, threshold)
         sent, needed = signatures.heaviest()
-        return signatures.hashes[sent], docs[signatures.owners[sent]], needed, docs
+        sizes = chunk.drop_columns("text").append_column("size", pa.array(sets.sizes)).to_struct_array()
+        return signatures.hashes[sent], docs[signatures.owners[sent]], needed, docs, sizes
+
+    def without_sizes(packs: pa.RecordBatch) -> pa.RecordBatch:
+        return packs.append_column("sizes", pa.nulls(len(packs), sizes.type))
 
     signed = map(sign, chunks(batches))
     while parts := list(islice(signed, _CHUNKS_PER_PACK)):
-        hashes, owners, needed, docs = map(np.concatenate, zip(*parts))
+        hashes, owners, needed, docs = map(np.concatenate, islice(zip(*parts), 4))
+        sizes = lists(pa.concat_arrays([part[-1] for part in parts]), np.array([0, len(docs)]))
         is_shared, is_repeat = _shared(hashes)
-        yield _pack_tallies(*np.unique(owners[is_shared], return_counts=True), n_ranges)
-        yield _pack_tallies(*np.unique([docs, -needed], axis=1), n_ranges)
+        needs = _pack_tallies(*np.unique([docs, -needed], axis=1), n_ranges)
+        no_pack = {field.name: pa.nulls(1, field.type) for field in needs.schema}
+        yield pa.record_batch({**no_pack, "sizes": sizes})
+        yield without_sizes(needs)
+        yield without_sizes(_pack_tallies(*np.unique(owners[is_shared], return_counts=True), n_ranges))
         hashes, owners = hashes[~is_repeat], owners[~is_repeat]
-        yield _pack((hashes >> 32) % n_ranges, hashes, owners, is_tally=False)
+        yield without_sizes(_pack((hashes >> 32) % n_ranges, hashes, owners, is_tally=False))
 
 
 def _tally(packs: pa.Table, n_ranges: int) -> pa.RecordBatch:

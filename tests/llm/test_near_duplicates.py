@@ -16,6 +16,8 @@ from riskloom.llm.near_duplicates import (
 )
 from riskloom.llm.partenum import LAST_RANK, Signatures, shingle_sets
 from riskloom.llm.ragged import Ragged
+from riskloom.sources.files import SharedPath
+from riskloom.workspace import shared_root
 from tests.llm import brute_force
 from tests.llm.made_up import collected, documents, edited, ordered, prose, words
 
@@ -93,7 +95,7 @@ def test_the_screen_passes_all_partners_but_not_mere_quotations(spark, monkeypat
     quoting = [f"{prose(random.Random(0), 30)} {prose(rng, 300)}" for _ in range(20)]
     texts = quoting + [text for _, text in corpus()]
     table = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
-    passed = {row.doc for row in signature_screen.screen(table, Fraction(4, 5), 5).collect()}
+    passed = {row.doc for row in signature_screen.screen(table, Fraction(4, 5), 5).passed.collect()}
     edges = brute_force.links([brute_force.shingles(text) for text in texts], Fraction(4, 5))
     assert passed >= {doc for edge in edges for doc in edge} and min(passed) >= len(quoting)
 
@@ -121,6 +123,16 @@ def test_one_document_of_each_group_stays(spark):
     assert collected(kept, "doc_id", "text") == [(2, near), (3, other), (4, None), (5, None), (6, "")]
 
 
+def test_sizes_come_from_the_screen_and_stored_steps_are_freed(spark, capsys):
+    scratch = SharedPath(spark, shared_root(spark))
+    before = set(scratch.names())
+    groups = near_duplicate_groups(documents(spark, [(1, "a b c d e f"), (1, "g"), (2, "A b c d e f")]))
+    groups.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert len(set(scratch.names()) - before) <= 2
+    assert collected(groups, "doc_id", "n_shingles", "component_id") == [(1, 1, 1), (1, 2, 1), (2, 2, 1)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
