@@ -111,10 +111,10 @@ def chunks(batches: Iterable, chunk_bytes: int = CHUNK_BYTES) -> Iterator:
             sizes = pc.binary_length(values)
         for part in portions(sizes.fill_null(0).to_numpy() + ROW_BYTES, chunk_bytes):
             yield batch[part]
-        _return_freed_memory()
+        return_freed_memory()
 
 
-def _return_freed_memory() -> None:
+def return_freed_memory() -> None:
     """Workers outlive their tasks, and would otherwise keep the peak memory of all that they ever ran."""
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":

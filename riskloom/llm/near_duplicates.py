@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import (
+    CHUNK_BYTES,
     KEY,
     NULL_ID,
     broadcast_if_few,
     by_chunk,
     document_key,
     join_results,
+    return_freed_memory,
     rows_by_chunk,
     stored,
     text_of,
@@ -258,7 +260,10 @@ def _tile_links(
     )
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, threshold, spanning)
+        links = _link_tile(tile, threshold, spanning)
+        if tile.nbytes > CHUNK_BYTES:
+            return_freed_memory()
+        return links
 
     schema = "node long, neighbour long, similarity double"
     return tiles.groupBy("home", "low", "high").applyInArrow(link, schema)

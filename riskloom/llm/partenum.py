@@ -15,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.ragged import GOLDEN, Ragged, bounds_of, hash_runs, mix, ranges
+from riskloom.llm.ragged import GOLDEN, Ragged, bounds_of, hash_runs, mix, portions, ranges
 
 CELLS = 3
 
@@ -29,6 +29,9 @@ _DIFFERENCES_PER_SPARE = 4
 # Maps ASCII letters to lower case, and white space to a space.
 _FOLDED_BYTES = bytes(0x20 if 0x09 <= byte <= 0x0D else byte for byte in range(256)).lower()
 
+# A set is compared with about so many features of other sets at a time.
+_FEATURES_AT_ONCE = 1 << 16
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The sorted, distinct 64-bit hashes of each text's runs of ``width`` words, or of all if fewer."""
@@ -134,9 +137,11 @@ def verified_links(
             continue
         met = members.take(buckets.row(row)).data
         others = np.flatnonzero(np.bincount(met[is_open[met]]))
-        theirs = features.take(others)
+        common = np.zeros(len(others), np.int64)
         is_own[features.row(row)] = True
-        common = Ragged(is_own[theirs.data], theirs.bounds).sums()
+        for some in portions(shareable[others], _FEATURES_AT_ONCE):
+            theirs = features.take(others[some])
+            common[some] = Ragged(is_own[theirs.data], theirs.bounds).sums()
         is_own[features.row(row)] = False
         linked = np.flatnonzero(is_similar(common, sizes[others] + sizes[row], threshold))
         if spanning:
@@ -163,5 +168,6 @@ def _without_each_cell(cells: np.ndarray) -> np.ndarray:
 
 def _shared_only(rows: Ragged) -> Ragged:
     """The elements that more than one row has, as small numbers."""
-    _, numbers, counts = np.unique(rows.data, return_inverse=True, return_counts=True)
-    return Ragged(numbers, rows.bounds).where(counts[numbers] > 1)
+    # Near copies have few distinct elements, so a hash table takes far less memory than a sort.
+    numbers = pa.array(rows.data).dictionary_encode().indices.to_numpy()
+    return Ragged(numbers, rows.bounds).where((np.bincount(numbers) > 1)[numbers])
