@@ -130,7 +130,8 @@ def merge_scores(table: KeyedTable, load: DataFrame, without_id: Topic) -> None:
 def append_by_week(table: VersionedTable, scores: DataFrame) -> None:
     """Append ``SCORE_TABLE`` rows in one commit per week of detection, noted with its Monday."""
     reader = scores.sparkSession.read.schema(scores.schema)
-    for day, folder in stage_by(scores, F.unix_date(utc_week_start(F.col("detection_ts")))).items():
+    monday = F.unix_date(utc_week_start(F.col("detection_ts")))
+    for day, folder in stage_by(scores, monday, spread=False).items():
         table.append(reader.parquet(folder), note=str(_EPOCH + datetime.timedelta(days=day)))
 
 

@@ -48,7 +48,8 @@ def upsert_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "current-scores")
     table = score_tables.current_score_table(spark, f"{folder}/table")
     without_id = JsonLines(spark, f"{folder}/without-id")
-    for load in stage_in_order(conform(scored_transactions(spark, data_dir), SCORE_TABLE), "seq"):
+    scores = conform(scored_transactions(spark, data_dir), SCORE_TABLE)
+    for load in stage_in_order(scores, "seq", spread=False):
         score_tables.merge_scores(table, spark.read.schema(SCORE_TABLE).parquet(load), without_id)
     return table.read().select(
         "transaction_id", "seq", "first_seq", "account_id", "amount", "risk_score", "fraud_detected"

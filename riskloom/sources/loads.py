@@ -21,6 +21,7 @@ LOAD_ROWS_PER_CORE = 500_000
 MAX_LOADS = 1000
 
 _FILES_PER_CORE = 4
+_MOST_FILES_PER_TASK = 32
 _LOAD = "load"
 
 
@@ -55,26 +56,36 @@ def load_starts(rows: DataFrame, position: Column, load_rows: int, min_loads: in
     return sorted(end + 1 for end in ends if end < LONG_MAX)
 
 
-def stage_by(rows: DataFrame, load_number: Column) -> dict[int, str]:
-    """Store ``rows`` in one pass as one Parquet folder per ``load_number``, in ascending order."""
+def stage_by(
+    rows: DataFrame, load_number: Column, spread: bool = True, loads: int | None = None
+) -> dict[int, str]:
+    """Store ``rows`` in one write as one Parquet folder per ``load_number``, in ascending order.
+
+    ``spread`` shuffles each load over the cluster. Rows that already lie by another key, as scores do by
+    account, can do without: each task then writes one file per load, unless there are so many loads that
+    these would be tiny. To tell, the loads are counted if ``loads`` does not give their number.
+    """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'loads')}/staged"
-    # A few files per core and load: each load is written, and later read, by the whole cluster.
-    share = F.pmod(F.hash(*rows.columns), F.lit(_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
-    numbered = rows.withColumns({_LOAD: load_number, "_share": share})
-    balanced = numbered.hint("rebalance", _LOAD, "_share").drop("_share")
-    balanced.write.partitionBy(_LOAD).parquet(folder)
+    numbered = rows.withColumn(_LOAD, load_number)
+    if spread or (loads or numbered.select(_LOAD).distinct().count()) > _MOST_FILES_PER_TASK:
+        # A few files per core and load: each load is written, and later read, by the whole cluster.
+        share = F.pmod(F.hash(*rows.columns), F.lit(_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
+        numbered = numbered.withColumn("_share", share).hint("rebalance", _LOAD, "_share").drop("_share")
+    numbered.write.partitionBy(_LOAD).parquet(folder)
     numbers = sorted(int(name.partition("=")[2]) for name in SharedPath(spark, folder).names())
     return {number: f"{folder}/{_LOAD}={number}" for number in numbers}
 
 
-def stage_in_order(rows: DataFrame, order_by: str | Column, min_loads: int = 2) -> list[str]:
+def stage_in_order(
+    rows: DataFrame, order_by: str | Column, min_loads: int = 2, spread: bool = True
+) -> list[str]:
     """Store ``rows`` as folders of about equal size, by ascending whole-number ``order_by``.
 
     There are ``min_loads`` of them, or more if they would be too large for the cluster; fewer only
-    if there are too few distinct values.
+    if there are too few distinct values. ``spread`` is as in :func:`stage_by`.
     """
     position = F.col(order_by) if isinstance(order_by, str) else order_by
     starts = load_starts(rows, position, rows_per_load(rows.sparkSession), min_loads)
     numbered = with_range_number(rows, _LOAD, position, starts, LONG)
-    return list(stage_by(numbered, F.col(_LOAD)).values())
+    return list(stage_by(numbered, F.col(_LOAD), spread, loads=len(starts) + 1).values())

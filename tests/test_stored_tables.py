@@ -9,7 +9,7 @@ from riskloom import workspace
 from riskloom.schemas import LONG, TEXT, record
 from riskloom.sources.catalog import CatalogTable, TableReplaced, iceberg_rest_settings
 from riskloom.sources.files import SharedPath
-from riskloom.sources.loads import Batch, stage_in_order
+from riskloom.sources.loads import Batch, stage_by, stage_in_order
 from riskloom.sources.versioned import ConcurrentChange, VersionedTable
 
 SCHEMA = record(seq=LONG, value=TEXT)
@@ -187,6 +187,29 @@ def test_loads_are_consecutive_and_complete(spark, rows, size, loads):
     assert sum(staged, []) == list(range(size))
 
 
+def test_loads_of_ordered_rows_are_spread_over_several_files(spark, rows, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    files = [len(spark.read.parquet(folder).inputFiles()) for folder in stage_in_order(rows(0, 400), "seq")]
+    assert len(files) == 2 and min(files) > 1
+
+
+def test_unspread_loads_are_written_by_the_tasks_that_hold_their_rows(spark):
+    dealt = spark.range(0, 400, 1, 4).selectExpr("id % 100 AS seq", "spark_partition_id() AS task")
+    first, second = map(spark.read.parquet, stage_in_order(dealt, "seq", spread=False))
+    for load in (first, second):
+        files = load.groupBy("_metadata.file_name").agg(F.collect_set("task"))
+        assert sorted(tasks for _, tasks in files.collect()) == [[0], [1], [2], [3]]
+    assert sorted(first.collect()) + sorted(second.collect()) == sorted(dealt.collect())
+
+
+@pytest.mark.parametrize("loads, files", [(2, 6), (40, 40)])
+def test_only_a_few_loads_get_a_file_from_every_task(spark, loads, files):
+    folders = stage_by(spark.range(0, 120, 1, 3), F.col("id") % loads, spread=False)
+    staged = spark.read.parquet(*folders.values())
+    assert list(folders) == list(range(loads))
+    assert (len(staged.inputFiles()), staged.count()) == (files, 120)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert workspace.scratch_folder(spark, "test").startswith(workspace.shared_root(spark))
 
